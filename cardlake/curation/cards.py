@@ -34,7 +34,7 @@ def apply_card_drops(table: StoredTable, raw_drops: DataFrame, quarantine_folder
     records = CARDS.prepare(raw_drops, per=["ingest_date"]).persist()
     try:
         replace_partitions(CARDS.bad(records), quarantine_folder, ["ingest_date"])
-        changes = CARDS.good(records, ["ingest_date"]).withColumnRenamed("ingest_date", "updated_on")
+        changes = CARDS.good(records, ["ingest_date"]).select(*CARDS.columns, F.col("ingest_date").alias("updated_on"))
         table.merge(changes, card_bucket(), lambda rows: latest_per_key(rows, CARD_KEY, ["updated_on"], tiebreak=()))
     finally:
         records.unpersist()

@@ -12,10 +12,19 @@ WITH cells AS (
     FROM raw_users UNPIVOT INCLUDE NULLS (value FOR column_name IN (
         person, retirement_age, gender, address, city, state, zipcode, latitude, longitude, per_capita_income_zipcode,
         yearly_income_person, total_debt))
+), text_columns AS (
+    SELECT table_name, column_name
+    FROM (SELECT 'raw_transactions' AS table_name, * FROM (DESCRIBE raw_transactions)
+          UNION ALL SELECT 'raw_cards', * FROM (DESCRIBE raw_cards)
+          UNION ALL SELECT 'raw_users', * FROM (DESCRIBE raw_users))
+    WHERE column_type = 'VARCHAR'
+), counted AS (
+    SELECT *, count(value) OVER (PARTITION BY table_name, column_name, value) AS equals FROM cells
 )
-SELECT table_name, column_name, count(*) AS row_count, count(*) - count(value) AS null_count,
+SELECT table_name, column_name, count(equals) AS row_count, count(equals) - count(value) AS null_count,
        count(*) FILTER (trim(value, ' ') = '') AS blank_count,
        count(*) FILTER (trim(value, ' ') <> '' AND (value LIKE ' %' OR value LIKE '% ')) AS padded_count,
-       count(DISTINCT value) AS distinct_count, max(length(value))::INT AS max_length, max(equals) AS top_count
-FROM (SELECT *, count(value) OVER (PARTITION BY table_name, column_name, value) AS equals FROM cells)
+       count(DISTINCT value) AS distinct_count, max(length(value))::INT AS max_length,
+       coalesce(max(equals), 0) AS top_count
+FROM text_columns LEFT JOIN counted USING (table_name, column_name)
 GROUP BY ALL

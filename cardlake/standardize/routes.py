@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,13 +67,13 @@ def user_file_route(files: DataFrame, lake: Lake, etl_date: Day) -> Summary:
     return write_date(user_ids.read_keyed_feed(spark, lake.keyed_users(etl_date), require_ids=False), USERS, lake, etl_date)
 
 
-def archive_route(archives: DataFrame, lake: Lake) -> DataFrame:
+def archive_route(archives: DataFrame, lake: Lake, members: Mapping[str, str] = landing.ARCHIVE_MEMBERS) -> DataFrame:
     """Stage, land and standardize both files of every complete archive, one batch per ingest date.
 
     Returns each date's summaries, with the number of archives that were staged and skipped.
     """
     spark = archives.sparkSession
-    report = landing.stage_archives(archives, lake)
+    report = landing.stage_archives(archives, lake, members)
     staged = F.col("status") == STAGED
     per_date = report.where(F.col("entity") == CARDS.name).groupBy("ingest_date").agg(F.count_if(staged), F.count_if(~staged))
     archive_counts = {str(day): counts for day, *counts in per_date.collect()}
