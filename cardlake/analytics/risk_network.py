@@ -48,7 +48,7 @@ def merchant_risk(transactions: DataFrame, iterations: int = 10, edges_per_piece
     plain = edges = materialize(edges, "risk-edges")
     for node, name in ((CARD_KEY, "card_pieces"), (MERCHANT, "merchant_pieces")):
         pieces = plain.groupBy(*node).agg(F.ceil(F.count("*") / edges_per_piece).cast("int").alias(name))
-        edges = lookup(edges, pieces.where(F.col(name) > 1), node).fillna(1, name)
+        edges = lookup(edges, pieces.where(F.col(name) > 1), node, sized_by=plain).fillna(1, name)
 
     cards, merchants = _Side(edges, CARD_KEY, MERCHANT, "card_pieces"), _Side(edges, MERCHANT, CARD_KEY, "merchant_pieces")
     weighted = F.col("rows") * F.col("risk")

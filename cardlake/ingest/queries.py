@@ -14,7 +14,7 @@ from cardlake.operators.shape import table_shape
 from cardlake.plans import cards
 from cardlake.session import concurrently
 from cardlake.sinks.dated import land_extract, read_partitioned
-from cardlake.sources.scans import scan_snapshot_as_of, scan_table
+from cardlake.sources.scans import scan_snapshot_as_of, scan_table, use_all_cores
 from cardlake.sources.warehouse import CatalogWarehouse, extract
 from cardlake.storage import work_folder
 
@@ -36,7 +36,7 @@ def _transactions_warehouse(spark: SparkSession, data_dir: str) -> CatalogWareho
 
 def _land_and_read_back(rows: DataFrame) -> DataFrame:
     folder = Lake.scratch(rows.sparkSession, "extract").raw("transactions")
-    land_extract(rows, folder)
+    land_extract(use_all_cores(rows), folder)
     return read_partitioned(rows.sparkSession, folder, rows.schema)
 
 
@@ -70,7 +70,7 @@ def read_dated_snapshot(spark: SparkSession, data_dir: str, day: str = "2025-07-
     """Land every extract, then read only the one that was the newest on ``day``."""
     rows = scan_table(spark, data_dir, WAREHOUSE_TABLE)
     folder = Lake.scratch(spark, "extract").raw("transactions")
-    land_extract(rows, folder)
+    land_extract(use_all_cores(rows), folder)
     return scan_snapshot_as_of(spark, folder, day, rows.schema).select(*rows.columns)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.plans import CARDS, TRANSACTIONS, USERS
-from cardlake.sources.scans import scan_table
+from cardlake.sources.scans import scan_table, use_all_cores
 
 # The business date under which a whole folder of raw tables is standardized unless the caller names another.
 DEFAULT_ETL_DATE = "2025-10-15"
@@ -18,10 +18,16 @@ RAW_TABLES = {"transactions": "raw_transactions", "cards": "raw_cards", "users":
 LINEAGE = ("src_row", "ingest_date")
 
 
-def raw_entity(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
+def raw_table(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
+    """The entity's raw table as a plain scan, for jobs that only count or sketch it."""
     return scan_table(spark, data_dir, RAW_TABLES[entity])
 
 
+def raw_entity(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
+    """The entity's raw table, for jobs that clean or write it."""
+    return use_all_cores(raw_table(spark, data_dir, entity))
+
+
 def accepted_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """With ``src_row`` and ``ingest_date``; repeats are kept."""
     return TRANSACTIONS.accepted(raw_entity(spark, data_dir, "transactions"), keep=LINEAGE)

@@ -6,17 +6,17 @@ those counts, so its cost does not grow with the number of transactions.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cardlake.functions.labels import UNKNOWN
 from cardlake.operators.joins import lookup
 from cardlake.plans.cards import CARD_KEY
 from cardlake.session import local_frame
+from cardlake.storage import materialize
 
 TRAITS = ("channel", "category", "place", "day_part", "amount_band", "terminal_error", "on_dark_web")
 HASHED_FEATURES = 2**13
@@ -28,8 +28,9 @@ def fraud_traits(transactions: DataFrame, cards: DataFrame, users: DataFrame) ->
     """Each distinct transaction's ``src_row``, time, label and traits. No card number or security code is read."""
     used = ["src_row", *CARD_KEY, "transaction_datetime", "is_fraud", "use_chip", "mcc", "merchant_state", "amount"]
     rows = transactions.select(*used, (F.col("errors") != "NONE").alias("terminal_error")).distinct()
-    rows = lookup(rows, cards.select(*CARD_KEY, "card_on_dark_web_bool"), CARD_KEY)
-    rows = lookup(rows, users.select("user_id", F.nullif(F.upper("state"), F.lit("")).alias("home_state")), ["user_id"])
+    homes = users.select("user_id", F.nullif(F.upper("state"), F.lit("")).alias("home_state"))
+    rows = lookup(rows, cards.select(*CARD_KEY, "card_on_dark_web_bool"), CARD_KEY, sized_by=transactions)
+    rows = lookup(rows, homes, ["user_id"], sized_by=transactions)
 
     state, amount = F.upper("merchant_state"), F.col("amount")
     place = (
@@ -50,24 +51,24 @@ def fraud_traits(transactions: DataFrame, cards: DataFrame, users: DataFrame) ->
     return rows.select("src_row", "transaction_datetime", "is_fraud", *[v.cast("string").alias(n) for n, v in zip(TRAITS, traits)])
 
 
+def _with_features(rows: DataFrame) -> DataFrame:
+    """Hashing needs no pass over the data, and gives a category that was never seen a place like any other."""
+    return FeatureHasher(inputCols=list(TRAITS), outputCol="features", numFeatures=HASHED_FEATURES).transform(rows)
+
+
 def train(labelled: DataFrame, model_folder: str) -> None:
     """Fit the model to the output of :func:`fraud_traits` and save it."""
-    counts = labelled.groupBy(*TRAITS, F.col("is_fraud").cast("double").alias("label")).agg(F.count("*").cast("double").alias("weight"))
-    # One part in a hundred of a fraud keeps the fit defined when a class, or the whole history, is missing.
+    # A single row that is one part in a hundred fraud keeps the fit defined when a class, or all history, is missing.
     prior = local_frame(labelled.sparkSession, [(0.0, 0.99), (1.0, 0.01)], "label double, weight double")
-    counts = counts.unionByName(prior, allowMissingColumns=True).persist()
-    try:
-        rows = counts.agg(F.sum("weight")).first()[0]
-        stages = [
-            FeatureHasher(inputCols=list(TRAITS), outputCol="features", numFeatures=HASHED_FEATURES),
-            LogisticRegression(weightCol="weight", regParam=PRIOR_STRENGTH / rows, standardization=False, maxIter=25),
-        ]
-        Pipeline(stages=stages).fit(counts).write().overwrite().save(model_folder)
-    finally:
-        counts.unpersist()
+    rows = labelled.select(*TRAITS, F.col("is_fraud").cast("double").alias("label"), F.lit(1.0).alias("weight"))
+    counts = rows.unionByName(prior, allowMissingColumns=True).groupBy(*TRAITS, "label").agg(F.sum("weight").alias("weight"))
+    total = Observation()
+    counts = materialize(counts.observe(total, F.sum("weight").alias("rows")), "fraud-counts")
+    regression = LogisticRegression(weightCol="weight", regParam=PRIOR_STRENGTH / total.get["rows"], standardization=False, maxIter=25)
+    regression.fit(_with_features(counts)).write().overwrite().save(model_folder)
 
 
 def score(rows: DataFrame, model_folder: str) -> DataFrame:
     """Add ``score``, the saved model's probability of fraud, to the output of :func:`fraud_traits`."""
-    scored = PipelineModel.load(model_folder).transform(rows)
+    scored = LogisticRegressionModel.load(model_folder).transform(_with_features(rows))
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias("score"))

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.inputs import accepted_cards, accepted_transactions, accepted_users, raw_entity
+from cardlake.inputs import accepted_cards, accepted_transactions, accepted_users, raw_table
 from cardlake.lake import Lake
 from cardlake.models import anomalies, fraud, rule_mining, users
 from cardlake.operators.numbering import sequential_id
@@ -53,7 +53,7 @@ def rank_anomalous_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advisory rules learned from past records, with how the new ones fare. The new transactions are the last batch."""
-    last_batch = raw_entity(spark, data_dir, "transactions").agg(F.max("ingest_date")).first()[0]
+    last_batch = raw_table(spark, data_dir, "transactions").agg(F.max("ingest_date")).first()[0]
 
     def held_out(key: tuple[str, ...]):
         return F.xxhash64(*key) < -(2**63) + int(NEW_RECORD_SHARE * 2**64)

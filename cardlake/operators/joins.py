@@ -33,16 +33,18 @@ def lookup(
     how: str = "left",
     condition: Column | None = None,
     rows_per_piece: int = ROWS_PER_PIECE,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with one row, or a few, per key. ``how`` is inner, left, left_semi or left_anti.
 
     A table within the session's broadcast limit needs no shuffle. Beyond it, each hot key is salted: its rows are
     divided into pieces, and its table rows are repeated once per piece. ``condition`` is a further join condition
-    on columns whose names occur on one side only.
+    on columns whose names occur on one side only. ``sized_by`` has the same keys as ``rows`` but is cheaper to
+    read, such as ``rows`` before an earlier lookup; the hot keys are then looked for there.
     """
     spark = rows.sparkSession
     small = estimated_bytes(table) <= broadcast_limit(spark)
-    hot = [] if small else _hot_keys(rows, keys, rows_per_piece)
+    hot = [] if small else _hot_keys(rows if sized_by is None else sized_by, keys, rows_per_piece)
     join_keys = list(keys)
     if hot:
         pieces_of = F.broadcast(local_frame(spark, hot, "_hash long, _pieces int"))

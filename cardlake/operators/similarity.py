@@ -42,7 +42,8 @@ def near_texts(df: DataFrame, block: Sequence[str], text: str) -> DataFrame:
 
     The result has ``block``, ``text_a``, ``text_b`` and ``distance``. An edit inserts, deletes or replaces a code point.
     """
-    texts = df.select(*block, text).distinct()
+    # A fixed number of tasks: sized by their input, they would be far too few for the signatures that they make.
+    texts = df.select(*block, text).distinct().repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     changes = range(-MOST_EDITS, MOST_EDITS + 1)
     growths = [(a, b) for a, b in product(changes, changes) if abs(a) + abs(b) <= MOST_EDITS and a + b >= 0]
     shorter = _signatures(texts, text, [(0, 0)]).withColumnRenamed(text, "text_a")

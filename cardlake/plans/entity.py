@@ -14,7 +14,7 @@ from pyspark.sql.types import DataType, DecimalType, DoubleType, FractionalType,
 from cardlake.functions.numbers import parse_key, plain_decimal, whole_part
 from cardlake.functions.text import clean_postal_code
 from cardlake.operators.dedup import latest_per_key
-from cardlake.operators.rules import Rule, is_rejected, quality_summary, tag_violations, violations
+from cardlake.operators.rules import ERRORS, Rule, is_rejected, quality_summary, tag_violations, violations
 from cardlake.operators.shape import (
     cast_columns,
     conform_schema,
@@ -135,7 +135,9 @@ class Entity:
 
     def clean(self, raw: DataFrame) -> DataFrame:
         """Every record, with its delivered values as ``raw_`` columns and the working columns beside them."""
-        df = self.conform(raw)
+        return self._with_working_columns(self.conform(raw))
+
+    def _with_working_columns(self, df: DataFrame) -> DataFrame:
         raw_names = {f.raw_name for f in self.fields}
         for step in _derivation(self, tuple((f.name, f.dataType) for f in df.schema if f.name in raw_names)):
             df = df.withColumns(dict(step))
@@ -162,7 +164,11 @@ class Entity:
 
     def bad(self, records: DataFrame) -> DataFrame:
         """All other prepared records, with every column and ``dq_errors``."""
-        return records.where(self.rejected).withColumn("dq_errors", self.violations)
+        rejects = filter_computed(records, self.rejected, self.costly)
+        if self.costly:
+            # Derived anew, so that only the few rejects pay for the columns that the rules do not read.
+            rejects = self._with_working_columns(rejects)
+        return rejects.withColumn(ERRORS, self.violations)
 
     def accepted(self, raw: DataFrame, keep: Sequence[str] = (), per: Sequence[str] = ()) -> DataFrame:
         """From raw records to accepted rows in one call."""

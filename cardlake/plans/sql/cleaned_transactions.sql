@@ -1,6 +1,8 @@
 -- Every raw transaction with its cleaned values and the codes of the rules it breaks.
 WITH parsed AS (
     SELECT src_row, ingest_date, amount AS raw_amount, txn_time AS raw_txn_time,
+           txn_year AS raw_txn_year, txn_month AS raw_txn_month, txn_day AS raw_txn_day,
+           use_chip AS raw_use_chip, errors_ AS raw_errors_, is_fraud_ AS raw_is_fraud_,
            user_no AS user_id, card_index AS card_id,
            try_cast(txn_year AS INT) AS txn_year, try_cast(txn_month AS INT) AS txn_month,
            try_cast(txn_day AS INT) AS txn_day, trim(txn_time, ' ') AS txn_time,

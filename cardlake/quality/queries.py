@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.inputs import RAW_TABLES, accepted_cards, accepted_transactions, accepted_users, raw_entity
+from cardlake.inputs import RAW_TABLES, accepted_cards, accepted_transactions, accepted_users, raw_entity, raw_table
 from cardlake.lake import Lake
 from cardlake.operators.rules import failure_counts
 from cardlake.plans import CARDS, ENTITIES, USERS, Entity
@@ -68,19 +68,19 @@ def batch_quality_gate(spark: SparkSession, data_dir: str, threshold: float = 0.
 def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every text column of the three raw tables."""
     return _union(
-        profiles.column_profile(raw_entity(spark, data_dir, entity)).select(F.lit(table).alias("table_name"), "*")
+        profiles.column_profile(raw_table(spark, data_dir, entity)).select(F.lit(table).alias("table_name"), "*")
         for entity, table in RAW_TABLES.items()
     )
 
 
 def value_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The formats in which times, dates and money arrive."""
-    return _union(profiles.format_profile(raw_entity(spark, data_dir, entity), names) for entity, names in FORMATTED_COLUMNS.items())
+    return _union(profiles.format_profile(raw_table(spark, data_dir, entity), names) for entity, names in FORMATTED_COLUMNS.items())
 
 
 def unmapped_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw labels that the category rules turn into a default."""
-    return _union(profiles.unmapped_labels(raw_entity(spark, data_dir, entity)) for entity in RAW_TABLES)
+    return _union(profiles.unmapped_labels(raw_table(spark, data_dir, entity)) for entity in RAW_TABLES)
 
 
 def lossy_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +136,7 @@ def link_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_batch_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct users, cards and merchants per batch and to date, by way of stored sketches."""
     folder = Lake.scratch(spark, "sketches").state("distinct_sketches")
-    sketches.store_distinct_sketches(raw_entity(spark, data_dir, "transactions"), folder)
+    sketches.store_distinct_sketches(raw_table(spark, data_dir, "transactions"), folder)
     return sketches.distincts_to_date(spark, folder)
 
 
@@ -147,4 +147,4 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users, merchants and categories that hold 1% of the raw transactions or more."""
-    return sketches.heavy_keys(raw_entity(spark, data_dir, "transactions"), ["user_no", "merchant_name", "mcc"])
+    return sketches.heavy_keys(raw_table(spark, data_dir, "transactions"), ["user_no", "merchant_name", "mcc"])

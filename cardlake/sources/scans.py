@@ -11,10 +11,13 @@ from pyspark.sql.types import DateType, StructType
 from cardlake.functions.numbers import plain_decimal
 from cardlake.lake import Day, dated, iso_day
 from cardlake.operators.shape import SchemaError
-from cardlake.session import empty_frame
+from cardlake.session import empty_frame, estimated_bytes
 from cardlake.storage import partition_values
 
 BYTE_ORDER_MARK = "\ufeff"
+# By default Spark makes no split smaller than this, and a task is not worth starting for less than a sixteenth of it.
+SMALLEST_SPLIT_BYTES = 4 * 2**20
+SMALLEST_SHARE_BYTES = SMALLEST_SPLIT_BYTES // 16
 
 # Everything up to the next number that is not inside a JSON string, then that number.
 _NEXT_BARE_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
@@ -31,6 +34,20 @@ def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal the rows of a mid-sized scan out to all cores, for a job that cleans or writes them.
+
+    Spark reads a file of a few megabytes in one or two tasks, however many rows it holds. A scan that is large enough
+    to fill the cluster, or too small to matter, is returned as it is, so no large input is ever shuffled for this.
+    """
+    size, cores = estimated_bytes(scan), scan.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // SMALLEST_SHARE_BYTES)
+    if tasks < 3 or size >= cores * SMALLEST_SPLIT_BYTES:
+        return scan
+    # Runs of neighbouring rows stay together, which needs no sort and keeps dated output in few files.
+    return scan.repartition(tasks, F.shiftright("src_row", 9)) if "src_row" in scan.columns else scan.repartition(tasks)
+
+
 def scan_csv(
     spark: SparkSession, path: str, schema: str | StructType | None = None, infer: bool = False, multi_line: bool = False
 ) -> DataFrame:

@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 from cardlake.lake import Lake
 from tests.made_up_tables import awkward_tables, write_tables
 
+# The tests run many small jobs, for which the optimizing compiler costs more than it saves.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,7 +21,7 @@ def spark(tmp_path_factory):
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-XX:ReservedCodeCacheSize=512m -Dderby.stream.error.file={folder}/derby.log",
+        "spark.driver.extraJavaOptions": f"{QUICK_START_JVM} -Dderby.stream.error.file={folder}/derby.log",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": f"{folder}/warehouse",
         "spark.checkpoint.dir": f"{folder}/work",

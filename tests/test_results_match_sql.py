@@ -7,18 +7,23 @@ import pytest
 from cardlake.analytics import queries as analytics
 from cardlake.curation import queries as curation
 from cardlake.ingest import queries as ingest
+from cardlake.previews import queries as previews
 from cardlake.quality import queries as quality
 from cardlake.sqltext import expected_sql, sql_folder
 from cardlake.standardize import queries as standardize
 from tests.comparison import assert_matches_sql, connect
 
-QUERIES = [
-    pytest.param(module, path.stem, id=path.stem)
-    for module in (ingest, standardize, quality, curation, analytics)
-    for path in sorted(sql_folder(module).glob("*.sql"))
-]
 
+def stated_in_sql(*modules):
+    cases = [pytest.param(m, path.stem, id=path.stem) for m in modules for path in sorted(sql_folder(m).glob("*.sql"))]
+    return pytest.mark.parametrize(("module", "name"), cases)
 
-@pytest.mark.parametrize(("module", "name"), QUERIES)
+
+@stated_in_sql(previews)
+def test_preview_matches_its_sql(spark, awkward_dir, module, name):
+    assert_matches_sql(getattr(module, name)(spark, awkward_dir), connect(awkward_dir), expected_sql(module, name))
+
+
+@stated_in_sql(ingest, standardize, quality, curation, analytics)
 def test_query_matches_its_sql(spark, data_dir, module, name):
     assert_matches_sql(getattr(module, name)(spark, data_dir), connect(data_dir), expected_sql(module, name))
