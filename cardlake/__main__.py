@@ -1,4 +1,4 @@
-"""Command line: ``python -m cardlake COMMAND --help``. Master, memory and credentials come from Spark's own settings."""
+"""Command line: ``python -m cardlake COMMAND --help``. Master, memory and credentials are Spark settings."""
 
 from __future__ import annotations
 

@@ -10,7 +10,9 @@ from cardlake.inputs import accepted_cards, accepted_transactions, accepted_user
 
 def user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's cards and spending in one row."""
-    return spending.user_summary(accepted_transactions(spark, data_dir), accepted_cards(spark, data_dir), accepted_users(spark, data_dir))
+    return spending.user_summary(
+        accepted_transactions(spark, data_dir), accepted_cards(spark, data_dir), accepted_users(spark, data_dir)
+    )
 
 
 def monthly_card_utilization(spark: SparkSession, data_dir: str) -> DataFrame:

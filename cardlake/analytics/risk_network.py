@@ -33,7 +33,9 @@ class _Side:
 
     def attach(self, risks: DataFrame) -> DataFrame:
         """The edges, each with the ``risk`` of its node on this side."""
-        repeated = risks.select(*self.node, "risk", F.explode(F.sequence(F.lit(0), F.col(self.pieces) - 1)).alias("piece"))
+        repeated = risks.select(
+            *self.node, "risk", F.explode(F.sequence(F.lit(0), F.col(self.pieces) - 1)).alias("piece")
+        )
         return self.edges.join(repeated, [*self.node, "piece"])
 
 
@@ -44,21 +46,34 @@ def merchant_risk(transactions: DataFrame, iterations: int = 10, edges_per_piece
     then takes half its own fraud share plus half the mean risk of its merchants. Means are weighted by transactions.
     """
     known = transactions.where(F.col("merchant_name") != UNKNOWN)
-    edges = known.groupBy(*CARD_KEY, *MERCHANT).agg(F.count("*").alias("rows"), F.count_if("is_fraud").alias("fraud_rows"))
+    edges = known.groupBy(*CARD_KEY, *MERCHANT).agg(
+        F.count("*").alias("rows"), F.count_if("is_fraud").alias("fraud_rows")
+    )
     plain = edges = materialize(edges, "risk-edges")
     for node, name in ((CARD_KEY, "card_pieces"), (MERCHANT, "merchant_pieces")):
         pieces = plain.groupBy(*node).agg(F.ceil(F.count("*") / edges_per_piece).cast("int").alias(name))
         edges = lookup(edges, pieces.where(F.col(name) > 1), node, sized_by=plain).fillna(1, name)
 
-    cards, merchants = _Side(edges, CARD_KEY, MERCHANT, "card_pieces"), _Side(edges, MERCHANT, CARD_KEY, "merchant_pieces")
+    cards, merchants = (
+        _Side(edges, CARD_KEY, MERCHANT, "card_pieces"),
+        _Side(edges, MERCHANT, CARD_KEY, "merchant_pieces"),
+    )
     weighted = F.col("rows") * F.col("risk")
     try:
         card_risks = cards.average(cards.edges, F.col("fraud_rows"))
         for _ in range(iterations - 1):
             merchant_risks = merchants.average(cards.attach(card_risks), weighted)
-            card_risks = materialize(cards.average(merchants.attach(merchant_risks), (F.col("fraud_rows") + weighted) / 2), "card-risks")
-        scored = cards.attach(card_risks).groupBy(*MERCHANT).agg(
-            (F.sum(weighted) / F.sum("rows")).alias("risk"), F.count("*").alias("card_count"), F.sum("rows").alias("transaction_count")
+            card_risks = materialize(
+                cards.average(merchants.attach(merchant_risks), (F.col("fraud_rows") + weighted) / 2), "card-risks"
+            )
+        scored = (
+            cards.attach(card_risks)
+            .groupBy(*MERCHANT)
+            .agg(
+                (F.sum(weighted) / F.sum("rows")).alias("risk"),
+                F.count("*").alias("card_count"),
+                F.sum("rows").alias("transaction_count"),
+            )
         )
         return materialize(scored, "merchant-risks")
     finally:

@@ -23,7 +23,7 @@ def _purchases(transactions: DataFrame) -> DataFrame:
 
 
 def card_velocity(transactions: DataFrame) -> DataFrame:
-    """Each transaction with its card's count and spending in the hour and the day before, and the time since the last."""
+    """Each transaction with its card's activity in the hour and the day before, and the time since its last use."""
     columns = ["src_row", *CARD_KEY, "transaction_datetime"]
     rows = materialize(_with_minute(transactions.select(*columns, "amount").distinct()), "velocity")
     sums = {
@@ -43,7 +43,9 @@ def card_velocity(transactions: DataFrame) -> DataFrame:
 def repeat_charges(transactions: DataFrame, within_minutes: int = 5) -> DataFrame:
     """Purchases that repeat the card, merchant and amount of the one before them within minutes, in the same batch."""
     charge = [*CARD_KEY, "merchant_name", "amount"]
-    repeats = close_successors(_purchases(transactions), ["ingest_date", *charge], "src_row", within_minutes, ["transaction_datetime"])
+    repeats = close_successors(
+        _purchases(transactions), ["ingest_date", *charge], "src_row", within_minutes, ["transaction_datetime"]
+    )
     previous = F.col("previous_id").alias("previous_src_row")
     return repeats.select("src_row", previous, *charge, "transaction_datetime", F.col("minutes_apart").cast("int"))
 

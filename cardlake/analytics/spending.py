@@ -44,7 +44,9 @@ def monthly_card_utilization(transactions: DataFrame, cards: DataFrame) -> DataF
         F.count("*").alias("transaction_count"), money_total(F.col("amount")).alias("net_amount")
     )
     limit = F.col("credit_limit_amount")
-    month_before = Window.partitionBy(*CARD_KEY).orderBy(month_number(F.col("txn_year"), F.col("txn_month"))).rangeBetween(-1, -1)
+    month_before = (
+        Window.partitionBy(*CARD_KEY).orderBy(month_number(F.col("txn_year"), F.col("txn_month"))).rangeBetween(-1, -1)
+    )
     return months.join(cards.select(*CARD_KEY, limit), list(CARD_KEY)).withColumns(
         {
             "utilization": F.when(limit > 0, F.col("net_amount").cast("double") / limit.cast("double")),
@@ -63,7 +65,9 @@ def top_merchants_by_state(transactions: DataFrame, n: int = 10) -> DataFrame:
     states = merchants.groupBy("merchant_state").agg(F.sum("spend").cast("double").alias("state_spend"))
     top = top_per_key(merchants, ["merchant_state"], [F.desc("spend"), "merchant_name"], n, "merchant_rank")
     share = (F.col("spend").cast("double") / F.col("state_spend")).alias("state_share")
-    return top.join(states, "merchant_state").select("merchant_state", "merchant_rank", "merchant_name", "spend", "transaction_count", share)
+    return top.join(states, "merchant_state").select(
+        "merchant_state", "merchant_rank", "merchant_name", "spend", "transaction_count", share
+    )
 
 
 def credit_risk_bands(users: DataFrame, cards: DataFrame, width: int = 50) -> DataFrame:

@@ -25,9 +25,13 @@ WIDE_TRANSACTION_COLUMNS = (
 def snapshot_diff(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """Each key that was added, removed or changed between two snapshots, with the names of the changed columns."""
     compared = sorted(set(old.columns) - {key})
-    both = old.select(key, F.struct(*compared).alias("old")).join(new.select(key, F.struct(*compared).alias("new")), key, "full")
+    both = old.select(key, F.struct(*compared).alias("old")).join(
+        new.select(key, F.struct(*compared).alias("new")), key, "full"
+    )
     change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
-    differing = [F.when((change == "changed") & ~F.col("old")[name].eqNullSafe(F.col("new")[name]), name) for name in compared]
+    differing = [
+        F.when((change == "changed") & ~F.col("old")[name].eqNullSafe(F.col("new")[name]), name) for name in compared
+    ]
     return both.where(~F.col("old").eqNullSafe(F.col("new"))).select(
         key, change.alias("change_type"), F.array_compact(F.array(*differing)).alias("changed_columns")
     )
@@ -36,7 +40,9 @@ def snapshot_diff(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
 def enrich(transactions: DataFrame, cards: DataFrame, users: DataFrame) -> DataFrame:
     """Each transaction with its card's and its holder's attributes, null where they are unknown. Nothing sensitive."""
     card = cards.select(*CARD_KEY, F.lit(True).alias("card_found"), "card_provider", "card_type", "credit_limit_amount")
-    user = users.select("user_id", F.lit(True).alias("user_found"), "gender", "fico_score", F.col("state").alias("home_state"))
+    user = users.select(
+        "user_id", F.lit(True).alias("user_found"), "gender", "fico_score", F.col("state").alias("home_state")
+    )
     with_cards = lookup(transactions.select(*WIDE_TRANSACTION_COLUMNS), card, CARD_KEY)
     wide = lookup(with_cards, user, ["user_id"], sized_by=transactions)
     states_known = ~F.col("merchant_state").isin("", UNKNOWN) & (F.col("home_state") != "")
@@ -60,7 +66,9 @@ def merchant_directory(transactions: DataFrame) -> DataFrame:
     )
     facets = ("mcc", "city", "user_id")
     counts = rows.groupingSets([["merchant_name", facet] for facet in facets], "merchant_name", *facets).agg(
-        F.count("*").alias("rows"), F.min("transaction_datetime").alias("first"), F.max("transaction_datetime").alias("last")
+        F.count("*").alias("rows"),
+        F.min("transaction_datetime").alias("first"),
+        F.max("transaction_datetime").alias("last"),
     )
 
     def most_frequent(facet: str) -> Column:

@@ -67,7 +67,9 @@ def upsert_card_updates(spark: SparkSession, data_dir: str, through: str = FIRST
 
 def card_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated versions of each card's limit, number, expiry and dark-web flag."""
-    return _publish(cards.card_history(accepted_cards(spark, data_dir), accepted_card_updates(spark, data_dir)), "card_history")
+    return _publish(
+        cards.card_history(accepted_cards(spark, data_dir), accepted_card_updates(spark, data_dir)), "card_history"
+    )
 
 
 def credit_limit_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +87,9 @@ def user_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table of transactions with their cards and users."""
-    wide = dimensions.enrich(accepted_transactions(spark, data_dir), accepted_cards(spark, data_dir), accepted_users(spark, data_dir))
+    wide = dimensions.enrich(
+        accepted_transactions(spark, data_dir), accepted_cards(spark, data_dir), accepted_users(spark, data_dir)
+    )
     return _publish(wide, "wide_transactions")
 
 

@@ -38,5 +38,5 @@ def match_form(text: Column) -> Column:
 
 
 def value_pattern(text: Column) -> Column:
-    """The shape of a value: ``A`` for each run of letters, ``9`` for each run of digits. ``$1,204.50`` is ``$9,9.9``."""
+    """``A`` for each run of letters and ``9`` for each run of digits, so ``$1,204.50`` is ``$9,9.9``."""
     return F.regexp_replace(F.regexp_replace(text, "[A-Za-z]+", "A"), "[0-9]+", "9")

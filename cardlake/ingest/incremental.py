@@ -44,7 +44,9 @@ class IncrementalExtract:
         if mark is not None:
             rows = rows.where(F.col("ingest_date") > F.lit(mark).cast("date"))
         newest = Observation()
-        rows = rows.withColumn("run_no", F.lit(run_no)).observe(newest, F.max("ingest_date").cast("string").alias("date"))
+        rows = rows.withColumn("run_no", F.lit(run_no)).observe(
+            newest, F.max("ingest_date").cast("string").alias("date")
+        )
         return Progress(run_no, newest.get["date"]) if land_extract(rows, self.folder).row_count else None
 
     def run(self, run_no: int | None = None) -> Progress:

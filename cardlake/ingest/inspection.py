@@ -65,10 +65,16 @@ def column_types(files: DataFrame) -> DataFrame:
 def read_report(files: DataFrame, corrupt_folder: str) -> DataFrame:
     """Each JSON file's layout and its sound and corrupt records. The corrupt ones are kept in ``corrupt_folder``."""
     parsed = files.select("file_id", parse_documents(F.col("content")).alias("document"))
-    numbered = F.transform("document.records", lambda record, i: F.struct(i.alias("record_no"), record.corrupt, record.text))
-    corrupt = F.filter(numbered.cast("array<struct<record_no:int,corrupt:boolean,text:string>>"), lambda record: record.corrupt)
+    numbered = F.transform(
+        "document.records", lambda record, i: F.struct(i.alias("record_no"), record.corrupt, record.text)
+    )
+    corrupt = F.filter(
+        numbered.cast("array<struct<record_no:int,corrupt:boolean,text:string>>"), lambda record: record.corrupt
+    )
     per_file = materialize(
-        parsed.select("file_id", "document.layout", F.size("document.records").alias("records"), corrupt.alias("set_aside")),
+        parsed.select(
+            "file_id", "document.layout", F.size("document.records").alias("records"), corrupt.alias("set_aside")
+        ),
         "read-report",
     )
     replace_folder(per_file.select("file_id", F.inline("set_aside")).drop("corrupt"), corrupt_folder)
@@ -84,8 +90,14 @@ def read_report(files: DataFrame, corrupt_folder: str) -> DataFrame:
 def field_census(files: DataFrame) -> DataFrame:
     """Every flattened field and JSON type in the files: how many records and files have it, and since when."""
     records = json_records(files.select("file_id", "ingest_date", "content"), with_fields=True)
-    kinds = F.array_distinct(F.transform("fields", lambda f: F.struct(f["path"].alias("field_path"), f["json_type"].alias("json_type"))))
-    per_file = records.select("file_id", "ingest_date", F.inline(kinds)).groupBy("field_path", "json_type", "file_id", "ingest_date").count()
+    kinds = F.array_distinct(
+        F.transform("fields", lambda f: F.struct(f["path"].alias("field_path"), f["json_type"].alias("json_type")))
+    )
+    per_file = (
+        records.select("file_id", "ingest_date", F.inline(kinds))
+        .groupBy("field_path", "json_type", "file_id", "ingest_date")
+        .count()
+    )
     return per_file.groupBy("field_path", "json_type").agg(
         F.sum("count").alias("record_count"), F.count("*").alias("file_count"), F.min("ingest_date").alias("first_seen")
     )

@@ -88,7 +88,9 @@ def flatten_records(files: DataFrame, declared: Mapping[str, tuple[str, str]]) -
     parsed = json_records(files.select("file_id", "content"), with_fields=True).where(~F.col("corrupt"))
     records = materialize(parsed.select("file_id", "record_no", "fields"), "json-records")
     columns = detect_columns(records, declared)
-    wanted = F.transform(F.lit(list(columns)), lambda path: F.get("fields", F.array_position("paths", path).cast("int") - 1))
+    wanted = F.transform(
+        F.lit(list(columns)), lambda path: F.get("fields", F.array_position("paths", path).cast("int") - 1)
+    )
     aligned = records.withColumn("paths", F.col("fields.path")).select("file_id", "record_no", wanted.alias("fields"))
     values = [_typed(F.get("fields", i), kind).alias(name) for i, (name, kind) in enumerate(columns.values())]
     return aligned.select("file_id", "record_no", *values)

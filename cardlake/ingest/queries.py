@@ -48,7 +48,9 @@ def extract_transactions_table(spark: SparkSession, data_dir: str, table: str =
 def extract_transactions_limited(spark: SparkSession, data_dir: str, limit: int = 1000) -> DataFrame:
     """Land a trial extract of the newest rows."""
     newest_first = [F.desc("ingest_date"), F.desc("src_row")]
-    return _land_and_read_back(extract(_transactions_warehouse(spark, data_dir), WAREHOUSE_TABLE, limit=limit, order=newest_first))
+    return _land_and_read_back(
+        extract(_transactions_warehouse(spark, data_dir), WAREHOUSE_TABLE, limit=limit, order=newest_first)
+    )
 
 
 def extract_transactions_query(
@@ -141,5 +143,8 @@ def user_feed_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and columns of each raw table, as a check that it can be read."""
-    shapes = [table_shape(scan_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*") for name in RAW_TABLES.values()]
+    shapes = [
+        table_shape(scan_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
+        for name in RAW_TABLES.values()
+    ]
     return reduce(DataFrame.unionByName, shapes)

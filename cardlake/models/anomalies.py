@@ -64,7 +64,9 @@ def card_bins() -> dict[str, Column]:
 def surprise_scores(records: DataFrame, key: Sequence[str], bins: Mapping[str, Column]) -> DataFrame:
     """Each record's ``score`` and its ``reason``, the column or pair of columns that adds most. Nulls add nothing."""
     names = list(bins)
-    binned = materialize(records.select(*key, F.array(*[value.cast("string") for value in bins.values()]).alias("bins")), "bins")
+    binned = materialize(
+        records.select(*key, F.array(*[value.cast("string") for value in bins.values()]).alias("bins")), "bins"
+    )
 
     # A column paired with itself stands for the column alone.
     pairs = [list(pair) for pair in combinations_with_replacement(range(len(names)), 2)]
@@ -79,15 +81,23 @@ def surprise_scores(records: DataFrame, key: Sequence[str], bins: Mapping[str, C
 
     singles = counts.where(F.col("a") == F.col("b"))
     columns = singles.groupBy("a").agg(F.sum("count").alias("rows"), F.count("*").alias("bins"))
-    shares = singles.join(F.broadcast(columns), "a").select("a", "bin_a", F.col("count") / F.col("rows"), "rows", "bins")
+    shares = singles.join(F.broadcast(columns), "a").select(
+        "a", "bin_a", F.col("count") / F.col("rows"), "rows", "bins"
+    )
     described = lookup(counts, shares.toDF("a", "bin_a", "share_a", "rows", "bins"), ["a", "bin_a"], "inner")
     described = lookup(described, shares.drop("rows", "bins").toDF("b", "bin_b", "share_b"), ["b", "bin_b"], "inner")
-    expected = F.col("rows") * F.when(F.col("a") == F.col("b"), 1 / F.col("bins")).otherwise(F.col("share_a") * F.col("share_b"))
+    expected = F.col("rows") * F.when(F.col("a") == F.col("b"), 1 / F.col("bins")).otherwise(
+        F.col("share_a") * F.col("share_b")
+    )
     surprise = F.round(F.log(expected / (TOLERANCE * F.col("count"))) / _UNIT).cast("long")
-    surprises = materialize(described.select(*cell, surprise.alias("surprise")).where(F.col("surprise") > 0), "surprises")
+    surprises = materialize(
+        described.select(*cell, surprise.alias("surprise")).where(F.col("surprise") > 0), "surprises"
+    )
 
     column_names = F.lit(names)
-    reason = F.array_join(F.array_distinct(F.array(column_names[F.col("worst.a")], column_names[F.col("worst.b")])), " and ")
+    reason = F.array_join(
+        F.array_distinct(F.array(column_names[F.col("worst.a")], column_names[F.col("worst.b")])), " and "
+    )
     found = lookup(cells, surprises, cell, "inner").groupBy(*key).agg(
         F.sum("surprise").alias("total"), F.max(F.struct("surprise", "a", "b")).alias("worst")
     )

@@ -48,7 +48,9 @@ def fraud_traits(transactions: DataFrame, cards: DataFrame, users: DataFrame) ->
         F.col("terminal_error"),
         F.col("card_on_dark_web_bool"),
     )
-    return rows.select("src_row", "transaction_datetime", "is_fraud", *[v.cast("string").alias(n) for n, v in zip(TRAITS, traits)])
+    return rows.select(
+        "src_row", "transaction_datetime", "is_fraud", *[v.cast("string").alias(n) for n, v in zip(TRAITS, traits)]
+    )
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
@@ -61,10 +63,14 @@ def train(labelled: DataFrame, model_folder: str) -> None:
     # A single row that is one part in a hundred fraud keeps the fit defined when a class, or all history, is missing.
     prior = local_frame(labelled.sparkSession, [(0.0, 0.99), (1.0, 0.01)], "label double, weight double")
     rows = labelled.select(*TRAITS, F.col("is_fraud").cast("double").alias("label"), F.lit(1.0).alias("weight"))
-    counts = rows.unionByName(prior, allowMissingColumns=True).groupBy(*TRAITS, "label").agg(F.sum("weight").alias("weight"))
+    counts = (
+        rows.unionByName(prior, allowMissingColumns=True).groupBy(*TRAITS, "label").agg(F.sum("weight").alias("weight"))
+    )
     total = Observation()
     counts = materialize(counts.observe(total, F.sum("weight").alias("rows")), "fraud-counts")
-    regression = LogisticRegression(weightCol="weight", regParam=PRIOR_STRENGTH / total.get["rows"], standardization=False, maxIter=25)
+    regression = LogisticRegression(
+        weightCol="weight", regParam=PRIOR_STRENGTH / total.get["rows"], standardization=False, maxIter=25
+    )
     regression.fit(_with_features(counts)).write().overwrite().save(model_folder)
 
 

@@ -21,7 +21,9 @@ NEW_RECORD_SHARE = 0.2
 
 def score_fraud(spark: SparkSession, data_dir: str, train_before: str = "2025-09-01") -> DataFrame:
     """Learn from the transactions before a date, save the model, and score all later ones with it."""
-    traits = fraud.fraud_traits(accepted_transactions(spark, data_dir), accepted_cards(spark, data_dir), accepted_users(spark, data_dir))
+    traits = fraud.fraud_traits(
+        accepted_transactions(spark, data_dir), accepted_cards(spark, data_dir), accepted_users(spark, data_dir)
+    )
     traits = materialize(traits, "fraud-traits")
     is_history = F.col("transaction_datetime") < F.lit(train_before).cast("timestamp_ntz")
     model_folder = Lake.scratch(spark, "fraud").state("fraud_model")
@@ -46,7 +48,9 @@ def rank_anomalous_records(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: anomalies.surprise_scores(accepted_cards(spark, data_dir), CARDS.key, anomalies.card_bins()),
         lambda: anomalies.surprise_scores(accepted_users(spark, data_dir), USERS.key, anomalies.user_bins()),
     )
-    scores = of_cards.withColumn("entity", F.lit(CARDS.name)).unionByName(of_users.withColumn("entity", F.lit(USERS.name)), True)
+    scores = of_cards.withColumn("entity", F.lit(CARDS.name)).unionByName(
+        of_users.withColumn("entity", F.lit(USERS.name)), True
+    )
     ranked = sequential_id(scores, "position", order=[F.desc("score"), *CARDS.key], within=["entity"])
     return ranked.select("entity", (F.col("position") + 1).alias("anomaly_rank"), *CARDS.key, "score", "reason")
 
@@ -63,5 +67,8 @@ def suggest_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         "cards": (accepted_cards(spark, data_dir), held_out(CARDS.key)),
         "users": (accepted_users(spark, data_dir), held_out(USERS.key)),
     }
-    facts = (rule_mining.count_facts(rows, entity, is_new, rule_mining.CANDIDATES[entity]) for entity, (rows, is_new) in records.items())
+    facts = (
+        rule_mining.count_facts(rows, entity, is_new, rule_mining.CANDIDATES[entity])
+        for entity, (rows, is_new) in records.items()
+    )
     return rule_mining.suggest_rules(reduce(DataFrame.unionByName, facts))

@@ -45,16 +45,37 @@ CANDIDATES = {
         ranges=("amount", "txn_year", "card_id"),
         values=("use_chip", "mcc", "errors"),
         formats=("zipcode", "merchant_name"),
-        dependencies=(("merchant_name", "mcc"), ("zipcode", "merchant_state"), ("merchant_city", "merchant_state"), ("mcc", "use_chip")),
+        dependencies=(
+            ("merchant_name", "mcc"),
+            ("zipcode", "merchant_state"),
+            ("merchant_city", "merchant_state"),
+            ("mcc", "use_chip"),
+        ),
     ),
     "cards": Candidates(
-        ranges=("credit_limit_amount", "cards_issued_int", "created_at_year", "created_at_month", "expires_year", "year_pin_last_changed_int"),
+        ranges=(
+            "credit_limit_amount",
+            "cards_issued_int",
+            "created_at_year",
+            "created_at_month",
+            "expires_year",
+            "year_pin_last_changed_int",
+        ),
         values=("card_provider", "card_type", "cvv_len", "has_chip_bool"),
         formats=("created_at", "card_last4"),
         dependencies=(("card_bin6", "card_provider"), ("card_provider", "cvv_len"), ("card_bin6", "card_type")),
     ),
     "users": Candidates(
-        ranges=("age_current", "age_retirement", "birth_year", "latitude", "longitude", "income_yearly_person", "total_debt", "fico_score"),
+        ranges=(
+            "age_current",
+            "age_retirement",
+            "birth_year",
+            "latitude",
+            "longitude",
+            "income_yearly_person",
+            "total_debt",
+            "fico_score",
+        ),
         values=("gender", "state", "birth_month", "num_credit_cards"),
         formats=("zipcode", "state", "address_line1"),
         dependencies=(("zipcode", "state"), ("zipcode", "city"), ("city", "state")),
@@ -71,7 +92,11 @@ def count_facts(records: DataFrame, entity: str, is_new: Column, candidates: Can
         *[("dependency", dependent, determining) for determining, dependent in candidates.dependencies],
     ]
     facts = [
-        F.struct(F.lit(i).alias("subject"), (F.col(given) if given else F.lit("")).cast("string").alias("given"), F.col(name).cast("string").alias("value"))
+        F.struct(
+            F.lit(i).alias("subject"),
+            (F.col(given) if given else F.lit("")).cast("string").alias("given"),
+            F.col(name).cast("string").alias("value"),
+        )
         for i, (_, name, given) in enumerate(subjects)
     ]
     counts = records.select(is_new.alias("is_new"), F.inline(F.array(*facts))).groupBy("subject", "given", "value").agg(
@@ -93,10 +118,16 @@ def _not_null_rules(facts: DataFrame) -> DataFrame:
 
 
 def _range_rules(facts: DataFrame) -> DataFrame:
-    numbers = facts.where((F.col("kind") == "range") & F.isnotnull("value")).withColumn("number", F.col("value").cast("double"))
-    bounds = exact_quantiles(numbers.where(F.col("past") > 0), _SUBJECT, "number", {"low": RARE_SHARE, "high": 1 - RARE_SHARE}, "past")
+    numbers = facts.where((F.col("kind") == "range") & F.isnotnull("value")).withColumn(
+        "number", F.col("value").cast("double")
+    )
+    bounds = exact_quantiles(
+        numbers.where(F.col("past") > 0), _SUBJECT, "number", {"low": RARE_SHARE, "high": 1 - RARE_SHARE}, "past"
+    )
     condition = F.first(F.format_string("%s BETWEEN %s AND %s", "column_name", "low", "high")).alias("condition")
-    return _tally(numbers.join(F.broadcast(bounds), _SUBJECT), F.col("number").between(F.col("low"), F.col("high")), condition)
+    return _tally(
+        numbers.join(F.broadcast(bounds), _SUBJECT), F.col("number").between(F.col("low"), F.col("high")), condition
+    )
 
 
 def _membership_rules(facts: DataFrame) -> DataFrame:
@@ -109,10 +140,20 @@ def _membership_rules(facts: DataFrame) -> DataFrame:
     # At most 1 / RARE_SHARE values can be common, which bounds the list.
     common = (F.col("past") > 0) & (F.col("past") >= float(RARE_SHARE) * F.col("total"))
     literal = F.format_string("'%s'", F.regexp_replace("value", r"(['\\])", r"\\$1"))
-    tallied = _tally(members.join(F.broadcast(totals), _SUBJECT), common, F.sort_array(F.collect_list(F.when(common, literal))).alias("allowed"))
-    tested = F.when(is_format, F.format_string(_PATTERN_SQL, "column_name")).otherwise(F.format_string("CAST(%s AS STRING)", "column_name"))
+    tallied = _tally(
+        members.join(F.broadcast(totals), _SUBJECT),
+        common,
+        F.sort_array(F.collect_list(F.when(common, literal))).alias("allowed"),
+    )
+    tested = F.when(is_format, F.format_string(_PATTERN_SQL, "column_name")).otherwise(
+        F.format_string("CAST(%s AS STRING)", "column_name")
+    )
     few_enough = F.size("allowed") <= F.when(is_format, MOST_ALLOWED["format"]).otherwise(MOST_ALLOWED["values"])
-    return tallied.where(few_enough).withColumn("condition", F.format_string("%s IN (%s)", tested, F.array_join("allowed", ", "))).drop("allowed")
+    return (
+        tallied.where(few_enough)
+        .withColumn("condition", F.format_string("%s IN (%s)", tested, F.array_join("allowed", ", ")))
+        .drop("allowed")
+    )
 
 
 def _dependency_rules(facts: DataFrame) -> DataFrame:
@@ -121,9 +162,15 @@ def _dependency_rules(facts: DataFrame) -> DataFrame:
     The record that first shows a determining value proves nothing and is not counted, nor are new records whose
     determining value has no past.
     """
-    pairs = facts.where((F.col("kind") == "dependency") & ~F.col("given").isin("", "UNKNOWN") & ~F.col("value").isin("", "UNKNOWN"))
+    pairs = facts.where(
+        (F.col("kind") == "dependency") & ~F.col("given").isin("", "UNKNOWN") & ~F.col("value").isin("", "UNKNOWN")
+    )
     usual = F.max(F.struct("past", "value", "new")).alias("usual")
-    per_given = pairs.groupBy(*_SUBJECT, "given").agg(usual, F.sum("past").alias("past"), F.sum("new").alias("new")).where(F.col("past") > 0)
+    per_given = (
+        pairs.groupBy(*_SUBJECT, "given")
+        .agg(usual, F.sum("past").alias("past"), F.sum("new").alias("new"))
+        .where(F.col("past") > 0)
+    )
     return per_given.groupBy(*_SUBJECT).agg(
         F.sum(F.col("past") - 1).alias("past"),
         F.sum("new").alias("new"),
@@ -140,8 +187,13 @@ def suggest_rules(facts: DataFrame) -> DataFrame:
     are given for the past and the new records, so a rule that the new ones break stands out.
     """
     facts = materialize(facts, "facts")
-    tried = reduce(DataFrame.unionByName, (learn(facts) for learn in (_not_null_rules, _range_rules, _membership_rules, _dependency_rules)))
-    return tried.where((F.col("past") >= FEWEST_RECORDS) & (F.col("past_kept") >= LEAST_CONFIDENCE * F.col("past"))).select(
+    tried = reduce(
+        DataFrame.unionByName,
+        (learn(facts) for learn in (_not_null_rules, _range_rules, _membership_rules, _dependency_rules)),
+    )
+    return tried.where(
+        (F.col("past") >= FEWEST_RECORDS) & (F.col("past_kept") >= LEAST_CONFIDENCE * F.col("past"))
+    ).select(
         "entity",
         "kind",
         "column_name",

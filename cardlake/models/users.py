@@ -44,13 +44,17 @@ def impute_income(users: DataFrame) -> DataFrame:
     flags = {f"age_{step}": age >= step for step in AGE_STEPS}
     flags |= {"age_unknown": age.isNull(), "retired": F.col("years_to_retirement") <= 0}
     rows = materialize(
-        users.withColumns(measures | flags).select("user_id", split.alias("data_split"), known.alias("known_income"), *measures, *flags),
+        users.withColumns(measures | flags).select(
+            "user_id", split.alias("data_split"), known.alias("known_income"), *measures, *flags
+        ),
         "incomes",
     )
 
     is_training = F.col("data_split") == "train"
     quantiles = [CLIP_QUANTILES[0], 0.5, CLIP_QUANTILES[1]]
-    ranges = rows.where(is_training).agg(*[F.percentile_approx(name, quantiles).alias(name) for name in measures]).first()
+    ranges = (
+        rows.where(is_training).agg(*[F.percentile_approx(name, quantiles).alias(name) for name in measures]).first()
+    )
 
     def clipped(name: str, value: Column) -> Column:
         low, median, high = ranges[name] or (0.0, 0.0, 0.0)
@@ -65,9 +69,13 @@ def impute_income(users: DataFrame) -> DataFrame:
             *[F.isnull(name).cast("double") for name in predictors],
             *[F.coalesce(name, F.lit(False)).cast("double") for name in flags],
         ]
-        prepared = rows.withColumns({"features": array_to_vector(F.array(*features)), "label": clipped("log_income", F.col("log_income"))})
+        prepared = rows.withColumns(
+            {"features": array_to_vector(F.array(*features)), "label": clipped("log_income", F.col("log_income"))}
+        )
         model = LinearRegression(solver="normal", regParam=1e-3).fit(prepared.where(is_training))
-        estimated = model.transform(prepared).withColumn("estimated_income", F.exp(clipped("log_income", F.col("prediction"))))
+        estimated = model.transform(prepared).withColumn(
+            "estimated_income", F.exp(clipped("log_income", F.col("prediction")))
+        )
 
     filled = F.coalesce("known_income", F.col("estimated_income").try_cast(MONEY)).alias("filled_income")
     return estimated.select("user_id", "data_split", "known_income", "estimated_income", filled)
@@ -95,11 +103,18 @@ def segment_users(users: DataFrame, segments: int = 5, seeds: tuple[int, ...] =
     rows = materialize(users.select("user_id", F.coalesce(usable, F.lit(False)).alias("usable"), *values), "segments")
     unsegmented = rows.where(~F.col("usable")).select("user_id", "usable", F.lit(None).cast("int").alias("segment"))
 
-    moments = rows.where("usable").agg(*[F.array(F.avg(name), F.stddev_pop(name)).alias(name) for name in measures]).first()
+    moments = (
+        rows.where("usable").agg(*[F.array(F.avg(name), F.stddev_pop(name)).alias(name) for name in measures]).first()
+    )
     if moments["age"][0] is None:
         return unsegmented
-    scaled = {name: (F.col(name) - mean) / spread if spread > 1e-9 else F.lit(0.0) for name, (mean, spread) in moments.asDict().items()}
-    points = VectorAssembler(inputCols=list(measures), outputCol="features").transform(rows.where("usable").withColumns(scaled))
+    scaled = {
+        name: (F.col(name) - mean) / spread if spread > 1e-9 else F.lit(0.0)
+        for name, (mean, spread) in moments.asDict().items()
+    }
+    points = VectorAssembler(inputCols=list(measures), outputCol="features").transform(
+        rows.where("usable").withColumns(scaled)
+    )
 
     runs = [lambda seed=seed: KMeans(k=segments, seed=seed, maxIter=30, tol=0.01).fit(points) for seed in seeds]
     model = min(concurrently(users.sparkSession, *runs), key=lambda fitted: fitted.summary.trainingCost)

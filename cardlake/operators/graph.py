@@ -37,11 +37,15 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Hang all smaller neighbours of a node on the smallest of them."""
     found = lookup(edges, _smallest_neighbours(edges, "high"), ["high"], "inner")
     moved = F.col("low") != F.col("smallest")
-    return found.select(F.when(moved, F.col("low")).otherwise(F.col("high")).alias("high"), F.col("smallest").alias("low"), moved.alias("moved"))
+    return found.select(
+        F.when(moved, F.col("low")).otherwise(F.col("high")).alias("high"),
+        F.col("smallest").alias("low"),
+        moved.alias("moved"),
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges with ``high`` > ``low``: each ``node`` that is not its component's smallest, with that ``component``."""
+    """Each ``node`` with the smallest of its ``component``, which is itself left out. Edges need ``high`` > ``low``."""
     edges = materialize(edges.select("high", "low").distinct(), "edges")
     quiet_steps = 0
     for step in cycle((_large_star, _small_star)):

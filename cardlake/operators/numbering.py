@@ -37,7 +37,9 @@ def sequential_id(
     """
     if order:
         df = sort_across_tasks(df, [*within, *order])
-    local = materialize(df.withColumns({"_task": F.spark_partition_id(), "_local": F.monotonically_increasing_id()}), name)
+    local = materialize(
+        df.withColumns({"_task": F.spark_partition_id(), "_local": F.monotonically_increasing_id()}), name
+    )
 
     runs = local.groupBy("_task", *within).agg(F.min("_local").alias("_shift"), F.count("*").alias("_rows"))
     taken: Counter = Counter()

@@ -36,7 +36,10 @@ def exact_quantiles(
     histogram = counts.groupBy("_place").agg(F.sum("_rows").alias("_rows")).select("_place", "_place.*", "_rows")
     before, total = F.sum("_rows").over(group.orderBy("_bucket")) - F.col("_rows"), F.sum("_rows").over(group)
     positions = [
-        F.struct(F.lit(name).alias("_name"), F.expr(f"(_total * {q.numerator} + {q.denominator - 1}) div {q.denominator}").alias("_at"))
+        F.struct(
+            F.lit(name).alias("_name"),
+            F.expr(f"(_total * {q.numerator} + {q.denominator - 1}) div {q.denominator}").alias("_at"),
+        )
         for name, q in quantiles.items()
     ]
     targets = (
@@ -49,5 +52,7 @@ def exact_quantiles(
 
     reached = F.sum("_rows").over(Window.partitionBy("_place", "_name").orderBy(value)) >= F.col("_at")
     candidates = counts.join(targets, F.col("_place").eqNullSafe(F.col("_target"))).withColumn("_reached", reached)
-    picked = [F.min(F.when(F.col("_reached") & (F.col("_name") == name), F.col(value))).alias(name) for name in quantiles]
+    picked = [
+        F.min(F.when(F.col("_reached") & (F.col("_name") == name), F.col(value))).alias(name) for name in quantiles
+    ]
     return candidates.groupBy(*[F.col("_place")[key].alias(key) for key in keys]).agg(*picked)

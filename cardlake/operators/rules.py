@@ -15,7 +15,7 @@ ERRORS = "dq_errors"
 
 @dataclass(frozen=True, eq=False)
 class Rule:
-    """A row breaks the rule where ``condition`` is true. A blocking rule rejects the row; an advisory one only tags it."""
+    """A row breaks the rule where ``condition`` is true. A blocking rule rejects it; an advisory one only tags it."""
 
     code: str
     condition: Column

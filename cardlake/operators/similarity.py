@@ -40,14 +40,19 @@ def _signatures(texts: DataFrame, text: str, growths: Sequence[tuple[int, int]])
 def near_texts(df: DataFrame, block: Sequence[str], text: str) -> DataFrame:
     """Each pair of different texts in the same ``block`` that are one or two edits apart, once.
 
-    The result has ``block``, ``text_a``, ``text_b`` and ``distance``. An edit inserts, deletes or replaces a code point.
+    The result has ``block``, ``text_a``, ``text_b`` and ``distance``. An edit inserts, deletes or replaces one
+    code point.
     """
     # A fixed number of tasks: sized by their input, they would be far too few for the signatures that they make.
-    texts = df.select(*block, text).distinct().repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    texts = (
+        df.select(*block, text).distinct().repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    )
     changes = range(-MOST_EDITS, MOST_EDITS + 1)
     growths = [(a, b) for a, b in product(changes, changes) if abs(a) + abs(b) <= MOST_EDITS and a + b >= 0]
     shorter = _signatures(texts, text, [(0, 0)]).withColumnRenamed(text, "text_a")
     longer = _signatures(texts, text, growths).withColumnRenamed(text, "text_b")
     in_order = (F.length("text_a") < F.length("text_b")) | (F.col("text_a") < F.col("text_b"))
-    candidates = longer.join(shorter, [*block, "_signature"]).where(in_order).select(*block, "text_a", "text_b").distinct()
+    candidates = (
+        longer.join(shorter, [*block, "_signature"]).where(in_order).select(*block, "text_a", "text_b").distinct()
+    )
     return candidates.withColumn("distance", F.levenshtein("text_a", "text_b", MOST_EDITS)).where(F.col("distance") > 0)

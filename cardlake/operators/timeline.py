@@ -43,7 +43,11 @@ def trailing_activity(rows: DataFrame, keys: Sequence[str], sums: Mapping[str, t
     spans = recent.unionByName(handed_on.where(F.isnotnull("_span")), allowMissingColumns=True)
 
     def up_to(aggregate: Column, minutes_before: int) -> Column:
-        frame = Window.partitionBy(*keys, "_span").orderBy("minute").rangeBetween(Window.unboundedPreceding, -minutes_before)
+        frame = (
+            Window.partitionBy(*keys, "_span")
+            .orderBy("minute")
+            .rangeBetween(Window.unboundedPreceding, -minutes_before)
+        )
         return aggregate.over(frame)
 
     def running(name: str, minutes_before: int) -> Column:
@@ -68,7 +72,9 @@ def latest_match(probes: DataFrame, events: DataFrame, keys: Sequence[str], even
         .groupBy(*keys, "minute")
         .agg(F.min("_id").alias("_id"), F.any_value("_asked", True).alias("_asked"))
     )
-    event = F.when(F.isnotnull("_id"), F.struct(F.col("minute").alias("matched_minute"), F.col("_id").alias("matched_id")))
+    event = F.when(
+        F.isnotnull("_id"), F.struct(F.col("minute").alias("matched_minute"), F.col("_id").alias("matched_id"))
+    )
     latest = F.last(event, ignorenulls=True).over(Window.partitionBy(*keys, "_span").orderBy("minute"))
     answers = (
         in_spans(moments, max(LONG_SPAN, reach), reach)
@@ -79,7 +85,9 @@ def latest_match(probes: DataFrame, events: DataFrame, keys: Sequence[str], even
     return lookup(probes, answers, [*keys, "minute"])
 
 
-def close_successors(rows: DataFrame, keys: Sequence[str], row_id: str, reach: int, carry: Sequence[str] = ()) -> DataFrame:
+def close_successors(
+    rows: DataFrame, keys: Sequence[str], row_id: str, reach: int, carry: Sequence[str] = ()
+) -> DataFrame:
     """The rows that follow their predecessor, in the key's order of minute and id, within ``reach`` minutes.
 
     Rows with the same id count once. The result has ``keys``, ``carry`` (columns that are fixed by the minute),
@@ -89,14 +97,20 @@ def close_successors(rows: DataFrame, keys: Sequence[str], row_id: str, reach: i
     blocks = rows.groupBy(*keys, *carry, "minute", F.shiftright(row_id, ID_BLOCK_BITS).alias("_block")).agg(
         F.sort_array(F.collect_set(row_id)).alias("_ids")
     )
-    shifted = F.arrays_zip(F.slice("_ids", 2, F.size("_ids")).alias(row_id), F.slice("_ids", 1, F.size("_ids") - 1).alias("previous_id"))
+    shifted = F.arrays_zip(
+        F.slice("_ids", 2, F.size("_ids")).alias(row_id), F.slice("_ids", 1, F.size("_ids") - 1).alias("previous_id")
+    )
     inside = blocks.where(F.size("_ids") > 1).select(*keys, *carry, F.inline(shifted), F.lit(0).alias("minutes_apart"))
 
-    ends = blocks.select(*keys, *carry, "minute", "_block", F.array_min("_ids").alias(row_id), F.array_max("_ids").alias("_last"))
+    ends = blocks.select(
+        *keys, *carry, "minute", "_block", F.array_min("_ids").alias(row_id), F.array_max("_ids").alias("_last")
+    )
     order = Window.partitionBy(*keys, "_span").orderBy("minute", "_block")
     across = (
         in_spans(ends, 12 * max(reach, 1), reach)
-        .withColumns({"previous_id": F.lag("_last").over(order), "minutes_apart": F.col("minute") - F.lag("minute").over(order)})
+        .withColumns(
+            {"previous_id": F.lag("_last").over(order), "minutes_apart": F.col("minute") - F.lag("minute").over(order)}
+        )
         .where(F.col("_own") & (F.col("minutes_apart") <= reach))
     )
     return inside.unionByName(across.select(*inside.columns))

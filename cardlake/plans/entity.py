@@ -70,7 +70,9 @@ class RawValues:
 
     def postal_code(self, name: str) -> Column:
         value, data_type = self._get(name)
-        return whole_part(F.abs(value)) if isinstance(data_type, DoubleType) else clean_postal_code(self.whole_text(name))
+        return (
+            whole_part(F.abs(value)) if isinstance(data_type, DoubleType) else clean_postal_code(self.whole_text(name))
+        )
 
     def integer(self, name: str, to: str = "long") -> Column:
         """A key or a date part. Null unless it is a number that fits."""

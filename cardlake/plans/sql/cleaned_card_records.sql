@@ -1,4 +1,4 @@
--- Every record of the snapshot (null ingest_date) and of the later drops, cleaned, judged and ranked among its duplicates.
+-- Every record of the snapshot (null ingest_date) and of the later drops, cleaned, judged and deduplicated.
 WITH delivered AS (
     SELECT *, NULL::DATE AS ingest_date FROM raw_cards
     UNION ALL BY NAME

@@ -49,7 +49,13 @@ COLUMNS = (
     "is_fraud",
     "errors",
 )
-DEFAULTS = {"merchant_name": UNKNOWN, "merchant_city": UNKNOWN, "merchant_state": UNKNOWN, "zipcode": "", "mcc": UNKNOWN}
+DEFAULTS = {
+    "merchant_name": UNKNOWN,
+    "merchant_city": UNKNOWN,
+    "merchant_state": UNKNOWN,
+    "zipcode": "",
+    "mcc": UNKNOWN,
+}
 
 # What a re-sent transaction has in common with its first delivery.
 IDENTITY = ("user_id", "card_id", "transaction_datetime", "merchant_name", "amount")
@@ -82,7 +88,9 @@ def _rules() -> list[Rule]:
     ]
 
 
-TRANSACTIONS = Entity("transactions", FIELDS, _derive, _rules, COLUMNS, DEFAULTS, costly=("amount", "transaction_datetime"))
+TRANSACTIONS = Entity(
+    "transactions", FIELDS, _derive, _rules, COLUMNS, DEFAULTS, costly=("amount", "transaction_datetime")
+)
 
 
 def check_transactions(raw: DataFrame) -> DataFrame:

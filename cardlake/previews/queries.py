@@ -19,7 +19,11 @@ from cardlake.plans.entity import RAW_PREFIX
 
 def value_map(raw: DataFrame, entity: Entity, sources: list[str], results: list[str]) -> DataFrame:
     """Each combination of the raw fields ``sources`` and the working columns ``results``, with its ``row_count``."""
-    return entity.clean(raw).groupBy(*[RAW_PREFIX + name for name in sources], *results).agg(F.count("*").alias("row_count"))
+    return (
+        entity.clean(raw)
+        .groupBy(*[RAW_PREFIX + name for name in sources], *results)
+        .agg(F.count("*").alias("row_count"))
+    )
 
 
 def _preview(spark: SparkSession, data_dir: str, entity: Entity, sources: list[str], results: list[str]) -> DataFrame:
@@ -113,7 +117,9 @@ def open_month_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moment that each delivered date and time stand for."""
-    return _preview(spark, data_dir, TRANSACTIONS, ["txn_year", "txn_month", "txn_day", "txn_time"], ["transaction_datetime"])
+    return _preview(
+        spark, data_dir, TRANSACTIONS, ["txn_year", "txn_month", "txn_day", "txn_time"], ["transaction_datetime"]
+    )
 
 
 def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +139,9 @@ def debt_to_income(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction, accepted or not, with the codes of the rules it breaks."""
-    return plans.check_transactions(raw_entity(spark, data_dir, "transactions")).select("src_row", "user_id", "card_id", ERRORS)
+    return plans.check_transactions(raw_entity(spark, data_dir, "transactions")).select(
+        "src_row", "user_id", "card_id", ERRORS
+    )
 
 
 def check_cards(spark: SparkSession, data_dir: str) -> DataFrame:

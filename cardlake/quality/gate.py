@@ -23,7 +23,14 @@ def judge_batches(raw: DataFrame, threshold: float | Fraction) -> list[tuple]:
     failures = [F.count_if(rule.fails).alias(rule.code) for rule in TRANSACTIONS.rules]
     batches = TRANSACTIONS.clean(raw).groupBy("ingest_date").agg(*outcome_counts(TRANSACTIONS.rules), *failures)
     return [
-        (b.ingest_date, b.total, b.bad, b.bad / b.total, max(codes, key=b.__getitem__) if b.bad else None, b.bad <= limit * b.total)
+        (
+            b.ingest_date,
+            b.total,
+            b.bad,
+            b.bad / b.total,
+            max(codes, key=b.__getitem__) if b.bad else None,
+            b.bad <= limit * b.total,
+        )
         for b in batches.collect()
     ]
 
@@ -43,5 +50,7 @@ def publish_passing_batches(raw: DataFrame, folder: str, threshold: float | Frac
     empty_dates(spark, folder, "ingest_date", stale, good.drop("ingest_date").schema)
     replace_partitions(good, folder, ["ingest_date"])
 
-    published = read_partitioned(spark, folder, good.schema).groupBy("ingest_date").agg(F.count("*").alias("published_rows"))
+    published = (
+        read_partitioned(spark, folder, good.schema).groupBy("ingest_date").agg(F.count("*").alias("published_rows"))
+    )
     return local_frame(spark, verdicts, _VERDICT).join(published, "ingest_date", "left").fillna(0, "published_rows")

@@ -18,7 +18,9 @@ def similar_users(users: DataFrame) -> DataFrame:
     """Pairs of users with the same birth month and postal area whose names are at most two edits apart."""
     block = F.struct("birth_year", "birth_month", F.substring("zipcode", 1, ZIPCODE_DIGITS).alias("area"))
     comparable = F.isnotnull("birth_year") & F.isnotnull("birth_month") & (F.length("zipcode") >= ZIPCODE_DIGITS)
-    people = users.where(comparable).select("user_id", block.alias("block"), match_form(F.col("person_name")).alias("name"))
+    people = users.where(comparable).select(
+        "user_id", block.alias("block"), match_form(F.col("person_name")).alias("name")
+    )
     people = people.where(F.col("name") != "")
 
     # Most users are alone in their block and need no signatures.
@@ -27,7 +29,9 @@ def similar_users(users: DataFrame) -> DataFrame:
 
     namesakes = people.groupBy("block", "name").count().where(F.col("count") > 1)
     name_pairs = near_texts(people, ["block"], "name").unionByName(
-        namesakes.select("block", F.col("name").alias("text_a"), F.col("name").alias("text_b"), F.lit(0).alias("distance"))
+        namesakes.select(
+            "block", F.col("name").alias("text_a"), F.col("name").alias("text_b"), F.lit(0).alias("distance")
+        )
     )
     pairs = name_pairs.join(people.toDF("a", "block", "text_a"), ["block", "text_a"]).join(
         people.toDF("b", "block", "text_b"), ["block", "text_b"]
@@ -60,7 +64,11 @@ def link_users(users: DataFrame, cards: DataFrame) -> DataFrame:
     traits = users.select("user_id", F.explode("traits").alias("trait")).where(F.isnotnull("trait"))
     traits = traits.unionByName(lookup(numbers, users.select("user_id"), ["user_id"], "left_semi"))
 
-    members = connected_components(star_edges(materialize(traits, "traits"), "user_id", "trait")).toDF("user_id", "group_id")
+    members = connected_components(star_edges(materialize(traits, "traits"), "user_id", "trait")).toDF(
+        "user_id", "group_id"
+    )
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    grouped = users.join(members, "user_id", "left").select("user_id", F.coalesce("group_id", "user_id").alias("group_id"))
+    grouped = users.join(members, "user_id", "left").select(
+        "user_id", F.coalesce("group_id", "user_id").alias("group_id")
+    )
     return lookup(grouped, sizes, ["group_id"]).fillna(1, "group_size")

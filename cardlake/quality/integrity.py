@@ -37,9 +37,13 @@ def orphans(transactions: DataFrame, card_outcomes: DataFrame, user_outcomes: Da
 
     per_card = transactions.groupBy(*CARD_KEY).agg(F.count("*").alias("rows"))
     cards = card_outcomes.where("accepted").select(*CARD_KEY, F.lit(1).alias("rows"))
-    of_users = missing(check("transaction_user", per_card).unionByName(check("card_user", cards)), user_outcomes, ["user_id"])
+    of_users = missing(
+        check("transaction_user", per_card).unionByName(check("card_user", cards)), user_outcomes, ["user_id"]
+    )
     of_cards = missing(check("transaction_card", per_card), card_outcomes, CARD_KEY)
-    return of_cards.unionByName(of_users, allowMissingColumns=True).select("check_name", *CARD_KEY, "orphan_rows", "parent_quarantined")
+    return of_cards.unionByName(of_users, allowMissingColumns=True).select(
+        "check_name", *CARD_KEY, "orphan_rows", "parent_quarantined"
+    )
 
 
 def card_count_mismatches(users: DataFrame, card_outcomes: DataFrame) -> DataFrame:
@@ -63,7 +67,9 @@ def outside_card_life(transactions: DataFrame, cards: DataFrame) -> DataFrame:
     month = month_number(F.col("txn_year"), F.col("txn_month"))
     early, late = F.col("opened") - month, month - F.col("expires")
     columns = ["src_row", *CARD_KEY, "transaction_datetime", "amount"]
-    outside = lookup(transactions.select(*columns, "txn_year", "txn_month"), lives, CARD_KEY, "inner", (early > 0) | (late > 0))
+    outside = lookup(
+        transactions.select(*columns, "txn_year", "txn_month"), lives, CARD_KEY, "inner", (early > 0) | (late > 0)
+    )
     return outside.select(
         *columns,
         F.when(early > 0, "before_opening").otherwise("after_expiry").alias("reason"),
@@ -82,4 +88,6 @@ def suspect_card_numbers(cards: DataFrame) -> DataFrame:
         F.call_function("luhn_check", F.col("card_number")).alias("checksum_ok"),
         F.coalesce("holder_count", F.lit(1)).alias("holder_count"),
     )
-    return checked.where(~F.col("digit_count").between(*CARD_NUMBER_LENGTHS) | ~F.col("checksum_ok") | (F.col("holder_count") > 1))
+    return checked.where(
+        ~F.col("digit_count").between(*CARD_NUMBER_LENGTHS) | ~F.col("checksum_ok") | (F.col("holder_count") > 1)
+    )

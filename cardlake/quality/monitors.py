@@ -28,9 +28,9 @@ def amount_outliers(transactions: DataFrame, spread: int = 3) -> DataFrame:
 
 def arrival_lags(transactions: DataFrame, on_time_days: int = 7) -> DataFrame:
     """Per batch: how many rows are dated in the future, on time or late, and how far back the batch reaches."""
-    per_lag = transactions.groupBy("ingest_date", F.datediff("ingest_date", F.col("transaction_datetime").cast("date")).alias("lag")).agg(
-        F.count("*").alias("rows"), F.sum("amount").alias("amount")
-    )
+    per_lag = transactions.groupBy(
+        "ingest_date", F.datediff("ingest_date", F.col("transaction_datetime").cast("date")).alias("lag")
+    ).agg(F.count("*").alias("rows"), F.sum("amount").alias("amount"))
     lag = F.col("lag")
     late = lag > on_time_days
     kinds = {"future_rows": lag < 0, "on_time_rows": lag.between(0, on_time_days), "late_rows": late}
@@ -55,10 +55,14 @@ def batch_drift(transactions: DataFrame, columns: Sequence[str] = DRIFT_COLUMNS)
     batches = (
         counts.groupBy("ingest_date", "column_name")
         .agg(F.sum("count").cast("decimal(18,0)").alias("rows"))
-        .withColumns({"previous_date": F.lag("ingest_date").over(by_batch), "previous_rows": F.lag("rows").over(by_batch)})
+        .withColumns(
+            {"previous_date": F.lag("ingest_date").over(by_batch), "previous_rows": F.lag("rows").over(by_batch)}
+        )
         .where(F.isnotnull("previous_date"))
     )
-    last_seen = F.lag(F.struct("ingest_date", "count")).over(Window.partitionBy("column_name", "value").orderBy("ingest_date"))
+    last_seen = F.lag(F.struct("ingest_date", "count")).over(
+        Window.partitionBy("column_name", "value").orderBy("ingest_date")
+    )
     compared = counts.withColumn("last_seen", last_seen).join(F.broadcast(batches), ["ingest_date", "column_name"])
 
     before = F.when(F.col("last_seen.ingest_date") == F.col("previous_date"), F.col("last_seen.count")).otherwise(0)

@@ -18,7 +18,9 @@ KNOWN_LABELS: Mapping[str, Callable[[Column], Column]] = {
     "is_fraud_": lambda label: label.isin(*labels.FLAG_SET_WORDS, *labels.FLAG_CLEAR_WORDS),
     "has_chip": lambda label: labels.clean_boolean(label).isNotNull(),
     "card_on_dark_web": lambda label: labels.clean_boolean(label).isNotNull(),
-    "card_type": lambda label: labels.categorize(label, labels.CARD_TYPE_PREFIXES, labels.starts_with_one_of).isNotNull(),
+    "card_type": lambda label: labels.categorize(
+        label, labels.CARD_TYPE_PREFIXES, labels.starts_with_one_of
+    ).isNotNull(),
     "gender": lambda label: labels.normalize_gender(label) != labels.UNKNOWN,
 }
 
@@ -33,7 +35,9 @@ def column_profile(df: DataFrame) -> DataFrame:
     columns = [name for name, kind in df.dtypes if kind == "string"]
     value, rows = F.col("value"), F.col("rows")
     # A zero count for every column keeps the columns of an empty table in the profile.
-    listed = local_frame(df.sparkSession, [(name, None, 0) for name in columns], "column_name string, value string, rows long")
+    listed = local_frame(
+        df.sparkSession, [(name, None, 0) for name in columns], "column_name string, value string, rows long"
+    )
 
     def rows_where(condition: Column, name: str) -> Column:
         return F.sum(F.when(condition, rows).otherwise(0)).alias(name)
@@ -65,7 +69,9 @@ def format_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     totals = melt(df.agg(*[F.count(name).alias(name) for name in columns]), columns, value_type="long")
     share = (F.col("row_count") / F.col("value")).alias("share")
-    return patterns.join(F.broadcast(totals), "column_name").select("column_name", "pattern", "row_count", share, "example")
+    return patterns.join(F.broadcast(totals), "column_name").select(
+        "column_name", "pattern", "row_count", share, "example"
+    )
 
 
 def unmapped_labels(df: DataFrame) -> DataFrame:
@@ -90,6 +96,9 @@ def lossy_parses(raw: DataFrame) -> DataFrame:
         "pm_ignored": (time, F.lower(time).contains("pm") & (F.hour("transaction_datetime") < 12)),
         "time_defaulted": (time, ~time.rlike(r"\A\s*[0-9]{1,2}:[0-9]{2}")),
     }
-    found = [F.when(shows, F.struct(F.lit(issue).alias("issue"), text.alias("raw_value"))) for issue, (text, shows) in issues.items()]
+    found = [
+        F.when(shows, F.struct(F.lit(issue).alias("issue"), text.alias("raw_value")))
+        for issue, (text, shows) in issues.items()
+    ]
     flagged = accepted.select("src_row", F.explode(F.array(*found)).alias("found"), "amount", "transaction_datetime")
     return flagged.where(F.isnotnull("found")).select("src_row", "found.*", "amount", "transaction_datetime").distinct()

@@ -46,7 +46,9 @@ def flag_accepted_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each rule fails, on accepted and quarantined rows alike."""
-    return _per_entity(spark, data_dir, ENTITIES.values(), lambda raw, entity: failure_counts(entity.prepare(raw), entity.rules))
+    return _per_entity(
+        spark, data_dir, ENTITIES.values(), lambda raw, entity: failure_counts(entity.prepare(raw), entity.rules)
+    )
 
 
 def dropped_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +77,10 @@ def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The formats in which times, dates and money arrive."""
-    return _union(profiles.format_profile(raw_table(spark, data_dir, entity), names) for entity, names in FORMATTED_COLUMNS.items())
+    return _union(
+        profiles.format_profile(raw_table(spark, data_dir, entity), names)
+        for entity, names in FORMATTED_COLUMNS.items()
+    )
 
 
 def unmapped_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +95,9 @@ def lossy_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users and cards that accepted rows refer to but that were not accepted."""
-    return integrity.orphans(accepted_transactions(spark, data_dir), _outcomes(spark, data_dir, CARDS), _outcomes(spark, data_dir, USERS))
+    return integrity.orphans(
+        accepted_transactions(spark, data_dir), _outcomes(spark, data_dir, CARDS), _outcomes(spark, data_dir, USERS)
+    )
 
 
 def card_count_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +149,9 @@ def approx_batch_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and upper quantiles of the amounts per merchant category and channel."""
-    return sketches.amount_quantiles(accepted_transactions(spark, data_dir), ["mcc", "use_chip"], {"p50": 0.5, "p90": 0.9, "p99": 0.99})
+    return sketches.amount_quantiles(
+        accepted_transactions(spark, data_dir), ["mcc", "use_chip"], {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    )
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,10 +29,16 @@ def dropped_duplicates(raw: DataFrame, entity: Entity) -> DataFrame:
     cleaned = entity.clean(trim_strings(raw))
     delivered = F.struct(*[f.raw_name for f in entity.fields])
     records = cleaned.select(
-        F.struct(*entity.key).alias("key"), "src_row", *entity.newest_by, delivered.alias("values"), (~entity.rejected).alias("valid")
+        F.struct(*entity.key).alias("key"),
+        "src_row",
+        *entity.newest_by,
+        delivered.alias("values"),
+        (~entity.rejected).alias("valid"),
     )
     order = [*[F.desc_nulls_last(name) for name in entity.newest_by], "src_row"]
-    kept = top_per_key(records, ["key"], order, 1, "rank").select("key", F.struct("src_row", "values", "valid").alias("kept"))
+    kept = top_per_key(records, ["key"], order, 1, "rank").select(
+        "key", F.struct("src_row", "values", "valid").alias("kept")
+    )
     losers = lookup(records, kept, ["key"], "inner", F.col("src_row") != F.col("kept.src_row"))
     return losers.select(
         "src_row",

@@ -1,4 +1,4 @@
-"""Monitoring figures from small, mergeable summaries, for volumes at which exact answers are not worth their shuffle."""
+"""Monitoring figures from small, mergeable summaries, for volumes at which exact answers cost too much."""
 
 from __future__ import annotations
 
@@ -23,13 +23,16 @@ _MEASURES = ("users", "cards", "merchants")
 
 
 def store_distinct_sketches(raw: DataFrame, folder: str) -> None:
-    """Store a HyperLogLog sketch of the users, cards and merchants of each batch in ``raw``, replacing those batches."""
+    """Store HyperLogLog sketches of the users, cards and merchants of each batch in ``raw``, replacing older ones."""
     card = F.when(F.isnotnull("user_no") & F.isnotnull("card_index"), F.xxhash64("user_no", "card_index"))
     values = zip(_MEASURES, (F.col("user_no"), card, F.col("merchant_name")))
     batches = raw.groupBy("ingest_date").agg(
-        F.count("*").alias("row_count"), *[F.hll_sketch_agg(value, DISTINCT_PRECISION).alias(name) for name, value in values]
+        F.count("*").alias("row_count"),
+        *[F.hll_sketch_agg(value, DISTINCT_PRECISION).alias(name) for name, value in values],
+    )
+    replace_partitions(
+        batches.unpivot(["ingest_date", "row_count"], list(_MEASURES), "measure", "sketch"), folder, ["ingest_date"]
     )
-    replace_partitions(batches.unpivot(["ingest_date", "row_count"], list(_MEASURES), "measure", "sketch"), folder, ["ingest_date"])
 
 
 def distincts_to_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +50,7 @@ def distincts_to_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def amount_quantiles(transactions: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
-    """Exact count and extremes, and estimated quantiles, of the amounts in each group. Every estimate is a real amount."""
+    """Exact count and extremes, and estimated quantiles, of each group's amounts. Every estimate is a real amount."""
     groups = transactions.groupBy(*keys).agg(
         F.count("*").alias("row_count"),
         F.min("amount").alias("min_amount"),
@@ -55,7 +58,10 @@ def amount_quantiles(transactions: DataFrame, keys: Sequence[str], quantiles: Ma
         F.kll_sketch_agg_bigint((F.col("amount") * 100).cast("long"), QUANTILE_SKETCH_SIZE).alias("sketch"),
     )
     cents = F.kll_sketch_get_quantile_bigint("sketch", F.lit(list(quantiles.values())))
-    estimates = [(F.col("cents")[i].cast("decimal(19,0)") / 100).cast("decimal(18,2)").alias(name) for i, name in enumerate(quantiles)]
+    estimates = [
+        (F.col("cents")[i].cast("decimal(19,0)") / 100).cast("decimal(18,2)").alias(name)
+        for i, name in enumerate(quantiles)
+    ]
     return groups.withColumn("cents", cents).select(*keys, "row_count", "min_amount", "max_amount", *estimates)
 
 
@@ -72,5 +78,9 @@ def heavy_keys(df: DataFrame, columns: Sequence[str], share: float = 0.0075) ->
     merged = partial.groupBy("column_name").agg(
         F.sum("rows").alias("non_null_rows"), F.expr(f"approx_top_k_combine(sketch, {TRACKED_KEYS})").alias("sketch")
     )
-    top = F.inline(F.expr(f"approx_top_k_estimate(sketch, {min(int(2 / share), TRACKED_KEYS)})")).alias("key_value", "estimated_rows")
-    return merged.select("column_name", top, "non_null_rows").where(F.col("estimated_rows") >= share * F.col("non_null_rows"))
+    top = F.inline(F.expr(f"approx_top_k_estimate(sketch, {min(int(2 / share), TRACKED_KEYS)})")).alias(
+        "key_value", "estimated_rows"
+    )
+    return merged.select("column_name", top, "non_null_rows").where(
+        F.col("estimated_rows") >= share * F.col("non_null_rows")
+    )

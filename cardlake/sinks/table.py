@@ -38,19 +38,25 @@ class StoredTable:
     def partitions(self) -> list[str]:
         return sorted(self._state()["partitions"])
 
-    def read(self, partitions: Collection[str] | None = None, default_schema: str | StructType | None = None) -> DataFrame:
-        """The table, or only the named partitions. Before the first commit it is empty if given a ``default_schema``."""
+    def read(
+        self, partitions: Collection[str] | None = None, default_schema: str | StructType | None = None
+    ) -> DataFrame:
+        """The table, or only the named partitions. Before the first commit it needs a ``default_schema``."""
         state = self._state()
         if state["schema"] is None and default_schema is None:
             raise FileNotFoundError(f"Nothing has been committed to {self.folder}.")
         schema = StructType.fromJson(state["schema"]) if state["schema"] else default_schema
-        chosen = {name: write for name, write in state["partitions"].items() if partitions is None or name in partitions}
+        chosen = {
+            name: write for name, write in state["partitions"].items() if partitions is None or name in partitions
+        }
         if not chosen:
             return empty_frame(self.spark, schema)
         folders = [f"{self.folder}/data/{write}/part={name}" for name, write in chosen.items()]
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def replace(self, rows: DataFrame, partition: Column, only: Collection[str] | None = None, mark: Any = None) -> None:
+    def replace(
+        self, rows: DataFrame, partition: Column, only: Collection[str] | None = None, mark: Any = None
+    ) -> None:
         """Commit ``rows`` in place of the partitions named in ``only``, or of the whole table.
 
         ``partition`` gives each row a short, path-safe name. The rebalance makes files of an even size: it joins
@@ -58,7 +64,9 @@ class StoredTable:
         """
         write = uuid.uuid4().hex
         data = f"{self.folder}/data/{write}"
-        rows.withColumn("part", partition.cast("string")).hint("rebalance", "part").write.partitionBy("part").parquet(data)
+        rows.withColumn("part", partition.cast("string")).hint("rebalance", "part").write.partitionBy("part").parquet(
+            data
+        )
         current = {} if only is None else self._state()["partitions"]
         partitions = {name: earlier for name, earlier in current.items() if name not in only}
         partitions.update(dict.fromkeys(partition_values(self.spark, data, "part"), write))
@@ -91,4 +99,6 @@ class StoredTable:
     def superseded_folders(self) -> list[str]:
         """Data folders that the table no longer uses. A retention job may remove them once no reader is that old."""
         in_use = set(self._state()["partitions"].values())
-        return [f"{self.folder}/data/{name}" for name in list_names(self.spark, f"{self.folder}/data") if name not in in_use]
+        return [
+            f"{self.folder}/data/{name}" for name in list_names(self.spark, f"{self.folder}/data") if name not in in_use
+        ]

@@ -28,7 +28,9 @@ def _unpack(content: bytes, members: Mapping[str, str]) -> list[tuple]:
                 matches = [entry for entry, name in base_names if name.isascii() and name.lower() == wanted.lower()]
                 if matches and matches[-1].file_size > LARGEST_MEMBER_BYTES:
                     raise zipfile.LargeZipFile(matches[-1].filename)
-                found[entity] = (len(matches), matches[-1].filename, archive.read(matches[-1])) if matches else (0, None, None)
+                found[entity] = (
+                    (len(matches), matches[-1].filename, archive.read(matches[-1])) if matches else (0, None, None)
+                )
     except MemoryError:
         raise
     except Exception:

@@ -84,7 +84,9 @@ def read_files(manifest: DataFrame, root: str) -> DataFrame:
     """Add the bytes of ``<root>/<name>`` as ``content``. No folder is listed, and empty files are not skipped."""
 
     def load(pool, file_system, paths, part):
-        return part.append_column("content", pa.array(pool.map(lambda path: _get(file_system, path), paths), pa.binary()))
+        return part.append_column(
+            "content", pa.array(pool.map(lambda path: _get(file_system, path), paths), pa.binary())
+        )
 
     schema = StructType(list(manifest.schema)).add("content", "binary")
     return manifest.mapInArrow(_for_each_file(qualified(manifest.sparkSession, root), load), schema)

@@ -102,7 +102,9 @@ def parse_documents(content: Column, with_text: bool = False, with_fields: bool
     is a corrupt record's text, and on request also a sound record's, on one line. ``fields`` lists, on request,
     every value that is not an object, under its lower-cased dotted path.
     """
-    field = pa.struct({"path": pa.string(), "json_type": pa.string(), "value": pa.string(), "items": pa.list_(pa.string())})
+    field = pa.struct(
+        {"path": pa.string(), "json_type": pa.string(), "value": pa.string(), "items": pa.list_(pa.string())}
+    )
     record = pa.struct({"corrupt": pa.bool_(), "text": pa.string(), "fields": pa.list_(field)})
     document = pa.struct({"layout": pa.string(), "records": pa.list_(record)})
 
@@ -116,7 +118,7 @@ def parse_documents(content: Column, with_text: bool = False, with_fields: bool
 
 
 def json_records(files: DataFrame, with_text: bool = False, with_fields: bool = False) -> DataFrame:
-    """One row per record, in file order: the file's columns, ``record_no`` from 0, ``corrupt``, ``text`` and ``fields``."""
+    """One row per record, in file order: the file's columns, ``record_no``, ``corrupt``, ``text`` and ``fields``."""
     carried = [name for name in files.columns if name != "content"]
     parsed = files.select(*carried, parse_documents(F.col("content"), with_text, with_fields).alias("document"))
     records = parsed.select(*carried, F.posexplode("document.records").alias("record_no", "record"))

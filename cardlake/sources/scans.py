@@ -26,7 +26,9 @@ _EXPONENT_FORM = r"\A-?[0-9]+(\.[0-9]+)?[eE][+-]?[0-9]+\z"
 
 def source_position() -> Column:
     """Where a row of a file scan comes from. It sorts in file order, however the files are divided among tasks."""
-    return F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("ordinal"))
+    return F.struct(
+        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("ordinal")
+    )
 
 
 def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,7 +51,11 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
 
 
 def scan_csv(
-    spark: SparkSession, path: str, schema: str | StructType | None = None, infer: bool = False, multi_line: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: str | StructType | None = None,
+    infer: bool = False,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Headered CSV. Every column is text unless asked otherwise, because inference strips leading zeros.
 
@@ -65,7 +71,9 @@ def scan_json_lines(spark: SparkSession, path: str, schema: str | StructType | N
     return spark.read.json(path, schema=schema)
 
 
-def scan_json_fields(spark: SparkSession, path: str, keys: Mapping[str, str], required: tuple[str, ...] = ()) -> DataFrame:
+def scan_json_fields(
+    spark: SparkSession, path: str, keys: Mapping[str, str], required: tuple[str, ...] = ()
+) -> DataFrame:
     """JSON Lines as text columns, for feeds whose records differ in key case and in value types.
 
     ``keys`` maps each output column to its JSON key, and a record may use either spelling, in any case. A number

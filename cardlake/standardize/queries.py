@@ -63,7 +63,9 @@ def quarantine_cards(spark: SparkSession, data_dir: str, etl_date: str = DEFAULT
 
 def quarantine_users(spark: SparkSession, data_dir: str, etl_date: str = DEFAULT_ETL_DATE) -> DataFrame:
     """Write the rejected users, and return each with its blocking and advisory codes."""
-    return _quarantine(spark, data_dir, USERS.name, etl_date, "user_id", "person_name", "age_current", "fico_score", "zipcode")
+    return _quarantine(
+        spark, data_dir, USERS.name, etl_date, "user_id", "person_name", "age_current", "fico_score", "zipcode"
+    )
 
 
 def card_files_to_standardized(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,9 @@ def released_rows(spark: SparkSession, lake: Lake, etl_date: Day) -> DataFrame:
     """The accepted rows that a replay released. They alone carry a ``src_row``, which leads back to the raw row."""
     folder = lake.accepted(_NAME, etl_date)
     schema = spark.read.parquet(folder).drop("src_row").schema.add("src_row", "long")
-    return spark.read.schema(schema).parquet(folder).where(F.isnotnull("src_row")).select("src_row", *TRANSACTIONS.columns)
+    return (
+        spark.read.schema(schema).parquet(folder).where(F.isnotnull("src_row")).select("src_row", *TRANSACTIONS.columns)
+    )
 
 
 def replay_quarantine(spark: SparkSession, lake: Lake, etl_date: Day, cards: DataFrame) -> int:
@@ -57,7 +59,9 @@ def replay_quarantine(spark: SparkSession, lake: Lake, etl_date: Day, cards: Dat
     journal.append({"pending": pending})
     outputs.withdraw_summary(spark, lake, _NAME, etl_date)
     if summary is None:
-        repaired = lookup(repaired, released_rows(spark, lake, etl_date).select("src_row").distinct(), ["src_row"], "left_anti")
+        repaired = lookup(
+            repaired, released_rows(spark, lake, etl_date).select("src_row").distinct(), ["src_row"], "left_anti"
+        )
     TRANSACTIONS.project(repaired, ["src_row"]).write.mode("append").parquet(lake.accepted(_NAME, etl_date))
     remaining = decisions.where(F.isnull("deduced_card_id")).drop("deduced_card_id")
     bad = outputs.write_quarantine(remaining, lake, _NAME, etl_date)

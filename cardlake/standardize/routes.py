@@ -64,7 +64,9 @@ def user_file_route(files: DataFrame, lake: Lake, etl_date: Day) -> Summary:
     spark = files.sparkSession
     dates, _ = concurrently(spark, lambda: delivery_dates(files), lambda: landing.land_raw(files, lake, USERS.name))
     user_ids.write_keyed_feed(landing.read_landed(spark, lake, USERS.name, dates), lake, etl_date)
-    return write_date(user_ids.read_keyed_feed(spark, lake.keyed_users(etl_date), require_ids=False), USERS, lake, etl_date)
+    return write_date(
+        user_ids.read_keyed_feed(spark, lake.keyed_users(etl_date), require_ids=False), USERS, lake, etl_date
+    )
 
 
 def archive_route(archives: DataFrame, lake: Lake, members: Mapping[str, str] = landing.ARCHIVE_MEMBERS) -> DataFrame:
@@ -75,17 +77,24 @@ def archive_route(archives: DataFrame, lake: Lake, members: Mapping[str, str] =
     spark = archives.sparkSession
     report = landing.stage_archives(archives, lake, members)
     staged = F.col("status") == STAGED
-    per_date = report.where(F.col("entity") == CARDS.name).groupBy("ingest_date").agg(F.count_if(staged), F.count_if(~staged))
+    per_date = (
+        report.where(F.col("entity") == CARDS.name).groupBy("ingest_date").agg(F.count_if(staged), F.count_if(~staged))
+    )
     archive_counts = {str(day): counts for day, *counts in per_date.collect()}
     dates = sorted(archive_counts)
 
     def run(entity: str, standardize) -> list[tuple]:
         landing.land_raw(landing.read_staged(report, lake, entity), lake, entity)
         landing.record_empty_deliveries(spark, lake, entity, [day for day in dates if not archive_counts[day][0]])
-        return [(s.etl_date, entity, *archive_counts[s.etl_date], s.total, s.good, s.bad) for s in standardize(spark, lake, dates)]
+        return [
+            (s.etl_date, entity, *archive_counts[s.etl_date], s.total, s.good, s.bad)
+            for s in standardize(spark, lake, dates)
+        ]
 
     cards, users = concurrently(
         spark, lambda: run(CARDS.name, standardize_landed_cards), lambda: run(USERS.name, standardize_landed_users)
     )
-    schema = "etl_date string, entity string, archives_staged long, archives_skipped long, total long, good long, bad long"
+    schema = (
+        "etl_date string, entity string, archives_staged long, archives_skipped long, total long, good long, bad long"
+    )
     return local_frame(spark, cards + users, schema)

@@ -60,7 +60,7 @@ class StreamJob(ABC):
         """The job's main output as it is stored now."""
 
     def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Resume from the stored progress. The query ends once it has caught up, or runs on at the interval ``every``."""
+        """Resume from the stored progress. The query ends once it has caught up, unless ``every`` sets an interval."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.transform(source).writeStream.outputMode(self.output_mode).foreachBatch(self._store_adaptively)
         return writer.option("checkpointLocation", self.lake.state(self.name)).trigger(**trigger).start()

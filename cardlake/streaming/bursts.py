@@ -69,11 +69,18 @@ class BurstsStream(TransactionsJob):
     def _add_to_sessions(self, rows: DataFrame, number: int) -> None:
         at = F.col("transaction_datetime")
         minutes = rows.groupBy(*CARD_KEY, at.alias("first_at")).agg(
-            F.count("*").alias("transaction_count"), money_total(F.col("amount")).alias("net_amount"), F.count_if("is_fraud").alias("fraud_count")
+            F.count("*").alias("transaction_count"),
+            money_total(F.col("amount")).alias("net_amount"),
+            F.count_if("is_fraud").alias("fraud_count"),
         )
         minute = epoch_minute(F.col("first_at"))
         pieces = minutes.withColumns(
-            {"last_at": F.col("first_at"), "first_minute": minute, "last_minute": minute, "day": F.floor(minute / MINUTES_PER_DAY)}
+            {
+                "last_at": F.col("first_at"),
+                "first_minute": minute,
+                "last_minute": minute,
+                "day": F.floor(minute / MINUTES_PER_DAY),
+            }
         )
         month = month_label(F.col("first_at"))
         is_candidate = (F.col("transaction_count") >= self.fewest_rows) | self._near_midnight()
@@ -87,6 +94,8 @@ class BurstsStream(TransactionsJob):
 
     def _stitch(self, candidates: DataFrame) -> DataFrame:
         """A card has at most two pieces per day near midnight, so stitching them needs no further division."""
-        overnight = merge_intervals(candidates.where(self._near_midnight()), CARD_KEY, self.gap_minutes, _session_totals())
+        overnight = merge_intervals(
+            candidates.where(self._near_midnight()), CARD_KEY, self.gap_minutes, _session_totals()
+        )
         sessions = overnight.unionByName(candidates.where(~self._near_midnight()).drop("day"))
         return sessions.where(F.col("transaction_count") >= self.fewest_rows).drop("first_minute", "last_minute")

@@ -13,7 +13,13 @@ from cardlake.plans import CARDS
 from cardlake.session import concurrently, empty_frame
 from cardlake.sinks.table import StoredTable
 from cardlake.sources.csv_files import explode_records, match_headers, split_files
-from cardlake.streaming.base import CARD_UPDATES_SCHEMA, DELIVERED_FILES_SCHEMA, StreamJob, read_increments, write_increment
+from cardlake.streaming.base import (
+    CARD_UPDATES_SCHEMA,
+    DELIVERED_FILES_SCHEMA,
+    StreamJob,
+    read_increments,
+    write_increment,
+)
 
 # Each count, and the kinds of files or records that it adds up.
 _COUNTS = {
@@ -43,12 +49,23 @@ class CardFilesStream(StreamJob):
             records = CARDS.clean(explode_records(files.where(~F.col("refused")).drop("refused"), CARDS.fields))
             good, bad = concurrently(
                 self.spark,
-                lambda: write_increment(CARDS.good(records, ["file_id", "record_no", "ingest_date"]), self.lake.accepted(self.name), number),
+                lambda: write_increment(
+                    CARDS.good(records, ["file_id", "record_no", "ingest_date"]), self.lake.accepted(self.name), number
+                ),
                 lambda: write_increment(CARDS.bad(records), self.lake.quarantine(self.name), number),
             )
-            kinds = {"refused": files.where("refused"), "read": files.where(~F.col("refused")), "good": good, "bad": bad}
-            items = reduce(DataFrame.union, (rows.select("ingest_date", F.lit(kind).alias("kind")) for kind, rows in kinds.items()))
-            counts = items.groupBy("ingest_date").agg(*[F.count_if(F.col("kind").isin(*of)).alias(name) for name, of in _COUNTS.items()])
+            kinds = {
+                "refused": files.where("refused"),
+                "read": files.where(~F.col("refused")),
+                "good": good,
+                "bad": bad,
+            }
+            items = reduce(
+                DataFrame.union, (rows.select("ingest_date", F.lit(kind).alias("kind")) for kind, rows in kinds.items())
+            )
+            counts = items.groupBy("ingest_date").agg(
+                *[F.count_if(F.col("kind").isin(*of)).alias(name) for name, of in _COUNTS.items()]
+            )
             write_increment(counts, self.lake.summary(self.name), number)
         finally:
             files.unpersist()
@@ -78,7 +95,9 @@ class CardUpsertsStream(StreamJob):
 
     @staticmethod
     def _valid(updates: DataFrame) -> DataFrame:
-        return CARDS.good(CARDS.clean(updates), ["ingest_date", "src_row"]).select(*CARDS.columns, "ingest_date", "src_row")
+        return CARDS.good(CARDS.clean(updates), ["ingest_date", "src_row"]).select(
+            *CARDS.columns, "ingest_date", "src_row"
+        )
 
     def store(self, increment: DataFrame, number: int) -> None:
         def winners(records: DataFrame) -> DataFrame:

@@ -40,16 +40,22 @@ class StandardizeStream(TransactionsJob):
             lambda: write_increment(TRANSACTIONS.good(records, LINEAGE), self.lake.accepted(self.name), number),
             lambda: write_increment(TRANSACTIONS.bad(records), self.lake.quarantine(self.name), number),
         )
-        outcomes = good.select("ingest_date", F.lit(True).alias("accepted")).union(bad.select("ingest_date", F.lit(False)))
+        outcomes = good.select("ingest_date", F.lit(True).alias("accepted")).union(
+            bad.select("ingest_date", F.lit(False))
+        )
         counts = outcomes.groupBy("ingest_date").agg(F.count("*").alias("total"), F.count_if("accepted").alias("good"))
         write_increment(counts.withColumn("bad", F.col("total") - F.col("good")), self.lake.summary(self.name), number)
 
     def result(self) -> DataFrame:
-        return read_increments(self.spark, self.lake.accepted(self.name), TRANSACTIONS.accepted(self._no_rows(), LINEAGE).schema)
+        return read_increments(
+            self.spark, self.lake.accepted(self.name), TRANSACTIONS.accepted(self._no_rows(), LINEAGE).schema
+        )
 
     def counts(self) -> DataFrame:
         """``total``, ``good`` and ``bad`` so far, per ``ingest_date``."""
-        stored = read_increments(self.spark, self.lake.summary(self.name), "ingest_date date, total long, good long, bad long")
+        stored = read_increments(
+            self.spark, self.lake.summary(self.name), "ingest_date date, total long, good long, bad long"
+        )
         return stored.groupBy("ingest_date").agg(*[F.sum(name).alias(name) for name in ("total", "good", "bad")])
 
 
@@ -75,9 +81,13 @@ class DedupeStream(TransactionsJob):
             new = arrived
             if touched:
                 reader = self.spark.read.schema(increment.schema).option("basePath", folder)
-                seen = reader.parquet(*[f"{folder}/month={month}" for month in touched]).where(F.col("increment") < number)
+                seen = reader.parquet(*[f"{folder}/month={month}" for month in touched]).where(
+                    F.col("increment") < number
+                )
                 new = arrived.join(seen.select(*IDENTITY), list(IDENTITY), "left_anti")
-            replace_partitions(new.withColumn("increment", F.lit(number)).hint("rebalance", "month"), folder, ["month", "increment"])
+            replace_partitions(
+                new.withColumn("increment", F.lit(number)).hint("rebalance", "month"), folder, ["month", "increment"]
+            )
         finally:
             arrived.unpersist()
 
@@ -111,7 +121,9 @@ class HourlyTotalsStream(TransactionsJob):
     def store(self, increment: DataFrame, number: int) -> None:
         # A total only ever gains rows, so the version with the higher count is the newer one.
         self.table.merge(
-            increment, month_label(F.col("hour_start")), lambda totals: latest_per_key(totals, self.key, ["transaction_count"], ())
+            increment,
+            month_label(F.col("hour_start")),
+            lambda totals: latest_per_key(totals, self.key, ["transaction_count"], ()),
         )
 
     def result(self) -> DataFrame:

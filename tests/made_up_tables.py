@@ -35,7 +35,14 @@ SCHEMAS = {
     "source_archives": pa.schema([("archive_id", pa.int64()), ("path", pa.string()), _DAY, ("content", pa.binary())]),
 }
 
-BATCHES = [date(2025, 4, 9), date(2025, 6, 30), date(2025, 7, 2), date(2025, 8, 31), date(2025, 9, 3), date(2025, 10, 15)]
+BATCHES = [
+    date(2025, 4, 9),
+    date(2025, 6, 30),
+    date(2025, 7, 2),
+    date(2025, 8, 31),
+    date(2025, 9, 3),
+    date(2025, 10, 15),
+]
 # Around midnight, a month's end, a year's end, both clock changes, and the limits of the calendar.
 BUSY_MOMENTS = [
     datetime(2025, 3, 9, 1, 50),
@@ -49,12 +56,40 @@ BUSY_MOMENTS = [
     datetime(1000, 1, 1, 0, 0),
     datetime(9999, 12, 30, 23, 0),
 ]
-ODD_MONEY = [None, "", " ", "n/a", "$0.00", "0.004", "0.005", "-0.005", "($5.00)", "1,99 €", "$1,204.50", "1-2", ".", "-"]
+ODD_MONEY = [
+    None,
+    "",
+    " ",
+    "n/a",
+    "$0.00",
+    "0.004",
+    "0.005",
+    "-0.005",
+    "($5.00)",
+    "1,99 €",
+    "$1,204.50",
+    "1-2",
+    ".",
+    "-",
+]
 ODD_MONEY += ["5.", ".5", "1.2.3", "＄１２.５０", "$9999999999999999.99", "$9999999999999999.995", "9" * 50, "1e3", "\t7 "]
 ODD_TIMES = [None, "", "noon", "24:00", "1:30 PM", "13:05 pm", "7:5", "\t6:21:59", "123:45", "0930", "23:60", " 8:15"]
 ODD_MONTHS = [None, "", "3/27", "13/2025", "0/2020", "2019-03", "03-2019", "11/99", "1/202", "1/20255", " 04 / 2028 "]
 ODD_MONTHS += ["never", "7", "01/15/2000", "5/0019", "12/1999", "06/2025\n"]
-ODD_NAMES = [None, "", " ", "Ada", "\tAda Lin", "Ada Lin\n", " ada   LIN ", "Åda Lin", "Ada 𝒜 Lin", "O'Neil \"Jo\"", "a", "ab"]
+ODD_NAMES = [
+    None,
+    "",
+    " ",
+    "Ada",
+    "\tAda Lin",
+    "Ada Lin\n",
+    " ada   LIN ",
+    "Åda Lin",
+    "Ada 𝒜 Lin",
+    "O'Neil \"Jo\"",
+    "a",
+    "ab",
+]
 YES_NO = ["YES", "no", " y ", "N", "1", "0", "True", "FALSE", "t", "f", "", None, "yes\t", "maybe"]
 
 
@@ -69,7 +104,9 @@ class _Maker:
         return self.random.choice(odd) if self.random.random() < odd_share else usual
 
     def user(self) -> int | None:
-        return self.mostly(self.one(7, self.random.randrange(70), self.random.randrange(70)), [None, -1, 2**63 - 1], 0.05)
+        return self.mostly(
+            self.one(7, self.random.randrange(70), self.random.randrange(70)), [None, -1, 2**63 - 1], 0.05
+        )
 
     def transaction(self) -> dict:
         pick = self.random
@@ -82,17 +119,35 @@ class _Maker:
             "txn_month": self.mostly(moment.month, [None, 0, 13, 2], 0.02),
             "txn_day": self.mostly(moment.day, [None, 0, 31, 123, -1], 0.02),
             "txn_time": self.mostly(f"{moment:%H:%M}", ODD_TIMES, 0.06),
-            "amount": self.mostly(self.one("$12.50", " 12.5", "$-12.50", f"${pick.expovariate(0.02):.2f}"), ODD_MONEY, 0.08),
+            "amount": self.mostly(
+                self.one("$12.50", " 12.5", "$-12.50", f"${pick.expovariate(0.02):.2f}"), ODD_MONEY, 0.08
+            ),
             "use_chip": self.mostly(
                 self.one("Chip Transaction", "Swipe Transaction", "Online Transaction"),
-                [None, "", "no chip", "not_chip", "chip_card", "CARD NOT PRESENT", "card\tnot present", "mag/emv", "échip"],
+                [
+                    None,
+                    "",
+                    "no chip",
+                    "not_chip",
+                    "chip_card",
+                    "CARD NOT PRESENT",
+                    "card\tnot present",
+                    "mag/emv",
+                    "échip",
+                ],
             ),
             "merchant_name": self.mostly(self.one(1, 1, 10, 9, pick.randrange(30)), [None, -5], 0.05),
-            "merchant_city": self.mostly(self.one("Ösby", "öSBY ", "Lund"), [None, "", "unknown", "ONLINE", "Lund\t"], 0.3),
-            "merchant_state": self.mostly(self.one("QA", "qa", " QB"), [None, "", "unknown", "UNKNOWN", "Farland"], 0.3),
+            "merchant_city": self.mostly(
+                self.one("Ösby", "öSBY ", "Lund"), [None, "", "unknown", "ONLINE", "Lund\t"], 0.3
+            ),
+            "merchant_state": self.mostly(
+                self.one("QA", "qa", " QB"), [None, "", "unknown", "UNKNOWN", "Farland"], 0.3
+            ),
             "zip": self.mostly(12345.0, [None, 0.5, -1234.9, 1.2e7, 1e20, float("nan"), float("inf")]),
             "mcc": self.mostly(self.one(5411, 5411, 780), [None, 1]),
-            "errors_": self.mostly(None, ["", "  ", "Bad PIN", " bad pin ,Bad PIN,, Glitch", "none", "NONE", "\t"], 0.3),
+            "errors_": self.mostly(
+                None, ["", "  ", "Bad PIN", " bad pin ,Bad PIN,, Glitch", "none", "NONE", "\t"], 0.3
+            ),
             "is_fraud_": self.mostly("No", YES_NO, 0.3),
             "ingest_date": pick.choice(BATCHES),
         }
@@ -100,7 +155,15 @@ class _Maker:
     def transactions(self) -> list[dict]:
         rows = [self.transaction() for _ in range(2400)]
         rows += [{**row, "is_fraud_": self.one("No", "Yes"), "ingest_date": self.one(*BATCHES)} for row in rows[:300]]
-        sound = {**rows[0], "user_no": 7, "card_index": 0, "txn_year": 2025, "txn_month": 6, "txn_day": 1, "txn_time": "09:00"}
+        sound = {
+            **rows[0],
+            "user_no": 7,
+            "card_index": 0,
+            "txn_year": 2025,
+            "txn_month": 6,
+            "txn_day": 1,
+            "txn_time": "09:00",
+        }
         sound |= {"amount": "$3.00", "merchant_name": 1}
         # One batch without rejects, one without accepted rows, and one exactly at a reject rate of 5%.
         rows += [{**sound, "ingest_date": date(2025, 5, 7)} for _ in range(40)]
@@ -120,9 +183,15 @@ class _Maker:
         return {
             "user_no": self.user(),
             "card_index": self.mostly(self.one(0, 0, 0, 1, 2), [None], 0.04),
-            "card_brand": self.mostly("Corvexa", [None, "", "  ", "ombrix  PAY ", "éCLAVO", "aB-cD", "a\tb", "1st bank"], 0.4),
-            "card_type": self.mostly("Credit", [None, "", "Debit (Prepaid)", " premium", "charge", "\tdebit", "é"], 0.4),
-            "card_number": self.mostly(number, [None, "", "123", "1-2345", "pending", "0000 0000 0000 0018", "9" * 25], 0.3),
+            "card_brand": self.mostly(
+                "Corvexa", [None, "", "  ", "ombrix  PAY ", "éCLAVO", "aB-cD", "a\tb", "1st bank"], 0.4
+            ),
+            "card_type": self.mostly(
+                "Credit", [None, "", "Debit (Prepaid)", " premium", "charge", "\tdebit", "é"], 0.4
+            ),
+            "card_number": self.mostly(
+                number, [None, "", "123", "1-2345", "pending", "0000 0000 0000 0018", "9" * 25], 0.3
+            ),
             "expires": self.mostly(month, ODD_MONTHS, 0.3),
             "cvv": self.mostly("007", [None, "", "xx", "12", "1234", "12345", "٠٠٧"], 0.3),
             "has_chip": self.one(*YES_NO),
@@ -135,7 +204,9 @@ class _Maker:
 
     def person(self) -> dict:
         pick = self.random
-        name = self.one("Ada Lin", "Adda Lim", "da Lin", "Bo Öst", "Bo Ost", f"Kim {pick.randrange(10**6)}", "Maximiliana " * 9)
+        name = self.one(
+            "Ada Lin", "Adda Lim", "da Lin", "Bo Öst", "Bo Ost", f"Kim {pick.randrange(10**6)}", "Maximiliana " * 9
+        )
         return {
             "person": self.mostly(name, ODD_NAMES, 0.3),
             "current_age": self.mostly(pick.randrange(18, 90), [None, -1, 0, 120, 121, 2**31, -(2**31)]),
@@ -177,25 +248,39 @@ class _Maker:
             values = [card[field.name] if field else self.one('say "hi",\r\n\nbye', "\\", "") for field in fields]
             lines.append(self.mostly(values, [values[:4], [*values, "surplus"], [], [" "]]))
         end = self.one("\n", "\r\n")
-        return self.one("", "", "﻿", end) + end.join(",".join(map(written, line)) for line in lines) + self.one("", end, end * 2)
+        return (
+            self.one("", "", "﻿", end)
+            + end.join(",".join(map(written, line)) for line in lines)
+            + self.one("", end, end * 2)
+        )
 
     def user_record(self) -> str:
         person, spell = self.person(), self.one(str, str, str.upper, str.lower)
         record = {spell(f.header): person[f.name] for f in users.FEED_FIELDS if self.random.random() < 0.95}
         record |= self.one(
             {},
-            {"Contact": {"Email": "a@mail.example", "Phone": {"Home": "000-1", "Mobile": None}}, "Tags": ["a", None, "é"]},
+            {
+                "Contact": {"Email": "a@mail.example", "Phone": {"Home": "000-1", "Mobile": None}},
+                "Tags": ["a", None, "é"],
+            },
             {"CONTACT": {"Phone": None, "Extra": {}}, "Tags": [], "Verified": True},
             {"Tags": "single", "user_id": "theirs", "Deep": {"A": {"B": {"C": 1}}}, "Contact Email": "flat"},
         )
         text = json.dumps(record, ensure_ascii=self.one(True, False))
-        for old, new in (('"34.10"', self.one("34.10", "3.41e1")), ('"65"', self.one("65", "6.5E1", "65.0")), ('"54321"', "54321")):
+        for old, new in (
+            ('"34.10"', self.one("34.10", "3.41e1")),
+            ('"65"', self.one("65", "6.5E1", "65.0")),
+            ('"54321"', "54321"),
+        ):
             text = text.replace(old, new) if self.one(True, False) else text
         return text
 
     def users_file(self) -> str:
         records = [self.user_record() for _ in range(self.one(1, 3, 8))]
-        damaged = [self.mostly(r, [r[:-5], "", " \t", "5", "null", '"text"', "{}", '{"Person": NaN}', r + " x"], 0.25) for r in records]
+        damaged = [
+            self.mostly(r, [r[:-5], "", " \t", "5", "null", '"text"', "{}", '{"Person": NaN}', r + " x"], 0.25)
+            for r in records
+        ]
         return self.one("", "", "﻿") + self.one(
             " \n[" + ",\n".join(records) + "]\n",
             "[" + ",".join([*records, "7", "null", "[1]", "{}"]) + "]",
@@ -212,10 +297,14 @@ class _Maker:
             (self.one("cards.csv", "Données/CARDS.CSV"), self.cards_file()),
             (self.one("a/b/users.json", "Users.Json"), self.users_file()),
         ]
-        members = self.mostly(members, [members[:1], [], [*members, ("z/cards.csv", self.cards_file())], members * 2], 0.4)
+        members = self.mostly(
+            members, [members[:1], [], [*members, ("z/cards.csv", self.cards_file())], members * 2], 0.4
+        )
         members += [("old_cards.csv", "x"), ("users.json/", ""), ("cardſ.csv", "x")]
         buffer = io.BytesIO()
-        with zipfile.ZipFile(buffer, "w", self.one(zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED)) as archive, warnings.catch_warnings():
+        with zipfile.ZipFile(
+            buffer, "w", self.one(zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED)
+        ) as archive, warnings.catch_warnings():
             warnings.simplefilter("ignore")
             for name, text in members:
                 archive.writestr(name, text)
@@ -224,14 +313,20 @@ class _Maker:
 
     def deliveries(self, id_column: str, make, count: int) -> list[dict]:
         ids = self.random.sample(range(-5, 500), count)
-        return [{id_column: i, "path": "drop/same name", "ingest_date": self.one(*BATCHES[:3]), "content": make()} for i in ids]
+        return [
+            {id_column: i, "path": "drop/same name", "ingest_date": self.one(*BATCHES[:3]), "content": make()}
+            for i in ids
+        ]
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     make = _Maker(seed)
     some_cards = [make.card() for _ in range(220)]
     people = [{"user_id": make.mostly(i, [None, 7, 8], 0.1), **make.person()} for i in range(-1, 160)]
-    following = [make.mostly(row, [{**row, **make.person()}, {**row, "city": "Lund  "}, {**row, "user_id": 999}], 0.3) for row in people]
+    following = [
+        make.mostly(row, [{**row, **make.person()}, {**row, "city": "Lund  "}, {**row, "user_id": 999}], 0.3)
+        for row in people
+    ]
     updates = [{**make.one(make.card(), make.one(*some_cards)), "ingest_date": make.one(*BATCHES)} for _ in range(300)]
     last_day = {"path": "late", "ingest_date": BATCHES[-1]}
     return {
@@ -242,7 +337,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "raw_users_next": make.numbered(following),
         "card_files": [*make.deliveries("file_id", make.cards_file, 40), {"file_id": 900, **last_day, "content": ""}],
         "user_files": [*make.deliveries("file_id", make.users_file, 50), {"file_id": 900, **last_day, "content": ""}],
-        "source_archives": [*make.deliveries("archive_id", make.archive, 30), {"archive_id": 900, **last_day, "content": b"?"}],
+        "source_archives": [
+            *make.deliveries("archive_id", make.archive, 30),
+            {"archive_id": 900, **last_day, "content": b"?"},
+        ],
     }
 
 

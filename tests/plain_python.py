@@ -64,6 +64,11 @@ def card_records(content: str) -> list[dict]:
     return records
 
 
+def is_good_card(record: dict) -> bool:
+    has_keys = record["user_no"] is not None and record["card_index"] is not None
+    return has_keys and len(re.findall("[0-9]", record["card_number"] or "")) >= 4
+
+
 def _loads(text: str):
     try:
         return json.loads(text, parse_int=Number, parse_float=Number, parse_constant=lambda name: int(name))
@@ -128,7 +133,10 @@ def standardized_cards(files: list[dict]) -> tuple[int, list[tuple]]:
     usable = [file for file in sorted(files, key=lambda file: file["file_id"]) if not is_refused(file["content"])]
     records = [record for file in usable for record in card_records(file["content"])]
     rows = [{"src_row": i, **record} for i, record in enumerate(records)]
-    return len({(r["user_no"], r["card_index"]) for r in records}), _standardized("standardize_cards", "raw_cards", rows)
+    return (
+        len({(r["user_no"], r["card_index"]) for r in records}),
+        _standardized("standardize_cards", "raw_cards", rows),
+    )
 
 
 def standardized_users(files: list[dict]) -> tuple[int, list[tuple]]:

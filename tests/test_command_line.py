@@ -40,7 +40,10 @@ def test_single_inputs_keep_leading_zeros_and_the_first_duplicate(spark, lake, t
     (tmp_path / "users.json").write_text('{"user_id": 1, "person": "Zed"}\n{broken\n{"USER_ID": 1, "Person": "Ada"}\n')
     for entity, name in (("cards", "cards.csv"), ("users", "users.json")):
         main(["standardize", entity, str(tmp_path / name), "--lake", lake.root, "--date", DAY])
-    assert tuple(spark.read.parquet(lake.accepted("cards", DAY)).select("card_number", "cvv_digits").first()) == ("0091000000000018", "007")
+    assert tuple(spark.read.parquet(lake.accepted("cards", DAY)).select("card_number", "cvv_digits").first()) == (
+        "0091000000000018",
+        "007",
+    )
     assert [row.person_name for row in spark.read.parquet(lake.accepted("users", DAY)).collect()] == ["Zed"]
     assert read_summary(spark, lake, "users", DAY) == Summary(DAY, 2, 1, 1)
 
@@ -49,7 +52,18 @@ def test_archives_with_other_member_names(spark, lake, tmp_path):
     with zipfile.ZipFile(tmp_path / "delivery.zip", "w") as archive:
         archive.writestr("export/bank_cards.csv", CARDS_CSV)
         archive.writestr("export/users.json", USERS_JSON)
-    main(["archives", str(tmp_path / "delivery.zip"), "--cards-member", "bank_cards.csv", "--lake", lake.root, "--date", DAY])
+    main(
+        [
+            "archives",
+            str(tmp_path / "delivery.zip"),
+            "--cards-member",
+            "bank_cards.csv",
+            "--lake",
+            lake.root,
+            "--date",
+            DAY,
+        ]
+    )
     assert read_summary(spark, lake, "cards", DAY) == Summary(DAY, 2, 1, 1)
 
 

@@ -30,7 +30,9 @@ def test_headers_are_checked(spark, data_dir):
         missing = sorted(name for name in plain.CARD_HEADERS if name.lower() not in names)
         unknown = sorted(names - {name.lower() for name in plain.CARD_HEADERS})
         ragged = sum(len(row) != len(header) for row in rows)
-        verdict = "refused" if plain.is_refused(file["content"]) else "conformed" if missing or unknown or ragged else "ok"
+        verdict = (
+            "refused" if plain.is_refused(file["content"]) else "conformed" if missing or unknown or ragged else "ok"
+        )
         expected.append((file["file_id"], verdict, missing, unknown, len(rows), ragged))
     assert_same_rows(ingest.check_card_file_headers(spark, data_dir).collect(), expected)
 
@@ -50,7 +52,13 @@ def test_column_types_are_inferred_from_all_values(spark, data_dir):
 
 def test_user_ids_follow_date_file_and_position(spark, data_dir):
     expected = [
-        (user_id, file_id, i, record is None, *[plain.as_written(plain.flat(record).get(k)) for k in ("person", "zipcode")])
+        (
+            user_id,
+            file_id,
+            i,
+            record is None,
+            *[plain.as_written(plain.flat(record).get(k)) for k in ("person", "zipcode")],
+        )
         for user_id, (file_id, i, record) in enumerate(plain.user_records(plain.table(data_dir, "user_files")))
     ]
     assert_same_rows(ingest.assign_user_ids(spark, data_dir).collect(), expected)
@@ -64,9 +72,14 @@ def test_users_are_loaded_flattened(spark, data_dir):
     for file_id, i, record in plain.user_records(plain.table(data_dir, "user_files")):
         if record is not None:
             fields = plain.flat(record)
-            own = [(whole_number if f.type == "long" else plain.as_written)(fields.get(f.header.lower())) for f in users.FEED_FIELDS]
+            own = [
+                (whole_number if f.type == "long" else plain.as_written)(fields.get(f.header.lower()))
+                for f in users.FEED_FIELDS
+            ]
             contact = [fields.get(f"contact.{path}") for path in ("email", "phone.home", "phone.mobile")]
-            expected.append((file_id, i, *own, *contact, fields["tags"] if isinstance(fields.get("tags"), list) else None))
+            expected.append(
+                (file_id, i, *own, *contact, fields["tags"] if isinstance(fields.get("tags"), list) else None)
+            )
     assert_same_rows(ingest.load_users_to_warehouse(spark, data_dir).collect(), expected)
 
 
@@ -75,7 +88,9 @@ def test_layouts_and_corrupt_records_are_reported(spark, data_dir):
     for file in plain.table(data_dir, "user_files"):
         layout, records = plain.json_file(file["content"])
         corrupt = records.count(None)
-        expected.append((file["file_id"], layout, len(records) - corrupt, corrupt, records.index(None) if corrupt else None))
+        expected.append(
+            (file["file_id"], layout, len(records) - corrupt, corrupt, records.index(None) if corrupt else None)
+        )
     assert_same_rows(ingest.user_file_read_report(spark, data_dir).collect(), expected)
 
 
@@ -125,7 +140,11 @@ def test_archives_become_daily_snapshots(spark, data_dir):
         status, members = plain.unpack(archive["content"])
         for entity, (_, _, content) in members.items():
             if status == "staged":
-                file = {"file_id": archive["archive_id"], "ingest_date": archive["ingest_date"], "content": content.decode()}
+                file = {
+                    "file_id": archive["archive_id"],
+                    "ingest_date": archive["ingest_date"],
+                    "content": content.decode(),
+                }
                 staged[archive["ingest_date"], entity].append(file)
     expected = []
     for day, delivered in Counter(archive["ingest_date"] for archive in archives).items():

@@ -21,21 +21,43 @@ def physical_plan(df) -> str:
 
 
 def test_source_headers_match_in_any_case(spark):
-    schema = "USER string, card long, Year int, month int, DAY string, time string, Amount double, ZIP double, Merchant_Name double"
+    schema = (
+        "USER string, card long, Year int, month int, DAY string, time string, "
+        "Amount double, ZIP double, Merchant_Name double"
+    )
     raw = local_frame(spark, [(" 7", 0, 2021, 2, "3", "6:21", 1.2e7, 12345.0, 9000000001.0)], schema)
     row = TRANSACTIONS.accepted(raw).first()
-    assert (row.user_id, row.transaction_datetime, row.amount) == (7, datetime(2021, 2, 3, 6, 21), Decimal("12000000.00"))
-    assert (row.zipcode, row.merchant_name, row.mcc, row.use_chip, row.errors) == ("12345", "9000000001", "UNKNOWN", "UNKNOWN", "NONE")
+    assert (
+        (row.user_id, row.transaction_datetime, row.amount) == (7, datetime(2021, 2, 3, 6, 21), Decimal("12000000.00"))
+    )
+    assert (row.zipcode, row.merchant_name, row.mcc, row.use_chip, row.errors) == (
+        "12345",
+        "9000000001",
+        "UNKNOWN",
+        "UNKNOWN",
+        "NONE",
+    )
 
 
 def test_numbers_stored_as_doubles_gain_no_digit(spark):
-    schema = "user_id double, Person string, `Current Age` double, Zipcode decimal(7,2), Latitude double, `Total Debt` double"
+    schema = (
+        "user_id double, Person string, `Current Age` double, Zipcode decimal(7,2), "
+        "Latitude double, `Total Debt` double"
+    )
     row = USERS.accepted(local_frame(spark, [(1.0, "Ada", 53.0, Decimal("12345.00"), 0.00001, 100.0)], schema)).first()
-    assert (row.user_id, row.age_current, row.zipcode, row.latitude, row.total_debt) == (1, 53, "12345", 0.00001, Decimal("100.00"))
+    assert (row.user_id, row.age_current, row.zipcode, row.latitude, row.total_debt) == (
+        1,
+        53,
+        "12345",
+        0.00001,
+        Decimal("100.00"),
+    )
     assert (row.gender, row.fico_score) == ("UNKNOWN", None)
 
 
-@pytest.mark.parametrize(("entity", "schema"), [(CARDS, "User long"), (USERS, "Person string"), (TRANSACTIONS, "User long")])
+@pytest.mark.parametrize(
+    ("entity", "schema"), [(CARDS, "User long"), (USERS, "Person string"), (TRANSACTIONS, "User long")]
+)
 def test_a_missing_key_column_fails(spark, entity, schema):
     with pytest.raises(SchemaError):
         entity.clean(local_frame(spark, [], schema))
@@ -43,18 +65,29 @@ def test_a_missing_key_column_fails(spark, entity, schema):
 
 def test_a_row_of_nulls_breaks_every_transaction_rule_in_order(spark):
     raw = local_frame(spark, [(None,) * len(TRANSACTIONS.fields)], TRANSACTIONS.raw_schema)
-    assert check_transactions(raw).first().dq_errors == ["missing_user_id", "missing_card_id", "invalid_amount", "missing_timestamp"]
+    assert check_transactions(raw).first().dq_errors == [
+        "missing_user_id",
+        "missing_card_id",
+        "invalid_amount",
+        "missing_timestamp",
+    ]
 
 
 def test_advisory_rules_are_skipped_for_absent_columns(spark):
-    raw = local_frame(spark, [(1, 0, None, "12"), (1, 1, "12", "123")], "User long, `CARD INDEX` long, `Card Number` string, CVV string")
+    raw = local_frame(
+        spark,
+        [(1, 0, None, "12"), (1, 1, "12", "123")],
+        "User long, `CARD INDEX` long, `Card Number` string, CVV string",
+    )
     tags = check_cards(raw).select("card_id", "dq_errors").collect()
     assert_same_rows(tags, [(0, ["missing_card_number", "invalid_cvv_len"]), (1, ["card_number_short"])])
 
 
 def test_a_newer_bad_card_beats_an_older_good_one(spark):
     schema = "User long, `CARD INDEX` long, `Card Number` string, `Acct Open Date` string"
-    good, bad, summary = CARDS.standardize(local_frame(spark, [(1, 0, "1234", "01/2019"), (1, 0, "12", "01/2020")], schema), "2025-01-01")
+    good, bad, summary = CARDS.standardize(
+        local_frame(spark, [(1, 0, "1234", "01/2019"), (1, 0, "12", "01/2020")], schema), "2025-01-01"
+    )
     assert good.isEmpty() and bad.first().raw_card_number == "12"
     assert tuple(summary.first()) == ("2025-01-01", 1, 0, 1)
 
@@ -87,7 +120,9 @@ def test_transactions_are_cleaned_in_one_native_stage(spark, awkward_dir):
 
 
 def test_narrow_queries_prune_the_scan_and_parse_once(spark, awkward_dir, configured):
-    rows = accepted_transactions(spark, awkward_dir).where((F.col("amount") > 0) & (F.col("ingest_date") == "2025-04-09"))
+    rows = accepted_transactions(spark, awkward_dir).where(
+        (F.col("amount") > 0) & (F.col("ingest_date") == "2025-04-09")
+    )
     with configured({"spark.sql.maxMetadataStringLength": "10000"}):
         plan = physical_plan(rows.select("user_id", "amount"))
     assert "EqualTo(ingest_date,2025-04-09)" in plan and "merchant_city" not in plan

@@ -34,9 +34,13 @@ def any_dir(request) -> str:
 def test_distinct_counts_are_within_five_percent(spark, any_dir):
     batches = defaultdict(list)
     for row in plain.table(any_dir, "raw_transactions"):
-        batches[row["ingest_date"]].append(((row["user_no"],), (row["user_no"], row["card_index"]), (row["merchant_name"],)))
+        batches[row["ingest_date"]].append(
+            ((row["user_no"],), (row["user_no"], row["card_index"]), (row["merchant_name"],))
+        )
     estimates = sorted(quality.approx_batch_distincts(spark, any_dir).collect())
-    assert [(row.ingest_date, row.row_count) for row in estimates] == sorted((day, len(rows)) for day, rows in batches.items())
+    assert [(row.ingest_date, row.row_count) for row in estimates] == sorted(
+        (day, len(rows)) for day, rows in batches.items()
+    )
     to_date = [set(), set(), set()]
     for row in estimates:
         in_batch = [{value for value in values if None not in value} for values in zip(*batches[row.ingest_date])]
@@ -64,7 +68,9 @@ def test_quantiles_are_real_amounts_near_their_rank(spark, any_dir):
 
 
 def test_quantiles_of_a_group_far_larger_than_its_sketch(spark):
-    rows = spark.range(500_000, numPartitions=20).select(F.lit(1).alias("g"), (F.col("id") / 100).cast("decimal(18,2)").alias("amount"))
+    rows = spark.range(500_000, numPartitions=20).select(
+        F.lit(1).alias("g"), (F.col("id") / 100).cast("decimal(18,2)").alias("amount")
+    )
     estimates = sketches.amount_quantiles(rows, ["g"], {"p50": 0.5, "p90": 0.9, "p99": 0.99}).first()
     assert_near_their_ranks(estimates, [Decimal(cents) / 100 for cents in range(500_000)])
 
@@ -72,7 +78,9 @@ def test_quantiles_of_a_group_far_larger_than_its_sketch(spark):
 def test_heavy_keys_are_all_found_and_no_light_ones(spark, any_dir):
     found = quality.approx_heavy_keys(spark, any_dir).collect()
     for column in ("user_no", "merchant_name", "mcc"):
-        exact = Counter(value for (value,) in raw_entity(spark, any_dir, "transactions").select(column).dropna().collect())
+        exact = Counter(
+            value for (value,) in raw_entity(spark, any_dir, "transactions").select(column).dropna().collect()
+        )
         reported = {row.key_value: row for row in found if row.column_name == column}
         total = exact.total()
         assert {value for value, rows in exact.items() if rows >= 0.01 * total} <= set(reported)
@@ -91,10 +99,14 @@ def test_fraud_scores_rank_later_frauds_high(spark, large_dir):
 
 @pytest.mark.parametrize("history", ["true", "NOT is_fraud", "false"])
 def test_every_row_is_scored_whatever_the_history_and_its_own_label(spark, awkward_dir, tmp_path, history):
-    traits = fraud.fraud_traits(*(read(spark, awkward_dir) for read in (accepted_transactions, accepted_cards, accepted_users)))
+    traits = fraud.fraud_traits(
+        *(read(spark, awkward_dir) for read in (accepted_transactions, accepted_cards, accepted_users))
+    )
     fraud.train(traits.where(history), f"{tmp_path}/model")
     relabelled = traits.withColumn("is_fraud", ~F.col("is_fraud"))
-    scores = pd.concat([fraud.score(rows, f"{tmp_path}/model").select("src_row", "score").toPandas() for rows in (traits, relabelled)])
+    scores = pd.concat(
+        [fraud.score(rows, f"{tmp_path}/model").select("src_row", "score").toPandas() for rows in (traits, relabelled)]
+    )
     assert scores.score.between(0, 1).all() and (scores.groupby("src_row").score.nunique() == 1).all()
     assert scores.src_row.nunique() == accepted_transactions(spark, awkward_dir).select("src_row").distinct().count()
 
@@ -103,7 +115,9 @@ def test_estimated_incomes_beat_the_median(spark, supplied_dir):
     users = models.impute_income(spark, supplied_dir).collect()
     median = statistics.median(float(user.known_income) for user in users if user.data_split == "train")
     held_out = [(float(user.known_income), user.estimated_income) for user in users if user.data_split == "test"]
-    assert sum(abs(known - estimate) for known, estimate in held_out) <= 0.7 * sum(abs(known - median) for known, _ in held_out)
+    assert sum(abs(known - estimate) for known, estimate in held_out) <= 0.7 * sum(
+        abs(known - median) for known, _ in held_out
+    )
 
 
 def test_every_user_gets_an_income(spark, data_dir):
@@ -111,7 +125,9 @@ def test_every_user_gets_an_income(spark, data_dir):
     assert len(users) == accepted_users(spark, data_dir).count()
     for user in users:
         assert 0 < user.estimated_income < float("inf")
-        assert user.filled_income == (user.known_income or Decimal(repr(user.estimated_income)).quantize(Decimal("0.01"), ROUND_HALF_UP))
+        assert user.filled_income == (
+            user.known_income or Decimal(repr(user.estimated_income)).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        )
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
@@ -142,7 +158,11 @@ def test_an_implausible_combination_of_ordinary_values_ranks_high(spark, large_d
     # A made-up user: an ordinary record, but with an age that belongs to another birth year.
     planted = users.where("age_current = 35 AND birth_year = 1990").orderBy("user_id").limit(1)
     planted = planted.withColumns({"user_id": F.lit(-1).cast("long"), "age_current": F.lit(55)})
-    scores = anomalies.surprise_scores(users.unionByName(planted), ["user_id"], anomalies.user_bins()).orderBy(F.desc("score")).collect()
+    scores = (
+        anomalies.surprise_scores(users.unionByName(planted), ["user_id"], anomalies.user_bins())
+        .orderBy(F.desc("score"))
+        .collect()
+    )
     place = [row.user_id for row in scores].index(-1)
     assert place < 0.05 * len(scores) and scores[place].reason == "age_current and birth_year"
 
@@ -157,7 +177,11 @@ def test_every_record_has_its_own_anomaly_rank(spark, data_dir):
 
 def test_suggested_rules_hold_as_often_as_they_claim(spark, data_dir):
     suggested = models.suggest_quality_rules(spark, data_dir).collect()
-    for entity, accepted in (("transactions", accepted_transactions), ("cards", accepted_cards), ("users", accepted_users)):
+    for entity, accepted in (
+        ("transactions", accepted_transactions),
+        ("cards", accepted_cards),
+        ("users", accepted_users),
+    ):
         own = [s for s in suggested if s.entity == entity and s.condition]
         if own:
             tagged = tag_violations(accepted(spark, data_dir), rule_mining.as_advisory_rules(own))

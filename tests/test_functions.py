@@ -49,14 +49,26 @@ CASES = {
     clean.default_blank: {None: "NONE", "": "NONE", " ": "NONE", " Bad PIN ": "Bad PIN"},
     clean.match_form: {" Åda \t LIN\n": "åda lin"},
     clean.value_pattern: {"$1,204.50": "$9,9.9", "1:30 PM": "9:9 A", "": ""},
-    clean.split_name: {"Lin Q. Park": ("Lin", "Park"), "Ada": ("Ada", "Ada"), "": ("", ""), "\tAda": ("", "Ada"), None: (None, None)},
+    clean.split_name: {
+        "Lin Q. Park": ("Lin", "Park"),
+        "Ada": ("Ada", "Ada"),
+        "": ("", ""),
+        "\tAda": ("", "Ada"),
+        None: (None, None),
+    },
     clean.card_number_parts: {
         "0999-000123": ("0999000123", "0123", "099900"),
         "1-2345": ("12345", "2345", None),
         "12": ("12", None, None),
     },
     clean.security_code_parts: {"007": ("007", 3), "x": ("", 0), None: (None, None)},
-    clean.expiry_parts: {"3/27": (3, 2027), "13/2025": (13, 2025), "1/202": (1, 202), "12-2025": (12, None), "never": (None, None)},
+    clean.expiry_parts: {
+        "3/27": (3, 2027),
+        "13/2025": (13, 2025),
+        "1/202": (1, 202),
+        "12-2025": (12, None),
+        "never": (None, None),
+    },
     clean.open_month_parts: {
         "03-2019": ("2019-03", 2019, 3),
         "11/99": ("2099-11", 2099, 11),
@@ -76,7 +88,11 @@ def ansi_mode(request, configured):
 def evaluate(spark, function, schema: str, inputs: list[tuple]) -> list:
     df = local_frame(spark, inputs, schema)
     result = function(*map(F.col, df.columns))
-    return [tuple(row) for row in df.select(*result).collect()] if isinstance(result, tuple) else [row[0] for row in df.select(result).collect()]
+    return (
+        [tuple(row) for row in df.select(*result).collect()]
+        if isinstance(result, tuple)
+        else [row[0] for row in df.select(result).collect()]
+    )
 
 
 @pytest.mark.parametrize("function", CASES, ids=lambda function: function.__name__)
@@ -106,7 +122,9 @@ def test_timestamps(spark):
         (2021, 2, 123, "6:21"): None,
         (21, 2, 3, "6:21"): None,
     }
-    assert evaluate(spark, clean.assemble_timestamp, "y int, m int, d int, t string", list(cases)) == list(cases.values())
+    assert (
+        evaluate(spark, clean.assemble_timestamp, "y int, m int, d int, t string", list(cases)) == list(cases.values())
+    )
 
 
 def test_calendar_features_ignore_daylight_saving(spark):

@@ -50,7 +50,12 @@ def test_a_rerun_replaces_its_date_and_no_other(spark, raw, lake):
 
     outputs.write_date(raw.where(F.col("ingest_date") == "2025-05-07"), TRANSACTIONS, lake, DAY)
     summary = json.loads(Path(lake.summary("transactions", DAY), "summary.json").read_text())
-    assert summary == {"etl_date": DAY, "total": summary["good"], "good": spark.read.parquet(lake.accepted("transactions", DAY)).count(), "bad": 0}
+    assert summary == {
+        "etl_date": DAY,
+        "total": summary["good"],
+        "good": spark.read.parquet(lake.accepted("transactions", DAY)).count(),
+        "bad": 0,
+    }
     quarantine = spark.read.parquet(lake.quarantine("transactions", DAY))
     assert quarantine.isEmpty() and {"dq_errors", "raw_amount", "amount", "src_row"} <= set(quarantine.columns)
     assert others.items() <= files_in(lake.root).items()
@@ -73,7 +78,9 @@ def test_a_restarted_day_redoes_only_what_is_unfinished(spark, awkward_dir, lake
 
     summaries = jobs.run_daily(spark, ENTITIES, DAY, lake, inputs).collect()
     assert files_in(lake.accepted("transactions")) == finished
-    assert_same_rows(summaries, [(name, *entity.standardize(inputs[name], DAY).summary.first()) for name, entity in ENTITIES.items()])
+    assert_same_rows(
+        summaries, [(name, *entity.standardize(inputs[name], DAY).summary.first()) for name, entity in ENTITIES.items()]
+    )
     for row in summaries:
         held = [spark.read.parquet(zone(row.entity, DAY)).count() for zone in (lake.accepted, lake.quarantine)]
         assert held == [row.good, row.bad]
@@ -100,7 +107,9 @@ def test_rewriting_several_dates_empties_those_without_rows(spark, raw, lake):
     batches, dates = raw.withColumn("etl_date", F.col("ingest_date")), ["2025-04-09", "2025-06-30", "2025-07-02"]
     outputs.write_dates(batches, TRANSACTIONS, lake, dates)
     outputs.write_dates(batches.where(F.col("etl_date") == dates[0]), TRANSACTIONS, lake, dates[:2])
-    held = {row.etl_date: row.good_rows + row.quarantined_rows for row in jobs.stored_totals(spark, lake, dates).collect()}
+    held = {
+        row.etl_date: row.good_rows + row.quarantined_rows for row in jobs.stored_totals(spark, lake, dates).collect()
+    }
     assert held[dates[0]] > 0 and held[dates[1]] == 0 and held[dates[2]] > 0
 
 
@@ -108,7 +117,9 @@ def test_refused_card_files_are_recorded_and_other_dates_stay(spark, awkward_dir
     files = scan_table(spark, awkward_dir, "card_files")
     routes.card_file_route(files, lake)
     refused = spark.read.parquet(lake.quarantine(routes.REFUSED_CARD_FILES)).collect()
-    assert 900 in {row.file_id for row in refused} and all({"User", "CARD INDEX"} & set(row.missing_columns) for row in refused)
+    assert 900 in {row.file_id for row in refused} and all(
+        {"User", "CARD INDEX"} & set(row.missing_columns) for row in refused
+    )
     other_date = files_in(lake.accepted("cards", "2025-04-09"))
     routes.card_file_route(files.where(F.col("ingest_date") == "2025-06-30"), lake)
     assert files_in(lake.accepted("cards", "2025-04-09")) == other_date
@@ -125,7 +136,9 @@ def test_a_stopped_replay_is_completed_by_the_next(spark, awkward_dir, raw, lake
     written = files_in(f"{lake.root}/standardized")
     assert moved > 0 and replay.replay_quarantine(spark, lake, DAY, cards) == 0
     assert files_in(f"{lake.root}/standardized") == written
-    assert_matches_sql(replay.released_rows(spark, lake, DAY), connect(awkward_dir), expected_sql(standardize, "replay_quarantine"))
+    assert_matches_sql(
+        replay.released_rows(spark, lake, DAY), connect(awkward_dir), expected_sql(standardize, "replay_quarantine")
+    )
     after = jobs.stored_totals(spark, lake, [DAY]).first()
     assert (after.total, after.good, after.bad) == (before.total, before.good + moved, before.bad - moved)
     assert (after.good_rows, after.quarantined_rows) == (after.good, after.bad)
@@ -152,7 +165,11 @@ def test_card_drops_can_be_applied_again(spark, awkward_dir, lake):
     for some in (drops, drops.where(F.col("ingest_date") == "2025-04-09")):
         card_tables.apply_card_drops(table, some, lake.quarantine("drops"))
     assert_matches_sql(table.read(), connect(awkward_dir), expected_sql(curation, "upsert_card_updates"))
-    assert spark.read.parquet(lake.quarantine("drops")).count() == CARDS.bad(CARDS.prepare(drops, ["ingest_date"])).count() > 0
+    assert (
+        spark.read.parquet(lake.quarantine("drops")).count()
+        == CARDS.bad(CARDS.prepare(drops, ["ingest_date"])).count()
+        > 0
+    )
 
 
 def test_a_later_batch_leaves_earlier_files_alone(spark, awkward_dir, lake):

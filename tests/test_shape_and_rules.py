@@ -69,13 +69,19 @@ def test_table_shape(delivered):
 def test_newest_row_wins_then_the_tiebreak(spark):
     rows = [(1, "2020-01", 9), (1, "2020-01", 8), (1, "2019-12", 1), (1, None, 0), (None, None, 5), (None, None, 4)]
     df = local_frame(spark, rows, "key int, opened string, position int").repartition(3)
-    assert_same_rows(latest_per_key(df, ["key"], ["opened"], ["position"]).collect(), [(1, "2020-01", 8), (None, None, 4)])
+    assert_same_rows(
+        latest_per_key(df, ["key"], ["opened"], ["position"]).collect(), [(1, "2020-01", 8), (None, None, 4)]
+    )
     assert_same_rows(dedup_by_key(df, ["key"]).collect(), [(1, None, 0), (None, None, 4)])
 
 
 def test_every_row_is_accepted_or_rejected_even_when_a_rule_is_null(spark):
     df = local_frame(spark, [(None, 1), (-1, 200), (5, 200), (-1, None)], "a int, b int")
-    rules = [Rule("negative", F.col("a") < 0), Rule("large", F.col("b") > 100, blocking=False), Rule("no_b", F.isnull("b"))]
+    rules = [
+        Rule("negative", F.col("a") < 0),
+        Rule("large", F.col("b") > 100, blocking=False),
+        Rule("no_b", F.isnull("b")),
+    ]
     good, bad = split_valid(df, rules)
     assert_same_rows(good.collect(), [(None, 1), (5, 200)])
     assert_same_rows(bad.collect(), [(-1, 200, ["negative", "large"]), (-1, None, ["negative", "no_b"])])

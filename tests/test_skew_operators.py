@@ -77,14 +77,23 @@ def test_ids_keep_the_input_order_and_restart_per_group(spark, many_tasks):
 
 def test_quantiles_are_exact(spark, many_tasks):
     pick = random.Random(1)
-    rows = [(pick.choice(["hot", "hot", None, "b"]), pick.choice([0.0, 5.0, pick.gauss(0, 1e4), 1e15 + pick.random(), None])) for _ in range(5000)]
+    rows = [
+        (
+            pick.choice(["hot", "hot", None, "b"]),
+            pick.choice([0.0, 5.0, pick.gauss(0, 1e4), 1e15 + pick.random(), None]),
+        )
+        for _ in range(5000)
+    ]
     rows += [("one", 3.0), ("none", None)]
     fractions = {"low": Fraction(1, 500), "median": Fraction(1, 2), "high": Fraction(9, 10), "top": Fraction(1)}
     groups = defaultdict(list)
     for key, value in rows:
         if value is not None:
             groups[key].append(value)
-    expected = {key: [sorted(values)[math.ceil(q * len(values)) - 1] for q in fractions.values()] for key, values in groups.items()}
+    expected = {
+        key: [sorted(values)[math.ceil(q * len(values)) - 1] for q in fractions.values()]
+        for key, values in groups.items()
+    }
     found = exact_quantiles(local_frame(spark, rows, "key string, value double"), ["key"], "value", fractions).collect()
     assert {row.key: list(row[1:]) for row in found} == expected
 
@@ -95,7 +104,14 @@ def events():
     pick = random.Random(2)
     edges = [0, 60, timeline.LONG_SPAN, -timeline.LONG_SPAN, 5 * timeline.LONG_SPAN]
     ids = pick.sample(range(-200_000, 200_000), 900)
-    rows = [(pick.choice([1, 1, pick.randrange(40)]), pick.choice(edges) + pick.choice([0, pick.randrange(-9, 9), pick.randrange(-99, 99)]), i) for i in ids]
+    rows = [
+        (
+            pick.choice([1, 1, pick.randrange(40)]),
+            pick.choice(edges) + pick.choice([0, pick.randrange(-9, 9), pick.randrange(-99, 99)]),
+            i,
+        )
+        for i in ids
+    ]
     return rows + rows[:50]
 
 
@@ -120,7 +136,9 @@ def test_latest_match(spark, events, no_broadcast):
 
 def test_close_successors(spark, events):
     ordered = sorted(set(events))
-    expected = [(b[0], b[2], a[2], b[1] - a[1]) for a, b in zip(ordered, ordered[1:]) if a[0] == b[0] and b[1] - a[1] <= 5]
+    expected = [
+        (b[0], b[2], a[2], b[1] - a[1]) for a, b in zip(ordered, ordered[1:]) if a[0] == b[0] and b[1] - a[1] <= 5
+    ]
     df = local_frame(spark, events, "key int, minute long, id long")
     assert_same_rows(timeline.close_successors(df, ["key"], "id", 5).collect(), expected)
 
@@ -128,7 +146,9 @@ def test_close_successors(spark, events):
 def test_components_of_long_chains_and_large_groups(spark, many_tasks):
     shuffled = random.Random(3).sample(range(1000, 1200), 200)
     chains = [list(range(100)), shuffled]
-    members = [(node, f"{c}-{i}") for c, chain in enumerate(chains) for i in range(len(chain) - 1) for node in chain[i : i + 2]]
+    members = [
+        (node, f"{c}-{i}") for c, chain in enumerate(chains) for i in range(len(chain) - 1) for node in chain[i : i + 2]
+    ]
     members += [(node, "mail drop") for node in range(5000, 8000)] + [(9999, "alone")]
     found = connected_components(star_edges(local_frame(spark, members, "node long, `group` string"), "node", "group"))
     expected = [(node, min(group)) for group in [*chains, range(5000, 8000)] for node in group if node != min(group)]

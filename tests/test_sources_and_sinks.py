@@ -69,9 +69,22 @@ def test_json_layout_is_detected(spark, tmp_path, text, names):
 
 
 def test_json_fields_match_in_any_case_and_numbers_stay_plain(spark, tmp_path):
-    lines = ['{"Total Debt": 12000000.50}', '{"TOTAL DEBT": 1.2E7}', '{"debt": "1.2E7", "x": "\\" 5"}', "{broken", "", "{}"]
+    lines = [
+        '{"Total Debt": 12000000.50}',
+        '{"TOTAL DEBT": 1.2E7}',
+        '{"debt": "1.2E7", "x": "\\" 5"}',
+        "{broken",
+        "",
+        "{}",
+    ]
     fields = scans.scan_json_fields(spark, stored(tmp_path, "\n".join(lines)), {"debt": "Total Debt"})
-    assert [row.debt for row in fields.orderBy("source_position").collect()] == ["12000000.50", "12000000", "1.2E7", None, None]
+    assert [row.debt for row in fields.orderBy("source_position").collect()] == [
+        "12000000.50",
+        "12000000",
+        "1.2E7",
+        None,
+        None,
+    ]
 
 
 def test_a_feed_without_ids_is_refused(spark, tmp_path):
@@ -87,7 +100,12 @@ def test_json_round_trip(spark, tmp_path):
 
 def test_very_long_fields_and_broken_quoting_stop_nothing(spark):
     long_field = '"' + 'x""\n' * 200_000 + '"'
-    files = delivered(spark, f"User,CARD INDEX,Card Brand\n1,0,{long_field}\n2,0,b", 'User,Card Brand\n3,5" disk\n4,"open', b"User\n\xff\n5")
+    files = delivered(
+        spark,
+        f"User,CARD INDEX,Card Brand\n1,0,{long_field}\n2,0,b",
+        'User,Card Brand\n3,5" disk\n4,"open',
+        b"User\n\xff\n5",
+    )
     records = csv_records(files, cards.FIELDS).select("user_no", F.length("card_brand")).collect()
     assert_same_rows(records, [(1, 600_000), (2, 1), (3, 7), (4, 5), (None, None), (5, None)])
 
@@ -97,14 +115,19 @@ def test_landing_copies_bytes_and_adds_nothing_the_second_time(spark, lake):
     for _ in range(2):
         assert landing.land_raw(delivered(spark, *contents), lake, "cards") == 4
     assert [path.read_bytes() for path in sorted(Path(lake.raw("cards", DAY)).iterdir())] == contents
-    assert [bytes(row.content) for row in landing.read_landed(spark, lake, "cards").orderBy("file_id").collect()] == contents
+    assert (
+        [bytes(row.content) for row in landing.read_landed(spark, lake, "cards").orderBy("file_id").collect()]
+        == contents
+    )
 
 
 def test_a_drop_folder_is_numbered_in_path_order(spark, tmp_path):
     for name in ("b/cards.csv", "a/cards.csv", "a/notes.txt"):
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text(name)
-    files = scan_drop_folder(spark, str(tmp_path), DAY, "*.csv").select("file_id", "ingest_date", F.col("content").cast("string"))
+    files = scan_drop_folder(spark, str(tmp_path), DAY, "*.csv").select(
+        "file_id", "ingest_date", F.col("content").cast("string")
+    )
     assert_same_rows(files.collect(), [(0, DAY, "a/cards.csv"), (1, DAY, "b/cards.csv")])
 
 
@@ -114,7 +137,9 @@ def test_staging_holds_only_the_complete_archives_of_the_last_run(spark, lake):
         return {str(path.relative_to(lake.staging)): path.read_text() for path in Path(lake.staging).glob("*/*")}
 
     complete = zipped(cards_csv="c", users_json="u")
-    assert stage(complete, zipped(cards_csv="c"), complete[:40]) == {"cards/0-cards.csv": "c", "users/0-users.json": "u"}
+    assert (
+        stage(complete, zipped(cards_csv="c"), complete[:40]) == {"cards/0-cards.csv": "c", "users/0-users.json": "u"}
+    )
     assert stage(b"", complete) == {"cards/1-cards.csv": "c", "users/1-users.json": "u"}
 
 
@@ -131,14 +156,27 @@ def test_the_keyed_feed_keeps_every_field_and_replaces_itself(spark, lake):
 
 def test_corrupt_records_are_kept_aside(spark, tmp_path):
     inspection.read_report(delivered(spark, "{}\r\n{oops\r\n7", "[" * 100_000), f"{tmp_path}/corrupt")
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/corrupt").collect(), [(0, 1, "{oops"), (0, 2, "7"), (1, 0, "[" * 100_000)])
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/corrupt").collect(), [(0, 1, "{oops"), (0, 2, "7"), (1, 0, "[" * 100_000)]
+    )
 
 
 def test_unknown_fields_get_columns_of_detected_types(spark):
-    files = delivered(spark, '{"A": {"N": 1}, "x": 1, "on": true, "a n": "flat"}\n{"a": {"n": 2}, "x": 1.5, "list": [1], "on": null}')
+    files = delivered(
+        spark, '{"A": {"N": 1}, "x": 1, "on": true, "a n": "flat"}\n{"a": {"n": 2}, "x": 1.5, "list": [1], "on": null}'
+    )
     flat = loads.flatten_records(files, {"known": ("known", "string")})
-    assert flat.dtypes[2:] == [("known", "string"), ("a_n", "string"), ("a_n_", "bigint"), ("list", "array<string>"), ("on", "boolean"), ("x", "double")]
-    assert_same_rows(flat.collect(), [(0, 0, None, "flat", 1, None, True, 1.0), (0, 1, None, None, 2, ["1"], None, 1.5)])
+    assert flat.dtypes[2:] == [
+        ("known", "string"),
+        ("a_n", "string"),
+        ("a_n_", "bigint"),
+        ("list", "array<string>"),
+        ("on", "boolean"),
+        ("x", "double"),
+    ]
+    assert_same_rows(
+        flat.collect(), [(0, 0, None, "flat", 1, None, True, 1.0), (0, 1, None, None, 2, ["1"], None, 1.5)]
+    )
 
 
 @pytest.fixture(params=["catalog", "jdbc"])
@@ -167,15 +205,23 @@ def test_a_jdbc_read_is_divided_among_tasks(spark):
 
 def test_an_empty_extract_leaves_the_earlier_snapshot(spark, lake, caplog):
     folder = lake.raw("transactions")
-    counts = [land_extract(spark.range(n), folder, day).row_count for n, day in ((5, DAY), (3, DAY), (0, DAY), (9, NEXT_DAY))]
+    counts = [
+        land_extract(spark.range(n), folder, day).row_count for n, day in ((5, DAY), (3, DAY), (0, DAY), (9, NEXT_DAY))
+    ]
     assert counts == [5, 3, 0, 9] and "empty" in caplog.text
-    assert [scans.scan_snapshot_as_of(spark, folder, day).count() for day in ("2024-12-31", DAY, "2030-01-01")] == [0, 3, 9]
+    assert [scans.scan_snapshot_as_of(spark, folder, day).count() for day in ("2024-12-31", DAY, "2030-01-01")] == [
+        0,
+        3,
+        9,
+    ]
     assert all("2025-01-01" in path for path in scans.scan_snapshot_as_of(spark, folder, DAY).inputFiles())
 
 
 def test_incremental_extract_survives_a_stop_before_the_mark(spark, lake):
     def job(*days: date) -> IncrementalExtract:
-        local_frame(spark, [(day,) for day in days], "ingest_date date").withColumn("n", F.lit(1)).createOrReplaceTempView("growing")
+        local_frame(spark, [(day,) for day in days], "ingest_date date").withColumn(
+            "n", F.lit(1)
+        ).createOrReplaceTempView("growing")
         return IncrementalExtract(spark, CatalogWarehouse(spark), "growing", lake)
 
     assert job().run() == Progress()
@@ -202,7 +248,12 @@ def test_a_merge_rewrites_only_its_partitions_and_a_failed_one_changes_nothing(s
     table.merge(spark.range(23, 33), tens, lambda rows: rows.distinct(), mark=2)
     assert untouched < set(table.read().inputFiles())
     with pytest.raises(Exception, match="made-up failure"):
-        table.merge(spark.range(40), tens, lambda rows: rows.where(F.assert_true(F.col("id") < 39, "made-up failure").isNull()), mark=3)
+        table.merge(
+            spark.range(40),
+            tens,
+            lambda rows: rows.where(F.assert_true(F.col("id") < 39, "made-up failure").isNull()),
+            mark=3,
+        )
     assert table.mark == 2
     assert_same_rows(table.read().collect(), spark.range(33).collect())
 

@@ -65,14 +65,23 @@ def accepted(spark, awkward_dir):
 def test_standardizing(spark, stream, accepted, awkward_dir, lake):
     job = stream(StandardizeStream, "raw_transactions")
     assert_same_rows(job.result().collect(), accepted)
-    rejects = TRANSACTIONS.bad(TRANSACTIONS.clean(raw_entity(spark, awkward_dir, "transactions"))).select("src_row", "ingest_date", "dq_errors").collect()
-    assert_same_rows(spark.read.parquet(lake.quarantine(job.name)).select("src_row", "ingest_date", "dq_errors").collect(), rejects)
+    rejects = (
+        TRANSACTIONS.bad(TRANSACTIONS.clean(raw_entity(spark, awkward_dir, "transactions")))
+        .select("src_row", "ingest_date", "dq_errors")
+        .collect()
+    )
+    assert_same_rows(
+        spark.read.parquet(lake.quarantine(job.name)).select("src_row", "ingest_date", "dq_errors").collect(), rejects
+    )
     good, bad = (Counter(row.ingest_date for row in rows) for rows in (accepted, rejects))
     assert_same_rows(job.counts().collect(), [(day, good[day] + bad[day], good[day], bad[day]) for day in good + bad])
 
 
 def test_deduplicating(stream, accepted):
-    assert_same_rows(stream(DedupeStream, "raw_transactions").result().collect(), {tuple(row[name] for name in IDENTITY) for row in accepted})
+    assert_same_rows(
+        stream(DedupeStream, "raw_transactions").result().collect(),
+        {tuple(row[name] for name in IDENTITY) for row in accepted},
+    )
 
 
 def test_hourly_totals(stream, accepted):
@@ -80,7 +89,13 @@ def test_hourly_totals(stream, accepted):
     for row in accepted:
         hours[row.transaction_datetime.replace(minute=0), row.use_chip].append(row)
     expected = [
-        (*hour, len(rows), sum(r.amount for r in rows), sum(r.is_fraud for r in rows), sum(r.errors != "NONE" for r in rows))
+        (
+            *hour,
+            len(rows),
+            sum(r.amount for r in rows),
+            sum(r.is_fraud for r in rows),
+            sum(r.errors != "NONE" for r in rows),
+        )
         for hour, rows in hours.items()
     ]
     assert_same_rows(stream(HourlyTotalsStream, "raw_transactions").result().collect(), expected)
@@ -92,11 +107,21 @@ def test_bursts(stream, accepted):
     for _, rows in groupby(ordered, key=lambda row: (row.user_id, row.card_id)):
         sessions.append([])
         for row in rows:
-            if sessions[-1] and row.transaction_datetime - sessions[-1][-1].transaction_datetime > timedelta(minutes=10):
+            if sessions[-1] and row.transaction_datetime - sessions[-1][-1].transaction_datetime > timedelta(
+                minutes=10
+            ):
                 sessions.append([])
             sessions[-1].append(row)
     expected = [
-        (s[0].user_id, s[0].card_id, s[0].transaction_datetime, s[-1].transaction_datetime, len(s), sum(r.amount for r in s), sum(r.is_fraud for r in s))
+        (
+            s[0].user_id,
+            s[0].card_id,
+            s[0].transaction_datetime,
+            s[-1].transaction_datetime,
+            len(s),
+            sum(r.amount for r in s),
+            sum(r.is_fraud for r in s),
+        )
         for s in sessions
         if len(s) >= 4
     ]
@@ -110,10 +135,12 @@ def test_card_files(spark, stream, awkward_dir, lake):
         refused = plain.is_refused(file["content"])
         days[file["ingest_date"]].update(files=1, refused=int(refused))
         for record in [] if refused else plain.card_records(file["content"]):
-            digits = sum(c in "0123456789" for c in record["card_number"] or "")
-            days[file["ingest_date"]]["good" if None not in (record["user_no"], record["card_index"]) and digits >= 4 else "bad"] += 1
+            days[file["ingest_date"]]["good" if plain.is_good_card(record) else "bad"] += 1
     job = stream(CardFilesStream, "card_files")
-    assert_same_rows(job.result().collect(), [(day, n["files"], n["refused"], n["good"] + n["bad"], n["good"], n["bad"]) for day, n in days.items()])
+    assert_same_rows(
+        job.result().collect(),
+        [(day, n["files"], n["refused"], n["good"] + n["bad"], n["good"], n["bad"]) for day, n in days.items()],
+    )
     held = [spark.read.parquet(zone(job.name)).count() for zone in (lake.accepted, lake.quarantine)]
     assert held == [sum(n[outcome] for n in days.values()) for outcome in ("good", "bad")]
 
