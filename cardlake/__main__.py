@@ -39,7 +39,7 @@ def land_command(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def assign_ids_command(spark: SparkSession, args: argparse.Namespace) -> None:
     """Number the records of a day's landed users files."""
-    user_ids.write_keyed_feed(landing.read_landed(spark, args.lake, "users", [args.date]), args.lake, args.date)
+    user_ids.key_landed_files(spark, args.lake, [args.date], args.date)
 
 
 def archives_command(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -15,9 +15,13 @@ TRACKED_COLUMNS = ("credit_limit_amount", "card_last4", "expires_year", "expires
 CARD_BUCKETS = 8
 
 
-def card_bucket(buckets: int = CARD_BUCKETS) -> Column:
-    """The partition of a card in a stored table. All writers of one table must use the same number of buckets."""
-    return F.pmod(F.xxhash64(*CARD_KEY), F.lit(buckets))
+def card_bucket() -> Column:
+    """The partition of a card in a stored table.
+
+    A drop touches cards all over the key range, so more partitions would not save any rewriting. A large partition
+    is written by many tasks.
+    """
+    return F.pmod(F.xxhash64(*CARD_KEY), F.lit(CARD_BUCKETS))
 
 
 def start_current_cards(table: StoredTable, cards: DataFrame) -> None:

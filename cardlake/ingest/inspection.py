@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardlake.plans.entity import MISSING_COLUMNS, Field
 from cardlake.sinks.dated import replace_folder
-from cardlake.sources.csv_files import match_headers, split_fields, split_files
+from cardlake.sources.csv_files import in_chunks, match_headers, split_fields, split_files
 from cardlake.sources.json_files import json_records, parse_documents
 from cardlake.storage import materialize
 
@@ -41,7 +41,7 @@ def header_report(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 def column_types(files: DataFrame) -> DataFrame:
     """For each CSV file and column, the type that all its values allow, and how many would lose leading zeros to it."""
-    split = split_files(files.select("file_id", "content"))
+    split = in_chunks(split_files(files.select("file_id", "content")))
     # A file without records keeps one null record, so that its columns are still listed.
     records = split.select("file_id", "header", F.explode_outer("records").alias("record"))
     values = F.coalesce(F.slice(split_fields(F.col("record")), 1, F.size("header")), F.array().cast("array<string>"))

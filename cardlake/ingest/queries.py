@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.ingest import inspection, landing, loads, user_ids
-from cardlake.inputs import DEFAULT_ETL_DATE, RAW_TABLES
+from cardlake.inputs import DEFAULT_ETL_DATE, RAW_TABLES, deliveries
 from cardlake.lake import Lake
 from cardlake.operators.shape import table_shape
 from cardlake.plans import cards
@@ -81,26 +81,32 @@ def land_raw_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark, "landing")
 
     def land(entity: str) -> DataFrame:
-        landing.land_raw(scan_table(spark, data_dir, FILE_TABLES[entity]), lake, entity)
+        landing.land_raw(deliveries(spark, data_dir, FILE_TABLES[entity]), lake, entity)
         zone = lake.raw(entity).removeprefix(f"{lake.root}/")
-        copies = landing.read_landed(spark, lake, entity).withColumns(landing.fingerprint(F.col("content")))
+        copies = landing.read_landed(spark, lake, entity)
         folder = F.concat(F.lit(f"{zone}/"), F.substring_index("name", "/", 1))
-        return copies.select(F.lit(entity).alias("entity"), "file_id", folder.alias("folder"), "size_bytes", "sha256")
+        return copies.select(
+            F.lit(entity).alias("entity"),
+            "file_id",
+            folder.alias("folder"),
+            F.octet_length("content").cast("long").alias("size_bytes"),
+            F.sha2("content", 256).alias("sha256"),
+        )
 
     return reduce(DataFrame.unionByName, concurrently(spark, lambda: land("cards"), lambda: land("users")))
 
 
 def stage_source_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the cards and users file of each archive, and say why an archive could not be used."""
-    report = landing.stage_archives(scan_table(spark, data_dir, "source_archives"), Lake.scratch(spark, "staging"))
+    report = landing.stage_archives(deliveries(spark, data_dir, "source_archives"), Lake.scratch(spark, "staging"))
     return report.select("archive_id", "entity", "status", "matches", "member_path", "size_bytes", "sha256")
 
 
 def assign_user_ids(spark: SparkSession, data_dir: str, ingest_date: str = DEFAULT_ETL_DATE) -> DataFrame:
     """Number the records of the users feed, write them back to the raw zone, and list what was written."""
     lake = Lake.scratch(spark, "user-ids")
-    user_ids.write_keyed_feed(scan_table(spark, data_dir, "user_files"), lake, ingest_date)
-    feed = user_ids.read_keyed_feed(spark, lake.keyed_users(ingest_date), require_ids=False)
+    user_ids.assign_user_ids(deliveries(spark, data_dir, "user_files"), lake, ingest_date)
+    feed = user_ids.read_keyed_feed(spark, lake, ingest_date)
     corrupt = F.isnotnull(user_ids.CORRUPT_RECORD).alias("corrupt")
     return feed.select(F.col("user_id").cast("long"), "file_id", "record_no", corrupt, "person", "zipcode")
 
@@ -108,37 +114,37 @@ def assign_user_ids(spark: SparkSession, data_dir: str, ingest_date: str = DEFAU
 def load_cards_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the warehouse's cards table with the records of the cards files."""
     target = CatalogWarehouse(spark, work_folder(spark, "warehouse"))
-    loads.load_cards(scan_table(spark, data_dir, "card_files"), target)
+    loads.load_cards(deliveries(spark, data_dir, "card_files"), target)
     return target.table(f"{loads.NAMESPACE}.{loads.CARDS_TABLE}")
 
 
 def load_users_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the warehouse's users table with the flattened users feed, and return its declared columns."""
     target = CatalogWarehouse(spark, work_folder(spark, "warehouse"))
-    loads.load_users(scan_table(spark, data_dir, "user_files"), target)
+    loads.load_users(deliveries(spark, data_dir, "user_files"), target)
     declared = [name for name, _ in loads.USER_COLUMNS.values()]
     return target.table(f"{loads.NAMESPACE}.{loads.USERS_TABLE}").select("file_id", "record_no", *declared)
 
 
 def check_card_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each cards file against the expected columns."""
-    return inspection.header_report(scan_table(spark, data_dir, "card_files"), cards.FIELDS)
+    return inspection.header_report(deliveries(spark, data_dir, "card_files"), cards.FIELDS)
 
 
 def infer_card_file_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect the column types of each cards file from all of its values."""
-    return inspection.column_types(scan_table(spark, data_dir, "card_files"))
+    return inspection.column_types(deliveries(spark, data_dir, "card_files"))
 
 
 def user_file_read_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell each users file's layout, and set its corrupt records aside."""
     lake = Lake.scratch(spark, "read-report")
-    return inspection.read_report(scan_table(spark, data_dir, "user_files"), lake.quarantine("user_records"))
+    return inspection.read_report(deliveries(spark, data_dir, "user_files"), lake.quarantine("user_records"))
 
 
 def user_feed_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the fields of the users feed."""
-    return inspection.field_census(scan_table(spark, data_dir, "user_files"))
+    return inspection.field_census(deliveries(spark, data_dir, "user_files"))
 
 
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,11 @@ def raw_entity(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     return use_all_cores(raw_table(spark, data_dir, entity))
 
 
+def deliveries(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table with one delivered file or archive per row."""
+    return use_all_cores(scan_table(spark, data_dir, table))
+
+
 def accepted_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """With ``src_row`` and ``ingest_date``; repeats are kept."""
     return TRANSACTIONS.accepted(raw_entity(spark, data_dir, "transactions"), keep=LINEAGE)

@@ -59,7 +59,7 @@ def _with_features(rows: DataFrame) -> DataFrame:
 
 
 def train(labelled: DataFrame, model_folder: str) -> None:
-    """Fit the model to the output of :func:`fraud_traits` and save it."""
+    """Fit the model to the output of :func:`fraud_traits` and save it in a folder that does not exist yet."""
     # A single row that is one part in a hundred fraud keeps the fit defined when a class, or all history, is missing.
     prior = local_frame(labelled.sparkSession, [(0.0, 0.99), (1.0, 0.01)], "label double, weight double")
     rows = labelled.select(*TRAITS, F.col("is_fraud").cast("double").alias("label"), F.lit(1.0).alias("weight"))
@@ -71,7 +71,7 @@ def train(labelled: DataFrame, model_folder: str) -> None:
     regression = LogisticRegression(
         weightCol="weight", regParam=PRIOR_STRENGTH / total.get["rows"], standardization=False, maxIter=25
     )
-    regression.fit(_with_features(counts)).write().overwrite().save(model_folder)
+    regression.fit(_with_features(counts)).save(model_folder)
 
 
 def score(rows: DataFrame, model_folder: str) -> DataFrame:

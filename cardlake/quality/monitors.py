@@ -46,7 +46,8 @@ def batch_drift(transactions: DataFrame, columns: Sequence[str] = DRIFT_COLUMNS)
     """Per batch and column: the total variation distance from the batch before, and the number of new values.
 
     The distance is one minus the overlap of the two distributions. It is summed in whole numbers, so equal
-    distributions give exactly 0. Each window holds one row per batch.
+    distributions give exactly 0. Each window holds one row per batch, and what is broadcast is one row per
+    batch and column.
     """
     counts = melt(transactions, columns, keep=["ingest_date"]).groupBy("ingest_date", "column_name", "value").count()
     counts = materialize(counts, "drift")

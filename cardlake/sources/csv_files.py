@@ -16,6 +16,8 @@ from cardlake.functions.numbers import parse_key
 from cardlake.plans.entity import MISSING_COLUMNS, Field
 from cardlake.sources.files import file_text
 
+RECORDS_PER_CHUNK = 2000
+
 # Possessive quantifiers keep the matching linear, and its stack flat, on fields of any length.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
@@ -52,6 +54,23 @@ def match_headers(split: DataFrame, fields: Sequence[Field]) -> DataFrame:
     )
 
 
+def in_chunks(split: DataFrame) -> DataFrame:
+    """Cut each file's ``records`` into chunks that start at ``first_record_no``, and deal the chunks out evenly.
+
+    Finding the record boundaries is then the only work that a very large file leaves to a single task. A file
+    without records keeps one empty chunk.
+    """
+    starts = F.sequence(F.lit(0), F.greatest(F.size("records") - 1, F.lit(0)), F.lit(RECORDS_PER_CHUNK))
+    chunks = F.transform(
+        starts,
+        lambda start: F.struct(
+            start.alias("first_record_no"), F.slice("records", start + 1, RECORDS_PER_CHUNK).alias("records")
+        ),
+    )
+    carried = [name for name in split.columns if name != "records"]
+    return split.select(*carried, F.inline(chunks)).hint("rebalance", "file_id", "first_record_no")
+
+
 def explode_records(matched: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """One row per data record: the file's columns, ``record_no`` from 0, and one column per field.
 
@@ -62,10 +81,11 @@ def explode_records(matched: DataFrame, fields: Sequence[Field]) -> DataFrame:
     places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
     carried = [name for name in matched.columns if name not in ("header", "records")]
     records = (
-        matched.withColumn("places", places)
-        .select(*carried, "places", F.posexplode_outer("records").alias("record_no", "record"))
-        .where(F.isnotnull("record_no"))
-        .withColumn("values", split_fields(F.col("record")))
+        in_chunks(matched.select(*carried, places.alias("places"), "records"))
+        .select(*carried, "places", "first_record_no", F.posexplode("records").alias("position", "record"))
+        .withColumns(
+            {"record_no": F.col("first_record_no") + F.col("position"), "values": split_fields(F.col("record"))}
+        )
     )
 
     def value(index: int, field: Field) -> Column:

@@ -6,6 +6,7 @@ value, so it must fit in a task and stay under 2 GB; larger ones belong to :mod:
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -20,10 +21,14 @@ from cardlake.lake import Day, iso_day
 from cardlake.operators.numbering import sequential_id
 from cardlake.storage import qualified
 
+FILE_ORDER = ("ingest_date", "file_id")
+
 # Object stores answer slowly but in parallel, so each task keeps several requests in flight.
 REQUESTS_PER_TASK = 8
-# Files handed back to Spark at a time, which bounds a task's memory.
-FILES_PER_BATCH = 64
+# The bytes that a task holds at a time, and that it reads in all when there are more than enough for every core.
+BYTES_PER_BATCH = 32 * 2**20
+BYTES_PER_TASK = 128 * 2**20
+FEWEST_BYTES_PER_TASK = 2**19
 
 
 def _open(root: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -51,21 +56,28 @@ def _get(file_system: pyarrow.fs.FileSystem, path: str) -> bytes:
         return stream.read()
 
 
+def _by_size(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    start = held = 0
+    for index, size in enumerate(batch["size_bytes"].fill_null(0).to_pylist()):
+        if held and held + size > BYTES_PER_BATCH:
+            yield batch.slice(start, index - start)
+            start, held = index, 0
+        held += size
+    yield batch.slice(start)
+
+
 def _for_each_file(root: str, step: Callable) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = _open(root)
         with ThreadPoolExecutor(REQUESTS_PER_TASK) as pool:
-            for batch in batches:
-                for start in range(0, batch.num_rows, FILES_PER_BATCH):
-                    part = batch.slice(start, FILES_PER_BATCH)
-                    paths = [name and f"{base}/{name}" for name in part["name"].to_pylist()]
-                    yield step(pool, file_system, paths, part)
+            for part in (part for batch in batches for part in _by_size(batch)):
+                yield step(pool, file_system, [name and f"{base}/{name}" for name in part["name"].to_pylist()], part)
 
     return run
 
 
 def write_files(files: DataFrame, root: str) -> DataFrame:
-    """Write each row's ``content`` to ``<root>/<name>``, and give the rows back without it.
+    """Write each row's ``content`` to ``<root>/<name>``, and give the rows back with ``size_bytes`` in its place.
 
     Lazy: the files are written as the result is consumed, normally by storing it as their manifest. Rows with a
     null ``name`` pass through.
@@ -76,20 +88,29 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
         list(pool.map(lambda file: _put(file_system, *file), wanted))
         return part.drop_columns("content")
 
-    files = files.withColumn("content", F.col("content").cast("binary"))
+    content = F.col("content").cast("binary")
+    files = files.withColumns({"content": content, "size_bytes": F.octet_length(content).cast("long")})
     return files.mapInArrow(_for_each_file(qualified(files.sparkSession, root), store), files.drop("content").schema)
 
 
 def read_files(manifest: DataFrame, root: str) -> DataFrame:
-    """Add the bytes of ``<root>/<name>`` as ``content``. No folder is listed, and empty files are not skipped."""
+    """Add the bytes of ``<root>/<name>`` as ``content``. The files come in order of ``ingest_date`` and ``file_id``.
 
-    def load(pool, file_system, paths, part):
-        return part.append_column(
-            "content", pa.array(pool.map(lambda path: _get(file_system, path), paths), pa.binary())
-        )
+    No folder is listed and empty files are not skipped. The number of tasks follows the ``size_bytes`` of the files,
+    not the size of their manifest.
+    """
 
+    def load(pool, file_system, paths, part):
+        contents = pool.map(lambda path: _get(file_system, path), paths)
+        return part.append_column("content", pa.array(contents, pa.binary()))
+
+    spark = manifest.sparkSession
+    total = manifest.agg(F.sum("size_bytes")).first()[0] or 0
+    busy_cores = min(spark.sparkContext.defaultParallelism, total // FEWEST_BYTES_PER_TASK)
+    tasks = max(math.ceil(total / BYTES_PER_TASK), busy_cores, 1)
+    ordered = manifest.repartitionByRange(tasks, *FILE_ORDER).sortWithinPartitions(*FILE_ORDER)
     schema = StructType(list(manifest.schema)).add("content", "binary")
-    return manifest.mapInArrow(_for_each_file(qualified(manifest.sparkSession, root), load), schema)
+    return ordered.mapInArrow(_for_each_file(qualified(spark, root), load), schema)
 
 
 def scan_drop_folder(spark: SparkSession, path: str, ingest_date: Day, pattern: str = "*") -> DataFrame:

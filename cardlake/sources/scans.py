@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,13 +72,13 @@ def scan_json_lines(spark: SparkSession, path: str, schema: str | StructType | N
 
 
 def scan_json_fields(
-    spark: SparkSession, path: str, keys: Mapping[str, str], required: tuple[str, ...] = ()
+    spark: SparkSession, path: str, keys: Mapping[str, Sequence[str]], required: Sequence[str] = ()
 ) -> DataFrame:
     """JSON Lines as text columns, for feeds whose records differ in key case and in value types.
 
-    ``keys`` maps each output column to its JSON key, and a record may use either spelling, in any case. A number
-    comes back as its plain decimal text. A line that does not parse gives a row of nulls. The read fails if the
-    feed has records but a ``required`` column occurs in none of them.
+    ``keys`` maps each output column to the JSON keys that may hold it, in any case. A number comes back as its plain
+    decimal text. A line that does not parse gives a row of nulls. The read fails if the feed has records but a
+    ``required`` column occurs in none of them.
     """
     line = F.ltrim(F.col("value"), F.lit(BYTE_ORDER_MARK))
     text = spark.read.text(path).withColumn("source_position", source_position())
@@ -101,12 +101,12 @@ def scan_json_fields(
     )
 
     def position(name: str) -> Column:
-        spellings = dict.fromkeys((keys[name].lower(), name.lower()))
+        spellings = dict.fromkeys(key.lower() for key in keys[name])
         return F.coalesce(*[F.nullif(F.array_position("keys", key), F.lit(0)) for key in spellings]).cast("int")
 
     for name in required:
         if parsed.where(position(name).isNotNull()).isEmpty() and not lines.isEmpty():
-            raise SchemaError(f"Required columns are missing: {keys[name]}.")
+            raise SchemaError(f"Required columns are missing: {name}.")
     return parsed.select(*carried, *[F.try_element_at("values", position(name)).alias(name) for name in keys])
 
 

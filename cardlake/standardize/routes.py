@@ -47,8 +47,8 @@ def standardize_landed_users(spark: SparkSession, lake: Lake, dates: Sequence[st
     """One users snapshot per date from the landed JSON files, each date with ids of its own from 0."""
     if not dates:
         return []
-    user_ids.write_keyed_feeds(landing.read_landed(spark, lake, USERS.name, dates), lake, list(dates))
-    feed = user_ids.read_keyed_feed(spark, lake.keyed_users(), require_ids=False)
+    user_ids.key_each_landed_date(spark, lake, dates)
+    feed = user_ids.read_keyed_feed(spark, lake)
     return write_dates(feed.withColumnRenamed("ingest_date", "etl_date"), USERS, lake, dates)
 
 
@@ -63,10 +63,8 @@ def user_file_route(files: DataFrame, lake: Lake, etl_date: Day) -> Summary:
     """Land users files, number all their records as one batch, and replace the snapshot of ``etl_date``."""
     spark = files.sparkSession
     dates, _ = concurrently(spark, lambda: delivery_dates(files), lambda: landing.land_raw(files, lake, USERS.name))
-    user_ids.write_keyed_feed(landing.read_landed(spark, lake, USERS.name, dates), lake, etl_date)
-    return write_date(
-        user_ids.read_keyed_feed(spark, lake.keyed_users(etl_date), require_ids=False), USERS, lake, etl_date
-    )
+    user_ids.key_landed_files(spark, lake, dates, etl_date)
+    return write_date(user_ids.read_keyed_feed(spark, lake, etl_date), USERS, lake, etl_date)
 
 
 def archive_route(archives: DataFrame, lake: Lake, members: Mapping[str, str] = landing.ARCHIVE_MEMBERS) -> DataFrame:

@@ -76,18 +76,26 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._length: int | None = None
 
-    def _names(self) -> list[str]:
-        return [name for name in list_names(self.spark, self.folder) if name.removesuffix(".json").isdigit()]
+    def _path(self, number: int) -> str:
+        return f"{self.folder}/{number:010d}.json"
+
+    def _next_number(self) -> int:
+        """The folder is listed once; after that only the entries past the last known one are looked for."""
+        if self._length is None:
+            numbers = [name.removesuffix(".json") for name in list_names(self.spark, self.folder)]
+            self._length = max((int(number) + 1 for number in numbers if number.isdigit()), default=0)
+        while exists(self.spark, self._path(self._length)):
+            self._length += 1
+        return self._length
 
     def latest(self) -> dict[str, Any] | None:
-        entries = (read_document(self.spark, f"{self.folder}/{name}") for name in reversed(self._names()))
+        entries = (read_document(self.spark, self._path(number)) for number in reversed(range(self._next_number())))
         return next((entry for entry in entries if entry is not None), None)
 
     def append(self, entry: dict[str, Any]) -> None:
-        names = self._names()
-        number = int(names[-1].removesuffix(".json")) + 1 if names else 0
-        write_document(self.spark, f"{self.folder}/{number:010d}.json", entry, replace=False)
+        write_document(self.spark, self._path(self._next_number()), entry, replace=False)
 
 
 def work_folder(spark: SparkSession, label: str) -> str:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,7 +86,7 @@ class CardUpsertsStream(StreamJob):
     name = "latest_cards"
     source_schema = CARD_UPDATES_SCHEMA
 
-    @property
+    @cached_property
     def table(self) -> StoredTable:
         return StoredTable(self.spark, self.lake.published(self.name))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -105,7 +107,7 @@ class HourlyTotalsStream(TransactionsJob):
     output_mode = "update"
     key = ("hour_start", "use_chip")
 
-    @property
+    @cached_property
     def table(self) -> StoredTable:
         return StoredTable(self.spark, self.lake.published(self.name))
 

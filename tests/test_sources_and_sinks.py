@@ -77,7 +77,7 @@ def test_json_fields_match_in_any_case_and_numbers_stay_plain(spark, tmp_path):
         "",
         "{}",
     ]
-    fields = scans.scan_json_fields(spark, stored(tmp_path, "\n".join(lines)), {"debt": "Total Debt"})
+    fields = scans.scan_json_fields(spark, stored(tmp_path, "\n".join(lines)), {"debt": ["Total Debt", "debt"]})
     assert [row.debt for row in fields.orderBy("source_position").collect()] == [
         "12000000.50",
         "12000000",
@@ -89,7 +89,7 @@ def test_json_fields_match_in_any_case_and_numbers_stay_plain(spark, tmp_path):
 
 def test_a_feed_without_ids_is_refused(spark, tmp_path):
     with pytest.raises(SchemaError):
-        user_ids.read_keyed_feed(spark, stored(tmp_path, '{"Person": "a"}\n'))
+        user_ids.read_users_feed(spark, stored(tmp_path, '{"Person": "a"}\n'))
 
 
 def test_json_round_trip(spark, tmp_path):
@@ -144,8 +144,8 @@ def test_staging_holds_only_the_complete_archives_of_the_last_run(spark, lake):
 
 
 def test_the_keyed_feed_keeps_every_field_and_replaces_itself(spark, lake):
-    user_ids.write_keyed_feed(delivered(spark, "{}\n{}\n{}\n{}"), lake, DAY)
-    assert user_ids.write_keyed_feed(delivered(spark, '[{"A": {"b": [1.50, "\\ud800"]}}]', "{oops\n{}"), lake, DAY) == 3
+    user_ids.assign_user_ids(delivered(spark, "{}\n{}\n{}\n{}"), lake, DAY)
+    assert user_ids.assign_user_ids(delivered(spark, '[{"A": {"b": [1.50, "\\ud800"]}}]', "{oops\n{}"), lake, DAY) == 3
     lines = [line for path in Path(lake.keyed_users(DAY)).glob("part-*") for line in path.read_text().splitlines()]
     assert sorted(map(json.loads, lines), key=lambda record: record["user_id"]) == [
         {"A": {"b": [1.5, "�"]}, "user_id": 0, "file_id": 0, "record_no": 0},
@@ -265,3 +265,19 @@ def test_work_goes_to_the_shared_folder(spark):
 def test_a_date_cannot_escape_its_folder():
     with pytest.raises(ValueError):
         Lake("root").accepted("cards", "../../users")
+
+
+def test_one_very_large_file_is_parsed_by_many_tasks(spark, configured):
+    files = delivered(spark, "User,CARD INDEX\n" + "".join(f"{i},0\n" for i in range(50_000)))
+    with configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        records = csv_records(files, cards.FIELDS).select("record_no", "user_no", F.spark_partition_id()).collect()
+    assert sorted(record[:2] for record in records) == [(i, i) for i in range(50_000)]
+    assert len({record[2] for record in records}) > 4
+
+
+def test_large_landings_are_read_by_many_tasks_and_keep_their_order(spark, lake):
+    padding = " " * 300_000
+    landing.land_raw(delivered(spark, *[f'{{"Person": "{i}"}}{padding}' for i in range(20)]), lake, "users")
+    assert landing.read_landed(spark, lake, "users").select(F.spark_partition_id()).distinct().count() > 1
+    assert user_ids.key_landed_files(spark, lake, [DAY], DAY) == 20
+    assert all(row.user_id == row.person for row in user_ids.read_keyed_feed(spark, lake, DAY).collect())
