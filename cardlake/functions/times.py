@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 # A time is a leading hour of 1-2 digits, then optionally a colon and two digits of minutes.
 HOUR_PATTERN = r"\A\s*([0-9]{1,2})"
 MINUTE_PATTERN = r"\A\s*[0-9]{1,2}:([0-9]{2})"
+USUAL_TIME_PATTERN = r"\A[0-9]{2}:[0-9]{2}"
 FIRST_YEAR, LAST_YEAR = 1000, 9999
+WEEKDAYS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
 
 MINUTES_PER_HOUR = 60
 MINUTES_PER_DAY = 24 * MINUTES_PER_HOUR
@@ -19,15 +21,20 @@ def assemble_timestamp(year: Column, month: Column, day: Column, time: Column) -
 
     An hour or minute that cannot be read counts as 0, and seconds and AM/PM are ignored.
     """
-    found = (F.regexp_extract(time, pattern, 1) for pattern in (HOUR_PATTERN, MINUTE_PATTERN))
-    hour, minute = (F.concat(F.lit("0"), part).cast("int") for part in found)
-    moment = F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0))
+    # Testing for the usual form costs half as much as extracting both parts by pattern.
+    is_usual = time.rlike(USUAL_TIME_PATTERN)
+
+    def part(position: int, pattern: str) -> Column:
+        extracted = F.concat(F.lit("0"), F.regexp_extract(time, pattern, 1))
+        return F.when(is_usual, F.substring(time, position, 2)).otherwise(extracted).cast("int")
+
+    moment = F.try_make_timestamp_ntz(year, month, day, part(1, HOUR_PATTERN), part(4, MINUTE_PATTERN), F.lit(0))
     return F.when(year.between(FIRST_YEAR, LAST_YEAR), moment)
 
 
 def time_features(moment: Column) -> tuple[Column, Column]:
     """The hour, 0 to 23, and the weekday, ``Mon`` to ``Sun``."""
-    return F.hour(moment), F.dayname(moment.cast("date"))
+    return F.hour(moment), F.get(F.lit(list(WEEKDAYS)), F.weekday(moment.cast("date")))
 
 
 def epoch_minute(moment: Column) -> Column:

@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from cardlake.operators.joins import lookup
 from cardlake.storage import materialize
 
-# Surprises are summed as whole numbers of this unit, so that scores and ties do not depend on row order.
-_UNIT = 1e-6
+# Surprises are summed as whole numbers, so that scores and ties do not depend on row order.
+_UNITS_PER_NAT = 1_000_000
 # Chance alone makes a count about this many times smaller than expected, so only what goes beyond it scores.
 TOLERANCE = 2.0
+# A rare value is often caught by a rule already, so it counts for less than a rare combination.
+SINGLE_VALUE_WEIGHT = 0.5
 
 
 def _step(name: str, width: int) -> Column:
@@ -81,15 +83,16 @@ def surprise_scores(records: DataFrame, key: Sequence[str], bins: Mapping[str, C
 
     singles = counts.where(F.col("a") == F.col("b"))
     columns = singles.groupBy("a").agg(F.sum("count").alias("rows"), F.count("*").alias("bins"))
+    # One row per column.
     shares = singles.join(F.broadcast(columns), "a").select(
         "a", "bin_a", F.col("count") / F.col("rows"), "rows", "bins"
     )
     described = lookup(counts, shares.toDF("a", "bin_a", "share_a", "rows", "bins"), ["a", "bin_a"], "inner")
     described = lookup(described, shares.drop("rows", "bins").toDF("b", "bin_b", "share_b"), ["b", "bin_b"], "inner")
-    expected = F.col("rows") * F.when(F.col("a") == F.col("b"), 1 / F.col("bins")).otherwise(
-        F.col("share_a") * F.col("share_b")
-    )
-    surprise = F.round(F.log(expected / (TOLERANCE * F.col("count"))) / _UNIT).cast("long")
+    is_single = F.col("a") == F.col("b")
+    expected = F.col("rows") * F.when(is_single, 1 / F.col("bins")).otherwise(F.col("share_a") * F.col("share_b"))
+    nats = F.log(expected / (TOLERANCE * F.col("count"))) * F.when(is_single, SINGLE_VALUE_WEIGHT).otherwise(1)
+    surprise = F.round(nats * _UNITS_PER_NAT).cast("long")
     surprises = materialize(
         described.select(*cell, surprise.alias("surprise")).where(F.col("surprise") > 0), "surprises"
     )
@@ -101,5 +104,5 @@ def surprise_scores(records: DataFrame, key: Sequence[str], bins: Mapping[str, C
     found = lookup(cells, surprises, cell, "inner").groupBy(*key).agg(
         F.sum("surprise").alias("total"), F.max(F.struct("surprise", "a", "b")).alias("worst")
     )
-    scores = found.select(*key, (F.col("total") * _UNIT).alias("score"), reason.alias("reason"))
-    return binned.select(*key).join(scores, list(key), "left").fillna(0.0, "score")
+    scores = found.select(*key, (F.col("total") / _UNITS_PER_NAT).alias("score"), reason.alias("reason"))
+    return materialize(binned.select(*key).join(scores, list(key), "left").fillna(0.0, "score"), "scores")

@@ -22,8 +22,13 @@ from cardlake.storage import materialize
 # A rule is proposed if at least this share of the past records keeps it, and if it rests on enough of them.
 LEAST_CONFIDENCE = 0.97
 FEWEST_RECORDS = 50
-# A range leaves out this share at each end. A value or format rarer than this is not part of a rule.
-RARE_SHARE = Fraction(1, 500)
+# A range is first taken between these quantiles, which dirt does not reach, and then widened by this share of its
+# width as far as the past records really go.
+CORE_QUANTILES = {"core_low": Fraction(1, 100), "core_high": Fraction(99, 100)}
+RANGE_MARGIN = 0.25
+# A value or format is allowed if it has this fraction of the column's average frequency, and this share of all rows.
+LEAST_RELATIVE_FREQUENCY = 0.05
+LEAST_SHARE = 0.0005
 MOST_ALLOWED = {"values": 80, "format": 6}
 
 _SUBJECT = ["entity", "kind", "column_name", "depends_on"]
@@ -111,6 +116,11 @@ def _tally(facts: DataFrame, holds: Column, *others: Column) -> DataFrame:
     return facts.groupBy(*_SUBJECT).agg(F.sum("past").alias("past"), F.sum("new").alias("new"), *kept, *others)
 
 
+def _per_subject(facts: DataFrame, learned: DataFrame) -> DataFrame:
+    """``learned`` has one row per candidate rule, however many records there are."""
+    return facts.join(F.broadcast(learned), _SUBJECT)
+
+
 def _not_null_rules(facts: DataFrame) -> DataFrame:
     single = facts.where(F.col("kind").isin("range", "values"))
     tallied = _tally(single, F.isnotnull("value")).withColumn("kind", F.lit("not_null"))
@@ -118,16 +128,21 @@ def _not_null_rules(facts: DataFrame) -> DataFrame:
 
 
 def _range_rules(facts: DataFrame) -> DataFrame:
-    numbers = facts.where((F.col("kind") == "range") & F.isnotnull("value")).withColumn(
-        "number", F.col("value").cast("double")
+    number = F.col("number")
+    numbers = facts.where(F.col("kind") == "range").withColumn("number", F.col("value").try_cast("double"))
+    numbers = numbers.where(number.isNotNull())
+    cores = exact_quantiles(numbers.where(F.col("past") > 0), _SUBJECT, "number", CORE_QUANTILES, "past")
+    margin = RANGE_MARGIN * (F.col("core_high") - F.col("core_low"))
+    plausible = F.when(
+        (F.col("past") > 0) & number.between(F.col("core_low") - margin, F.col("core_high") + margin), number
     )
-    bounds = exact_quantiles(
-        numbers.where(F.col("past") > 0), _SUBJECT, "number", {"low": RARE_SHARE, "high": 1 - RARE_SHARE}, "past"
+    bounds = (
+        _per_subject(numbers, cores)
+        .groupBy(*_SUBJECT)
+        .agg(F.min(plausible).alias("low"), F.max(plausible).alias("high"))
     )
     condition = F.first(F.format_string("%s BETWEEN %s AND %s", "column_name", "low", "high")).alias("condition")
-    return _tally(
-        numbers.join(F.broadcast(bounds), _SUBJECT), F.col("number").between(F.col("low"), F.col("high")), condition
-    )
+    return _tally(_per_subject(numbers, bounds), number.between(F.col("low"), F.col("high")), condition)
 
 
 def _membership_rules(facts: DataFrame) -> DataFrame:
@@ -135,25 +150,21 @@ def _membership_rules(facts: DataFrame) -> DataFrame:
     shown = F.when(is_format, value_pattern(F.col("value"))).otherwise(F.col("value")).alias("value")
     members = facts.where(F.col("kind").isin(*MOST_ALLOWED) & F.isnotnull("value")).groupBy(*_SUBJECT, shown)
     members = members.agg(F.sum("past").alias("past"), F.sum("new").alias("new"))
-    totals = members.groupBy(*_SUBJECT).agg(F.sum("past").alias("total"))
+    average = F.avg(F.nullif(F.col("past"), F.lit(0)))
+    needed = F.greatest(LEAST_RELATIVE_FREQUENCY * average, LEAST_SHARE * F.sum("past"), F.lit(1))
+    thresholds = members.groupBy(*_SUBJECT).agg(needed.alias("needed"))
 
-    # At most 1 / RARE_SHARE values can be common, which bounds the list.
-    common = (F.col("past") > 0) & (F.col("past") >= float(RARE_SHARE) * F.col("total"))
+    # At most 1 / LEAST_SHARE values can be common, which bounds the list.
+    common = F.col("past") >= F.col("needed")
     literal = F.format_string("'%s'", F.regexp_replace("value", r"(['\\])", r"\\$1"))
-    tallied = _tally(
-        members.join(F.broadcast(totals), _SUBJECT),
-        common,
-        F.sort_array(F.collect_list(F.when(common, literal))).alias("allowed"),
-    )
-    tested = F.when(is_format, F.format_string(_PATTERN_SQL, "column_name")).otherwise(
-        F.format_string("CAST(%s AS STRING)", "column_name")
-    )
+    allowed = F.sort_array(F.collect_list(F.when(common, literal))).alias("allowed")
+    tallied = _tally(_per_subject(members, thresholds), common, allowed)
+
+    tested = F.when(is_format, F.format_string(_PATTERN_SQL, "column_name"))
+    tested = tested.otherwise(F.format_string("CAST(%s AS STRING)", "column_name"))
+    condition = F.format_string("%s IN (%s)", tested, F.array_join("allowed", ", "))
     few_enough = F.size("allowed") <= F.when(is_format, MOST_ALLOWED["format"]).otherwise(MOST_ALLOWED["values"])
-    return (
-        tallied.where(few_enough)
-        .withColumn("condition", F.format_string("%s IN (%s)", tested, F.array_join("allowed", ", ")))
-        .drop("allowed")
-    )
+    return tallied.where(few_enough).withColumn("condition", condition).drop("allowed")
 
 
 def _dependency_rules(facts: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,7 @@ HOLDOUT_DIVISOR = 5
 CLIP_QUANTILES = (0.01, 0.99)
 AGE_STEPS = (25, 30, 35, 45, 60, 65, 70)
 DEBT_TO_INCOME_RANGE = (0, 10)
+USERS_PER_TASK = 100_000
 
 
 def _log_of_positive(name: str) -> Column:
@@ -103,18 +105,19 @@ def segment_users(users: DataFrame, segments: int = 5, seeds: tuple[int, ...] =
     rows = materialize(users.select("user_id", F.coalesce(usable, F.lit(False)).alias("usable"), *values), "segments")
     unsegmented = rows.where(~F.col("usable")).select("user_id", "usable", F.lit(None).cast("int").alias("segment"))
 
-    moments = (
-        rows.where("usable").agg(*[F.array(F.avg(name), F.stddev_pop(name)).alias(name) for name in measures]).first()
-    )
-    if moments["age"][0] is None:
+    spreads = [F.array(F.avg(name), F.stddev_pop(name)) for name in measures]
+    count, *moments = rows.where("usable").agg(F.count("*"), *spreads).first()
+    if not count:
         return unsegmented
-    scaled = {
-        name: (F.col(name) - mean) / spread if spread > 1e-9 else F.lit(0.0)
-        for name, (mean, spread) in moments.asDict().items()
-    }
-    points = VectorAssembler(inputCols=list(measures), outputCol="features").transform(
-        rows.where("usable").withColumns(scaled)
+    scaled = [
+        (F.col(name) - mean) / spread if spread > 1e-9 else F.lit(0.0)
+        for name, (mean, spread) in zip(measures, moments)
+    ]
+    # The first centres are drawn by position, so the layout is fixed to make the result independent of the input's.
+    laid_out = (
+        rows.where("usable").repartition(math.ceil(count / USERS_PER_TASK), "user_id").sortWithinPartitions("user_id")
     )
+    points = laid_out.select("user_id", "usable", array_to_vector(F.array(*scaled)).alias("features"))
 
     runs = [lambda seed=seed: KMeans(k=segments, seed=seed, maxIter=30, tol=0.01).fit(points) for seed in seeds]
     model = min(concurrently(users.sparkSession, *runs), key=lambda fitted: fitted.summary.trainingCost)

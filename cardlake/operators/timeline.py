@@ -16,6 +16,8 @@ from cardlake.operators.joins import lookup
 
 # 64 days. Long enough that few rows are repeated in the next span, short enough for any task.
 LONG_SPAN = 64 * 24 * 60
+# Where a minute may have many rows, a span is only this many times the look-back.
+SHORT_SPAN_REACHES = 12
 # Rows of one minute are handled in blocks of 2^16 consecutive ids, which bounds every list that is collected.
 ID_BLOCK_BITS = 16
 
@@ -42,13 +44,10 @@ def trailing_activity(rows: DataFrame, keys: Sequence[str], sums: Mapping[str, t
     handed_on = ends.withColumn("_span", F.lead("_span").over(Window.partitionBy(*keys).orderBy("_span")))
     spans = recent.unionByName(handed_on.where(F.isnotnull("_span")), allowMissingColumns=True)
 
+    in_order = Window.partitionBy(*keys, "_span").orderBy("minute")
+
     def up_to(aggregate: Column, minutes_before: int) -> Column:
-        frame = (
-            Window.partitionBy(*keys, "_span")
-            .orderBy("minute")
-            .rangeBetween(Window.unboundedPreceding, -minutes_before)
-        )
-        return aggregate.over(frame)
+        return aggregate.over(in_order.rangeBetween(Window.unboundedPreceding, -minutes_before))
 
     def running(name: str, minutes_before: int) -> Column:
         return F.coalesce(up_to(F.sum(name), minutes_before), F.lit(0))
@@ -107,7 +106,7 @@ def close_successors(
     )
     order = Window.partitionBy(*keys, "_span").orderBy("minute", "_block")
     across = (
-        in_spans(ends, 12 * max(reach, 1), reach)
+        in_spans(ends, SHORT_SPAN_REACHES * max(reach, 1), reach)
         .withColumns(
             {"previous_id": F.lag("_last").over(order), "minutes_apart": F.col("minute") - F.lag("minute").over(order)}
         )

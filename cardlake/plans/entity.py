@@ -33,7 +33,10 @@ POSITION_COLUMNS = ("src_row", "file_id", "record_no", "source_position")
 
 @dataclass(frozen=True)
 class Field:
-    """An input column. It may arrive under the lake's ``name`` or the source's ``header``, in any case."""
+    """An input column. It may arrive under the lake's ``name`` or the source's ``header``, in any case.
+
+    ``type`` is its type in the raw tables; any other is accepted too.
+    """
 
     name: str
     header: str
@@ -69,10 +72,11 @@ class RawValues:
         return whole_part(value) if isinstance(data_type, FractionalType) else self.text(name)
 
     def postal_code(self, name: str) -> Column:
+        """The digits. A code that was stored as a double has nothing else to strip but its sign and fraction."""
         value, data_type = self._get(name)
-        return (
-            whole_part(F.abs(value)) if isinstance(data_type, DoubleType) else clean_postal_code(self.whole_text(name))
-        )
+        if isinstance(data_type, DoubleType):
+            return whole_part(F.abs(value))
+        return clean_postal_code(self.whole_text(name))
 
     def integer(self, name: str, to: str = "long") -> Column:
         """A key or a date part. Null unless it is a number that fits."""
@@ -135,6 +139,10 @@ class Entity:
             complete = cast_columns(complete, as_text)
         return rename_columns(complete, {source or f.header: f.raw_name for f, source in sources.items()})
 
+    def as_delivered(self, records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """The raw rows behind cleaned or quarantined records, to be standardized again after a rule has changed."""
+        return records.select(*keep, *[F.col(f.raw_name).alias(f.name) for f in self.fields])
+
     def clean(self, raw: DataFrame) -> DataFrame:
         """Every record, with its delivered values as ``raw_`` columns and the working columns beside them."""
         return self._with_working_columns(self.conform(raw))
@@ -153,7 +161,7 @@ class Entity:
         return latest_per_key(cleaned, [*per, *self.key], self.newest_by, tiebreak)
 
     def prepare(self, raw: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-        """The records that the rules judge: cleaned and deduplicated."""
+        """The records that the rules apply to: cleaned and deduplicated."""
         return self.deduplicate(self.clean(raw), per)
 
     def project(self, records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import date
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,26 +15,31 @@ from cardlake.session import local_frame
 from cardlake.sinks.dated import empty_dates, read_partitioned, replace_partitions
 from cardlake.storage import partition_values
 
-_VERDICT = "ingest_date date, total long, bad long, reject_rate double, top_code string, published boolean"
+_VERDICT_SCHEMA = "ingest_date date, total long, bad long, reject_rate double, top_code string, published boolean"
 
 
-def judge_batches(raw: DataFrame, threshold: float | Fraction) -> list[tuple]:
-    """Per batch: its counts, its reject rate, the rule that most rows fail, and whether the rate is within bounds."""
+class Verdict(NamedTuple):
+    """``top_code`` is the rule that most rows of the batch fail, the alphabetically first on a tie."""
+
+    ingest_date: date
+    total: int
+    bad: int
+    reject_rate: float
+    top_code: str | None
+    published: bool
+
+
+def judge_batches(raw: DataFrame, threshold: float | Fraction) -> list[Verdict]:
+    """One verdict per batch. The threshold is compared as a fraction, so a rate of exactly 5% passes 0.05."""
     limit = Fraction(str(threshold))
-    codes = sorted(rule.code for rule in TRANSACTIONS.rules)
-    failures = [F.count_if(rule.fails).alias(rule.code) for rule in TRANSACTIONS.rules]
-    batches = TRANSACTIONS.clean(raw).groupBy("ingest_date").agg(*outcome_counts(TRANSACTIONS.rules), *failures)
-    return [
-        (
-            b.ingest_date,
-            b.total,
-            b.bad,
-            b.bad / b.total,
-            max(codes, key=b.__getitem__) if b.bad else None,
-            b.bad <= limit * b.total,
-        )
-        for b in batches.collect()
-    ]
+    failures = {rule.code: F.count_if(rule.fails).alias(rule.code) for rule in TRANSACTIONS.rules}
+    counts = TRANSACTIONS.clean(raw).groupBy("ingest_date").agg(*outcome_counts(TRANSACTIONS.rules), *failures.values())
+    verdicts = []
+    for batch in counts.collect():
+        rate = Fraction(batch.bad, batch.total)
+        top_code = max(sorted(failures), key=batch.asDict().get) if batch.bad else None
+        verdicts.append(Verdict(batch.ingest_date, batch.total, batch.bad, float(rate), top_code, rate <= limit))
+    return verdicts
 
 
 def publish_passing_batches(raw: DataFrame, folder: str, threshold: float | Fraction = 0.05) -> DataFrame:
@@ -42,15 +49,15 @@ def publish_passing_batches(raw: DataFrame, folder: str, threshold: float | Frac
     """
     spark = raw.sparkSession
     verdicts = judge_batches(raw, threshold)
-    passing = [day for day, *_, passes in verdicts if passes]
+    passing = [verdict.ingest_date for verdict in verdicts if verdict.published]
     good = TRANSACTIONS.accepted(raw.where(F.col("ingest_date").isin(passing)), keep=["ingest_date"])
 
-    without_rows = {str(day) for day, total, bad, *_, passes in verdicts if not passes or total == bad}
+    without_rows = {str(v.ingest_date) for v in verdicts if not v.published or v.bad == v.total}
     stale = [day for day in partition_values(spark, folder, "ingest_date") if day in without_rows]
     empty_dates(spark, folder, "ingest_date", stale, good.drop("ingest_date").schema)
     replace_partitions(good, folder, ["ingest_date"])
 
-    published = (
-        read_partitioned(spark, folder, good.schema).groupBy("ingest_date").agg(F.count("*").alias("published_rows"))
-    )
-    return local_frame(spark, verdicts, _VERDICT).join(published, "ingest_date", "left").fillna(0, "published_rows")
+    stored = read_partitioned(spark, folder, good.schema)
+    published = stored.groupBy("ingest_date").agg(F.count("*").alias("published_rows"))
+    report = local_frame(spark, verdicts, _VERDICT_SCHEMA)
+    return report.join(published, "ingest_date", "left").fillna(0, "published_rows")

@@ -18,9 +18,7 @@ KNOWN_LABELS: Mapping[str, Callable[[Column], Column]] = {
     "is_fraud_": lambda label: label.isin(*labels.FLAG_SET_WORDS, *labels.FLAG_CLEAR_WORDS),
     "has_chip": lambda label: labels.clean_boolean(label).isNotNull(),
     "card_on_dark_web": lambda label: labels.clean_boolean(label).isNotNull(),
-    "card_type": lambda label: labels.categorize(
-        label, labels.CARD_TYPE_PREFIXES, labels.starts_with_one_of
-    ).isNotNull(),
+    "card_type": lambda label: labels.starts_with_one_of(label, sum(labels.CARD_TYPE_PREFIXES.values(), ())),
     "gender": lambda label: labels.normalize_gender(label) != labels.UNKNOWN,
 }
 
@@ -67,11 +65,11 @@ def format_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy("column_name", value_pattern(text).alias("pattern"))
         .agg(F.sum("rows").alias("row_count"), F.min(text).alias("example"))
     )
+    # One row per column, from a scan that only counts.
     totals = melt(df.agg(*[F.count(name).alias(name) for name in columns]), columns, value_type="long")
     share = (F.col("row_count") / F.col("value")).alias("share")
-    return patterns.join(F.broadcast(totals), "column_name").select(
-        "column_name", "pattern", "row_count", share, "example"
-    )
+    shares = patterns.join(F.broadcast(totals), "column_name")
+    return shares.select("column_name", "pattern", "row_count", share, "example")
 
 
 def unmapped_labels(df: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,8 +13,8 @@ from cardlake.sinks.dated import read_partitioned, replace_partitions
 
 # 2^14 registers: about 8 KB per sketch and a standard error of 0.8%.
 DISTINCT_PRECISION = 14
-# About 100 KB per sketch and a rank error of 0.04%, with 99% confidence.
-QUANTILE_SKETCH_SIZE = 8192
+# At most 100 KB per sketch and a rank error of 0.07%, with 99% confidence.
+QUANTILE_SKETCH_SIZE = 4096
 # Counts are then off by less than 0.03% of the rows.
 TRACKED_KEYS = 10_000
 
@@ -22,17 +22,23 @@ _SKETCHES = "measure string, row_count long, sketch binary, ingest_date date"
 _MEASURES = ("users", "cards", "merchants")
 
 
+def _task_group() -> Column:
+    """Sketches are first merged for each 256 tasks, or one task would have to read a sketch from all the others."""
+    return F.shiftright(F.spark_partition_id(), 8).alias("task_group")
+
+
 def store_distinct_sketches(raw: DataFrame, folder: str) -> None:
     """Store HyperLogLog sketches of the users, cards and merchants of each batch in ``raw``, replacing older ones."""
     card = F.when(F.isnotnull("user_no") & F.isnotnull("card_index"), F.xxhash64("user_no", "card_index"))
     values = zip(_MEASURES, (F.col("user_no"), card, F.col("merchant_name")))
-    batches = raw.groupBy("ingest_date").agg(
-        F.count("*").alias("row_count"),
-        *[F.hll_sketch_agg(value, DISTINCT_PRECISION).alias(name) for name, value in values],
+    partial = raw.groupBy("ingest_date", _task_group()).agg(
+        F.count("*").alias("rows"), *[F.hll_sketch_agg(value, DISTINCT_PRECISION).alias(name) for name, value in values]
     )
-    replace_partitions(
-        batches.unpivot(["ingest_date", "row_count"], list(_MEASURES), "measure", "sketch"), folder, ["ingest_date"]
+    batches = partial.groupBy("ingest_date").agg(
+        F.sum("rows").alias("row_count"), *[F.hll_union_agg(name).alias(name) for name in _MEASURES]
     )
+    sketches = batches.unpivot(["ingest_date", "row_count"], list(_MEASURES), "measure", "sketch")
+    replace_partitions(sketches, folder, ["ingest_date"])
 
 
 def distincts_to_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,12 +57,18 @@ def distincts_to_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def amount_quantiles(transactions: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
     """Exact count and extremes, and estimated quantiles, of each group's amounts. Every estimate is a real amount."""
-    groups = transactions.groupBy(*keys).agg(
-        F.count("*").alias("row_count"),
-        F.min("amount").alias("min_amount"),
-        F.max("amount").alias("max_amount"),
+    partial = transactions.groupBy(*keys, _task_group()).agg(
+        F.count("*").alias("rows"),
+        F.min("amount").alias("lowest"),
+        F.max("amount").alias("highest"),
         F.kll_sketch_agg_bigint((F.col("amount") * 100).cast("long"), QUANTILE_SKETCH_SIZE).alias("sketch"),
     )
+    groups = partial.groupBy(*keys).agg(
+        F.sum("rows").alias("row_count"),
+        F.min("lowest").alias("min_amount"),
+        F.max("highest").alias("max_amount"),
+        F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"),
+    )
     cents = F.kll_sketch_get_quantile_bigint("sketch", F.lit(list(quantiles.values())))
     estimates = [
         (F.col("cents")[i].cast("decimal(19,0)") / 100).cast("decimal(18,2)").alias(name)
@@ -68,19 +80,16 @@ def amount_quantiles(transactions: DataFrame, keys: Sequence[str], quantiles: Ma
 def heavy_keys(df: DataFrame, columns: Sequence[str], share: float = 0.0075) -> DataFrame:
     """The values that hold about ``share`` of a whole-number column or more, with their estimated rows.
 
-    Each task keeps one frequent-items sketch per column, so no key is shuffled. The sketches are merged in two
-    steps, as a single task would otherwise have to read one from every task of the scan.
+    Each task keeps one frequent-items sketch per column, so no key is shuffled.
     """
     values = melt(df, columns, value_type="long").where(F.isnotnull("value"))
-    partial = values.groupBy("column_name", F.shiftright(F.spark_partition_id(), 8).alias("tasks")).agg(
+    partial = values.groupBy("column_name", _task_group()).agg(
         F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(value, {TRACKED_KEYS})").alias("sketch")
     )
     merged = partial.groupBy("column_name").agg(
         F.sum("rows").alias("non_null_rows"), F.expr(f"approx_top_k_combine(sketch, {TRACKED_KEYS})").alias("sketch")
     )
-    top = F.inline(F.expr(f"approx_top_k_estimate(sketch, {min(int(2 / share), TRACKED_KEYS)})")).alias(
-        "key_value", "estimated_rows"
-    )
-    return merged.select("column_name", top, "non_null_rows").where(
-        F.col("estimated_rows") >= share * F.col("non_null_rows")
-    )
+    # At most 1 / share values can qualify.
+    top = F.inline(F.expr(f"approx_top_k_estimate(sketch, {min(int(2 / share), TRACKED_KEYS)})"))
+    heaviest = merged.select("column_name", top.alias("key_value", "estimated_rows"), "non_null_rows")
+    return heaviest.where(F.col("estimated_rows") >= share * F.col("non_null_rows"))

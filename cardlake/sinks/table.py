@@ -46,13 +46,12 @@ class StoredTable:
         if state["schema"] is None and default_schema is None:
             raise FileNotFoundError(f"Nothing has been committed to {self.folder}.")
         schema = StructType.fromJson(state["schema"]) if state["schema"] else default_schema
-        chosen = {
-            name: write for name, write in state["partitions"].items() if partitions is None or name in partitions
-        }
-        if not chosen:
-            return empty_frame(self.spark, schema)
-        folders = [f"{self.folder}/data/{write}/part={name}" for name, write in chosen.items()]
-        return self.spark.read.schema(schema).parquet(*folders)
+        folders = [
+            f"{self.folder}/data/{write}/part={name}"
+            for name, write in state["partitions"].items()
+            if partitions is None or name in partitions
+        ]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else empty_frame(self.spark, schema)
 
     def replace(
         self, rows: DataFrame, partition: Column, only: Collection[str] | None = None, mark: Any = None
@@ -64,9 +63,8 @@ class StoredTable:
         """
         write = uuid.uuid4().hex
         data = f"{self.folder}/data/{write}"
-        rows.withColumn("part", partition.cast("string")).hint("rebalance", "part").write.partitionBy("part").parquet(
-            data
-        )
+        named = rows.withColumn("part", partition.cast("string"))
+        named.hint("rebalance", "part").write.partitionBy("part").parquet(data)
         current = {} if only is None else self._state()["partitions"]
         partitions = {name: earlier for name, earlier in current.items() if name not in only}
         partitions.update(dict.fromkeys(partition_values(self.spark, data, "part"), write))
@@ -98,7 +96,5 @@ class StoredTable:
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the table no longer uses. A retention job may remove them once no reader is that old."""
-        in_use = set(self._state()["partitions"].values())
-        return [
-            f"{self.folder}/data/{name}" for name in list_names(self.spark, f"{self.folder}/data") if name not in in_use
-        ]
+        data, in_use = f"{self.folder}/data", set(self._state()["partitions"].values())
+        return [f"{data}/{write}" for write in list_names(self.spark, data) if write not in in_use]

@@ -98,4 +98,5 @@ def replay_quarantine(spark: SparkSession, data_dir: str, etl_date: str = DEFAUL
     )
     while replay.replay_quarantine(spark, lake, etl_date, cards):
         pass
-    return replay.released_rows(spark, lake, etl_date)
+    released = replay.released_rows(spark, lake, etl_date)
+    return released.select(F.col(replay.RELEASED_FROM).alias("src_row"), *TRANSACTIONS.columns)

@@ -13,6 +13,9 @@ from cardlake.sinks.dated import replace_folder
 from cardlake.standardize import outputs
 from cardlake.storage import Journal
 
+# Released rows carry this extra column in the accepted zone: the ``src_row`` of the raw row that was repaired.
+RELEASED_FROM = "released_from"
+
 _NAME = TRANSACTIONS.name
 
 
@@ -24,47 +27,49 @@ def deduce_cards(quarantine: DataFrame, cards: DataFrame) -> DataFrame:
 
 
 def released_rows(spark: SparkSession, lake: Lake, etl_date: Day) -> DataFrame:
-    """The accepted rows that a replay released. They alone carry a ``src_row``, which leads back to the raw row."""
+    """The accepted rows of a date that replays have released."""
     folder = lake.accepted(_NAME, etl_date)
-    schema = spark.read.parquet(folder).drop("src_row").schema.add("src_row", "long")
-    return (
-        spark.read.schema(schema).parquet(folder).where(F.isnotnull("src_row")).select("src_row", *TRANSACTIONS.columns)
-    )
+    schema = spark.read.parquet(folder).drop(RELEASED_FROM).schema.add(RELEASED_FROM, "long")
+    return spark.read.schema(schema).parquet(folder).where(F.isnotnull(RELEASED_FROM))
 
 
 def replay_quarantine(spark: SparkSession, lake: Lake, etl_date: Day, cards: DataFrame) -> int:
     """Move the repairable rejects of a date into its accepted rows, update its summary, and return how many moved.
 
     The decisions are stored before any output changes, and applying them is repeatable. So a replay that was stopped
-    is completed by the next one, and a replay with nothing to release touches nothing.
+    is completed by the next one, and a replay with nothing to release leaves the outputs as they are.
     """
     folder = dated(lake.state("replay"), "etl_date", etl_date)
     journal, decisions_folder = Journal(spark, f"{folder}/journal"), f"{folder}/decisions"
+
     summary = outputs.read_summary(spark, lake, _NAME, etl_date)
-    if summary is not None:
+    resuming = summary is None
+    if resuming:
+        plan = journal.latest()
+        if not plan:
+            raise FileNotFoundError(f"The transactions of {etl_date} have not been standardized.")
+    else:
         decided = deduce_cards(spark.read.parquet(lake.quarantine(_NAME, etl_date)), cards)
+        moved = decided.where(F.isnotnull("deduced_card_id")).count()
+        if not moved:
+            return 0
         replace_folder(decided, decisions_folder)
-        pending = {"total": summary.total, "good": summary.good}
-    else:
-        pending = (journal.latest() or {}).get("pending")
-        if pending is None:
-            raise FileNotFoundError(f"The transactions of {etl_date} have not been standardized.")
+        plan = {"moved": moved, "good": summary.good + moved}
+        journal.append(plan)
+        outputs.withdraw_summary(spark, lake, _NAME, etl_date)
 
     decisions = spark.read.parquet(decisions_folder)
-    repaired = decisions.where(F.isnotnull("deduced_card_id")).withColumn("card_id", F.col("deduced_card_id"))
-    moved = repaired.count()
-    if not moved:
-        return 0
+    repaired = decisions.where(F.isnotnull("deduced_card_id"))
+    repaired = repaired.withColumns({"card_id": F.col("deduced_card_id"), RELEASED_FROM: F.col("src_row")})
+    released = released_rows(spark, lake, etl_date)
+    extra_columns = [name for name in released.columns if name not in TRANSACTIONS.columns]
+    additions = TRANSACTIONS.project(repaired, extra_columns).select(*released.columns)
+    if resuming:
+        additions = additions.exceptAll(released)
+    additions.write.mode("append").parquet(lake.accepted(_NAME, etl_date))
 
-    journal.append({"pending": pending})
-    outputs.withdraw_summary(spark, lake, _NAME, etl_date)
-    if summary is None:
-        repaired = lookup(
-            repaired, released_rows(spark, lake, etl_date).select("src_row").distinct(), ["src_row"], "left_anti"
-        )
-    TRANSACTIONS.project(repaired, ["src_row"]).write.mode("append").parquet(lake.accepted(_NAME, etl_date))
     remaining = decisions.where(F.isnull("deduced_card_id")).drop("deduced_card_id")
     bad = outputs.write_quarantine(remaining, lake, _NAME, etl_date)
-    outputs.write_summary(spark, lake, _NAME, etl_date, pending["good"] + moved, bad)
-    journal.append({"pending": None})
-    return moved
+    outputs.write_summary(spark, lake, _NAME, etl_date, plan["good"], bad)
+    journal.append({})
+    return plan["moved"]

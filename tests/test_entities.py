@@ -133,3 +133,9 @@ def test_narrow_queries_prune_the_scan_and_parse_once(spark, awkward_dir, config
 def test_duplicates_are_dropped_before_the_one_shuffle(spark, awkward_dir, entity):
     plan = physical_plan(entity.accepted(raw_entity(spark, awkward_dir, entity.name)))
     assert plan.count("Exchange") == 1 and "Partial" in plan.split("Exchange")[1] and "Python" not in plan
+
+
+def test_quarantined_rows_lead_back_to_the_raw_rows(spark, awkward_dir):
+    raw = raw_entity(spark, awkward_dir, "cards")
+    rejects = CARDS.standardize(raw, "2025-01-01").bad
+    assert_same_rows(CARDS.as_delivered(rejects, ["src_row"]).collect(), raw.join(rejects, "src_row", "semi").collect())

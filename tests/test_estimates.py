@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from cardlake.inputs import accepted_cards, accepted_transactions, accepted_users, raw_entity
 from cardlake.models import anomalies, fraud, rule_mining
 from cardlake.models import queries as models
+from cardlake.models.users import segment_users
 from cardlake.operators.rules import tag_violations
 from cardlake.quality import queries as quality
 from cardlake.quality import sketches
+from cardlake.session import local_frame
 from tests import plain_python as plain
+from tests.comparison import assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -191,7 +194,18 @@ def test_suggested_rules_hold_as_often_as_they_claim(spark, data_dir):
                 assert broken[f"{s.column_name}_{s.kind}"] == round(claimed)
 
 
-def test_real_dependencies_are_found_and_false_ones_are_not(spark, large_dir):
-    found = {(s.entity, s.depends_on, s.column_name) for s in models.suggest_quality_rules(spark, large_dir).collect()}
+def test_suggestions_find_real_dependencies_and_leave_out_dirt(spark, large_dir):
+    suggested = models.suggest_quality_rules(spark, large_dir).collect()
+    found = {(s.entity, s.depends_on, s.column_name) for s in suggested}
     assert {("transactions", "merchant_name", "mcc"), ("users", "zipcode", "state")} <= found
     assert not {("transactions", "mcc", "use_chip"), ("cards", "card_bin6", "card_type")} & found
+
+    ranges = [s for s in suggested if s.kind == "range" and s.column_name in ("fico_score", "longitude")]
+    rows = local_frame(spark, [(700, -100.0), (999, -100.0), (0, -999.0)], "fico_score int, longitude double")
+    tagged = tag_violations(rows, rule_mining.as_advisory_rules(ranges))
+    assert [len(row.dq_errors) for row in tagged.collect()] == [0, 1, 2]
+
+
+def test_segments_do_not_depend_on_how_the_users_are_stored(spark, supplied_dir):
+    users = accepted_users(spark, supplied_dir)
+    assert_same_rows(segment_users(users.repartition(7)).collect(), segment_users(users).collect())

@@ -127,7 +127,8 @@ def test_refused_card_files_are_recorded_and_other_dates_stay(spark, awkward_dir
 
 @pytest.mark.parametrize("stopped_at", ["write_quarantine", "write_summary"])
 def test_a_stopped_replay_is_completed_by_the_next(spark, awkward_dir, raw, lake, monkeypatch, stopped_at):
-    before, cards = outputs.write_date(raw, TRANSACTIONS, lake, DAY), accepted_cards(spark, awkward_dir)
+    before = outputs.write_date(raw, TRANSACTIONS, lake, DAY, keep=["src_row"])
+    cards = accepted_cards(spark, awkward_dir)
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(outputs, stopped_at, stop)
         replay.replay_quarantine(spark, lake, DAY, cards)
@@ -136,9 +137,8 @@ def test_a_stopped_replay_is_completed_by_the_next(spark, awkward_dir, raw, lake
     written = files_in(f"{lake.root}/standardized")
     assert moved > 0 and replay.replay_quarantine(spark, lake, DAY, cards) == 0
     assert files_in(f"{lake.root}/standardized") == written
-    assert_matches_sql(
-        replay.released_rows(spark, lake, DAY), connect(awkward_dir), expected_sql(standardize, "replay_quarantine")
-    )
+    released = replay.released_rows(spark, lake, DAY).drop(replay.RELEASED_FROM)
+    assert_matches_sql(released, connect(awkward_dir), expected_sql(standardize, "replay_quarantine"))
     after = jobs.stored_totals(spark, lake, [DAY]).first()
     assert (after.total, after.good, after.bad) == (before.total, before.good + moved, before.bad - moved)
     assert (after.good_rows, after.quarantined_rows) == (after.good, after.bad)

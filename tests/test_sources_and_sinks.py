@@ -255,6 +255,7 @@ def test_a_merge_rewrites_only_its_partitions_and_a_failed_one_changes_nothing(s
             mark=3,
         )
     assert table.mark == 2
+    assert not any(folder in path for folder in table.superseded_folders() for path in table.read().inputFiles())
     assert_same_rows(table.read().collect(), spark.range(33).collect())
 
 
@@ -281,3 +282,10 @@ def test_large_landings_are_read_by_many_tasks_and_keep_their_order(spark, lake)
     assert landing.read_landed(spark, lake, "users").select(F.spark_partition_id()).distinct().count() > 1
     assert user_ids.key_landed_files(spark, lake, [DAY], DAY) == 20
     assert all(row.user_id == row.person for row in user_ids.read_keyed_feed(spark, lake, DAY).collect())
+
+
+def test_fields_beyond_the_column_limit_are_kept_together(spark, monkeypatch):
+    monkeypatch.setattr(loads, "MOST_DETECTED_COLUMNS", 1)
+    flat = loads.flatten_records(delivered(spark, '{"z": 1, "a": "rare"}\n{"z": 2}'), {"known": ("known", "string")})
+    rare = '[{"path":"a","json_type":"string","value":"rare"}]'
+    assert_same_rows(flat.select("z", "other_fields").collect(), [(1, rare), (2, "[]")])
