@@ -16,6 +16,19 @@ from cardlake.sinks.dated import land_extract, replace_folder, write_json
 from cardlake.sources.files import scan_drop_folder
 from cardlake.sources.warehouse import CatalogWarehouse, JdbcWarehouse, Warehouse, extract
 from cardlake.standardize import jobs, routes
+from cardlake.streaming.base import dropped_files_stream, parquet_stream
+from cardlake.streaming.bursts import BurstsStream
+from cardlake.streaming.cards import CardFilesStream, CardUpsertsStream
+from cardlake.streaming.transactions import DedupeStream, HourlyTotalsStream, StandardizeStream
+
+STREAMS = {
+    "standardize": StandardizeStream,
+    "dedupe": DedupeStream,
+    "hourly-totals": HourlyTotalsStream,
+    "bursts": BurstsStream,
+    "card-files": CardFilesStream,
+    "card-upserts": CardUpsertsStream,
+}
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
@@ -69,6 +82,16 @@ def load_command(spark: SparkSession, args: argparse.Namespace) -> None:
     load(landing.read_landed(spark, args.lake, args.entity, [args.date]), _warehouse(spark, args), args.namespace)
 
 
+def stream_command(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a streaming job on the files that land in a folder, from where it last stopped."""
+    job = STREAMS[args.job](spark, args.lake)
+    if isinstance(job, CardFilesStream):
+        source = dropped_files_stream(spark, args.source, args.files_per_increment)
+    else:
+        source = parquet_stream(spark, args.source, job.source_schema, args.files_per_increment)
+    job.start(source, args.every).awaitTermination()
+
+
 def query_command(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a query, such as quality.late_arrivals, on a folder of raw tables."""
     package, _, name = args.name.rpartition(".")
@@ -129,6 +152,12 @@ def build_parser() -> argparse.ArgumentParser:
     option("entity", choices=landing.FILE_EXTENSIONS)
     option("--namespace", default=loads.NAMESPACE)
 
+    option = command("stream", stream_command, dated=False)
+    option("job", choices=STREAMS)
+    option("source", help="folder of raw Parquet files; for card-files, of CSV files in ingest_date=D folders")
+    option("--every", help="keep running at this interval, such as '1 minute', instead of stopping when caught up")
+    option("--files-per-increment", type=int)
+
     option = command("query", query_command, dated=False, in_lake=False)
     option("name", help="PACKAGE.QUERY")
     option("data_dir", help="folder that holds the raw tables")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from cardlake.lake import Lake
@@ -18,12 +19,26 @@ CARD_UPDATES_SCHEMA = f"src_row long, {CARDS.raw_schema}, ingest_date date"
 DELIVERED_FILES_SCHEMA = "file_id long, path string, ingest_date date, content string"
 
 
-def parquet_stream(spark: SparkSession, folder: str, schema: str, files_per_increment: int | None = None) -> DataFrame:
-    """The Parquet files of ``folder`` as they land. A file is picked up however old its modification time is."""
+def _file_reader(spark: SparkSession, schema: str, files_per_increment: int | None) -> DataStreamReader:
+    """A file is picked up however old its modification time is."""
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    if files_per_increment:
-        reader = reader.option("maxFilesPerTrigger", files_per_increment)
-    return reader.parquet(folder)
+    return reader.option("maxFilesPerTrigger", files_per_increment) if files_per_increment else reader
+
+
+def parquet_stream(spark: SparkSession, folder: str, schema: str, files_per_increment: int | None = None) -> DataFrame:
+    """The rows of the Parquet files in ``folder`` as they land."""
+    return _file_reader(spark, schema, files_per_increment).parquet(folder)
+
+
+def dropped_files_stream(spark: SparkSession, folder: str, files_per_increment: int | None = None) -> DataFrame:
+    """The non-empty files below ``<folder>/ingest_date=D`` as they are dropped, each as one row.
+
+    ``file_id`` is a hash of the path, so a file keeps its id when an increment is replayed.
+    """
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    files = _file_reader(spark, schema, files_per_increment).format("binaryFile").load(f"{folder}/ingest_date=*/*")
+    ingest_date = F.regexp_extract("path", r".*/ingest_date=([0-9-]+)/", 1).cast("date")
+    return files.select(F.xxhash64("path").alias("file_id"), "path", ingest_date.alias("ingest_date"), "content")
 
 
 def write_increment(rows: DataFrame, folder: str, number: int) -> DataFrame:

@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"{QUICK_START_JVM} -Dderby.stream.error.file={folder}/derby.log",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": f"{folder}/warehouse",
         "spark.checkpoint.dir": f"{folder}/work",

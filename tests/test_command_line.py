@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import zipfile
+from datetime import date
 
 from cardlake.__main__ import main
 from cardlake.inputs import raw_entity
 from cardlake.standardize.outputs import Summary, read_summary
+from cardlake.streaming.cards import CardFilesStream
 
 DAY = "2025-10-15"
 CARDS_CSV = "user,Card Index,Card Number,CVV\n0,0,0091000000000018,007\n0,0,0091000000000026,008\n1,0,12,123\n"
@@ -70,3 +72,12 @@ def test_archives_with_other_member_names(spark, lake, tmp_path):
 def test_a_query_is_written_out(spark, awkward_dir, tmp_path):
     main(["query", "ingest.table_shapes", awkward_dir, "--output", str(tmp_path), "--json"])
     assert spark.read.json(f"{tmp_path}/table_shapes").count() == 3
+
+
+def test_dropped_files_are_streamed_once_across_runs(spark, lake, tmp_path):
+    folder = tmp_path / "drop" / f"ingest_date={DAY}"
+    folder.mkdir(parents=True)
+    for name, text in (("first.csv", CARDS_CSV), ("second.csv", CARDS_CSV), ("keyless.csv", "CVV\n007\n")):
+        (folder / name).write_text(text)
+        main(["stream", "card-files", str(folder.parent), "--lake", lake.root])
+    assert CardFilesStream(spark, lake).result().collect() == [(date.fromisoformat(DAY), 3, 1, 6, 4, 2)]

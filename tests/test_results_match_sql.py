@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from cardlake.analytics import queries as analytics
@@ -9,6 +11,7 @@ from cardlake.curation import queries as curation
 from cardlake.ingest import queries as ingest
 from cardlake.previews import queries as previews
 from cardlake.quality import queries as quality
+from cardlake.session import concurrently
 from cardlake.sqltext import expected_sql, sql_folder
 from cardlake.standardize import queries as standardize
 from tests.comparison import assert_matches_sql, connect
@@ -25,5 +28,14 @@ def test_preview_matches_its_sql(spark, awkward_dir, module, name):
 
 
 @stated_in_sql(ingest, standardize, quality, curation, analytics)
-def test_query_matches_its_sql(spark, data_dir, module, name):
-    assert_matches_sql(getattr(module, name)(spark, data_dir), connect(data_dir), expected_sql(module, name))
+def test_query_matches_its_sql(spark, supplied_dir, awkward_dir, empty_dir, module, name):
+    def compare(folder: str) -> None:
+        try:
+            result = getattr(module, name)(spark.newSession(), folder)
+            assert_matches_sql(result, connect(folder), expected_sql(module, name))
+        except Exception as error:
+            error.add_note(f"on the tables in {folder}")
+            raise
+
+    # Small jobs mostly wait, so the three folders are run side by side, each in a session of its own.
+    concurrently(spark, *[partial(compare, folder) for folder in (supplied_dir, awkward_dir, empty_dir)])
