@@ -45,7 +45,7 @@ def extract_command(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def land_command(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Copy a folder of cards or users files, unchanged, into the raw zone."""
+    """Copy a folder's cards or users files, unchanged, into the raw zone. Files of no bytes are left out."""
     files = scan_drop_folder(spark, args.source, args.date, f"*.{landing.FILE_EXTENSIONS[args.entity]}")
     print(f"Landed {landing.land_raw(files, args.lake, args.entity)} files.")
 
@@ -95,7 +95,11 @@ def stream_command(spark: SparkSession, args: argparse.Namespace) -> None:
 def query_command(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a query, such as quality.late_arrivals, on a folder of raw tables."""
     package, _, name = args.name.rpartition(".")
-    result = getattr(importlib.import_module(f"cardlake.{package}.queries"), name)(spark, args.data_dir)
+    try:
+        query = getattr(importlib.import_module(f"cardlake.{package}.queries"), name)
+    except (ModuleNotFoundError, AttributeError):
+        raise ValueError(f"There is no query {args.name}; the README lists them by package.") from None
+    result = query(spark, args.data_dir)
     if args.output:
         (write_json if args.json else replace_folder)(result, f"{args.output}/{name}")
     else:
@@ -170,7 +174,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("cardlake").setLevel(logging.INFO)
-    args.run(SparkSession.builder.appName("cardlake").getOrCreate(), args)
+    try:
+        args.run(SparkSession.builder.appName("cardlake").getOrCreate(), args)
+    except (FileNotFoundError, ValueError) as error:
+        raise SystemExit(f"cardlake: {error}") from error
 
 
 if __name__ == "__main__":

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardlake.operators.dedup import latest_per_key
 from cardlake.operators.joins import lookup
 from cardlake.plans.cards import CARD_KEY, CARDS
+from cardlake.session import cached
 from cardlake.sinks.dated import replace_partitions
 from cardlake.sinks.table import StoredTable
 
@@ -35,13 +36,10 @@ def apply_card_drops(table: StoredTable, raw_drops: DataFrame, quarantine_folder
     The record of the latest drop replaces a card's whole row, so drops may be applied together or again. Rejects go
     to the quarantine first; the table then changes in one commit.
     """
-    records = CARDS.prepare(raw_drops, per=["ingest_date"]).persist()
-    try:
+    with cached(CARDS.prepare(raw_drops, per=["ingest_date"])) as records:
         replace_partitions(CARDS.bad(records), quarantine_folder, ["ingest_date"])
         changes = CARDS.good(records, ["ingest_date"]).select(*CARDS.columns, F.col("ingest_date").alias("updated_on"))
         table.merge(changes, card_bucket(), lambda rows: latest_per_key(rows, CARD_KEY, ["updated_on"], tiebreak=()))
-    finally:
-        records.unpersist()
 
 
 def _dated_records(cards: DataFrame, updates: DataFrame, columns: tuple[str, ...]) -> tuple[DataFrame, Window]:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -16,6 +18,9 @@ T = TypeVar("T")
 
 MOST_CONCURRENT_ACTIONS = 8
 
+_RESIZE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_RESIZE_CACHED_LOCK = threading.Lock()
+
 
 def local_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few rows of metadata. It goes through Arrow, so Spark knows its size and starts no worker."""
@@ -28,6 +33,31 @@ def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
     return local_frame(spark, [], schema)
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of the block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` for the actions inside the block. What a lost executor held is computed again.
+
+    By default a cached shuffle keeps all its partitions, however small, and each becomes an output file.
+    """
+    with _RESIZE_CACHED_LOCK, setting(df.sparkSession, _RESIZE_CACHED, "true"):
+        df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, in the caller's job group, and return their results in order."""
     with ThreadPoolExecutor(MOST_CONCURRENT_ACTIONS) as pool:

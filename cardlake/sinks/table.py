@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardlake.session import empty_frame
+from cardlake.session import cached, empty_frame
 from cardlake.storage import Journal, list_names, partition_values
 
 
@@ -86,13 +86,10 @@ class StoredTable:
         if not self._state()["partitions"]:
             self.replace(combine(changes), partition, mark=mark)
             return
-        changes = changes.persist()
-        try:
+        with cached(changes):
             names = partition.cast("string") if affected is None else F.explode(affected)
             touched = {name for (name,) in changes.select(names).distinct().collect()}
             self.replace(combine(self.read(touched).unionByName(changes)), partition, touched, mark)
-        finally:
-            changes.unpersist()
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the table no longer uses. A retention job may remove them once no reader is that old."""

@@ -7,15 +7,15 @@ folders that are being replaced.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.lake import Day, Lake, iso_day
 from cardlake.plans import Entity
-from cardlake.session import concurrently, local_frame
+from cardlake.session import cached, concurrently, local_frame
 from cardlake.sinks.dated import replace_dates, replace_folder
 from cardlake.storage import exists, read_document, write_document
 
@@ -77,17 +77,9 @@ def is_finished(spark: SparkSession, lake: Lake, entity: str, etl_date: Day) ->
     return read_summary(spark, lake, entity, etl_date) is not None and all(exists(spark, folder) for folder in folders)
 
 
-@contextmanager
-def _shared(records: DataFrame, entity: Entity) -> Iterator[DataFrame]:
+def _shared(records: DataFrame, entity: Entity) -> AbstractContextManager[DataFrame]:
     """Keep deduplicated records for both writes, which saves a shuffle. Without one, a second scan is cheaper."""
-    if not entity.key:
-        yield records
-        return
-    records = records.persist()
-    try:
-        yield records
-    finally:
-        records.unpersist()
+    return cached(records) if entity.key else nullcontext(records)
 
 
 def write_date(raw: DataFrame, entity: Entity, lake: Lake, etl_date: Day, keep: Sequence[str] = ()) -> Summary:

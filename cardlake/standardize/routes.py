@@ -11,7 +11,7 @@ from cardlake.ingest import landing, user_ids
 from cardlake.lake import Day, Lake
 from cardlake.plans import CARDS, USERS
 from cardlake.plans.entity import MISSING_COLUMNS
-from cardlake.session import concurrently, local_frame
+from cardlake.session import cached, concurrently, local_frame
 from cardlake.sinks.dated import replace_dates
 from cardlake.sources.archives import STAGED
 from cardlake.sources.csv_files import explode_records, match_headers, split_files
@@ -33,14 +33,11 @@ def standardize_landed_cards(spark: SparkSession, lake: Lake, dates: Sequence[st
     if not dates:
         return []
     files = landing.read_landed(spark, lake, CARDS.name, dates).withColumnRenamed("ingest_date", "etl_date")
-    matched = match_headers(split_files(files), CARDS.fields).persist()
-    try:
+    with cached(match_headers(split_files(files), CARDS.fields)) as matched:
         refused = matched.where("refused").select("etl_date", "file_id", "path", "name", MISSING_COLUMNS)
         usable = matched.where(~F.col("refused")).select("etl_date", "file_id", MISSING_COLUMNS, "header", "records")
         replace_dates(refused, lake.quarantine(REFUSED_CARD_FILES), "etl_date", dates)
         return write_dates(explode_records(usable, CARDS.fields), CARDS, lake, dates)
-    finally:
-        matched.unpersist()
 
 
 def standardize_landed_users(spark: SparkSession, lake: Lake, dates: Sequence[str]) -> list[Summary]:

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from cardlake.lake import Lake
 from cardlake.plans import CARDS, TRANSACTIONS
+from cardlake.session import setting
 from cardlake.sinks.dated import read_partitioned, replace_folder
 
 # What the files of each stream hold.
@@ -18,6 +19,8 @@ RAW_TRANSACTIONS_SCHEMA = f"src_row long, {TRANSACTIONS.raw_schema}, ingest_date
 CARD_UPDATES_SCHEMA = f"src_row long, {CARDS.raw_schema}, ingest_date date"
 DELIVERED_FILES_SCHEMA = "file_id long, path string, ingest_date date, content string"
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 def _file_reader(spark: SparkSession, schema: str, files_per_increment: int | None) -> DataStreamReader:
     """A file is picked up however old its modification time is."""
@@ -86,10 +89,5 @@ class StreamJob(ABC):
 
     def _store_adaptively(self, increment: DataFrame, number: int) -> None:
         """Spark turns adaptive execution off in a stream's own session, but storing an increment is a batch job."""
-        setting, session = "spark.sql.adaptive.enabled", increment.sparkSession
-        for_stream = session.conf.get(setting)
-        session.conf.set(setting, self.spark.conf.get(setting))
-        try:
+        with setting(increment.sparkSession, _ADAPTIVE, self.spark.conf.get(_ADAPTIVE)):
             self.store(increment, number)
-        finally:
-            session.conf.set(setting, for_stream)

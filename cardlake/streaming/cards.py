@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardlake.curation.cards import card_bucket
 from cardlake.operators.dedup import latest_per_key
 from cardlake.plans import CARDS
-from cardlake.session import concurrently, empty_frame
+from cardlake.session import cached, concurrently, empty_frame
 from cardlake.sinks.table import StoredTable
 from cardlake.sources.csv_files import explode_records, match_headers, split_files
 from cardlake.streaming.base import (
@@ -31,6 +31,12 @@ _COUNTS = {
 }
 
 
+def _count_per_day(**kinds: DataFrame) -> DataFrame:
+    items = (rows.select("ingest_date", F.lit(kind).alias("kind")) for kind, rows in kinds.items())
+    counts = [F.count_if(F.col("kind").isin(*counted)).alias(name) for name, counted in _COUNTS.items()]
+    return reduce(DataFrame.union, items).groupBy("ingest_date").agg(*counts)
+
+
 class CardFilesStream(StreamJob):
     """Splits the records of each dropped CSV file into good and bad, and counts them per delivery day.
 
@@ -44,31 +50,17 @@ class CardFilesStream(StreamJob):
         return match_headers(split_files(source.select("file_id", "ingest_date", "content")), CARDS.fields)
 
     def store(self, increment: DataFrame, number: int) -> None:
-        files = increment.persist()
-        try:
-            records = CARDS.clean(explode_records(files.where(~F.col("refused")).drop("refused"), CARDS.fields))
+        with cached(increment) as files:
+            refused, read = files.where("refused"), files.where(~F.col("refused")).drop("refused")
+            records = CARDS.clean(explode_records(read, CARDS.fields))
+            accepted = CARDS.good(records, ["file_id", "record_no", "ingest_date"])
             good, bad = concurrently(
                 self.spark,
-                lambda: write_increment(
-                    CARDS.good(records, ["file_id", "record_no", "ingest_date"]), self.lake.accepted(self.name), number
-                ),
+                lambda: write_increment(accepted, self.lake.accepted(self.name), number),
                 lambda: write_increment(CARDS.bad(records), self.lake.quarantine(self.name), number),
             )
-            kinds = {
-                "refused": files.where("refused"),
-                "read": files.where(~F.col("refused")),
-                "good": good,
-                "bad": bad,
-            }
-            items = reduce(
-                DataFrame.union, (rows.select("ingest_date", F.lit(kind).alias("kind")) for kind, rows in kinds.items())
-            )
-            counts = items.groupBy("ingest_date").agg(
-                *[F.count_if(F.col("kind").isin(*of)).alias(name) for name, of in _COUNTS.items()]
-            )
+            counts = _count_per_day(refused=refused, read=read, good=good, bad=bad)
             write_increment(counts, self.lake.summary(self.name), number)
-        finally:
-            files.unpersist()
 
     def result(self) -> DataFrame:
         schema = ", ".join(["ingest_date date", *[f"{name} long" for name in _COUNTS]])

@@ -13,7 +13,7 @@ from cardlake.inputs import LINEAGE
 from cardlake.operators.dedup import latest_per_key
 from cardlake.plans import TRANSACTIONS
 from cardlake.plans.transactions import IDENTITY
-from cardlake.session import concurrently, empty_frame
+from cardlake.session import cached, concurrently, empty_frame
 from cardlake.sinks.dated import replace_partitions
 from cardlake.sinks.table import StoredTable
 from cardlake.storage import partition_values
@@ -75,23 +75,22 @@ class DedupeStream(TransactionsJob):
         return TRANSACTIONS.accepted(source).select(*IDENTITY)
 
     def store(self, increment: DataFrame, number: int) -> None:
+        month = month_label(F.col("transaction_datetime"))
+        with cached(increment.distinct().withColumn("month", month)) as arrived:
+            new = self._not_seen_before(arrived, number).withColumn("increment", F.lit(number))
+            replace_partitions(new.hint("rebalance", "month"), self.lake.published(self.name), ["month", "increment"])
+
+    def _not_seen_before(self, arrived: DataFrame, number: int) -> DataFrame:
+        """What the increment itself wrote before a stop does not count as seen, as it is about to be replaced."""
         folder = self.lake.published(self.name)
-        arrived = increment.distinct().withColumn("month", month_label(F.col("transaction_datetime"))).persist()
-        try:
-            stored = set(partition_values(self.spark, folder, "month"))
-            touched = stored and stored & {month for (month,) in arrived.select("month").distinct().collect()}
-            new = arrived
-            if touched:
-                reader = self.spark.read.schema(increment.schema).option("basePath", folder)
-                seen = reader.parquet(*[f"{folder}/month={month}" for month in touched]).where(
-                    F.col("increment") < number
-                )
-                new = arrived.join(seen.select(*IDENTITY), list(IDENTITY), "left_anti")
-            replace_partitions(
-                new.withColumn("increment", F.lit(number)).hint("rebalance", "month"), folder, ["month", "increment"]
-            )
-        finally:
-            arrived.unpersist()
+        months = set(partition_values(self.spark, folder, "month"))
+        if months:
+            months &= {month for (month,) in arrived.select("month").distinct().collect()}
+        if not months:
+            return arrived
+        reader = self.spark.read.schema(arrived.drop("month").schema).option("basePath", folder)
+        stored = reader.parquet(*[f"{folder}/month={month}" for month in months])
+        return arrived.join(stored.where(F.col("increment") < number).select(*IDENTITY), list(IDENTITY), "left_anti")
 
     def result(self) -> DataFrame:
         return read_increments(self.spark, self.lake.published(self.name), self.transform(self._no_rows()).schema)

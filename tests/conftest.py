@@ -1,13 +1,14 @@
 from __future__ import annotations
 
 import os
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from cardlake.lake import Lake
+from cardlake.session import setting
 from tests.made_up_tables import awkward_tables, write_tables
 
 # The tests run many small jobs, for which the optimizing compiler costs more than it saves.
@@ -40,14 +41,10 @@ def configured(spark):
 
     @contextmanager
     def change(settings: dict[str, str]):
-        before = {key: spark.conf.get(key) for key in settings}
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        try:
+        with ExitStack() as stack:
+            for key, value in settings.items():
+                stack.enter_context(setting(spark, key, value))
             yield
-        finally:
-            for key, value in before.items():
-                spark.conf.set(key, value)
 
     return change
 

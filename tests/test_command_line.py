@@ -5,6 +5,8 @@ from __future__ import annotations
 import zipfile
 from datetime import date
 
+import pytest
+
 from cardlake.__main__ import main
 from cardlake.inputs import raw_entity
 from cardlake.standardize.outputs import Summary, read_summary
@@ -25,8 +27,9 @@ def test_a_day_from_deliveries_to_snapshots(spark, awkward_dir, lake, tmp_path):
         ["extract", "--table", "warehouse_transactions", "--limit", "100"],
         ["land", "cards", str(drop)],
         ["land", "users", str(drop)],
-        ["assign-ids"],
         ["daily"],
+        ["assign-ids"],
+        ["daily", "--entities", "users", "--redo"],
         ["load", "users", "--namespace", "command_line"],
     ):
         main([*command, "--lake", lake.root, "--date", DAY])
@@ -81,3 +84,9 @@ def test_dropped_files_are_streamed_once_across_runs(spark, lake, tmp_path):
         (folder / name).write_text(text)
         main(["stream", "card-files", str(folder.parent), "--lake", lake.root])
     assert CardFilesStream(spark, lake).result().collect() == [(date.fromisoformat(DAY), 3, 1, 6, 4, 2)]
+
+
+@pytest.mark.parametrize(("command", "message"), [("extract", "a table or a query"), ("daily", "were landed")])
+def test_mistakes_end_with_a_plain_message(spark, lake, command, message):
+    with pytest.raises(SystemExit, match=message):
+        main([command, "--lake", lake.root, "--date", DAY])

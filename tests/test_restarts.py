@@ -62,6 +62,12 @@ def test_a_rerun_replaces_its_date_and_no_other(spark, raw, lake):
     assert first.good + first.bad == first.total == raw.count()
 
 
+def test_a_small_batch_is_not_scattered_over_many_files(spark, awkward_dir, lake, configured):
+    with configured({"spark.sql.shuffle.partitions": "200"}):
+        outputs.write_date(raw_entity(spark, awkward_dir, "cards"), CARDS, lake, DAY)
+    assert len(list(Path(lake.accepted("cards", DAY)).glob("part-*"))) == 1
+
+
 def test_a_stopped_rerun_leaves_no_summary(spark, raw, lake, monkeypatch):
     outputs.write_date(raw, TRANSACTIONS, lake, DAY)
     monkeypatch.setattr(outputs, "write_quarantine", stop)
