@@ -10,22 +10,25 @@ from pyspark.sql import functions as F
 from cardlake.functions.labels import UNKNOWN
 from cardlake.operators.joins import ROWS_PER_PIECE, lookup
 from cardlake.plans.cards import CARD_KEY
+from cardlake.session import estimated_bytes, task_count
 from cardlake.storage import materialize
 
 MERCHANT = ("merchant_name",)
+# Roughly how much larger the edges are in memory than in Parquet.
+EDGE_EXPANSION = 8
 
 
 class _Side:
     """The edges, laid out for joining to the risks of their cards or of their merchants.
 
-    A node with many edges is divided into pieces, and its risk is repeated once per piece. The edges are partitioned
-    that way once and kept, so that an iteration shuffles only the risks.
+    A node with many edges is divided into as many pieces as the column ``pieces`` says, and its risk is repeated once
+    per piece. The edges are partitioned that way once and kept, so that an iteration shuffles only the risks.
     """
 
-    def __init__(self, edges: DataFrame, node: Sequence[str], other: Sequence[str], pieces: str):
+    def __init__(self, edges: DataFrame, node: Sequence[str], other: Sequence[str], pieces: str, tasks: int):
         self.node, self.pieces = list(node), pieces
         piece = F.pmod(F.xxhash64(*other), F.col(pieces)).cast("int")
-        self.edges = edges.withColumn("piece", piece).repartition(*node, "piece").persist()
+        self.edges = edges.withColumn("piece", piece).repartition(tasks, *node, "piece").persist()
 
     def average(self, contributions: DataFrame, value: Column) -> DataFrame:
         """The ``risk`` of each node: the sum of ``value`` over its edges, per transaction."""
@@ -33,10 +36,22 @@ class _Side:
 
     def attach(self, risks: DataFrame) -> DataFrame:
         """The edges, each with the ``risk`` of its node on this side."""
-        repeated = risks.select(
-            *self.node, "risk", F.explode(F.sequence(F.lit(0), F.col(self.pieces) - 1)).alias("piece")
-        )
-        return self.edges.join(repeated, [*self.node, "piece"])
+        every_piece = F.explode(F.sequence(F.lit(0), F.col(self.pieces) - 1)).alias("piece")
+        return self.edges.join(risks.select(*self.node, "risk", every_piece), [*self.node, "piece"])
+
+
+def _sides(transactions: DataFrame, edges_per_piece: int) -> tuple[_Side, _Side]:
+    """One edge per card and merchant with its ``rows`` and ``fraud_rows``, laid out by card and by merchant."""
+    pairs = transactions.where(F.col("merchant_name") != UNKNOWN).groupBy(*CARD_KEY, *MERCHANT)
+    counted = pairs.agg(F.count("*").alias("rows"), F.count_if("is_fraud").alias("fraud_rows"))
+    edges = stored = materialize(counted, "risk-edges")
+    for node, name in ((CARD_KEY, "card_pieces"), (MERCHANT, "merchant_pieces")):
+        pieces = stored.groupBy(*node).agg(F.ceil(F.count("*") / edges_per_piece).cast("int").alias(name))
+        edges = lookup(edges, pieces.where(F.col(name) > 1), node, sized_by=stored).fillna(1, name)
+
+    tasks = task_count(stored.sparkSession, EDGE_EXPANSION * estimated_bytes(stored))
+    by_card = _Side(edges, CARD_KEY, MERCHANT, "card_pieces", tasks)
+    return by_card, _Side(edges, MERCHANT, CARD_KEY, "merchant_pieces", tasks)
 
 
 def merchant_risk(transactions: DataFrame, iterations: int = 10, edges_per_piece: int = ROWS_PER_PIECE) -> DataFrame:
@@ -45,37 +60,20 @@ def merchant_risk(transactions: DataFrame, iterations: int = 10, edges_per_piece
     A card starts at its own fraud share. In each iteration a merchant takes the mean risk of its cards, and a card
     then takes half its own fraud share plus half the mean risk of its merchants. Means are weighted by transactions.
     """
-    known = transactions.where(F.col("merchant_name") != UNKNOWN)
-    edges = known.groupBy(*CARD_KEY, *MERCHANT).agg(
-        F.count("*").alias("rows"), F.count_if("is_fraud").alias("fraud_rows")
-    )
-    plain = edges = materialize(edges, "risk-edges")
-    for node, name in ((CARD_KEY, "card_pieces"), (MERCHANT, "merchant_pieces")):
-        pieces = plain.groupBy(*node).agg(F.ceil(F.count("*") / edges_per_piece).cast("int").alias(name))
-        edges = lookup(edges, pieces.where(F.col(name) > 1), node, sized_by=plain).fillna(1, name)
-
-    cards, merchants = (
-        _Side(edges, CARD_KEY, MERCHANT, "card_pieces"),
-        _Side(edges, MERCHANT, CARD_KEY, "merchant_pieces"),
-    )
+    cards, merchants = _sides(transactions, edges_per_piece)
     weighted = F.col("rows") * F.col("risk")
     try:
         card_risks = cards.average(cards.edges, F.col("fraud_rows"))
         for _ in range(iterations - 1):
             merchant_risks = merchants.average(cards.attach(card_risks), weighted)
-            card_risks = materialize(
-                cards.average(merchants.attach(merchant_risks), (F.col("fraud_rows") + weighted) / 2), "card-risks"
-            )
-        scored = (
-            cards.attach(card_risks)
-            .groupBy(*MERCHANT)
-            .agg(
-                (F.sum(weighted) / F.sum("rows")).alias("risk"),
-                F.count("*").alias("card_count"),
-                F.sum("rows").alias("transaction_count"),
-            )
-        )
-        return materialize(scored, "merchant-risks")
+            card_risks = cards.average(merchants.attach(merchant_risks), (F.col("fraud_rows") + weighted) / 2)
+            card_risks = materialize(card_risks, "card-risks")
+        totals = [
+            (F.sum(weighted) / F.sum("rows")).alias("risk"),
+            F.count("*").alias("card_count"),
+            F.sum("rows").alias("transaction_count"),
+        ]
+        return materialize(cards.attach(card_risks).groupBy(*MERCHANT).agg(*totals), "merchant-risks")
     finally:
         cards.edges.unpersist()
         merchants.edges.unpersist()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -17,6 +18,9 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 MOST_CONCURRENT_ACTIONS = 8
+# The data that one task should get: no more than the first, and no less than the second just to occupy a core.
+MOST_BYTES_PER_TASK = 128 * 2**20
+FEWEST_BYTES_PER_TASK = 2**19
 
 _RESIZE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _RESIZE_CACHED_LOCK = threading.Lock()
@@ -70,6 +74,12 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def task_count(spark: SparkSession, size_bytes: int) -> int:
+    """How many tasks suit this much data, for the few places where Spark cannot see the size itself."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, size_bytes // FEWEST_BYTES_PER_TASK)
+    return max(math.ceil(size_bytes / MOST_BYTES_PER_TASK), busy_cores, 1)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative when broadcasting is off."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -6,7 +6,6 @@ value, so it must fit in a task and stay under 2 GB; larger ones belong to :mod:
 
 from __future__ import annotations
 
-import math
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -19,16 +18,15 @@ from pyspark.sql.types import StructType
 
 from cardlake.lake import Day, iso_day
 from cardlake.operators.numbering import sequential_id
+from cardlake.session import task_count
 from cardlake.storage import qualified
 
 FILE_ORDER = ("ingest_date", "file_id")
 
 # Object stores answer slowly but in parallel, so each task keeps several requests in flight.
 REQUESTS_PER_TASK = 8
-# The bytes that a task holds at a time, and that it reads in all when there are more than enough for every core.
+# The file contents that a task holds at a time, unless one file alone is larger.
 BYTES_PER_BATCH = 32 * 2**20
-BYTES_PER_TASK = 128 * 2**20
-FEWEST_BYTES_PER_TASK = 2**19
 
 
 def _open(root: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -105,9 +103,7 @@ def read_files(manifest: DataFrame, root: str) -> DataFrame:
         return part.append_column("content", pa.array(contents, pa.binary()))
 
     spark = manifest.sparkSession
-    total = manifest.agg(F.sum("size_bytes")).first()[0] or 0
-    busy_cores = min(spark.sparkContext.defaultParallelism, total // FEWEST_BYTES_PER_TASK)
-    tasks = max(math.ceil(total / BYTES_PER_TASK), busy_cores, 1)
+    tasks = task_count(spark, manifest.agg(F.sum("size_bytes")).first()[0] or 0)
     ordered = manifest.repartitionByRange(tasks, *FILE_ORDER).sortWithinPartitions(*FILE_ORDER)
     schema = StructType(list(manifest.schema)).add("content", "binary")
     return ordered.mapInArrow(_for_each_file(qualified(spark, root), load), schema)

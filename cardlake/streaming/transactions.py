@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from cardlake.functions.numbers import money_total
 from cardlake.functions.times import month_label
@@ -13,7 +14,7 @@ from cardlake.inputs import LINEAGE
 from cardlake.operators.dedup import latest_per_key
 from cardlake.plans import TRANSACTIONS
 from cardlake.plans.transactions import IDENTITY
-from cardlake.session import cached, concurrently, empty_frame
+from cardlake.session import cached, concurrently, empty_frame, setting
 from cardlake.sinks.dated import replace_partitions
 from cardlake.sinks.table import StoredTable
 from cardlake.storage import partition_values
@@ -105,11 +106,17 @@ class HourlyTotalsStream(TransactionsJob):
     name = "hourly_totals"
     output_mode = "update"
     key = ("hour_start", "use_chip")
+    state_partitions = 4
 
     @cached_property
     def table(self) -> StoredTable:
         return StoredTable(self.spark, self.lake.published(self.name))
 
+    def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
+        """The state is small at any volume, and every partition of it costs a file per increment."""
+        with setting(source.sparkSession, "spark.sql.shuffle.partitions", str(self.state_partitions)):
+            return super().start(source, every)
+
     def transform(self, source: DataFrame) -> DataFrame:
         hour_start = F.make_timestamp_ntz("txn_year", "txn_month", "txn_day", "hour", F.lit(0), F.lit(0))
         return TRANSACTIONS.accepted(source).groupBy(hour_start.alias("hour_start"), "use_chip").agg(
