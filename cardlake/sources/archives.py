@@ -19,18 +19,21 @@ _BATCH_BYTES = 32 * 2**20
 _MEMBER_COLUMNS = "entity string, status string, matches int, member_path string, content binary"
 
 
+def _choose(archive: zipfile.ZipFile, wanted: str) -> tuple[int, str | None, bytes | None]:
+    """The number of members with the base name ``wanted``, and the name and bytes of the last."""
+    base_names = ((entry, entry.filename.rpartition("/")[2]) for entry in archive.infolist())
+    matches = [entry for entry, name in base_names if name.isascii() and name.lower() == wanted.lower()]
+    if not matches:
+        return 0, None, None
+    if matches[-1].file_size > LARGEST_MEMBER_BYTES:
+        raise zipfile.LargeZipFile(matches[-1].filename)
+    return len(matches), matches[-1].filename, archive.read(matches[-1])
+
+
 def _unpack(content: bytes, members: Mapping[str, str]) -> list[tuple]:
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            found = {}
-            for entity, wanted in members.items():
-                base_names = ((entry, entry.filename.rpartition("/")[2]) for entry in archive.infolist())
-                matches = [entry for entry, name in base_names if name.isascii() and name.lower() == wanted.lower()]
-                if matches and matches[-1].file_size > LARGEST_MEMBER_BYTES:
-                    raise zipfile.LargeZipFile(matches[-1].filename)
-                found[entity] = (
-                    (len(matches), matches[-1].filename, archive.read(matches[-1])) if matches else (0, None, None)
-                )
+            found = {entity: _choose(archive, wanted) for entity, wanted in members.items()}
     except MemoryError:
         raise
     except Exception:

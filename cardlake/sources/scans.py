@@ -26,9 +26,8 @@ _EXPONENT_FORM = r"\A-?[0-9]+(\.[0-9]+)?[eE][+-]?[0-9]+\z"
 
 def source_position() -> Column:
     """Where a row of a file scan comes from. It sorts in file order, however the files are divided among tasks."""
-    return F.struct(
-        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("ordinal")
-    )
+    ordinal = F.monotonically_increasing_id().alias("ordinal")
+    return F.struct("_metadata.file_path", "_metadata.file_block_start", ordinal)
 
 
 def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,8 +45,10 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     tasks = min(cores, size // SMALLEST_SHARE_BYTES)
     if tasks < 3 or size >= cores * SMALLEST_SPLIT_BYTES:
         return scan
-    # Runs of neighbouring rows stay together, which needs no sort and keeps dated output in few files.
-    return scan.repartition(tasks, F.shiftright("src_row", 9)) if "src_row" in scan.columns else scan.repartition(tasks)
+    if "src_row" not in scan.columns:
+        return scan.repartition(tasks)
+    # Runs of 8,192 neighbouring rows stay together, which needs no sort and keeps dated output in few files.
+    return scan.repartitionById(tasks, F.pmod(F.shiftright("src_row", 13), F.lit(tasks)).cast("int"))
 
 
 def scan_csv(
