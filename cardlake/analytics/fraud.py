@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.numbers import money_total
+from cardlake.functions.text import NO_ERROR
 from cardlake.plans.cards import CARD_KEY
 from cardlake.storage import materialize
 
 CUBE_COLUMNS = ("use_chip", "mcc", "weekday", "hour")
-NO_ERROR = "NONE"
 
 
 def fraud_rate_cube(transactions: DataFrame, columns: Sequence[str] = CUBE_COLUMNS) -> DataFrame:
@@ -39,13 +39,13 @@ def error_breakdown(transactions: DataFrame) -> DataFrame:
     """Each terminal error by channel: its transactions, frauds and cards, and its share of the channel's rows."""
     has_errors = F.col("errors") != NO_ERROR
     # Rows without errors collapse to one per channel, which is all that the shares need of them.
-    lists = transactions.groupBy(
-        "use_chip", "errors", *[F.when(has_errors, F.col(name)).alias(name) for name in CARD_KEY]
-    ).agg(F.count("*").alias("rows"), F.count_if("is_fraud").alias("fraud_rows"))
-    lists = materialize(lists, "error-lists")
-    names = F.array_except(
-        F.transform(F.split("errors", ","), lambda piece: F.upper(F.trim(piece))), F.lit(["", NO_ERROR])
+    card = [F.when(has_errors, F.col(name)).alias(name) for name in CARD_KEY]
+    lists = transactions.groupBy("use_chip", "errors", *card).agg(
+        F.count("*").alias("rows"), F.count_if("is_fraud").alias("fraud_rows")
     )
+    lists = materialize(lists, "error-lists")
+    pieces = F.transform(F.split("errors", ","), lambda piece: F.upper(F.trim(piece)))
+    names = F.array_except(pieces, F.lit(["", NO_ERROR]))
     errors = lists.withColumn("error_name", F.explode(names)).groupBy("error_name", "use_chip").agg(
         F.sum("rows").alias("transaction_count"),
         F.sum("fraud_rows").alias("fraud_count"),

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What a transaction's list of terminal errors says when it is empty.
+NO_ERROR = "NONE"
+
 
 def keep_only(text: Column, characters: str) -> Column:
     """Delete everything outside ``characters``, the inside of a regular-expression class such as ``0-9.``."""
@@ -20,7 +23,7 @@ def clean_postal_code(text: Column) -> Column:
     return digits(text)
 
 
-def default_blank(text: Column, default: str = "NONE") -> Column:
+def default_blank(text: Column, default: str = NO_ERROR) -> Column:
     """The trimmed text, or ``default`` if it is null or blank."""
     trimmed = F.trim(text)
     return F.when(trimmed != "", trimmed).otherwise(default)

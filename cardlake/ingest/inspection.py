@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.plans.entity import MISSING_COLUMNS, Field
@@ -65,19 +65,14 @@ def column_types(files: DataFrame) -> DataFrame:
 def read_report(files: DataFrame, corrupt_folder: str) -> DataFrame:
     """Each JSON file's layout and its sound and corrupt records. The corrupt ones are kept in ``corrupt_folder``."""
     parsed = files.select("file_id", parse_documents(F.col("content")).alias("document"))
-    numbered = F.transform(
-        "document.records", lambda record, i: F.struct(i.alias("record_no"), record.corrupt, record.text)
-    )
-    corrupt = F.filter(
-        numbered.cast("array<struct<record_no:int,corrupt:boolean,text:string>>"), lambda record: record.corrupt
-    )
-    per_file = materialize(
-        parsed.select(
-            "file_id", "document.layout", F.size("document.records").alias("records"), corrupt.alias("set_aside")
-        ),
-        "read-report",
-    )
-    replace_folder(per_file.select("file_id", F.inline("set_aside")).drop("corrupt"), corrupt_folder)
+
+    def if_corrupt(record: Column, position: Column) -> Column:
+        return F.when(record["corrupt"], F.struct(position.alias("record_no"), record["text"].alias("text")))
+
+    corrupt = F.array_compact(F.transform("document.records", if_corrupt)).alias("set_aside")
+    per_file = parsed.select("file_id", "document.layout", F.size("document.records").alias("records"), corrupt)
+    per_file = materialize(per_file, "read-report")
+    replace_folder(per_file.select("file_id", F.inline("set_aside")), corrupt_folder)
     return per_file.select(
         "file_id",
         "layout",

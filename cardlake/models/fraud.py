@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cardlake.functions.labels import UNKNOWN
+from cardlake.functions.text import NO_ERROR
 from cardlake.operators.joins import lookup
 from cardlake.plans.cards import CARD_KEY
 from cardlake.session import local_frame
@@ -27,7 +28,7 @@ PRIOR_STRENGTH = 3.0
 def fraud_traits(transactions: DataFrame, cards: DataFrame, users: DataFrame) -> DataFrame:
     """Each distinct transaction's ``src_row``, time, label and traits. No card number or security code is read."""
     used = ["src_row", *CARD_KEY, "transaction_datetime", "is_fraud", "use_chip", "mcc", "merchant_state", "amount"]
-    rows = transactions.select(*used, (F.col("errors") != "NONE").alias("terminal_error")).distinct()
+    rows = transactions.select(*used, (F.col("errors") != NO_ERROR).alias("terminal_error")).distinct()
     homes = users.select("user_id", F.nullif(F.upper("state"), F.lit("")).alias("home_state"))
     rows = lookup(rows, cards.select(*CARD_KEY, "card_on_dark_web_bool"), CARD_KEY, sized_by=transactions)
     rows = lookup(rows, homes, ["user_id"], sized_by=transactions)

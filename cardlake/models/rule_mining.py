@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cardlake.functions import value_pattern
+from cardlake.functions.labels import UNKNOWN
 from cardlake.operators.quantiles import exact_quantiles
 from cardlake.operators.rules import Rule
 from cardlake.storage import materialize
@@ -174,7 +175,7 @@ def _dependency_rules(facts: DataFrame) -> DataFrame:
     determining value has no past.
     """
     pairs = facts.where(
-        (F.col("kind") == "dependency") & ~F.col("given").isin("", "UNKNOWN") & ~F.col("value").isin("", "UNKNOWN")
+        (F.col("kind") == "dependency") & ~F.col("given").isin("", UNKNOWN) & ~F.col("value").isin("", UNKNOWN)
     )
     usual = F.max(F.struct("past", "value", "new")).alias("usual")
     per_given = (
@@ -202,9 +203,8 @@ def suggest_rules(facts: DataFrame) -> DataFrame:
         DataFrame.unionByName,
         (learn(facts) for learn in (_not_null_rules, _range_rules, _membership_rules, _dependency_rules)),
     )
-    return tried.where(
-        (F.col("past") >= FEWEST_RECORDS) & (F.col("past_kept") >= LEAST_CONFIDENCE * F.col("past"))
-    ).select(
+    supported = (F.col("past") >= FEWEST_RECORDS) & (F.col("past_kept") >= LEAST_CONFIDENCE * F.col("past"))
+    return tried.where(supported).select(
         "entity",
         "kind",
         "column_name",

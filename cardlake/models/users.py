@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -45,18 +46,14 @@ def impute_income(users: DataFrame) -> DataFrame:
     }
     flags = {f"age_{step}": age >= step for step in AGE_STEPS}
     flags |= {"age_unknown": age.isNull(), "retired": F.col("years_to_retirement") <= 0}
-    rows = materialize(
-        users.withColumns(measures | flags).select(
-            "user_id", split.alias("data_split"), known.alias("known_income"), *measures, *flags
-        ),
-        "incomes",
-    )
+    columns = ["user_id", split.alias("data_split"), known.alias("known_income"), *measures, *flags]
+    rows = materialize(users.withColumns(measures | flags).select(*columns), "incomes")
 
     is_training = F.col("data_split") == "train"
-    quantiles = [CLIP_QUANTILES[0], 0.5, CLIP_QUANTILES[1]]
-    ranges = (
-        rows.where(is_training).agg(*[F.percentile_approx(name, quantiles).alias(name) for name in measures]).first()
-    )
+    quantiles = [
+        F.percentile_approx(name, [CLIP_QUANTILES[0], 0.5, CLIP_QUANTILES[1]]).alias(name) for name in measures
+    ]
+    ranges = rows.where(is_training).agg(*quantiles).first()
 
     def clipped(name: str, value: Column) -> Column:
         low, median, high = ranges[name] or (0.0, 0.0, 0.0)
@@ -114,12 +111,12 @@ def segment_users(users: DataFrame, segments: int = 5, seeds: tuple[int, ...] =
         for name, (mean, spread) in zip(measures, moments)
     ]
     # The first centres are drawn by position, so the layout is fixed to make the result independent of the input's.
-    laid_out = (
-        rows.where("usable").repartition(math.ceil(count / USERS_PER_TASK), "user_id").sortWithinPartitions("user_id")
-    )
+    tasks = math.ceil(count / USERS_PER_TASK)
+    laid_out = rows.where("usable").repartition(tasks, "user_id").sortWithinPartitions("user_id")
     points = laid_out.select("user_id", "usable", array_to_vector(F.array(*scaled)).alias("features"))
 
-    runs = [lambda seed=seed: KMeans(k=segments, seed=seed, maxIter=30, tol=0.01).fit(points) for seed in seeds]
+    # The block solver fails when there are fewer distinct points than segments.
+    runs = [partial(KMeans(k=segments, seed=seed, maxIter=30, tol=0.01, solver="row").fit, points) for seed in seeds]
     model = min(concurrently(users.sparkSession, *runs), key=lambda fitted: fitted.summary.trainingCost)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     number = F.lit([sorted(centres).index(centre) for centre in centres])[F.col("prediction")]

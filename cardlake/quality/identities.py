@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.functions import match_form
+from cardlake.functions import card_token, match_form
 from cardlake.operators.graph import connected_components, star_edges
 from cardlake.operators.joins import lookup
 from cardlake.operators.similarity import near_texts
@@ -18,27 +20,23 @@ def similar_users(users: DataFrame) -> DataFrame:
     """Pairs of users with the same birth month and postal area whose names are at most two edits apart."""
     block = F.struct("birth_year", "birth_month", F.substring("zipcode", 1, ZIPCODE_DIGITS).alias("area"))
     comparable = F.isnotnull("birth_year") & F.isnotnull("birth_month") & (F.length("zipcode") >= ZIPCODE_DIGITS)
-    people = users.where(comparable).select(
-        "user_id", block.alias("block"), match_form(F.col("person_name")).alias("name")
-    )
-    people = people.where(F.col("name") != "")
+    name = match_form(F.col("person_name"))
+    people = users.where(comparable & (name != "")).select("user_id", block.alias("block"), name.alias("name"))
 
     # Most users are alone in their block and need no signatures.
     shared_blocks = people.groupBy("block").count().where(F.col("count") > 1).select("block")
     people = materialize(lookup(people, shared_blocks, ["block"], "left_semi"), "people")
 
-    namesakes = people.groupBy("block", "name").count().where(F.col("count") > 1)
-    name_pairs = near_texts(people, ["block"], "name").unionByName(
-        namesakes.select(
-            "block", F.col("name").alias("text_a"), F.col("name").alias("text_b"), F.lit(0).alias("distance")
-        )
-    )
-    pairs = name_pairs.join(people.toDF("a", "block", "text_a"), ["block", "text_a"]).join(
-        people.toDF("b", "block", "text_b"), ["block", "text_b"]
-    )
-    return pairs.where((F.col("distance") > 0) | (F.col("a") < F.col("b"))).select(
-        F.least("a", "b").alias("user_id_a"), F.greatest("a", "b").alias("user_id_b"), "distance"
+    repeated = people.groupBy("block", "name").count().where(F.col("count") > 1)
+    namesakes = repeated.select("block", "name", "name", F.lit(0)).toDF("block", "text_a", "text_b", "distance")
+    pairs = (
+        near_texts(people, ["block"], "name")
+        .unionByName(namesakes)
+        .join(people.toDF("a", "block", "text_a"), ["block", "text_a"])
+        .join(people.toDF("b", "block", "text_b"), ["block", "text_b"])
+        .where((F.col("distance") > 0) | (F.col("a") < F.col("b")))
     )
+    return pairs.select(F.least("a", "b").alias("user_id_a"), F.greatest("a", "b").alias("user_id_b"), "distance")
 
 
 def _trait(kind: str, text: Column, detail: Column) -> Column:
@@ -58,17 +56,16 @@ def link_users(users: DataFrame, cards: DataFrame) -> DataFrame:
         _trait("address", match_form(F.col("address_line1")), F.col("zipcode")),
     )
     users = materialize(users.select("user_id", own_traits.alias("traits")), "users")
-    numbers = cards.where(F.length("card_number") >= CARD_NUMBER_LENGTHS[0]).select(
-        "user_id", _trait("card", F.col("card_number"), F.lit("number")).alias("trait")
-    )
+    # Traits are stored in the work folder, so a card number goes there as a token whose secret is thrown away.
+    token = card_token(F.col("card_number"), secrets.token_bytes())
+    numbered = cards.where(F.length("card_number") >= CARD_NUMBER_LENGTHS[0])
+    held = numbered.select("user_id", _trait("card", token, F.lit("token")).alias("trait"))
     traits = users.select("user_id", F.explode("traits").alias("trait")).where(F.isnotnull("trait"))
-    traits = traits.unionByName(lookup(numbers, users.select("user_id"), ["user_id"], "left_semi"))
+    traits = traits.unionByName(lookup(held, users.select("user_id"), ["user_id"], "left_semi"))
 
-    members = connected_components(star_edges(materialize(traits, "traits"), "user_id", "trait")).toDF(
-        "user_id", "group_id"
-    )
+    edges = star_edges(materialize(traits, "traits"), "user_id", "trait")
+    members = connected_components(edges).toDF("user_id", "group_id")
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    grouped = users.join(members, "user_id", "left").select(
-        "user_id", F.coalesce("group_id", "user_id").alias("group_id")
-    )
+    grouped = users.select("user_id").join(members, "user_id", "left")
+    grouped = grouped.withColumn("group_id", F.coalesce("group_id", "user_id"))
     return lookup(grouped, sizes, ["group_id"]).fillna(1, "group_size")

@@ -28,9 +28,10 @@ def amount_outliers(transactions: DataFrame, spread: int = 3) -> DataFrame:
 
 def arrival_lags(transactions: DataFrame, on_time_days: int = 7) -> DataFrame:
     """Per batch: how many rows are dated in the future, on time or late, and how far back the batch reaches."""
-    per_lag = transactions.groupBy(
-        "ingest_date", F.datediff("ingest_date", F.col("transaction_datetime").cast("date")).alias("lag")
-    ).agg(F.count("*").alias("rows"), F.sum("amount").alias("amount"))
+    days_behind = F.datediff("ingest_date", F.col("transaction_datetime").cast("date"))
+    per_lag = transactions.groupBy("ingest_date", days_behind.alias("lag")).agg(
+        F.count("*").alias("rows"), F.sum("amount").alias("amount")
+    )
     lag = F.col("lag")
     late = lag > on_time_days
     kinds = {"future_rows": lag < 0, "on_time_rows": lag.between(0, on_time_days), "late_rows": late}

@@ -56,9 +56,8 @@ def replace_dates(rows: DataFrame, folder: str, column: str, dates: Sequence[str
     if len(dates) == 1:
         return {dates[0]: replace_folder(rows.drop(column), dated(folder, column, dates[0]))}
     observation = Observation()
-    replace_partitions(
-        rows.observe(observation, *[F.count_if(F.col(column) == d).alias(d) for d in dates]), folder, [column]
-    )
+    per_date = [F.count_if(F.col(column) == day).alias(day) for day in dates]
+    replace_partitions(rows.observe(observation, *per_date), folder, [column])
     counts = observation.get
     empty_dates(rows.sparkSession, folder, column, [d for d in dates if not counts[d]], rows.drop(column).schema)
     return counts

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardlake.functions.numbers import money_total
+from cardlake.functions.text import NO_ERROR
 from cardlake.functions.times import month_label
 from cardlake.inputs import LINEAGE
 from cardlake.operators.dedup import latest_per_key
@@ -123,7 +124,7 @@ class HourlyTotalsStream(TransactionsJob):
             F.count("*").alias("transaction_count"),
             money_total(F.col("amount")).alias("net_amount"),
             F.count_if("is_fraud").alias("fraud_count"),
-            F.count_if(F.col("errors") != "NONE").alias("error_count"),
+            F.count_if(F.col("errors") != NO_ERROR).alias("error_count"),
         )
 
     def store(self, increment: DataFrame, number: int) -> None:

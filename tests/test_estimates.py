@@ -17,6 +17,7 @@ from cardlake.models import anomalies, fraud, rule_mining
 from cardlake.models import queries as models
 from cardlake.models.users import segment_users
 from cardlake.operators.rules import tag_violations
+from cardlake.plans import USERS
 from cardlake.quality import queries as quality
 from cardlake.quality import sketches
 from cardlake.session import local_frame
@@ -209,3 +210,10 @@ def test_suggestions_find_real_dependencies_and_leave_out_dirt(spark, large_dir)
 def test_segments_do_not_depend_on_how_the_users_are_stored(spark, supplied_dir):
     users = accepted_users(spark, supplied_dir)
     assert_same_rows(segment_users(users.repartition(7)).collect(), segment_users(users).collect())
+
+
+@pytest.mark.parametrize(("ages", "segments"), [([30], [0]), ([30, 30, 30], [0, 0, 0]), ([40, 30], [1, 0])])
+def test_fewer_distinct_users_than_segments(spark, ages, segments):
+    schema = "user_id long, person string, current_age int, fico_score int, yearly_income_person int, total_debt int"
+    users = USERS.accepted(local_frame(spark, [(i, "Ada", age, 700, 100, 5) for i, age in enumerate(ages)], schema))
+    assert [row.segment for row in segment_users(users).orderBy("user_id").collect()] == segments
