@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cardlake.operators.joins import lookup
-from cardlake.storage import materialize
+from cardlake.storage import WorkTables
 
 
 def star_edges(memberships: DataFrame, node: str, group: str) -> DataFrame:
@@ -46,13 +46,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with the smallest of its ``component``, which is itself left out. Edges need ``high`` > ``low``."""
-    edges = materialize(edges.select("high", "low").distinct(), "edges")
-    quiet_steps = 0
-    for step in cycle((_large_star, _small_star)):
-        observation = Observation()
-        stepped = step(edges).groupBy("high", "low").agg(F.max("moved").alias("moved"))
-        edges = materialize(stepped.observe(observation, F.count_if("moved").alias("moves")).drop("moved"), "edges")
-        quiet_steps = 0 if observation.get["moves"] else quiet_steps + 1
-        if quiet_steps == 2:
-            break
-    return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    with WorkTables(edges.sparkSession, "components") as work:
+        edges = work.table(edges.select("high", "low").distinct())
+        quiet_steps = 0
+        for step in cycle((_large_star, _small_star)):
+            observation = Observation()
+            stepped = step(edges).groupBy("high", "low").agg(F.max("moved").alias("moved"))
+            edges = work.table(stepped.observe(observation, F.count_if("moved").alias("moves")).drop("moved"))
+            quiet_steps = 0 if observation.get["moves"] else quiet_steps + 1
+            if quiet_steps == 2:
+                return work.result(edges.select(F.col("high").alias("node"), F.col("low").alias("component")))

@@ -9,7 +9,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardlake.session import setting
+
 WORK_FOLDER_SETTING = "spark.checkpoint.dir"
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -42,17 +45,20 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]
     return [name.removeprefix(prefix) for name in list_names(spark, folder) if name.startswith(prefix)]
 
 
-def write_document(spark: SparkSession, path: str, document: dict[str, Any] | None, replace: bool = True) -> None:
-    """Store one JSON object on one line. ``None`` leaves the file blank, which reads back as absent."""
+def write_bytes(spark: SparkSession, path: str, content: bytes, replace: bool = True) -> None:
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, replace)
     try:
-        if document is not None:
-            stream.write(json.dumps(document).encode() + b"\n")
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_document(spark: SparkSession, path: str, document: dict[str, Any] | None, replace: bool = True) -> None:
+    """Store one JSON object on one line. ``None`` leaves the file blank, which reads back as absent."""
+    write_bytes(spark, path, b"" if document is None else json.dumps(document).encode() + b"\n", replace)
+
+
 def read_document(spark: SparkSession, path: str) -> dict[str, Any] | None:
     """The object stored by :func:`write_document`, or ``None`` if it is absent, blank or was cut short by a stop."""
     file_system, location = _locate(spark, path)
@@ -121,3 +127,37 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     folder = work_folder(df.sparkSession, label)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+class WorkTables:
+    """The intermediate tables of one job. They lie in a fresh folder, which is removed when the block ends.
+
+    Each table outlives any executor, so the shuffle files that went into it are dropped as soon as it is written.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self._label = label
+        self._folder = work_folder(spark, label)
+        self._tables = 0
+
+    def __enter__(self) -> WorkTables:
+        return self
+
+    def __exit__(self, *_) -> None:
+        file_system, location = _locate(self.spark, self._folder)
+        file_system.delete(location, True)
+
+    def _write(self, df: DataFrame, folder: str) -> DataFrame:
+        with setting(self.spark, _DROP_SHUFFLE_FILES, "true"):
+            df.write.parquet(folder, compression="zstd")
+        return self.spark.read.schema(df.schema).parquet(folder)
+
+    def table(self, df: DataFrame) -> DataFrame:
+        """``df`` as a table that can be read until the block ends."""
+        self._tables += 1
+        return self._write(df, f"{self._folder}/{self._tables}")
+
+    def result(self, df: DataFrame) -> DataFrame:
+        """``df`` as a table that stays, for what the job returns."""
+        return self._write(df, work_folder(self.spark, self._label))
