@@ -74,6 +74,12 @@ def list_array(flat: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), flat)
 
 
+def concatenated(lists: pa.Array, offsets: np.ndarray) -> pa.Array:
+    """One list for each group of consecutive lists that ``offsets`` marks."""
+    inner = lists.offsets.to_numpy()
+    return list_array(lists.flatten(), inner[offsets] - inner[0])
+
+
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 

@@ -56,8 +56,9 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda element: use(element))[0]
 
 
-def chunk_bounds(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
-    """Consecutive row ranges that hold about ``size`` elements each. A longer row is never cut."""
+def _chunks(values: pa.Array, size: int) -> Iterator[tuple[int, int]]:
+    """Consecutive row ranges that hold about ``size`` bytes each. A longer row is never cut."""
+    offsets = 8 * values.offsets.to_numpy().astype(np.int64) if pa.types.is_list(values.type) else bytes_of(values)[1]
     firsts = run_starts((offsets[:-1] + np.arange(len(offsets) - 1)) // size).tolist()
     return zip(firsts, [*firsts[1:], len(offsets) - 1], strict=False)
 
@@ -65,9 +66,9 @@ def chunk_bounds(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
 def over_chunks(
     start: Callable[[], Callable[..., dict]], schema: str, *columns: Column | str, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:
-    """A struct computed in Python from ``columns``, of which the first is text or binary.
+    """A struct computed in Python from ``columns``, of which the first is text, binary or a list of numbers.
 
-    Each task calls ``start`` once. The function that it returns gets Arrow arrays with about ``chunk_bytes`` of text,
+    Each task calls ``start`` once. The function that it returns gets Arrow arrays with about ``chunk_bytes`` of that,
     which bounds its memory whatever the size of Spark's batches, and returns one array for each field.
     """
     struct = StructType.fromDDL(schema)
@@ -77,7 +78,7 @@ def over_chunks(
         kernel = start()
         for batch in batches:
             arrays = batch if isinstance(batch, tuple) else (batch,)
-            for first, end in chunk_bounds(bytes_of(arrays[0])[1], chunk_bytes):
+            for first, end in _chunks(arrays[0], chunk_bytes):
                 yield struct_array(**kernel(*(array[first:end] for array in arrays))).cast(arrow_type)
 
     # Spark would otherwise evaluate the function again for a filter on its result.

@@ -2,19 +2,71 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardlake.llm import bpe, packing, pii, secret_scan
 from cardlake.llm.de_bruijn import remove_repeated_passages
+from cardlake.llm.language import fit_language_model, identify_language, is_held_out
 from cardlake.llm.minhash import MinHash, near_duplicates
+from cardlake.llm.projection_forest import nearest_neighbours
 from cardlake.llm.run_length_index import remove_repeated_bytes
+from cardlake.llm.subspace_join import near_duplicate_vectors
+from cardlake.llm.vocabulary import Vocabulary
 from cardlake.sources.scans import scan_table
+from cardlake.storage import work_folder
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def _of_kinds(*kinds: str) -> Column:
+    return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+
+def _span_report(found: DataFrame, kinds: Iterable[str], base: Column, spans: Column) -> DataFrame:
+    counts = (F.size(_of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds)
+    return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(spans).alias("spans"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of vectors linked by a cosine of 0.95."""
+    return near_duplicate_vectors(scan_table(spark, data_dir, "embeddings"), threshold=0.95)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 4,096 tokens."""
+    docs = _texts(spark, data_dir)
+    pieces = packing.cut_pieces(docs, Vocabulary()).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack(pieces, docs.count())
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The protected entities of each document, kind by kind, and the terms that disclose one."""
+    base = F.concat(*map(_of_kinds, pii.ENTITY_PATTERNS))
+    return _span_report(pii.sanitize(_texts(spark, data_dir)), pii.ENTITY_PATTERNS, base, F.concat(base, _of_kinds(pii.TERM)))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets of each document, from a first run with a new ledger."""
+    kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+    found = secret_scan.scan_secrets(_texts(spark, data_dir), work_folder(spark, "ledger"))
+    return _span_report(found, kinds, _of_kinds(*kinds), F.col("spans"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    embeddings = scan_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings.where(F.col("vec_id") % 50 == 0), embeddings, k=5)
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 400-byte strings that occur twice."""
     return remove_repeated_bytes(_texts(spark, data_dir), window=400).select(
@@ -26,6 +78,22 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, by a model that has not seen those marked ``held_out``."""
+    docs = scan_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", is_held_out(F.col("doc_id")))
+    model = fit_language_model(docs.where(~F.col("held_out")))
+    return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids of each document, and the text that they decode to."""
+    docs, vocabulary = _texts(spark, data_dir), Vocabulary()
+    encoded = bpe.encode(docs, vocabulary, bpe.build_lexicon(docs, vocabulary), round_trip=True)
+    digests = (F.sha2(column, 256).alias(f"{column}_sha256") for column in ("ids", "decoded"))
+    return encoded.select("doc_id", "n_tokens", *digests)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 20-word windows that occurred before."""
     single_spaced = F.trim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
