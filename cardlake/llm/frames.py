@@ -44,11 +44,16 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
 
 
+def beside_texts(notes: DataFrame) -> DataFrame:
+    """Mark a table with a row per document for a hash join, so that joining it never sorts the texts."""
+    return notes.hint("shuffle_hash")
+
+
 def attach(docs: DataFrame, notes: DataFrame) -> tuple[DataFrame, Column]:
     """Left-join a table with one row per ``doc_id``. Its other columns come as one struct, under a free name."""
     name = free_name(docs, "_notes")
     packed = notes.select("doc_id", F.struct(*(column for column in notes.columns if column != "doc_id")).alias(name))
-    return docs.join(packed, "doc_id", "left"), F.col(name)
+    return docs.join(beside_texts(packed), "doc_id", "left"), F.col(name)
 
 
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -107,12 +112,17 @@ def over_groups(
     kernel: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]],
     schema: str,
     order: Sequence[Column | str] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
-    """Hand each task's groups to ``kernel`` one by one. The keys are whole numbers and the groups of bounded size."""
+    """Hand each task's groups to ``kernel`` one by one. The keys are whole numbers and the groups of bounded size.
+
+    ``tasks`` is for kernels that cost far more than Spark can tell from the size of their input.
+    """
     arrow_schema = pa.schema(to_arrow_type(StructType.fromDDL(schema)))
 
     def compute(batches):
         for columns in kernel(_groups(batches, keys)):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
 
-    return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(compute, schema)
+    dealt = df.repartition(tasks, *keys) if tasks else df.repartition(*keys)
+    return dealt.sortWithinPartitions(*keys, *order).mapInArrow(compute, schema)

@@ -25,6 +25,7 @@ from cardlake.storage import WorkTables
 
 WINDOW_BYTES = 400
 INDEX_BYTES = 2**19
+_INDEXES_PER_TASK = 8
 _FINGERPRINT = np.dtype([("high", "<u8"), ("low", "<u8"), ("doc_id", "<i8"), ("start", "<i4")])
 _SPAN = "doc_id long, start long, end long"
 
@@ -145,22 +146,24 @@ def _match_across_parts(buckets: Iterator[pa.RecordBatch], window: int) -> Itera
         yield {"doc_id": doc_ids[opens], "start": starts[opens], "end": starts[np.roll(opens, -1)] + window}
 
 
-def _deal_into_shards(distinct: DataFrame, index_bytes: int) -> DataFrame:
+def _deal_into_shards(distinct: DataFrame, index_bytes: int, work: WorkTables) -> tuple[DataFrame, int]:
     """Give each segment a ``group`` and a ``part`` of it. Small homes share a group; a large one has many ``parts``.
 
-    A home whose segments all have copies is settled already and needs no index.
+    A home whose segments all have copies is settled already and needs no index. Also returns how many indexes
+    the text would fill.
     """
     size = F.sum(F.col("end") - F.col("start")).alias("size")
-    homes = distinct.groupBy("home").agg(size, F.min("copies").alias("fewest")).where(F.col("fewest") == 1)
+    homes = work.table(distinct.groupBy("home").agg(size, F.min("copies").alias("fewest")).where(F.col("fewest") == 1))
     small = F.col("size") <= index_bytes // 4
-    shared_groups = 1 + (homes.where(small).agg(F.sum("size")).first()[0] or 0) * 2 // index_bytes
+    small_bytes, all_bytes = homes.agg(F.sum(F.when(small, F.col("size"))), F.sum("size")).fillna(0).first()
+    shared_groups = 1 + 2 * small_bytes // index_bytes
     placed = homes.select(
         "home",
         F.when(small, F.pmod(F.xxhash64("home"), shared_groups)).otherwise(F.xxhash64("home")).alias("group"),
         F.ceil(F.col("size") / index_bytes).alias("parts"),
     )
     dealt = lookup(distinct, placed, ["home"], "inner")
-    return dealt.withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), "parts"))
+    return dealt.withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), "parts")), all_bytes // index_bytes
 
 
 def _cut_bytes(texts: pa.Array, spans: pa.Array) -> dict:
@@ -185,9 +188,11 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES, index_byt
         texts = docs.select("doc_id", "text")
         candidates = segments.candidate_segments(texts, segments.byte_units, window, work, homes=True)
         distinct = work.table(segments.distinct_segments(candidates))
-        shards = _deal_into_shards(distinct, index_bytes)
+        shards, indexes = _deal_into_shards(distinct, index_bytes, work)
+        tasks = max(indexes // _INDEXES_PER_TASK, docs.sparkSession.sparkContext.defaultParallelism)
         schema = f"{_SPAN}, group long, bucket long, fingerprints binary"
-        found = work.table(over_groups(shards, ["group", "part"], lambda each: _index_shards(each, window), schema))
+        indexed = over_groups(shards, ["group", "part"], lambda each: _index_shards(each, window), schema, tasks=tasks)
+        found = work.table(indexed)
 
         within = found.where(F.col("doc_id").isNotNull())
         passed_on = found.where(F.col("group").isNotNull()).select("group", "bucket", "fingerprints")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cardlake.llm import arrays
 from cardlake.llm.arrays import Words
-from cardlake.llm.frames import attach, over_chunks, with_fields
+from cardlake.llm.frames import attach, beside_texts, over_chunks, with_fields
 from cardlake.operators.joins import lookup
 from cardlake.storage import WorkTables
 
@@ -121,7 +121,8 @@ def candidate_segments(docs: DataFrame, units: Units, window: int, work: WorkTab
 
         schema = "segments array<struct<start: long, end: long, home: long, content: binary>>"
         quoted = over_chunks(lambda: lambda texts, runs: _segments(texts, runs, units, window), schema, "text", "runs")
-        return work.table(with_fields(docs.join(by_document, "doc_id"), quoted).select("doc_id", F.inline("segments")))
+        suspects = docs.join(beside_texts(by_document), "doc_id")
+        return work.table(with_fields(suspects, quoted).select("doc_id", F.inline("segments")))
 
 
 def distinct_segments(segments: DataFrame) -> DataFrame:
