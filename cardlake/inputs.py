@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.plans import CARDS, TRANSACTIONS, USERS
-from cardlake.sources.scans import scan_table, use_all_cores
+from cardlake.sources.scans import scan_table
 
 # The business date under which a whole folder of raw tables is standardized unless the caller names another.
 DEFAULT_ETL_DATE = "2025-10-15"
@@ -19,27 +19,21 @@ LINEAGE = ("src_row", "ingest_date")
 
 
 def raw_table(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
-    """The entity's raw table as a plain scan, for jobs that only count or sketch it."""
     return scan_table(spark, data_dir, RAW_TABLES[entity])
 
 
-def raw_entity(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
-    """The entity's raw table, for jobs that clean or write it."""
-    return use_all_cores(raw_table(spark, data_dir, entity))
-
-
-def deliveries(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table with one delivered file or archive per row."""
-    return use_all_cores(scan_table(spark, data_dir, table))
+def transaction_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The card of every raw transaction. Only two columns are read, which makes this the place to look for hot keys."""
+    return TRANSACTIONS.clean(raw_table(spark, data_dir, "transactions")).select(*CARDS.key)
 
 
 def accepted_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """With ``src_row`` and ``ingest_date``; repeats are kept."""
-    return TRANSACTIONS.accepted(raw_entity(spark, data_dir, "transactions"), keep=LINEAGE)
+    return TRANSACTIONS.accepted(raw_table(spark, data_dir, "transactions"), keep=LINEAGE)
 
 
 def accepted_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CARDS.accepted(raw_entity(spark, data_dir, "cards"))
+    return CARDS.accepted(raw_table(spark, data_dir, "cards"))
 
 
 def accepted_card_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,4 +42,4 @@ def accepted_card_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accepted_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return USERS.accepted(raw_entity(spark, data_dir, "users"))
+    return USERS.accepted(raw_table(spark, data_dir, "users"))

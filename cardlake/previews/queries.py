@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake import plans
-from cardlake.inputs import DEFAULT_ETL_DATE, raw_entity, raw_table
+from cardlake.inputs import DEFAULT_ETL_DATE, raw_table
 from cardlake.operators.rules import ERRORS
 from cardlake.plans import CARDS, ENTITIES, TRANSACTIONS, USERS, Entity
 from cardlake.plans.entity import RAW_PREFIX
@@ -139,19 +139,19 @@ def debt_to_income(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction, accepted or not, with the codes of the rules it breaks."""
-    return plans.check_transactions(raw_entity(spark, data_dir, "transactions")).select(
+    return plans.check_transactions(raw_table(spark, data_dir, "transactions")).select(
         "src_row", "user_id", "card_id", ERRORS
     )
 
 
 def check_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest record of every card, accepted or not, with the codes of the rules it breaks."""
-    return plans.check_cards(raw_entity(spark, data_dir, "cards")).select("src_row", "user_id", "card_id", ERRORS)
+    return plans.check_cards(raw_table(spark, data_dir, "cards")).select("src_row", "user_id", "card_id", ERRORS)
 
 
 def check_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record of every user, accepted or not, with the codes of the rules it breaks."""
-    return plans.check_users(raw_entity(spark, data_dir, "users")).select("src_row", "user_id", ERRORS)
+    return plans.check_users(raw_table(spark, data_dir, "users")).select("src_row", "user_id", ERRORS)
 
 
 def quality_summary(spark: SparkSession, data_dir: str, etl_date: str = DEFAULT_ETL_DATE) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.inputs import RAW_TABLES, accepted_cards, accepted_transactions, accepted_users, raw_entity, raw_table
+from cardlake.inputs import RAW_TABLES, accepted_cards, accepted_transactions, accepted_users, raw_table
 from cardlake.lake import Lake
 from cardlake.operators.rules import failure_counts
 from cardlake.plans import CARDS, ENTITIES, USERS, Entity
@@ -24,24 +24,24 @@ def _union(frames: Iterable[DataFrame]) -> DataFrame:
 def _per_entity(
     spark: SparkSession, data_dir: str, entities: Iterable[Entity], report: Callable[[DataFrame, Entity], DataFrame]
 ) -> DataFrame:
-    reports = ((entity.name, report(raw_entity(spark, data_dir, entity.name), entity)) for entity in entities)
+    reports = ((entity.name, report(raw_table(spark, data_dir, entity.name), entity)) for entity in entities)
     return _union(rows.select(F.lit(name).alias("entity"), "*") for name, rows in reports)
 
 
 def _outcomes(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    return integrity.key_outcomes(raw_entity(spark, data_dir, entity.name), entity)
+    return integrity.key_outcomes(raw_table(spark, data_dir, entity.name), entity)
 
 
 def flag_accepted_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted cards that break an advisory rule."""
     columns = (*CARDS.key, "expires_month", "expires_year", "cvv_len", "credit_limit_amount")
-    return rule_reports.advisory_warnings(raw_entity(spark, data_dir, "cards"), CARDS, columns)
+    return rule_reports.advisory_warnings(raw_table(spark, data_dir, "cards"), CARDS, columns)
 
 
 def flag_accepted_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted users that break an advisory rule."""
     columns = ("user_id", "age_current", "fico_score", "latitude", "longitude", "zipcode")
-    return rule_reports.advisory_warnings(raw_entity(spark, data_dir, "users"), USERS, columns)
+    return rule_reports.advisory_warnings(raw_table(spark, data_dir, "users"), USERS, columns)
 
 
 def rule_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,13 +58,13 @@ def dropped_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_sample(spark: SparkSession, data_dir: str, size: int = 20) -> DataFrame:
     """A repeatable sample of accepted and of rejected transactions from each batch."""
-    return rule_reports.review_sample(raw_entity(spark, data_dir, "transactions"), size)
+    return rule_reports.review_sample(raw_table(spark, data_dir, "transactions"), size)
 
 
 def batch_quality_gate(spark: SparkSession, data_dir: str, threshold: float = 0.05) -> DataFrame:
     """Publish the transaction batches whose reject rate is at most ``threshold``."""
     folder = Lake.scratch(spark, "gate").published("transactions")
-    return gate.publish_passing_batches(raw_entity(spark, data_dir, "transactions"), folder, threshold)
+    return gate.publish_passing_batches(raw_table(spark, data_dir, "transactions"), folder, threshold)
 
 
 def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def unmapped_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lossy_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted transactions whose amount or time may have been misread."""
-    return profiles.lossy_parses(raw_entity(spark, data_dir, "transactions"))
+    return profiles.lossy_parses(raw_table(spark, data_dir, "transactions"))
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,13 +13,14 @@ from cardlake.plans import CARDS, ENTITIES, TRANSACTIONS, USERS
 from cardlake.session import concurrently
 from cardlake.sinks.dated import read_partitioned
 from cardlake.sources.csv_files import csv_records
+from cardlake.sources.scans import scan_table
 from cardlake.standardize import outputs, replay, routes
 from cardlake.storage import materialize
 
 
 def _standardize(spark: SparkSession, data_dir: str, entity: str, etl_date: str) -> Lake:
     lake = Lake.scratch(spark, entity)
-    outputs.write_date(inputs.raw_entity(spark, data_dir, entity), ENTITIES[entity], lake, etl_date)
+    outputs.write_date(inputs.raw_table(spark, data_dir, entity), ENTITIES[entity], lake, etl_date)
     return lake
 
 
@@ -30,7 +31,7 @@ def _accepted(spark: SparkSession, data_dir: str, entity: str, etl_date: str) ->
 def _quarantine(spark: SparkSession, data_dir: str, entity: str, etl_date: str, *columns: str) -> DataFrame:
     lake = Lake.scratch(spark, entity)
     plan = ENTITIES[entity]
-    outputs.write_quarantine(plan.bad(plan.prepare(inputs.raw_entity(spark, data_dir, entity))), lake, entity, etl_date)
+    outputs.write_quarantine(plan.bad(plan.prepare(inputs.raw_table(spark, data_dir, entity))), lake, entity, etl_date)
     return spark.read.parquet(lake.quarantine(entity, etl_date)).select("src_row", *columns, ERRORS)
 
 
@@ -69,7 +70,7 @@ def quarantine_users(spark: SparkSession, data_dir: str, etl_date: str = DEFAULT
 
 def card_files_to_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the cards files through the raw zone to one snapshot per delivery day, and return all snapshots."""
-    lake, files = Lake.scratch(spark, "card-route"), inputs.deliveries(spark, data_dir, "card_files")
+    lake, files = Lake.scratch(spark, "card-route"), scan_table(spark, data_dir, "card_files")
     routes.card_file_route(files, lake)
     records = csv_records(files, CARDS.fields).withColumn("etl_date", F.col("ingest_date").cast("string"))
     return read_partitioned(spark, lake.accepted(CARDS.name), CARDS.project(CARDS.clean(records), ["etl_date"]).schema)
@@ -78,14 +79,14 @@ def card_files_to_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_files_to_standardized(spark: SparkSession, data_dir: str, etl_date: str = DEFAULT_ETL_DATE) -> DataFrame:
     """Take the users files through the raw zone and id assignment, and return the snapshot."""
     lake = Lake.scratch(spark, "user-route")
-    routes.user_file_route(inputs.deliveries(spark, data_dir, "user_files"), lake, etl_date)
+    routes.user_file_route(scan_table(spark, data_dir, "user_files"), lake, etl_date)
     return spark.read.parquet(lake.accepted(USERS.name, etl_date))
 
 
 def archives_to_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the archives all the way to standardized cards and users, and return each day's counts."""
     return routes.archive_route(
-        inputs.deliveries(spark, data_dir, "source_archives"), Lake.scratch(spark, "archive-route")
+        scan_table(spark, data_dir, "source_archives"), Lake.scratch(spark, "archive-route")
     )
 
 

@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 
 from cardlake.__main__ import main
-from cardlake.inputs import raw_entity
+from cardlake.inputs import raw_table
 from cardlake.standardize.outputs import Summary, read_summary
 from cardlake.streaming.cards import CardFilesStream
 
@@ -22,7 +22,7 @@ def test_a_day_from_deliveries_to_snapshots(spark, awkward_dir, lake, tmp_path):
     drop.mkdir()
     (drop / "cards.csv").write_text(CARDS_CSV)
     (drop / "users.json").write_text(USERS_JSON, encoding="utf-8")
-    raw_entity(spark, awkward_dir, "transactions").createOrReplaceTempView("warehouse_transactions")
+    raw_table(spark, awkward_dir, "transactions").createOrReplaceTempView("warehouse_transactions")
     for command in (
         ["extract", "--table", "warehouse_transactions", "--limit", "100"],
         ["land", "cards", str(drop)],

@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from cardlake.inputs import accepted_transactions, raw_entity
+from cardlake.inputs import accepted_transactions, raw_table
 from cardlake.operators.shape import SchemaError
 from cardlake.plans import CARDS, ENTITIES, TRANSACTIONS, USERS, check_cards, check_transactions, check_users
 from cardlake.session import local_frame
@@ -101,12 +101,12 @@ def test_advisory_rules_do_not_reject_a_user(spark):
 
 def test_sensitive_columns_can_be_left_out(spark, awkward_dir):
     discreet = replace(CARDS, columns=[name for name in CARDS.columns if name not in ("card_number", "cvv_digits")])
-    assert discreet.accepted(raw_entity(spark, awkward_dir, "cards")).columns == discreet.columns
+    assert discreet.accepted(raw_table(spark, awkward_dir, "cards")).columns == discreet.columns
 
 
 @pytest.mark.parametrize("name", ENTITIES)
 def test_results_depend_on_neither_settings_nor_partitioning(spark, awkward_dir, configured, name):
-    raw, entity = raw_entity(spark, awkward_dir, name), ENTITIES[name]
+    raw, entity = raw_table(spark, awkward_dir, name), ENTITIES[name]
     expected = entity.accepted(raw).collect()
     with configured({"spark.sql.ansi.enabled": "false", "spark.sql.session.timeZone": "Pacific/Apia"}):
         good, bad, summary = entity.standardize(raw.repartition(5), "2025-01-01")
@@ -131,11 +131,11 @@ def test_narrow_queries_prune_the_scan_and_parse_once(spark, awkward_dir, config
 
 @pytest.mark.parametrize("entity", [CARDS, USERS], ids=lambda entity: entity.name)
 def test_duplicates_are_dropped_before_the_one_shuffle(spark, awkward_dir, entity):
-    plan = physical_plan(entity.accepted(raw_entity(spark, awkward_dir, entity.name)))
+    plan = physical_plan(entity.accepted(raw_table(spark, awkward_dir, entity.name)))
     assert plan.count("Exchange") == 1 and "Partial" in plan.split("Exchange")[1] and "Python" not in plan
 
 
 def test_quarantined_rows_lead_back_to_the_raw_rows(spark, awkward_dir):
-    raw = raw_entity(spark, awkward_dir, "cards")
+    raw = raw_table(spark, awkward_dir, "cards")
     rejects = CARDS.standardize(raw, "2025-01-01").bad
     assert_same_rows(CARDS.as_delivered(rejects, ["src_row"]).collect(), raw.join(rejects, "src_row", "semi").collect())

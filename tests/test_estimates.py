@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cardlake.inputs import accepted_cards, accepted_transactions, accepted_users, raw_entity
+from cardlake.inputs import accepted_cards, accepted_transactions, accepted_users, raw_table
 from cardlake.models import anomalies, fraud, rule_mining
 from cardlake.models import queries as models
 from cardlake.models.users import segment_users
@@ -83,7 +83,7 @@ def test_heavy_keys_are_all_found_and_no_light_ones(spark, any_dir):
     found = quality.approx_heavy_keys(spark, any_dir).collect()
     for column in ("user_no", "merchant_name", "mcc"):
         exact = Counter(
-            value for (value,) in raw_entity(spark, any_dir, "transactions").select(column).dropna().collect()
+            value for (value,) in raw_table(spark, any_dir, "transactions").select(column).dropna().collect()
         )
         reported = {row.key_value: row for row in found if row.column_name == column}
         total = exact.total()

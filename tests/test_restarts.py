@@ -12,7 +12,7 @@ from cardlake.curation import cards as card_tables
 from cardlake.curation import queries as curation
 from cardlake.curation import transactions as transaction_tables
 from cardlake.curation.masking import publish_masked
-from cardlake.inputs import accepted_cards, accepted_transactions, raw_entity
+from cardlake.inputs import accepted_cards, accepted_transactions, raw_table
 from cardlake.plans import CARDS, ENTITIES, TRANSACTIONS
 from cardlake.quality.gate import publish_passing_batches
 from cardlake.sinks.dated import land_extract
@@ -40,7 +40,7 @@ def files_in(folder: str) -> dict[Path, int]:
 
 @pytest.fixture
 def raw(spark, awkward_dir):
-    return raw_entity(spark, awkward_dir, "transactions")
+    return raw_table(spark, awkward_dir, "transactions")
 
 
 def test_a_rerun_replaces_its_date_and_no_other(spark, raw, lake):
@@ -64,7 +64,7 @@ def test_a_rerun_replaces_its_date_and_no_other(spark, raw, lake):
 
 def test_a_small_batch_is_not_scattered_over_many_files(spark, awkward_dir, lake, configured):
     with configured({"spark.sql.shuffle.partitions": "200"}):
-        outputs.write_date(raw_entity(spark, awkward_dir, "cards"), CARDS, lake, DAY)
+        outputs.write_date(raw_table(spark, awkward_dir, "cards"), CARDS, lake, DAY)
     assert len(list(Path(lake.accepted("cards", DAY)).glob("part-*"))) == 1
 
 
@@ -77,7 +77,7 @@ def test_a_stopped_rerun_leaves_no_summary(spark, raw, lake, monkeypatch):
 
 
 def test_a_restarted_day_redoes_only_what_is_unfinished(spark, awkward_dir, lake):
-    inputs = {name: raw_entity(spark, awkward_dir, name) for name in ENTITIES}
+    inputs = {name: raw_table(spark, awkward_dir, name) for name in ENTITIES}
     jobs.run_daily(spark, ["transactions"], DAY, lake, inputs)
     finished = files_in(lake.accepted("transactions"))
     outputs.write_snapshot(CARDS.accepted(inputs["cards"]), lake, "cards", DAY)

@@ -282,19 +282,3 @@ def test_large_landings_are_read_by_many_tasks_and_keep_their_order(spark, lake)
     assert landing.read_landed(spark, lake, "users").select(F.spark_partition_id()).distinct().count() > 1
     assert user_ids.key_landed_files(spark, lake, [DAY], DAY) == 20
     assert all(row.user_id == row.person for row in user_ids.read_keyed_feed(spark, lake, DAY).collect())
-
-
-def test_fields_beyond_the_column_limit_are_kept_together(spark, monkeypatch):
-    monkeypatch.setattr(loads, "MOST_DETECTED_COLUMNS", 1)
-    flat = loads.flatten_records(delivered(spark, '{"z": 1, "a": "rare"}\n{"z": 2}'), {"known": ("known", "string")})
-    rare = '[{"path":"a","json_type":"string","value":"rare"}]'
-    assert_same_rows(flat.select("z", "other_fields").collect(), [(1, rare), (2, "[]")])
-
-
-def test_only_a_mid_sized_scan_is_dealt_out_and_its_filters_still_reach_the_file(spark, data_root):
-    small, mid_sized = (scans.scan_table(spark, str(data_root / sf), "raw_transactions") for sf in ("sf0.001", "sf0.1"))
-    large = spark.range(10**12)
-    assert scans.use_all_cores(small) is small and scans.use_all_cores(large) is large
-    dealt = scans.use_all_cores(mid_sized)
-    assert dealt.exceptAll(mid_sized).isEmpty() and dealt.count() == mid_sized.count()
-    assert "EqualTo(mcc,1)" in dealt.where("mcc = 1")._jdf.queryExecution().executedPlan().toString()

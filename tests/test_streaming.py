@@ -14,7 +14,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from cardlake.inputs import accepted_transactions, raw_entity
+from cardlake.inputs import accepted_transactions, raw_table
 from cardlake.plans import CARDS, TRANSACTIONS
 from cardlake.plans.transactions import IDENTITY
 from cardlake.sources.scans import scan_table
@@ -66,7 +66,7 @@ def test_standardizing(spark, stream, accepted, awkward_dir, lake):
     job = stream(StandardizeStream, "raw_transactions")
     assert_same_rows(job.result().collect(), accepted)
     rejects = (
-        TRANSACTIONS.bad(TRANSACTIONS.clean(raw_entity(spark, awkward_dir, "transactions")))
+        TRANSACTIONS.bad(TRANSACTIONS.clean(raw_table(spark, awkward_dir, "transactions")))
         .select("src_row", "ingest_date", "dq_errors")
         .collect()
     )
