@@ -44,8 +44,9 @@ def parse_key(text: Column) -> Column:
 
 
 def plain_decimal(number: Column) -> Column:
-    """A number as text without exponent or trailing zeros: 1.2E7 is ``12000000``. Null beyond 20 whole digits."""
-    return F.regexp_replace(number.try_cast("decimal(38,18)").try_cast("string"), r"\.?0*\z", "")
+    """A number as text without exponent or trailing zeros: 1.2E7 is ``12000000``. Null if it is not finite."""
+    written = F.regexp_replace(number.try_cast("decimal(38,18)").try_cast("string"), r"\.?0*\z", "")
+    return F.coalesce(written, whole_part(number.try_cast("double")))
 
 
 def whole_part(number: Column) -> Column:

@@ -9,8 +9,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardlake.operators.shape import SchemaError
 from cardlake.plans import cards, users
 from cardlake.sources.csv_files import csv_records
+from cardlake.sources.files import bare_files
 from cardlake.sources.json_files import json_records
 from cardlake.sources.warehouse import Warehouse, load_table
 from cardlake.storage import materialize
@@ -21,10 +23,8 @@ NAMESPACE = "banking_data"
 CARDS_TABLE = "credit_cards"
 USERS_TABLE = "users"
 
-# A feed that uses values as keys has more fields than a table can have columns. The commonest get a column each,
-# and the rest are kept together as JSON.
-MOST_DETECTED_COLUMNS = 1000
-OVERFLOW_COLUMN = "other_fields"
+# A feed that uses values as keys has more fields than a table can have columns. Loading it fails.
+MOST_COLUMNS = 10_000
 
 # The columns that the users table always has, by field path. Every other field gets a column of a detected type.
 USER_COLUMNS = {f.header.lower(): (f.name, f.type) for f in users.FEED_FIELDS} | {
@@ -52,29 +52,31 @@ def _load(rows: DataFrame, target: Warehouse, namespace: str, table: str) -> int
 
 def load_cards(files: DataFrame, target: Warehouse, namespace: str = NAMESPACE, table: str = CARDS_TABLE) -> int:
     """Replace the cards table with every record of the CSV ``files``. Returns the table's row count."""
-    records = csv_records(files.select("file_id", "content"), cards.FIELDS)
+    records = csv_records(bare_files(files), cards.FIELDS)
     return _load(records.select("file_id", "record_no", *[f.name for f in cards.FIELDS]), target, namespace, table)
 
 
 def detect_columns(
-    records: DataFrame, declared: Mapping[str, tuple[str, str]]
-) -> tuple[dict[str, tuple[str, str]], bool]:
-    """Column name and type by field path, ``declared`` first, and whether some fields were left without a column."""
+    records: DataFrame, declared: Mapping[str, tuple[str, str]], most_columns: int = MOST_COLUMNS
+) -> dict[str, tuple[str, str]]:
+    """Column name and type by field path, ``declared`` first."""
     fields = records.select(F.inline("fields")).where(~F.col("path").isin(*declared))
     too_wide = (F.col("json_type") == "integer") & F.col("value").try_cast("long").isNull()
     json_type = F.when(too_wide, "string").when(F.col("json_type") != "null", F.col("json_type"))
-    census = fields.groupBy("path").agg(F.collect_set(json_type).alias("types"), F.count("*").alias("records"))
-    found = census.orderBy(F.desc("records"), "path").take(MOST_DETECTED_COLUMNS + 1)
+    census = fields.groupBy("path").agg(F.collect_set(json_type).alias("types"))
+    found = census.take(most_columns + 1)
+    if len(declared) + len(found) > most_columns:
+        raise SchemaError(f"The feed has more than {most_columns} different fields; it may be using values as keys.")
 
     columns = dict(declared)
-    taken = {"file_id", "record_no", OVERFLOW_COLUMN, *(name for name, _ in declared.values())}
-    for path, json_types, _ in sorted(found[:MOST_DETECTED_COLUMNS]):
+    taken = {"file_id", "record_no", *(name for name, _ in declared.values())}
+    for path, json_types in sorted(found):
         name = re.sub(r"[^a-z0-9]+", "_", path).strip("_") or "field"
         while name in taken:
             name += "_"
         taken.add(name)
         columns[path] = (name, _DETECTED_TYPES.get(frozenset(json_types), "string"))
-    return columns, len(found) > MOST_DETECTED_COLUMNS
+    return columns
 
 
 def _typed(field: Column, column_type: str) -> Column:
@@ -85,11 +87,13 @@ def _typed(field: Column, column_type: str) -> Column:
     return field["value"].try_cast(column_type)
 
 
-def flatten_records(files: DataFrame, declared: Mapping[str, tuple[str, str]]) -> DataFrame:
+def flatten_records(
+    files: DataFrame, declared: Mapping[str, tuple[str, str]], most_columns: int = MOST_COLUMNS
+) -> DataFrame:
     """One row per sound record of the JSON ``files``, with one column per field at any depth. Arrays stay whole."""
-    parsed = json_records(files.select("file_id", "content"), with_fields=True).where(~F.col("corrupt"))
+    parsed = json_records(bare_files(files), with_fields=True).where(~F.col("corrupt"))
     records = materialize(parsed.select("file_id", "record_no", "fields"), "json-records")
-    columns, overflows = detect_columns(records, declared)
+    columns = detect_columns(records, declared, most_columns)
 
     def field_at(path: Column) -> Column:
         return F.get("fields", F.array_position("paths", path).cast("int") - 1)
@@ -97,9 +101,6 @@ def flatten_records(files: DataFrame, declared: Mapping[str, tuple[str, str]]) -
     aligned = records.withColumn("paths", F.col("fields.path"))
     aligned = aligned.withColumn("by_column", F.transform(F.lit(list(columns)), field_at))
     values = [_typed(F.get("by_column", i), kind).alias(name) for i, (name, kind) in enumerate(columns.values())]
-    if overflows:
-        others = F.filter("fields", lambda field: ~field["path"].isin(*columns))
-        values.append(F.to_json(F.transform(others, lambda field: field.dropFields("items"))).alias(OVERFLOW_COLUMN))
     return aligned.select("file_id", "record_no", *values)
 
 

@@ -107,8 +107,9 @@ def assign_user_ids(spark: SparkSession, data_dir: str, ingest_date: str = DEFAU
     lake = Lake.scratch(spark, "user-ids")
     user_ids.assign_user_ids(scan_table(spark, data_dir, "user_files"), lake, ingest_date)
     feed = user_ids.read_keyed_feed(spark, lake, ingest_date)
-    corrupt = F.isnotnull(user_ids.CORRUPT_RECORD).alias("corrupt")
-    return feed.select(F.col("user_id").cast("long"), "file_id", "record_no", corrupt, "person", "zipcode")
+    corrupt = F.col(user_ids.CORRUPT).alias("corrupt")
+    user_id, record_no = F.col("user_id").cast("long"), F.col("record_no").cast("int")
+    return feed.select(user_id, "file_id", record_no, corrupt, "person", "zipcode")
 
 
 def load_cards_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

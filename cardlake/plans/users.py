@@ -30,6 +30,8 @@ FEED_FIELDS = (
     Field("num_credit_cards", "Num Credit Cards", "long"),
 )
 FIELDS = (Field("user_id", "user_id", "long", required=True), *FEED_FIELDS)
+# The fields of which only the digits count, so that a number's fraction must not reach their cleaners.
+WHOLE_NUMBER_FIELDS = (*(field.name for field in FIELDS if field.type == "long"), "retirement_age", "zipcode")
 
 # The standardized table, in output order.
 COLUMNS = (

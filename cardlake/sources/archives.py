@@ -1,71 +1,102 @@
-"""ZIP deliveries, unpacked in parallel across archives."""
+"""ZIP deliveries, unpacked in parallel across archives. Members are streamed, so they may be of any size."""
 
 from __future__ import annotations
 
+import hashlib
 import io
 import zipfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cardlake.sources.stores import Stores
+from cardlake.storage import qualified
+
 STAGED, INCOMPLETE, UNREADABLE = "staged", "incomplete", "unreadable"
 
-# A member becomes one value, which Spark limits to 2 GB. Decompression stops at the declared size.
-LARGEST_MEMBER_BYTES = 2**31 - 2**20
-_BATCH_BYTES = 32 * 2**20
+_MEMBER_COLUMNS = "entity string, status string, matches int, member_path string, size_bytes long, sha256 string, name string"
+
+
+class StoreFailure(Exception):
+    """The store could not be read. That says nothing about the archive, so the task fails and is tried again."""
+
+
+class _Watched:
+    """A stream whose own read errors can be told from those that damage causes in a decoder."""
+
+    def __init__(self, stream: BinaryIO):
+        self._stream = stream
 
-_MEMBER_COLUMNS = "entity string, status string, matches int, member_path string, content binary"
+    def __getattr__(self, name: str):
+        return getattr(self._stream, name)
 
+    def read(self, size: int = -1) -> bytes:
+        try:
+            return self._stream.read(size)
+        except OSError as error:
+            raise StoreFailure(str(error)) from error
 
-def _choose(archive: zipfile.ZipFile, wanted: str) -> tuple[int, str | None, bytes | None]:
-    """The number of members with the base name ``wanted``, and the name and bytes of the last."""
+
+def _inspect(archive: zipfile.ZipFile, wanted: str) -> tuple[zipfile.ZipInfo | None, dict]:
+    """The last member with the base name ``wanted``, read to its end to check it, and what there is to report."""
     base_names = ((entry, entry.filename.rpartition("/")[2]) for entry in archive.infolist())
     matches = [entry for entry, name in base_names if name.isascii() and name.lower() == wanted.lower()]
     if not matches:
-        return 0, None, None
-    if matches[-1].file_size > LARGEST_MEMBER_BYTES:
-        raise zipfile.LargeZipFile(matches[-1].filename)
-    return len(matches), matches[-1].filename, archive.read(matches[-1])
+        return None, {"matches": 0}
+    with archive.open(matches[-1]) as member:
+        digest, size = hashlib.file_digest(member, "sha256").hexdigest(), member.tell()
+    return matches[-1], {"matches": len(matches), "member_path": matches[-1].filename, "size_bytes": size, "sha256": digest}
 
 
-def _unpack(content: bytes, members: Mapping[str, str]) -> list[tuple]:
+def _unpack(stream: BinaryIO, members: Mapping[str, str], stage: Callable[[str, BinaryIO], str]) -> list[dict]:
+    """Nothing is staged until every chosen member has proved sound."""
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            found = {entity: _choose(archive, wanted) for entity, wanted in members.items()}
-    except MemoryError:
+        archive = zipfile.ZipFile(_Watched(stream))
+        found = {entity: _inspect(archive, wanted) for entity, wanted in members.items()}
+    except (MemoryError, StoreFailure):
         raise
     except Exception:
         # Damage surfaces as errors of zipfile, of each codec, of struct and of name decoding alike.
-        return [(entity, UNREADABLE, 0, None, None) for entity in members]
-    status = STAGED if all(matches for matches, _, _ in found.values()) else INCOMPLETE
-    return [(entity, status, *member) for entity, member in found.items()]
+        return [{"entity": entity, "status": UNREADABLE, "matches": 0} for entity in members]
+    if not all(entry for entry, _ in found.values()):
+        return [{"entity": entity, "status": INCOMPLETE, **report} for entity, (_, report) in found.items()]
+    return [
+        {"entity": entity, "status": STAGED, "name": stage(entity, archive.open(entry)), **report}
+        for entity, (entry, report) in found.items()
+    ]
 
 
-def scan_archives(archives: DataFrame, members: Mapping[str, str]) -> DataFrame:
+def scan_archives(archives: DataFrame, members: Mapping[str, str], staging: str) -> DataFrame:
     """One row per archive and wanted member; ``members`` maps an entity to the base name it wants.
 
-    Names match at any depth and in any ASCII case. ``matches`` counts the candidates, of which the last is chosen
-    and returned as ``member_path`` and ``content``. ``status`` is the archive's: unreadable if it or a chosen member
-    cannot be unpacked, incomplete if a member is absent, else staged. The other columns of ``archives`` pass through.
+    Names match at any depth and in any ASCII case. ``matches`` counts the candidates, of which the last is chosen and
+    described. ``status`` is the archive's: unreadable if it or a chosen member cannot be unpacked, incomplete if a member
+    is absent, else staged. The members of a staged archive are written to ``<staging>/<name>`` as the result is consumed.
+
+    An archive has an ``archive_id`` and its ``content`` or ``source``; its other columns pass through.
     """
-    members = dict(members)
-    member_types = [pa.string(), pa.string(), pa.int32(), pa.string(), pa.binary()]
-    member_schema = StructType.fromDDL(_MEMBER_COLUMNS)
-    member_names = member_schema.names
+    members, member_schema = dict(members), StructType.fromDDL(_MEMBER_COLUMNS)
+    stores, staging = Stores.of(archives.sparkSession), qualified(archives.sparkSession, staging)
+    payload, arrow_schema = "content" if "content" in archives.columns else "source", to_arrow_schema(member_schema)
+
+    def unpack_one(archive_id: int, value: pa.Scalar) -> list[dict]:
+        def stage(entity: str, member: BinaryIO) -> str:
+            name = f"{entity}/{archive_id}-{members[entity]}"
+            stores.put(f"{staging}/{name}", member)
+            return name
+
+        with io.BytesIO(value.as_py() or b"") if payload == "content" else stores.open(value.as_py()) as stream:
+            return _unpack(stream, members, stage)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            carried, owners, rows, size = batch.drop_columns("content"), [], [], 0
-            for index, content in enumerate(batch["content"]):
-                for row in _unpack(content.as_py() or b"", members):
-                    owners.append(index)
-                    rows.append(row)
-                    size += len(row[-1] or b"")
-                if size >= _BATCH_BYTES or index == batch.num_rows - 1:
-                    columns = [pa.array(values, kind) for values, kind in zip(zip(*rows), member_types)]
-                    yield pa.record_batch(carried.take(owners).columns + columns, carried.schema.names + member_names)
-                    owners, rows, size = [], [], 0
-
-    return archives.mapInArrow(unpack, StructType([*archives.drop("content").schema, *member_schema]))
+            rows = [row for found in map(unpack_one, batch["archive_id"].to_pylist(), batch[payload]) for row in found]
+            carried = batch.drop_columns(payload).take([index // len(members) for index in range(len(rows))])
+            reports = pa.RecordBatch.from_pylist(rows, arrow_schema)
+            yield pa.record_batch(carried.columns + reports.columns, carried.schema.names + reports.schema.names)
+
+    return archives.mapInArrow(unpack, StructType([*archives.drop(payload).schema, *member_schema]))

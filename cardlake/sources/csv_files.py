@@ -7,14 +7,17 @@ field may hold commas, doubled quotes and line breaks. Empty lines are skipped.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import codecs
+import re
+from collections.abc import Iterator, Sequence
+from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.numbers import parse_key
 from cardlake.plans.entity import MISSING_COLUMNS, Field
-from cardlake.sources.files import file_text
+from cardlake.sources.files import RECORDS_BEFORE, Piece, file_text, records_before
 
 RECORDS_PER_CHUNK = 2000
 
@@ -22,6 +25,28 @@ RECORDS_PER_CHUNK = 2000
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+# A whole line. An opening quote without its closing one matches nothing here, as the rest may not have been read yet.
+_CLOSED_FIELD = rf'(?:{_QUOTED}|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
+_LINE = re.compile(rf"({_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+)\r?\n".encode())
+
+
+def divide_csv(stream: BinaryIO, piece_bytes: int) -> Iterator[Piece]:
+    """Cut a file after whole records, also where fields hold line breaks. Each piece is read behind the header."""
+    held, start, records, header = b"", 0, 0, None
+    while block := stream.read(piece_bytes):
+        held += block
+        at, found = len(codecs.BOM_UTF8) if not start and held.startswith(codecs.BOM_UTF8) else 0, 0
+        while line := _LINE.match(held, at):
+            at = line.end()
+            if line[1] and header is None:
+                header, held, start, at = at, held[at:], at, 0
+            elif line[1]:
+                found += 1
+        if found:
+            yield Piece(start, at, records, header)
+            held, start, records = held[at:], start + at, records + found
+    if header is not None and (held or not records):
+        yield Piece(start, len(held), records, header)
 
 
 def split_fields(record: Column) -> Column:
@@ -68,7 +93,8 @@ def in_chunks(split: DataFrame) -> DataFrame:
         ),
     )
     carried = [name for name in split.columns if name != "records"]
-    return split.select(*carried, F.inline(chunks)).hint("rebalance", "file_id", "first_record_no")
+    pieces = [name for name in carried if name == RECORDS_BEFORE]
+    return split.select(*carried, F.inline(chunks)).hint("rebalance", "file_id", "first_record_no", *pieces)
 
 
 def explode_records(matched: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -79,13 +105,12 @@ def explode_records(matched: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """
     wanted = F.lit([field.header.lower() for field in fields])
     places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
-    carried = [name for name in matched.columns if name not in ("header", "records")]
-    records = (
-        in_chunks(matched.select(*carried, places.alias("places"), "records"))
-        .select(*carried, "places", "first_record_no", F.posexplode("records").alias("position", "record"))
-        .withColumns(
-            {"record_no": F.col("first_record_no") + F.col("position"), "values": split_fields(F.col("record"))}
-        )
+    carried = [name for name in matched.columns if name not in ("header", "records", RECORDS_BEFORE)]
+    before = F.coalesce(records_before(matched), F.lit(0)).alias(RECORDS_BEFORE)
+    chunks = in_chunks(matched.select(*carried, places.alias("places"), before, "records"))
+    record_no = F.col(RECORDS_BEFORE) + F.col("first_record_no") + F.col("position")
+    records = chunks.select("*", F.posexplode("records").alias("position", "record")).withColumns(
+        {"record_no": record_no, "values": split_fields(F.col("record"))}
     )
 
     def value(index: int, field: Field) -> Column:

@@ -1,121 +1,161 @@
-"""Whole files as rows, read and written by the executors.
+"""Delivered files as rows, copied and read by the executors.
 
-A set of delivered files is a DataFrame of ``file_id``, ``path``, ``ingest_date`` and ``content``. One file is one
-value, so it must fit in a task and stay under 2 GB; larger ones belong to :mod:`cardlake.sources.scans`.
+A set of delivered files is a DataFrame of ``file_id``, ``path``, ``ingest_date`` and either ``content`` or ``source``,
+the URI where the file lies. Copies from a source are streamed, and large files are read in pieces, so no file has to
+fit in memory.
 """
 
 from __future__ import annotations
 
-import uuid
+import io
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from fnmatch import fnmatchcase
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardlake.lake import Day, iso_day
-from cardlake.operators.numbering import sequential_id
-from cardlake.session import task_count
-from cardlake.storage import qualified
+from cardlake.session import local_frame, task_count
+from cardlake.sources.stores import Stores
+from cardlake.storage import materialize, qualified
 
 FILE_ORDER = ("ingest_date", "file_id")
+# In a piece of a file, the number of the file's records that come before it; null in a whole file.
+RECORDS_BEFORE = "records_before"
 
 # Object stores answer slowly but in parallel, so each task keeps several requests in flight.
 REQUESTS_PER_TASK = 8
-# The file contents that a task holds at a time, unless one file alone is larger.
-BYTES_PER_BATCH = 32 * 2**20
+# The file contents that a task holds at a time, and the size of the pieces of a larger file.
+PIECE_BYTES = 32 * 2**20
+# What cannot be divided becomes one value, which Spark limits to 2 GB.
+LARGEST_VALUE_BYTES = 2**31 - 2**20
 
 
-def _open(root: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """The Arrow file system for a Hadoop URI, and the path within it."""
-    if root.startswith("file:"):
-        return pyarrow.fs.LocalFileSystem(), "/" + root.removeprefix("file:").lstrip("/")
-    return pyarrow.fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
+class Piece(NamedTuple):
+    """Whole records of a file. They are read behind the file's first ``header_bytes``."""
 
+    start: int
+    length: int
+    records_before: int
+    header_bytes: int = 0
 
-def _put(file_system: pyarrow.fs.FileSystem, path: str, content: bytes) -> None:
-    """Write one file so that it appears whole or not at all, however often a task is tried."""
-    folder, _, name = path.rpartition("/")
-    publishes_on_close = file_system.type_name in ("s3", "gcs", "abfs")
-    draft = path if publishes_on_close else f"{folder}/.{name}.{uuid.uuid4().hex}"
-    if not publishes_on_close:
-        file_system.create_dir(folder)
-    with file_system.open_output_stream(draft, compression=None) as stream:
-        stream.write(content)
-    if not publishes_on_close:
-        file_system.move(draft, path)
 
+# Reads a file once and gives its pieces of about so many bytes; none if it has to stay whole.
+Divider = Callable[[BinaryIO, int], Iterator[Piece]]
 
-def _get(file_system: pyarrow.fs.FileSystem, path: str) -> bytes:
-    with file_system.open_input_stream(path, compression=None) as stream:
-        return stream.read()
 
+def records_before(files: DataFrame) -> Column:
+    return F.col(RECORDS_BEFORE) if RECORDS_BEFORE in files.columns else F.lit(None).cast("int")
 
-def _by_size(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+
+def bare_files(files: DataFrame) -> DataFrame:
+    """Only what it takes to parse files, or pieces of files, and to number their records."""
+    return files.select(*(name for name in files.columns if name in ("file_id", "content", RECORDS_BEFORE)))
+
+
+def _by_size(batch: pa.RecordBatch, most_bytes: int) -> Iterator[pa.RecordBatch]:
     start = held = 0
-    for index, size in enumerate(batch["size_bytes"].fill_null(0).to_pylist()):
-        if held and held + size > BYTES_PER_BATCH:
+    for index, size in enumerate(batch["size_bytes"].to_pylist()):
+        if held and held + size > most_bytes:
             yield batch.slice(start, index - start)
             start, held = index, 0
         held += size
     yield batch.slice(start)
 
 
-def _for_each_file(root: str, step: Callable) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = _open(root)
-        with ThreadPoolExecutor(REQUESTS_PER_TASK) as pool:
-            for part in (part for batch in batches for part in _by_size(batch)):
-                yield step(pool, file_system, [name and f"{base}/{name}" for name in part["name"].to_pylist()], part)
-
-    return run
+def spread_by_size(files: DataFrame, *order: str) -> DataFrame:
+    """The files in order, in as many tasks as suit their ``size_bytes`` rather than the size of their list."""
+    tasks = task_count(files.sparkSession, files.agg(F.sum("size_bytes")).first()[0] or 0)
+    return files.repartitionByRange(tasks, *FILE_ORDER, *order).sortWithinPartitions(*FILE_ORDER, *order)
 
 
 def write_files(files: DataFrame, root: str) -> DataFrame:
-    """Write each row's ``content`` to ``<root>/<name>``, and give the rows back with ``size_bytes`` in its place.
+    """Copy each row's ``content`` or ``source`` to ``<root>/<name>``, and give the rows back with ``size_bytes`` instead.
 
-    Lazy: the files are written as the result is consumed, normally by storing it as their manifest. Rows with a
-    null ``name`` pass through.
+    Lazy: the files are written as the result is consumed, normally by storing it as their manifest.
     """
+    stores, root = Stores.of(files.sparkSession), qualified(files.sparkSession, root)
+    payload = "content" if "content" in files.columns else "source"
 
-    def store(pool, file_system, paths, part):
-        wanted = [(path, content) for path, content in zip(paths, part["content"].to_pylist()) if path]
-        list(pool.map(lambda file: _put(file_system, *file), wanted))
-        return part.drop_columns("content")
-
-    content = F.col("content").cast("binary")
-    files = files.withColumns({"content": content, "size_bytes": F.octet_length(content).cast("long")})
-    return files.mapInArrow(_for_each_file(qualified(files.sparkSession, root), store), files.drop("content").schema)
+    def copy(name: str, value: pa.Scalar) -> int:
+        with io.BytesIO(value.as_py()) if payload == "content" else stores.open(value.as_py()) as stream:
+            return stores.put(f"{root}/{name}", stream)
 
-
-def read_files(manifest: DataFrame, root: str) -> DataFrame:
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with ThreadPoolExecutor(REQUESTS_PER_TASK) as pool:
+            for batch in batches:
+                sizes = pool.map(copy, batch["name"].to_pylist(), batch[payload])
+                yield batch.drop_columns(payload).append_column("size_bytes", pa.array(sizes, pa.int64()))
+
+    if payload == "content":
+        files = files.withColumn("content", F.col("content").cast("binary"))
+    return files.mapInArrow(store, StructType(list(files.drop(payload).schema)).add("size_bytes", "long"))
+
+
+def _pieces(manifest: DataFrame, root: str, divide: Divider | None) -> DataFrame:
+    """One row per piece, with its own ``size_bytes``. Only files that are larger than a piece are read for this."""
+    stores, piece_bytes = Stores.of(manifest.sparkSession), PIECE_BYTES
+    whole = {"start": F.lit(0).cast("long"), "header_bytes": F.lit(0).cast("long")}
+    if divide is None:
+        return manifest.withColumns(whole)
+    large = F.col("size_bytes") > piece_bytes
+    small_files = manifest.where(~large).withColumns(whole | {RECORDS_BEFORE: F.lit(None).cast("long")})
+    if not (large_files := manifest.where(large).count()):
+        return small_files
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, (name, size) in enumerate(zip(batch["name"].to_pylist(), batch["size_bytes"].to_pylist())):
+                with stores.open(f"{root}/{name}") as stream:
+                    pieces = list(divide(stream, piece_bytes)) or [Piece(0, size, None)]
+                found = batch.take([row] * len(pieces)).drop_columns("size_bytes")
+                for column, values in zip(added, zip(*pieces)):
+                    found = found.append_column(column, pa.array(values, pa.int64()))
+                yield found
+
+    added = ("start", "size_bytes", RECORDS_BEFORE, "header_bytes")
+    schema = StructType([*manifest.drop("size_bytes").schema, *StructType.fromDDL(", ".join(f"{n} long" for n in added))])
+    divided = manifest.where(large).repartitionByRange(large_files, *FILE_ORDER).mapInArrow(cut, schema)
+    return small_files.unionByName(materialize(divided, "pieces"))
+
+
+def read_files(manifest: DataFrame, root: str, divide: Divider | None = None) -> DataFrame:
     """Add the bytes of ``<root>/<name>`` as ``content``. The files come in order of ``ingest_date`` and ``file_id``.
 
-    No folder is listed and empty files are not skipped. The number of tasks follows the ``size_bytes`` of the files,
-    not the size of their manifest.
+    No folder is listed and empty files are not skipped. With ``divide``, a large file comes as pieces, in order.
     """
+    stores, root, most_bytes = Stores.of(manifest.sparkSession), qualified(manifest.sparkSession, root), PIECE_BYTES
 
-    def load(pool, file_system, paths, part):
-        contents = pool.map(lambda path: _get(file_system, path), paths)
-        return part.append_column("content", pa.array(contents, pa.binary()))
-
-    spark = manifest.sparkSession
-    tasks = task_count(spark, manifest.agg(F.sum("size_bytes")).first()[0] or 0)
-    ordered = manifest.repartitionByRange(tasks, *FILE_ORDER).sortWithinPartitions(*FILE_ORDER)
-    schema = StructType(list(manifest.schema)).add("content", "binary")
-    return ordered.mapInArrow(_for_each_file(qualified(spark, root), load), schema)
+    def read(name: str, start: int, size: int, header_bytes: int) -> bytes:
+        if size > LARGEST_VALUE_BYTES:
+            raise ValueError(f"{root}/{name} has {size} bytes that would have to be read as one value; the most is 2 GB.")
+        with stores.open(f"{root}/{name}") as stream:
+            header = stream.read(header_bytes)
+            stream.seek(start)
+            return header + stream.read(size)
 
-
-def scan_drop_folder(spark: SparkSession, path: str, ingest_date: Day, pattern: str = "*") -> DataFrame:
-    """The non-empty files below ``path`` as one day's delivery, numbered in path order."""
-    found = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(path)
-    ids = sequential_id(found.select("path"), "file_id", order=["path"])
-    return found.join(ids, "path").select(
-        "file_id", "path", F.lit(iso_day(ingest_date)).cast("date").alias("ingest_date"), "content"
-    )
+    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with ThreadPoolExecutor(REQUESTS_PER_TASK) as pool:
+            for part in (part for batch in batches for part in _by_size(batch, most_bytes)):
+                places = (part[column].to_pylist() for column in ("name", "start", "size_bytes", "header_bytes"))
+                contents = pa.array(pool.map(read, *places), pa.binary())
+                yield part.drop_columns(["start", "header_bytes"]).append_column("content", contents)
+
+    pieces = spread_by_size(_pieces(manifest, root, divide), "start")
+    return pieces.mapInArrow(load, StructType(list(pieces.drop("start", "header_bytes").schema)).add("content", "binary"))
+
+
+def list_drop_folder(spark: SparkSession, folder: str, ingest_date: Day, pattern: str = "*") -> DataFrame:
+    """The files below ``folder``, empty ones too, as one day's delivery, numbered in path order. None is read yet."""
+    folder = qualified(spark, folder)
+    found = [file for file in Stores.of(spark).list(folder) if fnmatchcase(file[0].rpartition("/")[2], pattern)]
+    rows = [(number, f"{folder}/{name}", size) for number, (name, size) in enumerate(found)]
+    files = local_frame(spark, rows, "file_id long, path string, size_bytes long")
+    return spread_by_size(files.withColumns({"source": F.col("path"), "ingest_date": F.lit(iso_day(ingest_date)).cast("date")}))
 
 
 def file_text(content: Column) -> Column:

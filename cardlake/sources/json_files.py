@@ -6,14 +6,17 @@ splits its files with Python's JSON decoder, and everything after that is Spark.
 
 from __future__ import annotations
 
+import codecs
 import json
 from collections.abc import Iterator
+from itertools import pairwise
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.sources.files import file_text
+from cardlake.sources.files import RECORDS_BEFORE, Piece, file_text, records_before
 
 _FIELD = "struct<path:string,json_type:string,value:string,items:array<string>>"
 _RECORD = f"struct<corrupt:boolean,text:string,fields:array<{_FIELD}>>"
@@ -74,33 +77,58 @@ def _flatten(record: dict, prefix: str = "") -> Iterator[tuple]:
             yield path, _json_type(value), _as_text(value), items
 
 
-def _split(text: str) -> tuple[str, list]:
+def _split(text: str, is_piece: bool) -> tuple[str, list[tuple]]:
+    """The layout, and each record with its text if it stands on a line of its own."""
     start = text.lstrip(_BLANK)[:1]
     if not start:
         return "empty", []
-    whole = _decode(text)
-    if start == "[":
-        return "array", whole if isinstance(whole, list) else [whole]
-    if isinstance(whole, dict):
-        return "object", [whole]
-    return "lines", [_decode(line.removesuffix("\r")) for line in text.split("\n") if line.strip(_BLANK)]
+    if not is_piece:
+        whole = _decode(text)
+        if start == "[":
+            return "array", [(record, None) for record in (whole if isinstance(whole, list) else [whole])]
+        if isinstance(whole, dict):
+            return "object", [(whole, None)]
+    lines = (line.removesuffix("\r") for line in text.split("\n") if line.strip(_BLANK))
+    return "lines", [(_decode(line), line) for line in lines]
 
 
-def _describe(record, with_text: bool, with_fields: bool) -> tuple:
+def _describe(record, line: str | None, with_text: bool, with_fields: bool) -> tuple:
     try:
-        if isinstance(record, dict):
-            return False, _as_text(record) if with_text else None, list(_flatten(record)) if with_fields else None
-        return True, _storable(_encode(record)), None
+        if not isinstance(record, dict):
+            return True, _storable(_encode(record)), None
+        as_written = record and line and "\r" not in line and "\\u" not in line
+        text = (line.strip(_BLANK) if as_written else _as_text(record)) if with_text else None
+        return False, text, list(_flatten(record)) if with_fields else None
     except RecursionError:
-        return True, None, None
+        return True, line or json.dumps(record), None
 
 
-def parse_documents(content: Column, with_text: bool = False, with_fields: bool = False) -> Column:
+def divide_json_lines(stream: BinaryIO, piece_bytes: int) -> Iterator[Piece]:
+    """Cut a file of one object per line after whole lines. A file that may be a single document stays one piece.
+
+    Only a file with two whole objects on successive lines near its start is sure not to be a document.
+    """
+    block = stream.read(piece_bytes) + stream.readline()
+    text = block.decode("utf-8-sig", "replace").lstrip(_BLANK)
+    objects = (isinstance(_decode(line), dict) for line in text.split("\n") if line.strip(_BLANK))
+    if text.startswith("[") or not any(map(all, pairwise(objects))):
+        return
+    start = records = 0
+    while block:
+        yield Piece(start, len(block), records)
+        lines = (block if start else block.removeprefix(codecs.BOM_UTF8)).split(b"\n")
+        start, records = start + len(block), records + sum(1 for line in lines if line.strip(_BLANK.encode()))
+        block = stream.read(piece_bytes) + stream.readline()
+
+
+def parse_documents(
+    content: Column, with_text: bool = False, with_fields: bool = False, is_piece: Column | None = None
+) -> Column:
     """A file's ``layout`` (empty, array, object or lines) and its ``records``.
 
     A record is ``corrupt`` unless it is a JSON object; an array that does not parse is one corrupt record. ``text``
     is a corrupt record's text, and on request also a sound record's, on one line. ``fields`` lists, on request,
-    every value that is not an object, under its lower-cased dotted path.
+    every value that is not an object, under its lower-cased dotted path. A piece of a file is always lines.
     """
     field = pa.struct(
         {"path": pa.string(), "json_type": pa.string(), "value": pa.string(), "items": pa.list_(pa.string())}
@@ -108,18 +136,21 @@ def parse_documents(content: Column, with_text: bool = False, with_fields: bool
     record = pa.struct({"corrupt": pa.bool_(), "text": pa.string(), "fields": pa.list_(field)})
     document = pa.struct({"layout": pa.string(), "records": pa.list_(record)})
 
-    def parse(texts: pa.Array) -> pa.Array:
-        split = (_split(text.as_py() or "") for text in texts)
-        rows = [(layout, [_describe(item, with_text, with_fields) for item in items]) for layout, items in split]
+    def parse(texts: pa.Array, are_pieces: pa.Array) -> pa.Array:
+        split = (_split(text.as_py() or "", piece) for text, piece in zip(texts, are_pieces.to_pylist()))
+        rows = [(layout, [_describe(*item, with_text, with_fields) for item in items]) for layout, items in split]
         return pa.array(rows, document)
 
     # Marked non-deterministic only so that the optimizer never copies the call into a filter.
-    return F.arrow_udf(parse, _DOCUMENT).asNondeterministic()(file_text(content))
+    return F.arrow_udf(parse, _DOCUMENT).asNondeterministic()(file_text(content), F.lit(False) if is_piece is None else is_piece)
 
 
 def json_records(files: DataFrame, with_text: bool = False, with_fields: bool = False) -> DataFrame:
     """One row per record, in file order: the file's columns, ``record_no``, ``corrupt``, ``text`` and ``fields``."""
-    carried = [name for name in files.columns if name != "content"]
-    parsed = files.select(*carried, parse_documents(F.col("content"), with_text, with_fields).alias("document"))
-    records = parsed.select(*carried, F.posexplode("document.records").alias("record_no", "record"))
-    return records.select(*carried, "record_no", "record.*")
+    carried = [name for name in files.columns if name not in ("content", RECORDS_BEFORE)]
+    before = records_before(files)
+    document = parse_documents(F.col("content"), with_text, with_fields, before.isNotNull())
+    parsed = files.select(*carried, before.alias(RECORDS_BEFORE), document.alias("document"))
+    records = parsed.select(*carried, RECORDS_BEFORE, F.posexplode("document.records").alias("position", "record"))
+    record_no = F.col("position") + F.coalesce(RECORDS_BEFORE, F.lit(0))
+    return records.select(*carried, record_no.alias("record_no"), "record.*")

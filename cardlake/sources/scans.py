@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import AtomicType, DateType, NumericType, StructType
 
 from cardlake.functions.numbers import plain_decimal
 from cardlake.lake import Day, dated, iso_day
-from cardlake.operators.shape import SchemaError
+from cardlake.operators.shape import SchemaError, named
 from cardlake.session import empty_frame
 from cardlake.storage import partition_values
 
@@ -18,6 +20,8 @@ BYTE_ORDER_MARK = "\ufeff"
 
 # Everything up to the next number that is not inside a JSON string, then that number.
 _NEXT_BARE_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
+# Put before a number when it is quoted. It is a Unicode noncharacter, which is reserved for such internal use.
+_WAS_NUMBER = "\uffff"
 _EXPONENT_FORM = r"\A-?[0-9]+(\.[0-9]+)?[eE][+-]?[0-9]+\z"
 
 
@@ -54,32 +58,35 @@ def scan_json_lines(spark: SparkSession, path: str, schema: str | StructType | N
 
 
 def scan_json_fields(
-    spark: SparkSession, path: str, keys: Mapping[str, Sequence[str]], required: Sequence[str] = ()
+    spark: SparkSession,
+    path: str,
+    keys: Mapping[str, Sequence[str]],
+    required: Sequence[str] = (),
+    whole_numbers: Collection[str] = (),
 ) -> DataFrame:
     """JSON Lines as text columns, for feeds whose records differ in key case and in value types.
 
     ``keys`` maps each output column to the JSON keys that may hold it, in any case. A number comes back as its plain
-    decimal text. A line that does not parse gives a row of nulls. The read fails if the feed has records but a
-    ``required`` column occurs in none of them.
+    decimal text, in the columns of ``whole_numbers`` without its fraction. A line that does not parse gives a row of
+    nulls. The read fails if the feed has records but a ``required`` column occurs in none of them.
     """
     line = F.ltrim(F.col("value"), F.lit(BYTE_ORDER_MARK))
     text = spark.read.text(path).withColumn("source_position", source_position())
     carried = text.columns[1:]
     lines = text.where(line.rlike(r"\S")).select(*carried, line.alias("line"))
     # Numbers are quoted first, or the parser would hand them back in its own floating-point notation.
-    record = F.from_json(F.regexp_replace("line", _NEXT_BARE_NUMBER, '$1"$2"'), "map<string,string>")
+    record = F.from_json(F.regexp_replace("line", _NEXT_BARE_NUMBER, f'$1"{_WAS_NUMBER}$2"'), "map<string,string>")
 
-    def as_written(value: Column) -> Column:
-        was_number = value.rlike(_EXPONENT_FORM) & ~F.contains("line", F.concat(F.lit('"'), value, F.lit('"')))
-        return F.when(was_number, plain_decimal(value)).otherwise(value)
-
-    def last_first(entries: Column, change) -> Column:
-        return F.reverse(F.transform(entries, change))
+    def as_written(name: str) -> Column:
+        value = F.replace(named(name), F.lit(_WAS_NUMBER))
+        number = F.when(value.rlike(_EXPONENT_FORM), plain_decimal(value)).otherwise(value)
+        number = F.substring_index(number, ".", 1) if name in whole_numbers else number
+        return F.when(named(name).startswith(_WAS_NUMBER), number).otherwise(value)
 
     parsed = lines.withColumn("record", record).select(
         *carried,
-        last_first(F.map_keys("record"), lambda key: F.lower(key)).alias("keys"),
-        last_first(F.map_values("record"), as_written).alias("values"),
+        F.reverse(F.transform(F.map_keys("record"), lambda key: F.lower(key))).alias("keys"),
+        F.reverse(F.map_values("record")).alias("values"),
     )
 
     def position(name: str) -> Column:
@@ -89,20 +96,61 @@ def scan_json_fields(
     for name in required:
         if parsed.where(position(name).isNotNull()).isEmpty() and not lines.isEmpty():
             raise SchemaError(f"Required columns are missing: {name}.")
-    return parsed.select(*carried, *[F.try_element_at("values", position(name)).alias(name) for name in keys])
+    found = parsed.select(*carried, *[F.try_element_at("values", position(name)).alias(name) for name in keys])
+    return found.select(*carried, *[as_written(name).alias(name) for name in keys])
 
 
-def scan_json_auto(spark: SparkSession, path: str) -> DataFrame:
-    """JSON with an inferred schema, whether the files hold one document each or one object per line.
+def _is_one_json_value(text: Column) -> Column:
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+
+
+def _exact_paths(files: Iterable[str]) -> list[str]:
+    """File URIs as a scan reports them, spelled so that a reader takes each for itself and not for a pattern."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)) for file in sorted(files)]
+
+
+def _json_layouts(spark: SparkSession, path: str) -> tuple[set[str], set[str]]:
+    """The files that are one document each, and those of one object per line.
 
-    The first line decides: it is JSON Lines if that line is a whole object. A folder of mixed layouts needs
-    :mod:`cardlake.sources.json_files`.
+    A file is a document if it starts with ``[`` or is one object. Inside a document, a line that is a whole object is
+    followed by one that is not; so a file with mostly such lines is settled without being read whole.
     """
-    text = F.ltrim(F.col("value"), F.lit(BYTE_ORDER_MARK + " \t"))
-    is_object = text.startswith("{") & F.try_parse_json(text).isNotNull()
-    opens_document = text.startswith("[") | text.rlike(r'\A\{\s*\z')
-    first = spark.read.text(path).where(is_object | opens_document).select(opens_document).first()
-    return spark.read.json(path, mode="PERMISSIVE", multiLine=first is None or first[0])
+    file, text = F.col("_metadata.file_path"), F.ltrim(F.col("value"), F.lit(BYTE_ORDER_MARK + " \t"))
+    lines = spark.read.text(path).select(file.alias("file"), text.alias("text"), source_position().alias("position"))
+    is_object = F.col("text").startswith("{") & _is_one_json_value(F.col("text"))
+    files = lines.where(F.col("text") != "").groupBy("file").agg(
+        F.min_by(F.col("text").startswith("["), "position").alias("is_array"),
+        (2 * F.count_if(is_object) > F.count("*")).alias("mostly_objects"),
+    )
+    found = files.collect()
+    documents = {row.file for row in found if row.is_array}
+    if doubtful := [row.file for row in found if not row.is_array and not row.mostly_objects]:
+        whole = spark.read.text(_exact_paths(doubtful), wholetext=True)
+        documents |= {uri for (uri,) in whole.where(_is_one_json_value(text)).select(file).collect()}
+    return documents, {row.file for row in found} - documents
+
+
+def _union_loosely(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Match columns by name. One that is not of one type or numeric on both sides becomes text, as inference makes it."""
+
+    def agreeing(df: DataFrame, other: DataFrame) -> DataFrame:
+        others = {field.name: field.dataType for field in other.schema}
+        for field in df.schema:
+            types = (field.dataType, others.get(field.name, field.dataType))
+            if types[0] != types[1] and not all(isinstance(kind, NumericType) for kind in types):
+                value = named(field.name)
+                df = df.withColumn(field.name, value.cast("string") if isinstance(types[0], AtomicType) else F.to_json(value))
+        return df
+
+    return agreeing(left, right).unionByName(agreeing(right, left), allowMissingColumns=True)
+
+
+def scan_json_auto(spark: SparkSession, path: str) -> DataFrame:
+    """JSON with an inferred schema. Each file may hold an array, one object, or one object per line."""
+    documents, lines = _json_layouts(spark, path)
+    if not documents or not lines:
+        return spark.read.json(path, multiLine=bool(documents))
+    return _union_loosely(spark.read.json(_exact_paths(documents), multiLine=True), spark.read.json(_exact_paths(lines)))
 
 
 def landed_dates(spark: SparkSession, folder: str) -> list[str]:

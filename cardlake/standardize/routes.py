@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.ingest import landing, user_ids
-from cardlake.lake import Day, Lake
-from cardlake.plans import CARDS, USERS
+from cardlake.lake import Day, Lake, iso_day
+from cardlake.plans import CARDS, TRANSACTIONS, USERS
 from cardlake.plans.entity import MISSING_COLUMNS
 from cardlake.session import cached, concurrently, local_frame
-from cardlake.sinks.dated import replace_dates
+from cardlake.sinks.dated import replace_dates, replace_folder
 from cardlake.sources.archives import STAGED
 from cardlake.sources.csv_files import explode_records, match_headers, split_files
-from cardlake.standardize.outputs import Summary, write_date, write_dates
+from cardlake.sources.warehouse import Warehouse, extract
+from cardlake.standardize.jobs import run_daily
+from cardlake.standardize.outputs import Summary, is_finished, withdraw_summary, write_date, write_dates
 
 REFUSED_CARD_FILES = "card_files"
 
@@ -32,10 +35,10 @@ def standardize_landed_cards(spark: SparkSession, lake: Lake, dates: Sequence[st
     """
     if not dates:
         return []
-    files = landing.read_landed(spark, lake, CARDS.name, dates).withColumnRenamed("ingest_date", "etl_date")
+    files = landing.read_landed(spark, lake, CARDS.name, dates, divided=True).withColumnRenamed("ingest_date", "etl_date")
     with cached(match_headers(split_files(files), CARDS.fields)) as matched:
-        refused = matched.where("refused").select("etl_date", "file_id", "path", "name", MISSING_COLUMNS)
-        usable = matched.where(~F.col("refused")).select("etl_date", "file_id", MISSING_COLUMNS, "header", "records")
+        refused = matched.where("refused").select("etl_date", "file_id", "path", "name", MISSING_COLUMNS).distinct()
+        usable = matched.where(~F.col("refused")).drop("path", "name", "size_bytes", "refused")
         replace_dates(refused, lake.quarantine(REFUSED_CARD_FILES), "etl_date", dates)
         return write_dates(explode_records(usable, CARDS.fields), CARDS, lake, dates)
 
@@ -79,7 +82,7 @@ def archive_route(archives: DataFrame, lake: Lake, members: Mapping[str, str] =
     dates = sorted(archive_counts)
 
     def run(entity: str, standardize) -> list[tuple]:
-        landing.land_raw(landing.read_staged(report, lake, entity), lake, entity)
+        landing.land_raw(landing.staged_files(report, lake, entity), lake, entity)
         landing.record_empty_deliveries(spark, lake, entity, [day for day in dates if not archive_counts[day][0]])
         return [
             (s.etl_date, entity, *archive_counts[s.etl_date], s.total, s.good, s.bad)
@@ -93,3 +96,31 @@ def archive_route(archives: DataFrame, lake: Lake, members: Mapping[str, str] =
         "etl_date string, entity string, archives_staged long, archives_skipped long, total long, good long, bad long"
     )
     return local_frame(spark, cards + users, schema)
+
+
+def run_day(
+    warehouse: Warehouse,
+    table: str,
+    drop_folders: Mapping[str, str],
+    lake: Lake,
+    etl_date: Day,
+    redo: bool = False,
+) -> DataFrame:
+    """Land the warehouse's transactions and each entity's drop folder under ``etl_date``, and standardize them.
+
+    Finished entities are skipped unless ``redo`` is set. An entity counts as unfinished from before its landing is
+    replaced, so a stopped redo is completed by running the day again. Returns the summaries.
+    """
+    spark, day = warehouse.spark, iso_day(etl_date)
+
+    def land(entity: str) -> None:
+        withdraw_summary(spark, lake, entity, day)
+        if entity == TRANSACTIONS.name:
+            rows = extract(warehouse, table).withColumnRenamed("ingest_date", "source_ingest_date")
+            replace_folder(rows, lake.raw(entity, day))
+        elif not landing.land_raw(landing.dropped_files(spark, drop_folders[entity], entity, day), lake, entity):
+            landing.record_empty_deliveries(spark, lake, entity, [day])
+
+    entities = [TRANSACTIONS.name, *drop_folders]
+    concurrently(spark, *[partial(land, name) for name in entities if redo or not is_finished(spark, lake, name, day)])
+    return run_daily(spark, entities, day, lake)

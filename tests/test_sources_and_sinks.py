@@ -21,7 +21,7 @@ from cardlake.sinks.dated import land_extract, write_json
 from cardlake.sinks.table import StoredTable
 from cardlake.sources import scans
 from cardlake.sources.csv_files import csv_records
-from cardlake.sources.files import scan_drop_folder
+from cardlake.sources.files import list_drop_folder
 from cardlake.sources.warehouse import CatalogWarehouse, JdbcWarehouse, extract, load_table
 from cardlake.storage import Journal, work_folder
 from tests.comparison import assert_same_rows
@@ -121,14 +121,13 @@ def test_landing_copies_bytes_and_adds_nothing_the_second_time(spark, lake):
     )
 
 
-def test_a_drop_folder_is_numbered_in_path_order(spark, tmp_path):
-    for name in ("b/cards.csv", "a/cards.csv", "a/notes.txt"):
-        (tmp_path / name).parent.mkdir(exist_ok=True)
-        (tmp_path / name).write_text(name)
-    files = scan_drop_folder(spark, str(tmp_path), DAY, "*.csv").select(
-        "file_id", "ingest_date", F.col("content").cast("string")
-    )
-    assert_same_rows(files.collect(), [(0, DAY, "a/cards.csv"), (1, DAY, "b/cards.csv")])
+def test_a_drop_folder_is_numbered_in_path_order_and_its_empty_files_land(spark, tmp_path, lake):
+    for name, text in {"b/cards.csv": "b", "a/cards.csv": "a", "a/notes.txt": "x", "c 1%.csv": "", "a/.x.csv": "x"}.items():
+        (tmp_path / "drop" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "drop" / name).write_text(text)
+    assert landing.land_raw(list_drop_folder(spark, f"{tmp_path}/drop", DAY, "*.csv"), lake, "cards") == 3
+    files = landing.read_landed(spark, lake, "cards").select("file_id", "ingest_date", F.col("content").cast("string"))
+    assert_same_rows(files.collect(), [(0, DAY, "a"), (1, DAY, "b"), (2, DAY, "")])
 
 
 def test_staging_holds_only_the_complete_archives_of_the_last_run(spark, lake):
@@ -148,9 +147,9 @@ def test_the_keyed_feed_keeps_every_field_and_replaces_itself(spark, lake):
     assert user_ids.assign_user_ids(delivered(spark, '[{"A": {"b": [1.50, "\\ud800"]}}]', "{oops\n{}"), lake, DAY) == 3
     lines = [line for path in Path(lake.keyed_users(DAY)).glob("part-*") for line in path.read_text().splitlines()]
     assert sorted(map(json.loads, lines), key=lambda record: record["user_id"]) == [
-        {"A": {"b": [1.5, "�"]}, "user_id": 0, "file_id": 0, "record_no": 0},
-        {"user_id": 1, "file_id": 1, "record_no": 0, "_corrupt_record": "{oops"},
-        {"user_id": 2, "file_id": 1, "record_no": 1},
+        {"A": {"b": [1.5, "�"]}, "user_id": 0, "file_id": 0, "record_no": 0, "_corrupt": False},
+        {"user_id": 1, "file_id": 1, "record_no": 0, "_corrupt": True, "_corrupt_record": "{oops"},
+        {"user_id": 2, "file_id": 1, "record_no": 1, "_corrupt": False},
     ]
 
 
