@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from cardlake.lake import Day, Lake, dated
 from cardlake.operators.joins import lookup
 from cardlake.operators.rules import ERRORS
 from cardlake.plans import TRANSACTIONS
+from cardlake.session import empty_frame
 from cardlake.sinks.dated import replace_folder
 from cardlake.standardize import outputs
-from cardlake.storage import Journal
+from cardlake.storage import Journal, list_names
 
-# Released rows carry this extra column in the accepted zone: the ``src_row`` of the raw row that was repaired.
 RELEASED_FROM = "released_from"
 
 _NAME = TRANSACTIONS.name
@@ -26,11 +29,32 @@ def deduce_cards(quarantine: DataFrame, cards: DataFrame) -> DataFrame:
     return lookup(quarantine, only_cards, ["user_id"], condition=F.col(ERRORS) == F.array(F.lit("missing_card_id")))
 
 
+def _folder(lake: Lake, etl_date: Day) -> str:
+    return dated(lake.state("replay"), "etl_date", etl_date)
+
+
+def _accepted_files(spark: SparkSession, lake: Lake, etl_date: Day) -> set[str]:
+    return {name for name in list_names(spark, lake.accepted(_NAME, etl_date)) if name.endswith(".parquet")}
+
+
+def _released(decisions: DataFrame, accepted_columns: Sequence[str]) -> DataFrame:
+    """The repaired rows in the columns of the accepted zone, and where each came from if the extract says so."""
+    repaired = decisions.where(F.isnotnull("deduced_card_id")).withColumn("card_id", F.col("deduced_card_id"))
+    origin = F.col("src_row") if "src_row" in decisions.columns else F.lit(None).cast("long")
+    extra_columns = [name for name in accepted_columns if name not in TRANSACTIONS.columns]
+    projected = TRANSACTIONS.project(repaired.withColumn(RELEASED_FROM, origin), [RELEASED_FROM, *extra_columns])
+    return projected.select(RELEASED_FROM, *accepted_columns)
+
+
 def released_rows(spark: SparkSession, lake: Lake, etl_date: Day) -> DataFrame:
-    """The accepted rows of a date that replays have released."""
-    folder = lake.accepted(_NAME, etl_date)
-    schema = spark.read.parquet(folder).drop(RELEASED_FROM).schema.add(RELEASED_FROM, "long")
-    return spark.read.schema(schema).parquet(folder).where(F.isnotnull(RELEASED_FROM))
+    """The accepted rows of a date that replays have released, each with the ``src_row`` that it is ``released_from``.
+
+    Each replay's list is named after a file that it added, so it lapses when the date is standardized anew.
+    """
+    schema = StructType([StructField(RELEASED_FROM, LongType()), *spark.read.parquet(lake.accepted(_NAME, etl_date)).schema])
+    lists = f"{_folder(lake, etl_date)}/released"
+    current = sorted(set(list_names(spark, lists)) & _accepted_files(spark, lake, etl_date))
+    return spark.read.schema(schema).parquet(*[f"{lists}/{name}" for name in current]) if current else empty_frame(spark, schema)
 
 
 def replay_quarantine(spark: SparkSession, lake: Lake, etl_date: Day, cards: DataFrame) -> int:
@@ -39,34 +63,34 @@ def replay_quarantine(spark: SparkSession, lake: Lake, etl_date: Day, cards: Dat
     The decisions are stored before any output changes, and applying them is repeatable. So a replay that was stopped
     is completed by the next one, and a replay with nothing to release leaves the outputs as they are.
     """
-    folder = dated(lake.state("replay"), "etl_date", etl_date)
+    folder, accepted = _folder(lake, etl_date), lake.accepted(_NAME, etl_date)
     journal, decisions_folder = Journal(spark, f"{folder}/journal"), f"{folder}/decisions"
 
-    summary = outputs.read_summary(spark, lake, _NAME, etl_date)
-    resuming = summary is None
-    if resuming:
-        plan = journal.latest()
-        if not plan:
-            raise FileNotFoundError(f"The transactions of {etl_date} have not been standardized.")
-    else:
+    summary, plan = outputs.read_summary(spark, lake, _NAME, etl_date), journal.latest()
+    if summary is None and not plan:
+        raise FileNotFoundError(f"The transactions of {etl_date} have not been standardized.")
+    columns = spark.read.parquet(accepted).columns
+    if summary is not None:
         decided = deduce_cards(spark.read.parquet(lake.quarantine(_NAME, etl_date)), cards)
-        moved = decided.where(F.isnotnull("deduced_card_id")).count()
+        moved = _released(decided, columns).count()
         if not moved:
             return 0
         replace_folder(decided, decisions_folder)
-        plan = {"moved": moved, "good": summary.good + moved}
+        plan = {"moved": moved, "good": summary.good + moved, "files": sorted(_accepted_files(spark, lake, etl_date))}
         journal.append(plan)
         outputs.withdraw_summary(spark, lake, _NAME, etl_date)
 
+    def added_files() -> list[str]:
+        return sorted(_accepted_files(spark, lake, etl_date) - set(plan["files"]))
+
     decisions = spark.read.parquet(decisions_folder)
-    repaired = decisions.where(F.isnotnull("deduced_card_id"))
-    repaired = repaired.withColumns({"card_id": F.col("deduced_card_id"), RELEASED_FROM: F.col("src_row")})
-    released = released_rows(spark, lake, etl_date)
-    extra_columns = [name for name in released.columns if name not in TRANSACTIONS.columns]
-    additions = TRANSACTIONS.project(repaired, extra_columns).select(*released.columns)
-    if resuming:
-        additions = additions.exceptAll(released)
-    additions.write.mode("append").parquet(lake.accepted(_NAME, etl_date))
+    released = _released(decisions, columns)
+    additions = released.drop(RELEASED_FROM)
+    if before_the_stop := added_files():
+        additions = additions.exceptAll(spark.read.parquet(*[f"{accepted}/{name}" for name in before_the_stop]))
+    if not additions.isEmpty():
+        additions.write.mode("append").parquet(accepted)
+    replace_folder(released, f"{folder}/released/{added_files()[0]}")
 
     remaining = decisions.where(F.isnull("deduced_card_id")).drop("deduced_card_id")
     bad = outputs.write_quarantine(remaining, lake, _NAME, etl_date)

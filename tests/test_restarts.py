@@ -6,6 +6,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cardlake.curation import cards as card_tables
@@ -16,7 +17,6 @@ from cardlake.inputs import accepted_cards, accepted_transactions, raw_table
 from cardlake.plans import CARDS, ENTITIES, TRANSACTIONS
 from cardlake.quality.gate import publish_passing_batches
 from cardlake.sinks.dated import land_extract
-from cardlake.sinks.table import StoredTable
 from cardlake.sources.scans import landed_dates, scan_table
 from cardlake.sqltext import expected_sql
 from cardlake.standardize import jobs, outputs, replay, routes
@@ -150,6 +150,23 @@ def test_a_stopped_replay_is_completed_by_the_next(spark, awkward_dir, raw, lake
     assert (after.good_rows, after.quarantined_rows) == (after.good, after.bad)
 
 
+def test_a_replay_keeps_one_schema_and_needs_no_row_numbers(spark, awkward_dir, raw, lake):
+    cards = accepted_cards(spark, awkward_dir)
+    for _ in range(2):
+        outputs.write_date(raw.drop("src_row"), TRANSACTIONS, lake, DAY)
+        moved = replay.replay_quarantine(spark, lake, DAY, cards)
+        assert replay.released_rows(spark, lake, DAY).count() == moved > 0
+    stored = spark.read.option("mergeSchema", True).parquet(lake.accepted("transactions", DAY))
+    assert stored.columns == list(TRANSACTIONS.columns)
+
+
+def test_a_replay_that_cannot_be_planned_leaves_the_summary(spark, awkward_dir, raw, lake):
+    summary = outputs.write_date(raw, TRANSACTIONS, lake, DAY)
+    with pytest.raises(AnalysisException):
+        replay.replay_quarantine(spark, lake, DAY, accepted_cards(spark, awkward_dir).drop("card_id"))
+    assert outputs.read_summary(spark, lake, "transactions", DAY) == summary
+
+
 def test_a_stricter_gate_withdraws_published_batches(spark, raw, lake):
     lenient = publish_passing_batches(raw, lake.published("t"), 0.9).collect()
     strict = publish_passing_batches(raw, lake.published("t"), 0).collect()
@@ -158,7 +175,8 @@ def test_a_stricter_gate_withdraws_published_batches(spark, raw, lake):
 
 
 def test_corrections_can_be_merged_in_any_order_and_again(spark, awkward_dir, lake):
-    table, rows = StoredTable(spark, lake.published("t")), accepted_transactions(spark, awkward_dir)
+    table = transaction_tables.current_transactions(spark, lake.published("t"))
+    rows = accepted_transactions(spark, awkward_dir)
     late = F.col("ingest_date") > "2025-07-01"
     for batches in (late, ~late, late):
         transaction_tables.merge_corrections(table, rows.where(batches))
@@ -166,7 +184,7 @@ def test_corrections_can_be_merged_in_any_order_and_again(spark, awkward_dir, la
 
 
 def test_card_drops_can_be_applied_again(spark, awkward_dir, lake):
-    table, drops = StoredTable(spark, lake.published("t")), scan_table(spark, awkward_dir, "card_updates")
+    table, drops = card_tables.current_cards(spark, lake.published("t")), scan_table(spark, awkward_dir, "card_updates")
     card_tables.start_current_cards(table, accepted_cards(spark, awkward_dir))
     for some in (drops, drops.where(F.col("ingest_date") == "2025-04-09")):
         card_tables.apply_card_drops(table, some, lake.quarantine("drops"))
