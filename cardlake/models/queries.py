@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.inputs import accepted_cards, accepted_transactions, accepted_users, raw_table
+from cardlake.inputs import accepted_cards, accepted_transactions, accepted_users, raw_table, transaction_keys
 from cardlake.lake import Lake
 from cardlake.models import anomalies, fraud, rule_mining, users
 from cardlake.operators.numbering import sequential_id
@@ -17,12 +17,17 @@ from cardlake.storage import materialize
 
 # A snapshot has no batches, so this share of its keys, chosen by hash, plays the part of the new records.
 NEW_RECORD_SHARE = 0.2
+# A rule would spell out the values of the secret columns, and row and user numbers only ever grow.
+NOT_MINED = ("card_number", "cvv_digits", "src_row", "user_id")
 
 
 def score_fraud(spark: SparkSession, data_dir: str, train_before: str = "2025-09-01") -> DataFrame:
     """Learn from the transactions before a date, save the model, and score all later ones with it."""
     traits = fraud.fraud_traits(
-        accepted_transactions(spark, data_dir), accepted_cards(spark, data_dir), accepted_users(spark, data_dir)
+        accepted_transactions(spark, data_dir),
+        accepted_cards(spark, data_dir),
+        accepted_users(spark, data_dir),
+        transaction_keys(spark, data_dir),
     )
     traits = materialize(traits, "fraud-traits")
     is_history = F.col("transaction_datetime") < F.lit(train_before).cast("timestamp_ntz")
@@ -55,8 +60,8 @@ def rank_anomalous_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("entity", (F.col("position") + 1).alias("anomaly_rank"), *CARDS.key, "score", "reason")
 
 
-def suggest_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Advisory rules learned from past records, with how the new ones fare. The new transactions are the last batch."""
+def rule_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The value counts that rules are learned from. The new transactions are the last batch."""
     last_batch = raw_table(spark, data_dir, "transactions").agg(F.max("ingest_date")).first()[0]
 
     def held_out(key: tuple[str, ...]):
@@ -67,8 +72,14 @@ def suggest_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         "cards": (accepted_cards(spark, data_dir), held_out(CARDS.key)),
         "users": (accepted_users(spark, data_dir), held_out(USERS.key)),
     }
-    facts = (
-        rule_mining.count_facts(rows, entity, is_new, rule_mining.CANDIDATES[entity])
-        for entity, (rows, is_new) in records.items()
-    )
-    return rule_mining.suggest_rules(reduce(DataFrame.unionByName, facts))
+
+    def facts_of(entity: str, rows: DataFrame, is_new: Column) -> DataFrame:
+        return rule_mining.count_facts(rows, entity, is_new, rule_mining.candidates_of(rows, NOT_MINED))
+
+    counted = concurrently(spark, *(partial(facts_of, entity, *pair) for entity, pair in records.items()))
+    return materialize(reduce(DataFrame.unionByName, counted), "facts")
+
+
+def suggest_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Advisory rules learned from past records, with how the new ones fare."""
+    return rule_mining.suggest_rules(rule_facts(spark, data_dir))

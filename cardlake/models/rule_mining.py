@@ -1,24 +1,25 @@
 """Learning advisory rules from past records, and trying them on new ones.
 
 Five kinds of rule are looked for: a column is not null, lies in a range, takes a few values, takes a few formats, or
-is determined by another column. The records are read once and reduced to value counts; all learning is done on those.
+is determined by another column. The records are reduced to value counts, and all learning is done on those.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegerType, NumericType, StringType
 
 from cardlake.functions import value_pattern
 from cardlake.functions.labels import UNKNOWN
+from cardlake.operators.joins import lookup
 from cardlake.operators.quantiles import exact_quantiles
-from cardlake.operators.rules import Rule
-from cardlake.storage import materialize
+from cardlake.operators.rules import Rule, tag_violations
 
 # A rule is proposed if at least this share of the past records keeps it, and if it rests on enough of them.
 LEAST_CONFIDENCE = 0.97
@@ -30,7 +31,8 @@ RANGE_MARGIN = 0.25
 # A value or format is allowed if it has this fraction of the column's average frequency, and this share of all rows.
 LEAST_RELATIVE_FREQUENCY = 0.05
 LEAST_SHARE = 0.0005
-MOST_ALLOWED = {"values": 80, "format": 6}
+# Numbers of distinct values are estimates, and dirt adds a few.
+COUNT_TOLERANCE = 1.5
 
 _SUBJECT = ["entity", "kind", "column_name", "depends_on"]
 _PATTERN_SQL = "regexp_replace(regexp_replace(%s, '[A-Za-z]+', 'A'), '[0-9]+', '9')"
@@ -46,47 +48,14 @@ class Candidates:
     dependencies: Sequence[tuple[str, str]] = ()
 
 
-CANDIDATES = {
-    "transactions": Candidates(
-        ranges=("amount", "txn_year", "card_id"),
-        values=("use_chip", "mcc", "errors"),
-        formats=("zipcode", "merchant_name"),
-        dependencies=(
-            ("merchant_name", "mcc"),
-            ("zipcode", "merchant_state"),
-            ("merchant_city", "merchant_state"),
-            ("mcc", "use_chip"),
-        ),
-    ),
-    "cards": Candidates(
-        ranges=(
-            "credit_limit_amount",
-            "cards_issued_int",
-            "created_at_year",
-            "created_at_month",
-            "expires_year",
-            "year_pin_last_changed_int",
-        ),
-        values=("card_provider", "card_type", "cvv_len", "has_chip_bool"),
-        formats=("created_at", "card_last4"),
-        dependencies=(("card_bin6", "card_provider"), ("card_provider", "cvv_len"), ("card_bin6", "card_type")),
-    ),
-    "users": Candidates(
-        ranges=(
-            "age_current",
-            "age_retirement",
-            "birth_year",
-            "latitude",
-            "longitude",
-            "income_yearly_person",
-            "total_debt",
-            "fico_score",
-        ),
-        values=("gender", "state", "birth_month", "num_credit_cards"),
-        formats=("zipcode", "state", "address_line1"),
-        dependencies=(("zipcode", "state"), ("zipcode", "city"), ("city", "state")),
-    ),
-}
+def candidates_of(records: DataFrame, leave_out: Collection[str] = ()) -> Candidates:
+    """Every rule that the columns' types allow. Only a text determines a column, and only one with no more values."""
+    types = {f.name: f.dataType for f in records.schema if f.name not in leave_out}
+    texts = [name for name, kind in types.items() if isinstance(kind, StringType)]
+    discrete = [name for name, kind in types.items() if isinstance(kind, StringType | IntegerType | BooleanType)]
+    distinct = records.agg(*(F.approx_count_distinct(name).alias(name) for name in discrete)).first()
+    pairs = [(a, b) for a in texts for b in discrete if a != b and 1 < distinct[b] <= COUNT_TOLERANCE * distinct[a]]
+    return Candidates([name for name, kind in types.items() if isinstance(kind, NumericType)], discrete, texts, pairs)
 
 
 def count_facts(records: DataFrame, entity: str, is_new: Column, candidates: Candidates) -> DataFrame:
@@ -124,7 +93,7 @@ def _per_subject(facts: DataFrame, learned: DataFrame) -> DataFrame:
 
 def _not_null_rules(facts: DataFrame) -> DataFrame:
     single = facts.where(F.col("kind").isin("range", "values"))
-    tallied = _tally(single, F.isnotnull("value")).withColumn("kind", F.lit("not_null"))
+    tallied = _tally(single, F.isnotnull("value")).withColumn("kind", F.lit("not_null")).distinct()
     return tallied.withColumn("condition", F.format_string("%s IS NOT NULL", "column_name"))
 
 
@@ -149,7 +118,7 @@ def _range_rules(facts: DataFrame) -> DataFrame:
 def _membership_rules(facts: DataFrame) -> DataFrame:
     is_format = F.col("kind") == "format"
     shown = F.when(is_format, value_pattern(F.col("value"))).otherwise(F.col("value")).alias("value")
-    members = facts.where(F.col("kind").isin(*MOST_ALLOWED) & F.isnotnull("value")).groupBy(*_SUBJECT, shown)
+    members = facts.where(F.col("kind").isin("values", "format") & F.isnotnull("value")).groupBy(*_SUBJECT, shown)
     members = members.agg(F.sum("past").alias("past"), F.sum("new").alias("new"))
     average = F.avg(F.nullif(F.col("past"), F.lit(0)))
     needed = F.greatest(LEAST_RELATIVE_FREQUENCY * average, LEAST_SHARE * F.sum("past"), F.lit(1))
@@ -164,41 +133,45 @@ def _membership_rules(facts: DataFrame) -> DataFrame:
     tested = F.when(is_format, F.format_string(_PATTERN_SQL, "column_name"))
     tested = tested.otherwise(F.format_string("CAST(%s AS STRING)", "column_name"))
     condition = F.format_string("%s IN (%s)", tested, F.array_join("allowed", ", "))
-    few_enough = F.size("allowed") <= F.when(is_format, MOST_ALLOWED["format"]).otherwise(MOST_ALLOWED["values"])
-    return tallied.where(few_enough).withColumn("condition", condition).drop("allowed")
+    return tallied.withColumn("condition", condition).drop("allowed")
+
+
+def usual_values(facts: DataFrame) -> DataFrame:
+    """For every candidate dependency and ``given`` determining value of the past, the ``usual`` dependent value."""
+    pairs = facts.where(
+        (F.col("kind") == "dependency") & ~F.col("given").isin("", UNKNOWN) & ~F.col("value").isin("", UNKNOWN)
+    )
+    usual = F.max(F.struct("past", "value", "new")).alias("usual")
+    per_given = pairs.groupBy(*_SUBJECT, "given").agg(usual, F.sum("past").alias("past"), F.sum("new").alias("new"))
+    return per_given.where(F.col("past") > 0)
 
 
 def _dependency_rules(facts: DataFrame) -> DataFrame:
     """A record keeps a dependency if it has the dependent value that was usual for its determining value.
 
     The record that first shows a determining value proves nothing and is not counted, nor are new records whose
-    determining value has no past.
+    determining value has no past. A column that nearly always has one value depends on nothing.
     """
-    pairs = facts.where(
-        (F.col("kind") == "dependency") & ~F.col("given").isin("", UNKNOWN) & ~F.col("value").isin("", UNKNOWN)
-    )
-    usual = F.max(F.struct("past", "value", "new")).alias("usual")
-    per_given = (
-        pairs.groupBy(*_SUBJECT, "given")
-        .agg(usual, F.sum("past").alias("past"), F.sum("new").alias("new"))
-        .where(F.col("past") > 0)
-    )
-    return per_given.groupBy(*_SUBJECT).agg(
+    values = facts.where((F.col("kind") == "values") & ~F.col("value").isin("", UNKNOWN))
+    top_shares = values.groupBy("entity", "column_name").agg(F.try_divide(F.max("past"), F.sum("past")).alias("share"))
+    tallied = usual_values(facts).groupBy(*_SUBJECT).agg(
         F.sum(F.col("past") - 1).alias("past"),
         F.sum("new").alias("new"),
         F.sum(F.col("usual.past") - 1).alias("past_kept"),
         F.sum("usual.new").alias("new_kept"),
-        F.lit(None).cast("string").alias("condition"),
     )
+    template = f"CAST(%1$s AS STRING) IN ('', '{UNKNOWN}', usual_%1$s_for_%2$s)"
+    varying = tallied.join(top_shares.where(F.col("share") < LEAST_CONFIDENCE), ["entity", "column_name"], "left_semi")
+    return varying.withColumn("condition", F.format_string(template, "column_name", "depends_on"))
 
 
 def suggest_rules(facts: DataFrame) -> DataFrame:
-    """The rules that the past records support, from the output of :func:`count_facts`.
+    """The rules that the past records support, from the stored output of :func:`count_facts`.
 
-    ``condition`` is the Spark SQL that a record should satisfy; a dependency has ``depends_on`` instead. Pass rates
-    are given for the past and the new records, so a rule that the new ones break stands out.
+    ``condition`` is the Spark SQL that a record should satisfy; that of a dependency refers to the usual value, which
+    :func:`apply_rules` looks up. Pass rates are given for the past and the new records, so a rule that the new ones
+    break stands out.
     """
-    facts = materialize(facts, "facts")
     tried = reduce(
         DataFrame.unionByName,
         (learn(facts) for learn in (_not_null_rules, _range_rules, _membership_rules, _dependency_rules)),
@@ -217,6 +190,16 @@ def suggest_rules(facts: DataFrame) -> DataFrame:
     )
 
 
-def as_advisory_rules(suggestions: Iterable[Row]) -> list[Rule]:
-    """Suggestions that were agreed on, as rules for :func:`cardlake.operators.rules.tag_violations`."""
-    return [Rule(f"{s.column_name}_{s.kind}", ~F.expr(s.condition), blocking=False) for s in suggestions if s.condition]
+def rule_code(suggestion: Row) -> str:
+    return "_".join(filter(None, (suggestion.column_name, suggestion.kind, suggestion.depends_on)))
+
+
+def apply_rules(records: DataFrame, suggestions: Iterable[Row], usual: DataFrame | None = None) -> DataFrame:
+    """Add ``dq_errors``: the agreed ``suggestions`` that each record breaks. Dependencies need :func:`usual_values`."""
+    suggestions, joined = list(suggestions), records
+    for rule in (suggestion for suggestion in suggestions if suggestion.depends_on):
+        own = usual.where(reduce(lambda a, b: a & b, (F.col(name) == rule[name] for name in _SUBJECT)))
+        names = (rule.depends_on, f"usual_{rule.column_name}_for_{rule.depends_on}")
+        joined = lookup(joined, own.select("given", "usual.value").toDF(*names), [rule.depends_on], sized_by=records)
+    rules = [Rule(rule_code(rule), ~F.expr(rule.condition), blocking=False) for rule in suggestions]
+    return tag_violations(joined, rules).drop(*(set(joined.columns) - set(records.columns)))

@@ -16,11 +16,11 @@ from cardlake.inputs import accepted_cards, accepted_transactions, accepted_user
 from cardlake.models import anomalies, fraud, rule_mining
 from cardlake.models import queries as models
 from cardlake.models.users import segment_users
-from cardlake.operators.rules import tag_violations
 from cardlake.plans import USERS
 from cardlake.quality import queries as quality
 from cardlake.quality import sketches
 from cardlake.session import local_frame
+from cardlake.storage import materialize
 from tests import plain_python as plain
 from tests.comparison import assert_same_rows
 
@@ -180,19 +180,34 @@ def test_every_record_has_its_own_anomaly_rank(spark, data_dir):
 
 
 def test_suggested_rules_hold_as_often_as_they_claim(spark, data_dir):
-    suggested = models.suggest_quality_rules(spark, data_dir).collect()
+    facts = models.rule_facts(spark, data_dir)
+    suggested, usual = rule_mining.suggest_rules(facts).collect(), materialize(rule_mining.usual_values(facts), "usual")
     for entity, accepted in (
         ("transactions", accepted_transactions),
         ("cards", accepted_cards),
         ("users", accepted_users),
     ):
-        own = [s for s in suggested if s.entity == entity and s.condition]
-        if own:
-            tagged = tag_violations(accepted(spark, data_dir), rule_mining.as_advisory_rules(own))
+        if own := [s for s in suggested if s.entity == entity]:
+            tagged = rule_mining.apply_rules(accepted(spark, data_dir), own, usual)
             broken = Counter(code for (codes,) in tagged.select("dq_errors").collect() for code in codes)
             for s in own:
                 claimed = s.past_rows * (1 - s.past_pass_rate) + s.new_rows * (1 - (s.new_pass_rate or 0))
-                assert broken[f"{s.column_name}_{s.kind}"] == round(claimed)
+                assert broken[rule_mining.rule_code(s)] == round(claimed)
+
+
+def test_planted_rules_are_found_and_their_violations_caught(spark):
+    schema = "shop string, town string, till int"
+    past = local_frame(spark, [(f"s{n % 200}", f"t{n % 100}", n % 7) for n in range(2000)], schema)
+    facts = rule_mining.count_facts(past, "sales", F.lit(False), rule_mining.candidates_of(past))
+    suggested = rule_mining.suggest_rules(facts).collect()
+    new = local_frame(spark, [("s1", "t1", 1), ("s1", "t2", 1), ("s1", "t100", 1), ("s200", "t5", 1)], schema)
+    tagged = rule_mining.apply_rules(new, suggested, rule_mining.usual_values(facts))
+    assert {row[:2]: set(row.dq_errors) for row in tagged.collect()} == {
+        ("s1", "t1"): set(),
+        ("s1", "t2"): {"town_dependency_shop"},
+        ("s1", "t100"): {"town_dependency_shop", "town_values"},
+        ("s200", "t5"): {"shop_values"},
+    }
 
 
 def test_suggestions_find_real_dependencies_and_leave_out_dirt(spark, large_dir):
@@ -203,7 +218,7 @@ def test_suggestions_find_real_dependencies_and_leave_out_dirt(spark, large_dir)
 
     ranges = [s for s in suggested if s.kind == "range" and s.column_name in ("fico_score", "longitude")]
     rows = local_frame(spark, [(700, -100.0), (999, -100.0), (0, -999.0)], "fico_score int, longitude double")
-    tagged = tag_violations(rows, rule_mining.as_advisory_rules(ranges))
+    tagged = rule_mining.apply_rules(rows, ranges)
     assert [len(row.dq_errors) for row in tagged.collect()] == [0, 1, 2]
 
 
