@@ -13,16 +13,17 @@ from cardlake.ingest import landing, loads, user_ids
 from cardlake.lake import Lake, iso_day
 from cardlake.plans import ENTITIES
 from cardlake.sinks.dated import land_extract, replace_folder, write_json
-from cardlake.sources.files import scan_drop_folder
+from cardlake.sources.files import list_drop_folder
 from cardlake.sources.warehouse import CatalogWarehouse, JdbcWarehouse, Warehouse, extract
 from cardlake.standardize import jobs, routes
 from cardlake.streaming.base import dropped_files_stream, parquet_stream
 from cardlake.streaming.bursts import BurstsStream
 from cardlake.streaming.cards import CardFilesStream, CardUpsertsStream
-from cardlake.streaming.transactions import DedupeStream, HourlyTotalsStream, StandardizeStream
+from cardlake.streaming.transactions import AcceptedTableStream, DedupeStream, HourlyTotalsStream, StandardizeStream
 
 STREAMS = {
     "standardize": StandardizeStream,
+    "accepted-table": AcceptedTableStream,
     "dedupe": DedupeStream,
     "hourly-totals": HourlyTotalsStream,
     "bursts": BurstsStream,
@@ -45,8 +46,8 @@ def extract_command(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def land_command(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Copy a folder's cards or users files, unchanged, into the raw zone. Files of no bytes are left out."""
-    files = scan_drop_folder(spark, args.source, args.date, f"*.{landing.FILE_EXTENSIONS[args.entity]}")
+    """Copy a folder's cards or users files, unchanged, into the raw zone."""
+    files = landing.dropped_files(spark, args.source, args.entity, args.date)
     print(f"Landed {landing.land_raw(files, args.lake, args.entity)} files.")
 
 
@@ -57,13 +58,13 @@ def assign_ids_command(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def archives_command(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take a folder of ZIP archives all the way to standardized cards and users."""
-    archives = scan_drop_folder(spark, args.source, args.date, "*.zip").withColumnRenamed("file_id", "archive_id")
+    archives = list_drop_folder(spark, args.source, args.date, "*.zip").withColumnRenamed("file_id", "archive_id")
     routes.archive_route(archives, args.lake, {"cards": args.cards_member, "users": args.users_member}).show()
 
 
 def standardize_command(spark: SparkSession, args: argparse.Namespace) -> None:
     """Standardize one Parquet, CSV or JSON Lines input."""
-    jobs.standardize_path(spark, args.entity, args.source, args.lake, args.date, args.format, args.multi_line)
+    jobs.standardize_path(spark, args.entity, args.source, args.lake, args.date, args.format, not args.single_line)
 
 
 def daily_command(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -71,6 +72,12 @@ def daily_command(spark: SparkSession, args: argparse.Namespace) -> None:
     jobs.run_daily(spark, args.entities, args.date, args.lake, redo=args.redo).show()
 
 
+def day_command(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land the transactions table and the cards and users folders under one date, and standardize them."""
+    folders = {"cards": args.cards, "users": args.users}
+    routes.run_day(_warehouse(spark, args), args.table, folders, args.lake, args.date, args.redo).show()
+
+
 def backfill_command(spark: SparkSession, args: argparse.Namespace) -> None:
     """Standardize every landed transactions extract that is not finished."""
     print(f"Standardized {len(jobs.backfill(spark, args.lake))} dates.")
@@ -79,7 +86,8 @@ def backfill_command(spark: SparkSession, args: argparse.Namespace) -> None:
 def load_command(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace a warehouse table with a day's landed cards or users files."""
     load = {"cards": loads.load_cards, "users": loads.load_users}[args.entity]
-    load(landing.read_landed(spark, args.lake, args.entity, [args.date]), _warehouse(spark, args), args.namespace)
+    files = landing.read_landed(spark, args.lake, args.entity, [args.date], divided=True)
+    load(files, _warehouse(spark, args), args.namespace)
 
 
 def stream_command(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -92,6 +100,12 @@ def stream_command(spark: SparkSession, args: argparse.Namespace) -> None:
     job.start(source, args.every).awaitTermination()
 
 
+def compact_command(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of the accepted-table stream. That stream must not be running."""
+    before, after = AcceptedTableStream(spark, args.lake).compact(args.target_rows)
+    print(f"{before} files became {after}.")
+
+
 def query_command(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a query, such as quality.late_arrivals, on a folder of raw tables."""
     package, _, name = args.name.rpartition(".")
@@ -144,12 +158,18 @@ def build_parser() -> argparse.ArgumentParser:
     option("entity", choices=ENTITIES)
     option("source", help="file or folder to read")
     option("--format", choices=("parquet", "csv", "json"), help="if not the usual one of the entity")
-    option("--multi-line", action="store_true", help="quoted CSV fields may hold line breaks")
+    option("--single-line", action="store_true", help="no CSV field holds a line break, so large files can be split")
 
     option = command("daily", daily_command)
     option("--entities", nargs="+", choices=ENTITIES, default=list(ENTITIES))
     option("--redo", action="store_true", help="also run the entities that are finished")
 
+    option = command("day", day_command, warehouse=True)
+    option("--table", required=True, help="warehouse table of the transactions")
+    option("--cards", required=True, help="folder of delivered CSV files")
+    option("--users", required=True, help="folder of delivered JSON files")
+    option("--redo", action="store_true", help="land and run again the entities that are finished")
+
     command("backfill", backfill_command, dated=False)
 
     option = command("load", load_command, warehouse=True)
@@ -162,6 +182,9 @@ def build_parser() -> argparse.ArgumentParser:
     option("--every", help="keep running at this interval, such as '1 minute', instead of stopping when caught up")
     option("--files-per-increment", type=int)
 
+    option = command("compact", compact_command, dated=False)
+    option("--target-rows", type=int, default=1_000_000, help="the most rows in one file")
+
     option = command("query", query_command, dated=False, in_lake=False)
     option("name", help="PACKAGE.QUERY")
     option("data_dir", help="folder that holds the raw tables")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlake.operators.dedup import latest_per_key
@@ -10,27 +10,22 @@ from cardlake.operators.joins import lookup
 from cardlake.plans.cards import CARD_KEY, CARDS
 from cardlake.session import cached
 from cardlake.sinks.dated import replace_partitions
-from cardlake.sinks.table import StoredTable
+from cardlake.sinks.table import LayeredTable
 
 TRACKED_COLUMNS = ("credit_limit_amount", "card_last4", "expires_year", "expires_month", "card_on_dark_web_bool")
-CARD_BUCKETS = 8
 
 
-def card_bucket() -> Column:
-    """The partition of a card in a stored table.
-
-    A drop touches cards all over the key range, so more partitions would not save any rewriting. A large partition
-    is written by many tasks.
-    """
-    return F.pmod(F.xxhash64(*CARD_KEY), F.lit(CARD_BUCKETS))
+def current_cards(spark: SparkSession, folder: str) -> LayeredTable:
+    """The table of each card's record from the latest drop."""
+    return LayeredTable(spark, folder, lambda rows: latest_per_key(rows, CARD_KEY, ["updated_on"], tiebreak=()))
 
 
-def start_current_cards(table: StoredTable, cards: DataFrame) -> None:
+def start_current_cards(table: LayeredTable, cards: DataFrame) -> None:
     """Make a full snapshot of accepted cards the current table."""
-    table.replace(cards.select(*CARDS.columns, F.lit(None).cast("date").alias("updated_on")), card_bucket())
+    table.reset(cards.select(*CARDS.columns, F.lit(None).cast("date").alias("updated_on")))
 
 
-def apply_card_drops(table: StoredTable, raw_drops: DataFrame, quarantine_folder: str) -> None:
+def apply_card_drops(table: LayeredTable, raw_drops: DataFrame, quarantine_folder: str) -> None:
     """Standardize each ``ingest_date`` of ``raw_drops`` on its own, and upsert its accepted records.
 
     The record of the latest drop replaces a card's whole row, so drops may be applied together or again. Rejects go
@@ -39,7 +34,7 @@ def apply_card_drops(table: StoredTable, raw_drops: DataFrame, quarantine_folder
     with cached(CARDS.prepare(raw_drops, per=["ingest_date"])) as records:
         replace_partitions(CARDS.bad(records), quarantine_folder, ["ingest_date"])
         changes = CARDS.good(records, ["ingest_date"]).select(*CARDS.columns, F.col("ingest_date").alias("updated_on"))
-        table.merge(changes, card_bucket(), lambda rows: latest_per_key(rows, CARD_KEY, ["updated_on"], tiebreak=()))
+        table.add(changes)
 
 
 def _dated_records(cards: DataFrame, updates: DataFrame, columns: tuple[str, ...]) -> tuple[DataFrame, Window]:
@@ -65,8 +60,13 @@ def card_history(cards: DataFrame, updates: DataFrame, tracked: tuple[str, ...]
     )
 
 
-def credit_limit_as_of(transactions: DataFrame, cards: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each transaction with the credit limit that its card had on that day, and whether the amount exceeds it."""
+def credit_limit_as_of(
+    transactions: DataFrame, cards: DataFrame, updates: DataFrame, keys: DataFrame | None = None
+) -> DataFrame:
+    """Each transaction with the credit limit that its card had on that day, and whether the amount exceeds it.
+
+    ``keys`` has the transactions' cards and is cheaper to read; hot ones are looked for there.
+    """
     records, in_order = _dated_records(cards, updates, ("credit_limit_amount",))
     source = F.when(F.isnull("valid_from"), "snapshot").otherwise("update")
     periods = records.withColumns({"valid_to": F.lead("valid_from").over(in_order), "limit_source": source})
@@ -74,7 +74,7 @@ def credit_limit_as_of(transactions: DataFrame, cards: DataFrame, updates: DataF
     day = F.col("transaction_datetime").cast("date")
     in_force = F.coalesce(F.col("valid_from") <= day, F.lit(True)) & F.coalesce(day < F.col("valid_to"), F.lit(True))
     columns = ["src_row", *CARD_KEY, "transaction_datetime", "amount"]
-    return lookup(transactions.select(*columns), periods, CARD_KEY, "left", in_force).select(
+    return lookup(transactions.select(*columns), periods, CARD_KEY, "left", in_force, sized_by=keys).select(
         *columns,
         F.coalesce("limit_source", F.lit("none")).alias("limit_source"),
         F.col("valid_from").alias("limit_date"),

@@ -37,14 +37,18 @@ def snapshot_diff(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     )
 
 
-def enrich(transactions: DataFrame, cards: DataFrame, users: DataFrame) -> DataFrame:
-    """Each transaction with its card's and its holder's attributes, null where they are unknown. Nothing sensitive."""
+def enrich(transactions: DataFrame, cards: DataFrame, users: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """Each transaction with its card's and its holder's attributes, null where they are unknown. Nothing sensitive.
+
+    ``keys`` has the transactions' cards and is cheaper to read; hot ones are looked for there.
+    """
+    keys = transactions if keys is None else keys
     card = cards.select(*CARD_KEY, F.lit(True).alias("card_found"), "card_provider", "card_type", "credit_limit_amount")
     user = users.select(
         "user_id", F.lit(True).alias("user_found"), "gender", "fico_score", F.col("state").alias("home_state")
     )
-    with_cards = lookup(transactions.select(*WIDE_TRANSACTION_COLUMNS), card, CARD_KEY)
-    wide = lookup(with_cards, user, ["user_id"], sized_by=transactions)
+    with_cards = lookup(transactions.select(*WIDE_TRANSACTION_COLUMNS), card, CARD_KEY, sized_by=keys)
+    wide = lookup(with_cards, user, ["user_id"], sized_by=keys)
     states_known = ~F.col("merchant_state").isin("", UNKNOWN) & (F.col("home_state") != "")
     out_of_state = F.when(states_known, F.upper("merchant_state") != F.upper("home_state"))
     return wide.fillna(False, ["card_found", "user_found"]).withColumn("out_of_state", out_of_state)

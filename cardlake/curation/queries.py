@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.curation import cards, dimensions, transactions
-from cardlake.inputs import accepted_card_updates, accepted_cards, accepted_transactions, accepted_users
+from cardlake.inputs import accepted_card_updates, accepted_cards, accepted_transactions, accepted_users, transaction_keys
 from cardlake.lake import Lake
 from cardlake.plans import USERS
 from cardlake.sinks.dated import read_partitioned, replace_folder
-from cardlake.sinks.table import StoredTable
 from cardlake.sources.scans import scan_table
 
 # The incremental jobs load the batches up to this date in a first run, and the later ones in a second.
@@ -40,7 +39,7 @@ def dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_transaction_corrections(spark: SparkSession, data_dir: str, through: str = FIRST_RUN_THROUGH) -> DataFrame:
     """The current transactions table after all batches have been merged into it."""
-    table = StoredTable(spark, Lake.scratch(spark, "corrections").published("current_transactions"))
+    table = transactions.current_transactions(spark, Lake.scratch(spark, "corrections").published("current_transactions"))
     for batches in _two_runs(accepted_transactions(spark, data_dir), through):
         transactions.merge_corrections(table, batches)
     return table.read()
@@ -58,7 +57,7 @@ def publish_monthly_transactions(spark: SparkSession, data_dir: str, through: st
 def upsert_card_updates(spark: SparkSession, data_dir: str, through: str = FIRST_RUN_THROUGH) -> DataFrame:
     """The current cards table after all drops have been applied to the first snapshot."""
     lake = Lake.scratch(spark, "current-cards")
-    table = StoredTable(spark, lake.published("current_cards"))
+    table = cards.current_cards(spark, lake.published("current_cards"))
     cards.start_current_cards(table, accepted_cards(spark, data_dir))
     for drops in _two_runs(scan_table(spark, data_dir, "card_updates"), through):
         cards.apply_card_drops(table, drops, lake.quarantine("card_updates"))
@@ -75,7 +74,10 @@ def card_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def credit_limit_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with the limit that its card had on that day."""
     return cards.credit_limit_as_of(
-        accepted_transactions(spark, data_dir), accepted_cards(spark, data_dir), accepted_card_updates(spark, data_dir)
+        accepted_transactions(spark, data_dir),
+        accepted_cards(spark, data_dir),
+        accepted_card_updates(spark, data_dir),
+        transaction_keys(spark, data_dir),
     )
 
 
@@ -88,7 +90,10 @@ def user_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table of transactions with their cards and users."""
     wide = dimensions.enrich(
-        accepted_transactions(spark, data_dir), accepted_cards(spark, data_dir), accepted_users(spark, data_dir)
+        accepted_transactions(spark, data_dir),
+        accepted_cards(spark, data_dir),
+        accepted_users(spark, data_dir),
+        transaction_keys(spark, data_dir),
     )
     return _publish(wide, "wide_transactions")
 

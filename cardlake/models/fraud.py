@@ -25,13 +25,16 @@ HASHED_FEATURES = 2**13
 PRIOR_STRENGTH = 3.0
 
 
-def fraud_traits(transactions: DataFrame, cards: DataFrame, users: DataFrame) -> DataFrame:
+def fraud_traits(
+    transactions: DataFrame, cards: DataFrame, users: DataFrame, keys: DataFrame | None = None
+) -> DataFrame:
     """Each distinct transaction's ``src_row``, time, label and traits. No card number or security code is read."""
     used = ["src_row", *CARD_KEY, "transaction_datetime", "is_fraud", "use_chip", "mcc", "merchant_state", "amount"]
     rows = transactions.select(*used, (F.col("errors") != NO_ERROR).alias("terminal_error")).distinct()
+    keys = transactions if keys is None else keys
     homes = users.select("user_id", F.nullif(F.upper("state"), F.lit("")).alias("home_state"))
-    rows = lookup(rows, cards.select(*CARD_KEY, "card_on_dark_web_bool"), CARD_KEY, sized_by=transactions)
-    rows = lookup(rows, homes, ["user_id"], sized_by=transactions)
+    rows = lookup(rows, cards.select(*CARD_KEY, "card_on_dark_web_bool"), CARD_KEY, sized_by=keys)
+    rows = lookup(rows, homes, ["user_id"], sized_by=keys)
 
     state, amount = F.upper("merchant_state"), F.col("amount")
     place = (

@@ -1,4 +1,4 @@
-"""A many-to-one join that stays balanced when a few keys hold most of the rows."""
+"""Joins that stay balanced when a few keys hold most of the rows."""
 
 from __future__ import annotations
 
@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.session import broadcast_limit, estimated_bytes, local_frame
+from cardlake.storage import materialize
 
 ROWS_PER_PIECE = 100_000
 # A key outside the heaviest 10,000 holds less than a ten-thousandth of the rows and joins like any other.
 MOST_HOT_KEYS = 10_000
 PROBE_FRACTION = 0.01
+PAIRED_ROWS = 200
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_piece: int) -> list:
@@ -64,3 +66,24 @@ def lookup(
     if condition is not None:
         matches.append(condition)
     return rows.join(table.withColumnsRenamed(table_keys), matches, how).drop("_piece", *table_keys.values())
+
+
+def pair_up(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], right_id: str, rows_per_piece: int = PAIRED_ROWS
+) -> DataFrame:
+    """An inner join in which both sides may have many rows per key, and whose pairs are made by many tasks.
+
+    A large group of ``right`` is cut into pieces by ``right_id``, and its ``left`` rows are sent to each piece.
+    """
+    sizes = right.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_piece).alias("_pieces"))
+    large = materialize(sizes.where(F.col("_pieces") > 1), "large-groups")
+    if large.isEmpty():
+        return left.join(right, list(keys))
+    tasks, pieces = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.coalesce("_pieces", F.lit(1))
+
+    def dealt(side: DataFrame, piece: Column) -> DataFrame:
+        spread = lookup(side, large, keys).repartition(tasks, *side.columns)
+        return spread.withColumn("_piece", piece).drop("_pieces").repartition(tasks, *keys, "_piece")
+
+    to_every_piece = dealt(left, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return to_every_piece.join(dealt(right, F.pmod(F.xxhash64(right_id), pieces)), [*keys, "_piece"]).drop("_piece")

@@ -14,6 +14,8 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardlake.operators.joins import pair_up
+
 MOST_EDITS = 2
 PARTS = 6
 
@@ -52,7 +54,6 @@ def near_texts(df: DataFrame, block: Sequence[str], text: str) -> DataFrame:
     shorter = _signatures(texts, text, [(0, 0)]).withColumnRenamed(text, "text_a")
     longer = _signatures(texts, text, growths).withColumnRenamed(text, "text_b")
     in_order = (F.length("text_a") < F.length("text_b")) | (F.col("text_a") < F.col("text_b"))
-    candidates = (
-        longer.join(shorter, [*block, "_signature"]).where(in_order).select(*block, "text_a", "text_b").distinct()
-    )
+    met = pair_up(longer, shorter, [*block, "_signature"], "text_a")
+    candidates = met.where(in_order).select(*block, "text_a", "text_b").distinct()
     return candidates.withColumn("distance", F.levenshtein("text_a", "text_b", MOST_EDITS)).where(F.col("distance") > 0)

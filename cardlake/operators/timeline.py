@@ -7,7 +7,9 @@ the key's volume.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ LONG_SPAN = 64 * 24 * 60
 SHORT_SPAN_REACHES = 12
 # Rows of one minute are handled in blocks of 2^16 consecutive ids, which bounds every list that is collected.
 ID_BLOCK_BITS = 16
+MOST_DAY_RANGES = 32
 
 
 def in_spans(df: DataFrame, width: int, reach: int) -> DataFrame:
@@ -129,3 +132,15 @@ def merge_intervals(intervals: DataFrame, keys: Sequence[str], gap: int, aggrega
         .groupBy(*keys, F.col("_start").alias("first_minute"))
         .agg(F.max("last_minute").alias("last_minute"), *aggregates)
     )
+
+
+def on_days(column: Column, days: Iterable[int], unit: Callable[[int], Column] = F.lit) -> Column:
+    """A filter that lets these days through and, being ranges, reaches the files. ``unit`` gives a day's first value.
+
+    Only the widest gaps between the days are left out, so the filter stays short; it may let other days through.
+    """
+    days = sorted(days)
+    gaps = sorted(range(1, len(days)), key=lambda at: days[at - 1] - days[at])[:MOST_DAY_RANGES]
+    bounds = sorted({0, len(days), *(at for at in gaps if days[at] - days[at - 1] > 1)})
+    ranges = ((column >= unit(days[first])) & (column < unit(days[end - 1] + 1)) for first, end in pairwise(bounds))
+    return reduce(lambda some, more: some | more, ranges, F.lit(False))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardlake.functions import card_token, match_form
 from cardlake.operators.graph import connected_components, star_edges
-from cardlake.operators.joins import lookup
+from cardlake.operators.joins import lookup, pair_up
 from cardlake.operators.similarity import near_texts
 from cardlake.plans.users import ZIPCODE_DIGITS
 from cardlake.quality.integrity import CARD_NUMBER_LENGTHS
@@ -29,13 +29,10 @@ def similar_users(users: DataFrame) -> DataFrame:
 
     repeated = people.groupBy("block", "name").count().where(F.col("count") > 1)
     namesakes = repeated.select("block", "name", "name", F.lit(0)).toDF("block", "text_a", "text_b", "distance")
-    pairs = (
-        near_texts(people, ["block"], "name")
-        .unionByName(namesakes)
-        .join(people.toDF("a", "block", "text_a"), ["block", "text_a"])
-        .join(people.toDF("b", "block", "text_b"), ["block", "text_b"])
-        .where((F.col("distance") > 0) | (F.col("a") < F.col("b")))
-    )
+    pairs = near_texts(people, ["block"], "name").unionByName(namesakes)
+    for side in "ab":
+        pairs = pair_up(pairs, people.toDF(side, "block", f"text_{side}"), ["block", f"text_{side}"], side)
+    pairs = pairs.where((F.col("distance") > 0) | (F.col("a") < F.col("b")))
     return pairs.select(F.least("a", "b").alias("user_id_a"), F.greatest("a", "b").alias("user_id_b"), "distance")
 
 

@@ -57,7 +57,7 @@ def card_count_mismatches(users: DataFrame, card_outcomes: DataFrame) -> DataFra
     return compared.where(F.col("accepted_cards") != F.col("declared_cards")).withColumn("explained", explained)
 
 
-def outside_card_life(transactions: DataFrame, cards: DataFrame) -> DataFrame:
+def outside_card_life(transactions: DataFrame, cards: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Transactions in a month before their card was opened or after it expired."""
     lives = cards.select(
         *CARD_KEY,
@@ -67,9 +67,8 @@ def outside_card_life(transactions: DataFrame, cards: DataFrame) -> DataFrame:
     month = month_number(F.col("txn_year"), F.col("txn_month"))
     early, late = F.col("opened") - month, month - F.col("expires")
     columns = ["src_row", *CARD_KEY, "transaction_datetime", "amount"]
-    outside = lookup(
-        transactions.select(*columns, "txn_year", "txn_month"), lives, CARD_KEY, "inner", (early > 0) | (late > 0)
-    )
+    dated = transactions.select(*columns, "txn_year", "txn_month")
+    outside = lookup(dated, lives, CARD_KEY, "inner", (early > 0) | (late > 0), sized_by=keys)
     return outside.select(
         *columns,
         F.when(early > 0, "before_opening").otherwise("after_expiry").alias("reason"),

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.inputs import RAW_TABLES, accepted_cards, accepted_transactions, accepted_users, raw_table
+from cardlake.inputs import RAW_TABLES, accepted_cards, accepted_transactions, accepted_users, raw_table, transaction_keys
 from cardlake.lake import Lake
 from cardlake.operators.rules import failure_counts
 from cardlake.plans import CARDS, ENTITIES, USERS, Entity
@@ -107,7 +107,9 @@ def card_count_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transactions_outside_card_life(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions dated before their card was opened or after it expired."""
-    return integrity.outside_card_life(accepted_transactions(spark, data_dir), accepted_cards(spark, data_dir))
+    return integrity.outside_card_life(
+        accepted_transactions(spark, data_dir), accepted_cards(spark, data_dir), transaction_keys(spark, data_dir)
+    )
 
 
 def card_number_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,11 @@
-"""A keyed Parquet table that is updated in place and is never seen half written."""
+"""Parquet tables that are updated in place and are never seen half written."""
 
 from __future__ import annotations
 
+import math
+import time
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection
 from typing import Any
 
@@ -10,8 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardlake.session import cached, empty_frame
-from cardlake.storage import Journal, list_names, partition_values
+from cardlake.session import cached, empty_frame, estimated_bytes
+from cardlake.storage import Journal, discard, list_names, partition_values
+
+# How long a reader may go on with a version of a table that has been replaced.
+GRACE_SECONDS = 6 * 3600
+FEWEST_LAYERS_MERGED = 4
+# The data folders that this process has written, and since when each has been of no use.
+_WRITTEN: dict[str, float | None] = {}
 
 
 class StoredTable:
@@ -54,44 +63,127 @@ class StoredTable:
         return self.spark.read.schema(schema).parquet(*folders) if folders else empty_frame(self.spark, schema)
 
     def replace(
-        self, rows: DataFrame, partition: Column, only: Collection[str] | None = None, mark: Any = None
+        self,
+        rows: DataFrame,
+        partition: Column,
+        only: Collection[str] | None = None,
+        mark: Any = None,
+        arrange: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         """Commit ``rows`` in place of the partitions named in ``only``, or of the whole table.
 
         ``partition`` gives each row a short, path-safe name. The rebalance makes files of an even size: it joins
-        the rows of a small partition and divides a large one among many tasks.
+        the rows of a small partition and divides a large one among many tasks. ``arrange`` takes its place.
         """
         write = uuid.uuid4().hex
         data = f"{self.folder}/data/{write}"
         named = rows.withColumn("part", partition.cast("string"))
-        named.hint("rebalance", "part").write.partitionBy("part").parquet(data)
+        _WRITTEN[data] = None
+        (arrange(named) if arrange else named.hint("rebalance", "part")).write.partitionBy("part").parquet(data)
         current = {} if only is None else self._state()["partitions"]
         partitions = {name: earlier for name, earlier in current.items() if name not in only}
         partitions.update(dict.fromkeys(partition_values(self.spark, data, "part"), write))
         self._journal.append({"partitions": partitions, "schema": rows.schema.jsonValue(), "mark": mark})
 
     def merge(
-        self,
-        changes: DataFrame,
-        partition: Column,
-        combine: Callable[[DataFrame], DataFrame],
-        mark: Any = None,
-        affected: Column | None = None,
+        self, changes: DataFrame, partition: Column, combine: Callable[[DataFrame], DataFrame], mark: Any = None
     ) -> None:
         """Commit ``combine`` of the stored rows and ``changes``. Only affected partitions are read and rewritten.
 
-        A change affects its own partition, unless ``affected`` gives an array of names for it. ``combine`` must not
-        move a row out of the affected partitions.
+        ``combine`` must not move a row out of the affected partitions.
         """
         if not self._state()["partitions"]:
             self.replace(combine(changes), partition, mark=mark)
             return
         with cached(changes):
-            names = partition.cast("string") if affected is None else F.explode(affected)
-            touched = {name for (name,) in changes.select(names).distinct().collect()}
+            touched = {name for (name,) in changes.select(partition.cast("string")).distinct().collect()}
             self.replace(combine(self.read(touched).unionByName(changes)), partition, touched, mark)
 
+    def compact(self, group: Column, target_rows: int = 1_000_000) -> tuple[int, int]:
+        """Merge the small files of each ``group`` of rows, and return the table's number of files before and after.
+
+        No partition may mix groups. A group is left alone if no file exceeds ``target_rows`` and its files hold half of
+        that on average. Rows and progress mark stay the same.
+        """
+        if not self.partitions:
+            return 0, 0
+        name = F.regexp_extract(F.col("_metadata.file_path"), r"/part=([^/]+)/[^/]+\z", 1)
+        files = self.read().groupBy(group.cast("string"), name, F.col("_metadata.file_path")).count().collect()
+        sizes, names = defaultdict(list), defaultdict(set)
+        for key, partition, _, rows in files:
+            sizes[key].append(rows)
+            names[key].add(partition)
+        untidy = [key for key, rows in sizes.items() if max(rows) > target_rows or len(rows) > math.ceil(2 * sum(rows) / target_rows)]
+        if untidy:
+            # Files are filled to three quarters, which leaves room for the unevenness of dealing rows out.
+            counts = {key: max(round(sum(sizes[key]) / (0.75 * target_rows)), math.ceil(sum(sizes[key]) / target_rows)) for key in untidy}
+            file_count = F.create_map(*(F.lit(item) for pair in counts.items() for item in pair))[F.col("part")]
+            file = F.pmod(F.monotonically_increasing_id(), file_count)
+
+            def arrange(rows: DataFrame) -> DataFrame:
+                return rows.withColumn("part", F.concat_ws("-", "part", file)).repartition("part")
+
+            merged = set().union(*(names[key] for key in untidy))
+            self.replace(self.read(merged), group, merged, self.mark, arrange)
+        return len(files), len(self.read().inputFiles())
+
     def superseded_folders(self) -> list[str]:
         """Data folders that the table no longer uses. A retention job may remove them once no reader is that old."""
         data, in_use = f"{self.folder}/data", set(self._state()["partitions"].values())
         return [f"{data}/{write}" for write in list_names(self.spark, data) if write not in in_use]
+
+    def expire(self, grace_seconds: float = GRACE_SECONDS) -> None:
+        """Remove the superseded and abandoned folders that this process wrote, once they have been so for a while."""
+        for folder in set(self.superseded_folders()) & _WRITTEN.keys():
+            _WRITTEN[folder] = _WRITTEN[folder] or time.time()
+            if time.time() - _WRITTEN[folder] >= grace_seconds:
+                discard(self.spark, folder)
+                del _WRITTEN[folder]
+
+
+class LayeredTable:
+    """A table whose updates cost what they bring: each is stored as a layer, and layers are resolved when read.
+
+    ``resolve`` turns any union of layers into their net rows, in whatever order they came. Newer layers are merged
+    once several have grown to half the size of the one below, so there are few of them and a row is rewritten few times.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, resolve: Callable[[DataFrame], DataFrame], order: str | None = None
+    ):
+        self.stored = StoredTable(spark, folder)
+        self._resolve, self._order = resolve, order
+
+    @property
+    def mark(self) -> Any:
+        return self.stored.mark
+
+    def read(
+        self, narrow: Callable[[DataFrame], DataFrame] | None = None, default_schema: str | StructType | None = None
+    ) -> DataFrame:
+        """The net rows. ``narrow`` picks whole keys first, and a filter on the column ``order`` skips files."""
+        rows = self.stored.read(default_schema=default_schema)
+        rows = narrow(rows) if narrow else rows
+        return self._resolve(rows) if len(self.stored.partitions) > 1 else rows
+
+    def _commit(self, rows: DataFrame, in_place_of: Collection[str], mark: Any) -> None:
+        def arrange(named: DataFrame) -> DataFrame:
+            return named.sortWithinPartitions("part", self._order) if self._order else named
+
+        name = f"{int(max(self.stored.partitions, default=0)) + 1:010d}"
+        self.stored.replace(self._resolve(rows), F.lit(name), in_place_of, mark, arrange)
+
+    def reset(self, rows: DataFrame) -> None:
+        self._commit(rows, self.stored.partitions, None)
+
+    def add(self, changes: DataFrame, mark: Any = None) -> None:
+        self._commit(changes, (), mark)
+        merged, newer_bytes = [], 0
+        for name in reversed(self.stored.partitions):
+            size = estimated_bytes(self.stored.read([name]))
+            if merged and size > 2 * newer_bytes:
+                break
+            merged, newer_bytes = [*merged, name], newer_bytes + size
+        if len(merged) >= FEWEST_LAYERS_MERGED:
+            self._commit(self.stored.read(merged), merged, mark)
+        self.stored.expire()

@@ -119,6 +119,12 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared.rstrip('/')}/cardlake/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def discard(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller made under a fresh name in this run."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a work table and read it back.
 
@@ -145,8 +151,7 @@ class WorkTables:
         return self
 
     def __exit__(self, *_) -> None:
-        file_system, location = _locate(self.spark, self._folder)
-        file_system.delete(location, True)
+        discard(self.spark, self._folder)
 
     def _write(self, df: DataFrame, folder: str) -> DataFrame:
         with setting(self.spark, _DROP_SHUFFLE_FILES, "true"):

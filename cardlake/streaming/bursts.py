@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlake.functions import epoch_minute
 from cardlake.functions.numbers import money_total
-from cardlake.functions.times import MINUTES_PER_DAY, month_label
+from cardlake.functions.times import MINUTES_PER_DAY
 from cardlake.lake import Lake
-from cardlake.operators.timeline import merge_intervals
+from cardlake.operators.timeline import merge_intervals, on_days
 from cardlake.plans import TRANSACTIONS
 from cardlake.plans.cards import CARD_KEY
-from cardlake.sinks.table import StoredTable
+from cardlake.session import cached
+from cardlake.sinks.table import LayeredTable
 from cardlake.streaming.transactions import TransactionsJob
 
 BURSTS_SCHEMA = (
     "user_id long, card_id long, first_at timestamp_ntz, last_at timestamp_ntz, "
     "transaction_count long, net_amount decimal(28,2), fraud_count long"
 )
-_CANDIDATES, _QUIET = "-candidates", "-quiet"
+_CARD_DAY = [*CARD_KEY, "day"]
 
 
 def _session_totals() -> list[Column]:
@@ -32,12 +35,21 @@ def _session_totals() -> list[Column]:
     ]
 
 
+def _outermost(sessions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A session only ever grows, so its earlier versions are those that lie within a larger one."""
+    order = Window.partitionBy(*keys).orderBy("first_at", F.desc("transaction_count"))
+    covered_until = F.max("last_at").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    is_new = F.coalesce(F.col("first_at") > covered_until, F.lit(True))
+    return sessions.withColumn("is_new", is_new).where("is_new").drop("is_new")
+
+
 class BurstsStream(TransactionsJob):
     """Keeps a table of the sessions of a card that have ``fewest_rows`` or more with at most ``gap_minutes`` between.
 
     A row of any age may extend or merge sessions, so all sessions are stored, cut at midnight. The cut keeps every
-    window to one day of one card, and lets an increment rewrite only the months that it touches. The few pieces that
-    are large or lie near midnight are stored apart, and the bursts are stitched together from those alone.
+    window to one day of one card. An increment adds its own pieces, reads back the card days that it touched, and adds
+    the bursts that it made or extended; nothing else is rewritten. The few pieces near midnight are stored apart, and
+    overnight sessions are stitched together from those alone.
     """
 
     name = "card_bursts"
@@ -45,57 +57,55 @@ class BurstsStream(TransactionsJob):
     def __init__(self, spark: SparkSession, lake: Lake, gap_minutes: int = 10, fewest_rows: int = 4):
         super().__init__(spark, lake)
         self.gap_minutes, self.fewest_rows = gap_minutes, fewest_rows
-        self.sessions = StoredTable(spark, lake.state("card_sessions"))
-        self.bursts = StoredTable(spark, lake.published(self.name))
+        self.sessions = LayeredTable(spark, lake.state("sessions"), lambda rows: self._merged(rows, _CARD_DAY), "day")
+        self.overnight = LayeredTable(spark, lake.state("overnight_sessions"), lambda rows: _outermost(rows, _CARD_DAY))
+        self.bursts = LayeredTable(spark, lake.published(self.name), lambda rows: _outermost(rows, CARD_KEY))
 
     def transform(self, source: DataFrame) -> DataFrame:
         return TRANSACTIONS.accepted(source).select(*CARD_KEY, "transaction_datetime", "amount", "is_fraud")
 
     def store(self, increment: DataFrame, number: int) -> None:
-        # Adding rows twice would count them twice, so the increment's number is committed together with them.
-        if self.sessions.mark != number:
-            self._add_to_sessions(increment, number)
-        candidates = self.sessions.read([name for name in self.sessions.partitions if name.endswith(_CANDIDATES)])
-        self.bursts.replace(self._stitch(candidates), F.year("first_at"))
+        with cached(self._minutes(increment)) as minutes:
+            # Adding rows twice would count them twice, so the increment's number is committed together with them.
+            if self.sessions.mark != number:
+                self.sessions.add(minutes, mark=number)
+            touched = minutes.select(*_CARD_DAY).distinct()
+            days = on_days(F.col("day"), (day for (day,) in minutes.select("day").distinct().collect()))
+            sessions = self.sessions.read(lambda rows: rows.where(days).join(touched, _CARD_DAY, "left_semi"))
+            with cached(sessions.where(self._is_burst() | self._near_midnight())) as changed:
+                self.overnight.add(changed.where(self._near_midnight()))
+                self.bursts.add(self._bursts_around(changed))
 
     def result(self) -> DataFrame:
         return self.bursts.read(default_schema=BURSTS_SCHEMA)
 
+    def _is_burst(self) -> Column:
+        return F.col("transaction_count") >= self.fewest_rows
+
     def _near_midnight(self) -> Column:
         midnight = F.col("day") * MINUTES_PER_DAY
         starts_early = F.col("first_minute") - midnight < self.gap_minutes
         return starts_early | (F.col("last_minute") + self.gap_minutes >= midnight + MINUTES_PER_DAY)
 
-    def _add_to_sessions(self, rows: DataFrame, number: int) -> None:
-        at = F.col("transaction_datetime")
-        minutes = rows.groupBy(*CARD_KEY, at.alias("first_at")).agg(
+    def _merged(self, pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return merge_intervals(pieces, keys, self.gap_minutes, _session_totals())
+
+    @staticmethod
+    def _minutes(rows: DataFrame) -> DataFrame:
+        minutes = rows.groupBy(*CARD_KEY, F.col("transaction_datetime").alias("first_at")).agg(
             F.count("*").alias("transaction_count"),
             money_total(F.col("amount")).alias("net_amount"),
             F.count_if("is_fraud").alias("fraud_count"),
         )
         minute = epoch_minute(F.col("first_at"))
-        pieces = minutes.withColumns(
-            {
-                "last_at": F.col("first_at"),
-                "first_minute": minute,
-                "last_minute": minute,
-                "day": F.floor(minute / MINUTES_PER_DAY),
-            }
-        )
-        month = month_label(F.col("first_at"))
-        is_candidate = (F.col("transaction_count") >= self.fewest_rows) | self._near_midnight()
-        self.sessions.merge(
-            pieces,
-            F.concat(month, F.when(is_candidate, _CANDIDATES).otherwise(_QUIET)),
-            lambda all_pieces: merge_intervals(all_pieces, [*CARD_KEY, "day"], self.gap_minutes, _session_totals()),
-            mark=number,
-            affected=F.array(F.concat(month, F.lit(_CANDIDATES)), F.concat(month, F.lit(_QUIET))),
-        )
+        span = {"last_at": F.col("first_at"), "first_minute": minute, "last_minute": minute}
+        return minutes.withColumns(span | {"day": F.floor(minute / MINUTES_PER_DAY)})
 
-    def _stitch(self, candidates: DataFrame) -> DataFrame:
+    def _bursts_around(self, changed: DataFrame) -> DataFrame:
         """A card has at most two pieces per day near midnight, so stitching them needs no further division."""
-        overnight = merge_intervals(
-            candidates.where(self._near_midnight()), CARD_KEY, self.gap_minutes, _session_totals()
-        )
-        sessions = overnight.unionByName(candidates.where(~self._near_midnight()).drop("day"))
-        return sessions.where(F.col("transaction_count") >= self.fewest_rows).drop("first_minute", "last_minute")
+        card = list(CARD_KEY)
+        since = changed.where(self._near_midnight()).groupBy(*card).agg(F.min("first_minute").alias("since"))
+        pieces = self.overnight.read(lambda rows: rows.join(since, card, "left_semi"))
+        overnight = self._merged(pieces, card).join(since, card).where(F.col("last_minute") >= F.col("since"))
+        sessions = overnight.drop("since").unionByName(changed.where(~self._near_midnight()).drop("day"))
+        return sessions.where(self._is_burst()).drop("first_minute", "last_minute")

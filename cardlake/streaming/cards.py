@@ -7,11 +7,10 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.curation.cards import card_bucket
 from cardlake.operators.dedup import latest_per_key
 from cardlake.plans import CARDS
 from cardlake.session import cached, concurrently, empty_frame
-from cardlake.sinks.table import StoredTable
+from cardlake.sinks.table import LayeredTable
 from cardlake.sources.csv_files import explode_records, match_headers, split_files
 from cardlake.streaming.base import (
     CARD_UPDATES_SCHEMA,
@@ -72,15 +71,19 @@ class CardUpsertsStream(StreamJob):
     """Keeps a table of each card's latest valid record, in whatever order the updates arrive.
 
     The latest drop wins, then the latest opening month, then the lowest ``src_row``. The stored record competes with
-    the new ones on those terms, so neither a late record nor a replay can displace a better one.
+    the new ones on those terms, so neither a late record nor a replay can displace a better one. An increment stores
+    only its own winners.
     """
 
     name = "latest_cards"
     source_schema = CARD_UPDATES_SCHEMA
 
     @cached_property
-    def table(self) -> StoredTable:
-        return StoredTable(self.spark, self.lake.published(self.name))
+    def table(self) -> LayeredTable:
+        def winners(records: DataFrame) -> DataFrame:
+            return latest_per_key(records, CARDS.key, ["ingest_date", "created_at"], ["src_row"])
+
+        return LayeredTable(self.spark, self.lake.published(self.name), winners)
 
     def transform(self, source: DataFrame) -> DataFrame:
         return source
@@ -92,13 +95,10 @@ class CardUpsertsStream(StreamJob):
         )
 
     def store(self, increment: DataFrame, number: int) -> None:
-        def winners(records: DataFrame) -> DataFrame:
-            return latest_per_key(records, CARDS.key, ["ingest_date", "created_at"], ["src_row"])
-
         concurrently(
             self.spark,
             lambda: write_increment(CARDS.bad(CARDS.clean(increment)), self.lake.quarantine(self.name), number),
-            lambda: self.table.merge(self._valid(increment), card_bucket(), winners),
+            lambda: self.table.add(self._valid(increment)),
         )
 
     def result(self) -> DataFrame:

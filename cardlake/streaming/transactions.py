@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,14 +13,22 @@ from cardlake.functions.text import NO_ERROR
 from cardlake.functions.times import month_label
 from cardlake.inputs import LINEAGE
 from cardlake.operators.dedup import latest_per_key
+from cardlake.operators.timeline import on_days
 from cardlake.plans import TRANSACTIONS
 from cardlake.plans.transactions import IDENTITY
 from cardlake.session import cached, concurrently, empty_frame, setting
 from cardlake.sinks.dated import replace_partitions
-from cardlake.sinks.table import StoredTable
+from cardlake.sinks.table import GRACE_SECONDS, StoredTable
 from cardlake.storage import partition_values
 from cardlake.streaming.base import RAW_TRANSACTIONS_SCHEMA, StreamJob, read_increments, write_increment
 
+# So many hashes of arriving rows may be broadcast to pick out the stored rows that they could repeat.
+MOST_BROADCAST_KEYS = 2_000_000
+
+
+def _midnight(day: int) -> Column:
+    return F.date_from_unix_date(F.lit(day)).cast("timestamp_ntz")
+
 
 class TransactionsJob(StreamJob):
     source_schema = RAW_TRANSACTIONS_SCHEMA
@@ -63,12 +71,39 @@ class StandardizeStream(TransactionsJob):
         return stored.groupBy("ingest_date").agg(*[F.sum(name).alias(name) for name in ("total", "good", "bad")])
 
 
+class AcceptedTableStream(TransactionsJob):
+    """Adds the accepted rows to a stored table, whose small files can be merged without stopping its readers."""
+
+    name = "accepted_transactions"
+
+    @cached_property
+    def table(self) -> StoredTable:
+        return StoredTable(self.spark, self.lake.published(self.name))
+
+    def transform(self, source: DataFrame) -> DataFrame:
+        return TRANSACTIONS.accepted(source, LINEAGE)
+
+    def store(self, increment: DataFrame, number: int) -> None:
+        if self.table.mark != number:
+            partition = F.concat_ws("_", F.col("ingest_date").cast("string"), F.lit(number))
+            self.table.replace(increment, partition, only=(), mark=number)
+
+    def compact(self, target_rows: int = 1_000_000, grace_seconds: float = GRACE_SECONDS) -> tuple[int, int]:
+        """Merge each date's files, expire the superseded ones, and return the number of files before and after."""
+        counts = self.table.compact(F.col("ingest_date"), target_rows)
+        self.table.expire(grace_seconds)
+        return counts
+
+    def result(self) -> DataFrame:
+        return self.table.read(default_schema=self.transform(self._no_rows()).schema)
+
+
 class DedupeStream(TransactionsJob):
     """Appends each transaction once, however long after its first copy a repeat arrives.
 
     The output is the job's memory. A repeat has the same transaction time, so an increment is compared only with the
-    months that it touches. A state store would have to hold every transaction for ever, and would send all copies of
-    one transaction to one task without combining them first.
+    days that it touches; files are sorted by time, and those of other days are skipped. A state store would have to
+    hold every transaction for ever, and would send all copies of one transaction to one task without combining them.
     """
 
     name = "distinct_transactions"
@@ -80,19 +115,26 @@ class DedupeStream(TransactionsJob):
         month = month_label(F.col("transaction_datetime"))
         with cached(increment.distinct().withColumn("month", month)) as arrived:
             new = self._not_seen_before(arrived, number).withColumn("increment", F.lit(number))
-            replace_partitions(new.hint("rebalance", "month"), self.lake.published(self.name), ["month", "increment"])
+            in_order = new.hint("rebalance", "month").sortWithinPartitions("month", "increment", "transaction_datetime")
+            replace_partitions(in_order, self.lake.published(self.name), ["month", "increment"])
 
     def _not_seen_before(self, arrived: DataFrame, number: int) -> DataFrame:
         """What the increment itself wrote before a stop does not count as seen, as it is about to be replaced."""
         folder = self.lake.published(self.name)
-        months = set(partition_values(self.spark, folder, "month"))
-        if months:
-            months &= {month for (month,) in arrived.select("month").distinct().collect()}
-        if not months:
+        moment, months = F.col("transaction_datetime"), set(partition_values(self.spark, folder, "month"))
+        per_day = arrived.groupBy("month", F.unix_date(moment.cast("date")).alias("day")).count()
+        days = [day for day in per_day.collect() if day.month in months] if months else []
+        if not days:
             return arrived
+        months = {day.month for day in days}
         reader = self.spark.read.schema(arrived.drop("month").schema).option("basePath", folder)
         stored = reader.parquet(*[f"{folder}/month={month}" for month in months])
-        return arrived.join(stored.where(F.col("increment") < number).select(*IDENTITY), list(IDENTITY), "left_anti")
+        touched = on_days(moment, (day.day for day in days), _midnight)
+        stored = stored.where(touched & (F.col("increment") < number)).select(*IDENTITY)
+        if sum(day["count"] for day in days) <= MOST_BROADCAST_KEYS:
+            keys = arrived.where(F.col("month").isin(*months)).select(F.xxhash64(*IDENTITY).alias("key"))
+            stored = stored.join(F.broadcast(keys), F.xxhash64(*IDENTITY) == F.col("key"), "left_semi")
+        return arrived.join(stored, list(IDENTITY), "left_anti")
 
     def result(self) -> DataFrame:
         return read_increments(self.spark, self.lake.published(self.name), self.transform(self._no_rows()).schema)
@@ -134,6 +176,7 @@ class HourlyTotalsStream(TransactionsJob):
             month_label(F.col("hour_start")),
             lambda totals: latest_per_key(totals, self.key, ["transaction_count"], ()),
         )
+        self.table.expire()
 
     def result(self) -> DataFrame:
         return self.table.read(default_schema=self.transform(self._no_rows()).schema)
