@@ -12,10 +12,11 @@ from pyspark.sql import SparkSession
 from cardlake.ingest import landing, loads, user_ids
 from cardlake.lake import Lake, iso_day
 from cardlake.plans import ENTITIES
+from cardlake.session import local_frame
 from cardlake.sinks.dated import land_extract, replace_folder, write_json
 from cardlake.sources.files import list_drop_folder
 from cardlake.sources.warehouse import CatalogWarehouse, JdbcWarehouse, Warehouse, extract
-from cardlake.standardize import jobs, routes
+from cardlake.standardize import audit, erasure, jobs, routes
 from cardlake.streaming.base import dropped_files_stream, parquet_stream
 from cardlake.streaming.bursts import BurstsStream
 from cardlake.streaming.cards import CardFilesStream, CardUpsertsStream
@@ -83,6 +84,18 @@ def backfill_command(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"Standardized {len(jobs.backfill(spark, args.lake))} dates.")
 
 
+def audit_command(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compare the standardized transactions with their raw extracts, and rebuild the dates that differ."""
+    report = audit.audit_transactions(spark, args.lake, repair=not args.dry_run)
+    report.show(report.count())
+
+
+def erase_command(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Remove users from the raw, accepted and quarantine zones, and correct the summaries."""
+    report = erasure.erase_users(spark, args.lake, local_frame(spark, [(user,) for user in args.user_ids], "id long"))
+    report.show(report.count())
+
+
 def load_command(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace a warehouse table with a day's landed cards or users files."""
     load = {"cards": loads.load_cards, "users": loads.load_users}[args.entity]
@@ -172,6 +185,12 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("backfill", backfill_command, dated=False)
 
+    option = command("audit", audit_command, dated=False)
+    option("--dry-run", action="store_true", help="only report")
+
+    option = command("erase", erase_command, dated=False)
+    option("user_ids", nargs="+", type=int)
+
     option = command("load", load_command, warehouse=True)
     option("entity", choices=landing.FILE_EXTENSIONS)
     option("--namespace", default=loads.NAMESPACE)

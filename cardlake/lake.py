@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from cardlake.storage import work_folder
 
 # The upstream system that delivers each entity; it names the entity's folder in the raw zone.
-SOURCE_SYSTEMS = {"transactions": "bq", "cards": "winscp", "users": "lake"}
+SOURCE_SYSTEMS = {"transactions": "bq", "cards": "winscp", "card_updates": "winscp", "users": "lake"}
 
 Day = date | str
 
