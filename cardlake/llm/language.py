@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from cardlake.llm import arrays, gru
 from cardlake.llm.frames import over_chunks, with_fields
+from cardlake.operators.joins import lookup
+from cardlake.storage import materialize
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
@@ -75,11 +77,13 @@ def fit_language_model(
     Documents are drawn by a hash of their id; those without a ``lang`` or a letter teach nothing. Every language is
     shown equally often. Without any example, the model knows no language.
     """
+    examples = labelled.where(F.col("lang").isNotNull() & _has_letter(F.col("text"))).select("doc_id", "text", "lang")
     draw = F.xxhash64("doc_id", F.lit(seed))
     start = 1 + F.pmod(draw, F.greatest(F.length("text") - EXCERPT_CHARACTERS + 1, F.lit(1))).cast("int")
-    excerpts = labelled.where(F.col("lang").isNotNull() & _has_letter(F.col("text"))).select(
-        "lang", draw.alias("draw"), F.substring("text", start, EXCERPT_CHARACTERS).alias("excerpt")
-    )
+    # Each language is thinned to about twice its share before the shuffle, however many documents it has.
+    sizes = materialize(examples.groupBy("lang").agg(F.count("*").alias("documents")), "languages")
+    drawn = lookup(examples, sizes, ["lang"], "inner", F.pmod(draw, "documents") < 2 * per_language)
+    excerpts = drawn.select("lang", draw.alias("draw"), F.substring("text", start, EXCERPT_CHARACTERS).alias("excerpt"))
     ranked = excerpts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt")))
     sample = ranked.where(F.col("rank") <= per_language).orderBy("rank", "lang").limit(sample_size).toArrow()
     if not len(sample):
