@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from cardlake.llm import packing, pii
 from cardlake.llm.de_bruijn import remove_repeated_passages
-from cardlake.llm.frames import free_name, one_row_per_id
+from cardlake.llm.frames import beside_texts, free_name, one_row_per_id
 from cardlake.llm.language import fit_language_model, identify_language, is_held_out
 from cardlake.llm.minhash import near_duplicates
 from cardlake.llm.vocabulary import Vocabulary
+from cardlake.operators.shape import named
 from cardlake.sources.scans import scan_table
 from cardlake.storage import WorkTables
 
@@ -33,7 +34,8 @@ def _shielded(docs: DataFrame) -> tuple[DataFrame, str]:
 def _restored(result: DataFrame, row: str, docs: DataFrame, text: str) -> DataFrame:
     """The columns of ``docs`` again, with the new text and its length."""
     changed = {"text": F.col(text)} | ({} if text == "text" else {"n_chars": F.length(text)})
-    return result.select(*(changed.get(field.name, F.col(row)[field.name]).cast(field.dataType).alias(field.name) for field in docs.schema))
+    columns = {field.name: changed.get(field.name, F.col(row)[field.name]).cast(field.dataType) for field in docs.schema}
+    return result.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +54,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the first document of each group that five-word shingles link at a similarity of 0.8."""
     docs = one_row_per_id(docs)
     duplicates = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(duplicates, "doc_id", "left_anti").select(*(docs[f"`{name}`"] for name in docs.columns))
+    return docs.join(beside_texts(duplicates), "doc_id", "left_anti").select(*map(named, docs.columns))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
