@@ -43,12 +43,13 @@ def repeated_edges(occurrences: DataFrame) -> DataFrame:
 
     ``successor`` is the edge that follows all of them, if one does.
     """
+    coordinates = F.struct(F.col("doc_id").alias("source"), (F.col("start") + F.col("step")).alias("position"))
     edges = occurrences.groupBy("edge").agg(
         F.count("*").alias("occurrences"),
         F.count("successor").alias("followed"),
         F.min("successor").alias("successor"),
         F.max("successor").alias("other_successor"),
-        F.min(F.struct(F.col("doc_id").alias("source"), (F.col("start") + F.col("step")).alias("position"))).alias("at"),
+        F.min(coordinates).alias("at"),
     )
     unbranched = (F.col("followed") == F.col("occurrences")) & (F.col("successor") == F.col("other_successor"))
     successor = F.when(unbranched, F.col("successor")).alias("successor")

@@ -61,7 +61,9 @@ class LanguageModel:
     def predict(self, texts: pa.Array) -> dict:
         pooled = self.pooled(texts)
         best = np.where(pooled.any(axis=1), pooled.argmax(axis=1), len(self.languages))
-        return {"lang_pred": pa.array([*self.languages, UNDETERMINED]).take(best), "score": pooled.max(axis=1).clip(0, 1)}
+        return {
+            "lang_pred": pa.array([*self.languages, UNDETERMINED]).take(best), "score": pooled.max(axis=1).clip(0, 1)
+        }
 
 
 def fit_language_model(
@@ -113,4 +115,6 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
     readable = F.when(_has_letter(F.col("text")), F.col("text"))
-    return with_fields(docs, over_chunks(lambda: model.predict, "lang_pred string, score double", readable, chunk_bytes=2**21))
+    return with_fields(
+        docs, over_chunks(lambda: model.predict, "lang_pred string, score double", readable, chunk_bytes=2**21)
+    )

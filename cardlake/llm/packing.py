@@ -69,7 +69,9 @@ class BestFit:
         return sequence, self.capacity - room
 
 
-def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
+def cut_pieces(
+    docs: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID
+) -> DataFrame:
     """``doc_id``, ``piece``, ``start``, ``length`` and ``ids``: a document's ids and ``end_id``, cut at ``capacity``.
 
     A null or blank text is ``end_id`` alone. Rows without an id are left out, rows that share an id count as the one
@@ -108,7 +110,9 @@ def pack(
         current = sequences = None
         for batch in batches:
             places = np.empty((2, len(batch)), np.int64)
-            for row, (number, length) in enumerate(zip(batch[shard].to_pylist(), batch["length"].to_pylist(), strict=True)):
+            for row, (number, length) in enumerate(
+                zip(batch[shard].to_pylist(), batch["length"].to_pylist(), strict=True)
+            ):
                 if number != current:
                     current, sequences = number, BestFit(capacity)
                 sequence, offset = sequences.place(length)

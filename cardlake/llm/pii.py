@@ -65,8 +65,8 @@ def _matches(pattern: Column) -> Column:
 def _located(matched: DataFrame, *details: Column) -> DataFrame:
     """One row per element of ``matches``, with its place in code points and in bytes from running sums of lengths."""
     others = [column for column in matched.columns if column != "matches"]
-    rows = matched.select(*others, F.posexplode("matches").alias("number", "match")).select(*others, "number", "match.*")
-    measured = rows.where(F.col("value").isNotNull()).select(
+    rows = matched.select(*others, F.posexplode("matches").alias("number", "match"))
+    measured = rows.select(*others, "number", "match.*").where(F.col("value").isNotNull()).select(
         "doc_id",
         "kind",
         "number",
@@ -91,9 +91,11 @@ def _passes_luhn(digits: Column) -> Column:
 
 
 def entity_mentions(docs: DataFrame, reach: int) -> DataFrame:
-    """The place of every valid match, a hash of the ``entity`` that it names, and the whole words of its ``context``."""
+    """The place of every valid match, a hash of the ``entity`` that it names, and the words of its ``context``."""
     kinds = [
-        F.struct(F.lit(kind).alias("kind"), F.when(F.col("text").rlike(part), _matches(F.lit(pattern))).alias("matches"))
+        F.struct(
+            F.lit(kind).alias("kind"), F.when(F.col("text").rlike(part), _matches(F.lit(pattern))).alias("matches")
+        )
         for kind, (part, pattern) in ENTITY_PATTERNS.items()
     ]
     before, after = F.col("before"), F.col("after")
@@ -116,7 +118,9 @@ def entity_mentions(docs: DataFrame, reach: int) -> DataFrame:
 
 def disclosing_terms(docs: DataFrame, mentions: DataFrame, disclosure: Disclosure, work: WorkTables) -> DataFrame:
     """Each ``term`` that reveals an entity, with the largest share of an entity's information that is ``disclosed``."""
-    nearby = mentions.select("entity", "doc_id", F.xxhash64("context").alias("wording"), F.explode(_terms(F.col("context"))).alias(TERM))
+    nearby = mentions.select(
+        "entity", "doc_id", F.xxhash64("context").alias("wording"), F.explode(_terms(F.col("context"))).alias(TERM)
+    )
     pairs = nearby.groupBy("entity", TERM).agg(
         F.count_distinct("doc_id").alias("together"), F.count_distinct("wording").alias("contexts")
     )
@@ -138,7 +142,8 @@ def _replacements(terms: DataFrame, taxonomy: DataFrame | None) -> DataFrame:
     if taxonomy is None:
         return terms.select(TERM, F.lit(REMOVED).alias("replacement"))
     risky = terms.select(F.col(TERM).alias("risky"))
-    safe = taxonomy.select(F.lower(TERM).alias(TERM), "broader").join(risky, F.lower("broader") == risky.risky, "left_anti")
+    taxonomy = taxonomy.select(F.lower(TERM).alias(TERM), "broader")
+    safe = taxonomy.join(risky, F.lower("broader") == risky.risky, "left_anti")
     broader = safe.groupBy(TERM).agg(F.min("broader").alias("broader"))
     return terms.join(broader, TERM, "left").select(TERM, F.coalesce("broader", F.lit(REMOVED)).alias("replacement"))
 
@@ -164,7 +169,9 @@ def _edits(mentions: DataFrame) -> DataFrame:
     placed = mentions.withColumns({"copy_from": reached, "number": F.row_number().over(order)})
     needed = placed.where((F.col("kind") != TERM) | (F.col("end_byte") > F.col("copy_from")))
     edit = F.struct("number", "kind", "start", "end", "copy_from", "first_byte", "replacement")
-    return needed.groupBy("doc_id").agg(F.sort_array(F.collect_list(edit)).alias("edits"), F.max("end_byte").alias("rest"))
+    return needed.groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(edit)).alias("edits"), F.max("end_byte").alias("rest")
+    )
 
 
 def _edited(text: Column, edits: Column, rest: Column) -> Column:
@@ -172,7 +179,9 @@ def _edited(text: Column, edits: Column, rest: Column) -> Column:
 
     def rebuilt(data: Column) -> Column:
         def piece(edit: Column) -> Column:
-            kept = F.substring(data, edit["copy_from"].cast("int") + 1, (edit["first_byte"] - edit["copy_from"]).cast("int"))
+            kept = F.substring(
+                data, edit["copy_from"].cast("int") + 1, (edit["first_byte"] - edit["copy_from"]).cast("int")
+            )
             return F.when(edit["first_byte"] >= edit["copy_from"], F.concat(kept.cast("string"), edit["replacement"]))
 
         tail = F.substring(data, rest.cast("int") + 1, F.length(data)).cast("string")
@@ -186,7 +195,7 @@ def sanitize(docs: DataFrame, disclosure: Disclosure | None = None, taxonomy: Da
 
     A span has a ``kind``, ``start`` and exclusive ``end`` in code points; they are in order of start. An entity is
     generalised to its kind, such as ``[EMAIL]``. A disclosing term is replaced by its ``broader`` term in ``taxonomy``
-    if that one discloses nothing, and otherwise by ``[REDACTED]``. Overlapping spans become the first one's replacement.
+    if that one discloses nothing, and otherwise by ``[REDACTED]``. Overlapping spans are replaced as one.
 
     A null text counts as empty, and texts of any length are searched whole. Rows without an id are left out, and rows
     that share an id count as the one with the greatest text. Other columns pass through unless they have the name of
@@ -204,6 +213,8 @@ def sanitize(docs: DataFrame, disclosure: Disclosure | None = None, taxonomy: Da
         edits = work.result(_edits(mentions))
 
     joined, notes = attach(docs, edits)
-    spans = F.transform(notes["edits"], lambda edit: F.struct(*(edit[name].alias(name) for name in ("kind", "start", "end"))))
+    spans = F.transform(
+        notes["edits"], lambda edit: F.struct(*(edit[name].alias(name) for name in ("kind", "start", "end")))
+    )
     added = {"spans": F.coalesce(spans, F.array()), "sanitized_text": _edited(text, notes["edits"], notes["rest"])}
     return joined.withColumns(added).drop(notes)

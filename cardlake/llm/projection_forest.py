@@ -118,7 +118,9 @@ def _ranked(candidates: DataFrame, k: int) -> DataFrame:
     return distinct.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def leaves_for_recall(forest: Forest, vectors: DataFrame, trials: tuple[np.ndarray, np.ndarray], k: int, recall: float) -> int:
+def leaves_for_recall(
+    forest: Forest, vectors: DataFrame, trials: tuple[np.ndarray, np.ndarray], k: int, recall: float
+) -> int:
     """How many leaves the ``trials``, ids and unit vectors, must visit to meet that share of their true neighbours."""
 
     def against_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,8 +131,8 @@ def leaves_for_recall(forest: Forest, vectors: DataFrame, trials: tuple[np.ndarr
     neighbours = vectors.join(truth, "vec_id").select("query_id", "embedding").toArrow()
     if not len(neighbours):
         return 1
-    buckets, query_ids = forest.leaves(unit_rows(neighbours["embedding"].combine_chunks())), neighbours["query_id"].to_numpy()
-    needed = []
+    buckets = forest.leaves(unit_rows(neighbours["embedding"].combine_chunks()))
+    query_ids, needed = neighbours["query_id"].to_numpy(), []
     for query_id, unit in zip(*trials, strict=True):
         waiting, queue = [set(own) for own in buckets[query_ids == query_id].tolist()], enumerate(forest.visit(unit), 1)
         while waiting:
@@ -161,7 +163,9 @@ def nearest_neighbours(
     the greatest vector, other columns are ignored, and no rows give no rows.
     """
     spark = embeddings.sparkSession
-    queries, embeddings = (one_row_per_id(df.select("vec_id", "embedding"), "vec_id", "embedding") for df in (queries, embeddings))
+    queries, embeddings = (
+        one_row_per_id(df.select("vec_id", "embedding"), "vec_id", "embedding") for df in (queries, embeddings)
+    )
     vectors, count, dimension = usable_vectors(embeddings)
     queries, query_count, _ = usable_vectors(queries, dimension)
     if not count or not query_count:
@@ -178,13 +182,17 @@ def nearest_neighbours(
         return {"buckets": pa.array([list(islice(forest.visit(unit), visits)) for unit in unit_rows(rows)])}
 
     def rerank(pairs: TilePairs) -> Iterator[dict]:
-        return _nearest(((left["vec_id"].to_numpy(), unit_rows(left["embedding"]), right) for left, right, _ in pairs), k)
+        return _nearest(
+            ((left["vec_id"].to_numpy(), unit_rows(left["embedding"]), right) for left, right, _ in pairs), k
+        )
 
     with WorkTables(spark, "neighbours") as work:
 
         def in_buckets(df: DataFrame, kernel, probe: bool) -> DataFrame:
             table = work.table(with_fields(df, over_chunks(lambda: kernel, "buckets array<long>", "embedding")))
-            return table.select("vec_id", "embedding", F.explode("buckets").alias("bucket"), F.lit(probe).alias("probe"))
+            return table.select(
+                "vec_id", "embedding", F.explode("buckets").alias("bucket"), F.lit(probe).alias("probe")
+            )
 
         rows = in_buckets(vectors, filed, False).union(in_buckets(queries, visited, True))
         candidates = compare_in_tiles(rows, "vec_id", F.lit(1 / TILE_VECTORS), rerank, _CANDIDATES, among_probes=False)

@@ -28,12 +28,16 @@ def _of_kinds(*kinds: str) -> Column:
 
 
 def _listed(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    return F.array_join(
+        F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
+    )
 
 
 def _span_report(found: DataFrame, kinds: Iterable[str], base: Column, spans: Column) -> DataFrame:
     counts = (F.size(_of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds)
-    return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(spans).alias("spans"))
+    return found.select(
+        "doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(spans).alias("spans")
+    )
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +55,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The protected entities of each document, kind by kind, and the terms that disclose one."""
     base = F.concat(*map(_of_kinds, pii.ENTITY_PATTERNS))
-    return _span_report(pii.sanitize(_texts(spark, data_dir)), pii.ENTITY_PATTERNS, base, F.concat(base, _of_kinds(pii.TERM)))
+    return _span_report(
+        pii.sanitize(_texts(spark, data_dir)), pii.ENTITY_PATTERNS, base, F.concat(base, _of_kinds(pii.TERM))
+    )
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:

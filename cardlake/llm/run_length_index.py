@@ -129,7 +129,9 @@ def _index_shards(shards: Iterator[pa.RecordBatch], window: int) -> Iterator[dic
             yield dict.fromkeys(spans, pa.nulls(len(heads))) | {
                 "group": np.full(len(heads), shard["group"][0].as_py()),
                 "bucket": buckets[order][heads],
-                "fingerprints": arrays.binary_array(records.view(np.uint8), np.append(heads, len(records)) * records.itemsize),
+                "fingerprints": arrays.binary_array(
+                    records.view(np.uint8), np.append(heads, len(records)) * records.itemsize
+                ),
             }
 
 

@@ -73,7 +73,7 @@ def _gathered(ledger: DataFrame, column: str) -> DataFrame:
 
 
 def _scan(versions: DataFrame, pending: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Ledger rows for the ``pending`` blobs. Copies are dropped before the shuffle, and so are known blobs if they can."""
+    """Ledger rows for the ``pending`` blobs. Copies are not shuffled, nor are known blobs if few are pending."""
     compiled = {rule.version: (re.compile(rule.pattern, re.ASCII), rule) for rule in rules}
 
     def findings(text: str, wanted: list[int]) -> list[tuple]:

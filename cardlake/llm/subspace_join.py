@@ -57,7 +57,9 @@ class Subspaces:
         budgets = [(2 - 2 * threshold) * block.shape[1] / dimension + _EXACT_SLACK for block in rotations]
         cuts = []
         for block in rotations:
-            intervals = [2 ** len(range(axis, halvings, block.shape[1])) for axis in range(min(halvings, block.shape[1]))]
+            intervals = [
+                2 ** len(range(axis, halvings, block.shape[1])) for axis in range(min(halvings, block.shape[1]))
+            ]
             cuts.append([np.quantile(sample @ block[:, axis], np.arange(1, n) / n) for axis, n in enumerate(intervals)])
         return cls(threshold, rotations, budgets, cuts)
 
@@ -71,7 +73,8 @@ class Subspaces:
                 lower, upper = np.append(-np.inf, axis_cuts), np.append(axis_cuts, np.inf)
                 gaps = np.maximum(np.maximum(lower - values[:, None], values[:, None] - upper), 0) ** 2
                 kept, interval = np.nonzero(spent[:, None] + gaps[row] <= budget + _COARSE_SLACK)
-                row, cell, spent = row[kept], cell[kept] * len(lower) + interval, spent[kept] + gaps[row[kept], interval]
+                row, cell = row[kept], cell[kept] * len(lower) + interval
+                spent = spent[kept] + gaps[row, interval]
                 home = home * len(lower) + np.searchsorted(axis_cuts, values)
             wanted = cell >= home[row]
             found.append((row[wanted], cell[wanted] * len(self.rotations) + block, (cell == home[row])[wanted]))
@@ -81,7 +84,7 @@ class Subspaces:
         return {"places": arrays.list_array(places, arrays.offsets_of(np.bincount(rows)))}
 
     def _candidates(self, left: np.ndarray, right: np.ndarray, block: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Sweep along one coordinate. Each strip of left rows gives those of both sides that have a partner in range."""
+        """Sweep along one coordinate. Each strip gives the rows of both sides that have a partner in range."""
         budget = self.budgets[block] + _COARSE_SLACK
         left, right = left @ self.rotations[block], right @ self.rotations[block]
         left_order, right_order = np.argsort(left[:, -1]), np.argsort(right[:, -1])
@@ -154,7 +157,9 @@ def near_duplicate_vectors(
         distinct = vectors.groupBy("content").agg(
             F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")
         )
-        places = over_chunks(lambda: subspaces.places, "places array<struct<bucket: long, probe: boolean>>", "embedding")
+        places = over_chunks(
+            lambda: subspaces.places, "places array<struct<bucket: long, probe: boolean>>", "embedding"
+        )
         placed = work.table(with_fields(distinct, places))
         rows = placed.select("vec_id", "copies", "embedding", F.inline("places"))
         schema = "vec_id long, links long, lowest long"

@@ -76,7 +76,9 @@ class Vocabulary:
             if part in self._specials:
                 words.append(_SPECIAL + part.encode())
             else:
-                words += [word.encode() for word, _ in self._splitter.pre_tokenize_str(self._normalizer.normalize_str(part))]
+                words += [
+                    word.encode() for word, _ in self._splitter.pre_tokenize_str(self._normalizer.normalize_str(part))
+                ]
         return words
 
     def words(self, chunks: pa.Array) -> pa.Array:
@@ -100,7 +102,9 @@ class Vocabulary:
         if not hard.any():
             return plain
         redone = pa.array([self._words_in_context(chunk) for chunk in chunks.filter(hard).to_pylist()], plain.type)
-        return pa.concat_arrays([plain, redone]).take(np.where(hard, len(hard) + np.cumsum(hard) - 1, np.arange(len(hard))))
+        return pa.concat_arrays([plain, redone]).take(
+            np.where(hard, len(hard) + np.cumsum(hard) - 1, np.arange(len(hard)))
+        )
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self._pairs.get_indexer(left.astype(np.int64) << 32 | right).astype(np.uint32)

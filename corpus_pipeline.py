@@ -34,7 +34,9 @@ def _shielded(docs: DataFrame) -> tuple[DataFrame, str]:
 def _restored(result: DataFrame, row: str, docs: DataFrame, text: str) -> DataFrame:
     """The columns of ``docs`` again, with the new text and its length."""
     changed = {"text": F.col(text)} | ({} if text == "text" else {"n_chars": F.length(text)})
-    columns = {field.name: changed.get(field.name, F.col(row)[field.name]).cast(field.dataType) for field in docs.schema}
+    columns = {
+        field.name: changed.get(field.name, F.col(row)[field.name]).cast(field.dataType) for field in docs.schema
+    }
     return result.select(*(column.alias(name) for name, column in columns.items()))
 
 

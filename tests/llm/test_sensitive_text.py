@@ -30,14 +30,19 @@ ENTITIES = {
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 9 <= len(digits_of(match[0])) <= 15),
 }
 SECRETS = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[2]) >= 12),
+    "assign": (
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        lambda m: len(m[2]) >= 12,
+    ),
     "access": (r"AKIA[A-Z0-9]+", lambda match: len(match[0]) >= 18),
     "hex": (r"[0-9a-f]+", lambda match: len(match[0]) >= 16),
 }
 
 
 def matches(text: str | None, kinds: dict) -> list[tuple]:
-    found = ((kind, match, valid) for kind, (pattern, valid) in kinds.items() for match in re.finditer(pattern, text or ""))
+    found = (
+        (kind, match, valid) for kind, (pattern, valid) in kinds.items() for match in re.finditer(pattern, text or "")
+    )
     return [(kind, *match.span()) for kind, match, valid in found if valid(match)]
 
 
@@ -51,7 +56,9 @@ def scrambled(parts: list[str], count: int) -> list[str]:
 
 
 def test_entities_are_the_plain_matches(spark):
-    parts = ["a", "@", ".", "b.c", "_", " ", "-", "+", "1", "25", "256", "1.2.", "(", "é😀", "4111 1111 1111 1111", "+1 555"]
+    parts = [
+        "a", "@", ".", "b.c", "_", " ", "-", "+", "1", "25", "256", "1.2.", "(", "é😀", "4111 1111 1111 1111", "+1 555"
+    ]
     long = ["7" * 15_000, "a@" + "b." * 30_000 + "c", "1 " * 40_000, "é 10.0.0.1 " * 5000, "0" * 400 + ".1.2.3"]
     texts = numbered([*ODD_TEXTS, *scrambled(parts, 1500), *long, "a@b.com_x@c.org"])
     for row in pii.sanitize(frame(spark, texts), pii.Disclosure(min_contexts=10**6)).collect():
@@ -115,7 +122,9 @@ def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, configured, tmp_p
 def test_bad_keys_clashing_columns_and_no_rows(spark, tmp_path):
     docs = with_bad_keys(spark, "a@b.org 0123456789abcdef", "spans", "_notes", "_blob", "blob", "kind", "edits")
     masked = pii.sanitize(docs).collect()
-    assert sorted((row.doc_id, row.spans, row.kind) for row in masked) == [(n, [("email", 0, 7)], "extra") for n in (1, 2)]
+    assert sorted(
+        (row.doc_id, row.spans, row.kind) for row in masked
+    ) == [(n, [("email", 0, 7)], "extra") for n in (1, 2)]
     scanned = scan_secrets(docs, f"{tmp_path}/ledger").collect()
     assert sorted((len(row.spans), row["_blob"]) for row in scanned) == [(0, "extra")] * 2 + [(1, "extra")] * 4
     assert pii.sanitize(frame(spark, {})).collect() == scan_secrets(frame(spark, {}), f"{tmp_path}/new").collect() == []

@@ -56,7 +56,9 @@ def test_every_character_and_random_mixtures_encode_like_the_library(vocabulary,
 
 
 def test_the_lexicon_shares_endings_and_knows_only_its_words(tmp_path):
-    entries = {stem + end: [a, b] for a, stem in enumerate([b"walk", b"talk", b"w"]) for b, end in enumerate([b"", b"ed"])}
+    entries = {
+        stem + end: [a, b] for a, stem in enumerate([b"walk", b"talk", b"w"]) for b, end in enumerate([b"", b"ed"])
+    }
     (tmp_path / "words").write_bytes(compile_lexicon(entries))
     lexicon = Lexicon(str(tmp_path / "words"))
     asked = [b"wal", *entries, b"walke", b"walkeds", b"x"]
@@ -109,7 +111,9 @@ def test_shards_keep_every_token_and_waste_little(spark, vocabulary, library):
     rows = packing.pack(packing.cut_pieces(frame(spark, texts), vocabulary, 64), len(texts), 64, 150).collect()
     for doc_id, text in texts.items():
         ids = [*ids_of(library, text), 1]
-        pieces = [(n, at, len(ids[at : at + 64]), packed(ids[at : at + 64])) for n, at in enumerate(range(0, len(ids), 64))]
+        pieces = [
+            (n, at, len(ids[at : at + 64]), packed(ids[at : at + 64])) for n, at in enumerate(range(0, len(ids), 64))
+        ]
         assert sorted(row[1:5] for row in rows if row.doc_id == doc_id) == pieces
     assert len(sequences_of(rows, 64)) <= 1.03 * sum(row.length for row in rows) / 64
 
@@ -127,7 +131,9 @@ def test_bad_keys_clashing_columns_and_no_rows(spark, vocabulary):
 def test_queries_on_the_supplied_documents(spark, supplied_dir, library):
     ids = {doc_id: ids_of(library, text) for doc_id, text in supplied(supplied_dir).items()}
     assert {row[0]: row[1:] for row in queries.token_round_trip(spark, supplied_dir).collect()} == {
-        doc_id: (len(own), *(hashlib.sha256(data).hexdigest() for data in (packed(own), library.decode(own, False).encode())))
+        doc_id: (
+            len(own), *(hashlib.sha256(data).hexdigest() for data in (packed(own), library.decode(own, False).encode()))
+        )
         for doc_id, own in ids.items()
     }
     rows = queries.packed_sequences(spark, supplied_dir).collect()

@@ -50,7 +50,9 @@ def clustered(dimension: int) -> dict:
 def test_the_join_loses_no_link(spark, no_broadcast, dimension, tile_vectors):
     vectors = clustered(dimension)
     embeddings = local_frame(spark, list((vectors | unusable(dimension)).items()), SCHEMA)
-    result = near_duplicate_vectors(embeddings, block_size=4 if dimension < 20 else 8, tile_numbers=tile_vectors * dimension)
+    result = near_duplicate_vectors(
+        embeddings, block_size=4 if dimension < 20 else 8, tile_numbers=tile_vectors * dimension
+    )
     expected = joined_by_all_pairs(vectors) | {n: (0, n, True) for n in unusable(dimension)}
     assert {row[0]: row[1:] for row in result.collect()} == expected
 
@@ -62,7 +64,9 @@ def recall_of(rows, vectors: dict, k: int = 5) -> float:
         own = scores[place[row.query_id]]
         assert row.vec_id != row.query_id and row.score == pytest.approx(own[place[row.vec_id]], abs=1e-12)
         hits += row.score >= np.sort(own)[-k - 1] - 1e-12
-    assert [row.rank for row in sorted(rows, key=lambda row: (row.query_id, -row.score, row.vec_id))] == [1, 2, 3, 4, 5] * (ids % 50 == 0).sum()
+    assert [
+        row.rank for row in sorted(rows, key=lambda row: (row.query_id, -row.score, row.vec_id))
+    ] == [1, 2, 3, 4, 5] * (ids % 50 == 0).sum()
     return hits / len(rows)
 
 
@@ -84,7 +88,14 @@ def test_the_queue_starts_in_a_leaf_of_the_query_and_reaches_each_once():
 
 
 def test_bad_keys_clashing_columns_and_few_rows(spark):
-    rows = [(1, [1.0, 0.0], 0), (1, [1.0, 0.0], 0), (1, None, 0), (2, [2.0, 0.0], 0), (3, [0.0, 1.0], 0), (None, [1.0, 0.0], 0)]
+    rows = [
+        (1, [1.0, 0.0], 0),
+        (1, [1.0, 0.0], 0),
+        (1, None, 0),
+        (2, [2.0, 0.0], 0),
+        (3, [0.0, 1.0], 0),
+        (None, [1.0, 0.0], 0),
+    ]
     embeddings = local_frame(spark, rows, f"{SCHEMA}, bucket int")
     assert sorted(near_duplicate_vectors(embeddings).collect()) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
     found = nearest_neighbours(embeddings.where("vec_id = 3"), embeddings).collect()
