@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.curation import cards, dimensions, transactions
-from cardlake.inputs import accepted_card_updates, accepted_cards, accepted_transactions, accepted_users, transaction_keys
+from cardlake.inputs import (
+    accepted_card_updates,
+    accepted_cards,
+    accepted_transactions,
+    accepted_users,
+    transaction_keys,
+)
 from cardlake.lake import Lake
 from cardlake.plans import USERS
 from cardlake.sinks.dated import read_partitioned, replace_folder
@@ -39,7 +45,9 @@ def dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_transaction_corrections(spark: SparkSession, data_dir: str, through: str = FIRST_RUN_THROUGH) -> DataFrame:
     """The current transactions table after all batches have been merged into it."""
-    table = transactions.current_transactions(spark, Lake.scratch(spark, "corrections").published("current_transactions"))
+    table = transactions.current_transactions(
+        spark, Lake.scratch(spark, "corrections").published("current_transactions")
+    )
     for batches in _two_runs(accepted_transactions(spark, data_dir), through):
         transactions.merge_corrections(table, batches)
     return table.read()

@@ -49,18 +49,25 @@ def _traits(users: DataFrame, row: str) -> DataFrame:
 
 
 def _alone_with_their_keys(people: DataFrame, side: str) -> DataFrame:
-    keys = F.array(*(F.xxhash64(F.lit(n), *(f"traits.{name}" for name in names)) for n, names in enumerate(COMBINATIONS)))
-    counted = people.select(F.explode(keys).alias("key"), "row").groupBy("key").agg(F.min("row"), F.count("*").alias("n"))
+    keys = F.array(
+        *(F.xxhash64(F.lit(n), *(f"traits.{name}" for name in names)) for n, names in enumerate(COMBINATIONS))
+    )
+    counted = people.select(F.explode(keys).alias("key"), "row").groupBy("key").agg(
+        F.min("row"), F.count("*").alias("n")
+    )
     return counted.where(F.col("n") == 1).drop("n").toDF("key", side)
 
 
 def match_users(known: DataFrame, arrivals: DataFrame) -> DataFrame:
     """``user_id`` and ``src_row`` of the known users and arrivals that are taken for one person; each at most once."""
-    known, arrivals = materialize(_traits(known, "user_id"), "known"), materialize(_traits(arrivals, "src_row"), "arrivals")
+    known = materialize(_traits(known, "user_id"), "known")
+    arrivals = materialize(_traits(arrivals, "src_row"), "arrivals")
     pairs = _alone_with_their_keys(known, "user_id").join(_alone_with_their_keys(arrivals, "src_row"), "key")
     pairs = pairs.drop("key").distinct().join(known.toDF("user_id", "was"), "user_id")
     pairs = pairs.join(arrivals.toDF("src_row", "is"), "src_row")
-    agreeing = sum((F.col("was")[name] == F.col("is")[name]).cast("int") for name in known.schema["traits"].dataType.names)
+    agreeing = sum(
+        (F.col("was")[name] == F.col("is")[name]).cast("int") for name in known.schema["traits"].dataType.names
+    )
     best = pairs.withColumn("agreeing", agreeing).where(F.col("agreeing") >= FEWEST_AGREEING_TRAITS)
     for side in ("src_row", "user_id"):
         best = top_per_key(best, [side], [F.desc("agreeing"), "was", "is"], 1, "rank")

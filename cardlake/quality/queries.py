@@ -8,7 +8,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.inputs import RAW_TABLES, accepted_cards, accepted_transactions, accepted_users, raw_table, transaction_keys
+from cardlake.inputs import (
+    RAW_TABLES,
+    accepted_cards,
+    accepted_transactions,
+    accepted_users,
+    raw_table,
+    transaction_keys,
+)
 from cardlake.lake import Lake
 from cardlake.operators.rules import failure_counts
 from cardlake.plans import CARDS, ENTITIES, USERS, Entity

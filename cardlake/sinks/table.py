@@ -23,6 +23,15 @@ FEWEST_LAYERS_MERGED = 4
 _WRITTEN: dict[str, float | None] = {}
 
 
+def _is_untidy(file_rows: Collection[int], target_rows: int) -> bool:
+    return max(file_rows) > target_rows or len(file_rows) > math.ceil(2 * sum(file_rows) / target_rows)
+
+
+def _files_for(rows: int, target_rows: int) -> int:
+    """Several files are filled to about three quarters, which leaves room for the unevenness of dealing rows out."""
+    return 1 if rows <= target_rows else math.ceil(rows / (0.75 * target_rows))
+
+
 class StoredTable:
     """Partition folders, and a journal that says which folders make up the table now.
 
@@ -113,17 +122,17 @@ class StoredTable:
         for key, partition, _, rows in files:
             sizes[key].append(rows)
             names[key].add(partition)
-        untidy = [key for key, rows in sizes.items() if max(rows) > target_rows or len(rows) > math.ceil(2 * sum(rows) / target_rows)]
-        if untidy:
-            # Files are filled to three quarters, which leaves room for the unevenness of dealing rows out.
-            counts = {key: max(round(sum(sizes[key]) / (0.75 * target_rows)), math.ceil(sum(sizes[key]) / target_rows)) for key in untidy}
+        counts = {
+            key: _files_for(sum(rows), target_rows) for key, rows in sizes.items() if _is_untidy(rows, target_rows)
+        }
+        if counts:
             file_count = F.create_map(*(F.lit(item) for pair in counts.items() for item in pair))[F.col("part")]
             file = F.pmod(F.monotonically_increasing_id(), file_count)
 
             def arrange(rows: DataFrame) -> DataFrame:
                 return rows.withColumn("part", F.concat_ws("-", "part", file)).repartition("part")
 
-            merged = set().union(*(names[key] for key in untidy))
+            merged = set().union(*(names[key] for key in counts))
             self.replace(self.read(merged), group, merged, self.mark, arrange)
         return len(files), len(self.read().inputFiles())
 
@@ -145,7 +154,7 @@ class LayeredTable:
     """A table whose updates cost what they bring: each is stored as a layer, and layers are resolved when read.
 
     ``resolve`` turns any union of layers into their net rows, in whatever order they came. Newer layers are merged
-    once several have grown to half the size of the one below, so there are few of them and a row is rewritten few times.
+    once they have grown to half the size of the one below, so layers stay few and a row is rewritten few times.
     """
 
     def __init__(

@@ -18,7 +18,9 @@ from cardlake.storage import qualified
 
 STAGED, INCOMPLETE, UNREADABLE = "staged", "incomplete", "unreadable"
 
-_MEMBER_COLUMNS = "entity string, status string, matches int, member_path string, size_bytes long, sha256 string, name string"
+_MEMBER_COLUMNS = (
+    "entity string, status string, matches int, member_path string, size_bytes long, sha256 string, name string"
+)
 
 
 class StoreFailure(Exception):
@@ -49,7 +51,9 @@ def _inspect(archive: zipfile.ZipFile, wanted: str) -> tuple[zipfile.ZipInfo | N
         return None, {"matches": 0}
     with archive.open(matches[-1]) as member:
         digest, size = hashlib.file_digest(member, "sha256").hexdigest(), member.tell()
-    return matches[-1], {"matches": len(matches), "member_path": matches[-1].filename, "size_bytes": size, "sha256": digest}
+    return matches[-1], {
+        "matches": len(matches), "member_path": matches[-1].filename, "size_bytes": size, "sha256": digest
+    }
 
 
 def _unpack(stream: BinaryIO, members: Mapping[str, str], stage: Callable[[str, BinaryIO], str]) -> list[dict]:
@@ -74,8 +78,8 @@ def scan_archives(archives: DataFrame, members: Mapping[str, str], staging: str)
     """One row per archive and wanted member; ``members`` maps an entity to the base name it wants.
 
     Names match at any depth and in any ASCII case. ``matches`` counts the candidates, of which the last is chosen and
-    described. ``status`` is the archive's: unreadable if it or a chosen member cannot be unpacked, incomplete if a member
-    is absent, else staged. The members of a staged archive are written to ``<staging>/<name>`` as the result is consumed.
+    described. ``status`` is the archive's: unreadable if it or a chosen member cannot be unpacked, incomplete if a
+    member is absent, else staged. Staged members are written to ``<staging>/<name>`` as the result is consumed.
 
     An archive has an ``archive_id`` and its ``content`` or ``source``; its other columns pass through.
     """

@@ -74,7 +74,7 @@ def spread_by_size(files: DataFrame, *order: str) -> DataFrame:
 
 
 def write_files(files: DataFrame, root: str) -> DataFrame:
-    """Copy each row's ``content`` or ``source`` to ``<root>/<name>``, and give the rows back with ``size_bytes`` instead.
+    """Copy each row's ``content`` or ``source`` to ``<root>/<name>``, and give ``size_bytes`` in its place.
 
     Lazy: the files are written as the result is consumed, normally by storing it as their manifest.
     """
@@ -118,7 +118,9 @@ def _pieces(manifest: DataFrame, root: str, divide: Divider | None) -> DataFrame
                 yield found
 
     added = ("start", "size_bytes", RECORDS_BEFORE, "header_bytes")
-    schema = StructType([*manifest.drop("size_bytes").schema, *StructType.fromDDL(", ".join(f"{n} long" for n in added))])
+    schema = StructType(
+        [*manifest.drop("size_bytes").schema, *StructType.fromDDL(", ".join(f"{n} long" for n in added))]
+    )
     divided = manifest.where(large).repartitionByRange(large_files, *FILE_ORDER).mapInArrow(cut, schema)
     return small_files.unionByName(materialize(divided, "pieces"))
 
@@ -132,7 +134,9 @@ def read_files(manifest: DataFrame, root: str, divide: Divider | None = None) ->
 
     def read(name: str, start: int, size: int, header_bytes: int) -> bytes:
         if size > LARGEST_VALUE_BYTES:
-            raise ValueError(f"{root}/{name} has {size} bytes that would have to be read as one value; the most is 2 GB.")
+            raise ValueError(
+                f"{root}/{name} has {size} bytes that would have to be read as one value; the most is 2 GB."
+            )
         with stores.open(f"{root}/{name}") as stream:
             header = stream.read(header_bytes)
             stream.seek(start)
@@ -146,7 +150,9 @@ def read_files(manifest: DataFrame, root: str, divide: Divider | None = None) ->
                 yield part.drop_columns(["start", "header_bytes"]).append_column("content", contents)
 
     pieces = spread_by_size(_pieces(manifest, root, divide), "start")
-    return pieces.mapInArrow(load, StructType(list(pieces.drop("start", "header_bytes").schema)).add("content", "binary"))
+    return pieces.mapInArrow(
+        load, StructType(list(pieces.drop("start", "header_bytes").schema)).add("content", "binary")
+    )
 
 
 def list_drop_folder(spark: SparkSession, folder: str, ingest_date: Day, pattern: str = "*") -> DataFrame:
@@ -155,7 +161,9 @@ def list_drop_folder(spark: SparkSession, folder: str, ingest_date: Day, pattern
     found = [file for file in Stores.of(spark).list(folder) if fnmatchcase(file[0].rpartition("/")[2], pattern)]
     rows = [(number, f"{folder}/{name}", size) for number, (name, size) in enumerate(found)]
     files = local_frame(spark, rows, "file_id long, path string, size_bytes long")
-    return spread_by_size(files.withColumns({"source": F.col("path"), "ingest_date": F.lit(iso_day(ingest_date)).cast("date")}))
+    return spread_by_size(
+        files.withColumns({"source": F.col("path"), "ingest_date": F.lit(iso_day(ingest_date)).cast("date")})
+    )
 
 
 def file_text(content: Column) -> Column:

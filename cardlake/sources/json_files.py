@@ -142,7 +142,8 @@ def parse_documents(
         return pa.array(rows, document)
 
     # Marked non-deterministic only so that the optimizer never copies the call into a filter.
-    return F.arrow_udf(parse, _DOCUMENT).asNondeterministic()(file_text(content), F.lit(False) if is_piece is None else is_piece)
+    parser = F.arrow_udf(parse, _DOCUMENT).asNondeterministic()
+    return parser(file_text(content), F.lit(False) if is_piece is None else is_piece)
 
 
 def json_records(files: DataFrame, with_text: bool = False, with_fields: bool = False) -> DataFrame:

@@ -131,7 +131,7 @@ def _json_layouts(spark: SparkSession, path: str) -> tuple[set[str], set[str]]:
 
 
 def _union_loosely(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Match columns by name. One that is not of one type or numeric on both sides becomes text, as inference makes it."""
+    """Match columns by name. One whose types differ becomes text unless both are numeric, as in schema inference."""
 
     def agreeing(df: DataFrame, other: DataFrame) -> DataFrame:
         others = {field.name: field.dataType for field in other.schema}
@@ -139,7 +139,9 @@ def _union_loosely(left: DataFrame, right: DataFrame) -> DataFrame:
             types = (field.dataType, others.get(field.name, field.dataType))
             if types[0] != types[1] and not all(isinstance(kind, NumericType) for kind in types):
                 value = named(field.name)
-                df = df.withColumn(field.name, value.cast("string") if isinstance(types[0], AtomicType) else F.to_json(value))
+                df = df.withColumn(
+                    field.name, value.cast("string") if isinstance(types[0], AtomicType) else F.to_json(value)
+                )
         return df
 
     return agreeing(left, right).unionByName(agreeing(right, left), allowMissingColumns=True)
@@ -150,7 +152,9 @@ def scan_json_auto(spark: SparkSession, path: str) -> DataFrame:
     documents, lines = _json_layouts(spark, path)
     if not documents or not lines:
         return spark.read.json(path, multiLine=bool(documents))
-    return _union_loosely(spark.read.json(_exact_paths(documents), multiLine=True), spark.read.json(_exact_paths(lines)))
+    return _union_loosely(
+        spark.read.json(_exact_paths(documents), multiLine=True), spark.read.json(_exact_paths(lines))
+    )
 
 
 def landed_dates(spark: SparkSession, folder: str) -> list[str]:

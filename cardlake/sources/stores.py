@@ -51,8 +51,10 @@ class Stores:
         host, _, path = rest.partition("/")
         root = f"{scheme}://{host}"
         if root not in self._opened:
-            is_s3 = scheme in ("s3", "s3a")
-            self._opened[root] = pyarrow.fs.S3FileSystem(**self.s3_options(host)) if is_s3 else pyarrow.fs.FileSystem.from_uri(root)[0]
+            if scheme in ("s3", "s3a"):
+                self._opened[root] = pyarrow.fs.S3FileSystem(**self.s3_options(host))
+            else:
+                self._opened[root] = pyarrow.fs.FileSystem.from_uri(root)[0]
         return self._opened[root], f"{host}/{path}" if scheme in ("s3", "s3a", "gs") else f"/{path}"
 
     def open(self, uri: str) -> BinaryIO:
@@ -75,7 +77,7 @@ class Stores:
         return size
 
     def list(self, uri: str) -> list[tuple[str, int]]:
-        """The path below ``uri`` and the size of every file there, empty ones too, in order. Hidden ones are left out."""
+        """The path below ``uri`` and the size of every file that is not hidden, empty ones too, in order."""
         file_system, folder = self.locate(uri)
         found = file_system.get_file_info(pyarrow.fs.FileSelector(folder, recursive=True))
         files = ((info.path.removeprefix(folder).lstrip("/"), info.size) for info in found if info.is_file)

@@ -30,7 +30,9 @@ def _fingerprints(rows: DataFrame, accepted: bool, stored: bool) -> DataFrame:
     """Only a hash of each row is shuffled. Hashing skips nulls, so their places are hashed too."""
     values = [named(name) for name in rows.columns if name != "etl_date"]
     fingerprint = F.xxhash64(*values, *(value.isNull() for value in values))
-    return rows.select("etl_date", F.lit(accepted), F.lit(stored), fingerprint).toDF("etl_date", "accepted", "stored", "row")
+    return rows.select(
+        "etl_date", F.lit(accepted), F.lit(stored), fingerprint
+    ).toDF("etl_date", "accepted", "stored", "row")
 
 
 def audit_transactions(spark: SparkSession, lake: Lake, repair: bool = True) -> DataFrame:
@@ -44,8 +46,8 @@ def audit_transactions(spark: SparkSession, lake: Lake, repair: bool = True) ->
         return empty_frame(spark, _REPORT)
     raw = scan_parquet(spark, folder).withColumn("etl_date", F.col("ingest_date").cast("string"))
     records, sides = TRANSACTIONS.prepare(raw), []
-    for zone, expected in ((lake.accepted, TRANSACTIONS.good(records, ["etl_date"])), (lake.quarantine, TRANSACTIONS.bad(records))):
-        stored, accepted = read_partitioned(spark, zone(name), expected.schema), zone == lake.accepted
+    for accepted, expected in ((True, TRANSACTIONS.good(records, ["etl_date"])), (False, TRANSACTIONS.bad(records))):
+        stored = read_partitioned(spark, lake.accepted(name) if accepted else lake.quarantine(name), expected.schema)
         sides += [_fingerprints(expected, accepted, False), _fingerprints(stored, accepted, True)]
 
     per_row = reduce(DataFrame.union, sides).groupBy("etl_date", "accepted", "row").agg(
@@ -68,7 +70,9 @@ def audit_transactions(spark: SparkSession, lake: Lake, repair: bool = True) ->
 
 
 def _outcomes(records: DataFrame, accepted: DataFrame, quarantined: DataFrame, keys: Sequence[str]) -> DataFrame:
-    stored = accepted.select(*keys, F.lit("accepted").alias("outcome")).union(quarantined.select(*keys, F.lit("quarantined")))
+    stored = accepted.select(*keys, F.lit("accepted").alias("outcome")).union(
+        quarantined.select(*keys, F.lit("quarantined"))
+    )
     return records.join(stored, list(keys), "left")
 
 
@@ -90,5 +94,7 @@ def account_for_records(spark: SparkSession, lake: Lake, day: Day, label: str) -
     users = feed.select(named(label).try_cast("long").alias("label"), *place, F.col("user_id").cast("long"))
     accepted, quarantined = (spark.read.parquet(zone(USERS.name, day)) for zone in (lake.accepted, lake.quarantine))
     users = _outcomes(users, accepted, quarantined, ["user_id"]).fillna("lost", "outcome")
-    both = cards.withColumn("entity", F.lit(CARDS.name)).unionByName(users.withColumn("entity", F.lit(USERS.name)), True)
+    both = cards.withColumn("entity", F.lit(CARDS.name)).unionByName(
+        users.withColumn("entity", F.lit(USERS.name)), True
+    )
     return both.select("entity", *shown, "outcome")

@@ -51,10 +51,14 @@ def released_rows(spark: SparkSession, lake: Lake, etl_date: Day) -> DataFrame:
 
     Each replay's list is named after a file that it added, so it lapses when the date is standardized anew.
     """
-    schema = StructType([StructField(RELEASED_FROM, LongType()), *spark.read.parquet(lake.accepted(_NAME, etl_date)).schema])
+    schema = StructType(
+        [StructField(RELEASED_FROM, LongType()), *spark.read.parquet(lake.accepted(_NAME, etl_date)).schema]
+    )
     lists = f"{_folder(lake, etl_date)}/released"
     current = sorted(set(list_names(spark, lists)) & _accepted_files(spark, lake, etl_date))
-    return spark.read.schema(schema).parquet(*[f"{lists}/{name}" for name in current]) if current else empty_frame(spark, schema)
+    if not current:
+        return empty_frame(spark, schema)
+    return spark.read.schema(schema).parquet(*[f"{lists}/{name}" for name in current])
 
 
 def replay_quarantine(spark: SparkSession, lake: Lake, etl_date: Day, cards: DataFrame) -> int:

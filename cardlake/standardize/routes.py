@@ -35,7 +35,8 @@ def standardize_landed_cards(spark: SparkSession, lake: Lake, dates: Sequence[st
     """
     if not dates:
         return []
-    files = landing.read_landed(spark, lake, CARDS.name, dates, divided=True).withColumnRenamed("ingest_date", "etl_date")
+    files = landing.read_landed(spark, lake, CARDS.name, dates, divided=True)
+    files = files.withColumnRenamed("ingest_date", "etl_date")
     with cached(match_headers(split_files(files), CARDS.fields)) as matched:
         refused = matched.where("refused").select("etl_date", "file_id", "path", "name", MISSING_COLUMNS).distinct()
         usable = matched.where(~F.col("refused")).drop("path", "name", "size_bytes", "refused")

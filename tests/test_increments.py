@@ -67,7 +67,7 @@ def test_compaction_keeps_the_rows_and_leaves_tidy_groups_alone(spark, tmp_path)
         table.replace(spark.range(step, 2500, 6), F.lit(f"0_{step}"), (), step)
     table.replace(spark.range(2500, 2510), F.lit("1_6"), (), 6)
     tidy = table.read(["1_6"]).inputFiles()
-    assert table.compact(group, 1000) == (7, 4) and table.compact(group, 1000) == (4, 4)
+    assert table.compact(group, 1000) == (7, 5) and table.compact(group, 1000) == (5, 5)
     sizes = table.read().groupBy("_metadata.file_path").count().collect()
     assert max(size for _, size in sizes) <= 1000 and set(tidy) < set(table.read().inputFiles())
     assert sorted(row.id for row in table.read().collect()) == list(range(2510)) and table.mark == 6

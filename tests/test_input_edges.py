@@ -48,7 +48,8 @@ def test_every_field_gets_a_column_or_the_load_fails(spark):
 
 
 def test_whole_json_numbers_keep_their_value(spark, tmp_path, lake):
-    record = '{"user_id": 2.0, "Person": "A", "Current Age": 65.0, "Zipcode": 1.2345E4, "FICO Score": "700.0", "Latitude": 1.5}'
+    record = '{"user_id": 2.0, "Person": "A", "Current Age": 65.0, "Zipcode": 1.2345E4, '
+    record += '"FICO Score": "700.0", "Latitude": 1.5}'
     jobs.standardize_path(spark, "users", stored(tmp_path, record), lake, DAY)
     user = spark.read.parquet(lake.accepted("users", DAY)).first()
     assert (user.user_id, user.age_current, user.zipcode, user.fico_score, user.latitude) == (2, 65, "12345", 7000, 1.5)
@@ -109,7 +110,9 @@ def test_a_member_is_staged_without_being_held_in_memory(tmp_path):
     stores = Stores({})
     tracemalloc.start()
     with stores.open(f"file:{tmp_path}/a.zip") as stream:
-        (report,) = archives._unpack(stream, {"cards": "cards.csv"}, lambda _, member: stores.put(f"file:{tmp_path}/out", member))
+        (report,) = archives._unpack(
+            stream, {"cards": "cards.csv"}, lambda _, member: stores.put(f"file:{tmp_path}/out", member)
+        )
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert report["size_bytes"] == (tmp_path / "out").stat().st_size == 2**26 and peak < 2**23

@@ -122,7 +122,9 @@ def test_landing_copies_bytes_and_adds_nothing_the_second_time(spark, lake):
 
 
 def test_a_drop_folder_is_numbered_in_path_order_and_its_empty_files_land(spark, tmp_path, lake):
-    for name, text in {"b/cards.csv": "b", "a/cards.csv": "a", "a/notes.txt": "x", "c 1%.csv": "", "a/.x.csv": "x"}.items():
+    for name, text in {
+        "b/cards.csv": "b", "a/cards.csv": "a", "a/notes.txt": "x", "c 1%.csv": "", "a/.x.csv": "x"
+    }.items():
         (tmp_path / "drop" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "drop" / name).write_text(text)
     assert landing.land_raw(list_drop_folder(spark, f"{tmp_path}/drop", DAY, "*.csv"), lake, "cards") == 3

@@ -27,7 +27,9 @@ def card(user: int, limit: str | None, drop: date | None = None, number: str = "
 
 
 def user(user_id: int, score: int, debt: str, person: str | None = "Ada") -> dict:
-    return {"user_id": user_id, "person": person, "fico_score": score, "total_debt": debt, "yearly_income_person": "$100"}
+    return {
+        "user_id": user_id, "person": person, "fico_score": score, "total_debt": debt, "yearly_income_person": "$100"
+    }
 
 
 @pytest.fixture(scope="module")
@@ -68,8 +70,12 @@ def test_a_limit_holds_from_the_day_of_its_drop_even_if_it_is_null(spark, folder
 
 def test_drift_is_half_the_summed_differences_of_shares(spark, folder):
     # The categories 1 to 4 go from halves, halves, none and none to none and thirds: (1/2 + 1/6 + 1/3 + 1/3) / 2.
-    expected = {"mcc": (2 / 3, 2), "is_fraud": (0.5, 0)} | dict.fromkeys(["use_chip", "merchant_state", "hour"], (0.0, 0))
-    assert_same_rows(quality.batch_drift(spark, folder).collect(), [(JULY, name, MAY, *found) for name, found in expected.items()])
+    expected = {"mcc": (2 / 3, 2), "is_fraud": (0.5, 0)} | dict.fromkeys(
+        ["use_chip", "merchant_state", "hour"], (0.0, 0)
+    )
+    assert_same_rows(
+        quality.batch_drift(spark, folder).collect(), [(JULY, name, MAY, *found) for name, found in expected.items()]
+    )
 
 
 def test_bands_take_the_lower_median_and_only_accepted_cards(spark, folder):
