@@ -22,6 +22,7 @@ from cardlake.streaming.bursts import BurstsStream
 from cardlake.streaming.cards import CardFilesStream, CardUpsertsStream
 from cardlake.streaming.transactions import AcceptedTableStream, DedupeStream, HourlyTotalsStream, StandardizeStream
 
+EMPTY_FILES_EVERY_SECONDS = 600
 STREAMS = {
     "standardize": StandardizeStream,
     "accepted-table": AcceptedTableStream,
@@ -106,11 +107,15 @@ def load_command(spark: SparkSession, args: argparse.Namespace) -> None:
 def stream_command(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on the files that land in a folder, from where it last stopped."""
     job = STREAMS[args.job](spark, args.lake)
-    if isinstance(job, CardFilesStream):
-        source = dropped_files_stream(spark, args.source, args.files_per_increment)
-    else:
+    if not isinstance(job, CardFilesStream):
         source = parquet_stream(spark, args.source, job.source_schema, args.files_per_increment)
-    job.start(source, args.every).awaitTermination()
+        job.start(source, args.every).awaitTermination()
+        return
+    query = job.start(dropped_files_stream(spark, args.source, args.files_per_increment), args.every)
+    ended = False
+    while not ended:
+        ended = query.awaitTermination(EMPTY_FILES_EVERY_SECONDS)
+        job.count_empty_files(args.source)
 
 
 def compact_command(spark: SparkSession, args: argparse.Namespace) -> None:

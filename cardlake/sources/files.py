@@ -156,10 +156,10 @@ def read_files(manifest: DataFrame, root: str, divide: Divider | None = None) ->
 
 
 def list_drop_folder(spark: SparkSession, folder: str, ingest_date: Day, pattern: str = "*") -> DataFrame:
-    """The files below ``folder``, empty ones too, as one day's delivery, numbered in path order. None is read yet."""
-    folder = qualified(spark, folder)
-    found = [file for file in Stores.of(spark).list(folder) if fnmatchcase(file[0].rpartition("/")[2], pattern)]
-    rows = [(number, f"{folder}/{name}", size) for number, (name, size) in enumerate(found)]
+    """The files at or below ``folder``, empty ones too, as one day's delivery, numbered in path order. None is read."""
+    listed = Stores.of(spark).list(qualified(spark, folder))
+    found = [(uri, size) for uri, size in listed if fnmatchcase(uri.rpartition("/")[2], pattern)]
+    rows = [(number, uri, size) for number, (uri, size) in enumerate(found)]
     files = local_frame(spark, rows, "file_id long, path string, size_bytes long")
     return spread_by_size(
         files.withColumns({"source": F.col("path"), "ingest_date": F.lit(iso_day(ingest_date)).cast("date")})

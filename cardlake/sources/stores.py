@@ -77,8 +77,10 @@ class Stores:
         return size
 
     def list(self, uri: str) -> list[tuple[str, int]]:
-        """The path below ``uri`` and the size of every file that is not hidden, empty ones too, in order."""
-        file_system, folder = self.locate(uri)
-        found = file_system.get_file_info(pyarrow.fs.FileSelector(folder, recursive=True))
-        files = ((info.path.removeprefix(folder).lstrip("/"), info.size) for info in found if info.is_file)
-        return sorted(file for file in files if not any(part.startswith((".", "_")) for part in file[0].split("/")))
+        """The URI and size of every file at or below ``uri`` that is not hidden, empty ones too, in order."""
+        file_system, path = self.locate(uri)
+        if (single := file_system.get_file_info(path)).is_file:
+            return [(uri, single.size)]
+        found = file_system.get_file_info(pyarrow.fs.FileSelector(path, recursive=True))
+        files = sorted((info.path.removeprefix(path), info.size) for info in found if info.is_file)
+        return [(uri + below, size) for below, size in files if "/." not in below and "/_" not in below]

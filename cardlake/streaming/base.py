@@ -18,6 +18,8 @@ from cardlake.sinks.dated import read_partitioned, replace_folder
 RAW_TRANSACTIONS_SCHEMA = f"src_row long, {TRANSACTIONS.raw_schema}, ingest_date date"
 CARD_UPDATES_SCHEMA = f"src_row long, {CARDS.raw_schema}, ingest_date date"
 DELIVERED_FILES_SCHEMA = "file_id long, path string, ingest_date date, content string"
+# The delivery day in the path of a dropped file.
+DROP_DATE = r".*/ingest_date=([0-9-]+)/"
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
@@ -40,7 +42,7 @@ def dropped_files_stream(spark: SparkSession, folder: str, files_per_increment:
     """
     schema = "path string, modificationTime timestamp, length long, content binary"
     files = _file_reader(spark, schema, files_per_increment).format("binaryFile").load(f"{folder}/ingest_date=*/*")
-    ingest_date = F.regexp_extract("path", r".*/ingest_date=([0-9-]+)/", 1).cast("date")
+    ingest_date = F.regexp_extract("path", DROP_DATE, 1).cast("date")
     return files.select(F.xxhash64("path").alias("file_id"), "path", ingest_date.alias("ingest_date"), "content")
 
 

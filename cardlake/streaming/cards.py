@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+from datetime import date
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
@@ -9,12 +12,15 @@ from pyspark.sql import functions as F
 
 from cardlake.operators.dedup import latest_per_key
 from cardlake.plans import CARDS
-from cardlake.session import cached, concurrently, empty_frame
+from cardlake.session import cached, concurrently, empty_frame, local_frame
 from cardlake.sinks.table import LayeredTable
 from cardlake.sources.csv_files import explode_records, match_headers, split_files
+from cardlake.sources.stores import Stores
+from cardlake.storage import qualified
 from cardlake.streaming.base import (
     CARD_UPDATES_SCHEMA,
     DELIVERED_FILES_SCHEMA,
+    DROP_DATE,
     StreamJob,
     read_increments,
     write_increment,
@@ -28,6 +34,7 @@ _COUNTS = {
     "good": ("good",),
     "bad": ("bad",),
 }
+_COUNTS_SCHEMA = ", ".join(["ingest_date date", *[f"{name} long" for name in _COUNTS]])
 
 
 def _count_per_day(**kinds: DataFrame) -> DataFrame:
@@ -61,9 +68,18 @@ class CardFilesStream(StreamJob):
             counts = _count_per_day(refused=refused, read=read, good=good, bad=bad)
             write_increment(counts, self.lake.summary(self.name), number)
 
+    def count_empty_files(self, folder: str) -> None:
+        """Spark's file source passes over files of no bytes, so those of a drop folder are counted from its listing.
+
+        Each counts as refused. The count replaces the one before, so it may be taken at any time.
+        """
+        empty = (uri for uri, size in Stores.of(self.spark).list(qualified(self.spark, folder)) if not size)
+        days = Counter(found[1] for uri in empty if (found := re.search(DROP_DATE, uri)))
+        counts = [(date.fromisoformat(day), files, files, 0, 0, 0) for day, files in days.items()]
+        write_increment(local_frame(self.spark, counts, _COUNTS_SCHEMA), self.lake.summary(self.name), -1)
+
     def result(self) -> DataFrame:
-        schema = ", ".join(["ingest_date date", *[f"{name} long" for name in _COUNTS]])
-        stored = read_increments(self.spark, self.lake.summary(self.name), schema)
+        stored = read_increments(self.spark, self.lake.summary(self.name), _COUNTS_SCHEMA)
         return stored.groupBy("ingest_date").agg(*[F.sum(name).alias(name) for name in _COUNTS])
 
 

@@ -12,6 +12,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from cardlake.__main__ import main
 from cardlake.functions.numbers import plain_decimal
 from cardlake.ingest import landing, loads, user_ids
 from cardlake.operators.shape import SchemaError
@@ -21,6 +22,7 @@ from cardlake.sources.csv_files import csv_records
 from cardlake.sources.json_files import json_records
 from cardlake.sources.stores import Stores
 from cardlake.standardize import jobs
+from cardlake.streaming.cards import CardFilesStream
 from tests.comparison import assert_same_rows
 from tests.test_sources_and_sinks import DAY, delivered, stored
 
@@ -143,3 +145,13 @@ def test_object_stores_are_reached_with_the_sessions_settings(spark):
         "force_virtual_addressing": False,
     }
     assert stores.s3_options("other")["access_key"] == "other id" and "key" not in repr(stores)
+
+
+def test_empty_dropped_files_are_counted_once(spark, tmp_path, lake):
+    day = tmp_path / "drop" / f"ingest_date={DAY}"
+    day.mkdir(parents=True)
+    (day / "empty.csv").touch()
+    (day / "full.csv").write_text("User,CARD INDEX,Card Number\n1,0,12345678\n")
+    for _ in range(2):
+        main(["stream", "card-files", str(day.parent), "--lake", lake.root])
+    assert CardFilesStream(spark, lake).result().collect() == [(DAY, 2, 1, 1, 1, 0)]
