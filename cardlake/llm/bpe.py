@@ -53,24 +53,21 @@ def token_ids(texts: pa.Array, vocabulary: Vocabulary, lexicon: Lexicon | None =
     return ids.flatten().to_numpy().view("<u4"), ids.offsets.to_numpy().astype(np.int64)
 
 
-def over_texts(docs: DataFrame, vocabulary: Vocabulary, start: Callable[[Vocabulary], Callable], schema: str) -> Column:
-    """A struct computed from ``text`` by the function that ``start`` makes of the broadcast vocabulary."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    return over_chunks(lambda: start(shared.value), schema, F.make_valid_utf8("text"), chunk_bytes=CHUNK_BYTES)
+def over_texts(start: Callable[[], Callable[[pa.Array], dict]], schema: str) -> Column:
+    return over_chunks(start, schema, F.make_valid_utf8("text"), chunk_bytes=CHUNK_BYTES)
 
 
 def word_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each normalized ``word`` of the corpus, as bytes, and its ``count``."""
 
-    def count(texts: pa.Array, vocabulary: Vocabulary) -> dict:
+    def count(texts: pa.Array) -> dict:
         words, of_chunks, of_texts = _distinct_words(texts, vocabulary)
         weights = np.repeat(np.bincount(of_texts.flatten().to_numpy()), of_chunks.value_lengths().to_numpy())
         counts = arrays.struct_array(word=words, count=np.bincount(of_chunks.flatten().to_numpy(), weights))
         # The counts of a whole batch travel in its first row.
         return {"counts": arrays.list_array(counts, np.minimum(np.arange(len(texts) + 1), 1) * len(words))}
 
-    schema = "counts array<struct<word: binary, count: long>>"
-    counted = over_texts(docs, vocabulary, lambda shared: lambda texts: count(texts, shared), schema)
+    counted = over_texts(lambda: count, "counts array<struct<word: binary, count: long>>")
     return docs.select(F.inline(counted["counts"])).groupBy("word").agg(F.sum("count").alias("count"))
 
 
@@ -97,7 +94,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, lexicon_path: str, round_tri
     docs.sparkSession.sparkContext.addFile(lexicon_path)
     name = PurePosixPath(lexicon_path).name
 
-    def start(vocabulary: Vocabulary) -> Callable[[pa.Array], dict]:
+    def start() -> Callable[[pa.Array], dict]:
         lexicon = Lexicon(SparkFiles.get(name))
 
         def kernel(texts: pa.Array) -> dict:
@@ -108,14 +105,13 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, lexicon_path: str, round_tri
         return kernel
 
     schema = "ids binary, n_tokens long" + (", decoded string" if round_trip else "")
-    return with_fields(docs, over_texts(docs, vocabulary, start, schema))
+    return with_fields(docs, over_texts(start, schema))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the text ``decoded`` from ``ids``: the tokens joined by spaces. Null ids give an empty text."""
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     def kernel(ids: pa.Array) -> dict:
-        return {"decoded": shared.value.spell(*arrays.numbers_of(ids, np.uint32))}
+        return {"decoded": vocabulary.spell(*arrays.numbers_of(ids, np.uint32))}
 
     return with_fields(encoded, over_chunks(lambda: kernel, "decoded string", "ids"))

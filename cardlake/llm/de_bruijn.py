@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cardlake.llm import arrays, segments
 from cardlake.llm.arrays import Words
 from cardlake.llm.frames import bound, one_row_per_id, over_chunks, with_fields
+from cardlake.llm.segments import merged_spans, without_ranges
 from cardlake.operators.joins import lookup
 from cardlake.storage import WorkTables
 
@@ -96,13 +97,13 @@ def _verified_occurrences(walks: DataFrame, paths: DataFrame, k: int) -> DataFra
 def _cut_words(texts: pa.Array, spans: pa.Array) -> dict:
     data, offsets = arrays.bytes_of(texts)
     words = Words.split(data, offsets)
-    text, first, end, fields = segments.merged_spans(spans, words.offsets)
+    text, first, end, fields = merged_spans(spans, words.offsets)
     # A span takes the white space after it along; at the end of its text, the white space before it too.
     is_last, is_first = end == words.offsets[text + 1], first == words.offsets[text]
     after_previous = np.where(is_first, offsets[text], words.ends[first - 1])
     cut_from = np.where(is_last, after_previous, words.starts[first])
     cut_to = np.where(is_last, offsets[text + 1], words.starts.take(end, mode="clip"))
-    kept = segments.without_ranges(data, offsets, cut_from, cut_to)
+    kept = without_ranges(data, offsets, cut_from, cut_to)
     return {"n_words": np.diff(words.offsets), **fields, "kept_text": kept.view(pa.string())}
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardlake.llm import arrays, bpe
+from cardlake.llm import arrays
+from cardlake.llm.bpe import over_texts, token_ids
 from cardlake.llm.frames import free_name, one_row_per_id
 from cardlake.llm.vocabulary import Vocabulary
 
@@ -78,8 +79,8 @@ def cut_pieces(
     with the greatest text, other columns are ignored, and no rows give no rows.
     """
 
-    def cut(texts: pa.Array, vocabulary: Vocabulary) -> dict:
-        ids, offsets = bpe.token_ids(texts, vocabulary)
+    def cut(texts: pa.Array) -> dict:
+        ids, offsets = token_ids(texts, vocabulary)
         ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
         counts = -(-np.diff(offsets) // capacity)
         piece = arrays.ranges(np.zeros_like(counts), counts)
@@ -89,10 +90,8 @@ def cut_pieces(
         )
         return {"pieces": arrays.list_array(pieces, arrays.offsets_of(counts))}
 
-    schema = "pieces array<struct<piece: int, start: long, length: long, ids: binary>>"
-    docs = one_row_per_id(docs.select("doc_id", "text"))
-    pieces = bpe.over_texts(docs, vocabulary, lambda shared: lambda texts: cut(texts, shared), schema)
-    return docs.select("doc_id", F.inline(pieces["pieces"]))
+    pieces = over_texts(lambda: cut, "pieces array<struct<piece: int, start: long, length: long, ids: binary>>")
+    return one_row_per_id(docs.select("doc_id", "text")).select("doc_id", F.inline(pieces["pieces"]))
 
 
 def pack(

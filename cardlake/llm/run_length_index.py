@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cardlake.llm import arrays, segments
 from cardlake.llm.frames import one_row_per_id, over_groups
+from cardlake.llm.segments import merged_spans, without_ranges
 from cardlake.operators.joins import lookup
 from cardlake.storage import WorkTables
 
@@ -170,8 +171,8 @@ def _deal_into_shards(distinct: DataFrame, index_bytes: int, work: WorkTables) -
 
 def _cut_bytes(texts: pa.Array, spans: pa.Array) -> dict:
     data, offsets = arrays.bytes_of(texts)
-    _, starts, ends, fields = segments.merged_spans(spans, offsets)
-    return {"n_bytes": np.diff(offsets), **fields, "kept": segments.without_ranges(data, offsets, starts, ends)}
+    _, starts, ends, fields = merged_spans(spans, offsets)
+    return {"n_bytes": np.diff(offsets), **fields, "kept": without_ranges(data, offsets, starts, ends)}
 
 
 def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES, index_bytes: int = INDEX_BYTES) -> DataFrame:

@@ -63,7 +63,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut passages of 50 words or more that occurred before, and drop the documents that had nothing else."""
     texts, row = _shielded(docs)
     cleaned = remove_repeated_passages(texts, PASSAGE_WORDS)
-    return _restored(cleaned.where(F.col("n_removed") < F.col("n_words")), row, docs, "kept_text")
+    emptied = (F.col("n_removed") > 0) & (F.col("n_removed") == F.col("n_words"))
+    return _restored(cleaned.where(~emptied), row, docs, "kept_text")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
