@@ -17,6 +17,7 @@ from cardlake.sinks.dated import land_extract, replace_folder, write_json
 from cardlake.sources.files import list_drop_folder
 from cardlake.sources.warehouse import CatalogWarehouse, JdbcWarehouse, Warehouse, extract
 from cardlake.standardize import audit, erasure, jobs, routes
+from cardlake.storage import releasing_work_tables
 from cardlake.streaming.base import dropped_files_stream, parquet_stream
 from cardlake.streaming.bursts import BurstsStream
 from cardlake.streaming.cards import CardFilesStream, CardUpsertsStream
@@ -222,7 +223,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("cardlake").setLevel(logging.INFO)
     try:
-        args.run(SparkSession.builder.appName("cardlake").getOrCreate(), args)
+        with releasing_work_tables():
+            args.run(SparkSession.builder.appName("cardlake").getOrCreate(), args)
     except (FileNotFoundError, ValueError) as error:
         raise SystemExit(f"cardlake: {error}") from error
 

@@ -11,7 +11,7 @@ from cardlake.functions.labels import UNKNOWN
 from cardlake.operators.joins import ROWS_PER_PIECE, lookup
 from cardlake.plans.cards import CARD_KEY
 from cardlake.session import estimated_bytes, task_count
-from cardlake.storage import materialize
+from cardlake.storage import materialize, releasing_work_tables
 
 MERCHANT = ("merchant_name",)
 # Roughly how much larger the edges are in memory than in Parquet.
@@ -54,6 +54,7 @@ def _sides(transactions: DataFrame, edges_per_piece: int) -> tuple[_Side, _Side]
     return by_card, _Side(edges, MERCHANT, CARD_KEY, "merchant_pieces", tasks)
 
 
+@releasing_work_tables()
 def merchant_risk(transactions: DataFrame, iterations: int = 10, edges_per_piece: int = ROWS_PER_PIECE) -> DataFrame:
     """Each merchant's risk from 0 to 1, with its numbers of cards and transactions.
 
@@ -73,7 +74,7 @@ def merchant_risk(transactions: DataFrame, iterations: int = 10, edges_per_piece
             F.count("*").alias("card_count"),
             F.sum("rows").alias("transaction_count"),
         ]
-        return materialize(cards.attach(card_risks).groupBy(*MERCHANT).agg(*totals), "merchant-risks")
+        return materialize(cards.attach(card_risks).groupBy(*MERCHANT).agg(*totals), "merchant-risks", keep=True)
     finally:
         cards.edges.unpersist()
         merchants.edges.unpersist()

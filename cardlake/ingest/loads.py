@@ -15,7 +15,7 @@ from cardlake.sources.csv_files import csv_records
 from cardlake.sources.files import bare_files
 from cardlake.sources.json_files import json_records
 from cardlake.sources.warehouse import Warehouse, load_table
-from cardlake.storage import materialize
+from cardlake.storage import materialize, releasing_work_tables
 
 log = logging.getLogger(__name__)
 
@@ -104,6 +104,7 @@ def flatten_records(
     return aligned.select("file_id", "record_no", *values)
 
 
+@releasing_work_tables()
 def load_users(files: DataFrame, target: Warehouse, namespace: str = NAMESPACE, table: str = USERS_TABLE) -> int:
     """Replace the users table with the flattened records of the JSON ``files``. Returns the table's row count."""
     return _load(flatten_records(files, USER_COLUMNS), target, namespace, table)

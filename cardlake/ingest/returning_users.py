@@ -15,7 +15,7 @@ from cardlake.lake import Day, Lake, dated, iso_day
 from cardlake.operators.dedup import top_per_key
 from cardlake.operators.numbering import sequential_id
 from cardlake.sinks.dated import replace_folder
-from cardlake.storage import Journal, materialize
+from cardlake.storage import Journal, materialize, releasing_work_tables
 
 COMBINATIONS = (
     ("name", "birth"),
@@ -74,6 +74,7 @@ def match_users(known: DataFrame, arrivals: DataFrame) -> DataFrame:
     return best.select("user_id", "src_row")
 
 
+@releasing_work_tables()
 def carry_over_ids(known: DataFrame, arrivals: DataFrame, highest_id: int | None, lake: Lake, day: Day) -> DataFrame:
     """Store and return the standardized ``arrivals`` with a ``user_id`` and ``is_new``, in place of the day's output.
 

@@ -43,7 +43,8 @@ def trailing_activity(rows: DataFrame, keys: Sequence[str], sums: Mapping[str, t
     recent = in_spans(per_minute, LONG_SPAN, max(reach for _, reach in sums.values()))
 
     # The last minute of each span is handed on to the key's next span that has rows.
-    ends = rows.groupBy(*keys, F.floor(F.col("minute") / LONG_SPAN).alias("_span")).agg(F.max("minute").alias("minute"))
+    span = F.floor(F.col("minute") / LONG_SPAN).alias("_span")
+    ends = per_minute.groupBy(*keys, span).agg(F.max("minute").alias("minute"))
     handed_on = ends.withColumn("_span", F.lead("_span").over(Window.partitionBy(*keys).orderBy("_span")))
     spans = recent.unionByName(handed_on.where(F.isnotnull("_span")), allowMissingColumns=True)
 

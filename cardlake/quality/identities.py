@@ -13,7 +13,7 @@ from cardlake.operators.joins import lookup, pair_up
 from cardlake.operators.similarity import near_texts
 from cardlake.plans.users import ZIPCODE_DIGITS
 from cardlake.quality.integrity import CARD_NUMBER_LENGTHS
-from cardlake.storage import materialize
+from cardlake.storage import materialize, releasing_work_tables
 
 
 def similar_users(users: DataFrame) -> DataFrame:
@@ -42,6 +42,7 @@ def _trait(kind: str, text: Column, detail: Column) -> Column:
     return F.when(present, F.struct(F.lit(kind).alias("kind"), text.alias("text"), detail.alias("detail")))
 
 
+@releasing_work_tables()
 def link_users(users: DataFrame, cards: DataFrame) -> DataFrame:
     """Each user's group, by chains of a shared name and birth month, address and postal code, or card number.
 
@@ -65,4 +66,4 @@ def link_users(users: DataFrame, cards: DataFrame) -> DataFrame:
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     grouped = users.select("user_id").join(members, "user_id", "left")
     grouped = grouped.withColumn("group_id", F.coalesce("group_id", "user_id"))
-    return lookup(grouped, sizes, ["group_id"]).fillna(1, "group_size")
+    return materialize(lookup(grouped, sizes, ["group_id"]).fillna(1, "group_size"), "user-groups", keep=True)

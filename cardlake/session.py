@@ -23,7 +23,9 @@ MOST_BYTES_PER_TASK = 128 * 2**20
 FEWEST_BYTES_PER_TASK = 2**19
 
 _RESIZE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
-_RESIZE_CACHED_LOCK = threading.Lock()
+# For each setting that is changed just now: its own value, and then those of the blocks that are open.
+_CHANGES: dict[tuple[SparkSession, str], list[tuple[str, object]]] = {}
+_CHANGES_LOCK = threading.Lock()
 
 
 def local_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str | StructType) -> DataFrame:
@@ -39,13 +41,20 @@ def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
 
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a session setting for the length of the block."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
+    """Change a session setting for the length of the block. Blocks may nest, and overlap in several threads."""
+    change = (value, object())
+    with _CHANGES_LOCK:
+        changes = _CHANGES.setdefault((spark, key), [(spark.conf.get(key), None)])
+        changes.append(change)
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        with _CHANGES_LOCK:
+            changes.remove(change)
+            spark.conf.set(key, changes[-1][0])
+            if len(changes) == 1:
+                del _CHANGES[spark, key]
 
 
 @contextmanager
@@ -54,7 +63,7 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
     By default a cached shuffle keeps all its partitions, however small, and each becomes an output file.
     """
-    with _RESIZE_CACHED_LOCK, setting(df.sparkSession, _RESIZE_CACHED, "true"):
+    with setting(df.sparkSession, _RESIZE_CACHED, "true"):
         df.persist()
     try:
         yield df

@@ -5,6 +5,9 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +16,7 @@ from cardlake.session import setting
 
 WORK_FOLDER_SETTING = "spark.checkpoint.dir"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_TO_RELEASE: ContextVar[list | None] = ContextVar("work tables to release", default=None)
 
 
 def _locate(spark: SparkSession, path: str):
@@ -125,16 +129,32 @@ def discard(spark: SparkSession, folder: str) -> None:
     file_system.delete(location, True)
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, keep: bool = False) -> DataFrame:
     """Write ``df`` to a work table and read it back.
 
-    This cuts the lineage, outlives any executor, and gives later steps column pruning and a true size.
+    This cuts the lineage, outlives any executor, and gives later steps column pruning and a true size. Inside
+    :func:`releasing_work_tables`, the table goes at the end of the block unless it is to be kept.
     """
     folder = work_folder(df.sparkSession, label)
+    if not keep and (made := _TO_RELEASE.get()) is not None:
+        made.append((df.sparkSession, folder))
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def releasing_work_tables() -> Iterator[None]:
+    """Remove the tables that this thread materializes in the block, or in the decorated function, when it ends."""
+    made: list[tuple[SparkSession, str]] = []
+    token = _TO_RELEASE.set(made)
+    try:
+        yield
+    finally:
+        _TO_RELEASE.reset(token)
+        for spark, folder in made:
+            discard(spark, folder)
+
+
 class WorkTables:
     """The intermediate tables of one job. They lie in a fresh folder, which is removed when the block ends.
 

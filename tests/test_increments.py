@@ -9,13 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardlake.curation import dimensions, transactions
+from cardlake.ingest.user_ids import assign_user_ids
 from cardlake.inputs import accepted_cards, accepted_transactions, accepted_users, transaction_keys
 from cardlake.operators import joins
 from cardlake.plans import USERS
 from cardlake.quality.identities import similar_users
-from cardlake.session import local_frame
+from cardlake.session import local_frame, setting
 from cardlake.sinks.table import LayeredTable, StoredTable
 from cardlake.sources.scans import scan_table
+from cardlake.storage import work_folder
 from cardlake.streaming.bursts import BurstsStream
 from cardlake.streaming.cards import CardUpsertsStream
 from cardlake.streaming.transactions import DedupeStream
@@ -89,3 +91,20 @@ def test_thousands_of_namesakes_are_paired_by_many_tasks(spark, no_broadcast):
     per_task = pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("distance")).collect()
     assert (sum(row[1] for row in per_task), sum(row[2] for row in per_task)) == (2010 * 2009 // 2, 2000 * 10)
     assert max(row[1] for row in per_task) < 2010 * 2009 // 4
+
+
+def test_jobs_release_the_work_tables_that_hold_user_records(spark, awkward_dir, lake):
+    work = Path(work_folder(spark, "any")).parent
+    before = set(work.glob("*"))
+    assert assign_user_ids(scan_table(spark, awkward_dir, "user_files"), lake, "2025-01-01") > 0
+    assert set(work.glob("*")) == before
+
+
+def test_overlapping_changes_of_a_setting_are_all_undone(spark):
+    key = "spark.sql.files.maxRecordsPerFile"
+    before, first, second = spark.conf.get(key), setting(spark, key, "1"), setting(spark, key, "2")
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(key) == "2"
+    assert spark.conf.get(key) == before
