@@ -172,8 +172,9 @@ def nearest_neighbours(
         return _ranked(empty_frame(spark, _CANDIDATES), k)
 
     depth = max(math.ceil(math.log2(count / max(leaf_size, 4 * k))), 0)
-    forest = Forest.fit(sample_vectors(vectors, sample_size)[1], trees, depth, seed)
-    visits = max(leaves_for_recall(forest, vectors, sample_vectors(queries, trial_queries), k, recall), trees)
+    forest = Forest.fit(sample_vectors(vectors, count, sample_size)[1], trees, depth, seed)
+    trials = sample_vectors(queries, query_count, trial_queries)
+    visits = max(leaves_for_recall(forest, vectors, trials, k, recall), trees)
 
     def filed(rows: pa.Array) -> dict:
         return {"buckets": arrays.list_array(forest.leaves(unit_rows(rows)).ravel(), np.arange(len(rows) + 1) * trees)}

@@ -151,7 +151,7 @@ def near_duplicate_vectors(
 
     tile_vectors = max(tile_numbers // dimension, 1)
     halvings = max(math.ceil(math.log2(2 * count / tile_vectors)), 0)
-    subspaces = Subspaces.fit(sample_vectors(vectors, SAMPLE_SIZE)[1], threshold, block_size, halvings, seed)
+    subspaces = Subspaces.fit(sample_vectors(vectors, count, SAMPLE_SIZE)[1], threshold, block_size, halvings, seed)
     with WorkTables(embeddings.sparkSession, "near-duplicate-vectors") as work:
         vectors = vectors.withColumn("content", F.unhex(F.sha2(F.col("embedding").cast("string"), 256)))
         distinct = vectors.groupBy("content").agg(

@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_SPARE_DRAWS = 100
+
 
 def usable_vectors(embeddings: DataFrame, dimension: int | None = None) -> tuple[DataFrame, int, int]:
     """The rows that have a direction, their number, and their dimension: by default the most common length."""
@@ -26,9 +28,11 @@ def unit_rows(vectors: pa.Array) -> np.ndarray:
     return rows / np.sqrt(np.einsum("ij,ij->i", rows, rows))[:, None]
 
 
-def sample_vectors(vectors: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and unit vectors of at most ``size`` rows, drawn by a hash of the id. There must be a row."""
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(size).toArrow()
+def sample_vectors(vectors: DataFrame, count: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and unit vectors of at most ``size`` of the ``count`` rows, drawn by a hash of the id."""
+    draw = F.pmod(F.xxhash64("vec_id"), F.lit(count))
+    # Thinning first keeps the last step from gathering so many rows from every partition.
+    sample = vectors.where(draw < 2 * size + _SPARE_DRAWS).orderBy(draw, "vec_id").limit(size).toArrow()
     return sample["vec_id"].to_numpy(), unit_rows(sample["embedding"].combine_chunks())
 
 
