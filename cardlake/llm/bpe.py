@@ -8,6 +8,7 @@ one binary value of little-endian unsigned 32-bit integers per document.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import accumulate
 from pathlib import PurePosixPath
 
 import numpy as np
@@ -21,7 +22,7 @@ from cardlake.llm.arrays import Words
 from cardlake.llm.frames import over_chunks, with_fields
 from cardlake.llm.lexicon import Lexicon, compile_lexicon
 from cardlake.llm.vocabulary import LONG_WORD, Vocabulary
-from cardlake.storage import work_folder, write_bytes
+from cardlake.storage import WorkTables, work_folder, write_bytes
 
 LEXICON_WORDS = 50_000
 # Each distinct word of this much text is handled once.
@@ -76,8 +77,15 @@ def build_lexicon(docs: DataFrame, vocabulary: Vocabulary, size: int = LEXICON_W
 
     Only those words reach the driver. The size changes how many words are merged, never their ids.
     """
-    short = word_counts(docs.select("text"), vocabulary).where(F.length("word") <= LONG_WORD)
-    words = short.orderBy(F.desc("count"), "word").limit(size).toArrow()["word"].combine_chunks()
+    with WorkTables(docs.sparkSession, "word-counts") as work:
+        counts = work.table(word_counts(docs.select("text"), vocabulary).where(F.length("word") <= LONG_WORD))
+        # The count that a word needs is found first, or every partition would send its own best to the last step.
+        histogram = counts.groupBy("count").agg(F.count("*").alias("words"))
+        highest = histogram.orderBy(F.desc("count")).limit(size).collect()
+        more_frequent = accumulate((row.words for row in highest), initial=0)
+        needed = min((row["count"] for row, before in zip(highest, more_frequent) if before < size), default=0)
+        frequent = counts.where(F.col("count") >= needed).orderBy(F.desc("count"), "word").limit(size)
+        words = frequent.toArrow()["word"].combine_chunks()
     entries = dict(zip(words.to_pylist(), vocabulary.merge(words).to_pylist(), strict=True))
     path = work_folder(docs.sparkSession, "lexicon")
     write_bytes(docs.sparkSession, path, compile_lexicon(entries))
