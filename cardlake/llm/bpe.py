@@ -75,7 +75,7 @@ def word_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def build_lexicon(docs: DataFrame, vocabulary: Vocabulary, size: int = LEXICON_WORDS) -> str:
     """Compile the ``size`` most frequent words into a file in the shared folder, and return its path.
 
-    Only those words reach the driver. The size changes how many words are merged, never their ids.
+    Only those words are collected. The size changes how many words are merged, never their ids.
     """
     with WorkTables(docs.sparkSession, "word-counts") as work:
         counts = work.table(word_counts(docs.select("text"), vocabulary).where(F.length("word") <= LONG_WORD))
