@@ -24,7 +24,7 @@ _S3_SETTINGS = {
 
 @dataclass(frozen=True)
 class Stores:
-    """Opens the file system of any qualified Hadoop URI. It is made on the driver and travels with the tasks."""
+    """Opens the file system of any qualified Hadoop URI. It is made from the session and travels with the tasks."""
 
     s3a_settings: dict[str, str] = field(repr=False)
     _opened: dict[str, pyarrow.fs.FileSystem] = field(default_factory=dict, repr=False)
