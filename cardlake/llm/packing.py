@@ -119,6 +119,9 @@ def pack(
             placed = batch.drop_columns([shard]).append_column("sequence_id", pa.array(places[0]))
             yield placed.append_column("offset", pa.array(places[1]))
 
-    dealt = pieces.withColumn(shard, F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards))).repartition(shard)
+    # Shards go to the tasks in turn. Hashing so few keys would give some tasks several and others none.
+    tasks = min(shards, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    numbered = pieces.withColumn(shard, F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)).cast("int"))
+    dealt = numbered.repartitionById(tasks, shard)
     schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
     return dealt.sortWithinPartitions(shard, F.desc("length"), "doc_id", "piece").mapInArrow(place, schema)

@@ -118,6 +118,16 @@ def test_shards_keep_every_token_and_waste_little(spark, vocabulary, library):
     assert len(sequences_of(rows, 64)) <= 1.03 * sum(row.length for row in rows) / 64
 
 
+@pytest.mark.parametrize(("shards", "shards_per_task"), [(5, [1] * 5), (16, [2] * 8)])
+def test_every_task_packs_equally_many_shards(spark, shards, shards_per_task):
+    pieces = spark.range(100 * shards).selectExpr("id AS doc_id", "0 AS piece", "1 + id % 9 AS length")
+    rows = packing.pack(pieces, 100 * shards, 16, 100).selectExpr("spark_partition_id()", "sequence_id").collect()
+    packed_by = defaultdict(set)
+    for task, sequence_id in rows:
+        packed_by[task].add(sequence_id % shards)
+    assert [len(own) for own in packed_by.values()] == shards_per_task
+
+
 def test_bad_keys_clashing_columns_and_no_rows(spark, vocabulary):
     docs, empty = with_bad_keys(spark, "a", "ids", "_fields", "length"), frame(spark, {})
     lexicon = bpe.build_lexicon(empty, vocabulary)
