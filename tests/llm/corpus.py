@@ -24,6 +24,15 @@ def edited(text: str, seed: int, edits: int) -> str:
     return " ".join(words)
 
 
+def jaccard(left: str | None, right: str | None, size: int = 5) -> float:
+    """The similarity of the sets of shingles. A text of fewer words than a shingle is one shingle."""
+    one, other = (
+        {tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, 1))}
+        for words in ((text or "").encode().lower().split() for text in (left, right))
+    )
+    return len(one & other) / len(one | other)
+
+
 def numbered(texts: list[str | None]) -> dict[int, str | None]:
     """Ids that are neither dense, in order, nor all positive."""
     ids = [7 * number - 20 for number in range(len(texts))]
