@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cardlake.llm import bpe, packing, pii, secret_scan
 from cardlake.llm.de_bruijn import remove_repeated_passages
+from cardlake.llm.fill_in_middle import Infilling, fill_in_middle
 from cardlake.llm.language import fit_language_model, identify_language, is_held_out
 from cardlake.llm.minhash import MinHash, near_duplicates
 from cardlake.llm.projection_forest import nearest_neighbours
@@ -110,3 +111,17 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of documents linked by a similarity of 0.8 on four-word shingles."""
     return near_duplicates(_texts(spark, data_dir), MinHash(shingle_words=4, threshold=0.8))
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document as a fill-in-the-middle example, cut between code points, and the text restored from it."""
+    infilling = Infilling()
+    return fill_in_middle(_texts(spark, data_dir), infilling).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
