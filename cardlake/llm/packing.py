@@ -1,28 +1,39 @@
 """Best-fit decreasing: documents go whole into training sequences, and only those too long for one are cut.
 
-The pieces are dealt by hash into shards that are each a fair sample of all lengths, so packing a shard alone wastes
-less than one more sequence. Spark sorts every shard by decreasing length, and the pieces stream past a segment tree.
+Pieces of equal length are interchangeable, so one best-fit decreasing over the whole corpus needs only the count of
+each length. It moves runs of like sequences at once and yields a plan whose size depends on the capacity alone. Spark
+then ranks the pieces within each length, and a piece's rank tells its slot.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cardlake.llm import arrays
 from cardlake.llm.bpe import over_texts, token_ids
-from cardlake.llm.frames import free_name, one_row_per_id
+from cardlake.llm.frames import one_row_per_id
 from cardlake.llm.vocabulary import Vocabulary
+from cardlake.session import local_frame
+from cardlake.storage import WorkTables
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
-DOCUMENTS_PER_SHARD = 20_000
+PIECES_PER_SHARD = 2000
+
+
+class Slots(NamedTuple):
+    """``count`` pieces go to the sequences from ``first_sequence`` on, ``each`` to one, from ``first_offset``."""
+
+    count: int
+    first_sequence: int
+    each: int
+    first_offset: int
 
 
 class BestFit:
@@ -32,7 +43,7 @@ class BestFit:
         self.capacity, self.opened = capacity, 0
         self._leaves = 1 << capacity.bit_length()
         self._offered = [False] * (2 * self._leaves)
-        self._sequences: list[list[int]] = [[] for _ in range(self._leaves)]
+        self._sequences: list[list[range]] = [[] for _ in range(self._leaves)]
 
     def _tightest(self, length: int) -> int | None:
         """The smallest remaining capacity of at least ``length``."""
@@ -53,21 +64,50 @@ class BestFit:
             self._offered[node] = offered
             node, offered = node // 2, offered or self._offered[node ^ 1]
 
-    def place(self, length: int) -> tuple[int, int]:
-        """Put a piece into the fullest sequence that takes it, or a new one. Returns the sequence and the offset."""
+    def _offer(self, room: int, sequences: range) -> None:
+        if room and sequences:
+            self._sequences[room].append(sequences)
+        self._refresh(room)
+
+    def place_all(self, length: int, count: int) -> Iterator[Slots]:
+        """Put each of so many pieces into the fullest sequence that takes it, or a new one.
+
+        A sequence that has taken one is the fullest for the next too, so it takes all that fit before another is used.
+        """
         if not 0 < length <= self.capacity:
             raise ValueError(f"A piece of {length} tokens does not suit sequences of {self.capacity}.")
-        room = self._tightest(length)
-        if room is None:
-            sequence, room = self.opened, self.capacity
-            self.opened += 1
-        else:
-            sequence = self._sequences[room].pop()
-            self._refresh(room)
-        if room > length:
-            self._sequences[room - length].append(sequence)
-            self._refresh(room - length)
-        return sequence, self.capacity - room
+        while count:
+            room = self._tightest(length) or self.capacity
+            each = min(room // length, count)
+            if room == self.capacity:
+                used = range(self.opened, self.opened + count // each)
+                self.opened = used.stop
+            else:
+                alike = self._sequences[room].pop()
+                used = alike[: count // each]
+                self._offer(room, alike[len(used) :])
+            self._offer(room - each * length, used)
+            count -= each * len(used)
+            yield Slots(each * len(used), used.start, each, self.capacity - room)
+
+    def place(self, length: int) -> tuple[int, int]:
+        """Place one piece. Returns the sequence and the offset."""
+        (slots,) = self.place_all(length, 1)
+        return slots.first_sequence, slots.first_offset
+
+
+def plan_slots(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
+    """A length, the rank of the first piece of that length that is meant, and the :class:`Slots` from there on.
+
+    A length divides at most two runs of sequences, and a run that takes all that fit loses over half its room. So the
+    plan has a few times ``capacity * log2(capacity)`` rows at most, however many pieces there are.
+    """
+    sequences = BestFit(capacity)
+    for length in sorted(counts, reverse=True):
+        rank = 0
+        for slots in sequences.place_all(length, counts[length]):
+            yield length, rank, *slots
+            rank += slots.count
 
 
 def cut_pieces(
@@ -94,34 +134,31 @@ def cut_pieces(
     return one_row_per_id(docs.select("doc_id", "text")).select("doc_id", F.inline(pieces["pieces"]))
 
 
-def pack(
-    pieces: DataFrame, documents: int, capacity: int = SEQUENCE_TOKENS, documents_per_shard: int = DOCUMENTS_PER_SHARD
-) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to the pieces of about so many ``documents``, in one shuffle.
+def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pieces_per_shard: int = PIECES_PER_SHARD) -> DataFrame:
+    """Add ``sequence_id``, from 0, and ``offset`` to the pieces, as one best-fit decreasing over all of them would.
 
-    Pieces of equal length are placed in order of ``doc_id`` and ``piece``, so a rerun gives the same sequences. Other
-    columns pass through unless they have the name of an added one.
+    The pieces of a common length are ranked in shards of about ``pieces_per_shard``, by ``doc_id`` and ``piece``, so a
+    rerun gives the same sequences. A piece without a length, or longer than ``capacity``, is refused. Other columns
+    pass through unless they have the name of an added one. No rows give no rows.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    shard, shards = free_name(pieces, "_shard"), max(math.ceil(documents / documents_per_shard), 1)
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current = sequences = None
-        for batch in batches:
-            places = np.empty((2, len(batch)), np.int64)
-            for row, (number, length) in enumerate(
-                zip(batch[shard].to_pylist(), batch["length"].to_pylist(), strict=True)
-            ):
-                if number != current:
-                    current, sequences = number, BestFit(capacity)
-                sequence, offset = sequences.place(length)
-                places[:, row] = sequence * shards + number, offset
-            placed = batch.drop_columns([shard]).append_column("sequence_id", pa.array(places[0]))
-            yield placed.append_column("offset", pa.array(places[1]))
-
-    # Shards go to the tasks in turn. Hashing so few keys would give some tasks several and others none.
-    tasks = min(shards, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    numbered = pieces.withColumn(shard, F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)).cast("int"))
-    dealt = numbered.repartitionById(tasks, shard)
-    schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
-    return dealt.sortWithinPartitions(shard, F.desc("length"), "doc_id", "piece").mapInArrow(place, schema)
+    spark, pieces = pieces.sparkSession, pieces.drop("sequence_id", "offset")
+    with WorkTables(spark, "packing") as work:
+        rows = work.table(pieces.select(F.coalesce("length", F.lit(0)).alias("length"), F.struct("*").alias("row")))
+        counts = dict(rows.groupBy(F.least("length", F.lit(capacity + 1))).count().collect())
+        schema = ", ".join(f"{name} long" for name in ("planned", "first_rank", *Slots._fields))
+        plan = F.broadcast(local_frame(spark, list(plan_slots(counts, capacity)), schema))
+
+        sizes = [(length, -(-count // pieces_per_shard)) for length, count in counts.items()]
+        sharded = rows.join(F.broadcast(local_frame(spark, sizes, "length long, shards long")), "length")
+        sharded = sharded.withColumn("shard", F.pmod(F.xxhash64("row.doc_id", "row.piece"), "shards"))
+        before = F.sum("count").over(Window.partitionBy("length").orderBy("shard")) - F.col("count")
+        earlier = sharded.groupBy("length", "shard").count().select("length", "shard", before.alias("before"))
+        own = F.row_number().over(Window.partitionBy("length", "shard").orderBy("row.doc_id", "row.piece")) - 1
+        ranked = sharded.join(earlier.hint("shuffle_hash"), ["length", "shard"])
+        ranked = ranked.withColumn("rank", F.col("before") + own)
+
+        slot = F.col("rank") - F.col("first_rank")
+        placed = ranked.join(plan, (F.col("length") == F.col("planned")) & (slot >= 0) & (slot < F.col("count")))
+        sequence = F.col("first_sequence") + F.call_function("div", slot, F.col("each"))
+        offset = F.col("first_offset") + slot % F.col("each") * F.col("length")
+        return work.result(placed.select("row.*", sequence.alias("sequence_id"), offset.alias("offset")))

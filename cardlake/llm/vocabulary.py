@@ -13,7 +13,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
 
 from cardlake.llm import arrays
 
@@ -40,6 +39,9 @@ class Vocabulary:
     """Read from a ``tokenizers`` file, by default ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names."""
 
     def __init__(self, path: str | None = None):
+        # Imported here, as only encoding and packing need this optional package.
+        from tokenizers import Tokenizer
+
         source = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text(encoding="utf-8")
         spec = json.loads(source)
         model, steps = spec["model"], (spec["pre_tokenizer"] or {}).get("pretokenizers", [{}])

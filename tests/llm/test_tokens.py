@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import hashlib
 import os
 import random
@@ -108,7 +109,7 @@ def sequences_of(rows, capacity: int) -> dict:
 
 def test_shards_keep_every_token_and_waste_little(spark, vocabulary, library):
     texts = numbered([*ODD_TEXTS, "a " * 63, "a " * 64, prose(0, 3000), *(prose(n, n % 17) for n in range(400))])
-    rows = packing.pack(packing.cut_pieces(frame(spark, texts), vocabulary, 64), len(texts), 64, 150).collect()
+    rows = packing.pack(packing.cut_pieces(frame(spark, texts), vocabulary, 64), 64, 15).collect()
     for doc_id, text in texts.items():
         ids = [*ids_of(library, text), 1]
         pieces = [
@@ -118,14 +119,22 @@ def test_shards_keep_every_token_and_waste_little(spark, vocabulary, library):
     assert len(sequences_of(rows, 64)) <= 1.03 * sum(row.length for row in rows) / 64
 
 
-@pytest.mark.parametrize(("shards", "shards_per_task"), [(5, [1] * 5), (16, [2] * 8)])
-def test_every_task_packs_equally_many_shards(spark, shards, shards_per_task):
-    pieces = spark.range(100 * shards).selectExpr("id AS doc_id", "0 AS piece", "1 + id % 9 AS length")
-    rows = packing.pack(pieces, 100 * shards, 16, 100).selectExpr("spark_partition_id()", "sequence_id").collect()
-    packed_by = defaultdict(set)
-    for task, sequence_id in rows:
-        packed_by[task].add(sequence_id % shards)
-    assert [len(own) for own in packed_by.values()] == shards_per_task
+@pytest.mark.parametrize("length", ["1 + pmod(hash(id), 4096)", "if(id % 3 = 0, 7, 1 + pmod(hash(id), 700))"])
+def test_packing_equals_one_best_fit_decreasing_over_all_pieces(spark, length):
+    pieces = spark.range(200_000).selectExpr("id AS doc_id", "0 AS piece", f"{length} AS length")
+    rows, rooms = packing.pack(pieces).collect(), []
+    for size in sorted((row.length for row in rows), reverse=True):
+        tightest = bisect.bisect_left(rooms, size)
+        bisect.insort(rooms, (rooms.pop(tightest) if tightest < len(rooms) else 4096) - size)
+    sequences = sequences_of(rows, 4096)
+    assert len({row.doc_id for row in rows}) == len(rows) == 200_000 and sorted(sequences) == list(range(len(rooms)))
+    assert sorted(4096 - sum(lengths) for lengths in sequences.values()) == rooms
+
+
+def test_the_plan_does_not_grow_with_the_corpus():
+    counts = {length: random.Random(length).randrange(10**12) for length in range(1, 4097)}
+    plan = list(packing.plan_slots(counts, 4096))
+    assert len(plan) < 4096 * 12 and sum(row[2] for row in plan) == sum(counts.values())
 
 
 def test_bad_keys_clashing_columns_and_no_rows(spark, vocabulary):
@@ -133,9 +142,9 @@ def test_bad_keys_clashing_columns_and_no_rows(spark, vocabulary):
     lexicon = bpe.build_lexicon(empty, vocabulary)
     assert sorted(row.n_tokens for row in bpe.encode(docs, vocabulary, lexicon).collect()) == [0, 0, 1, 1, 1, 1]
     assert bpe.encode(empty, vocabulary, lexicon).collect() == []
-    rows = packing.pack(packing.cut_pieces(docs, vocabulary), 6).collect()
+    rows = packing.pack(packing.cut_pieces(docs, vocabulary)).collect()
     assert sorted((row.doc_id, row.length, row.offset) for row in rows) == [(1, 2, 0), (2, 2, 2)]
-    assert packing.pack(packing.cut_pieces(empty, vocabulary), 0).collect() == []
+    assert packing.pack(packing.cut_pieces(empty, vocabulary)).collect() == []
 
 
 def test_queries_on_the_supplied_documents(spark, supplied_dir, library):
