@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from cardlake.llm import arrays, gru
 from cardlake.llm.frames import over_chunks, with_fields
 from cardlake.operators.joins import lookup
-from cardlake.storage import materialize
+from cardlake.storage import WorkTables
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
-EXCERPT_CHARACTERS = 512
 _WINDOWS_PER_STEP = 512
 _WINDOWS_PER_UPDATE = 96
+_SCORE_STEPS = 10_000
 
 
 def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -74,37 +74,55 @@ def fit_language_model(
     steps: int = 200,
     seed: int = 0,
 ) -> LanguageModel:
-    """Train on one excerpt each of up to ``per_language`` documents of every ``lang``, and ``sample_size`` in all.
+    """Train on up to ``per_language`` documents of every ``lang``, and ``sample_size`` in all.
 
-    Documents are drawn by a hash of their id; those without a ``lang`` or a letter teach nothing. Every language is
-    shown equally often. Without any example, the model knows no language.
+    Documents are drawn by a hash of their id; those without a ``lang`` or a letter teach nothing. Every training window
+    is drawn afresh from anywhere in the whole text of one of them, and every language is shown equally often. Without
+    any example, the model knows no language. More languages than ``sample_size`` are refused.
     """
+    spark, generator = labelled.sparkSession, np.random.default_rng(seed)
     examples = labelled.where(F.col("lang").isNotNull() & _has_letter(F.col("text"))).select("doc_id", "text", "lang")
-    draw = F.xxhash64("doc_id", F.lit(seed))
-    start = 1 + F.pmod(draw, F.greatest(F.length("text") - EXCERPT_CHARACTERS + 1, F.lit(1))).cast("int")
-    # Each language is thinned to about twice its share before the shuffle, however many documents it has.
-    sizes = materialize(examples.groupBy("lang").agg(F.count("*").alias("documents")), "languages")
-    drawn = lookup(examples, sizes, ["lang"], "inner", F.pmod(draw, "documents") < 2 * per_language)
-    excerpts = drawn.select("lang", draw.alias("draw"), F.substring("text", start, EXCERPT_CHARACTERS).alias("excerpt"))
-    ranked = excerpts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt")))
-    sample = ranked.where(F.col("rank") <= per_language).orderBy("rank", "lang").limit(sample_size).toArrow()
-    if not len(sample):
-        return LanguageModel([], None)
-
-    sample = sample.sort_by([("lang", "ascending"), ("rank", "ascending")])
-    languages, firsts, counts = np.unique(sample["lang"].to_numpy(), return_index=True, return_counts=True)
-    data, offsets = arrays.bytes_of(sample["excerpt"].combine_chunks())
-    generator = np.random.default_rng(seed)
-
-    def batch() -> tuple[np.ndarray, np.ndarray]:
-        labels = generator.integers(len(languages), size=_WINDOWS_PER_UPDATE)
-        rows = firsts[labels] + generator.integers(counts[labels])
-        return _windows(data, generator.integers(offsets[rows], offsets[rows + 1]), offsets[rows + 1]), labels
-
-    weights = gru.train(gru.Weights.random(units, len(languages), generator), batch, steps, rate=0.05)
+    with WorkTables(spark, "languages") as work:
+        sizes = work.table(examples.groupBy("lang").agg(F.count("*").alias("documents")))
+        if not (language_count := sizes.count()):
+            return LanguageModel([], None)
+        if not (share := min(per_language, sample_size // language_count)):
+            raise ValueError(f"A sample of {sample_size} documents cannot show {language_count} languages.")
+        # Each language is thinned to about twice its share before the shuffle, however many documents it has.
+        draw = F.xxhash64("doc_id", F.lit(seed))
+        drawn = lookup(examples, sizes, ["lang"], "inner", F.pmod(draw, "documents") < 2 * share + 20)
+        ranked = drawn.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(draw, "text")) - 1)
+        sample = work.table(ranked.where(F.col("rank") < share).select("lang", "rank", F.col("text").cast("binary")))
+        languages, counts = map(np.array, zip(*sorted(sample.groupBy("lang").count().collect()), strict=True))
+
+        labels = generator.integers(len(languages), size=steps * _WINDOWS_PER_UPDATE)
+        draws = {"lang": languages[labels], "rank": generator.integers(counts[labels])}
+        draws |= {"number": np.arange(len(labels)), "place": generator.random(len(labels))}
+        window = F.substring("text", 1 + (F.col("place") * F.length("text")).cast("int"), WINDOW_BYTES).alias("window")
+        wanted = F.broadcast(spark.createDataFrame(pa.table(draws)))
+        cut = sample.join(wanted, ["lang", "rank"]).select("number", window).toArrow().sort_by("number")
+
+    data, offsets = arrays.bytes_of(cut["window"].combine_chunks())
+    batches = zip(np.split(_windows(data, offsets[:-1], offsets[1:]), steps), np.split(labels, steps), strict=True)
+    weights = gru.train(gru.Weights.random(units, len(languages), generator), batches.__next__, steps, rate=0.05)
     return LanguageModel(languages.tolist(), weights)
 
 
+def calibrated_score(identified: DataFrame, loss_rate: float) -> float:
+    """The highest least ``score`` that loses at most ``loss_rate`` of the rows whose ``lang_pred`` is their ``lang``.
+
+    Give it documents that the model has not seen. Scores fall as languages become many and alike, so no fixed cut
+    suits every model. All rows count, through a histogram of their scores; without any, the cut is 0.
+    """
+    right = identified.where(F.col("lang_pred") == F.col("lang"))
+    histogram = sorted(right.groupBy(F.floor(F.col("score") * _SCORE_STEPS)).count().collect())
+    allowed = loss_rate * sum(count for _, count in histogram)
+    for step, count in histogram:
+        if (allowed := allowed - count) < 0:
+            return step / _SCORE_STEPS
+    return 0.0
+
+
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its pooled probability ``score``, from ``text`` alone.
 

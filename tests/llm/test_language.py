@@ -5,10 +5,11 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from cardlake.llm import gru, queries
-from cardlake.llm.language import fit_language_model, identify_language
+from cardlake.llm.language import WINDOW_BYTES, LanguageModel, fit_language_model, identify_language
 from cardlake.session import local_frame
 from tests.llm.corpus import frame, supplied, with_bad_keys
 
@@ -26,6 +27,46 @@ def test_backpropagation_matches_numerical_gradients():
         assert abs(slope - (gradient * direction).sum()) < 1e-5
 
 
+def byte_by_byte(weights: gru.Weights, text: str) -> np.ndarray:
+    """The mean of the probabilities of all bytes, from the equations of the network written out."""
+
+    def states(window: bytes, direction: int) -> list[np.ndarray]:
+        found = [np.zeros(weights.inputs.shape[-1])]
+        for byte in window:
+            entering, recalled = weights.inputs[:, 257 * direction + byte], found[-1] @ weights.recurrent[:, direction]
+            update, reset = 1 / (1 + np.exp(-2 * (entering[:2] + recalled[:2])))
+            found.append(update * found[-1] + (1 - update) * np.tanh(entering[2] + reset * recalled[2]))
+        return found[1:]
+
+    data, probabilities = text.encode(), []
+    for start in range(0, len(data), WINDOW_BYTES):
+        own = list(data[start : start + WINDOW_BYTES])
+        window = own + [gru.PAD] * (WINDOW_BYTES - len(own))
+        for _, forward, backward in zip(own, states(window, 0), states(window[::-1], 1)[::-1], strict=False):
+            scores = np.exp(weights.outputs[0] @ forward + weights.outputs[1] @ backward + weights.bias)
+            probabilities.append(scores / scores.sum())
+    return np.mean(probabilities, axis=0)
+
+
+def test_scores_equal_a_network_run_byte_by_byte_and_ties_go_to_the_first_language(spark):
+    weights, texts = gru.Weights.random(5, 3, np.random.default_rng(1)), {1: "x", 2: "naïve 日本語 " * 11, 3: "ab" * 32}
+    for row in identify_language(frame(spark, texts), LanguageModel(["a", "b", "c"], weights)).collect():
+        expected = byte_by_byte(weights, row.text)
+        assert (row.lang_pred, row.score) == ("abc"[expected.argmax()], pytest.approx(expected.max(), abs=1e-5))
+    undecided = LanguageModel(["a", "b", "c"], weights._replace(outputs=0 * weights.outputs))
+    assert {row.lang_pred for row in identify_language(frame(spark, texts), undecided).collect()} == {"a"}
+
+
+def test_training_sees_every_part_of_a_long_text(spark):
+    # Two made-up languages, each with one document whose thirds have different letters.
+    texts = {"early": ("ab", "cd", "ef"), "late": ("uv", "wx", "yz")}
+    rows = [(n, "".join(part * 5000 for part in texts[name]), name) for n, name in enumerate(texts)]
+    model = fit_language_model(local_frame(spark, rows, "doc_id long, text string, lang string"), steps=40)
+    parts = [(part * 40, name) for name in texts for part in texts[name]]
+    asked = local_frame(spark, parts, "text string, lang string")
+    assert all(row.lang_pred == row.lang and row.score > 0.9 for row in identify_language(asked, model).collect())
+
+
 def test_held_out_accuracy(spark, supplied_dir):
     languages, rows = supplied(supplied_dir, value="lang"), queries.document_languages(spark, supplied_dir).collect()
     assert {row.doc_id: row.held_out for row in rows} == {n: zlib.crc32(str(n).encode()) % 3 == 1 for n in languages}
