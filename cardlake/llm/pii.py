@@ -12,12 +12,14 @@ documents that do not name the entity.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlake.llm.frames import attach, bound, one_row_per_id
+from cardlake.llm.secret_scan import Rule
 from cardlake.operators.joins import lookup
 from cardlake.storage import WorkTables
 
@@ -31,6 +33,7 @@ ENTITY_PATTERNS = {
 }
 TERM = "term"
 REMOVED = "[REDACTED]"
+SECRET = "[SECRET]"
 _TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 _PLACE = ("doc_id", "kind", "start", "end", "first_byte", "end_byte")
 
@@ -116,6 +119,20 @@ def entity_mentions(docs: DataFrame, reach: int) -> DataFrame:
     return found.where(valid).select(*_PLACE, entity.alias("entity"), "context")
 
 
+def _secret_mentions(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The places that a secret scan with these rules reports, found without Python."""
+
+    def found(rule: Rule) -> Column:
+        groups = F.regexp_extract_all("text", F.lit(rule.pattern), rule.group)
+        counts = F.transform(groups, lambda group: F.length(group) >= rule.min_length).alias("counts")
+        matches = _matches(F.lit(rule.pattern)).alias("matches")
+        return F.when(F.col("text").rlike(rule.pattern), F.struct(F.lit(rule.kind).alias("kind"), counts, matches))
+
+    matched = docs.select("doc_id", F.inline(F.array(*map(found, rules))))
+    located = _located(matched, F.get("counts", F.col("number")).alias("counts"))
+    return located.where("counts").select(*_PLACE, F.lit(SECRET).alias("replacement"))
+
+
 def disclosing_terms(docs: DataFrame, mentions: DataFrame, disclosure: Disclosure, work: WorkTables) -> DataFrame:
     """Each ``term`` that reveals an entity, with the largest share of an entity's information that is ``disclosed``."""
     nearby = mentions.select(
@@ -190,12 +207,18 @@ def _edited(text: Column, edits: Column, rest: Column) -> Column:
     return F.when(edits.isNull(), text).otherwise(bound(text.cast("binary"), rebuilt))
 
 
-def sanitize(docs: DataFrame, disclosure: Disclosure | None = None, taxonomy: DataFrame | None = None) -> DataFrame:
+def sanitize(
+    docs: DataFrame,
+    disclosure: Disclosure | None = None,
+    taxonomy: DataFrame | None = None,
+    secrets: Sequence[Rule] = (),
+) -> DataFrame:
     """Add the ``spans`` of personal data and the ``sanitized_text`` without them.
 
     A span has a ``kind``, ``start`` and exclusive ``end`` in code points; they are in order of start. An entity is
     generalised to its kind, such as ``[EMAIL]``. A disclosing term is replaced by its ``broader`` term in ``taxonomy``
-    if that one discloses nothing, and otherwise by ``[REDACTED]``. Overlapping spans are replaced as one.
+    if that one discloses nothing, and otherwise by ``[REDACTED]``. What the rules in ``secrets`` match becomes
+    ``[SECRET]``. Overlapping spans are replaced as one.
 
     A null text counts as empty, and texts of any length are searched whole. Rows without an id are left out, and rows
     that share an id count as the one with the greatest text. Other columns pass through unless they have the name of
@@ -210,6 +233,8 @@ def sanitize(docs: DataFrame, disclosure: Disclosure | None = None, taxonomy: Da
         mentions = entities.select(*_PLACE, F.concat(F.lit("["), F.upper("kind"), F.lit("]")).alias("replacement"))
         if not terms.isEmpty():
             mentions = mentions.union(_term_mentions(texts, work.table(_replacements(terms, taxonomy)), work))
+        if secrets:
+            mentions = mentions.union(_secret_mentions(texts, secrets))
         edits = work.result(_edits(mentions))
 
     joined, notes = attach(docs, edits)

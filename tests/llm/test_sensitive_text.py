@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
+from collections import defaultdict
 
 import pytest
 
 from cardlake.llm import pii, queries
 from cardlake.llm.secret_scan import BASE_RULES, RULES, Rule, read_ledger, scan_secrets
 from cardlake.session import local_frame
+from cardlake.storage import WorkTables
 from tests.llm.corpus import ODD_TEXTS, frame, numbered, prose, supplied, with_bad_keys
 
 
@@ -93,6 +96,25 @@ def test_terms_that_give_an_entity_away_go_everywhere(spark, no_broadcast, broad
     assert not any(found[n].spans for n in range(9, 200))
 
 
+def test_disclosure_equals_mutual_information_counted_document_by_document(spark):
+    chooser = random.Random(0)
+    words = {n: [f"t{chooser.randrange(1 + n % 40)}" for _ in range(6)] for n in range(300)}
+    named = {n: f"p{n % 5}@q.example" for n in words if n % 3}
+    docs = frame(spark, {n: " ".join([*words[n], named.get(n, "")]) for n in words})
+    expected = defaultdict(lambda: -math.inf)
+    for entity in set(named.values()):
+        own = [words[n] for n in named if named[n] == entity]
+        for term in {word for text in own for word in text}:
+            together = [tuple(text) for text in own if term in text]
+            if len(set(together)) >= 3:
+                lift = len(together) * len(words) / (len(own) * sum(term in text for text in words.values()))
+                expected[term] = max(expected[term], math.log(lift) / math.log(len(words) / len(own)))
+    with WorkTables(spark, "disclosure") as work:
+        found = pii.disclosing_terms(docs, pii.entity_mentions(docs, 100), pii.Disclosure(alpha=5), work).collect()
+    assert dict(found) == pytest.approx({term: share for term, share in expected.items() if share >= 0.2})
+    assert 5 < len(found) < len(expected)
+
+
 def test_secrets_are_the_plain_matches(spark, tmp_path):
     parts = ["Token", "api_KEY", "ſecret", "=", ": ", "'", "AKIA", "Z9Z9Z9Z", "deadbeef", "0", " ", "é😀"]
     texts = numbered([*ODD_TEXTS, *scrambled(parts, 1500), "é" * 300_000 + "f" * 300_000])
