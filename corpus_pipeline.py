@@ -10,18 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.llm import packing, pii
+from cardlake.llm import packing, pii, secret_scan
 from cardlake.llm.de_bruijn import remove_repeated_passages
 from cardlake.llm.frames import beside_texts, free_name, one_row_per_id
-from cardlake.llm.language import fit_language_model, identify_language, is_held_out
+from cardlake.llm.language import calibrated_score, fit_language_model, identify_language, is_held_out
 from cardlake.llm.minhash import near_duplicates
 from cardlake.llm.vocabulary import Vocabulary
 from cardlake.operators.shape import named
 from cardlake.sources.scans import scan_table
 from cardlake.storage import WorkTables
 
-# Low enough for a text that mixes two languages; what falls below has no language that stands out.
-MIN_LANGUAGE_SCORE = 0.35
+# The share of the rightly identified documents that the language stage may lose.
+LANGUAGE_LOSS_RATE = 0.001
+# A text that mixes two languages still reaches this score, so no document that does is ever dropped.
+SUFFICIENT_LANGUAGE_SCORE = 0.35
 PASSAGE_WORDS = 50
 
 
@@ -40,27 +42,43 @@ def _restored(result: DataFrame, row: str, docs: DataFrame, text: str) -> DataFr
     return result.select(*(column.alias(name) for name, column in columns.items()))
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, loss_rate: float = LANGUAGE_LOSS_RATE
+) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those without a letter or a recognisable language.
 
-    Without any label there is nothing to judge by, and only documents without a letter go.
+    The least score is calibrated so that at most ``loss_rate`` of the rightly identified held-out documents go.
+    Without labels there is nothing to judge by, and only documents without a letter go, as null and empty ones always
+    do. Long texts are read whole. Repeated rows and rows without an id are judged like any other.
     """
     model = fit_language_model(docs.where(~is_held_out(F.col("doc_id"))))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     texts, row = _shielded(docs)
-    return _restored(identify_language(texts, model).where(F.col("score") >= MIN_LANGUAGE_SCORE), row, docs, "text")
+    with WorkTables(spark, "identified") as work:
+        identified = work.result(identify_language(texts, model))
+    held_out = identified.where(is_held_out(F.col("doc_id"))).withColumn("lang", F.col(row)["lang"])
+    least = min(calibrated_score(held_out, loss_rate), SUFFICIENT_LANGUAGE_SCORE)
+    return _restored(identified.where((F.col("score") > 0) & (F.col("score") >= least)), row, docs, "text")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that five-word shingles link at a similarity of 0.8."""
+    """Keep the first document of each group that five-word shingles link at a similarity of 0.8.
+
+    Null and empty texts link with nothing and stay, and long texts are compared whole. Of the rows that share an id,
+    the one with the greatest text stays; rows without an id go.
+    """
     docs = one_row_per_id(docs)
     duplicates = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
     return docs.join(beside_texts(duplicates), "doc_id", "left_anti").select(*map(named, docs.columns))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 50 words or more that occurred before, and drop the documents that had nothing else."""
+    """Cut passages of 50 words or more that occurred before, and drop the documents that had nothing else.
+
+    A null text becomes an empty one and stays, and long texts are searched whole. Of the rows that share an id, the
+    one with the greatest text stays; rows without an id go.
+    """
     texts, row = _shielded(docs)
     cleaned = remove_repeated_passages(texts, PASSAGE_WORDS)
     emptied = (F.col("n_removed") > 0) & (F.col("n_removed") == F.col("n_words"))
@@ -68,15 +86,22 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace protected entities and the terms that disclose them. Every document stays."""
+    """Replace protected entities, the terms that disclose them, and secrets. No document goes for its text.
+
+    A null text becomes an empty one, and long texts are searched whole. Of the rows that share an id, the one with the
+    greatest text stays; rows without an id go.
+    """
     texts, row = _shielded(docs)
-    return _restored(pii.sanitize(texts), row, docs, "sanitized_text")
+    return _restored(pii.sanitize(texts, secrets=secret_scan.RULES), row, docs, "sanitized_text")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece, with its token ``ids`` and its place in a sequence of at most 4,096 tokens."""
-    pieces = packing.cut_pieces(docs, Vocabulary()).withColumn("ids_crc32", F.crc32("ids"))
-    return packing.pack(pieces, docs.count())
+    """One row per piece, with its token ``ids`` and its place in a sequence of at most 4,096 tokens.
+
+    A null or empty text is the end token alone, and a long one is cut into pieces. Of the rows that share an id, the
+    one with the greatest text is packed; rows without an id go, and so do all other columns.
+    """
+    return packing.pack(packing.cut_pieces(docs, Vocabulary()).withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [
@@ -89,7 +114,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table of ``sf_dir``. Only the last stage's table is left behind."""
+    """Apply the stages to the ``documents`` table of ``sf_dir``."""
     docs = scan_table(spark, sf_dir, "documents")
     with WorkTables(spark, "corpus") as work:
         for _, stage in STAGES[:-1]:
