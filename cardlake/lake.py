@@ -50,6 +50,14 @@ class Lake:
         """The list of the files landed in :meth:`raw`."""
         return self._folder(f"raw/manifests/{entity}")
 
+    def pulls(self, pull_date: Day | None = None) -> str:
+        """What became of each file that a pull found in its drop."""
+        return dated(self._folder("raw/pulls"), "pull_date", pull_date)
+
+    def schema_changes(self, entity: str) -> str:
+        """How the columns of the extracts in :meth:`raw` changed from date to date."""
+        return self._folder(f"raw/schema_changes/{entity}")
+
     def keyed_users(self, ingest_date: Day | None = None) -> str:
         return dated(self._folder(f"raw/{SOURCE_SYSTEMS['users']}/users_keyed"), "ingest_date", ingest_date)
 

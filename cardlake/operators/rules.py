@@ -10,6 +10,9 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardlake.operators.shape import named
+from cardlake.storage import materialize
+
 ERRORS = "dq_errors"
 
 
@@ -46,6 +49,18 @@ def split_valid(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFr
     return df.where(~rejected), tag_violations(df.where(rejected), rules)
 
 
+def route_once(df: DataFrame, rules: Sequence[Rule], columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """As :func:`split_valid`, but ``df`` is computed once: a single write routes each row to its outcome's work folder.
+
+    Rows that pass keep only ``columns``. The two sides add up even if the source changes or is drawn at random.
+    """
+    rejected = F.col("_rejected")
+    reject = F.when(rejected, F.struct(*map(named, df.drop(ERRORS).columns), violations(rules).alias(ERRORS)))
+    judged = df.withColumn("_rejected", is_rejected(rules)).select(*columns, reject.alias("_reject"), rejected)
+    routed = materialize(judged, "outcomes", partition_by="_rejected")
+    return routed.where(~rejected).select(*columns), routed.where(rejected).select("_reject.*")
+
+
 def outcome_counts(rules: Sequence[Rule]) -> list[Column]:
     """Aggregates: ``total``, ``good`` and ``bad``."""
     total, bad = F.count("*"), F.count_if(is_rejected(rules))

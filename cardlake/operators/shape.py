@@ -8,6 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from cardlake.operators.selection import first_rows
+
+# So many rows in any order are left to Spark's own limit, which stops reading early and reaches a database.
+TRIAL_ROWS = 10_000
+
 
 class SchemaError(ValueError):
     """A table lacks a required column, or has columns that cannot be told apart."""
@@ -92,11 +97,17 @@ def flatten_structs(df: DataFrame, sep: str = ".") -> DataFrame:
     return df.select(*[leaf for f in df.schema for leaf in leaves(named(f.name), f.name, f.dataType)])
 
 
-def limit_rows(df: DataFrame, n: int, order: Sequence[Column | str] | None = None) -> DataFrame:
-    """The first ``n`` rows by ``order``, or any ``n`` without one. Zero or less means no cap."""
+def limit_rows(df: DataFrame, n: int, order: Sequence[Column | str] | None = None, sort: bool = True) -> DataFrame:
+    """The first ``n`` rows by ``order``, or any ``n`` without one. Zero or less means no cap.
+
+    The rows stay spread over the tasks, so ``n`` may be of any size. Without ``sort`` they come in no particular order.
+    """
     if n <= 0:
         return df
-    return (df.orderBy(*order) if order else df).limit(n)
+    if not order:
+        return df.limit(n) if n <= TRIAL_ROWS else first_rows(df, n)
+    rows = first_rows(df, n, order)
+    return rows.orderBy(*order) if sort else rows
 
 
 def filter_computed(df: DataFrame, condition: Column, costly: Sequence[str]) -> DataFrame:

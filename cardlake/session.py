@@ -7,6 +7,7 @@ import threading
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -24,7 +25,7 @@ FEWEST_BYTES_PER_TASK = 2**19
 
 _RESIZE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 # For each setting that is changed just now: its own value, and then those of the blocks that are open.
-_CHANGES: dict[tuple[SparkSession, str], list[tuple[str, object]]] = {}
+_CHANGES: dict[tuple[SparkSession, str], list[tuple[str | None, object]]] = {}
 _CHANGES_LOCK = threading.Lock()
 
 
@@ -44,7 +45,7 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change a session setting for the length of the block. Blocks may nest, and overlap in several threads."""
     change = (value, object())
     with _CHANGES_LOCK:
-        changes = _CHANGES.setdefault((spark, key), [(spark.conf.get(key), None)])
+        changes = _CHANGES.setdefault((spark, key), [(spark.conf.get(key, None), None)])
         changes.append(change)
         spark.conf.set(key, value)
     try:
@@ -52,7 +53,10 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     finally:
         with _CHANGES_LOCK:
             changes.remove(change)
-            spark.conf.set(key, changes[-1][0])
+            if changes[-1][0] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, changes[-1][0])
             if len(changes) == 1:
                 del _CHANGES[spark, key]
 
@@ -74,7 +78,7 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, in the caller's job group, and return their results in order."""
     with ThreadPoolExecutor(MOST_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 
 

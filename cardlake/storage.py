@@ -6,7 +6,7 @@ import json
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from contextvars import ContextVar
 from typing import Any
 
@@ -16,6 +16,7 @@ from cardlake.session import setting
 
 WORK_FOLDER_SETTING = "spark.checkpoint.dir"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 _TO_RELEASE: ContextVar[list | None] = ContextVar("work tables to release", default=None)
 
 
@@ -43,6 +44,46 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def walk(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
+    """The URI and size of every file at or below ``path``."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        raise FileNotFoundError(f"{path} does not exist.")
+    folders = [location]
+    while folders:
+        for status in file_system.listStatus(folders.pop()):
+            if status.isDirectory():
+                folders.append(status.getPath())
+            else:
+                yield status.getPath().toString(), status.getLen()
+
+
+def resolved(spark: SparkSession, folder: str) -> str:
+    """Make the folder, and return the URI that it has behind any mount points."""
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    return file_system.resolvePath(location).toString()
+
+
+def read_head(spark: SparkSession, path: str, size: int) -> bytes:
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readNBytes(size))
+    finally:
+        stream.close()
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file its final name, under which it takes the place of an earlier version."""
+    (file_system, source), (_, target) = _locate(spark, draft), _locate(spark, path)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    file_system.mkdirs(target.getParent())
+    hadoop.FileUtil.rename(file_system, source, target, options)
+
+
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
     """The sorted values V of the ``column=V`` folders inside ``folder``."""
     prefix = f"{column}="
@@ -108,6 +149,11 @@ class Journal:
         write_document(self.spark, self._path(self._next_number()), entry, replace=False)
 
 
+def fresh_name(folder: str, label: str) -> str:
+    """A path inside ``folder`` that nothing else has."""
+    return f"{folder}/{label}-{uuid.uuid4().hex[:12]}"
+
+
 def work_folder(spark: SparkSession, label: str) -> str:
     """A fresh path inside the shared folder that ``spark.checkpoint.dir`` names.
 
@@ -120,7 +166,15 @@ def work_folder(spark: SparkSession, label: str) -> str:
             raise RuntimeError(f"Set {WORK_FOLDER_SETTING} to a folder that every executor can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="cardlake-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/cardlake/{label}-{uuid.uuid4().hex[:12]}"
+    return fresh_name(f"{shared.rstrip('/')}/cardlake", label)
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A :func:`work_folder` that goes at the end of the enclosing :func:`releasing_work_tables`, if there is one."""
+    folder = work_folder(spark, label)
+    if (made := _TO_RELEASE.get()) is not None:
+        made.append((spark, folder))
+    return folder
 
 
 def discard(spark: SparkSession, folder: str) -> None:
@@ -129,22 +183,22 @@ def discard(spark: SparkSession, folder: str) -> None:
     file_system.delete(location, True)
 
 
-def materialize(df: DataFrame, label: str, keep: bool = False) -> DataFrame:
+def materialize(df: DataFrame, label: str, keep: bool = False, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` to a work table and read it back.
 
     This cuts the lineage, outlives any executor, and gives later steps column pruning and a true size. Inside
-    :func:`releasing_work_tables`, the table goes at the end of the block unless it is to be kept.
+    :func:`releasing_work_tables`, the table goes at the end of the block unless it is to be kept. ``partition_by``
+    names a last column of very few values; each task writes their folders side by side, without sorting.
     """
-    folder = work_folder(df.sparkSession, label)
-    if not keep and (made := _TO_RELEASE.get()) is not None:
-        made.append((df.sparkSession, folder))
-    df.write.parquet(folder)
+    folder = (work_folder if keep else scratch_folder)(df.sparkSession, label)
+    with setting(df.sparkSession, OPEN_FILES_SETTING, "8") if partition_by else nullcontext():
+        df.write.parquet(folder, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 @contextmanager
 def releasing_work_tables() -> Iterator[None]:
-    """Remove the tables that this thread materializes in the block, or in the decorated function, when it ends."""
+    """Remove the tables that are materialized in the block, or in the decorated function, when it ends."""
     made: list[tuple[SparkSession, str]] = []
     token = _TO_RELEASE.set(made)
     try:
