@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from cardlake.ingest import landing, loads, user_ids
+from cardlake.ingest.pulls import DropPull
 from cardlake.lake import Lake, iso_day
 from cardlake.plans import ENTITIES
 from cardlake.session import local_frame
@@ -54,6 +55,11 @@ def land_command(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"Landed {landing.land_raw(files, args.lake, args.entity)} files.")
 
 
+def pull_command(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land the new and changed files of a file-transfer drop, and account for all others."""
+    DropPull(spark, args.source, args.lake, args.date).run().groupBy("status").count().show()
+
+
 def assign_ids_command(spark: SparkSession, args: argparse.Namespace) -> None:
     """Number the records of a day's landed users files."""
     user_ids.key_landed_files(spark, args.lake, [args.date], args.date)
@@ -82,7 +88,8 @@ def day_command(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def backfill_command(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Standardize every landed transactions extract that is not finished."""
+    """Standardize every landed transactions extract that is not finished, and record how their columns changed."""
+    jobs.record_schema_changes(spark, args.lake).show()
     print(f"Standardized {len(jobs.backfill(spark, args.lake))} dates.")
 
 
@@ -166,6 +173,9 @@ def build_parser() -> argparse.ArgumentParser:
     option("entity", choices=landing.FILE_EXTENSIONS)
     option("source", help="folder of delivered files")
 
+    option = command("pull", pull_command)
+    option("source", help="address of the drop, which has a cards and a users folder")
+
     command("assign-ids", assign_ids_command)
 
     option = command("archives", archives_command)
@@ -177,7 +187,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("entity", choices=ENTITIES)
     option("source", help="file or folder to read")
     option("--format", choices=("parquet", "csv", "json"), help="if not the usual one of the entity")
-    option("--single-line", action="store_true", help="no CSV field holds a line break, so large files can be split")
+    option("--single-line", action="store_true", help="no CSV field holds a line break, which saves one pass")
 
     option = command("daily", daily_command)
     option("--entities", nargs="+", choices=ENTITIES, default=list(ENTITIES))

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.plans.entity import MISSING_COLUMNS, Field
 from cardlake.sinks.dated import replace_folder
 from cardlake.sources.csv_files import in_chunks, match_headers, split_fields, split_files
-from cardlake.sources.json_files import json_records, parse_documents
-from cardlake.storage import materialize
+from cardlake.sources.files import bare_files
+from cardlake.sources.json_fields import parsed_records, summarize_fields
+from cardlake.sources.json_files import json_records
+from cardlake.storage import materialize, releasing_work_tables
 
 _WHOLE_NUMBER = r"\A-?[0-9]{1,18}\z"
 _DECIMAL_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
@@ -64,35 +66,31 @@ def column_types(files: DataFrame) -> DataFrame:
 
 def read_report(files: DataFrame, corrupt_folder: str) -> DataFrame:
     """Each JSON file's layout and its sound and corrupt records. The corrupt ones are kept in ``corrupt_folder``."""
-    parsed = files.select("file_id", parse_documents(F.col("content")).alias("document"))
-
-    def if_corrupt(record: Column, position: Column) -> Column:
-        return F.when(record["corrupt"], F.struct(position.alias("record_no"), record["text"].alias("text")))
-
-    corrupt = F.array_compact(F.transform("document.records", if_corrupt)).alias("set_aside")
-    per_file = parsed.select("file_id", "document.layout", F.size("document.records").alias("records"), corrupt)
-    per_file = materialize(per_file, "read-report")
-    replace_folder(per_file.select("file_id", F.inline("set_aside")), corrupt_folder)
-    return per_file.select(
-        "file_id",
-        "layout",
-        (F.col("records") - F.size("set_aside")).cast("long").alias("good_records"),
-        F.size("set_aside").cast("long").alias("corrupt_records"),
-        F.get("set_aside", 0)["record_no"].alias("first_corrupt_no"),
+    records, corrupt = json_records(bare_files(files), every_file=True), F.col("corrupt")
+    records = materialize(records.withColumn("text", F.when(corrupt, F.col("text"))), "read-report")
+    replace_folder(records.where(corrupt).select("file_id", "record_no", "text"), corrupt_folder)
+    return records.groupBy("file_id", "layout").agg(
+        F.count_if(~corrupt).alias("good_records"),
+        F.count_if(corrupt).alias("corrupt_records"),
+        F.min(F.when(corrupt, F.col("record_no"))).alias("first_corrupt_no"),
     )
 
 
+@releasing_work_tables()
 def field_census(files: DataFrame) -> DataFrame:
     """Every flattened field and JSON type in the files: how many records and files have it, and since when."""
-    records = json_records(files.select("file_id", "ingest_date", "content"), with_fields=True)
-    kinds = F.array_distinct(
-        F.transform("fields", lambda f: F.struct(f["path"].alias("field_path"), f["json_type"].alias("json_type")))
-    )
-    per_file = (
-        records.select("file_id", "ingest_date", F.inline(kinds))
-        .groupBy("field_path", "json_type", "file_id", "ingest_date")
-        .count()
-    )
-    return per_file.groupBy("field_path", "json_type").agg(
-        F.sum("count").alias("record_count"), F.count("*").alias("file_count"), F.min("ingest_date").alias("first_seen")
+    kind, place = ["field_path", "json_type"], ["file_id", "ingest_date", "block"]
+
+    def having(fields: DataFrame) -> DataFrame:
+        """A bit for each record, 64 to a block, so that one which spells a key in two ways still counts once."""
+        located = {"field_path": F.lower(F.array_join("keys", ".")), "block": F.shiftright("record_no", 6)}
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("record_no") % 64).cast("int"))
+        return fields.withColumns(located).groupBy(*kind, *place).agg(F.bit_or(bit).alias("records"))
+
+    blocks = summarize_fields(parsed_records(files.drop("path", "name")), having)
+    census = blocks.groupBy(*kind, *place).agg(F.bit_or("records").alias("records")).groupBy(*kind).agg(
+        F.sum(F.bit_count("records")).alias("record_count"),
+        F.count_distinct("file_id", "ingest_date").alias("file_count"),
+        F.min("ingest_date").alias("first_seen"),
     )
+    return materialize(census, "census", keep=True)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import logging
 import re
+from collections import defaultdict
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +15,9 @@ from cardlake.operators.shape import SchemaError
 from cardlake.plans import cards, users
 from cardlake.sources.csv_files import csv_records
 from cardlake.sources.files import bare_files
-from cardlake.sources.json_files import json_records
+from cardlake.sources.json_fields import field_at, field_value, parsed_records, summarize_fields
 from cardlake.sources.warehouse import Warehouse, load_table
-from cardlake.storage import materialize, releasing_work_tables
+from cardlake.storage import releasing_work_tables
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +46,14 @@ _DETECTED_TYPES = {
 }
 
 
+class FeedColumn(NamedTuple):
+    """A column of the flattened feed, and each way in which the keys that lead to its field are spelled."""
+
+    name: str
+    type: str
+    spellings: list[tuple[str, ...]]
+
+
 def _load(rows: DataFrame, target: Warehouse, namespace: str, table: str) -> int:
     count = load_table(rows, target, namespace, table)
     log.info("%s.%s now has %d rows in columns %s", namespace, table, count, rows.columns)
@@ -58,50 +68,45 @@ def load_cards(files: DataFrame, target: Warehouse, namespace: str = NAMESPACE,
 
 def detect_columns(
     records: DataFrame, declared: Mapping[str, tuple[str, str]], most_columns: int = MOST_COLUMNS
-) -> dict[str, tuple[str, str]]:
-    """Column name and type by field path, ``declared`` first."""
-    fields = records.select(F.inline("fields")).where(~F.col("path").isin(*declared))
-    too_wide = (F.col("json_type") == "integer") & F.col("value").try_cast("long").isNull()
-    json_type = F.when(too_wide, "string").when(F.col("json_type") != "null", F.col("json_type"))
-    census = fields.groupBy("path").agg(F.collect_set(json_type).alias("types"))
-    found = census.take(most_columns + 1)
-    if len(declared) + len(found) > most_columns:
+) -> list[FeedColumn]:
+    """A column for every field of the parsed ``records``, those ``declared`` by lower-cased path first."""
+
+    def distinct_kinds(fields: DataFrame) -> DataFrame:
+        too_wide = (F.col("json_type") == "integer") & field_value(F.col("value"), "long").isNull()
+        kind = F.when(too_wide, "string").otherwise(F.col("json_type"))
+        return fields.select("keys", kind.alias("json_type")).distinct()
+
+    census = summarize_fields(records, distinct_kinds).groupBy("keys").agg(F.collect_set("json_type"))
+    spellings, json_types, found = defaultdict(list), defaultdict(frozenset), census.take(most_columns + 1)
+    for keys, kinds in sorted(found):
+        path = ".".join(keys).lower()
+        spellings[path].append(tuple(keys))
+        json_types[path] |= set(kinds) - {"null"}
+    if max(len(found), len(spellings.keys() | declared.keys())) > most_columns:
         raise SchemaError(f"The feed has more than {most_columns} different fields; it may be using values as keys.")
 
-    columns = dict(declared)
-    taken = {"file_id", "record_no", *(name for name, _ in declared.values())}
-    for path, json_types in sorted(found):
+    columns = [FeedColumn(name, kind, spellings[path]) for path, (name, kind) in declared.items()]
+    taken = {"file_id", "record_no", *(column.name for column in columns)}
+    for path in sorted(spellings.keys() - declared.keys()):
         name = re.sub(r"[^a-z0-9]+", "_", path).strip("_") or "field"
         while name in taken:
             name += "_"
         taken.add(name)
-        columns[path] = (name, _DETECTED_TYPES.get(frozenset(json_types), "string"))
+        columns.append(FeedColumn(name, _DETECTED_TYPES.get(json_types[path], "string"), spellings[path]))
     return columns
 
 
-def _typed(field: Column, column_type: str) -> Column:
-    if column_type == "array<string>":
-        return field["items"]
-    if column_type == "long":
-        return F.when(field["json_type"] == "integer", field["value"].try_cast("long"))
-    return field["value"].try_cast(column_type)
-
-
 def flatten_records(
     files: DataFrame, declared: Mapping[str, tuple[str, str]], most_columns: int = MOST_COLUMNS
 ) -> DataFrame:
     """One row per sound record of the JSON ``files``, with one column per field at any depth. Arrays stay whole."""
-    parsed = json_records(bare_files(files), with_fields=True).where(~F.col("corrupt"))
-    records = materialize(parsed.select("file_id", "record_no", "fields"), "json-records")
-    columns = detect_columns(records, declared, most_columns)
+    records, record = parsed_records(bare_files(files)), F.col("record")
 
-    def field_at(path: Column) -> Column:
-        return F.get("fields", F.array_position("paths", path).cast("int") - 1)
+    def value(column: FeedColumn) -> Column:
+        spelled = (field_value(field_at(record, keys), column.type) for keys in column.spellings)
+        return F.coalesce(*spelled, F.lit(None).cast(column.type)).alias(column.name)
 
-    aligned = records.withColumn("paths", F.col("fields.path"))
-    aligned = aligned.withColumn("by_column", F.transform(F.lit(list(columns)), field_at))
-    values = [_typed(F.get("by_column", i), kind).alias(name) for i, (name, kind) in enumerate(columns.values())]
-    return aligned.select("file_id", "record_no", *values)
+    return records.select("file_id", "record_no", *map(value, detect_columns(records, declared, most_columns)))
 
 
 @releasing_work_tables()

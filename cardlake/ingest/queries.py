@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,13 @@ def extract_transactions_limited(spark: SparkSession, data_dir: str, limit: int
     )
 
 
+def extract_newest_share(spark: SparkSession, data_dir: str, share: float = 0.5) -> DataFrame:
+    """Land the newest part of the table, such as for a staging lake. The cap grows with the table."""
+    return extract_transactions_limited(
+        spark, data_dir, math.ceil(share * scan_table(spark, data_dir, WAREHOUSE_TABLE).count())
+    )
+
+
 def extract_transactions_query(
     spark: SparkSession,
     data_dir: str,

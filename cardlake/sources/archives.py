@@ -1,4 +1,8 @@
-"""ZIP deliveries, unpacked in parallel across archives. Members are streamed, so they may be of any size."""
+"""ZIP deliveries. The central directories are read first, and each wanted member is then a piece of work of its own.
+
+A member is inflated once, as a stream, into a draft in the work folder; its size and digest are taken on the way. Only
+when all members of an archive have proved sound are their drafts offered for staging.
+"""
 
 from __future__ import annotations
 
@@ -6,27 +10,45 @@ import hashlib
 import io
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cardlake.sources.stores import Stores
-from cardlake.storage import qualified
+from cardlake.sources.files import draft_folder, spread_by_size
+from cardlake.sources.pieces import seekable
+from cardlake.sources.stores import COPY_BYTES, Stores
+from cardlake.storage import materialize
 
 STAGED, INCOMPLETE, UNREADABLE = "staged", "incomplete", "unreadable"
 
-_MEMBER_COLUMNS = (
-    "entity string, status string, matches int, member_path string, size_bytes long, sha256 string, name string"
-)
+_LISTED = "entity string, readable boolean, matches int, entry int, member_path string, size_bytes long, complete boolean"
+_INFLATED = "readable boolean, size_bytes long, sha256 string, draft string"
 
 
 class StoreFailure(Exception):
     """The store could not be read. That says nothing about the archive, so the task fails and is tried again."""
 
 
+class Damage(Exception):
+    """The archive cannot be unpacked."""
+
+
+@contextmanager
+def _blaming_the_archive() -> Iterator[None]:
+    try:
+        yield
+    except (MemoryError, StoreFailure):
+        raise
+    except Exception as error:
+        # Damage surfaces as errors of zipfile, of each codec, of struct and of name decoding alike.
+        raise Damage from error
+
+
 class _Watched:
     """A stream whose own read errors can be told from those that damage causes in a decoder."""
 
@@ -43,64 +65,110 @@ class _Watched:
             raise StoreFailure(str(error)) from error
 
 
-def _inspect(archive: zipfile.ZipFile, wanted: str) -> tuple[zipfile.ZipInfo | None, dict]:
-    """The last member with the base name ``wanted``, read to its end to check it, and what there is to report."""
-    base_names = ((entry, entry.filename.rpartition("/")[2]) for entry in archive.infolist())
-    matches = [entry for entry, name in base_names if name.isascii() and name.lower() == wanted.lower()]
-    if not matches:
-        return None, {"matches": 0}
-    with archive.open(matches[-1]) as member:
-        digest, size = hashlib.file_digest(member, "sha256").hexdigest(), member.tell()
-    return matches[-1], {
-        "matches": len(matches), "member_path": matches[-1].filename, "size_bytes": size, "sha256": digest
-    }
+class _Member:
+    """The inflated bytes of one entry of an archive, which are measured as they are read."""
+
+    def __init__(self, archive: BinaryIO, entry: int):
+        self.size, self.digest = 0, hashlib.sha256()
+        with _blaming_the_archive():
+            opened = zipfile.ZipFile(_Watched(archive))
+            self._stream = opened.open(opened.infolist()[entry])
 
+    def read(self, size: int) -> bytes:
+        with _blaming_the_archive():
+            block = self._stream.read(size)
+        self.size += len(block)
+        self.digest.update(block)
+        return block
 
-def _unpack(stream: BinaryIO, members: Mapping[str, str], stage: Callable[[str, BinaryIO], str]) -> list[dict]:
-    """Nothing is staged until every chosen member has proved sound."""
+
+def read_directory(archive: BinaryIO, members: Mapping[str, str]) -> list[dict]:
+    """For each entity, how many entries have the base name that it wants, and the last. Nothing is inflated."""
     try:
-        archive = zipfile.ZipFile(_Watched(stream))
-        found = {entity: _inspect(archive, wanted) for entity, wanted in members.items()}
-    except (MemoryError, StoreFailure):
-        raise
-    except Exception:
-        # Damage surfaces as errors of zipfile, of each codec, of struct and of name decoding alike.
-        return [{"entity": entity, "status": UNREADABLE, "matches": 0} for entity in members]
-    if not all(entry for entry, _ in found.values()):
-        return [{"entity": entity, "status": INCOMPLETE, **report} for entity, (_, report) in found.items()]
-    return [
-        {"entity": entity, "status": STAGED, "name": stage(entity, archive.open(entry)), **report}
-        for entity, (entry, report) in found.items()
-    ]
+        with _blaming_the_archive():
+            entries = zipfile.ZipFile(_Watched(archive)).infolist()
+    except Damage:
+        return [{"entity": entity, "readable": False, "matches": 0, "size_bytes": 0} for entity in members]
+    names, listed = [entry.filename.rpartition("/")[2] for entry in entries], []
+    for entity, wanted in members.items():
+        matches = [number for number, name in enumerate(names) if name.isascii() and name.lower() == wanted.lower()]
+        listed.append({"entity": entity, "readable": True, "matches": len(matches), "size_bytes": 0})
+        if matches:
+            chosen = entries[matches[-1]]
+            # The size only deals the work out, and a damaged directory may claim any.
+            size = min(chosen.file_size, 1024 * archive.seek(0, io.SEEK_END))
+            listed[-1] |= {"entry": matches[-1], "member_path": chosen.filename, "size_bytes": size}
+    return listed
+
+
+def inflate(archive: BinaryIO, entry: int, store: Callable[[BinaryIO], object]) -> dict:
+    """Hand one entry to ``store`` as a stream, and describe it. It is not ``readable`` unless its checksum is right."""
+    try:
+        member = _Member(archive, entry)
+        store(member)
+        while member.read(COPY_BYTES):
+            pass
+    except Damage:
+        return {"readable": False}
+    return {"readable": True, "size_bytes": member.size, "sha256": member.digest.hexdigest()}
+
+
+def _extended(df: DataFrame, describe: Callable[[dict, BinaryIO], list[dict]], columns: str, keep: bool) -> DataFrame:
+    """Each row with the ``columns`` of every description of its archive. ``keep`` passes the archive on."""
+    stores, added = Stores.of(df.sparkSession), StructType.fromDDL(columns)
+    payload, arrow_schema = "content" if "content" in df.columns else "source", to_arrow_schema(added)
+    carried = df.drop(*added.names, *([] if keep else [payload])).schema
+
+    def describe_one(row: dict, value: pa.Scalar) -> list[dict]:
+        with io.BytesIO(value.as_py() or b"") if payload == "content" else stores.open(value.as_py()) as stream:
+            return describe(row, stream)
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = list(map(describe_one, batch.drop_columns(payload).to_pylist(), batch[payload]))
+            kept = batch.select(carried.names).take([index for index, rows in enumerate(found) for _ in rows])
+            new = pa.RecordBatch.from_pylist([row for rows in found for row in rows], arrow_schema)
+            yield pa.record_batch(kept.columns + new.columns, kept.schema.names + new.schema.names)
+
+    return df.mapInArrow(extend, StructType([*carried, *added]))
 
 
-def scan_archives(archives: DataFrame, members: Mapping[str, str], staging: str) -> DataFrame:
+def scan_archives(archives: DataFrame, members: Mapping[str, str]) -> DataFrame:
     """One row per archive and wanted member; ``members`` maps an entity to the base name it wants.
 
     Names match at any depth and in any ASCII case. ``matches`` counts the candidates, of which the last is chosen and
     described. ``status`` is the archive's: unreadable if it or a chosen member cannot be unpacked, incomplete if a
-    member is absent, else staged. Staged members are written to ``<staging>/<name>`` as the result is consumed.
+    member is absent, else staged. Only a staged member has a ``source``, its unpacked copy in the work folder.
 
-    An archive has an ``archive_id`` and its ``content`` or ``source``; its other columns pass through.
+    An archive has an ``archive_id`` and its ``content`` or ``source``; its other columns pass through. The members of
+    archives that are files are dealt to the tasks by size. One that is a value is small, and is not shuffled.
     """
-    members, member_schema = dict(members), StructType.fromDDL(_MEMBER_COLUMNS)
-    stores, staging = Stores.of(archives.sparkSession), qualified(archives.sparkSession, staging)
-    payload, arrow_schema = "content" if "content" in archives.columns else "source", to_arrow_schema(member_schema)
-
-    def unpack_one(archive_id: int, value: pa.Scalar) -> list[dict]:
-        def stage(entity: str, member: BinaryIO) -> str:
-            name = f"{entity}/{archive_id}-{members[entity]}"
-            stores.put(f"{staging}/{name}", member)
-            return name
-
-        with io.BytesIO(value.as_py() or b"") if payload == "content" else stores.open(value.as_py()) as stream:
-            return _unpack(stream, members, stage)
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [row for found in map(unpack_one, batch["archive_id"].to_pylist(), batch[payload]) for row in found]
-            carried = batch.drop_columns(payload).take([index // len(members) for index in range(len(rows))])
-            reports = pa.RecordBatch.from_pylist(rows, arrow_schema)
-            yield pa.record_batch(carried.columns + reports.columns, carried.schema.names + reports.schema.names)
-
-    return archives.mapInArrow(unpack, StructType([*archives.drop(payload).schema, *member_schema]))
+    members, stores = dict(members), Stores.of(archives.sparkSession)
+    drafts, are_files = draft_folder(archives.sparkSession, "members"), "content" not in archives.columns
+
+    def list_members(_: dict, archive: BinaryIO) -> list[dict]:
+        listed = read_directory(archive, members)
+        return [member | {"complete": all(other["matches"] for other in listed)} for member in listed]
+
+    def unpack(member: dict, archive: BinaryIO) -> list[dict]:
+        if not member["matches"]:
+            return [{"readable": member["readable"]}]
+        draft = f"{drafts}/{member['archive_id']}-{member['entity']}"
+        found = inflate(archive, member["entry"], lambda stream: member["complete"] and stores.put(draft, stream))
+        return [found | {"draft": draft}]
+
+    listed = _extended(seekable(archives) if are_files else archives, list_members, _LISTED, keep=True)
+    if are_files:
+        listed = spread_by_size(materialize(listed, "directories"), ["archive_id", "entity"])
+    unpacked = materialize(_extended(listed, unpack, _INFLATED, keep=False), "members")
+
+    readable = F.col("readable")
+    status = F.when(~readable, UNREADABLE).when(F.col("complete"), STAGED).otherwise(INCOMPLETE)
+    return unpacked.withColumn("readable", F.every("readable").over(Window.partitionBy("archive_id"))).select(
+        *archives.drop("content", "source", "size_bytes").columns,
+        "entity",
+        status.alias("status"),
+        F.when(readable, F.col("matches")).otherwise(0).alias("matches"),
+        *(F.when(readable, F.col(name)).alias(name) for name in ("member_path", "size_bytes", "sha256")),
+        F.when(status == STAGED, F.col("draft")).alias("source"),
+    )

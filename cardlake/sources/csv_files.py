@@ -7,46 +7,24 @@ field may hold commas, doubled quotes and line breaks. Empty lines are skipped.
 
 from __future__ import annotations
 
-import codecs
-import re
-from collections.abc import Iterator, Sequence
-from typing import BinaryIO
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.numbers import parse_key
 from cardlake.plans.entity import MISSING_COLUMNS, Field
-from cardlake.sources.files import RECORDS_BEFORE, Piece, file_text, records_before
+from cardlake.sources.files import PIECE_OF, RECORDS_BEFORE, file_text, records_before
+from cardlake.sources.pieces import FileFormat
+from cardlake.sources.syntaxes import QuotedCsv
 
+CSV = FileFormat(lambda _: "csv", {"csv": QuotedCsv()})
 RECORDS_PER_CHUNK = 2000
 
 # Possessive quantifiers keep the matching linear, and its stack flat, on fields of any length.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-# A whole line. An opening quote without its closing one matches nothing here, as the rest may not have been read yet.
-_CLOSED_FIELD = rf'(?:{_QUOTED}|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
-_LINE = re.compile(rf"({_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+)\r?\n".encode())
-
-
-def divide_csv(stream: BinaryIO, piece_bytes: int) -> Iterator[Piece]:
-    """Cut a file after whole records, also where fields hold line breaks. Each piece is read behind the header."""
-    held, start, records, header = b"", 0, 0, None
-    while block := stream.read(piece_bytes):
-        held += block
-        at, found = len(codecs.BOM_UTF8) if not start and held.startswith(codecs.BOM_UTF8) else 0, 0
-        while line := _LINE.match(held, at):
-            at = line.end()
-            if line[1] and header is None:
-                header, held, start, at = at, held[at:], at, 0
-            elif line[1]:
-                found += 1
-        if found:
-            yield Piece(start, at, records, header)
-            held, start, records = held[at:], start + at, records + found
-    if header is not None and (held or not records):
-        yield Piece(start, len(held), records, header)
 
 
 def split_fields(record: Column) -> Column:
@@ -65,7 +43,8 @@ def split_files(files: DataFrame) -> DataFrame:
     lines = F.regexp_extract_all(file_text(F.col("content")), F.lit(_RECORD), 0)
     header = F.coalesce(split_fields(F.get("lines", 0)), F.array().cast("array<string>"))
     records = F.slice("lines", 2, F.size("lines"))
-    return files.withColumn("lines", lines).withColumns({"header": header, "records": records}).drop("content", "lines")
+    split = files.withColumn("lines", lines).withColumns({"header": header, "records": records})
+    return split.drop("content", "lines", PIECE_OF)
 
 
 def match_headers(split: DataFrame, fields: Sequence[Field]) -> DataFrame:

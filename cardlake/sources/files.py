@@ -1,51 +1,57 @@
-"""Delivered files as rows, copied and read by the executors.
+"""Delivered files as rows, listed by the session and copied by the executors.
 
-A set of delivered files is a DataFrame of ``file_id``, ``path``, ``ingest_date`` and either ``content`` or ``source``,
-the URI where the file lies. Copies from a source are streamed, and large files are read in pieces, so no file has to
+A set of delivered files is a DataFrame of ``file_id``, ``path``, ``ingest_date`` and either ``content``, or ``source``
+and ``size_bytes``. A source is a URI of any scheme that the session can reach. Copies are streamed, so no file has to
 fit in memory.
 """
 
 from __future__ import annotations
 
+import hashlib
 import io
-from collections.abc import Callable, Iterator
+import logging
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from fnmatch import fnmatchcase
-from typing import BinaryIO, NamedTuple
+from functools import partial
+from itertools import groupby
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cardlake import storage
 from cardlake.lake import Day, iso_day
-from cardlake.session import local_frame, task_count
-from cardlake.sources.stores import Stores
-from cardlake.storage import materialize, qualified
+from cardlake.operators.shape import filter_computed
+from cardlake.session import concurrently, local_frame, task_count
+from cardlake.sources.mounts import BlockStream, as_lines, read_blocks, write_lines
+from cardlake.sources.stores import COPY_BYTES, Stores
+
+log = logging.getLogger(__name__)
 
 FILE_ORDER = ("ingest_date", "file_id")
-# In a piece of a file, the number of the file's records that come before it; null in a whole file.
-RECORDS_BEFORE = "records_before"
+# In a piece of a file: the number of the file's records that come before it, and the file's layout. Null otherwise.
+RECORDS_BEFORE, PIECE_OF = "records_before", "piece_of"
 
 # Object stores answer slowly but in parallel, so each task keeps several requests in flight.
 REQUESTS_PER_TASK = 8
 # The file contents that a task holds at a time, and the size of the pieces of a larger file.
-PIECE_BYTES = 32 * 2**20
-# What cannot be divided becomes one value, which Spark limits to 2 GB.
-LARGEST_VALUE_BYTES = 2**31 - 2**20
-
+PIECE_BYTES = 8 * 2**20
+PIECE_BYTES_SETTING = "spark.cardlake.pieceBytes"
+# Opening a file costs about as much as reading so many bytes.
+_OPENING_BYTES = 2**18
+_MOST_WEIGHT = 64
+_SKIPPED_NAMES_SHOWN = 20
 
-class Piece(NamedTuple):
-    """Whole records of a file. They are read behind the file's first ``header_bytes``."""
+# Is given a file's name and a stream of its bytes, and returns the values that describe it.
+Handler = Callable[[str, BinaryIO], tuple]
 
-    start: int
-    length: int
-    records_before: int
-    header_bytes: int = 0
 
-
-# Reads a file once and gives its pieces of about so many bytes; none if it has to stay whole.
-Divider = Callable[[BinaryIO, int], Iterator[Piece]]
+def piece_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(PIECE_BYTES_SETTING, str(PIECE_BYTES)))
 
 
 def records_before(files: DataFrame) -> Column:
@@ -54,119 +60,188 @@ def records_before(files: DataFrame) -> Column:
 
 def bare_files(files: DataFrame) -> DataFrame:
     """Only what it takes to parse files, or pieces of files, and to number their records."""
-    return files.select(*(name for name in files.columns if name in ("file_id", "content", RECORDS_BEFORE)))
+    return files.select(*(name for name in files.columns if name in ("file_id", "content", RECORDS_BEFORE, PIECE_OF)))
 
 
-def _by_size(batch: pa.RecordBatch, most_bytes: int) -> Iterator[pa.RecordBatch]:
-    start = held = 0
-    for index, size in enumerate(batch["size_bytes"].to_pylist()):
-        if held and held + size > most_bytes:
-            yield batch.slice(start, index - start)
-            start, held = index, 0
-        held += size
-    yield batch.slice(start)
+def file_text(content: Column) -> Column:
+    """A file's content as text, less a leading byte-order mark. Bytes that are not UTF-8 become U+FFFD."""
+    text = F.make_valid_utf8(content.cast("string"))
+    return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
 
 
-def spread_by_size(files: DataFrame, *order: str) -> DataFrame:
-    """The files in order, in as many tasks as suit their ``size_bytes`` rather than the size of their list."""
+def spread_by_size(files: DataFrame, order: Sequence[str] = FILE_ORDER) -> DataFrame:
+    """The files in ``order``, in as many tasks as suit their ``size_bytes`` rather than the size of their list.
+
+    Spark balances ranges by rows, so a large file stands for several rows until they have been dealt out.
+    """
     tasks = task_count(files.sparkSession, files.agg(F.sum("size_bytes")).first()[0] or 0)
-    return files.repartitionByRange(tasks, *FILE_ORDER, *order).sortWithinPartitions(*FILE_ORDER, *order)
+    weight = F.least(F.ceil(F.col("size_bytes") / _OPENING_BYTES), F.lit(_MOST_WEIGHT))
+    dealt = files.withColumn("_weight", F.explode(F.sequence(F.lit(0), weight))).repartitionByRange(tasks, *order)
+    return filter_computed(dealt, F.col("_weight") == 0, ["_weight"]).drop("_weight").sortWithinPartitions(*order)
 
 
-def write_files(files: DataFrame, root: str) -> DataFrame:
-    """Copy each row's ``content`` or ``source`` to ``<root>/<name>``, and give ``size_bytes`` in its place.
+def list_files(spark: SparkSession, address: str) -> list[tuple[str, str, int]]:
+    """The URI, the path below ``address`` and the size of every file at any depth, hidden and empty ones too."""
+    root, stores = storage.qualified(spark, address), Stores.of(spark)
+    found = stores.list(root) if stores.reaches(root) else sorted(storage.walk(spark, root))
+    return [(uri, uri.removeprefix(root).lstrip("/") or uri.rpartition("/")[2], size) for uri, size in found]
+
 
-    Lazy: the files are written as the result is consumed, normally by storing it as their manifest.
+def list_drop_folder(spark: SparkSession, folder: str, ingest_date: Day, pattern: str = "*") -> DataFrame:
+    """The files at or below ``folder``, empty ones too, as one day's delivery, numbered in path order. None is read.
+
+    Names match ``pattern`` in any case. Files that are still being written are left: those with a leading dot, and
+    those in a folder with a leading dot or underscore. Whatever is left is reported in the log.
     """
-    stores, root = Stores.of(files.sparkSession), qualified(files.sparkSession, root)
-    payload = "content" if "content" in files.columns else "source"
+    rows, skipped = [], []
+    for uri, below, size in list_files(spark, folder):
+        *parents, name = below.split("/")
+        unfinished = name.startswith(".") or any(parent.startswith((".", "_")) for parent in parents)
+        if unfinished or not fnmatchcase(name.lower(), pattern.lower()):
+            skipped.append(below)
+        else:
+            rows.append((len(rows), uri, size))
+    if skipped:
+        log.warning("Skipped %d files in %s, such as %s", len(skipped), folder, skipped[:_SKIPPED_NAMES_SHOWN])
+    files = local_frame(spark, rows, "file_id long, path string, size_bytes long")
+    return spread_by_size(
+        files.withColumns({"source": F.col("path"), "ingest_date": F.lit(iso_day(ingest_date)).cast("date")})
+    )
+
 
-    def copy(name: str, value: pa.Scalar) -> int:
+def _through_mounts(spark: SparkSession, files: pa.Table, handle: Handler, added: StructType) -> DataFrame:
+    """:func:`stream_files` for sources that only Spark's readers can open, which need the list of them."""
+    listed = list(zip(files["source"].to_pylist(), files["size_bytes"].to_pylist(), strict=True))
+    numbered = spark.createDataFrame(files.append_column("number", pa.array(range(len(files)), pa.int64())))
+    schema = StructType([numbered.schema["number"], *added])
+    arrow_schema, about = to_arrow_schema(schema), ("number", "name", "size_bytes", "source")
+
+    def consume(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch.select(about).to_pylist(), batch["content"], strict=True))
+        for file, blocks in groupby(rows, key=lambda row: row[0]):
+            stream = BlockStream((block.as_py() for _, block in blocks), file["size_bytes"], file["source"])
+            values = file["number"], *handle(file["name"], io.BufferedReader(stream, COPY_BYTES))
+            yield pa.record_batch([[value] for value in values], arrow_schema)
+
+    blocks = read_blocks(spark, listed, piece_bytes(spark)).repartition("number")
+    described = blocks.join(numbered.select(*about).hint("shuffle_hash"), "number")
+    handled = described.sortWithinPartitions("number", "split", "ordinal").mapInArrow(consume, schema)
+    return numbered.drop("source", *added.names).join(handled, "number").drop("number")
+
+
+def stream_files(files: DataFrame, handle: Handler, columns: str) -> DataFrame:
+    """Pass each file's ``name`` and bytes to ``handle`` in some task, and give its ``columns`` for the bytes."""
+    stores, added = Stores.of(files.sparkSession), StructType.fromDDL(columns)
+    payload, arrow_schema = "content" if "content" in files.columns else "source", to_arrow_schema(added)
+    carried = files.drop(payload, *added.names).schema
+
+    def handle_one(name: str, value: pa.Scalar) -> tuple:
         with io.BytesIO(value.as_py()) if payload == "content" else stores.open(value.as_py()) as stream:
-            return stores.put(f"{root}/{name}", stream)
+            return handle(name, stream)
 
-    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def consume(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(REQUESTS_PER_TASK) as pool:
             for batch in batches:
-                sizes = pool.map(copy, batch["name"].to_pylist(), batch[payload])
-                yield batch.drop_columns(payload).append_column("size_bytes", pa.array(sizes, pa.int64()))
+                results = pool.map(handle_one, batch["name"].to_pylist(), batch[payload])
+                kept = batch.select(carried.names)
+                for field, values in zip(arrow_schema, zip(*results, strict=True), strict=True):
+                    kept = kept.append_column(field, pa.array(values, field.type))
+                yield kept
 
+    schema = StructType([*carried, *added])
     if payload == "content":
-        files = files.withColumn("content", F.col("content").cast("binary"))
-    return files.mapInArrow(store, StructType(list(files.drop(payload).schema)).add("size_bytes", "long"))
-
-
-def _pieces(manifest: DataFrame, root: str, divide: Divider | None) -> DataFrame:
-    """One row per piece, with its own ``size_bytes``. Only files that are larger than a piece are read for this."""
-    stores, piece_bytes = Stores.of(manifest.sparkSession), PIECE_BYTES
-    whole = {"start": F.lit(0).cast("long"), "header_bytes": F.lit(0).cast("long")}
-    if divide is None:
-        return manifest.withColumns(whole)
-    large = F.col("size_bytes") > piece_bytes
-    small_files = manifest.where(~large).withColumns(whole | {RECORDS_BEFORE: F.lit(None).cast("long")})
-    if not (large_files := manifest.where(large).count()):
-        return small_files
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, (name, size) in enumerate(zip(batch["name"].to_pylist(), batch["size_bytes"].to_pylist())):
-                with stores.open(f"{root}/{name}") as stream:
-                    pieces = list(divide(stream, piece_bytes)) or [Piece(0, size, None)]
-                found = batch.take([row] * len(pieces)).drop_columns("size_bytes")
-                for column, values in zip(added, zip(*pieces)):
-                    found = found.append_column(column, pa.array(values, pa.int64()))
-                yield found
-
-    added = ("start", "size_bytes", RECORDS_BEFORE, "header_bytes")
-    schema = StructType(
-        [*manifest.drop("size_bytes").schema, *StructType.fromDDL(", ".join(f"{n} long" for n in added))]
-    )
-    divided = manifest.where(large).repartitionByRange(large_files, *FILE_ORDER).mapInArrow(cut, schema)
-    return small_files.unionByName(materialize(divided, "pieces"))
+        return files.withColumn("content", F.col("content").cast("binary")).mapInArrow(consume, schema)
+    handled = files.where(stores.reached(F.col("source"))).mapInArrow(consume, schema)
+    if len(others := files.where(~stores.reached(F.col("source"))).toArrow()):
+        return handled.unionByName(_through_mounts(files.sparkSession, others, handle, added))
+    return handled
 
 
-def read_files(manifest: DataFrame, root: str, divide: Divider | None = None) -> DataFrame:
-    """Add the bytes of ``<root>/<name>`` as ``content``. The files come in order of ``ingest_date`` and ``file_id``.
+def digest_files(files: DataFrame) -> DataFrame:
+    """Read each file to its end, and give ``size_bytes`` and ``sha256`` in place of its bytes."""
 
-    No folder is listed and empty files are not skipped. With ``divide``, a large file comes as pieces, in order.
+    def measure(_: str, stream: BinaryIO) -> tuple:
+        digest, size = hashlib.sha256(), 0
+        while block := stream.read(COPY_BYTES):
+            digest.update(block)
+            size += len(block)
+        return size, digest.hexdigest()
+
+    return stream_files(files, measure, "size_bytes long, sha256 string")
+
+
+def draft_folder(spark: SparkSession, label: str) -> str:
+    """A fresh work folder that tasks can open themselves. If the work folder is mounted, that is its real place."""
+    folder = storage.resolved(spark, storage.scratch_folder(spark, label))
+    if not Stores.of(spark).reaches(folder):
+        raise ValueError(f"To copy files, {storage.WORK_FOLDER_SETTING} must be on a file system that PyArrow opens.")
+    return folder
+
+
+def _through_spark_writer(files: DataFrame, root: str) -> DataFrame:
+    """:func:`write_files` for a root that only Spark's writers reach.
+
+    The text writer ends every line in a chosen byte, so there is one write for each byte in which some file ends.
     """
-    stores, root, most_bytes = Stores.of(manifest.sparkSession), qualified(manifest.sparkSession, root), PIECE_BYTES
-
-    def read(name: str, start: int, size: int, header_bytes: int) -> bytes:
-        if size > LARGEST_VALUE_BYTES:
-            raise ValueError(
-                f"{root}/{name} has {size} bytes that would have to be read as one value; the most is 2 GB."
-            )
-        with stores.open(f"{root}/{name}") as stream:
-            header = stream.read(header_bytes)
-            stream.seek(start)
-            return header + stream.read(size)
-
-    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(REQUESTS_PER_TASK) as pool:
-            for part in (part for batch in batches for part in _by_size(batch, most_bytes)):
-                places = (part[column].to_pylist() for column in ("name", "start", "size_bytes", "header_bytes"))
-                contents = pa.array(pool.map(read, *places), pa.binary())
-                yield part.drop_columns(["start", "header_bytes"]).append_column("content", contents)
-
-    pieces = spread_by_size(_pieces(manifest, root, divide), "start")
-    return pieces.mapInArrow(
-        load, StructType(list(pieces.drop("start", "header_bytes").schema)).add("content", "binary")
-    )
+    spark, stores = files.sparkSession, Stores.of(files.sparkSession)
+    drafts, parts = draft_folder(spark, "outgoing"), storage.fresh_name(root, ".incoming")
+
+    def draft(name: str, stream: BinaryIO) -> tuple:
+        size = stores.put(f"{drafts}/{name}", stream)
+        with stores.open(f"{drafts}/{name}") as copy:
+            copy.seek(max(size - 1, 0))
+            return size, copy.read()
+
+    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (row for batch in batches for row in batch.to_pylist()):
+            with stores.open(f"{drafts}/{file['name']}") as stream:
+                for ordinal, line in enumerate(as_lines(stream, file["last_byte"])):
+                    yield pa.record_batch({"number": [file["number"]], "ordinal": [ordinal], "content": [line]})
+
+    def deliver(last_byte: bytes) -> None:
+        folder, alike = f"{parts}/{last_byte.hex()}", drafted.where(F.col("last_byte") == F.lit(last_byte))
+        if last_byte:
+            dealt = spread_by_size(alike.select("number", "name", "size_bytes", "last_byte"), ["number"])
+            write_lines(dealt.mapInArrow(lines, "number long, ordinal long, content binary"), last_byte, folder)
+        for number, name in alike.select("number", "name").toLocalIterator():
+            own = f"{folder}/number={number}"
+            if not last_byte:
+                storage.write_bytes(spark, f"{own}/empty", b"")
+            storage.publish(spark, f"{own}/{storage.list_names(spark, own)[-1]}", f"{root}/{name}")
+
+    try:
+        described = stream_files(files, draft, "size_bytes long, last_byte binary")
+        drafted = storage.materialize(described.withColumn("number", F.monotonically_increasing_id()), "drafts")
+        last_bytes = drafted.select("last_byte").distinct().collect()
+        concurrently(spark, *(partial(deliver, bytes(last_byte)) for (last_byte,) in last_bytes))
+        return drafted.drop("number", "last_byte")
+    finally:
+        storage.discard(spark, drafts)
+        storage.discard(spark, parts)
 
 
-def list_drop_folder(spark: SparkSession, folder: str, ingest_date: Day, pattern: str = "*") -> DataFrame:
-    """The files at or below ``folder``, empty ones too, as one day's delivery, numbered in path order. None is read."""
-    listed = Stores.of(spark).list(qualified(spark, folder))
-    found = [(uri, size) for uri, size in listed if fnmatchcase(uri.rpartition("/")[2], pattern)]
-    rows = [(number, uri, size) for number, (uri, size) in enumerate(found)]
-    files = local_frame(spark, rows, "file_id long, path string, size_bytes long")
-    return spread_by_size(
-        files.withColumns({"source": F.col("path"), "ingest_date": F.lit(iso_day(ingest_date)).cast("date")})
-    )
+def write_files(files: DataFrame, root: str) -> DataFrame:
+    """Copy each row's ``content`` or ``source`` to ``<root>/<name>``, and give ``size_bytes`` in its place.
 
+    A copy appears whole or not at all. The files are there once the result has been consumed, normally by storing it
+    as their manifest.
+    """
+    stores, root = Stores.of(files.sparkSession), storage.qualified(files.sparkSession, root)
+    if not stores.reaches(root):
+        return _through_spark_writer(files, root)
+    return stream_files(files, lambda name, stream: (stores.put(f"{root}/{name}", stream),), "size_bytes long")
 
-def file_text(content: Column) -> Column:
-    """A file's content as text, less a leading byte-order mark. Bytes that are not UTF-8 become U+FFFD."""
-    text = F.make_valid_utf8(content.cast("string"))
-    return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
+
+def publish_drafts(drafts: DataFrame, root: str) -> None:
+    """Make each ``source``, a file that this run has put in a :func:`draft_folder`, the file ``<root>/<name>``."""
+    stores, root = Stores.of(drafts.sparkSession), storage.qualified(drafts.sparkSession, root)
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with ThreadPoolExecutor(REQUESTS_PER_TASK) as pool:
+            for batch in batches:
+                list(pool.map(lambda file: stores.move(file["source"], f"{root}/{file['name']}"), batch.to_pylist()))
+                yield batch
+
+    files = drafts.select("source", "size_bytes", "name")
+    moved = files.mapInArrow(move, files.schema) if stores.reaches(root) else write_files(files, root)
+    moved.write.format("noop").mode("overwrite").save()

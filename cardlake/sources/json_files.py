@@ -1,157 +1,116 @@
 """Delivered JSON files of any layout: an array of objects, one object, or one object per line.
 
-Spark's JSON reader needs one layout for all files, loses a record's position and re-renders numbers. So each task
-splits its files with Python's JSON decoder, and everything after that is Spark.
+Spark's JSON reader needs one layout for all files, loses a record's position, overlooks text after a value and
+re-renders numbers. So files are split by native expressions instead. A number is put in quotes, behind a mark, while it
+passes through a parser, and so stays as it was written.
 """
 
 from __future__ import annotations
 
-import codecs
-import json
-from collections.abc import Iterator
-from itertools import pairwise
-from typing import BinaryIO
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.sources.files import RECORDS_BEFORE, Piece, file_text, records_before
-
-_FIELD = "struct<path:string,json_type:string,value:string,items:array<string>>"
-_RECORD = f"struct<corrupt:boolean,text:string,fields:array<{_FIELD}>>"
-_DOCUMENT = f"struct<layout:string,records:array<{_RECORD}>>"
-_BLANK = " \t\r\n"
-
-
-class _Number(str):
-    """A JSON number, kept as it was written."""
-
-
-class _Corrupt(str):
-    """Text that is not JSON."""
+from cardlake.sources.files import PIECE_OF, RECORDS_BEFORE, file_text, records_before
+from cardlake.sources.pieces import DAMAGED, FileFormat
+from cardlake.sources.syntaxes import ARRAY, EMPTY, JSON_BLANKS, LINES, OBJECT, JsonArray, JsonLines, sniff_json
 
+# A Unicode noncharacter, which is reserved for such internal use.
+MARK = "\uffff"
 
-def _decode(text: str):
-    def refuse(constant: str):
-        raise ValueError(f"{constant} is not JSON")
+_BODY = r'(?:[^"\\]++|\\.)*+'
+# Everything up to the next number or string in an array, then the body of that string or else the number.
+_NEXT_TO_MARK = rf'\G((?:"{_BODY}"\s*+:(?:\s*+"{_BODY}")?+|[^"0-9-]++)*+)(?:"({_BODY})"|([0-9.eE+-]++))'
+# Everything up to the next escape that names half of a surrogate pair, which UTF-8 cannot hold, then that escape.
+_NEXT_LONE_SURROGATE = r"(?i)\G((?:[^\\]++|\\ud[89ab]..\\ud[c-f]..|\\(?!ud[89a-f]).)*+)\\u...."
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 
-    try:
-        return json.loads(text, parse_int=_Number, parse_float=_Number, parse_constant=refuse)
-    except (ValueError, RecursionError):
-        return _Corrupt(text)
 
+def is_one_value(text: Column) -> Column:
+    """Whether the text is exactly one JSON value; never null.
 
-def _encode(value) -> str:
-    if isinstance(value, dict):
-        return "{" + ",".join(f"{_encode(key)}:{_encode(item)}" for key, item in value.items()) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join(map(_encode, value)) + "]"
-    if isinstance(value, _Number | _Corrupt):
-        return value
-    return json.encoder.encode_basestring(value) if isinstance(value, str) else json.dumps(value)
+    Both parsers stop where their own enclosure ends. Only a value with nothing after it gets through both enclosures.
+    """
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":1}')), "end int", _STRICT)
+    return F.coalesce(F.when(in_array == 1, in_object["end"] == 1), F.lit(False))
 
 
-def _storable(text: str) -> str:
-    """An escape may name half of a surrogate pair, which UTF-8 cannot hold."""
-    return text if text.isascii() else text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+def marked(text: Column) -> Column:
+    """Sound JSON with each number as a string that begins with the mark, and each string in an array ending in it."""
+    return F.regexp_replace(text, _NEXT_TO_MARK, f'$1"$2{MARK}$3"')
 
 
-def _as_text(value) -> str | None:
-    return None if value is None else _storable(value if isinstance(value, str) else _encode(value))
+def unmarked(text: Column) -> Column:
+    return F.replace(F.regexp_replace(text, f'"{MARK}([0-9.eE+-]++)"', "$1"), F.lit(f'{MARK}"'), F.lit('"'))
 
 
-def _json_type(value) -> str:
-    if isinstance(value, _Number):
-        return "integer" if value.lstrip("-").isdigit() else "float"
-    return {str: "string", bool: "boolean", list: "array", type(None): "null"}[type(value)]
+def _element_json(element: Column) -> Column:
+    """The JSON of an element of a marked array, which the parser gives without quotes unless it is nested."""
+    bare = F.btrim(element, F.lit(MARK))
+    quoted = F.regexp_extract(F.to_json(F.array(bare)), r"(?s)\[(.*)\]", 1)
+    scalar = F.when(element.isNull(), "null").when(element.endswith(MARK), quoted).when(element.startswith(MARK), bare)
+    return scalar.otherwise(unmarked(element))
 
 
-def _flatten(record: dict, prefix: str = "") -> Iterator[tuple]:
-    for key, value in record.items():
-        path = prefix + _storable(key.lower())
-        if isinstance(value, dict):
-            yield from _flatten(value, path + ".")
-        else:
-            items = [_as_text(item) for item in value] if isinstance(value, list) else None
-            yield path, _json_type(value), _as_text(value), items
+def _is_damaged(content: Column, records: Column) -> Column:
+    text = file_text(content)
+    return ~(is_one_value(text) & F.json_array_length(text).eqNullSafe(records))
 
 
-def _split(text: str, is_piece: bool) -> tuple[str, list[tuple]]:
-    """The layout, and each record with its text if it stands on a line of its own."""
-    start = text.lstrip(_BLANK)[:1]
-    if not start:
-        return "empty", []
-    if not is_piece:
-        whole = _decode(text)
-        if start == "[":
-            return "array", [(record, None) for record in (whole if isinstance(whole, list) else [whole])]
-        if isinstance(whole, dict):
-            return "object", [(whole, None)]
-    lines = (line.removesuffix("\r") for line in text.split("\n") if line.strip(_BLANK))
-    return "lines", [(_decode(line), line) for line in lines]
+JSON = FileFormat(sniff_json, {ARRAY: JsonArray(), LINES: JsonLines()}, _is_damaged)
 
 
-def _describe(record, line: str | None, with_text: bool, with_fields: bool) -> tuple:
-    try:
-        if not isinstance(record, dict):
-            return True, _storable(_encode(record)), None
-        as_written = record and line and "\r" not in line and "\\u" not in line
-        text = (line.strip(_BLANK) if as_written else _as_text(record)) if with_text else None
-        return False, text, list(_flatten(record)) if with_fields else None
-    except RecursionError:
-        return True, line or json.dumps(record), None
+def _split(files: DataFrame) -> DataFrame:
+    """Replace ``content`` by the ``layout``, the ``texts`` of the records, and whether they are ``elements``."""
+    piece_of = F.col(PIECE_OF) if PIECE_OF in files.columns else F.lit(None)
+    text, layout = F.col("content"), F.col("layout")
+    start = F.ltrim(text, F.lit(JSON_BLANKS)).substr(1, 1)
+    found = (
+        F.when(piece_of == DAMAGED, ARRAY)
+        .when(piece_of.isNotNull(), piece_of)
+        .when(start == "", EMPTY)
+        .when(start == "[", ARRAY)
+        .when((start == "{") & is_one_value(text), OBJECT)
+        .otherwise(LINES)
+    )
+    elements = (layout == ARRAY) & ~piece_of.eqNullSafe(DAMAGED) & is_one_value(text)
+    texts = (
+        F.when(F.col("elements"), F.from_json(marked(text), "array<string>", _STRICT))
+        .when(layout.isin(ARRAY, OBJECT), F.array(text))
+        .otherwise(F.filter(F.split(text, "\n"), lambda line: F.ltrim(line, F.lit(JSON_BLANKS)) != ""))
+    )
+    laid_out = files.withColumn("content", file_text(F.col("content"))).withColumn("layout", found)
+    return laid_out.withColumn("elements", elements).withColumn("texts", texts).drop("content", PIECE_OF)
 
 
-def divide_json_lines(stream: BinaryIO, piece_bytes: int) -> Iterator[Piece]:
-    """Cut a file of one object per line after whole lines. A file that may be a single document stays one piece.
+def json_records(files: DataFrame, every_file: bool = False) -> DataFrame:
+    """One row per record, in file order: the file's columns, its ``layout``, ``record_no``, ``corrupt`` and ``text``.
 
-    Only a file with two whole objects on successive lines near its start is sure not to be a document.
+    A record is corrupt unless it is a JSON object; an array that does not parse is one corrupt record. The text of a
+    sound record is on one line. With ``every_file``, a file without records has one row, whose record is null.
     """
-    block = stream.read(piece_bytes) + stream.readline()
-    text = block.decode("utf-8-sig", "replace").lstrip(_BLANK)
-    objects = (isinstance(_decode(line), dict) for line in text.split("\n") if line.strip(_BLANK))
-    if text.startswith("[") or not any(map(all, pairwise(objects))):
-        return
-    start = records = 0
-    while block:
-        yield Piece(start, len(block), records)
-        lines = (block if start else block.removeprefix(codecs.BOM_UTF8)).split(b"\n")
-        start, records = start + len(block), records + sum(1 for line in lines if line.strip(_BLANK.encode()))
-        block = stream.read(piece_bytes) + stream.readline()
-
-
-def parse_documents(
-    content: Column, with_text: bool = False, with_fields: bool = False, is_piece: Column | None = None
-) -> Column:
-    """A file's ``layout`` (empty, array, object or lines) and its ``records``.
-
-    A record is ``corrupt`` unless it is a JSON object; an array that does not parse is one corrupt record. ``text``
-    is a corrupt record's text, and on request also a sound record's, on one line. ``fields`` lists, on request,
-    every value that is not an object, under its lower-cased dotted path. A piece of a file is always lines.
-    """
-    field = pa.struct(
-        {"path": pa.string(), "json_type": pa.string(), "value": pa.string(), "items": pa.list_(pa.string())}
+    carried = [*(name for name in files.columns if name not in ("content", RECORDS_BEFORE, PIECE_OF)), "layout"]
+    before = F.coalesce(records_before(files), F.lit(0)).alias(RECORDS_BEFORE)
+    # An outer generator keeps the optimizer from copying the whole split into a filter.
+    rows = _split(files).select(*carried, before, "elements", F.posexplode_outer("texts").alias("position", "written"))
+
+    written, corrupt = F.col("written"), F.col("corrupt")
+    trimmed = F.btrim(written, F.lit(JSON_BLANKS))
+    is_object = (
+        F.when(F.col("elements"), F.coalesce(written.startswith("{") & ~written.endswith(MARK), F.lit(False)))
+        .when(F.col("layout") == LINES, trimmed.startswith("{") & is_one_value(written))
+        .otherwise(F.col("layout") == OBJECT)
+    )
+    verdict = F.when(F.col("position").isNotNull(), F.array(~is_object))
+    judged = rows.select("*", (F.explode_outer if every_file else F.explode)(verdict).alias("corrupt"))
+    text = (
+        F.when(F.col("elements") & corrupt.isNotNull(), _element_json(written))
+        .when(~corrupt, F.replace(F.replace(trimmed, F.lit("\n")), F.lit("\r")))
+        .when(F.col("layout") == LINES, F.regexp_replace(written, r"\r\z", ""))
+        .otherwise(written)
     )
-    record = pa.struct({"corrupt": pa.bool_(), "text": pa.string(), "fields": pa.list_(field)})
-    document = pa.struct({"layout": pa.string(), "records": pa.list_(record)})
-
-    def parse(texts: pa.Array, are_pieces: pa.Array) -> pa.Array:
-        split = (_split(text.as_py() or "", piece) for text, piece in zip(texts, are_pieces.to_pylist()))
-        rows = [(layout, [_describe(*item, with_text, with_fields) for item in items]) for layout, items in split]
-        return pa.array(rows, document)
-
-    # Marked non-deterministic only so that the optimizer never copies the call into a filter.
-    parser = F.arrow_udf(parse, _DOCUMENT).asNondeterministic()
-    return parser(file_text(content), F.lit(False) if is_piece is None else is_piece)
-
-
-def json_records(files: DataFrame, with_text: bool = False, with_fields: bool = False) -> DataFrame:
-    """One row per record, in file order: the file's columns, ``record_no``, ``corrupt``, ``text`` and ``fields``."""
-    carried = [name for name in files.columns if name not in ("content", RECORDS_BEFORE)]
-    before = records_before(files)
-    document = parse_documents(F.col("content"), with_text, with_fields, before.isNotNull())
-    parsed = files.select(*carried, before.alias(RECORDS_BEFORE), document.alias("document"))
-    records = parsed.select(*carried, RECORDS_BEFORE, F.posexplode("document.records").alias("position", "record"))
-    record_no = F.col("position") + F.coalesce(RECORDS_BEFORE, F.lit(0))
-    return records.select(*carried, record_no.alias("record_no"), "record.*")
+    record_no = F.col("position") + F.col(RECORDS_BEFORE)
+    records = judged.select(*carried, record_no.alias("record_no"), "corrupt", text.alias("text"))
+    escaped = ~corrupt & (F.col("text").contains("\\ud") | F.col("text").contains("\\uD"))
+    storable = F.regexp_replace("text", _NEXT_LONE_SURROGATE, "$1\ufffd")
+    return records.withColumn("text", F.when(escaped, storable).otherwise(F.col("text")))

@@ -2,27 +2,34 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Collection, Iterable, Mapping, Sequence
-from urllib.parse import unquote
+import csv
+import io
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, DateType, NumericType, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from cardlake.functions.numbers import plain_decimal
 from cardlake.lake import Day, dated, iso_day
 from cardlake.operators.shape import SchemaError, named
 from cardlake.session import empty_frame
-from cardlake.storage import partition_values
+from cardlake.sources import pieces
+from cardlake.sources.csv_files import CSV, split_files
+from cardlake.sources.evolving import DatedTable
+from cardlake.sources.files import RECORDS_BEFORE
+from cardlake.sources.json_files import JSON, MARK, json_records
+from cardlake.sources.syntaxes import LINES
+from cardlake.storage import partition_values, read_head
 
 BYTE_ORDER_MARK = "\ufeff"
 
 # Everything up to the next number that is not inside a JSON string, then that number.
 _NEXT_BARE_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
-# Put before a number when it is quoted. It is a Unicode noncharacter, which is reserved for such internal use.
-_WAS_NUMBER = "\uffff"
 _EXPONENT_FORM = r"\A-?[0-9]+(\.[0-9]+)?[eE][+-]?[0-9]+\z"
+# Compressed formats that only Hadoop's own readers unpack.
+_HADOOP_CODECS = ("deflate", "lz4", "snappy")
+_LONGEST_HEADER_BYTES = 2**20
 
 
 def source_position() -> Column:
@@ -36,20 +43,75 @@ def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def _listed(spark: SparkSession, path: str) -> DataFrame:
+    """The files that a Spark reader finds at ``path``, with the values of their ``folders``, ready to be divided."""
+    files = spark.read.format("binaryFile").load(path)
+    refusal = F.raise_error(F.concat("path", F.lit(" is compressed in a way that can only be read line by line.")))
+    source = F.when(F.substring_index("path", ".", -1).isin(*_HADOOP_CODECS), refusal).otherwise(F.col("path"))
+    folders = F.struct(F.lit(0).alias("_"), *map(named, files.columns[4:]))
+    listed = files.select("path", source, "length", folders)
+    return pieces.seekable(listed.toDF("path", "source", "size_bytes", "folders"))
+
+
+def _parsed(reader: DataFrameReader, file_format: str, texts: DataFrame) -> DataFrame:
+    """Run one of Spark's parsers, with its schema inference, on a column of records. They stay in the JVM."""
+    spark = texts.sparkSession
+    strings = getattr(texts._jdf, "as")(getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING())
+    return DataFrame(getattr(reader._jreader, file_format)(strings), spark)
+
+
+def _first_header(files: DataFrame) -> list[str]:
+    (first,) = files.agg(F.min_by("source", "path")).first()
+    head = read_head(files.sparkSession, first, _LONGEST_HEADER_BYTES) if first else b""
+    return next(filter(None, csv.reader(io.StringIO(head.decode("utf-8-sig", "replace"), newline=""))), [""])
+
+
+def _csv_columns(header: Sequence[str], records: DataFrame, infer: bool) -> StructType:
+    """Empty and repeated names are told apart by their position, as Spark's own reader does it."""
+    lowered, numbered = [name.lower() for name in header], enumerate(header)
+    reader = records.sparkSession.read.options(escape='"', inferSchema=True)
+    names = [name if name and lowered.count(name.lower()) == 1 else f"{name or '_c'}{at}" for at, name in numbered]
+    types = [field.dataType for field in _parsed(reader, "csv", records).schema] if infer else []
+    return StructType(list(map(StructField, names, types + [StringType()] * len(names))))
+
+
+def _scan_quoted_csv(spark: SparkSession, path: str, schema: StructType | None, infer: bool) -> DataFrame:
+    files, records = _listed(spark, path), F.col("records")
+    if schema is None:
+        header = _first_header(files)
+        found, wanted = (F.transform(names, lambda name: F.lower(name)) for names in ("header", F.lit(header)))
+        refusal = F.raise_error(F.concat("path", F.lit(" has another header.")))
+        records = F.when((F.size("header") == 0) | (found == wanted), records).otherwise(refusal)
+    split = split_files(pieces.read_files(files, CSV, ["path"]))
+    rows = split.select("path", "folders", RECORDS_BEFORE, F.posexplode_outer(records).alias("number", "record"))
+    record_no = (F.col("number") + F.coalesce(RECORDS_BEFORE, F.lit(0))).alias("record_no")
+    place = F.col("folders").withField("source_position", F.struct("path", record_no)).dropFields("_")
+    rows = rows.where(F.isnotnull("record")).select("record", place.alias("_place"))
+    schema = schema or _csv_columns(header, rows.select("record"), infer)
+    return rows.select(F.inline(F.array(F.from_csv("record", schema.toDDL(), {"escape": '"'}))), "_place.*")
+
+
 def scan_csv(
     spark: SparkSession,
     path: str,
     schema: str | StructType | None = None,
     infer: bool = False,
     multi_line: bool = False,
+    position: bool = False,
 ) -> DataFrame:
     """Headered CSV. Every column is text unless asked otherwise, because inference strips leading zeros.
 
     All files must have the same columns in the same order, or the read fails; :mod:`cardlake.sources.csv_files`
-    reads files that differ. ``multi_line`` allows line breaks inside quotes, at the price of one task per file.
+    reads files that differ. ``multi_line`` allows line breaks inside quotes. A large file is divided among tasks even
+    then, at the price of one more pass to find its records. ``position`` adds a ``source_position`` that sorts in
+    file order.
     """
-    options = {"header": True, "escape": '"', "multiLine": multi_line, "enforceSchema": schema is not None}
-    return spark.read.options(**options).csv(path, schema=schema, inferSchema=infer and schema is None)
+    if multi_line:
+        rows = _scan_quoted_csv(spark, path, StructType.fromDDL(schema) if isinstance(schema, str) else schema, infer)
+        return rows if position else rows.drop("source_position")
+    options = {"header": True, "escape": '"', "enforceSchema": schema is not None}
+    rows = spark.read.options(**options).csv(path, schema=schema, inferSchema=infer and schema is None)
+    return rows.withColumn("source_position", source_position()) if position else rows
 
 
 def scan_json_lines(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:
@@ -75,13 +137,13 @@ def scan_json_fields(
     carried = text.columns[1:]
     lines = text.where(line.rlike(r"\S")).select(*carried, line.alias("line"))
     # Numbers are quoted first, or the parser would hand them back in its own floating-point notation.
-    record = F.from_json(F.regexp_replace("line", _NEXT_BARE_NUMBER, f'$1"{_WAS_NUMBER}$2"'), "map<string,string>")
+    record = F.from_json(F.regexp_replace("line", _NEXT_BARE_NUMBER, f'$1"{MARK}$2"'), "map<string,string>")
 
     def as_written(name: str) -> Column:
-        value = F.replace(named(name), F.lit(_WAS_NUMBER))
+        value = F.replace(named(name), F.lit(MARK))
         number = F.when(value.rlike(_EXPONENT_FORM), plain_decimal(value)).otherwise(value)
         number = F.substring_index(number, ".", 1) if name in whole_numbers else number
-        return F.when(named(name).startswith(_WAS_NUMBER), number).otherwise(value)
+        return F.when(named(name).startswith(MARK), number).otherwise(value)
 
     parsed = lines.withColumn("record", record).select(
         *carried,
@@ -100,61 +162,15 @@ def scan_json_fields(
     return found.select(*carried, *[as_written(name).alias(name) for name in keys])
 
 
-def _is_one_json_value(text: Column) -> Column:
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
-
-
-def _exact_paths(files: Iterable[str]) -> list[str]:
-    """File URIs as a scan reports them, spelled so that a reader takes each for itself and not for a pattern."""
-    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)) for file in sorted(files)]
-
-
-def _json_layouts(spark: SparkSession, path: str) -> tuple[set[str], set[str]]:
-    """The files that are one document each, and those of one object per line.
+def scan_json_auto(spark: SparkSession, path: str) -> DataFrame:
+    """JSON with one inferred schema. Each file may hold an array, one object, or one object per line.
 
-    A file is a document if it starts with ``[`` or is one object. Inside a document, a line that is a whole object is
-    followed by one that is not; so a file with mostly such lines is settled without being read whole.
+    The layout is told from a file's beginning, and an array of any size is divided among tasks like lines are.
     """
-    file, text = F.col("_metadata.file_path"), F.ltrim(F.col("value"), F.lit(BYTE_ORDER_MARK + " \t"))
-    lines = spark.read.text(path).select(file.alias("file"), text.alias("text"), source_position().alias("position"))
-    is_object = F.col("text").startswith("{") & _is_one_json_value(F.col("text"))
-    files = lines.where(F.col("text") != "").groupBy("file").agg(
-        F.min_by(F.col("text").startswith("["), "position").alias("is_array"),
-        (2 * F.count_if(is_object) > F.count("*")).alias("mostly_objects"),
-    )
-    found = files.collect()
-    documents = {row.file for row in found if row.is_array}
-    if doubtful := [row.file for row in found if not row.is_array and not row.mostly_objects]:
-        whole = spark.read.text(_exact_paths(doubtful), wholetext=True)
-        documents |= {uri for (uri,) in whole.where(_is_one_json_value(text)).select(file).collect()}
-    return documents, {row.file for row in found} - documents
-
-
-def _union_loosely(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Match columns by name. One whose types differ becomes text unless both are numeric, as in schema inference."""
-
-    def agreeing(df: DataFrame, other: DataFrame) -> DataFrame:
-        others = {field.name: field.dataType for field in other.schema}
-        for field in df.schema:
-            types = (field.dataType, others.get(field.name, field.dataType))
-            if types[0] != types[1] and not all(isinstance(kind, NumericType) for kind in types):
-                value = named(field.name)
-                df = df.withColumn(
-                    field.name, value.cast("string") if isinstance(types[0], AtomicType) else F.to_json(value)
-                )
-        return df
-
-    return agreeing(left, right).unionByName(agreeing(right, left), allowMissingColumns=True)
-
-
-def scan_json_auto(spark: SparkSession, path: str) -> DataFrame:
-    """JSON with an inferred schema. Each file may hold an array, one object, or one object per line."""
-    documents, lines = _json_layouts(spark, path)
-    if not documents or not lines:
-        return spark.read.json(path, multiLine=bool(documents))
-    return _union_loosely(
-        spark.read.json(_exact_paths(documents), multiLine=True), spark.read.json(_exact_paths(lines))
-    )
+    files = _listed(spark, path).drop("folders")
+    if pieces.layouts(files, JSON).where(F.col("layout") != LINES).isEmpty():
+        return spark.read.json(path)
+    return _parsed(spark.read, "json", json_records(pieces.read_files(files, JSON, ["path"])).select("text"))
 
 
 def landed_dates(spark: SparkSession, folder: str) -> list[str]:
@@ -163,8 +179,15 @@ def landed_dates(spark: SparkSession, folder: str) -> list[str]:
 
 
 def scan_parquet(spark: SparkSession, folder: str, ingest_date: Day | None = None) -> DataFrame:
-    """One dated Parquet extract, or all of them. With a date, no other folder is even listed."""
-    return spark.read.option("basePath", folder).parquet(dated(folder, "ingest_date", ingest_date))
+    """One dated Parquet extract, or all as one table with every column that any of them has.
+
+    With a date, no other folder is even listed.
+    """
+    if ingest_date is None:
+        if not (table := DatedTable(spark, folder)).dates:
+            raise FileNotFoundError(f"No extract was landed in {folder}.")
+        return table.read()
+    return spark.read.option("basePath", folder).parquet(dated(folder, "ingest_date", ingest_date), mergeSchema=True)
 
 
 def newest_date(spark: SparkSession, folder: str, day: Day) -> str | None:

@@ -5,13 +5,18 @@ from __future__ import annotations
 import io
 import shutil
 import uuid
+from contextlib import suppress
 from dataclasses import dataclass, field
 from typing import BinaryIO
 
 import pyarrow.fs
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 COPY_BYTES = 2**20
+# The schemes that tasks open with PyArrow. Any that the setting leaves out go through Spark's own file systems.
+STREAMED_SCHEMES, STREAMED_SCHEMES_SETTING = ("file", "s3", "s3a", "gs", "hdfs"), "spark.cardlake.streamedSchemes"
+_OBJECT_STORES = ("s3", "gcs", "abfs")
 # Arrow's name for each setting of Hadoop's S3A connector, after "fs.s3a." or "fs.s3a.bucket.<bucket>.".
 _S3_SETTINGS = {
     "endpoint_override": "endpoint",
@@ -24,14 +29,22 @@ _S3_SETTINGS = {
 
 @dataclass(frozen=True)
 class Stores:
-    """Opens the file system of any qualified Hadoop URI. It is made from the session and travels with the tasks."""
+    """Opens the qualified URIs that it :meth:`reaches`. It is made from the session and travels with the tasks."""
 
     s3a_settings: dict[str, str] = field(repr=False)
+    schemes: tuple[str, ...] = STREAMED_SCHEMES
     _opened: dict[str, pyarrow.fs.FileSystem] = field(default_factory=dict, repr=False)
 
     @classmethod
     def of(cls, spark: SparkSession) -> Stores:
-        return cls(dict(spark._jsparkSession.sessionState().newHadoopConf().getPropsWithPrefix("fs.s3a.")))
+        settings = dict(spark._jsparkSession.sessionState().newHadoopConf().getPropsWithPrefix("fs.s3a."))
+        return cls(settings, tuple(spark.conf.get(STREAMED_SCHEMES_SETTING, ",".join(STREAMED_SCHEMES)).split(",")))
+
+    def reaches(self, uri: str) -> bool:
+        return uri.partition(":")[0] in self.schemes
+
+    def reached(self, uri: Column) -> Column:
+        return F.substring_index(uri, ":", 1).isin(*self.schemes)
 
     def s3_options(self, bucket: str) -> dict:
         """Settings that are left out fall to Arrow's defaults, such as credentials from the environment."""
@@ -65,7 +78,7 @@ class Stores:
         """Copy a stream to a file that appears whole or not at all, however often a task is tried. Returns its size."""
         file_system, path = self.locate(uri)
         folder, _, name = path.rpartition("/")
-        publishes_on_close = file_system.type_name in ("s3", "gcs", "abfs")
+        publishes_on_close = file_system.type_name in _OBJECT_STORES
         draft = path if publishes_on_close else f"{folder}/.{name}.{uuid.uuid4().hex}"
         if not publishes_on_close:
             file_system.create_dir(folder)
@@ -76,11 +89,23 @@ class Stores:
             file_system.move(draft, path)
         return size
 
+    def move(self, draft: str, uri: str) -> None:
+        """Give a draft its final place: by renaming it where possible, else by copying. It may be tried again."""
+        (source, draft_path), (target, path) = self.locate(draft), self.locate(uri)
+        if not source.get_file_info(draft_path).is_file and target.get_file_info(path).is_file:
+            return
+        if source.equals(target) and target.type_name not in _OBJECT_STORES:
+            target.create_dir(path.rpartition("/")[0])
+            with suppress(OSError):
+                return target.move(draft_path, path)
+        with self.open(draft) as stream:
+            self.put(uri, stream)
+
     def list(self, uri: str) -> list[tuple[str, int]]:
-        """The URI and size of every file at or below ``uri`` that is not hidden, empty ones too, in order."""
+        """The URI and size of every file at or below ``uri``, in order."""
         file_system, path = self.locate(uri)
         if (single := file_system.get_file_info(path)).is_file:
             return [(uri, single.size)]
         found = file_system.get_file_info(pyarrow.fs.FileSelector(path, recursive=True))
         files = sorted((info.path.removeprefix(path), info.size) for info in found if info.is_file)
-        return [(uri + below, size) for below, size in files if "/." not in below and "/_" not in below]
+        return [(uri + below, size) for below, size in files]

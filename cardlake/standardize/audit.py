@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 from cardlake.ingest import landing, user_ids
 from cardlake.lake import Day, Lake
 from cardlake.operators.shape import named
-from cardlake.plans import CARDS, TRANSACTIONS, USERS
+from cardlake.plans import CARDS, TRANSACTIONS, USERS, Entity
 from cardlake.plans.entity import Field
 from cardlake.session import empty_frame, local_frame
-from cardlake.sinks.dated import read_partitioned
 from cardlake.sources.csv_files import csv_records
+from cardlake.sources.evolving import DatedTable
 from cardlake.sources.files import bare_files
-from cardlake.sources.scans import landed_dates, scan_parquet
 from cardlake.standardize import outputs
 
 _REPORT = (
@@ -35,20 +34,24 @@ def _fingerprints(rows: DataFrame, accepted: bool, stored: bool) -> DataFrame:
     ).toDF("etl_date", "accepted", "stored", "row")
 
 
-def audit_transactions(spark: SparkSession, lake: Lake, repair: bool = True) -> DataFrame:
+def audit_transactions(
+    spark: SparkSession, lake: Lake, repair: bool = True, entity: Entity = TRANSACTIONS
+) -> DataFrame:
     """Compare every landed date's outputs with what its raw rows give, and rebuild the dates that differ.
 
     One row per date: the expected rows that are missing, the stored ones that are extra, whether the summary matched
-    the stored rows, and the rows that are stored afterwards. The files of sound dates are not touched.
+    the stored rows, and the rows that are stored afterwards. Each date is read with its own schema, and the
+    files of sound dates are not touched. ``entity`` has the rules that the lake was built with.
     """
-    name, folder = TRANSACTIONS.name, lake.raw(TRANSACTIONS.name)
-    if not (dates := landed_dates(spark, folder)):
+    name, extracts, sides = entity.name, DatedTable(spark, lake.raw(entity.name)), []
+    if not (dates := list(extracts.schemas)):
         return empty_frame(spark, _REPORT)
-    raw = scan_parquet(spark, folder).withColumn("etl_date", F.col("ingest_date").cast("string"))
-    records, sides = TRANSACTIONS.prepare(raw), []
-    for accepted, expected in ((True, TRANSACTIONS.good(records, ["etl_date"])), (False, TRANSACTIONS.bad(records))):
-        stored = read_partitioned(spark, lake.accepted(name) if accepted else lake.quarantine(name), expected.schema)
-        sides += [_fingerprints(expected, accepted, False), _fingerprints(stored, accepted, True)]
+    zones = [DatedTable(spark, zone(name), "etl_date", dates) for zone in (lake.quarantine, lake.accepted)]
+    for days, raw in extracts.generations():
+        records = entity.prepare(raw.withColumn("etl_date", F.col("ingest_date").cast("string")))
+        for accepted, expected in ((True, entity.good(records, ["etl_date"])), (False, entity.bad(records))):
+            stored = zones[accepted].read(expected.schema, days)
+            sides += [_fingerprints(expected, accepted, False), _fingerprints(stored, accepted, True)]
 
     per_row = reduce(DataFrame.union, sides).groupBy("etl_date", "accepted", "row").agg(
         F.count_if("stored").alias("stored"), F.count_if(~F.col("stored")).alias("expected")
@@ -64,7 +67,8 @@ def audit_transactions(spark: SparkSession, lake: Lake, repair: bool = True) ->
         missing, extra, good, bad = found.get(day, (0, 0, 0, 0))
         summary_ok = outputs.read_summary(spark, lake, name, day) == outputs.Summary(day, good + bad, good, bad)
         report[day] = [day, missing, extra, summary_ok, repair and bool(missing or extra or not summary_ok), good, bad]
-    for summary in outputs.write_dates(raw, TRANSACTIONS, lake, [day for day in dates if report[day][4]]):
+    damaged = extracts.generations([day for day in dates if report[day][4]])
+    for summary in outputs.write_generations(spark, damaged, entity, lake, outputs.kept_columns(zones[True], entity)):
         report[summary.etl_date][5:] = summary.good, summary.bad
     return local_frame(spark, list(report.values()), _REPORT)
 
@@ -76,6 +80,13 @@ def _outcomes(records: DataFrame, accepted: DataFrame, quarantined: DataFrame, k
     return records.join(stored, list(keys), "left")
 
 
+def account_for_users(spark: SparkSession, lake: Lake, day: Day, extra_keys: Sequence[str] = ()) -> DataFrame:
+    """Every record of a day's keyed feed, with the ``outcome`` that is stored for it: accepted, quarantined or lost."""
+    feed = user_ids.read_keyed_feed(spark, lake, day, extra_keys).withColumn("user_id", F.col("user_id").cast("long"))
+    accepted, quarantined = (spark.read.parquet(zone(USERS.name, day)) for zone in (lake.accepted, lake.quarantine))
+    return _outcomes(feed, accepted, quarantined, ["user_id"]).fillna("lost", "outcome")
+
+
 def account_for_records(spark: SparkSession, lake: Lake, day: Day, label: str) -> DataFrame:
     """What became of every record in the cards and users files of a day: accepted, quarantined, duplicate or lost.
 
@@ -90,10 +101,8 @@ def account_for_records(spark: SparkSession, lake: Lake, day: Day, label: str) -
     stored = _outcomes(winners.select(*place), accepted, quarantined, place).fillna("lost", "outcome")
     cards = cards.select(*shown).join(stored, place, "left").fillna("duplicate", "outcome")
 
-    feed = user_ids.read_keyed_feed(spark, lake, day, [label])
-    users = feed.select(named(label).try_cast("long").alias("label"), *place, F.col("user_id").cast("long"))
-    accepted, quarantined = (spark.read.parquet(zone(USERS.name, day)) for zone in (lake.accepted, lake.quarantine))
-    users = _outcomes(users, accepted, quarantined, ["user_id"]).fillna("lost", "outcome")
+    users = account_for_users(spark, lake, day, [label])
+    users = users.select(named(label).try_cast("long").alias("label"), *place, "user_id", "outcome")
     both = cards.withColumn("entity", F.lit(CARDS.name)).unionByName(
         users.withColumn("entity", F.lit(USERS.name)), True
     )

@@ -7,17 +7,21 @@ folders that are being replaced.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from contextlib import AbstractContextManager, nullcontext
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.lake import Day, Lake, iso_day
+from cardlake.operators.rules import route_once
+from cardlake.operators.shape import names_by_lower_case
 from cardlake.plans import Entity
 from cardlake.session import cached, concurrently, local_frame
 from cardlake.sinks.dated import replace_dates, replace_folder
-from cardlake.storage import exists, read_document, write_document
+from cardlake.sources.evolving import DatedTable, Generation
+from cardlake.storage import exists, read_document, releasing_work_tables, write_document
 
 log = logging.getLogger(__name__)
 
@@ -77,16 +81,33 @@ def is_finished(spark: SparkSession, lake: Lake, entity: str, etl_date: Day) ->
     return read_summary(spark, lake, entity, etl_date) is not None and all(exists(spark, folder) for folder in folders)
 
 
-def _shared(records: DataFrame, entity: Entity) -> AbstractContextManager[DataFrame]:
-    """Keep deduplicated records for both writes, which saves a shuffle. Without one, a second scan is cheaper."""
-    return cached(records) if entity.key else nullcontext(records)
+@contextmanager
+def split_records(
+    raw: DataFrame, entity: Entity, keep: Sequence[str] = (), per: Sequence[str] = (), one_pass: bool = True
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The accepted and the rejected records, arranged so that writing both inside the block repeats little work.
 
-
-def write_date(raw: DataFrame, entity: Entity, lake: Lake, etl_date: Day, keep: Sequence[str] = ()) -> Summary:
+    The source is read and cleaned once. Deduplicated records are kept after their shuffle, and others are routed by a
+    single write. Without ``one_pass`` those are cleaned once for each side, which is slower but needs no work table.
+    """
+    records, keep = entity.prepare(raw, per), [*per, *keep]
+    if entity.key:
+        with cached(records):
+            yield entity.good(records, keep), entity.bad(records)
+    elif one_pass:
+        with releasing_work_tables():
+            good, bad = route_once(records, entity.rules, [*keep, *entity.columns])
+            yield entity.project(good, keep), bad
+    else:
+        yield entity.good(records, keep), entity.bad(records)
+
+
+def write_date(
+    raw: DataFrame, entity: Entity, lake: Lake, etl_date: Day, keep: Sequence[str] = (), one_pass: bool = True
+) -> Summary:
     """Standardize ``raw`` as one batch and replace the date's three outputs. ``keep`` adds columns to the accepted."""
     spark = raw.sparkSession
-    with _shared(entity.prepare(raw), entity) as records:
-        good, bad = entity.good(records, keep), entity.bad(records)
+    with split_records(raw, entity, keep, one_pass=one_pass) as (good, bad):
         withdraw_summary(spark, lake, entity.name, etl_date)
         counts = concurrently(
             spark,
@@ -96,7 +117,9 @@ def write_date(raw: DataFrame, entity: Entity, lake: Lake, etl_date: Day, keep:
     return write_summary(spark, lake, entity.name, etl_date, *counts)
 
 
-def write_dates(raw: DataFrame, entity: Entity, lake: Lake, dates: Sequence[str]) -> list[Summary]:
+def write_dates(
+    raw: DataFrame, entity: Entity, lake: Lake, dates: Sequence[str], keep: Sequence[str] = ()
+) -> list[Summary]:
     """Standardize each of the dates as a batch of its own, and replace their outputs, in a few large jobs.
 
     A row belongs to the batch in its ``etl_date`` column. A date without rows gets empty outputs.
@@ -104,8 +127,7 @@ def write_dates(raw: DataFrame, entity: Entity, lake: Lake, dates: Sequence[str]
     spark, summaries = raw.sparkSession, []
     for start in range(0, len(dates), DATES_PER_JOB):
         some = list(dates[start : start + DATES_PER_JOB])
-        with _shared(entity.prepare(raw.where(raw["etl_date"].isin(*some)), per=["etl_date"]), entity) as records:
-            good, bad = entity.good(records, ["etl_date"]), entity.bad(records)
+        with split_records(raw.where(raw["etl_date"].isin(*some)), entity, keep, ["etl_date"]) as (good, bad):
             for day in some:
                 withdraw_summary(spark, lake, entity.name, day)
             good_rows, bad_rows = concurrently(
@@ -115,3 +137,26 @@ def write_dates(raw: DataFrame, entity: Entity, lake: Lake, dates: Sequence[str]
             )
         summaries += [write_summary(spark, lake, entity.name, day, good_rows[day], bad_rows[day]) for day in some]
     return summaries
+
+
+def kept_columns(accepted: DatedTable, entity: Entity) -> list[str]:
+    """The raw columns that an accepted zone holds beside the standardized ones, and that a rebuilt date must keep."""
+    names = {name.lower(): name for schema in accepted.schemas.values() for name in schema.names}
+    return [name for key, name in names.items() if key not in entity.columns]
+
+
+def write_generations(
+    spark: SparkSession, generations: Sequence[Generation], entity: Entity, lake: Lake, keep: Sequence[str] = ()
+) -> list[Summary]:
+    """Standardize landed extracts, each under its own date and exactly as if it had been read alone.
+
+    The generations run side by side. One that lacks a required column fails the call, but not the others. Of ``keep``,
+    a date gets the columns that it has.
+    """
+
+    def write(dates: list[str], raw: DataFrame) -> list[Summary]:
+        present = [name for name in keep if name.lower() in names_by_lower_case(raw.columns)]
+        return write_dates(raw.withColumn("etl_date", raw["ingest_date"]), entity, lake, dates, present)
+
+    written = concurrently(spark, *(partial(write, *generation) for generation in generations))
+    return sorted((summary for summaries in written for summary in summaries), key=lambda summary: summary.etl_date)

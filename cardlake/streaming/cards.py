@@ -15,8 +15,7 @@ from cardlake.plans import CARDS
 from cardlake.session import cached, concurrently, empty_frame, local_frame
 from cardlake.sinks.table import LayeredTable
 from cardlake.sources.csv_files import explode_records, match_headers, split_files
-from cardlake.sources.stores import Stores
-from cardlake.storage import qualified
+from cardlake.sources.files import list_files
 from cardlake.streaming.base import (
     CARD_UPDATES_SCHEMA,
     DELIVERED_FILES_SCHEMA,
@@ -73,7 +72,7 @@ class CardFilesStream(StreamJob):
 
         Each counts as refused. The count replaces the one before, so it may be taken at any time.
         """
-        empty = (uri for uri, size in Stores.of(self.spark).list(qualified(self.spark, folder)) if not size)
+        empty = (uri for uri, path, size in list_files(self.spark, folder) if not size and not re.search("/[._]", path))
         days = Counter(found[1] for uri in empty if (found := re.search(DROP_DATE, uri)))
         counts = [(date.fromisoformat(day), files, files, 0, 0, 0) for day, files in days.items()]
         write_increment(local_frame(self.spark, counts, _COUNTS_SCHEMA), self.lake.summary(self.name), -1)

@@ -19,6 +19,7 @@ from cardlake.plans.transactions import IDENTITY
 from cardlake.session import cached, concurrently, empty_frame, setting
 from cardlake.sinks.dated import replace_partitions
 from cardlake.sinks.table import GRACE_SECONDS, StoredTable
+from cardlake.standardize.outputs import split_records
 from cardlake.storage import partition_values
 from cardlake.streaming.base import RAW_TRANSACTIONS_SCHEMA, StreamJob, read_increments, write_increment
 
@@ -46,12 +47,12 @@ class StandardizeStream(TransactionsJob):
         return source
 
     def store(self, increment: DataFrame, number: int) -> None:
-        records = TRANSACTIONS.clean(increment)
-        good, bad = concurrently(
-            self.spark,
-            lambda: write_increment(TRANSACTIONS.good(records, LINEAGE), self.lake.accepted(self.name), number),
-            lambda: write_increment(TRANSACTIONS.bad(records), self.lake.quarantine(self.name), number),
-        )
+        with split_records(increment, TRANSACTIONS, LINEAGE) as (accepted, rejected):
+            good, bad = concurrently(
+                self.spark,
+                lambda: write_increment(accepted, self.lake.accepted(self.name), number),
+                lambda: write_increment(rejected, self.lake.quarantine(self.name), number),
+            )
         outcomes = good.select("ingest_date", F.lit(True).alias("accepted")).union(
             bad.select("ingest_date", F.lit(False))
         )

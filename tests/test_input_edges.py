@@ -69,7 +69,7 @@ def test_a_record_is_not_corrupt_for_its_own_keys_and_a_deep_one_keeps_its_text(
     feed = user_ids.read_keyed_feed(spark, lake, DAY).select("user_id", user_ids.CORRUPT)
     assert_same_rows(feed.collect(), [("0", False), ("1", True), ("2", False)])
     deep = '{"a":' * 3000 + "1" + "}" * 3000
-    assert json_records(delivered(spark, f"{deep}\n{{}}"), with_fields=True).first().text == deep
+    assert json_records(delivered(spark, f"{deep}\n{{}}")).first().text == deep
 
 
 def test_a_corrected_delivery_replaces_users_and_leaves_no_earlier_record(spark, lake):
@@ -96,7 +96,7 @@ def test_files_give_the_same_records_however_they_are_divided(spark, lake, monke
 
     for entity, whole, parse in (
         ("cards", card_files, lambda some: csv_records(some, cards.FIELDS)),
-        ("users", user_files, lambda some: json_records(some, with_text=True)),
+        ("users", user_files, json_records),
     ):
         pieces = files.bare_files(landing.read_landed(spark, lake, entity, divided=True))
         assert pieces.count() > 4
@@ -112,9 +112,8 @@ def test_a_member_is_staged_without_being_held_in_memory(tmp_path):
     stores = Stores({})
     tracemalloc.start()
     with stores.open(f"file:{tmp_path}/a.zip") as stream:
-        (report,) = archives._unpack(
-            stream, {"cards": "cards.csv"}, lambda _, member: stores.put(f"file:{tmp_path}/out", member)
-        )
+        (listed,) = archives.read_directory(stream, {"cards": "cards.csv"})
+        report = archives.inflate(stream, listed["entry"], lambda member: stores.put(f"file:{tmp_path}/out", member))
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert report["size_bytes"] == (tmp_path / "out").stat().st_size == 2**26 and peak < 2**23
@@ -126,7 +125,9 @@ def test_a_failing_store_is_not_blamed_on_the_archive():
             raise OSError("made-up outage")
 
     with pytest.raises(archives.StoreFailure):
-        archives._unpack(Failing(b"x" * 100), {"cards": "cards.csv"}, print)
+        archives.read_directory(Failing(b"x" * 100), {"cards": "cards.csv"})
+    with pytest.raises(archives.StoreFailure):
+        archives.inflate(Failing(b"x" * 100), 0, print)
 
 
 def test_object_stores_are_reached_with_the_sessions_settings(spark):
