@@ -19,8 +19,9 @@ from cardlake.storage import Journal, discard, list_names, partition_values
 # How long a reader may go on with a version of a table that has been replaced.
 GRACE_SECONDS = 6 * 3600
 FEWEST_LAYERS_MERGED = 4
-# The data folders that this process has written, and since when each has been of no use.
-_WRITTEN: dict[str, float | None] = {}
+# The folders that this process has written, and since when each, or a partition in it, has been of no use.
+_WRITTEN: set[str] = set()
+_UNUSED_SINCE: dict[str, float] = {}
 
 
 def _is_untidy(file_rows: Collection[int], target_rows: int) -> bool:
@@ -87,7 +88,7 @@ class StoredTable:
         write = uuid.uuid4().hex
         data = f"{self.folder}/data/{write}"
         named = rows.withColumn("part", partition.cast("string"))
-        _WRITTEN[data] = None
+        _WRITTEN.add(data)
         (arrange(named) if arrange else named.hint("rebalance", "part")).write.partitionBy("part").parquet(data)
         current = {} if only is None else self._state()["partitions"]
         partitions = {name: earlier for name, earlier in current.items() if name not in only}
@@ -138,16 +139,26 @@ class StoredTable:
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the table no longer uses. A retention job may remove them once no reader is that old."""
-        data, in_use = f"{self.folder}/data", set(self._state()["partitions"].values())
-        return [f"{data}/{write}" for write in list_names(self.spark, data) if write not in in_use]
+        in_use, superseded = defaultdict(set), []
+        for name, write in self._state()["partitions"].items():
+            in_use[write].add(name)
+        for write in list_names(self.spark, f"{self.folder}/data"):
+            folder = f"{self.folder}/data/{write}"
+            if write in in_use:
+                names = partition_values(self.spark, folder, "part")
+                superseded += [f"{folder}/part={name}" for name in names if name not in in_use[write]]
+            else:
+                superseded.append(folder)
+        return superseded
 
     def expire(self, grace_seconds: float = GRACE_SECONDS) -> None:
         """Remove the superseded and abandoned folders that this process wrote, once they have been so for a while."""
-        for folder in set(self.superseded_folders()) & _WRITTEN.keys():
-            _WRITTEN[folder] = _WRITTEN[folder] or time.time()
-            if time.time() - _WRITTEN[folder] >= grace_seconds:
+        for folder in self.superseded_folders():
+            is_own = folder in _WRITTEN or folder.rpartition("/")[0] in _WRITTEN
+            if is_own and _UNUSED_SINCE.setdefault(folder, time.time()) + grace_seconds <= time.time():
                 discard(self.spark, folder)
-                del _WRITTEN[folder]
+                del _UNUSED_SINCE[folder]
+                _WRITTEN.discard(folder)
 
 
 class LayeredTable:

@@ -23,6 +23,7 @@ BURSTS_SCHEMA = (
     "transaction_count long, net_amount decimal(28,2), fraud_count long"
 )
 _CARD_DAY = [*CARD_KEY, "day"]
+_WIDENING = 8
 
 
 def _session_totals() -> list[Column]:
@@ -58,7 +59,9 @@ class BurstsStream(TransactionsJob):
         super().__init__(spark, lake)
         self.gap_minutes, self.fewest_rows = gap_minutes, fewest_rows
         self.sessions = LayeredTable(spark, lake.state("sessions"), lambda rows: self._merged(rows, _CARD_DAY), "day")
-        self.overnight = LayeredTable(spark, lake.state("overnight_sessions"), lambda rows: _outermost(rows, _CARD_DAY))
+        self.overnight = LayeredTable(
+            spark, lake.state("overnight_sessions"), lambda rows: _outermost(rows, _CARD_DAY), "day"
+        )
         self.bursts = LayeredTable(spark, lake.published(self.name), lambda rows: _outermost(rows, CARD_KEY))
 
     def transform(self, source: DataFrame) -> DataFrame:
@@ -70,11 +73,12 @@ class BurstsStream(TransactionsJob):
             if self.sessions.mark != number:
                 self.sessions.add(minutes, mark=number)
             touched = minutes.select(*_CARD_DAY).distinct()
-            days = on_days(F.col("day"), (day for (day,) in minutes.select("day").distinct().collect()))
-            sessions = self.sessions.read(lambda rows: rows.where(days).join(touched, _CARD_DAY, "left_semi"))
+            days = [day for (day,) in minutes.select("day").distinct().collect()]
+            wanted = on_days(F.col("day"), days)
+            sessions = self.sessions.read(lambda rows: rows.where(wanted).join(touched, _CARD_DAY, "left_semi"))
             with cached(sessions.where(self._is_burst() | self._near_midnight())) as changed:
                 self.overnight.add(changed.where(self._near_midnight()))
-                self.bursts.add(self._bursts_around(changed))
+                self._add_bursts(changed, days)
 
     def result(self) -> DataFrame:
         return self.bursts.read(default_schema=BURSTS_SCHEMA)
@@ -101,11 +105,21 @@ class BurstsStream(TransactionsJob):
         span = {"last_at": F.col("first_at"), "first_minute": minute, "last_minute": minute}
         return minutes.withColumns(span | {"day": F.floor(minute / MINUTES_PER_DAY)})
 
-    def _bursts_around(self, changed: DataFrame) -> DataFrame:
-        """A card has at most two pieces per day near midnight, so stitching them needs no further division."""
-        card = list(CARD_KEY)
+    def _add_bursts(self, changed: DataFrame, days: Sequence[int], reach: int = 1) -> None:
+        """Only the pieces within ``reach`` of the touched days are read, unless a session turns out to be that long.
+
+        A card has at most two pieces per day near midnight, so stitching them needs no further division. A session
+        that the edge of those days cuts short lies within its whole version, and is never seen beside it.
+        """
+        card, near = list(CARD_KEY), {day + step for day in days for step in range(-reach, reach + 1)}
         since = changed.where(self._near_midnight()).groupBy(*card).agg(F.min("first_minute").alias("since"))
-        pieces = self.overnight.read(lambda rows: rows.join(since, card, "left_semi"))
-        overnight = self._merged(pieces, card).join(since, card).where(F.col("last_minute") >= F.col("since"))
-        sessions = overnight.drop("since").unionByName(changed.where(~self._near_midnight()).drop("day"))
-        return sessions.where(self._is_burst()).drop("first_minute", "last_minute")
+        wanted = on_days(F.col("day"), near)
+        pieces = self.overnight.read(lambda rows: rows.where(wanted).join(since, card, "left_semi"))
+        stitched = self._merged(pieces, card).join(since, card).where(F.col("last_minute") >= F.col("since"))
+        with cached(stitched.drop("since")) as overnight:
+            minutes = F.col("last_minute") - F.col("first_minute") + self.gap_minutes
+            if not overnight.where(minutes >= reach * MINUTES_PER_DAY).isEmpty():
+                self._add_bursts(changed, days, _WIDENING * reach)
+                return
+            sessions = overnight.unionByName(changed.where(~self._near_midnight()).drop("day"))
+            self.bursts.add(sessions.where(self._is_burst()).drop("first_minute", "last_minute"))

@@ -18,6 +18,7 @@ from cardlake.session import local_frame, setting
 from cardlake.sinks.table import LayeredTable, StoredTable
 from cardlake.sources.scans import scan_table
 from cardlake.storage import work_folder
+from cardlake.streaming import bursts
 from cardlake.streaming.bursts import BurstsStream
 from cardlake.streaming.cards import CardUpsertsStream
 from cardlake.streaming.transactions import DedupeStream
@@ -75,6 +76,30 @@ def test_compaction_keeps_the_rows_and_leaves_tidy_groups_alone(spark, tmp_path)
     assert sorted(row.id for row in table.read().collect()) == list(range(2510)) and table.mark == 6
 
 
+def test_superseded_partitions_expire_beside_one_that_is_still_in_use(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    table.replace(spark.range(2), F.col("id"))
+    table.replace(spark.range(1), F.col("id"), ["0"])
+    table.expire(grace_seconds=0)
+    assert len(list(tmp_path.rglob("*.parquet"))) == table.read().count() == 2 and not table.superseded_folders()
+
+
+def test_a_burst_increment_reads_only_neighbouring_days_unless_a_session_spans_them(spark, lake, monkeypatch):
+    def rows(minutes):
+        moment = F.timestamp_add("MINUTE", F.col("id"), F.lit("1970-01-01").cast("timestamp_ntz"))
+        alike = map(F.expr, ("1L AS user_id", "0L AS card_id", "1.00 AS amount", "false AS is_fraud"))
+        return minutes.select(*alike, moment.alias("transaction_datetime"))
+
+    stream, asked, on_days = BurstsStream(spark, lake), set(), bursts.on_days
+    monkeypatch.setattr(bursts, "on_days", lambda column, days: asked.update(days) or on_days(column, days))
+    stream.store(rows(spark.range(0, 4 * 1440, 10)), 0)
+    asked.clear()
+    stream.store(rows(spark.range(50 * 1440, 50 * 1440 + 1)), 1)
+    assert asked == {49, 50, 51}
+    stream.store(rows(spark.range(4 * 1440, 4 * 1440 + 1)), 2)
+    assert [row.transaction_count for row in stream.result().collect()] == [4 * 144 + 1]
+
+
 def test_hot_keys_are_found_without_parsing_the_transactions(spark, awkward_dir, no_broadcast, monkeypatch):
     probed, hot_keys = [], joins._hot_keys
     monkeypatch.setattr(joins, "_hot_keys", lambda rows, *rest: probed.append(rows) or hot_keys(rows, *rest))
