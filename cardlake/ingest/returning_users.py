@@ -1,8 +1,8 @@
 """Recognising the people of a new keyless delivery, so that each keeps the id that they already have.
 
 A known user and an arrival are candidates if they alone, on either side, have some combination of traits. That takes
-one aggregation and never pairs up a crowd. A candidate pair is accepted if enough traits agree and each is the other's
-best.
+one aggregation and never pairs up a crowd. A candidate pair is accepted if most of the traits that both have agree, and
+each is the other's best. An unknown trait neither makes candidates nor counts.
 """
 
 from __future__ import annotations
@@ -27,14 +27,15 @@ COMBINATIONS = (
     ("home", "income", "debt"),
     ("name", "birth", "home", "income", "debt", "score", "plans"),
 )
-FEWEST_AGREEING_TRAITS = 4
+FEWEST_AGREEING_TRAITS = 3
 
 
 def _traits(users: DataFrame, row: str) -> DataFrame:
-    """A hash of each trait. Two unknown values agree, which is why several traits must."""
+    """A hash of each trait, or null if it is unknown. The first value makes a trait known; the others refine it."""
 
     def hashed(*values: Column | str) -> Column:
-        return F.xxhash64(F.to_json(F.array(*(F.col(v).cast("string") if isinstance(v, str) else v for v in values))))
+        texts = [F.col(value).cast("string") if isinstance(value, str) else value for value in values]
+        return F.when(texts[0] != "", F.xxhash64(F.to_json(F.array(*texts))))
 
     traits = {
         "name": hashed(match_form(F.col("person_name"))),
@@ -49,12 +50,12 @@ def _traits(users: DataFrame, row: str) -> DataFrame:
 
 
 def _alone_with_their_keys(people: DataFrame, side: str) -> DataFrame:
-    keys = F.array(
-        *(F.xxhash64(F.lit(n), *(f"traits.{name}" for name in names)) for n, names in enumerate(COMBINATIONS))
-    )
-    counted = people.select(F.explode(keys).alias("key"), "row").groupBy("key").agg(
-        F.min("row"), F.count("*").alias("n")
-    )
+    def key(number: int, names: tuple[str, ...]) -> Column:
+        traits = F.array(*(f"traits.{name}" for name in names))
+        return F.when(F.forall(traits, F.isnotnull), F.xxhash64(F.lit(number), traits))
+
+    keys = F.explode(F.array_compact(F.array(*(key(*combination) for combination in enumerate(COMBINATIONS)))))
+    counted = people.select(keys.alias("key"), "row").groupBy("key").agg(F.min("row"), F.count("*").alias("n"))
     return counted.where(F.col("n") == 1).drop("n").toDF("key", side)
 
 
@@ -65,10 +66,9 @@ def match_users(known: DataFrame, arrivals: DataFrame) -> DataFrame:
     pairs = _alone_with_their_keys(known, "user_id").join(_alone_with_their_keys(arrivals, "src_row"), "key")
     pairs = pairs.drop("key").distinct().join(known.toDF("user_id", "was"), "user_id")
     pairs = pairs.join(arrivals.toDF("src_row", "is"), "src_row")
-    agreeing = sum(
-        (F.col("was")[name] == F.col("is")[name]).cast("int") for name in known.schema["traits"].dataType.names
-    )
-    best = pairs.withColumn("agreeing", agreeing).where(F.col("agreeing") >= FEWEST_AGREEING_TRAITS)
+    agreements = [F.col("was")[name] == F.col("is")[name] for name in known.schema["traits"].dataType.names]
+    agreeing, differing = (sum(same.eqNullSafe(wanted).cast("int") for same in agreements) for wanted in (True, False))
+    best = pairs.withColumn("agreeing", agreeing).where((agreeing >= FEWEST_AGREEING_TRAITS) & (agreeing > differing))
     for side in ("src_row", "user_id"):
         best = top_per_key(best, [side], [F.desc("agreeing"), "was", "is"], 1, "rank")
     return best.select("user_id", "src_row")
