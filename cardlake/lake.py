@@ -70,6 +70,10 @@ class Lake:
     def summary(self, entity: str, etl_date: Day | None = None) -> str:
         return dated(self._folder(f"standardized/_dq/{entity}"), "etl_date", etl_date)
 
+    def restated(self, entity: str, version: str) -> str:
+        """The rows that a version of the entity's rules changed, by ``etl_date``."""
+        return self._folder(f"standardized/restated/{entity}/{version}")
+
     def published(self, table: str) -> str:
         return self._folder(f"published/{table}")
 

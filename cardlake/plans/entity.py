@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property, lru_cache
 from typing import NamedTuple
 
@@ -25,6 +26,7 @@ from cardlake.operators.shape import (
 )
 
 RAW_PREFIX = "raw_"
+DEFAULT_VERSION = "default"
 # The source headers that a record's file or table did not have.
 MISSING_COLUMNS = "missing_columns"
 # Columns that give a record's place in its delivery. The earliest record wins a tie between duplicates.
@@ -108,6 +110,31 @@ class Entity:
     key: Sequence[str] = ()
     newest_by: Sequence[str] = ()
     costly: Sequence[str] = ()
+    version: str = DEFAULT_VERSION
+
+    def revised(
+        self,
+        version: str,
+        cleaners: Callable[[RawValues], Mapping[str, Column]] = lambda raw: {},
+        rules: Callable[[], Sequence[Rule]] = tuple,
+    ) -> Entity:
+        """Another ``version`` of this entity, which itself stays as it is.
+
+        ``cleaners`` gives new definitions of working columns, and the columns derived from those follow them. Each of
+        the ``rules`` replaces the one with its code, or else comes last.
+        """
+        if version == self.version or not re.fullmatch(r"[A-Za-z0-9][\w.-]*", version):
+            raise ValueError(f"{version!r} is not a new, plain name for a version of the rules.")
+
+        def derive(raw: RawValues) -> list[dict[str, Column]]:
+            changed = dict(cleaners(raw))
+            steps = [{name: changed.pop(name, value) for name, value in step.items()} for step in self.derive(raw)]
+            return [*steps, changed] if changed else steps
+
+        def make_rules() -> list[Rule]:
+            return list({rule.code: rule for rule in (*self.rules, *rules())}.values())
+
+        return replace(self, version=version, derive=derive, make_rules=make_rules)
 
     @cached_property
     def rules(self) -> Sequence[Rule]:

@@ -46,6 +46,8 @@ def audit_transactions(
     name, extracts, sides = entity.name, DatedTable(spark, lake.raw(entity.name)), []
     if not (dates := list(extracts.schemas)):
         return empty_frame(spark, _REPORT)
+    if others := {outputs.rules_version(spark, lake, name, day) for day in dates} - {entity.version}:
+        raise ValueError(f"Some dates were built with other rules, which a repair would undo: {sorted(others)}.")
     zones = [DatedTable(spark, zone(name), "etl_date", dates) for zone in (lake.quarantine, lake.accepted)]
     for days, raw in extracts.generations():
         records = entity.prepare(raw.withColumn("etl_date", F.col("ingest_date").cast("string")))

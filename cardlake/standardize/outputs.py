@@ -14,10 +14,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlake.lake import Day, Lake, iso_day
+from cardlake.lake import Day, Lake, dated, iso_day
 from cardlake.operators.rules import route_once
 from cardlake.operators.shape import names_by_lower_case
 from cardlake.plans import Entity
+from cardlake.plans.entity import DEFAULT_VERSION
 from cardlake.session import cached, concurrently, local_frame
 from cardlake.sinks.dated import replace_dates, replace_folder
 from cardlake.sources.evolving import DatedTable, Generation
@@ -81,6 +82,22 @@ def is_finished(spark: SparkSession, lake: Lake, entity: str, etl_date: Day) ->
     return read_summary(spark, lake, entity, etl_date) is not None and all(exists(spark, folder) for folder in folders)
 
 
+def _version_file(lake: Lake, entity: str, etl_date: Day) -> str:
+    return f"{dated(lake.state(f'rules/{entity}'), 'etl_date', etl_date)}/version.json"
+
+
+def rules_version(spark: SparkSession, lake: Lake, entity: str, etl_date: Day) -> str:
+    """The version of the rules that the date was last built with."""
+    return (read_document(spark, _version_file(lake, entity, etl_date)) or {}).get("version", DEFAULT_VERSION)
+
+
+def _finish(spark: SparkSession, lake: Lake, entity: Entity, etl_date: Day, good: int, bad: int) -> Summary:
+    summary = write_summary(spark, lake, entity.name, etl_date, good, bad)
+    if rules_version(spark, lake, entity.name, etl_date) != entity.version:
+        write_document(spark, _version_file(lake, entity.name, etl_date), {"version": entity.version})
+    return summary
+
+
 @contextmanager
 def split_records(
     raw: DataFrame, entity: Entity, keep: Sequence[str] = (), per: Sequence[str] = (), one_pass: bool = True
@@ -114,7 +131,7 @@ def write_date(
             lambda: write_snapshot(good, lake, entity.name, etl_date),
             lambda: write_quarantine(bad, lake, entity.name, etl_date),
         )
-    return write_summary(spark, lake, entity.name, etl_date, *counts)
+    return _finish(spark, lake, entity, etl_date, *counts)
 
 
 def write_dates(
@@ -135,7 +152,7 @@ def write_dates(
                 lambda: replace_dates(good, lake.accepted(entity.name), "etl_date", some),
                 lambda: replace_dates(bad, lake.quarantine(entity.name), "etl_date", some),
             )
-        summaries += [write_summary(spark, lake, entity.name, day, good_rows[day], bad_rows[day]) for day in some]
+        summaries += [_finish(spark, lake, entity, day, good_rows[day], bad_rows[day]) for day in some]
     return summaries
 
 
