@@ -100,7 +100,7 @@ def audit_command(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def erase_command(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Remove users from the raw, accepted and quarantine zones, and correct the summaries."""
+    """Remove users from every file and table of the lake, and correct the summaries."""
     report = erasure.erase_users(spark, args.lake, local_frame(spark, [(user,) for user in args.user_ids], "id long"))
     report.show(report.count())
 

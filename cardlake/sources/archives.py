@@ -26,7 +26,9 @@ from cardlake.storage import materialize
 
 STAGED, INCOMPLETE, UNREADABLE = "staged", "incomplete", "unreadable"
 
-_LISTED = "entity string, readable boolean, matches int, entry int, member_path string, size_bytes long, complete boolean"
+_LISTED = (
+    "entity string, readable boolean, complete boolean, matches int, entry int, member_path string, size_bytes long"
+)
 _INFLATED = "readable boolean, size_bytes long, sha256 string, draft string"
 
 

@@ -7,6 +7,7 @@ field may hold commas, doubled quotes and line breaks. Empty lines are skipped.
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -47,6 +48,24 @@ def split_files(files: DataFrame) -> DataFrame:
     return split.drop("content", "lines", PIECE_OF)
 
 
+def written_records(files: DataFrame) -> DataFrame:
+    """One row per record: the file's columns, ``record_no``, and its bytes as ``written``, with its line ends.
+
+    The header is record -1, and has the byte-order mark if there is one.
+    """
+    # As Latin-1, every byte is a character and comes back as itself.
+    text, mark = F.decode("content", "ISO-8859-1"), codecs.BOM_UTF8.decode("latin-1")
+    lines = F.regexp_extract_all(text, F.lit(rf"(?:\A{mark})?+(?:\r?\n)*+{_RECORD}(?:\r?\n)*+"), 0)
+    carried = files.drop("content", RECORDS_BEFORE, PIECE_OF).columns
+    before = F.coalesce(records_before(files), F.lit(0)).alias(RECORDS_BEFORE)
+    rows = files.select(*carried, before, F.posexplode_outer(lines).alias("position", "line"))
+    record_no = F.when(F.col("position") == 0, -1).otherwise(F.col(RECORDS_BEFORE) + F.col("position") - 1)
+    numbered = rows.select(*carried, record_no.alias("record_no"), F.encode("line", "ISO-8859-1").alias("written"))
+    # Every piece of a divided file repeats the header.
+    headers = numbered.where(F.col("record_no") < 0).groupBy(*carried, "record_no").agg(F.max("written"))
+    return numbered.where(F.col("record_no") >= 0).union(headers)
+
+
 def match_headers(split: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Compare each file's header with ``fields``, in any case. A file that lacks a required column is ``refused``."""
     expected = F.lit([field.header for field in fields])

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardlake.functions.numbers import whole_part
-from cardlake.lake import dated
 from cardlake.operators.shape import named
 from cardlake.session import concurrently, empty_frame, local_frame
 from cardlake.storage import partition_values
@@ -119,7 +118,7 @@ class DatedTable:
         self.dates = [day for day in partition_values(spark, folder, date_column) if only is None or day in only]
 
     def _folder_of(self, day: str) -> str:
-        return dated(self.folder, self.date_column, day)
+        return f"{self.folder}/{self.date_column}={day}"
 
     def _stored_schema(self, day: str) -> T.StructType | None:
         try:

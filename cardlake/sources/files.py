@@ -18,7 +18,7 @@ from itertools import groupby
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -232,6 +232,23 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
     return stream_files(files, lambda name, stream: (stores.put(f"{root}/{name}", stream),), "size_bytes long")
 
 
+def assemble_drafts(records: DataFrame) -> DataFrame:
+    """Stream what is ``written`` of each ``name``, by ``record_no``, into a draft; give its ``source`` and size."""
+    stores, folder = Stores.of(records.sparkSession), draft_folder(records.sparkSession, "rewritten")
+
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for (name, size), own in groupby(rows, key=lambda row: (row["name"], row["size_bytes"])):
+            stream = io.BufferedReader(BlockStream((row["written"] for row in own), size, name), COPY_BYTES)
+            stores.put(f"{folder}/{name}", stream)
+            yield pa.record_batch({"name": [name], "source": [f"{folder}/{name}"], "size_bytes": [size]})
+
+    size = F.sum(F.octet_length("written")).over(Window.partitionBy("name")).alias("size_bytes")
+    sized = records.select("name", "record_no", F.col("written").cast("binary"), size)
+    in_order = sized.sortWithinPartitions("name", "record_no")
+    return storage.materialize(in_order.mapInArrow(assemble, "name string, source string, size_bytes long"), "drafts")
+
+
 def publish_drafts(drafts: DataFrame, root: str) -> None:
     """Make each ``source``, a file that this run has put in a :func:`draft_folder`, the file ``<root>/<name>``."""
     stores, root = Stores.of(drafts.sparkSession), storage.qualified(drafts.sparkSession, root)

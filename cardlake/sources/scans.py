@@ -167,10 +167,14 @@ def scan_json_auto(spark: SparkSession, path: str) -> DataFrame:
 
     The layout is told from a file's beginning, and an array of any size is divided among tasks like lines are.
     """
-    files = _listed(spark, path).drop("folders")
+    files = _listed(spark, path)
     if pieces.layouts(files, JSON).where(F.col("layout") != LINES).isEmpty():
         return spark.read.json(path)
-    return _parsed(spark.read, "json", json_records(pieces.read_files(files, JSON, ["path"])).select("text"))
+    records = json_records(pieces.read_files(files, JSON, ["path"]))
+    schema = _parsed(spark.read, "json", records.select("text")).schema
+    folders = [name for name in records.schema["folders"].dataType.names[1:] if name not in schema.names]
+    values = F.inline(F.array(F.from_json("text", schema)))
+    return records.select(values, *(F.col("folders")[name].alias(name) for name in folders))
 
 
 def landed_dates(spark: SparkSession, folder: str) -> list[str]:

@@ -1,4 +1,4 @@
-"""Auditing a lake, erasing users from it, and keeping ids from one delivery to the next. All people are made up."""
+"""Auditing and restating a lake, erasing users from it, and keeping ids and keys over time. All people are made up."""
 
 from __future__ import annotations
 
@@ -6,16 +6,25 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from cardlake.ingest import landing
+from cardlake.curation.star_schema import CARD, DIMENSIONS, FACTS, StarSchema
+from cardlake.ingest import landing, user_ids
 from cardlake.ingest.returning_users import carry_over_ids
-from cardlake.plans import USERS
+from cardlake.inputs import raw_table
+from cardlake.operators.rules import Rule
+from cardlake.plans import TRANSACTIONS, USERS
 from cardlake.session import local_frame
 from cardlake.sinks.dated import land_extract
-from cardlake.standardize import jobs, outputs
+from cardlake.sources.files import PIECE_BYTES_SETTING
+from cardlake.sources.warehouse import CatalogWarehouse
+from cardlake.standardize import jobs, outputs, routes
 from cardlake.standardize.audit import audit_transactions
-from cardlake.standardize.erasure import erase_users
-from tests.test_sources_and_sinks import delivered
+from cardlake.standardize.erasure import Erasure, erase_users
+from cardlake.standardize.restatement import Restatement
+from cardlake.streaming.transactions import AcceptedTableStream, StandardizeStream
+from tests.comparison import assert_same_rows
+from tests.test_sources_and_sinks import delivered, zipped
 
 DAYS = ["2025-01-01", "2025-01-02"]
 
@@ -56,11 +65,104 @@ def test_erasing_touches_only_affected_dates_and_only_once(spark, filled):
     assert erase_users(spark, filled, request).collect() == report
     assert (files_of(filled, DAYS[0]), files_of(filled, DAYS[1])) == (erased, unaffected)
 
-    landing.land_raw(delivered(spark, "User\n7"), filled, "cards")
+    archive = delivered(spark, zipped(cards_csv="User\n7", users_json="{}")).withColumnRenamed("file_id", "archive_id")
+    landing.stage_archives(archive, filled)
     with pytest.raises(ValueError, match="further copies"):
         erase_users(spark, filled, request)
 
 
+def test_erasing_reaches_streams_their_counts_and_superseded_versions(spark, awkward_dir, lake, tmp_path):
+    raw_table(spark, awkward_dir, "transactions").repartition(2).write.parquet(f"{tmp_path}/inbox")
+    stream, table = StandardizeStream(spark, lake), AcceptedTableStream(spark, lake)
+    for job in (stream, table):
+        job.catch_up(f"{tmp_path}/inbox", 1)
+    table.compact()
+    user = stream.result().groupBy("user_id").count().orderBy(F.desc("count")).first().user_id
+    others = stream.result().where(F.col("user_id") != user).collect()
+    erase_users(spark, lake, local_frame(spark, [(user,)], "id long"))
+    for job in (stream, table):
+        assert_same_rows(job.result().collect(), others)
+    everything = spark.read.schema("user_id long").parquet(*map(str, Path(lake.root).rglob("*.parquet")))
+    assert table.table.superseded_folders() and everything.where(F.col("user_id") == user).isEmpty()
+    rejects = spark.read.parquet(lake.quarantine(stream.name)).count()
+    assert stream.counts().groupBy().sum().first() == (len(others) + rejects, len(others), rejects)
+
+
+@pytest.mark.parametrize("piece_bytes", ["20", "1000000"])
+def test_erasing_rewrites_landed_files_and_everybody_else_keeps_their_id(spark, lake, configured, piece_bytes):
+    header, erased = b"\xef\xbb\xbfNote,user,CARD INDEX,Card Number\r\n", b'"x\n1,", 1 ,0,1111\r\n'
+    staying = b'"a\n""b""",2,0,2222\r\n\xff,,0'
+    routes.card_file_route(delivered(spark, header + erased + staying, "User\n3\n", "User,CARD INDEX\n4,0"), lake)
+    people = ['[{"Person": "A", "n": 1.50}, {"Person": "Gone"}, 7]', 'Gone {\n{"Person": "E"}\noops', '{"Person": "G"}']
+    routes.user_file_route(delivered(spark, *people), lake, DAYS[1])
+    untouched = {path: time for path, time in files_of(lake, DAYS[0]).items() if path.stem == "2"}
+    request = local_frame(spark, [(1,), (3,)], "id long")
+    with configured({PIECE_BYTES_SETTING: piece_bytes}):
+        Erasure(spark, lake, request).prepare()
+    erase_users(spark, lake, request)
+
+    cards = [bytes(row.content) for row in landing.read_landed(spark, lake, "cards").collect()]
+    assert cards[:2] == [header + staying, b"User\n"] and untouched.items() < files_of(lake, DAYS[0]).items()
+    assert not any(b"Gone" in path.read_bytes() for path in Path(lake.root).rglob("*") if path.is_file())
+    assert outputs.read_summary(spark, lake, "users", DAYS[1]) == outputs.Summary(DAYS[1], 5, 3, 2)
+    feed = sorted(spark.read.text(lake.keyed_users(DAYS[1])).collect())
+    assert user_ids.key_landed_files(spark, lake, DAYS[:1], DAYS[1]) == 5 and '"n":1.50' in str(feed)
+    assert sorted(spark.read.text(lake.keyed_users(DAYS[1])).collect()) == feed
+
+
+def test_a_restatement_is_previewed_resumed_and_done_once(spark, filled):
+    def doubled_if_small(raw) -> dict:
+        amount = F.substr(raw.text("amount"), F.lit(2)).cast("decimal(18,2)")
+        return {"amount": F.when(amount == 1, 2 * amount).otherwise(amount).cast("decimal(18,2)")}
+
+    def limits() -> list[Rule]:
+        return [Rule("too_large", F.col("amount") > 2), Rule("invalid_amount", F.isnull("amount"))]
+
+    revised, files = TRANSACTIONS.revised("v2", doubled_if_small, limits), files_of(filled, DAYS[0])
+    restatement = Restatement(spark, filled, revised, ["amount"])
+    preview = sorted(restatement.preview().collect())
+    assert files_of(filled, DAYS[0]) == files and [row[2:] for row in preview] == [
+        (7, 0, 0, ["invalid_amount"], []), (7, 1, 2, [], []), (8, 4, 4, [], ["too_large"])
+    ]
+    restatement.run(through=DAYS[0])
+    files = files_of(filled, DAYS[0])
+    assert sorted(restatement.run().collect()) == sorted(restatement.run().collect()) == preview
+    assert files_of(filled, DAYS[0]) == files and restatement.preview().isEmpty() and len(TRANSACTIONS.rules) == 4
+    assert not any(row.repaired for row in audit_transactions(spark, filled, entity=revised).collect())
+    with pytest.raises(ValueError, match="v2"):
+        audit_transactions(spark, filled)
+
+
+def test_members_keep_their_keys_and_placeholders_are_filled_in(spark, tmp_path):
+    def facts(*rows: tuple):
+        return local_frame(spark, rows, "user_id long, card_id long, merchant_name string, amount int")
+
+    def keys() -> list[set]:
+        return [set(star.table(table).select(key, *names).collect()) for table, key, names in DIMENSIONS]
+
+    star = StarSchema(CatalogWarehouse(spark, f"{tmp_path}/the warehouse"), "stars")
+    users = local_frame(spark, [(1, 700), (2, 650), (5, None), (0, 600)], "user_id long, score int")
+    cards = local_frame(spark, [(1, 0), (5, 0)], "user_id long, card_id long")
+    star.load(1, facts((1, 0, "a", 10), (1, 0, "a", 10), (5, 0, "b", 20)), users.limit(2), cards.limit(1))
+    first_keys, first_files, later = keys(), set(star.table(FACTS).inputFiles()), facts((9, 1, "0", 30))
+    star.update(CARD, later, cards)
+    assert star.read().count() == 3
+    for _ in range(2):
+        counts = star.load(2, later, users.replace(700, None).where("user_id != 2"), cards)
+        assert list(counts.values()) == [4, 5, 3, 3] and first_files < set(star.table(FACTS).inputFiles())
+        assert all(old < new and len({row[0] for row in new}) == len(new) for old, new in zip(first_keys, keys()))
+    rows = star.read(["score"]).select("amount", "user_id", "score", "user_placeholder", "card_placeholder").collect()
+    assert sorted(rows) == [*[(10, 1, None, False, False)] * 2, (20, 5, None, False, False), (30, 9, None, True, True)]
+
+
+def test_strangers_of_whom_little_is_known_get_ids_of_their_own(spark, lake):
+    known, arrivals = (
+        USERS.accepted(local_frame(spark, [(0, 0, name)], "src_row long, user_id long, person string"), ["src_row"])
+        for name in ("Ann Alpha", "Bob Omega")
+    )
+    assert carry_over_ids(known, arrivals.drop("user_id"), 0, lake, DAYS[0]).first().user_id == 1
+
+
 def test_the_id_of_someone_who_left_is_never_given_out_again(spark, lake):
     def people(*rows: tuple):
         schema = "src_row long, user_id long, person string, address string, total_debt string, birth_year int"

@@ -145,12 +145,12 @@ def test_compressed_files_folder_values_types_and_differing_headers(spark, tmp_p
     for name, content in {
         "csv/day=1/a.csv.gz": gzip.compress(b'N,Note\n007,"a\nb"\n'),
         "csv/day=2/b [1].csv": b"n,NOTE\n8,\n",
-        "json/a.json.gz": gzip.compress(b'[{"n": 1},\n{"n": 2}]'),
-        "json/b{1}.json": b'{\n"n": 3.5}',
+        "json/day=1/a.json.gz": gzip.compress(b'[{"n": 1},\n{"n": 2}]'),
+        "json/day=2/b{1}.json": b'{\n"n": 3.5}',
     }.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(content)
-    assert [row.n for row in scans.scan_json_auto(spark, f"{tmp_path}/json").collect()] == [1.0, 2.0, 3.5]
+    assert scans.scan_json_auto(spark, f"{tmp_path}/json").collect() == [(1.0, 1), (2.0, 1), (3.5, 2)]
     for options, first in (({}, "007"), ({"infer": True}, 7), ({"schema": "a double, b string"}, 7.0)):
         rows = scans.scan_csv(spark, f"{tmp_path}/csv", multi_line=True, **options).collect()
         assert_same_rows(rows, [(first, "a\nb", 1), (type(first)(8), None, 2)])
