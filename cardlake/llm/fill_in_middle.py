@@ -44,9 +44,8 @@ class Infilling:
     def draw(self, doc_id: Column) -> Column:
         """Four numbers of 32 bits: two for the cuts, one for whether to transform, and one for the order."""
         digest = F.sha2(F.concat(F.lit(f"{self.seed}:"), doc_id.cast("string")), 256)
-        return bound(
-            digest, lambda hexits: F.array(*(F.conv(hexits.substr(at, 8), 16, 10).cast("long") for at in (1, 9, 17, 25)))
-        )
+        numbers = bound(digest, lambda hexits: F.array(*(F.conv(hexits.substr(n, 8), 16, 10) for n in (1, 9, 17, 25))))
+        return numbers.cast("array<long>")
 
     def example(self, text: Column, index: Column, draws: Column) -> Column:
         """A struct of ``form``, ``prefix_chars``, ``middle_chars`` and ``output``."""

@@ -1,155 +1,150 @@
-"""Removal of long repeated byte strings with run-length compressed Burrows-Wheeler indexes.
+"""Finding and removing long repeats with run-length compressed Burrows-Wheeler indexes.
 
 Segments that can hold a repeat are sent to the first document that shares their anchors, so equal strings meet in one
-task. Each task indexes its segments as runs of the Burrows-Wheeler transform with the suffix array sampled at the run
-ends (Gagie, Navarro and Prezza, 2020), and derives from those samples alone how far each position matches elsewhere.
+task. Each task indexes its segments and marks the positions whose matching statistics reach the window.
 
-Equal segments are indexed once. A group that is still too large for one index is divided; its parts are indexed
-separately, and find the strings that they have in common by exchanging a 128-bit fingerprint of each distinct one.
+Equal segments are indexed once. A group that is still too large for one index is divided. A window that has no match
+in its own part then learns by its fingerprint which segment of another part may hold it; those witnesses are indexed,
+and the window's segment is streamed against that index. So fingerprints only route, and never decide.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.llm import arrays, segments
 from cardlake.llm.frames import one_row_per_id, over_groups
+from cardlake.llm.run_length_bwt import RunLengthIndex
 from cardlake.llm.segments import merged_spans, without_ranges
 from cardlake.operators.joins import lookup
 from cardlake.storage import WorkTables
 
 WINDOW_BYTES = 400
+WINDOW_WORDS = 50
 INDEX_BYTES = 2**19
 _INDEXES_PER_TASK = 8
-_FINGERPRINT = np.dtype([("high", "<u8"), ("low", "<u8"), ("doc_id", "<i8"), ("start", "<i4")])
+_BUCKETS_PER_PART = 32
+# A window of a segment, which is named by its document and start, and whether its own part has no match for it.
+_FINGERPRINT = np.dtype([("high", "<u8"), ("low", "<u8"), ("doc_id", "<i8"), ("start", "<i4"), ("lone", "?")])
+_SEGMENT = ["doc_id", "start"]
 _SPAN = "doc_id long, start long, end long"
 
 
-def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """By prefix doubling; each round sorts only the suffixes that still tie. The last symbol must occur only once."""
-    size = len(symbols)
-    bits = size.bit_length()
-    suffixes, rank = np.arange(size), np.empty(size, np.int64)
-    rows, keys, depth = np.arange(size), symbols.astype(np.int64), 1
-    while len(rows):
-        if int(keys.max()).bit_length() + bits < 64:
-            packed = np.sort(keys << bits | suffixes[rows])
-            keys, tied = packed >> bits, packed & (2**bits - 1)
-        else:
-            order = np.argsort(keys)
-            keys, tied = keys[order], suffixes[rows][order]
-        suffixes[rows] = tied
-        heads = arrays.run_starts(keys)
-        sizes = np.diff(heads, append=len(rows))
-        ranks = np.repeat(rows[heads], sizes)
-        rank[tied] = ranks
-        still = np.repeat(sizes > 1, sizes)
-        rows = rows[still]
-        keys = ranks[still] << bits | rank[tied[still] + depth]
-        depth *= 2
-    return suffixes
-
-
-@dataclass(frozen=True)
-class RunLengthIndex:
-    """The runs of the transform of several texts, and the text positions of each run's first and last row.
-
-    Positions count in the texts joined with a terminator after each. Every terminator is a symbol of its own.
-    """
+class _Alphabet(NamedTuple):
+    """How texts are cut into units, and how the quoted segments become the symbols of an index."""
+
+    units: segments.Units
+    symbols: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+
+
+def _word_ids(contents: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    words = arrays.Words.split(*arrays.bytes_of(contents))
+    return words.strings().dictionary_encode().indices.to_numpy().astype(np.uint32), words.offsets
+
+
+_BYTES, _WORDS = _Alphabet(segments.byte_units, arrays.bytes_of), _Alphabet(segments.word_units, _word_ids)
+
+
+def _long_matches(quoted: pa.RecordBatch, offsets: np.ndarray, statistics: np.ndarray, window: int) -> dict:
+    """The spans of the documents that the windows with a whole match cover."""
+    matched = np.flatnonzero(statistics >= window)
+    rows = np.searchsorted(offsets, matched, "right") - 1
+    heads = arrays.run_starts(matched - np.arange(len(matched)), rows)
+    starts = matched[heads] + (quoted["start"].to_numpy() - offsets[:-1])[rows[heads]]
+    ends = starts + np.diff(heads, append=len(matched)) + window - 1
+    return {"doc_id": quoted["doc_id"].to_numpy()[rows[heads]], "start": starts, "end": ends}
+
 
-    symbols: np.ndarray
-    lengths: np.ndarray
-    first_samples: np.ndarray
-    last_samples: np.ndarray
-
-    @classmethod
-    def build(cls, data: np.ndarray, offsets: np.ndarray) -> RunLengthIndex:
-        text = np.insert(data.astype(np.int32), offsets[1:], 256 + np.arange(len(offsets) - 1))
-        suffixes = suffix_array(text)
-        transform = text[suffixes - 1]
-        heads = arrays.run_starts(transform)
-        lengths = np.diff(heads, append=len(text))
-        return cls(transform[heads], lengths, suffixes[heads], suffixes[heads + lengths - 1])
-
-    def matching_statistics(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """For each byte of the indexed texts, the length of the longest string from there that also starts elsewhere.
-
-        The best match of a suffix is a neighbour in the suffix array. Inside a run that match is the one of the
-        position before, less a byte; so text is compared only across run ends, and the rest follows in one sweep.
-        """
-        terminators = offsets[1:] + np.arange(len(offsets) - 1)
-        positions = np.arange(len(data) + len(terminators))
-        room = np.repeat(terminators, np.diff(offsets) + 1) - positions
-        above, below = self.last_samples[:-1], self.first_samples[1:]
-        common = _common_lengths(np.insert(data, offsets[1:], 0), above, below, np.minimum(room[above], room[below]))
-        reach = np.zeros(len(positions), np.int64)
-        reach[above] = above + common
-        reach[below] = np.maximum(reach[below], below + common)
-        return np.delete(np.maximum(np.maximum.accumulate(reach) - positions, 0), terminators)
-
-
-def _common_lengths(text: np.ndarray, left: np.ndarray, right: np.ndarray, limits: np.ndarray) -> np.ndarray:
-    """How far the text agrees from each two positions, compared eight bytes at a time."""
-    blocks, lengths = arrays.eight_bytes_at(text), np.zeros(len(left), np.int64)
-    equal, done = np.arange(len(left)), 0
-    while len(equal):
-        difference = blocks[left[equal] + done] ^ blocks[right[equal] + done]
-        lengths[equal] = done + np.bitwise_count(~difference & (difference - 1)).astype(np.int64) // 8
-        done += 8
-        equal = equal[(difference == 0) & (limits[equal] > done)]
-    return np.minimum(lengths, limits)
-
-
-def _index_shards(shards: Iterator[pa.RecordBatch], window: int) -> Iterator[dict]:
+def _fingerprints(shard: pa.RecordBatch, statistics: np.ndarray, alphabet: _Alphabet, window: int) -> dict:
+    """The distinct windows of one part of a group, dealt into buckets by their fingerprints."""
+    values, offsets, _ = alphabet.units(shard["content"])
+    counts = np.diff(offsets) - window + 1
+    at, row = arrays.ranges(offsets[:-1], counts), np.repeat(np.arange(len(counts)), counts)
+    high, low = (arrays.gram_hashes(values, window, seed)[at] for seed in (1, 2))
+    order = np.lexsort((low, high))
+    order = order[arrays.run_starts(high[order], low[order])]
+    fields = [high, low, *(shard[name].to_numpy()[row] for name in _SEGMENT), statistics[at] < window]
+    records = np.rec.fromarrays(fields, _FINGERPRINT)[order]
+    buckets = ((high[order] >> 32) * (shard["parts"][0].as_py() * _BUCKETS_PER_PART) >> 32).astype(np.int64)
+    heads = arrays.run_starts(buckets)
+    return {
+        "group": np.full(len(heads), shard["group"][0].as_py()),
+        "bucket": buckets[heads],
+        "fingerprints": arrays.binary_array(records.view(np.uint8), np.append(heads, len(records)) * records.itemsize),
+    }
+
+
+def _index_shards(shards: Iterator[pa.RecordBatch], alphabet: _Alphabet, window: int) -> Iterator[dict]:
     """The repeated spans within each shard, and the fingerprints that a part of a divided group passes on."""
     for shard in shards:
-        data, offsets = arrays.bytes_of(shard["content"])
-        doc_ids, shift = shard["doc_id"].to_numpy(), shard["start"].to_numpy() - offsets[:-1]
-        matched = np.flatnonzero(RunLengthIndex.build(data, offsets).matching_statistics(data, offsets) >= window)
-        heads = arrays.run_starts(matched - np.arange(len(matched)))
-        first, count = matched[heads], np.diff(heads, append=len(matched))
-        row = np.searchsorted(offsets, first, "right") - 1
-        spans = {"doc_id": doc_ids[row], "start": first + shift[row], "end": first + shift[row] + count + window - 1}
-        yield spans | dict.fromkeys(["group", "bucket", "fingerprints"], pa.nulls(len(row)))
-
-        if (parts := shard["parts"][0].as_py()) > 1:
-            counts = np.diff(offsets) - window + 1
-            at, row = arrays.ranges(offsets[:-1], counts), np.repeat(np.arange(len(counts)), counts)
-            high, low = (arrays.gram_hashes(data, window, seed)[at] for seed in (1, 2))
-            buckets = ((high >> 32) * parts >> 32).astype(np.int64)
-            order = np.lexsort((low, high))
-            order = order[arrays.run_starts(high[order], low[order])]
-            records = np.rec.fromarrays([high, low, doc_ids[row], at + shift[row]], _FINGERPRINT)[order]
-            heads = arrays.run_starts(buckets[order])
-            yield dict.fromkeys(spans, pa.nulls(len(heads))) | {
-                "group": np.full(len(heads), shard["group"][0].as_py()),
-                "bucket": buckets[order][heads],
-                "fingerprints": arrays.binary_array(
-                    records.view(np.uint8), np.append(heads, len(records)) * records.itemsize
-                ),
-            }
-
-
-def _match_across_parts(buckets: Iterator[pa.RecordBatch], window: int) -> Iterator[dict]:
+        data, offsets = alphabet.symbols(shard["content"])
+        statistics = RunLengthIndex.build(data, offsets).matching_statistics(data, offsets)
+        spans = _long_matches(shard, offsets, statistics, window)
+        yield spans | dict.fromkeys(["group", "bucket", "fingerprints"], pa.nulls(len(spans["end"])))
+        if shard["parts"][0].as_py() > 1:
+            passed_on = _fingerprints(shard, statistics, alphabet, window)
+            yield dict.fromkeys(spans, pa.nulls(len(passed_on["group"]))) | passed_on
+
+
+def _witnesses(buckets: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Pairs of a segment with a lone window, and the first other segment that has a window of that fingerprint."""
     for bucket in buckets:
         records = arrays.bytes_of(bucket["fingerprints"])[0].view(_FINGERPRINT)
-        order = np.lexsort((records["low"], records["high"]))
-        sizes = np.diff(arrays.run_starts(records["high"][order], records["low"][order]), append=len(order))
-        shared = records[order[np.repeat(sizes > 1, sizes)]]
-        shared = shared[np.lexsort((shared["start"], shared["doc_id"]))]
-        doc_ids, starts = shared["doc_id"].copy(), shared["start"].astype(np.int64)
-        opens = np.ones(len(starts), bool)
-        opens[1:] = (doc_ids[1:] != doc_ids[:-1]) | (starts[1:] > starts[:-1] + window)
-        yield {"doc_id": doc_ids[opens], "start": starts[opens], "end": starts[np.roll(opens, -1)] + window}
+        records = records[np.lexsort([records[name] for name in ("start", "doc_id", "low", "high")])]
+        heads = arrays.run_starts(records["high"], records["low"])
+        sizes = np.diff(heads, append=len(records))
+        asking = np.flatnonzero(records["lone"] & np.repeat(sizes > 1, sizes))
+        first = np.repeat(heads, sizes)[asking]
+        sides = [records[name][rows] for rows in (asking, first + (first == asking)) for name in _SEGMENT]
+        pairs = np.unique(np.column_stack(sides), axis=0).T.copy()
+        yield dict(zip([*_SEGMENT, "witness_id", "witness_start"], pairs, strict=True))
+
+
+def _confirm(shards: Iterator[pa.RecordBatch], alphabet: _Alphabet, window: int) -> Iterator[dict]:
+    """Index each shard's witnesses, which come first, and stream its other segments against them."""
+    for shard in shards:
+        data, offsets = alphabet.symbols(shard["content"])
+        count = shard["asks"].false_count
+        witnesses, size = (data[: offsets[count]], offsets[: count + 1]), offsets[count]
+        statistics = RunLengthIndex.build(*witnesses).stream(*witnesses, data[size:], offsets[count:] - size, window)
+        yield _long_matches(shard[count:], offsets[count:] - size, statistics, window)
+
 
+def _across_parts(
+    passed_on: DataFrame, distinct: DataFrame, alphabet: _Alphabet, window: int, index_size: int, work: WorkTables
+) -> DataFrame:
+    """The spans that repeat only between the parts of a divided group.
 
-def _deal_into_shards(distinct: DataFrame, index_bytes: int, work: WorkTables) -> tuple[DataFrame, int]:
+    No segment may meet an index that holds itself. Pairs therefore share a shard only if they are of one ``kind``: the
+    lowest bit in which the two segments' names differ, and the asking one's value of it.
+    """
+    schema = "doc_id long, start long, witness_id long, witness_start long"
+    apart = F.col("doc_id") != F.col("witness_id")
+    own = F.when(apart, F.col("doc_id")).otherwise(F.col("start"))
+    differing = own.bitwiseXOR(F.when(apart, F.col("witness_id")).otherwise(F.col("witness_start")))
+    bit = F.instr(F.reverse(F.bin(differing)), "1") - 1
+    pairs = over_groups(passed_on, ["group", "bucket"], _witnesses, schema).distinct()
+    pairs = work.table(pairs.withColumn("kind", 4 * bit + 2 * apart.cast("int") + F.getbit(own, bit)))
+    per_shard = max(max(index_size, INDEX_BYTES) // (segments.SEGMENT_WINDOWS + window), 1)
+    # There are at most 256 kinds.
+    kinds = F.broadcast(pairs.groupBy("kind").agg(F.ceil(F.count("*") / per_shard).alias("shards")))
+    shard = 256 * F.pmod(F.xxhash64(*pairs.columns), "shards") + F.col("kind")
+    dealt = pairs.join(kinds, "kind").withColumn("shard", shard)
+    asking = dealt.select("shard", *_SEGMENT, F.lit(True).alias("asks"))
+    wanted = asking.union(dealt.select("shard", "witness_id", "witness_start", F.lit(False))).distinct()
+    tasks = max(pairs.count() // per_shard, pairs.sparkSession.sparkContext.defaultParallelism)
+    quoted = lookup(wanted, distinct.select(*_SEGMENT, "content"), _SEGMENT, "inner")
+    return over_groups(quoted, ["shard"], lambda each: _confirm(each, alphabet, window), _SPAN, ["asks"], tasks)
+
+
+def _deal_into_shards(distinct: DataFrame, index_size: int, work: WorkTables) -> tuple[DataFrame, int]:
     """Give each segment a ``group`` and a ``part`` of it. Small homes share a group; a large one has many ``parts``.
 
     A home whose segments all have copies is settled already and needs no index. Also returns how many indexes
@@ -157,16 +152,34 @@ def _deal_into_shards(distinct: DataFrame, index_bytes: int, work: WorkTables) -
     """
     size = F.sum(F.col("end") - F.col("start")).alias("size")
     homes = work.table(distinct.groupBy("home").agg(size, F.min("copies").alias("fewest")).where(F.col("fewest") == 1))
-    small = F.col("size") <= index_bytes // 4
-    small_bytes, all_bytes = homes.agg(F.sum(F.when(small, F.col("size"))), F.sum("size")).fillna(0).first()
-    shared_groups = 1 + 2 * small_bytes // index_bytes
+    small = F.col("size") <= index_size // 4
+    small_size, whole_size = homes.agg(F.sum(F.when(small, F.col("size"))), F.sum("size")).fillna(0).first()
+    shared_groups = 1 + 2 * small_size // index_size
     placed = homes.select(
         "home",
         F.when(small, F.pmod(F.xxhash64("home"), shared_groups)).otherwise(F.xxhash64("home")).alias("group"),
-        F.ceil(F.col("size") / index_bytes).alias("parts"),
+        F.ceil(F.col("size") / index_size).alias("parts"),
     )
     dealt = lookup(distinct, placed, ["home"], "inner")
-    return dealt.withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), "parts")), all_bytes // index_bytes
+    return dealt.withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), "parts")), whole_size // index_size
+
+
+def _repeated_spans(docs: DataFrame, alphabet: _Alphabet, window: int, index_size: int) -> DataFrame:
+    """A table of the documents with a repeated window, and ``spans`` that cover all such; they may overlap."""
+    with WorkTables(docs.sparkSession, "repeats") as work:
+        candidates = segments.candidate_segments(docs.select("doc_id", "text"), alphabet.units, window, work, True)
+        distinct = work.table(segments.distinct_segments(candidates))
+        shards, indexes = _deal_into_shards(distinct, index_size, work)
+        tasks = max(indexes // _INDEXES_PER_TASK, docs.sparkSession.sparkContext.defaultParallelism)
+        schema = f"{_SPAN}, group long, bucket long, fingerprints binary"
+        index = partial(_index_shards, alphabet=alphabet, window=window)
+        found = work.table(over_groups(shards, ["group", "part"], index, schema, tasks=tasks))
+        spans = found.where(F.col("doc_id").isNotNull()).select(*_SEGMENT, "end")
+        copies = candidates.join(distinct.where(F.col("copies") == 1), _SEGMENT, "left_anti")
+        passed_on = found.where(F.col("group").isNotNull()).select("group", "bucket", "fingerprints")
+        if not passed_on.isEmpty():
+            spans = spans.union(_across_parts(passed_on, distinct, alphabet, window, index_size, work))
+        return work.result(segments.spans_by_document(spans.union(copies.select(*spans.columns))))
 
 
 def _cut_bytes(texts: pa.Array, spans: pa.Array) -> dict:
@@ -187,21 +200,21 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES, index_byt
     added one. No rows give no rows.
     """
     docs = one_row_per_id(docs)
-    with WorkTables(docs.sparkSession, "repeated-bytes") as work:
-        texts = docs.select("doc_id", "text")
-        candidates = segments.candidate_segments(texts, segments.byte_units, window, work, homes=True)
-        distinct = work.table(segments.distinct_segments(candidates))
-        shards, indexes = _deal_into_shards(distinct, index_bytes, work)
-        tasks = max(indexes // _INDEXES_PER_TASK, docs.sparkSession.sparkContext.defaultParallelism)
-        schema = f"{_SPAN}, group long, bucket long, fingerprints binary"
-        indexed = over_groups(shards, ["group", "part"], lambda each: _index_shards(each, window), schema, tasks=tasks)
-        found = work.table(indexed)
-
-        within = found.where(F.col("doc_id").isNotNull())
-        passed_on = found.where(F.col("group").isNotNull()).select("group", "bucket", "fingerprints")
-        across = over_groups(passed_on, ["group", "bucket"], lambda each: _match_across_parts(each, window), _SPAN)
-        copies = candidates.join(distinct.where(F.col("copies") == 1), ["doc_id", "start"], "left_anti")
-        spans = across.union(within.select(*across.columns)).union(copies.select(*across.columns))
-        spans = work.result(segments.spans_by_document(spans))
     schema = f"n_bytes long, n_removed long, spans {segments.SPANS}, kept binary"
-    return segments.cut_spans(docs, spans, _cut_bytes, schema)
+    return segments.cut_spans(docs, _repeated_spans(docs, _BYTES, window, index_bytes), _cut_bytes, schema)
+
+
+def count_repeated_words(docs: DataFrame, window: int = WINDOW_WORDS, index_words: int = INDEX_BYTES) -> DataFrame:
+    """``doc_id`` and ``n_repeated_words`` of each document with ``window`` consecutive words that also start elsewhere.
+
+    The index is over whole words, so this finds passages of short words that a window of bytes passes over, however
+    they are spaced. Odd rows are handled as in :func:`remove_repeated_bytes`, and other columns are ignored.
+    """
+
+    def cover(so_far: Column, span: Column) -> Column:
+        reach = F.greatest(so_far[0], span["end"])
+        return F.array(reach, so_far[1] + reach - F.greatest(so_far[0], span["start"]))
+
+    covered = F.aggregate(F.sort_array("spans"), F.lit([0, 0]).cast("array<long>"), cover)[1]
+    spans = _repeated_spans(one_row_per_id(docs.select("doc_id", "text")), _WORDS, window, index_words)
+    return spans.select("doc_id", covered.alias("n_repeated_words"))

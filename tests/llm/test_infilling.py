@@ -54,7 +54,7 @@ def test_the_index_finds_every_boundary(spark, unit, bits):
 
 def test_the_index_is_small(spark):
     texts = {1: "plain " * 50_000, 2: "日本語" * 50_000, 3: prose(1, 50_000)}
-    even, wide, mixed = (row.boundary_index for row in index_boundaries(frame(spark, texts)).orderBy("doc_id").collect())
+    even, wide, mixed = (row.boundary_index for row in sorted(index_boundaries(frame(spark, texts)).collect()))
     assert [(len(index.segments), len(index.residuals)) for index in (even, wide)] == [(1, 0)] * 2
     assert 1 < len(mixed.segments) < mixed.units / 300 and len(mixed.residuals) < 0.51 * mixed.units
 
