@@ -13,7 +13,7 @@ from cardlake.llm.fill_in_middle import Infilling, fill_in_middle
 from cardlake.llm.language import fit_language_model, identify_language, is_held_out
 from cardlake.llm.minhash import MinHash, near_duplicates
 from cardlake.llm.projection_forest import nearest_neighbours
-from cardlake.llm.run_length_index import remove_repeated_bytes
+from cardlake.llm.run_length_index import count_repeated_words, remove_repeated_bytes
 from cardlake.llm.subspace_join import near_duplicate_vectors
 from cardlake.llm.vocabulary import Vocabulary
 from cardlake.sources.scans import scan_table
@@ -48,9 +48,8 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4,096 tokens."""
-    docs = _texts(spark, data_dir)
-    pieces = packing.cut_pieces(docs, Vocabulary()).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack(pieces, docs.count())
+    pieces = packing.cut_pieces(_texts(spark, data_dir), Vocabulary())
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,14 +74,21 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without the 400-byte strings that occur twice."""
-    return remove_repeated_bytes(_texts(spark, data_dir), window=400).select(
+    """What is left of each document without the 400-byte strings that occur twice.
+
+    A passage of short words can stay below that length, so ``n_repeated_words`` also tells how many of a document's
+    words lie in passages of 50 that occur twice.
+    """
+    docs = _texts(spark, data_dir)
+    digests = remove_repeated_bytes(docs, window=400).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    passages = count_repeated_words(docs, window=50).hint("shuffle_hash")
+    return digests.join(passages, "doc_id", "left").fillna(0, "n_repeated_words")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

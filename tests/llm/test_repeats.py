@@ -11,9 +11,10 @@ from itertools import groupby
 import numpy as np
 import pytest
 
-from cardlake.llm import arrays, de_bruijn, queries
+from cardlake.llm import arrays, de_bruijn, queries, run_length_index
 from cardlake.llm.de_bruijn import remove_repeated_passages
-from cardlake.llm.run_length_index import RunLengthIndex, remove_repeated_bytes, suffix_array
+from cardlake.llm.run_length_bwt import RunLengthIndex, suffix_array
+from cardlake.llm.run_length_index import count_repeated_words, remove_repeated_bytes
 from cardlake.session import local_frame
 from tests.llm.corpus import ODD_TEXTS, edited, frame, numbered, prose, supplied, with_bad_keys
 
@@ -55,6 +56,18 @@ def without_repeated_strings(texts: dict, window: int) -> dict:
     return result
 
 
+def words_in_repeated_windows(texts: dict, window: int) -> dict:
+    windows = {
+        doc_id: [tuple(words[at : at + window]) for at in range(len(words) - window + 1)]
+        for doc_id, words in zip(texts, map(words_of, texts.values()), strict=True)
+    }
+    counts = Counter(key for keys in windows.values() for key in keys)
+    return {
+        doc_id: len({at + step for at, key in enumerate(keys) if counts[key] > 1 for step in range(window)})
+        for doc_id, keys in windows.items()
+    }
+
+
 @pytest.fixture(scope="module")
 def repetitive() -> dict:
     """Copies, near copies, a passage in many documents, periodic texts, and long texts that repeat themselves."""
@@ -120,6 +133,54 @@ def test_matching_statistics_are_the_longest_match_elsewhere(seed):
     assert RunLengthIndex.build(data, offsets).matching_statistics(data, offsets).tolist() == expected
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_other_texts_are_streamed_through_the_index(seed):
+    chooser, dtype = random.Random(seed), (np.uint8, np.uint32)[seed % 2]
+    texts = [bytes(chooser.choices(b"\0a\xff"[: 1 + seed % 3], k=chooser.randrange(1, 60))) for _ in range(4)]
+    others = [b"", texts[0] + texts[1], b"z" + texts[2][5:] + b"zz", bytes(chooser.choices(b"\0az\xff", k=80))]
+    indexed, patterns = (
+        (np.frombuffer(b"".join(some), np.uint8).astype(dtype), arrays.offsets_of(np.array(list(map(len, some)))))
+        for some in (texts, others)
+    )
+    index = RunLengthIndex.build(*indexed)
+    expected = [
+        max(n for n in range(len(other) - at + 1) if any(other[at : at + n] in text for text in texts))
+        for other in others
+        for at in range(len(other))
+    ]
+    for most in (5, 1000):
+        assert index.stream(*indexed, *patterns, most).tolist() == [min(length, most) for length in expected]
+    transform = np.repeat(index.symbols, index.lengths)
+    for symbol in (0, 97, 98, 255):
+        rows = np.arange(len(transform) + 1)
+        assert index.rank(np.full(len(rows), symbol), rows).tolist() == arrays.offsets_of(transform == symbol).tolist()
+
+
+@pytest.mark.parametrize(("window", "index_words"), [(50, 2**19), (8, 900)])
+def test_words_in_repeated_passages_are_counted(spark, repetitive, window, index_words):
+    found = dict(count_repeated_words(frame(spark, repetitive), window, index_words).collect())
+    assert dict.fromkeys(repetitive, 0) | found == words_in_repeated_windows(repetitive, window)
+
+
+def test_a_false_witness_removes_nothing(spark, monkeypatch):
+    route, record, bytes_of = run_length_index._witnesses, run_length_index._FINGERPRINT, arrays.bytes_of
+
+    def also_each_with_the_first(buckets):
+        for bucket in buckets:
+            yield from route([bucket])
+            records = bytes_of(bucket["fingerprints"])[0].view(record)
+            others = records[records["doc_id"] != records["doc_id"][0]]
+            witness = {"witness_id": records["doc_id"][0], "witness_start": records["start"][0]}
+            asking = {name: others[name].astype(np.int64) for name in ("doc_id", "start")}
+            yield asking | {name: np.full(len(others), value, np.int64) for name, value in witness.items()}
+
+    monkeypatch.setattr(run_length_index, "_witnesses", also_each_with_the_first)
+    texts = numbered([f"{n} {edited(prose(1, 120), n // 2, 3)}" for n in range(30)])
+    texts |= {1000 + n: edited(prose(1, 120), 100 + n, 3) for n in range(10)}
+    rows = remove_repeated_bytes(frame(spark, texts), 60, 1500).collect()
+    assert {row.doc_id: row.spans for row in rows} == {k: v[2] for k, v in without_repeated_strings(texts, 60).items()}
+
+
 def test_copies_add_few_runs_and_large_alphabets_sort():
     text = np.frombuffer(prose(1, 300).encode(), np.uint8)
     once, often = (RunLengthIndex.build(np.tile(text, n), np.arange(n + 1) * len(text)) for n in (1, 30))
@@ -151,7 +212,8 @@ def test_queries_on_the_supplied_documents(spark, supplied_dir):
         doc_id: (words, removed, digest(" ".join(kept).encode()))
         for doc_id, (words, removed, _, kept) in without_earlier_windows(texts, 20).items()
     }
+    in_passages = words_in_repeated_windows(texts, 50)
     assert {row[0]: row[1:] for row in queries.repeated_bytes(spark, supplied_dir).collect()} == {
-        doc_id: (size, removed, len(spans), digest(kept))
+        doc_id: (size, removed, len(spans), digest(kept), in_passages[doc_id])
         for doc_id, (size, removed, spans, kept) in without_repeated_strings(texts, 400).items()
     }
