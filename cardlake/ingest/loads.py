@@ -6,16 +6,15 @@ import logging
 import re
 from collections import defaultdict
 from collections.abc import Mapping
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.operators.shape import SchemaError
 from cardlake.plans import cards, users
 from cardlake.sources.csv_files import csv_records
 from cardlake.sources.files import bare_files
-from cardlake.sources.json_fields import field_at, field_value, parsed_records, summarize_fields
+from cardlake.sources.json_fields import FieldColumn, as_number, parsed_records, select_fields, summarize_fields
 from cardlake.sources.warehouse import Warehouse, load_table
 from cardlake.storage import releasing_work_tables
 
@@ -46,14 +45,6 @@ _DETECTED_TYPES = {
 }
 
 
-class FeedColumn(NamedTuple):
-    """A column of the flattened feed, and each way in which the keys that lead to its field are spelled."""
-
-    name: str
-    type: str
-    spellings: list[tuple[str, ...]]
-
-
 def _load(rows: DataFrame, target: Warehouse, namespace: str, table: str) -> int:
     count = load_table(rows, target, namespace, table)
     log.info("%s.%s now has %d rows in columns %s", namespace, table, count, rows.columns)
@@ -68,11 +59,11 @@ def load_cards(files: DataFrame, target: Warehouse, namespace: str = NAMESPACE,
 
 def detect_columns(
     records: DataFrame, declared: Mapping[str, tuple[str, str]], most_columns: int = MOST_COLUMNS
-) -> list[FeedColumn]:
+) -> list[FieldColumn]:
     """A column for every field of the parsed ``records``, those ``declared`` by lower-cased path first."""
 
     def distinct_kinds(fields: DataFrame) -> DataFrame:
-        too_wide = (F.col("json_type") == "integer") & field_value(F.col("value"), "long").isNull()
+        too_wide = (F.col("json_type") == "integer") & as_number(F.col("value").cast("string"), "long").isNull()
         kind = F.when(too_wide, "string").otherwise(F.col("json_type"))
         return fields.select("keys", kind.alias("json_type")).distinct()
 
@@ -85,14 +76,14 @@ def detect_columns(
     if max(len(found), len(spellings.keys() | declared.keys())) > most_columns:
         raise SchemaError(f"The feed has more than {most_columns} different fields; it may be using values as keys.")
 
-    columns = [FeedColumn(name, kind, spellings[path]) for path, (name, kind) in declared.items()]
+    columns = [FieldColumn(name, kind, spellings[path]) for path, (name, kind) in declared.items()]
     taken = {"file_id", "record_no", *(column.name for column in columns)}
     for path in sorted(spellings.keys() - declared.keys()):
         name = re.sub(r"[^a-z0-9]+", "_", path).strip("_") or "field"
         while name in taken:
             name += "_"
         taken.add(name)
-        columns.append(FeedColumn(name, _DETECTED_TYPES.get(json_types[path], "string"), spellings[path]))
+        columns.append(FieldColumn(name, _DETECTED_TYPES.get(json_types[path], "string"), spellings[path]))
     return columns
 
 
@@ -100,13 +91,8 @@ def flatten_records(
     files: DataFrame, declared: Mapping[str, tuple[str, str]], most_columns: int = MOST_COLUMNS
 ) -> DataFrame:
     """One row per sound record of the JSON ``files``, with one column per field at any depth. Arrays stay whole."""
-    records, record = parsed_records(bare_files(files)), F.col("record")
-
-    def value(column: FeedColumn) -> Column:
-        spelled = (field_value(field_at(record, keys), column.type) for keys in column.spellings)
-        return F.coalesce(*spelled, F.lit(None).cast(column.type)).alias(column.name)
-
-    return records.select("file_id", "record_no", *map(value, detect_columns(records, declared, most_columns)))
+    records = parsed_records(bare_files(files))
+    return select_fields(records, detect_columns(records, declared, most_columns))
 
 
 @releasing_work_tables()

@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,14 @@ _REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 _SHREDDING = "spark.sql.variant.writeShredding.enabled"
 
 
+class FieldColumn(NamedTuple):
+    """A column for a field, and each way in which the keys that lead to that field are spelled."""
+
+    name: str
+    type: str
+    spellings: Sequence[tuple[str, ...]]
+
+
 def parsed_records(files: DataFrame) -> DataFrame:
     """A work table of the sound records: the file's columns, ``record_no`` and the variant ``record``.
 
@@ -34,7 +43,7 @@ def parsed_records(files: DataFrame) -> DataFrame:
         return materialize(parsed.drop("layout", "corrupt", "text"), "json-records")
 
 
-def json_type(value: Column) -> Column:
+def _json_type(value: Column) -> Column:
     """string, integer, float, boolean, array, object or null. An integer is written without fraction or exponent."""
     text = value.try_cast("string")
     return (
@@ -53,8 +62,8 @@ def _members(objects: DataFrame) -> DataFrame:
         parents = objects.withColumnRenamed("value", "parent").withColumn("object", F.when(opened, F.col("parent")))
         members = parents.lateralJoin(explode(F.col("object").outer())).where(~opened | F.col("key").isNotNull())
         keys = F.when(opened, F.array_append("keys", F.col("key"))).otherwise(F.col("keys")).alias("keys")
-        objects = members.select(*carried, keys, F.coalesce("value", "parent").alias("value"))
-        objects = objects.withColumn("json_type", json_type(F.col("value")))
+        kind = F.when(opened, _json_type(F.col("value"))).otherwise(F.col("json_type")).alias("json_type")
+        objects = members.select(*carried, keys, F.coalesce("value", "parent").alias("value"), kind)
     return objects
 
 
@@ -76,7 +85,7 @@ def summarize_fields(records: DataFrame, summarize: Callable[[DataFrame], DataFr
             objects = materialize(members.where(unopened), "json-objects")
 
 
-def field_at(record: Column, keys: Sequence[str]) -> Column:
+def _field_at(record: Column, keys: Sequence[str]) -> Column:
     """The variant that ``keys``, as they are spelled, lead to; null if there is none."""
     for key in keys:
         if re.fullmatch(r"[\w .-]+", key):
@@ -92,16 +101,31 @@ def _as_written(text: Column) -> Column:
     return F.when(nested, unmarked(text)).otherwise(F.btrim(text, F.lit(MARK)))
 
 
-def field_value(value: Column, column_type: str) -> Column:
-    """A field as a string, long, double, boolean or array of strings; null if it is of another kind.
+def as_number(text: Column, number_type: str) -> Column:
+    """A field, cast to text, as a number; null unless it is one that fits. A long must be written as an integer."""
+    return F.when(text.startswith(MARK), F.substr(text, F.lit(2)).try_cast(number_type))
 
-    Anything but an object can be text. A long must have been written as an integer.
-    """
-    text = value.try_cast("string")
+
+def _converted(value: Column, text: Column, column_type: str) -> Column:
     if column_type == "string":
         return F.when(~text.startswith("{") | (F.schema_of_variant(value) == "STRING"), _as_written(text))
     if column_type == "array<string>":
         return F.transform(value.try_cast(column_type), _as_written)
-    if column_type == "boolean":
-        return value.try_cast(column_type)
-    return F.when(text.startswith(MARK), F.substr(text, F.lit(2)).try_cast(column_type))
+    return text.try_cast(column_type) if column_type == "boolean" else as_number(text, column_type)
+
+
+def select_fields(records: DataFrame, columns: Sequence[FieldColumn]) -> DataFrame:
+    """Replace ``record`` by columns of the type string, long, double, boolean or array of strings.
+
+    A value of another kind gives null, but anything other than an object can be text. Of two spellings in one record,
+    the first counts.
+    """
+    values = {keys: _field_at(F.col("record"), keys) for column in columns for keys in column.spellings}
+    texts = {keys: f"_text_{number}" for number, keys in enumerate(values)}
+
+    def selected(column: FieldColumn) -> Column:
+        spelled = (_converted(values[keys], F.col(texts[keys]), column.type) for keys in column.spellings)
+        return F.coalesce(*spelled, F.lit(None).cast(column.type)).alias(column.name)
+
+    looked_up = records.withColumns({texts[keys]: value.try_cast("string") for keys, value in values.items()})
+    return looked_up.select(*records.drop("record").columns, *map(selected, columns))
