@@ -238,5 +238,5 @@ class WorkTables:
         return self._write(df, f"{self._folder}/{self._tables}")
 
     def result(self, df: DataFrame) -> DataFrame:
-        """``df`` as a table that stays, for what the job returns."""
-        return self._write(df, work_folder(self.spark, self._label))
+        """``df`` as a table for what the job returns. It stays, unless a caller is :func:`releasing_work_tables`."""
+        return self._write(df, scratch_folder(self.spark, self._label))

@@ -18,7 +18,7 @@ from cardlake.llm.minhash import near_duplicates
 from cardlake.llm.vocabulary import Vocabulary
 from cardlake.operators.shape import named
 from cardlake.sources.scans import scan_table
-from cardlake.storage import WorkTables
+from cardlake.storage import WorkTables, materialize, releasing_work_tables
 
 # The share of the rightly identified documents that the language stage may lose.
 LANGUAGE_LOSS_RATE = 0.001
@@ -114,9 +114,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table of ``sf_dir``."""
+    """Apply the stages to the ``documents`` table of ``sf_dir``. Only the last stage's table is left behind."""
     docs = scan_table(spark, sf_dir, "documents")
     with WorkTables(spark, "corpus") as work:
         for _, stage in STAGES[:-1]:
-            docs = work.table(stage(spark, docs, sf_dir))
-        return work.result(STAGES[-1][1](spark, docs, sf_dir))
+            with releasing_work_tables():
+                docs = work.table(stage(spark, docs, sf_dir))
+        with releasing_work_tables():
+            return materialize(STAGES[-1][1](spark, docs, sf_dir), "sequences", keep=True)
