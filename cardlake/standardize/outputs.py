@@ -100,12 +100,13 @@ def _finish(spark: SparkSession, lake: Lake, entity: Entity, etl_date: Day, good
 
 @contextmanager
 def split_records(
-    raw: DataFrame, entity: Entity, keep: Sequence[str] = (), per: Sequence[str] = (), one_pass: bool = True
+    raw: DataFrame, entity: Entity, keep: Sequence[str] = (), per: Sequence[str] = (), one_pass: bool = False
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
     """The accepted and the rejected records, arranged so that writing both inside the block repeats little work.
 
-    The source is read and cleaned once. Deduplicated records are kept after their shuffle, and others are routed by a
-    single write. Without ``one_pass`` those are cleaned once for each side, which is slower but needs no work table.
+    Deduplicated records are kept, which saves a shuffle. With ``one_pass``, others are routed by a single write, which
+    suits a source that is costly or unsafe to read again, such as text or a database. In Parquet, looking for the
+    rejects in a second scan costs less than storing the accepted rows twice.
     """
     records, keep = entity.prepare(raw, per), [*per, *keep]
     if entity.key:
@@ -120,7 +121,7 @@ def split_records(
 
 
 def write_date(
-    raw: DataFrame, entity: Entity, lake: Lake, etl_date: Day, keep: Sequence[str] = (), one_pass: bool = True
+    raw: DataFrame, entity: Entity, lake: Lake, etl_date: Day, keep: Sequence[str] = (), one_pass: bool = False
 ) -> Summary:
     """Standardize ``raw`` as one batch and replace the date's three outputs. ``keep`` adds columns to the accepted."""
     spark = raw.sparkSession

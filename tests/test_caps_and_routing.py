@@ -64,7 +64,8 @@ def test_one_pass_reads_the_source_once_and_stores_the_same(spark, data_dir, lak
             read.add(len(batch))
             yield batch
 
-    once = outputs.write_date(raw.mapInArrow(counted, raw.schema), TRANSACTIONS, lake, "2025-01-01", ["src_row"])
+    metered = raw.mapInArrow(counted, raw.schema)
+    once = outputs.write_date(metered, TRANSACTIONS, lake, "2025-01-01", ["src_row"], one_pass=True)
     twice = outputs.write_date(raw, TRANSACTIONS, lake, "2025-01-02", ["src_row"], one_pass=False)
     assert read.value == once.total == twice.total and once.good == twice.good
     for zone in (lake.accepted, lake.quarantine):
