@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from itertools import combinations
 
@@ -9,6 +10,8 @@ import pytest
 
 from cardlake.llm import queries
 from cardlake.llm.minhash import MinHash, near_duplicates
+from cardlake.llm.stars import star_components
+from cardlake.session import local_frame
 from tests.llm.corpus import ODD_TEXTS, components, edited, frame, numbered, prose, supplied, with_bad_keys
 
 
@@ -62,3 +65,12 @@ def test_bad_keys_clashing_columns_and_no_rows(spark):
 
 def test_query_on_the_supplied_documents(spark, supplied_dir):
     assert found(queries.near_duplicate_documents(spark, supplied_dir)) == by_all_pairs(supplied(supplied_dir), 4)
+
+
+def test_stars_join_a_shuffled_chain_a_hub_and_scattered_links(spark, no_broadcast):
+    chooser = random.Random(0)
+    nodes = chooser.sample(range(-500, 500), 600)
+    links = [*zip(nodes[:99], nodes[1:100], strict=True), *((nodes[100], node) for node in nodes[101:300])]
+    links += [chooser.sample(nodes[300:], 2) for _ in range(150)]
+    edges = local_frame(spark, [(max(link), min(link)) for link in links * 2], "high long, low long")
+    assert dict(star_components(edges).collect()) == {n: low for n, low in components(nodes, links).items() if low != n}
