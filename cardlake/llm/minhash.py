@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from cardlake.llm import arrays
 from cardlake.llm.arrays import GOLDEN, Words
 from cardlake.llm.frames import one_row_per_id, over_chunks, with_fields
+from cardlake.llm.stars import star_components
 from cardlake.llm.tiles import TilePairs, compare_in_tiles
-from cardlake.operators.graph import connected_components
 from cardlake.operators.joins import lookup
 from cardlake.storage import WorkTables
 
@@ -212,13 +212,13 @@ def near_duplicates(docs: DataFrame, minhash: MinHash | None = None, tile_docume
         candidates = docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
         computed = over_chunks(lambda: minhash.evidence, "signature binary, shingles binary", "text")
         evidence = work.table(with_fields(candidates, computed).drop("text"))
-        components = connected_components(_links_to_first(members, evidence, minhash))
+        components = star_components(_links_to_first(members, evidence, minhash))
 
         unsettled = work.table(_open_buckets(members, components).join(evidence, "doc_id"))
         share = F.greatest(F.lit(1 / tile_documents), F.octet_length("shingles") / TILE_BYTES)
-        bridges = work.table(compare_in_tiles(unsettled, "doc_id", share, minhash.verify_tiles, "high long, low long"))
+        bridges = compare_in_tiles([unsettled], "doc_id", share, minhash.verify_tiles, "high long, low long", work)
         if not bridges.isEmpty():
-            components = connected_components(components.toDF("high", "low").union(bridges))
+            components = star_components(components.toDF("high", "low").union(bridges))
 
         placed = groups.join(components, F.col("representative") == F.col("node"), "left")
         placed = placed.select("digest", F.coalesce("component", "representative").alias("component"))

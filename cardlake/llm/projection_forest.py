@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from cardlake.llm import arrays
 from cardlake.llm.frames import one_row_per_id, over_chunks, with_fields
-from cardlake.llm.tiles import TilePairs, compare_in_tiles
-from cardlake.llm.vectors import random_rotation, sample_vectors, unit_rows, usable_vectors
+from cardlake.llm.tiles import TilePairs, compare_in_tiles, in_turns
+from cardlake.llm.vectors import content_of, random_rotation, sample_vectors, unit_rows, vectors_by_dimension
+from cardlake.operators.dedup import top_per_key
 from cardlake.session import empty_frame
 from cardlake.storage import WorkTables
 
@@ -142,6 +143,34 @@ def leaves_for_recall(
     return int(np.quantile(needed, recall, method="higher"))
 
 
+def _search(queries: DataFrame, vectors: DataFrame, forest: Forest, visits: int, k: int, work: WorkTables) -> DataFrame:
+    """The best rows of each tile that a query meets in its first so many leaves."""
+    trees, _, dimension = forest.directions.shape
+
+    def filed(rows: pa.Array) -> dict:
+        return {"buckets": arrays.list_array(forest.leaves(unit_rows(rows)).ravel(), np.arange(len(rows) + 1) * trees)}
+
+    def visited(rows: pa.Array) -> dict:
+        return {"buckets": pa.array([list(islice(forest.visit(unit), visits)) for unit in unit_rows(rows)])}
+
+    def rerank(pairs: TilePairs) -> Iterator[dict]:
+        return _nearest(
+            ((left["vec_id"].to_numpy(), unit_rows(left["embedding"]), right) for left, right, _ in pairs), k
+        )
+
+    def with_buckets(df: DataFrame, kernel, probe: bool) -> DataFrame:
+        found = with_fields(df, over_chunks(lambda: kernel, "buckets array<long>", "embedding"))
+        places = F.transform("buckets", lambda bucket: F.struct(bucket.alias("bucket"), F.lit(probe).alias("probe")))
+        return found.select("vec_id", "embedding", places.alias("places"))
+
+    # Ties go to the smaller id, so of equal vectors only the first k + 1 can ever be a query's neighbours.
+    addressed = vectors.withColumn("content", content_of(F.col("embedding")))
+    standing = top_per_key(addressed, ["content"], ["vec_id"], k + 1, "copy")
+    table = work.table(with_buckets(standing, filed, False).union(with_buckets(queries, visited, True)))
+    parts = in_turns(table, trees, 4 * table.count() * dimension)
+    return compare_in_tiles(parts, "vec_id", F.lit(1 / TILE_VECTORS), rerank, _CANDIDATES, work, among_probes=False)
+
+
 def nearest_neighbours(
     queries: DataFrame,
     embeddings: DataFrame,
@@ -158,43 +187,22 @@ def nearest_neighbours(
     Splits are fitted on ``sample_size`` rows and the number of leaves on ``trial_queries``; all rows are indexed. The
     row with a query's own id is no neighbour, and ties go to the smaller id.
 
-    On either side, a vector takes no part if it is null, empty or zero, has a null or non-finite component, or is not
-    of the embeddings' most common length. Rows without an id are left out, rows that share an id count as the one with
-    the greatest vector, other columns are ignored, and no rows give no rows.
+    A query is compared with the vectors of its own length. On either side, a vector takes no part if it is null, empty
+    or zero, or has a null or non-finite component. Rows without an id are left out, rows that share an id count as the
+    one with the greatest vector, other columns are ignored, and no rows give no rows.
     """
     spark = embeddings.sparkSession
-    queries, embeddings = (
-        one_row_per_id(df.select("vec_id", "embedding"), "vec_id", "embedding") for df in (queries, embeddings)
+    asked, indexed = (
+        vectors_by_dimension(one_row_per_id(df.select("vec_id", "embedding"), "vec_id", "embedding"))
+        for df in (queries, embeddings)
     )
-    vectors, count, dimension = usable_vectors(embeddings)
-    queries, query_count, _ = usable_vectors(queries, dimension)
-    if not count or not query_count:
-        return _ranked(empty_frame(spark, _CANDIDATES), k)
-
-    depth = max(math.ceil(math.log2(count / max(leaf_size, 4 * k))), 0)
-    forest = Forest.fit(sample_vectors(vectors, count, sample_size)[1], trees, depth, seed)
-    trials = sample_vectors(queries, query_count, trial_queries)
-    visits = max(leaves_for_recall(forest, vectors, trials, k, recall), trees)
-
-    def filed(rows: pa.Array) -> dict:
-        return {"buckets": arrays.list_array(forest.leaves(unit_rows(rows)).ravel(), np.arange(len(rows) + 1) * trees)}
-
-    def visited(rows: pa.Array) -> dict:
-        return {"buckets": pa.array([list(islice(forest.visit(unit), visits)) for unit in unit_rows(rows)])}
-
-    def rerank(pairs: TilePairs) -> Iterator[dict]:
-        return _nearest(
-            ((left["vec_id"].to_numpy(), unit_rows(left["embedding"]), right) for left, right, _ in pairs), k
-        )
-
+    candidates = empty_frame(spark, _CANDIDATES)
     with WorkTables(spark, "neighbours") as work:
-
-        def in_buckets(df: DataFrame, kernel, probe: bool) -> DataFrame:
-            table = work.table(with_fields(df, over_chunks(lambda: kernel, "buckets array<long>", "embedding")))
-            return table.select(
-                "vec_id", "embedding", F.explode("buckets").alias("bucket"), F.lit(probe).alias("probe")
-            )
-
-        rows = in_buckets(vectors, filed, False).union(in_buckets(queries, visited, True))
-        candidates = compare_in_tiles(rows, "vec_id", F.lit(1 / TILE_VECTORS), rerank, _CANDIDATES, among_probes=False)
+        for dimension in sorted(asked.keys() & indexed.keys()):
+            vectors, count = indexed[dimension]
+            depth = max(math.ceil(math.log2(count / max(leaf_size, 4 * k))), 0)
+            forest = Forest.fit(sample_vectors(vectors, count, sample_size)[1], trees, depth, seed)
+            trials = sample_vectors(*asked[dimension], trial_queries)
+            visits = max(leaves_for_recall(forest, vectors, trials, k, recall), trees)
+            candidates = candidates.union(_search(asked[dimension][0], vectors, forest, visits, k, work))
         return work.result(_ranked(candidates, k))

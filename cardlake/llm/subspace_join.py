@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 
 from cardlake.llm import arrays
 from cardlake.llm.frames import one_row_per_id, over_chunks, with_fields
-from cardlake.llm.tiles import TilePairs, compare_in_tiles
-from cardlake.llm.vectors import random_rotation, sample_vectors, unit_rows, usable_vectors
-from cardlake.operators.graph import connected_components
+from cardlake.llm.stars import star_components
+from cardlake.llm.tiles import TilePairs, compare_in_tiles, in_turns
+from cardlake.llm.vectors import content_of, random_rotation, sample_vectors, unit_rows, vectors_by_dimension
 from cardlake.operators.joins import lookup
+from cardlake.session import empty_frame
 from cardlake.storage import WorkTables
 
 TILE_NUMBERS = 2**21
@@ -34,6 +35,7 @@ SAMPLE_SIZE = 4096
 # Budgets are widened by more than double precision can lose, and the coarse tests by more than single precision can.
 _EXACT_SLACK, _COARSE_SLACK = 1e-9, 1e-5
 _STRIP_ROWS = 64
+_PLACES = "places array<struct<bucket: long, probe: boolean>>"
 
 
 def _within(left: np.ndarray, right: np.ndarray, budget: float) -> np.ndarray:
@@ -131,6 +133,28 @@ class Subspaces:
             yield {"vec_id": ids[links > 0], "links": links[links > 0], "lowest": lowest[links > 0]}
 
 
+def _linked(vectors: DataFrame, subspaces: Subspaces, tile_vectors: int, numbers: int, work: WorkTables) -> DataFrame:
+    """``vec_id``, ``n_links`` and ``component_id`` of vectors of one length, which have so many ``numbers`` in all."""
+    vectors = vectors.withColumn("content", content_of(F.col("embedding")))
+    distinct = vectors.groupBy("content").agg(
+        F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")
+    )
+    placed = work.table(with_fields(distinct, over_chunks(lambda: subspaces.places, _PLACES, "embedding")))
+    parts = in_turns(placed.drop("content"), len(subspaces.rotations), 8 * numbers)
+    schema = "vec_id long, links long, lowest long"
+    found = compare_in_tiles(parts, "vec_id", F.lit(1 / tile_vectors), subspaces.join_tiles, schema, work)
+    edges = found.where(F.col("lowest") < F.col("vec_id")).select("vec_id", "lowest").toDF("high", "low")
+    components = star_components(edges).withColumnRenamed("node", "vec_id")
+
+    counted = placed.join(found.groupBy("vec_id").agg(F.sum("links").alias("links")), "vec_id", "left")
+    by_content = counted.join(components, "vec_id", "left").select(
+        "content",
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("component", "vec_id").alias("component_id"),
+    )
+    return lookup(vectors.drop("embedding"), by_content, ["content"], "inner").drop("content")
+
+
 def near_duplicate_vectors(
     embeddings: DataFrame, threshold: float = 0.95, block_size: int = 8, tile_numbers: int = TILE_NUMBERS, seed: int = 0
 ) -> DataFrame:
@@ -139,41 +163,19 @@ def near_duplicate_vectors(
     ``n_links`` counts the other vectors with at least that cosine, and ``component_id`` is the smallest id that links
     lead to, which is ``kept``. Equal vectors are joined as one. Only ``threshold`` affects the result.
 
-    A vector links with nothing if it is null, empty or zero, has a null or non-finite component, or is not of the most
-    common length. Rows without an id are left out, rows that share an id count as the one with the greatest vector,
-    other columns are ignored, and no rows give no rows.
+    Vectors of each length are joined among themselves. A vector links with nothing if it is null, empty or zero, or has
+    a null or non-finite component. Rows without an id are left out, rows that share an id count as the one with the
+    greatest vector, other columns are ignored, and no rows give no rows.
     """
     embeddings = one_row_per_id(embeddings.select("vec_id", "embedding"), "vec_id", "embedding")
-    vectors, count, dimension = usable_vectors(embeddings)
-    if not count:
-        alone = {"n_links": F.lit(0).cast("long"), "component_id": F.col("vec_id"), "kept": F.lit(True)}
-        return embeddings.select("vec_id").withColumns(alone)
-
-    tile_vectors = max(tile_numbers // dimension, 1)
-    halvings = max(math.ceil(math.log2(2 * count / tile_vectors)), 0)
-    subspaces = Subspaces.fit(sample_vectors(vectors, count, SAMPLE_SIZE)[1], threshold, block_size, halvings, seed)
+    linked = empty_frame(embeddings.sparkSession, "vec_id long, n_links long, component_id long")
     with WorkTables(embeddings.sparkSession, "near-duplicate-vectors") as work:
-        vectors = vectors.withColumn("content", F.unhex(F.sha2(F.col("embedding").cast("string"), 256)))
-        distinct = vectors.groupBy("content").agg(
-            F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")
-        )
-        places = over_chunks(
-            lambda: subspaces.places, "places array<struct<bucket: long, probe: boolean>>", "embedding"
-        )
-        placed = work.table(with_fields(distinct, places))
-        rows = placed.select("vec_id", "copies", "embedding", F.inline("places"))
-        schema = "vec_id long, links long, lowest long"
-        found = work.table(compare_in_tiles(rows, "vec_id", F.lit(1 / tile_vectors), subspaces.join_tiles, schema))
-        edges = found.where(F.col("lowest") < F.col("vec_id")).select("vec_id", "lowest").toDF("high", "low")
-        components = connected_components(edges).withColumnRenamed("node", "vec_id")
-
-        counted = placed.join(found.groupBy("vec_id").agg(F.sum("links").alias("links")), "vec_id", "left")
-        by_content = counted.join(components, "vec_id", "left").select(
-            "content",
-            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-            F.coalesce("component", "vec_id").alias("component_id"),
-        )
-        linked = lookup(vectors.drop("embedding"), by_content, ["content"], "inner")
+        for dimension, (vectors, count) in vectors_by_dimension(embeddings).items():
+            tile_vectors = max(tile_numbers // dimension, 1)
+            halvings = max(math.ceil(math.log2(2 * count / tile_vectors)), 0)
+            sample = sample_vectors(vectors, count, SAMPLE_SIZE)[1]
+            subspaces = Subspaces.fit(sample, threshold, block_size, halvings, seed)
+            linked = linked.union(_linked(vectors, subspaces, tile_vectors, count * dimension, work))
         result = embeddings.join(linked, "vec_id", "left").select(
             "vec_id",
             F.coalesce("n_links", F.lit(0)).alias("n_links"),

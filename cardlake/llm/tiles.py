@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,26 +12,44 @@ from pyspark.sql import functions as F
 
 from cardlake.llm.frames import over_groups
 from cardlake.operators.joins import lookup
+from cardlake.storage import WorkTables
+
+# A shuffle smaller than this is not worth a job of its own.
+FEWEST_BYTES_PER_TURN = 2**24
 
 TilePairs = Iterator[tuple[pa.RecordBatch, pa.RecordBatch, bool]]
 
 
+def in_turns(placed: DataFrame, copies: int, bytes_per_copy: int) -> list[DataFrame]:
+    """A row for each of the ``places`` of each row, in parts that share no bucket, so the disks hold one at a time."""
+    turns = max(min(copies, copies * bytes_per_copy // FEWEST_BYTES_PER_TURN), 1)
+
+    def part(turn: int) -> DataFrame:
+        due = F.filter("places", lambda place: F.pmod(place["bucket"], F.lit(turns)) == turn)
+        return placed.select(*placed.drop("places").columns, F.inline(due))
+
+    return list(map(part, range(turns)))
+
+
 def compare_in_tiles(
-    rows: DataFrame,
+    parts: Sequence[DataFrame],
     row_id: str,
     share: Column,
     kernel: Callable[[TilePairs], Iterator[dict]],
     schema: str,
+    work: WorkTables,
     among_probes: bool = True,
 ) -> DataFrame:
     """Let every ``probe`` row meet each other row of its ``bucket`` once. Rows that are no probes never meet.
 
-    ``rows`` has a long ``bucket`` and a boolean ``probe``, and ``share`` is the part of a tile that a row fills.
+    Each row has a long ``bucket`` and a boolean ``probe``, and ``share`` is the part of a tile that a row fills.
     ``kernel`` gets ``(probes, others, same)``, each in order of ``row_id``; ``same`` says that both are one tile.
-    Without ``among_probes``, probes meet only the rows that are no probes.
+    Without ``among_probes``, probes meet only the rows that are no probes. The ``parts`` share no bucket and are
+    shuffled one after the other. The result is stored in ``work``.
     """
     probe = F.col("probe")
     filled = {"_probe_tiles": F.when(probe, share), "_other_tiles": F.when(~probe, share)}
+    rows = reduce(DataFrame.union, parts)
     sizes = rows.groupBy("bucket").agg(*(F.ceil(F.sum(part)).alias(name) for name, part in filled.items()))
     sizes = sizes.fillna(0).where(F.col("_probe_tiles") > 0)
     if not among_probes:
@@ -41,9 +60,6 @@ def compare_in_tiles(
     tile = F.when(probe, F.pmod(spread, probe_tiles)).otherwise(-1 - F.pmod(spread, other_tiles))
     for_probes = F.sequence(-other_tiles, probe_tiles - 1 if among_probes else F.lit(-1))
     partners = F.when(probe, for_probes).otherwise(F.sequence(F.lit(0), probe_tiles - 1))
-    dealt = lookup(rows, sizes, ["bucket"], "inner").select(
-        *rows.columns, tile.alias("_tile"), F.explode(partners).alias("_partner")
-    )
     pair = {"_upper": F.greatest("_tile", "_partner"), "_lower": F.least("_tile", "_partner")}
 
     def sides(groups: Iterator[pa.RecordBatch]) -> TilePairs:
@@ -53,5 +69,12 @@ def compare_in_tiles(
             elif 0 < (lower := pc.sum(pc.equal(group["_tile"], group["_lower"])).as_py()) < len(group):
                 yield group[lower:], group[:lower], False
 
-    tasks = dealt.withColumns(pair).drop("_partner")
-    return over_groups(tasks, ["bucket", *pair], lambda groups: kernel(sides(groups)), schema, ["_tile", row_id])
+    def take_turn(part: DataFrame) -> DataFrame:
+        dealt = lookup(part, sizes, ["bucket"], "inner").select(
+            *rows.columns, tile.alias("_tile"), F.explode(partners).alias("_partner")
+        )
+        tasks, order = dealt.withColumns(pair).drop("_partner"), ["_tile", row_id]
+        return work.table(over_groups(tasks, ["bucket", *pair], lambda groups: kernel(sides(groups)), schema, order))
+
+    sizes = work.table(sizes)
+    return reduce(DataFrame.union, map(take_turn, parts))

@@ -4,21 +4,23 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SPARE_DRAWS = 100
 
 
-def usable_vectors(embeddings: DataFrame, dimension: int | None = None) -> tuple[DataFrame, int, int]:
-    """The rows that have a direction, their number, and their dimension: by default the most common length."""
+def vectors_by_dimension(embeddings: DataFrame) -> dict[int, tuple[DataFrame, int]]:
+    """For each length, the rows that have a direction, and their number. Only vectors of one length have a cosine."""
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     sound = embeddings.select("vec_id", "embedding").where(finite & F.exists("embedding", lambda x: x != 0))
-    lengths = sound.groupBy(F.size("embedding").alias("length")).count()
-    if dimension is not None:
-        lengths = lengths.where(F.col("length") == dimension)
-    dimension, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    return sound.where(F.size("embedding") == dimension), count, dimension
+    counts = sorted(sound.groupBy(F.size("embedding")).count().collect())
+    return {dimension: (sound.where(F.size("embedding") == dimension), count) for dimension, count in counts}
+
+
+def content_of(vector: Column) -> Column:
+    """A digest that equal vectors share."""
+    return F.unhex(F.sha2(vector.cast("string"), 256))
 
 
 def unit_rows(vectors: pa.Array) -> np.ndarray:

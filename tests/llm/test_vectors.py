@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cardlake.llm import queries
+from cardlake.llm import queries, tiles
 from cardlake.llm.projection_forest import Forest, nearest_neighbours
 from cardlake.llm.subspace_join import near_duplicate_vectors
 from cardlake.session import local_frame
@@ -17,7 +17,7 @@ SCHEMA = "vec_id long, embedding array<double>"
 
 def unusable(dimension: int) -> dict:
     rest = [1.0] * (dimension - 1)
-    odd = [None, [], [0.0] * dimension, [None, *rest], [float("nan"), *rest], [float("-inf"), *rest], rest]
+    odd = [None, [], [0.0] * dimension, [None, *rest], [float("nan"), *rest], [float("-inf"), *rest]]
     return {-50 * number: vector for number, vector in enumerate(odd, 1)}
 
 
@@ -87,6 +87,16 @@ def test_the_queue_starts_in_a_leaf_of_the_query_and_reaches_each_once():
     assert visited[0] in forest.leaves(units[:1])[0] and sorted(visited) == list(range(3 * 32, 3 * 64))
 
 
+def test_vectors_of_a_rarer_length_are_joined_and_searched_in_turns(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "FEWEST_BYTES_PER_TURN", 1)
+    rows = [(1, [1.0, 2.0]), (2, [1.0, 2.01]), (3, [1.0, 0.0, 0.0]), (4, [0.0, 1.0, 0.0]), (5, [0.0, 2.0, 0.1])]
+    embeddings = local_frame(spark, rows, SCHEMA)
+    joined = near_duplicate_vectors(embeddings, block_size=1).collect()
+    assert sorted(row[:3] for row in joined) == [(1, 1, 1), (2, 1, 1), (3, 0, 3), (4, 1, 4), (5, 1, 4)]
+    found = nearest_neighbours(embeddings, embeddings, k=1, trees=2).collect()
+    assert {row.query_id: row.vec_id for row in found} == {1: 2, 2: 1, 3: 4, 4: 5, 5: 4}
+
+
 def test_bad_keys_clashing_columns_and_few_rows(spark):
     rows = [
         (1, [1.0, 0.0], 0),
