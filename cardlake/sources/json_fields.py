@@ -7,6 +7,7 @@ a number of forty digits come back as they were written.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -97,8 +98,8 @@ def _field_at(record: Column, keys: Sequence[str]) -> Column:
 
 
 def _as_written(text: Column) -> Column:
-    nested = text.contains(MARK) & ~text.startswith(MARK) & ~text.endswith(MARK)
-    return F.when(nested, unmarked(text)).otherwise(F.btrim(text, F.lit(MARK)))
+    bare = F.when(text.startswith(MARK) | text.endswith(MARK), F.btrim(text, F.lit(MARK))).otherwise(unmarked(text))
+    return F.when(text.contains(MARK), bare).otherwise(text)
 
 
 def as_number(text: Column, number_type: str) -> Column:
@@ -106,12 +107,19 @@ def as_number(text: Column, number_type: str) -> Column:
     return F.when(text.startswith(MARK), F.substr(text, F.lit(2)).try_cast(number_type))
 
 
-def _converted(value: Column, text: Column, column_type: str) -> Column:
-    if column_type == "string":
+def _converted(values: Column, column_type: str) -> Column:
+    """All fields of one column type are converted by one expression, so the plan stays small however many there are."""
+
+    def as_text(value: Column, text: Column) -> Column:
         return F.when(~text.startswith("{") | (F.schema_of_variant(value) == "STRING"), _as_written(text))
+
+    if column_type == "string":
+        return F.transform(values, lambda value: as_text(value, value.try_cast("string")))
     if column_type == "array<string>":
-        return F.transform(value.try_cast(column_type), _as_written)
-    return text.try_cast(column_type) if column_type == "boolean" else as_number(text, column_type)
+        return F.transform(values, lambda value: F.transform(value.try_cast(column_type), _as_written))
+    if column_type == "boolean":
+        return F.transform(values, lambda value: value.try_cast(column_type))
+    return F.transform(values, lambda value: as_number(value.try_cast("string"), column_type))
 
 
 def select_fields(records: DataFrame, columns: Sequence[FieldColumn]) -> DataFrame:
@@ -120,12 +128,10 @@ def select_fields(records: DataFrame, columns: Sequence[FieldColumn]) -> DataFra
     A value of another kind gives null, but anything other than an object can be text. Of two spellings in one record,
     the first counts.
     """
-    values = {keys: _field_at(F.col("record"), keys) for column in columns for keys in column.spellings}
-    texts = {keys: f"_text_{number}" for number, keys in enumerate(values)}
-
-    def selected(column: FieldColumn) -> Column:
-        spelled = (_converted(values[keys], F.col(texts[keys]), column.type) for keys in column.spellings)
-        return F.coalesce(*spelled, F.lit(None).cast(column.type)).alias(column.name)
-
-    looked_up = records.withColumns({texts[keys]: value.try_cast("string") for keys, value in values.items()})
-    return looked_up.select(*records.drop("record").columns, *map(selected, columns))
+    fields, selected, record = defaultdict(list), [], F.col("record")
+    for name, kind, spellings in columns:
+        own = (F.col(f"_{kind}")[len(fields[kind]) + number] for number in range(len(spellings)))
+        selected.append((F.coalesce(*own) if spellings else F.lit(None).cast(kind)).alias(name))
+        fields[kind] += [_field_at(record, keys) for keys in spellings]
+    converted = {f"_{kind}": _converted(F.array(*values), kind) for kind, values in fields.items() if values}
+    return records.withColumns(converted).select(*records.drop("record").columns, *selected)
