@@ -162,7 +162,7 @@ def work_folder(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(WORK_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {WORK_FOLDER_SETTING} to a folder that every executor can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="cardlake-"))
         shared = context.getCheckpointDir()
