@@ -7,6 +7,8 @@ passes through a parser, and so stays as it was written.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,7 +75,8 @@ def _split(files: DataFrame) -> DataFrame:
         .when((start == "{") & is_one_value(text), OBJECT)
         .otherwise(LINES)
     )
-    elements = (layout == ARRAY) & ~piece_of.eqNullSafe(DAMAGED) & is_one_value(text)
+    # The pieces of an array were found sound when it was divided.
+    elements = F.coalesce(piece_of == ARRAY, (layout == ARRAY) & is_one_value(text))
     texts = (
         F.when(F.col("elements"), F.from_json(marked(text), "array<string>", _STRICT))
         .when(layout.isin(ARRAY, OBJECT), F.array(text))
@@ -95,17 +98,18 @@ def json_records(files: DataFrame, every_file: bool = False) -> DataFrame:
     rows = _split(files).select(*carried, before, "elements", F.posexplode_outer("texts").alias("position", "written"))
 
     written, corrupt = F.col("written"), F.col("corrupt")
-    trimmed = F.btrim(written, F.lit(JSON_BLANKS))
+    # In sound JSON, tabs and line breaks occur only between tokens.
+    one_line = F.trim(reduce(F.replace, map(F.lit, "\t\r\n"), written))
     is_object = (
         F.when(F.col("elements"), F.coalesce(written.startswith("{") & ~written.endswith(MARK), F.lit(False)))
-        .when(F.col("layout") == LINES, trimmed.startswith("{") & is_one_value(written))
+        .when(F.col("layout") == LINES, F.ltrim(written, F.lit(JSON_BLANKS)).startswith("{") & is_one_value(written))
         .otherwise(F.col("layout") == OBJECT)
     )
     verdict = F.when(F.col("position").isNotNull(), F.array(~is_object))
     judged = rows.select("*", (F.explode_outer if every_file else F.explode)(verdict).alias("corrupt"))
     text = (
         F.when(F.col("elements") & corrupt.isNotNull(), _element_json(written))
-        .when(~corrupt, F.replace(F.replace(trimmed, F.lit("\n")), F.lit("\r")))
+        .when(~corrupt, one_line)
         .when(F.col("layout") == LINES, F.regexp_replace(written, r"\r\z", ""))
         .otherwise(written)
     )
