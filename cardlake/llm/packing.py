@@ -143,22 +143,21 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pieces_per_shard: i
     """
     spark, pieces = pieces.sparkSession, pieces.drop("sequence_id", "offset")
     with WorkTables(spark, "packing") as work:
-        rows = work.table(pieces.select(F.coalesce("length", F.lit(0)).alias("length"), F.struct("*").alias("row")))
-        counts = dict(rows.groupBy(F.least("length", F.lit(capacity + 1))).count().collect())
-        schema = ", ".join(f"{name} long" for name in ("planned", "first_rank", *Slots._fields))
-        plan = F.broadcast(local_frame(spark, list(plan_slots(counts, capacity)), schema))
-
-        sizes = [(length, -(-count // pieces_per_shard)) for length, count in counts.items()]
-        sharded = rows.join(F.broadcast(local_frame(spark, sizes, "length long, shards long")), "length")
-        sharded = sharded.withColumn("shard", F.pmod(F.xxhash64("row.doc_id", "row.piece"), "shards"))
-        before = F.sum("count").over(Window.partitionBy("length").orderBy("shard")) - F.col("count")
-        earlier = sharded.groupBy("length", "shard").count().select("length", "shard", before.alias("before"))
-        own = F.row_number().over(Window.partitionBy("length", "shard").orderBy("row.doc_id", "row.piece")) - 1
-        ranked = sharded.join(earlier.hint("shuffle_hash"), ["length", "shard"])
-        ranked = ranked.withColumn("rank", F.col("before") + own)
-
-        slot = F.col("rank") - F.col("first_rank")
-        placed = ranked.join(plan, (F.col("length") == F.col("planned")) & (slot >= 0) & (slot < F.col("count")))
-        sequence = F.col("first_sequence") + F.call_function("div", slot, F.col("each"))
-        offset = F.col("first_offset") + slot % F.col("each") * F.col("length")
-        return work.result(placed.select("row.*", sequence.alias("sequence_id"), offset.alias("offset")))
+        rows = work.result(pieces.select(F.coalesce("length", F.lit(0)).alias("length"), F.struct("*").alias("row")))
+    counts = dict(rows.groupBy(F.least("length", F.lit(capacity + 1))).count().collect())
+    schema = ", ".join(f"{name} long" for name in ("planned", "first_rank", *Slots._fields))
+    plan = F.broadcast(local_frame(spark, list(plan_slots(counts, capacity)), schema))
+
+    sizes = [(length, -(-count // pieces_per_shard)) for length, count in counts.items()]
+    sharded = rows.join(F.broadcast(local_frame(spark, sizes, "length long, shards long")), "length")
+    sharded = sharded.withColumn("shard", F.pmod(F.xxhash64("row.doc_id", "row.piece"), "shards"))
+    before = F.sum("count").over(Window.partitionBy("length").orderBy("shard")) - F.col("count")
+    earlier = sharded.groupBy("length", "shard").count().select("length", "shard", before.alias("before"))
+    own = F.row_number().over(Window.partitionBy("length", "shard").orderBy("row.doc_id", "row.piece")) - 1
+    ranked = sharded.join(earlier.hint("shuffle_hash"), ["length", "shard"]).withColumn("rank", F.col("before") + own)
+
+    slot = F.col("rank") - F.col("first_rank")
+    placed = ranked.join(plan, (F.col("length") == F.col("planned")) & (slot >= 0) & (slot < F.col("count")))
+    sequence = F.col("first_sequence") + F.call_function("div", slot, F.col("each"))
+    offset = F.col("first_offset") + slot % F.col("each") * F.col("length")
+    return placed.select("row.*", sequence.alias("sequence_id"), offset.alias("offset"))
