@@ -54,12 +54,11 @@ def keep_known_languages(
     model = fit_language_model(docs.where(~is_held_out(F.col("doc_id"))))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
+    held_out = docs.where(is_held_out(F.col("doc_id")) & F.col("lang").isNotNull()).select("text", "lang")
+    least = min(calibrated_score(identify_language(held_out, model), loss_rate), SUFFICIENT_LANGUAGE_SCORE)
     texts, row = _shielded(docs)
-    with WorkTables(spark, "identified") as work:
-        identified = work.result(identify_language(texts, model))
-    held_out = identified.where(is_held_out(F.col("doc_id"))).withColumn("lang", F.col(row)["lang"])
-    least = min(calibrated_score(held_out, loss_rate), SUFFICIENT_LANGUAGE_SCORE)
-    return _restored(identified.where((F.col("score") > 0) & (F.col("score") >= least)), row, docs, "text")
+    known = identify_language(texts, model).where((F.col("score") > 0) & (F.col("score") >= least))
+    return _restored(known, row, docs, "text")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
