@@ -2,18 +2,21 @@
 
 Spark reads a partitioned folder with the schema of one file, so a column that file lacks vanishes from all dates, and
 a changed type fails the scan. Here each date's footers give its own schema. Dates with the same schema form a
-generation, which is one ordinary scan; generations are conformed only when they are wanted as one table.
+generation, which is one ordinary scan; generations are conformed only when they are wanted as one table. If even the
+files of one date disagree on a type, they are sorted by their footers and that date alone is conformed.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from datetime import date
 from functools import cached_property, partial, reduce
 from itertools import pairwise
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +25,8 @@ from pyspark.sql import types as T
 from cardlake.functions.numbers import whole_part
 from cardlake.operators.shape import named
 from cardlake.session import concurrently, empty_frame, local_frame
+from cardlake.sources.files import list_files
+from cardlake.sources.footers import FileGroup, combined, group_by_schema
 from cardlake.storage import partition_values
 
 _CHANGE = "column_name string, change string, old_type string, new_type string"
@@ -87,6 +92,11 @@ def _converted(value: Column, source: T.DataType, target: T.DataType) -> Column:
     return value.try_cast(target)
 
 
+def as_text(value: Column, source: T.DataType) -> Column:
+    """A value of any type as text; a nested one as JSON."""
+    return _converted(value, source, T.StringType())
+
+
 def _conformed(field_of, source: T.StructType, target: T.StructType) -> Iterator[Column]:
     own = _by_name(source)
     for wanted in target:
@@ -101,6 +111,37 @@ def conform_to(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*_conformed(named, df.schema, schema))
 
 
+def merged_schema(spark: SparkSession, folder: str) -> T.StructType | None:
+    """The schema in which Spark can read all the files below ``folder``; ``None`` if they disagree on a type."""
+    try:
+        return spark.read.parquet(folder, mergeSchema=True).schema
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        return None
+
+
+def _file_groups(spark: SparkSession, folder: str) -> list[FileGroup]:
+    """The files that Spark would read, by schema. The order of the groups does not depend on the files' names."""
+    visible = [uri for uri, below, size in list_files(spark, folder) if size and not re.search(r"(^|/)[._]", below)]
+    groups = group_by_schema(spark, visible)
+    if damaged := [group.files[0] for group in groups if group.schema is None]:
+        raise ValueError(f"{damaged[0]} is not a whole Parquet file.")
+    return sorted(groups, key=lambda group: group.schema.json())
+
+
+def _scan_groups(spark: SparkSession, groups: Iterable[FileGroup], partitions: Sequence[str]) -> DataFrame:
+    values = {name: F.regexp_extract("_metadata.file_path", f".*/{name}=([^/]*)/", 1) for name in partitions}
+    parts = [group.scan(spark).withColumns(values) for group in combined(groups)]
+    schema = reduce(common_type, (part.schema for part in parts))
+    return reduce(DataFrame.union, (conform_to(part, schema) for part in parts))
+
+
+def scan_mixed_files(spark: SparkSession, folder: str, partitions: Sequence[str] = ()) -> DataFrame:
+    """Files that disagree on their types, as one table. The values of their ``partitions`` folders come as text."""
+    return _scan_groups(spark, _file_groups(spark, folder), partitions)
+
+
 class Generation(NamedTuple):
     """The dates that share a schema, and their rows as they were stored, with the date as a further column."""
 
@@ -116,17 +157,22 @@ class DatedTable:
     ):
         self.spark, self.folder, self.date_column = spark, folder, date_column
         self.dates = [day for day in partition_values(spark, folder, date_column) if only is None or day in only]
+        self._mixed: dict[str, list[FileGroup]] = {}
 
     def _folder_of(self, day: str) -> str:
         return f"{self.folder}/{self.date_column}={day}"
 
     def _stored_schema(self, day: str) -> T.StructType | None:
         try:
-            return self.spark.read.parquet(self._folder_of(day), mergeSchema=True).schema
+            schema = merged_schema(self.spark, self._folder_of(day))
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
             return None
+        if schema is None:
+            self._mixed[day] = _file_groups(self.spark, self._folder_of(day))
+            return reduce(common_type, (group.schema for group in self._mixed[day]))
+        return schema
 
     @cached_property
     def schemas(self) -> dict[str, T.StructType]:
@@ -150,8 +196,12 @@ class DatedTable:
 
         def scan(schema: T.StructType, dates: list[str]) -> DataFrame:
             own = [field for field in schema if field.name.lower() != self.date_column]
-            reader = self.spark.read.schema(T.StructType(own).add(self.date_column, "date"))
-            return reader.option("basePath", self.folder).parquet(*map(self._folder_of, dates))
+            wanted = T.StructType(own).add(self.date_column, "date")
+            plain = [self._folder_of(day) for day in dates if day not in self._mixed]
+            parts = [self.spark.read.schema(wanted).option("basePath", self.folder).parquet(*plain)] if plain else []
+            if groups := [group for day in dates for group in self._mixed.get(day, ())]:
+                parts.append(conform_to(_scan_groups(self.spark, groups, [self.date_column]), wanted))
+            return reduce(DataFrame.union, parts)
 
         return [Generation(dates, scan(schema, dates)) for schema, dates in by_schema.items()]
 

@@ -16,7 +16,7 @@ from cardlake.operators.shape import SchemaError, named
 from cardlake.session import empty_frame
 from cardlake.sources import pieces
 from cardlake.sources.csv_files import CSV, split_files
-from cardlake.sources.evolving import DatedTable
+from cardlake.sources.evolving import DatedTable, merged_schema
 from cardlake.sources.files import RECORDS_BEFORE
 from cardlake.sources.json_files import JSON, MARK, json_records
 from cardlake.sources.syntaxes import LINES
@@ -185,13 +185,16 @@ def landed_dates(spark: SparkSession, folder: str) -> list[str]:
 def scan_parquet(spark: SparkSession, folder: str, ingest_date: Day | None = None) -> DataFrame:
     """One dated Parquet extract, or all as one table with every column that any of them has.
 
-    With a date, no other folder is even listed.
+    With a date, no other extract is looked into. The files of one date may differ too.
     """
     if ingest_date is None:
         if not (table := DatedTable(spark, folder)).dates:
             raise FileNotFoundError(f"No extract was landed in {folder}.")
         return table.read()
-    return spark.read.option("basePath", folder).parquet(dated(folder, "ingest_date", ingest_date), mergeSchema=True)
+    extract = dated(folder, "ingest_date", ingest_date)
+    if (schema := merged_schema(spark, extract)) is None:
+        return DatedTable(spark, folder, only=[iso_day(ingest_date)]).read()
+    return spark.read.schema(schema).option("basePath", folder).parquet(extract)
 
 
 def newest_date(spark: SparkSession, folder: str, day: Day) -> str | None:
