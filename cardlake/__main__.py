@@ -22,6 +22,7 @@ from cardlake.storage import releasing_work_tables
 from cardlake.streaming.base import dropped_files_stream, parquet_stream
 from cardlake.streaming.bursts import BurstsStream
 from cardlake.streaming.cards import CardFilesStream, CardUpsertsStream
+from cardlake.streaming.evolving import RawZoneStream
 from cardlake.streaming.transactions import AcceptedTableStream, DedupeStream, HourlyTotalsStream, StandardizeStream
 
 EMPTY_FILES_EVERY_SECONDS = 600
@@ -93,6 +94,11 @@ def backfill_command(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"Standardized {len(jobs.backfill(spark, args.lake))} dates.")
 
 
+def follow_command(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Standardize each transactions extract when it lands, and again when it is corrected."""
+    RawZoneStream(spark, args.lake).follow(args.every).awaitTermination()
+
+
 def audit_command(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compare the standardized transactions with their raw extracts, and rebuild the dates that differ."""
     report = audit.audit_transactions(spark, args.lake, repair=not args.dry_run)
@@ -116,8 +122,11 @@ def stream_command(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on the files that land in a folder, from where it last stopped."""
     job = STREAMS[args.job](spark, args.lake)
     if not isinstance(job, CardFilesStream):
-        source = parquet_stream(spark, args.source, job.source_schema, args.files_per_increment)
-        job.start(source, args.every).awaitTermination()
+        if args.evolving:
+            job.follow(args.source, args.files_per_increment, args.every).awaitTermination()
+        else:
+            source = parquet_stream(spark, args.source, job.source_schema, args.files_per_increment)
+            job.start(source, args.every).awaitTermination()
         return
     query = job.start(dropped_files_stream(spark, args.source, args.files_per_increment), args.every)
     ended = False
@@ -201,6 +210,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("backfill", backfill_command, dated=False)
 
+    option = command("follow", follow_command, dated=False)
+    option("--every", help="keep running at this interval, such as '1 minute', instead of stopping when caught up")
+
     option = command("audit", audit_command, dated=False)
     option("--dry-run", action="store_true", help="only report")
 
@@ -216,6 +228,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("source", help="folder of raw Parquet files; for card-files, of CSV files in ingest_date=D folders")
     option("--every", help="keep running at this interval, such as '1 minute', instead of stopping when caught up")
     option("--files-per-increment", type=int)
+    option("--evolving", action="store_true", help="the Parquet files may differ in their columns, names and types")
 
     option = command("compact", compact_command, dated=False)
     option("--target-rows", type=int, default=1_000_000, help="the most rows in one file")

@@ -153,6 +153,11 @@ class Entity:
     def raw_schema(self) -> str:
         return ", ".join(f"{f.name} {f.type}" for f in self.fields)
 
+    def lacking(self, columns: Sequence[str]) -> list[str]:
+        """The headers of the required fields that are not among ``columns``."""
+        present = {name.lower() for name in columns}
+        return [f.header for f in self.fields if f.required and not present & {f.name.lower(), f.header.lower()}]
+
     def conform(self, raw: DataFrame) -> DataFrame:
         """Give every field its ``raw_`` name, values untouched. Other columns pass through."""
         spelled = names_by_lower_case(raw.columns)

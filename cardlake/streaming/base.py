@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
@@ -21,6 +22,7 @@ DELIVERED_FILES_SCHEMA = "file_id long, path string, ingest_date date, content s
 # The delivery day in the path of a dropped file.
 DROP_DATE = r".*/ingest_date=([0-9-]+)/"
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
@@ -35,13 +37,29 @@ def parquet_stream(spark: SparkSession, folder: str, schema: str, files_per_incr
     return _file_reader(spark, schema, files_per_increment).parquet(folder)
 
 
+def file_names_stream(
+    spark: SparkSession, folder: str, files_per_increment: int | None = None, replaceable: bool = False
+) -> DataFrame:
+    """The ``path`` of each file at any depth of ``folder`` as it lands. None is opened.
+
+    If files are ``replaceable``, one that is gone by the time of its increment is passed over.
+    """
+    reader = _file_reader(spark, _FILE_SCHEMA, files_per_increment).format("binaryFile")
+    return reader.options(recursiveFileLookup=True, ignoreMissingFiles=replaceable).load(folder).select("path")
+
+
+def drop_date(path: Column) -> Column:
+    """The D of the ``ingest_date=D`` folder that a file lies in; null if there is none."""
+    return F.regexp_extract(path, DROP_DATE, 1).try_cast("date")
+
+
 def dropped_files_stream(spark: SparkSession, folder: str, files_per_increment: int | None = None) -> DataFrame:
     """The non-empty files below ``<folder>/ingest_date=D`` as they are dropped, each as one row.
 
     ``file_id`` is a hash of the path, so a file keeps its id when an increment is replayed.
     """
-    schema = "path string, modificationTime timestamp, length long, content binary"
-    files = _file_reader(spark, schema, files_per_increment).format("binaryFile").load(f"{folder}/ingest_date=*/*")
+    reader = _file_reader(spark, _FILE_SCHEMA, files_per_increment).format("binaryFile")
+    files = reader.load(f"{folder}/ingest_date=*/*")
     ingest_date = F.regexp_extract("path", DROP_DATE, 1).cast("date")
     return files.select(F.xxhash64("path").alias("file_id"), "path", ingest_date.alias("ingest_date"), "content")
 
@@ -81,15 +99,18 @@ class StreamJob(ABC):
 
     def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the stored progress. The query ends once it has caught up, unless ``every`` sets an interval."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.transform(source).writeStream.outputMode(self.output_mode).foreachBatch(self._store_adaptively)
-        return writer.option("checkpointLocation", self.lake.state(self.name)).trigger(**trigger).start()
+        return self._run(self.transform(source), self.store, every)
 
     def catch_up(self, folder: str, files_per_increment: int | None = None) -> None:
         """Process every Parquet file in ``folder`` that has not been processed yet, then stop."""
         self.start(parquet_stream(self.spark, folder, self.source_schema, files_per_increment)).awaitTermination()
 
-    def _store_adaptively(self, increment: DataFrame, number: int) -> None:
-        """Spark turns adaptive execution off in a stream's own session, but storing an increment is a batch job."""
-        with setting(increment.sparkSession, _ADAPTIVE, self.spark.conf.get(_ADAPTIVE)):
-            self.store(increment, number)
+    def _run(self, rows: DataFrame, store: Callable[[DataFrame, int], None], every: str | None) -> StreamingQuery:
+        def store_adaptively(increment: DataFrame, number: int) -> None:
+            """Spark turns adaptive execution off in a stream's own session, but storing an increment is a batch job."""
+            with setting(increment.sparkSession, _ADAPTIVE, self.spark.conf.get(_ADAPTIVE)):
+                store(increment, number)
+
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = rows.writeStream.outputMode(self.output_mode).foreachBatch(store_adaptively)
+        return writer.option("checkpointLocation", self.lake.state(self.name)).trigger(**trigger).start()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Sequence
 from datetime import date
 from functools import cached_property, reduce
 
@@ -24,6 +25,7 @@ from cardlake.streaming.base import (
     read_increments,
     write_increment,
 )
+from cardlake.streaming.evolving import RecordStream, uniform_rejects
 
 # Each count, and the kinds of files or records that it adds up.
 _COUNTS = {
@@ -82,7 +84,7 @@ class CardFilesStream(StreamJob):
         return stored.groupBy("ingest_date").agg(*[F.sum(name).alias(name) for name in _COUNTS])
 
 
-class CardUpsertsStream(StreamJob):
+class CardUpsertsStream(RecordStream):
     """Keeps a table of each card's latest valid record, in whatever order the updates arrive.
 
     The latest drop wins, then the latest opening month, then the lowest ``src_row``. The stored record competes with
@@ -91,6 +93,7 @@ class CardUpsertsStream(StreamJob):
     """
 
     name = "latest_cards"
+    entity = CARDS
     source_schema = CARD_UPDATES_SCHEMA
 
     @cached_property
@@ -110,10 +113,16 @@ class CardUpsertsStream(StreamJob):
         )
 
     def store(self, increment: DataFrame, number: int) -> None:
+        self._write(self._valid(increment), CARDS.bad(CARDS.clean(increment)), number)
+
+    def store_parts(self, parts: Sequence[DataFrame], number: int) -> None:
+        self._write(reduce(DataFrame.union, map(self._valid, parts)), uniform_rejects(CARDS, parts), number)
+
+    def _write(self, valid: DataFrame, rejected: DataFrame, number: int) -> None:
         concurrently(
             self.spark,
-            lambda: write_increment(CARDS.bad(CARDS.clean(increment)), self.lake.quarantine(self.name), number),
-            lambda: self.table.add(self._valid(increment)),
+            lambda: write_increment(rejected, self.lake.quarantine(self.name), number),
+            lambda: self.table.add(valid),
         )
 
     def result(self) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Sequence
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ from cardlake.sinks.dated import replace_partitions
 from cardlake.sinks.table import GRACE_SECONDS, StoredTable
 from cardlake.standardize.outputs import split_records
 from cardlake.storage import partition_values
-from cardlake.streaming.base import RAW_TRANSACTIONS_SCHEMA, StreamJob, read_increments, write_increment
+from cardlake.streaming.base import RAW_TRANSACTIONS_SCHEMA, read_increments, write_increment
+from cardlake.streaming.evolving import RecordStream, uniform_rejects
 
 # So many hashes of arriving rows may be broadcast to pick out the stored rows that they could repeat.
 MOST_BROADCAST_KEYS = 2_000_000
@@ -31,7 +33,8 @@ def _midnight(day: int) -> Column:
     return F.date_from_unix_date(F.lit(day)).cast("timestamp_ntz")
 
 
-class TransactionsJob(StreamJob):
+class TransactionsJob(RecordStream):
+    entity = TRANSACTIONS
     source_schema = RAW_TRANSACTIONS_SCHEMA
 
     def _no_rows(self) -> DataFrame:
@@ -48,11 +51,18 @@ class StandardizeStream(TransactionsJob):
 
     def store(self, increment: DataFrame, number: int) -> None:
         with split_records(increment, TRANSACTIONS, LINEAGE) as (accepted, rejected):
-            good, bad = concurrently(
-                self.spark,
-                lambda: write_increment(accepted, self.lake.accepted(self.name), number),
-                lambda: write_increment(rejected, self.lake.quarantine(self.name), number),
-            )
+            self._write(accepted, rejected, number)
+
+    def store_parts(self, parts: Sequence[DataFrame], number: int) -> None:
+        accepted = reduce(DataFrame.union, (TRANSACTIONS.accepted(part, LINEAGE) for part in parts))
+        self._write(accepted, uniform_rejects(TRANSACTIONS, parts), number)
+
+    def _write(self, accepted: DataFrame, rejected: DataFrame, number: int) -> None:
+        good, bad = concurrently(
+            self.spark,
+            lambda: write_increment(accepted, self.lake.accepted(self.name), number),
+            lambda: write_increment(rejected, self.lake.quarantine(self.name), number),
+        )
         outcomes = good.select("ingest_date", F.lit(True).alias("accepted")).union(
             bad.select("ingest_date", F.lit(False))
         )
@@ -145,6 +155,7 @@ class HourlyTotalsStream(TransactionsJob):
     """Keeps a table of volume, fraud and errors per clock hour and channel; a late row corrects its own hour.
 
     The running totals are Spark's state, four rows per hour at most. Each increment upserts the ones that changed.
+    A job that follows files of any schema has no such state, so it must have followed them from its beginning.
     """
 
     name = "hourly_totals"
@@ -179,5 +190,17 @@ class HourlyTotalsStream(TransactionsJob):
         )
         self.table.expire()
 
+    def store_parts(self, parts: Sequence[DataFrame], number: int) -> None:
+        """The parts' totals are added to the stored ones, and the increment's number is committed with them."""
+
+        def added(totals: DataFrame) -> DataFrame:
+            measures = (field for field in totals.schema if field.name not in self.key)
+            return totals.groupBy(*self.key).agg(*(F.sum(f.name).cast(f.dataType).alias(f.name) for f in measures))
+
+        if self.table.mark != number:
+            totals = reduce(DataFrame.union, map(self.transform, parts))
+            self.table.merge(totals, month_label(F.col("hour_start")), added, mark=number)
+            self.table.expire()
+
     def result(self) -> DataFrame:
         return self.table.read(default_schema=self.transform(self._no_rows()).schema)
