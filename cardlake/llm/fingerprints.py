@@ -5,12 +5,16 @@ keeps its minimum. An empty bin borrows from the first filled one in a probe ord
 densification of Shrivastava (2017). Only the lowest bits of each bin are stored (Li and König, 2010); the agreements
 that this adds by chance are taken out again when two fingerprints are compared.
 
-Fingerprinting is one pass without a shuffle, and comparing is a few native bit operations.
+Fingerprinting is one pass without a shuffle, and comparing is a few native bit operations. Minima can be merged, so a
+very long text is taken in steps.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +24,23 @@ from pyspark.sql import functions as F
 from cardlake.llm import arrays
 from cardlake.llm.arrays import GOLDEN, Words
 from cardlake.llm.frames import over_chunks, with_fields
+from cardlake.llm.long_texts import Parts
 
+STEP_BYTES = 2**20
 _WORD_BITS = 64
 _EMPTY = np.uint64(2**64 - 1)
 
 
+def _word_hashes(texts: pa.Array, step_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word with A-Z lower-cased, and then a spare one; and which belong to each text."""
+    parts, hashes, counts = Parts.cut(texts, step_bytes, rb"\s"), [], []
+    for data, offsets in parts.steps():
+        words = Words.split(data | (data - np.uint8(ord("A")) < 26) * np.uint8(32), offsets)
+        hashes.append(words.hashes())
+        counts.append(np.diff(words.offsets))
+    return np.concatenate([*hashes, np.zeros(1, np.uint64)]), arrays.offsets_of(np.concatenate(counts))[parts.firsts]
+
+
 @dataclass(frozen=True)
 class Fingerprinter:
     """The default fingerprint has 128 bytes, and estimates a similarity with a standard error of at most 0.04."""
@@ -40,17 +56,21 @@ class Fingerprinter:
         if self.shingle_words < 1:
             raise ValueError("A shingle needs at least one word.")
 
-    def shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """A 64-bit hash of every shingle, repeats included, and the offsets of the texts. Each has at least one."""
-        data, offsets = arrays.bytes_of(texts)
-        words = Words.split(data | (data - np.uint8(ord("A")) < 26) * np.uint8(32), offsets)
-        lengths, hashes = np.diff(words.offsets), np.append(words.hashes(), np.uint64(0))
-        counts = np.maximum(lengths - self.shingle_words + 1, 1)
-        first, available = arrays.ranges(words.offsets[:-1], counts), np.repeat(lengths, counts)
-        shingles = np.full(len(first), self.seed + 1, np.uint64)
-        for step in range(self.shingle_words):
-            shingles = shingles * GOLDEN + hashes.take(first + step, mode="clip") * (step < available)
-        return arrays.mix(shingles), arrays.offsets_of(counts)
+    def shingles(self, texts: pa.Array, step_bytes: int = STEP_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """A 64-bit hash of every shingle, repeats included. Each text has at least one.
+
+        They come in steps of bounded size, each with the offsets of all texts' shingles within it.
+        """
+        hashes, offsets = _word_hashes(texts, step_bytes)
+        lengths, most = np.diff(offsets), max(step_bytes // 8, 1)
+        before = arrays.offsets_of(np.maximum(lengths - self.shingle_words + 1, 1))
+        for start in range(0, before[-1], most):
+            own = before.clip(start, start + most)
+            first = arrays.ranges((offsets + own - before)[:-1], np.diff(own))
+            shingles, available = np.full(len(first), self.seed + 1, np.uint64), np.repeat(lengths, np.diff(own))
+            for word in range(self.shingle_words):
+                shingles = shingles * GOLDEN + hashes.take(first + word, mode="clip") * (word < available)
+            yield arrays.mix(shingles), own - start
 
     def bin_minima(self, shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The smallest hash of each text in each bin."""
@@ -87,12 +107,13 @@ class Fingerprinter:
         shifts = np.arange(0, _WORD_BITS, self.bits, dtype=np.uint64)
         return np.bitwise_or.reduce(low.reshape(-1, len(shifts)) << shifts, axis=1).view(np.int64)
 
-    def kernel(self):
-        """A function from an Arrow array of texts to their fingerprints."""
+    def kernel(self, step_bytes: int = STEP_BYTES):
+        """A function from an Arrow array of texts to their fingerprints, which do not depend on ``step_bytes``."""
         probes, words = self.probe_order(), self.bins * self.bits // _WORD_BITS
 
         def fingerprints(texts: pa.Array) -> dict:
-            packed = self.pack(self.densify(self.bin_minima(*self.shingles(texts)), probes))
+            minima = reduce(np.minimum, starmap(self.bin_minima, self.shingles(texts, step_bytes)))
+            packed = self.pack(self.densify(minima, probes))
             return {"fingerprint": arrays.list_array(packed, np.arange(len(texts) + 1) * words)}
 
         return fingerprints

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -23,7 +25,7 @@ def estimates(spark, pairs, fingerprinter: Fingerprinter) -> list[float]:
 @pytest.mark.parametrize("words", [0, 3, 9, 60, 5000])
 def test_each_bin_has_its_minimum_or_that_of_the_first_filled_bin_it_probes(words):
     fingerprinter = Fingerprinter(bins=48)
-    shingles, offsets = fingerprinter.shingles(pa.array([prose(1, 40), prose(2, words)]))
+    [(shingles, offsets)] = fingerprinter.shingles(pa.array([prose(1, 40), prose(2, words)]))
     own: dict[int, int] = {}
     for shingle in sorted(shingles[offsets[1] :].tolist()):
         own.setdefault((shingle >> 32) * 48 >> 32, shingle >> 1)
@@ -56,6 +58,21 @@ def test_odd_texts_and_the_end_of_a_long_one(spark):
     assert set(equal) == {1.0} and max(blank, accent) < 0.08 and doubled == pytest.approx(0.5, abs=0.1)
 
 
+@pytest.mark.parametrize("step_bytes", [1, 7, 50, 999])
+def test_fingerprints_do_not_depend_on_the_size_of_the_steps(step_bytes):
+    texts = pa.array([*ODD_TEXTS, prose(1, 300), None, "x" * 2000, "few" + " " * 2000 + "Words\n", prose(2, 7), ""])
+    assert Fingerprinter().kernel(step_bytes)(texts) == Fingerprinter().kernel(10**9)(texts)
+
+
+def test_a_very_long_text_takes_only_a_few_times_its_size():
+    texts, kernel = pa.array([(prose(1, 2000) + " ") * 600]), Fingerprinter().kernel(2**16)
+    tracemalloc.start()
+    kernel(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4 * texts.nbytes
+
+
 def test_bad_keys_clashing_columns_and_no_rows(spark):
     found = fingerprint_documents(with_bad_keys(spark, prose(1, 30), "fingerprint", "_fields", "a.b"))
     rows = found.withColumn("hex", as_hex(F.col("fingerprint"))).collect()
