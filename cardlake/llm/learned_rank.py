@@ -11,15 +11,21 @@ without Python and without walking through the text.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.llm import arrays
 from cardlake.llm.frames import bound, over_chunks
+from cardlake.llm.long_texts import Parts
 
+# A longer text is fitted in parts of about so many bytes, whose segments then follow each other.
+PART_BYTES = 2**17
 # Slopes are fixed-point numbers, so that NumPy and Spark predict the very same offsets.
 SLOPE_BITS = 24
 _SEGMENT = "struct<rank: long, offset: long, slope: long, first_residual: long>"
@@ -41,18 +47,23 @@ def _line_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.roll(data == ord("\n"), 1)
 
 
-# For each kind of unit, the bytes at which one begins. A text's first byte always begins one.
-UNITS: dict[str, Callable[[np.ndarray, np.ndarray], np.ndarray]] = {
-    "code point": _code_point_starts,
-    "word": _word_starts,
-    "line": _line_starts,
+class Unit(NamedTuple):
+    """The bytes at which a unit ``starts``, besides a text's first; and a pattern ``after`` which one always does."""
+
+    starts: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    after: bytes
+
+
+UNITS = {
+    "code point": Unit(_code_point_starts, rb"(?=[^\x80-\xbf])"),
+    "word": Unit(_word_starts, rb"\S\s++"),
+    "line": Unit(_line_starts, rb"\n"),
 }
 
 
-def boundaries(texts: pa.Array, unit: str) -> tuple[np.ndarray, np.ndarray]:
+def boundaries(data: np.ndarray, offsets: np.ndarray, unit: str) -> tuple[np.ndarray, np.ndarray]:
     """The byte offset of each unit in its text and then the text's length; and which of them belong to each text."""
-    data, offsets = arrays.bytes_of(texts)
-    starts = UNITS[unit](data, offsets)
+    starts = UNITS[unit].starts(data, offsets)
     starts[offsets[:-1][np.diff(offsets) > 0]] = True
     places = np.flatnonzero(starts)
     firsts = np.searchsorted(places, offsets)
@@ -86,9 +97,8 @@ def fit_segments(values: np.ndarray, offsets: np.ndarray, spread: int) -> np.nda
     return np.sort(np.concatenate(settled))
 
 
-def build_indexes(texts: pa.Array, unit: str, residual_bits: int) -> dict:
-    """The fields of :data:`INDEX_SCHEMA` for each text."""
-    values, offsets = boundaries(texts, unit)
+def _fitted(values: np.ndarray, offsets: np.ndarray, residual_bits: int) -> pa.Array:
+    """The ``units``, ``segments`` and ``residuals`` of each text that has these boundaries."""
     firsts = fit_segments(values, offsets, 2**residual_bits - 1)
     lengths, by_text = np.diff(firsts, append=len(values)), np.searchsorted(firsts, offsets)
     text = arrays.owners(by_text)
@@ -114,27 +124,61 @@ def build_indexes(texts: pa.Array, unit: str, residual_bits: int) -> dict:
         slope=slopes,
         first_residual=pa.array(first_residual, mask=stored == 0),
     )
+    return arrays.struct_array(
+        units=np.diff(offsets) - 1,
+        segments=arrays.list_array(segments, by_text),
+        residuals=arrays.binary_array(packed, bytes_before[by_text]),
+    )
+
+
+def _needed(segments: pa.Array) -> np.ndarray:
+    """The numbers of the segments that do more than carry on an exact line of a whole slope in the same text."""
+    rank, offset, slope = (segments.field(name).to_numpy() for name in ("rank", "offset", "slope"))
+    exact = np.asarray(segments.field("first_residual").is_null()) & (slope % 2**SLOPE_BITS == 0)
+    on_line = (np.diff(slope) == 0) & (np.diff(offset) == np.diff(rank) * (slope[1:] >> SLOPE_BITS))
+    return np.flatnonzero(~np.append(False, exact[:-1] & exact[1:] & on_line & (rank[1:] > 0)))
+
+
+def build_indexes(texts: pa.Array, unit: str, residual_bits: int, part_bytes: int = PART_BYTES) -> dict:
+    """The fields of :data:`INDEX_SCHEMA` for each text. A part's segments are shifted past the parts before it."""
+    parts = Parts.cut(texts, part_bytes, UNITS[unit].after)
+    fitted = pa.concat_arrays([_fitted(*boundaries(*step, unit), residual_bits) for step in parts.steps()])
+    units, own = fitted.field("units").to_numpy(), fitted.field("segments").flatten()
+    by_part = fitted.field("segments").offsets.to_numpy()
+    (packed, bytes_before), part = arrays.bytes_of(fitted.field("residuals")), arrays.owners(by_part)
+
+    def shifted(name: str, amounts: np.ndarray) -> pa.Array:
+        return pc.add(own.field(name), parts.before(amounts)[part])
+
+    segments = arrays.struct_array(
+        rank=shifted("rank", units),
+        offset=shifted("offset", np.diff(parts.bounds)),
+        slope=own.field("slope"),
+        first_residual=shifted("first_residual", np.diff(bytes_before) * (8 // residual_bits)),
+    )
+    needed = _needed(segments)
     return {
-        "units": np.diff(offsets) - 1,
+        "units": np.diff(arrays.offsets_of(units)[parts.firsts]),
         "residual_bits": np.full(len(texts), residual_bits),
-        "segments": arrays.list_array(segments, by_text),
-        "residuals": arrays.binary_array(packed, bytes_before[by_text]),
+        "segments": arrays.list_array(segments.take(needed), np.searchsorted(needed, by_part[parts.firsts])),
+        "residuals": arrays.binary_array(packed, bytes_before[parts.firsts]),
     }
 
 
-def index_boundaries(docs: DataFrame, unit: str = "code point", residual_bits: int = 4) -> DataFrame:
+def index_boundaries(
+    docs: DataFrame, unit: str = "code point", residual_bits: int = 4, part_bytes: int = PART_BYTES
+) -> DataFrame:
     """Add ``boundary_index``, which knows the number of ``units`` of the ``text`` and where each begins.
 
     More ``residual_bits`` allow a larger error and so fewer segments; lookups are exact with any. A null text counts
     as empty and has no unit. Texts of any length are indexed whole, and every row on its own. Other columns pass
-    through unless named ``boundary_index``. No rows give no rows.
+    through unless named ``boundary_index``. No rows give no rows. ``part_bytes`` bounds the memory that fitting takes,
+    and changes no lookup.
     """
     if unit not in UNITS or residual_bits not in (1, 2, 4, 8):
         raise ValueError(f"The unit must be one of {', '.join(UNITS)}, and a residual has 1, 2, 4 or 8 bits.")
-    data = F.col("text").cast("binary")
-    built = over_chunks(
-        lambda: lambda texts: build_indexes(texts, unit, residual_bits), INDEX_SCHEMA, data, chunk_bytes=2**17
-    )
+    build = partial(build_indexes, unit=unit, residual_bits=residual_bits, part_bytes=part_bytes)
+    built = over_chunks(lambda: build, INDEX_SCHEMA, F.col("text").cast("binary"), chunk_bytes=PART_BYTES)
     return docs.withColumn("boundary_index", built)
 
 

@@ -5,15 +5,17 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 from itertools import accumulate
 
 import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from cardlake.llm import queries
 from cardlake.llm.fill_in_middle import Infilling, cut_indexed, fill_in_middle
-from cardlake.llm.learned_rank import index_boundaries, offset_of
+from cardlake.llm.learned_rank import PART_BYTES, build_indexes, index_boundaries, offset_of
 from cardlake.sqltext import expected_sql
 from tests.comparison import assert_matches_sql
 from tests.llm.corpus import ODD_TEXTS, frame, numbered, prose, with_bad_keys
@@ -43,15 +45,26 @@ def by_slicing(doc_id: int, text: str | None, unit: str, seed: int = 1) -> tuple
 
 
 @pytest.mark.parametrize(("unit", "bits"), [("code point", 1), ("code point", 4), ("word", 2), ("line", 8)])
-def test_the_index_finds_every_boundary(spark, unit, bits):
-    index = F.col("boundary_index")
+@pytest.mark.parametrize("part_bytes", [PART_BYTES, 45])
+def test_the_index_finds_every_boundary(spark, unit, bits, part_bytes):
+    index, indexed = F.col("boundary_index"), index_boundaries(frame(spark, TEXTS), unit, bits, part_bytes)
     offsets = F.transform(F.sequence(F.lit(0), index["units"]), lambda rank: offset_of(index, rank))
-    assert dict(index_boundaries(frame(spark, TEXTS), unit, bits).select("doc_id", offsets).collect()) == {
+    assert dict(indexed.select("doc_id", offsets).collect()) == {
         doc_id: [0, *accumulate(len(part.encode()) for part in re.findall(UNIT_PATTERNS[unit], text or ""))]
         for doc_id, text in TEXTS.items()
     }
 
 
+def test_fitting_a_very_long_text_takes_only_a_few_times_its_size():
+    text = uneven(1, 2000) * 60
+    texts = pa.array([text])
+    tracemalloc.start()
+    index = build_indexes(texts, "code point", 4)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert index["units"].tolist() == [len(text)] and peak < 3 * texts.nbytes
+
+
 def test_the_index_is_small(spark):
     texts = {1: "plain " * 50_000, 2: "日本語" * 50_000, 3: prose(1, 50_000)}
     even, wide, mixed = (row.boundary_index for row in sorted(index_boundaries(frame(spark, texts)).collect()))
