@@ -9,15 +9,19 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from cardlake.llm.arrays import bytes_of
 from cardlake.llm.repair_automaton import DROPPED, END, Costs, SuffixAutomaton, choose_routes
 from cardlake.operators.joins import lookup
 from cardlake.operators.numbering import sort_across_tasks
@@ -203,3 +207,32 @@ def repair_conversations(turns: DataFrame, costs: Costs | None = None, block_tur
     audits = F.sort_array(F.collect_list(F.struct("block", "audit")))
     totals = (F.when(F.every(F.isnotnull(name)), F.try_sum(name)).alias(name) for name in (*_COUNTS, "cost"))
     return Repair(plans.groupBy("conv_id").agg(*totals, F.array_join(audits["audit"], "").alias("audit")), repaired)
+
+
+def _running_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The last conversation of a batch stays open, as its lines may go on in the next."""
+    open_id, digests = [], []
+    for batch in batches:
+        (data, offsets), heads = bytes_of(batch["line"]), np.flatnonzero(batch["position"].to_numpy() == 0)
+        bounds = [*offsets[heads].tolist(), len(data)]
+        if digests:
+            digests[0].update(data[: bounds[0]])
+        digests += [hashlib.sha256(data[start:end]) for start, end in pairwise(bounds)]
+        ids = pa.concat_arrays([*open_id, batch["conv_id"].take(heads)])
+        if len(ids) > 1:
+            yield pa.record_batch({"conv_id": ids[:-1], "sha256": [digest.hexdigest() for digest in digests[:-1]]})
+        open_id, digests = [ids[-1:]], digests[-1:]
+    if digests:
+        yield pa.record_batch({"conv_id": open_id[0], "sha256": [digests[0].hexdigest()]})
+
+
+def transcript_digests(repaired: DataFrame) -> DataFrame:
+    """The ``sha256`` of each conversation among the turns of a :class:`Repair`: of its lines ``role:text``, joined.
+
+    SHA-256 takes its input in order, so one task sees all lines of a conversation. They stream past it from a sort that
+    can spill, and no conversation is ever held whole. One that has no turn left has no row.
+    """
+    line = F.concat(F.when(F.col("position") > 0, "\n").otherwise(""), F.concat_ws(":", "role", "text"))
+    lines = repaired.select("conv_id", "position", line.cast("binary").alias("line"))
+    schema = f"conv_id {repaired.schema['conv_id'].dataType.simpleString()}, sha256 string"
+    return lines.repartition("conv_id").sortWithinPartitions("conv_id", "position").mapInArrow(_running_digests, schema)

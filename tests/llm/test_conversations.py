@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from collections import defaultdict
 from itertools import product
@@ -9,7 +10,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from cardlake.llm.conversations import repair_conversations
+from cardlake.llm.conversations import repair_conversations, transcript_digests
 from cardlake.llm.repair_automaton import FINISHED, START, Costs, SuffixAutomaton
 from cardlake.session import local_frame
 from tests.llm.plain_repair import cheapest_script, repaired
@@ -78,6 +79,18 @@ def test_one_very_long_conversation_is_spread_over_tasks(spark, configured):
     assert kept.where(F.col("position") == F.col("turn")).count() == 60_000 and len(kept.inputFiles()) > 4
 
 
+@pytest.mark.parametrize("batch_rows", ["1", "7", "10000"])
+def test_digests_are_those_of_whole_transcripts_however_the_lines_are_batched(spark, configured, batch_rows):
+    chats = {f"c{n}": [("user", "é\n" * (at % 3)) for at in range(n * n)] for n in range(1, 15)}
+    rows = [(key, at, *line) for key, lines in chats.items() for at, line in enumerate(lines)]
+    turns = local_frame(spark, rows[::-1], "conv_id string, position long, role string, text string")
+    with configured({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        found = transcript_digests(turns).collect()
+    whole = {key: "\n".join(map(":".join, lines)).encode() for key, lines in chats.items()}
+    assert sorted(found) == sorted((key, hashlib.sha256(text).hexdigest()) for key, text in whole.items())
+    assert transcript_digests(turns.limit(0)).collect() == []
+
+
 def test_rows_without_a_conversation_clashing_columns_and_no_rows(spark):
     rows = [(None, 0, "user", "Lost.", 1, 1, 1), (1, 0, "user", "Hi.", 1, 1, 1), (1, 3, "user", "Hello.", 1, 1, 1)]
     turns = local_frame(spark, rows, f"{SCHEMA}, place int, audit int, _origin int")
