@@ -155,7 +155,7 @@ class HourlyTotalsStream(TransactionsJob):
     """Keeps a table of volume, fraud and errors per clock hour and channel; a late row corrects its own hour.
 
     The running totals are Spark's state, four rows per hour at most. Each increment upserts the ones that changed.
-    A job that follows files of any schema has no such state, so it must have followed them from its beginning.
+    A job that follows files of any schema has no such state, so it cannot change between the two ways.
     """
 
     name = "hourly_totals"
@@ -169,9 +169,16 @@ class HourlyTotalsStream(TransactionsJob):
 
     def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
         """The state is small at any volume, and every partition of it costs a file per increment."""
+        if self.table.mark is not None:
+            raise ValueError("These totals were begun by following files of any schema, and must go on that way.")
         with setting(source.sparkSession, "spark.sql.shuffle.partitions", str(self.state_partitions)):
             return super().start(source, every)
 
+    def follow(self, folder: str, files_per_increment: int | None = None, every: str | None = None) -> StreamingQuery:
+        if self.table.partitions and self.table.mark is None:
+            raise ValueError("These totals were begun on files of a fixed schema, and must go on that way.")
+        return super().follow(folder, files_per_increment, every)
+
     def transform(self, source: DataFrame) -> DataFrame:
         hour_start = F.make_timestamp_ntz("txn_year", "txn_month", "txn_day", "hour", F.lit(0), F.lit(0))
         return TRANSACTIONS.accepted(source).groupBy(hour_start.alias("hour_start"), "use_chip").agg(
