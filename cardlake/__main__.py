@@ -13,7 +13,7 @@ from cardlake.ingest import landing, loads, user_ids
 from cardlake.ingest.pulls import DropPull
 from cardlake.lake import Lake, iso_day
 from cardlake.plans import ENTITIES
-from cardlake.session import local_frame
+from cardlake.session import SESSION_SETTINGS, local_frame
 from cardlake.sinks.dated import land_extract, replace_folder, write_json
 from cardlake.sources.files import list_drop_folder
 from cardlake.sources.warehouse import CatalogWarehouse, JdbcWarehouse, Warehouse, extract
@@ -247,7 +247,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("cardlake").setLevel(logging.INFO)
     try:
         with releasing_work_tables():
-            args.run(SparkSession.builder.appName("cardlake").getOrCreate(), args)
+            args.run(SparkSession.builder.appName("cardlake").config(map=SESSION_SETTINGS).getOrCreate(), args)
     except (FileNotFoundError, ValueError) as error:
         raise SystemExit(f"cardlake: {error}") from error
 
