@@ -144,14 +144,15 @@ def test_renamed_and_retyped_files_give_every_job_its_usual_result(spark, lake,
     assert_same_rows(job.result().collect(), usual.result().collect())
 
 
-def test_running_totals_refuse_to_change_the_way_they_are_kept(spark, tmp_path):
+def test_running_totals_refuse_to_change_how_they_are_kept(spark, tmp_path):
     rows = with_lineage(extracts(spark)[1], DAYS[0])
     followed, fixed = (HourlyTotalsStream(spark, Lake(f"{tmp_path}/{name}")) for name in ("followed", "fixed"))
+    rows.write.parquet(f"{tmp_path}/inbox")
     followed.store_parts([rows], 0)
     fixed.store(fixed.transform(rows), 0)
     for other_way in (followed.catch_up, fixed.follow):
         with pytest.raises(ValueError, match="must go on that way"):
-            other_way(str(tmp_path))
+            other_way(f"{tmp_path}/inbox")
 
 
 def test_the_dated_outputs_follow_new_and_corrected_extracts(spark, lake):
