@@ -23,10 +23,6 @@ MOST_CONCURRENT_ACTIONS = 8
 MOST_BYTES_PER_TASK = 128 * 2**20
 FEWEST_BYTES_PER_TASK = 2**19
 
-# For a session that runs these jobs. PySpark would otherwise record where each of their many expressions was built,
-# at several calls to the JVM apiece, only to quote that line in an error message.
-SESSION_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
-
 _RESIZE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 # For each setting that is changed just now: its own value, and then those of the blocks that are open.
 _CHANGES: dict[tuple[SparkSession, str], list[tuple[str | None, object]]] = {}
