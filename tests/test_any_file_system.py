@@ -124,3 +124,26 @@ def test_members_are_inflated_once_by_tasks_of_their_own_and_damage_stages_nothi
     tasks = [path.name.split()[0] for path in marks.glob("[!.]*")]
     assert len(tasks) == len(set(tasks)) == 2
     assert stage("damaged") == {("unreadable", None)} and not list(Path(lake.staging).glob("*/*"))
+
+
+def test_many_files_are_listed_and_read_without_a_call_to_the_jvm_for_each(spark, tmp_path, mount, monkeypatch):
+    contents = {f"{number}/_d [{number}].csv": b"%d" % number for number in range(1500)}
+    fill(tmp_path / "drop", contents)
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda *args, **more: calls.append(1) or send(*args, **more))
+    listed = files.list_files(spark, f"{mount}/drop")
+    blocks = files.read_blocks(spark, [(uri, size) for uri, _, size in listed], 2000)
+    assert len(calls) < len(contents)
+    assert {path: size for _, path, size in listed} == {name: len(content) for name, content in contents.items()}
+    read = {listed[row.number][1]: bytes(row.content) for row in blocks.collect() if row.content}
+    assert read == contents
+
+
+def test_files_of_several_mounts_are_each_handled_once(spark, tmp_path, mount, monkeypatch):
+    monkeypatch.setattr(files, "FILES_PER_MOUNT", 2)
+    contents = {f"{number}.csv": b"x" * number for number in range(3)}
+    fill(tmp_path / "drop", contents)
+    listed = files.list_drop_folder(spark, f"{mount}/drop", DAY)
+    digests = files.digest_files(listed.withColumn("name", listed.path)).orderBy("file_id").collect()
+    assert [row.sha256 for row in digests] == [hashlib.sha256(content).hexdigest() for content in contents.values()]
