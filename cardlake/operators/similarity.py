@@ -4,20 +4,26 @@ Cut the shorter text into six parts. Two edits touch at most two of them, so the
 longer text, shifted by a known amount. Texts are joined on such four-part signatures, which cover two thirds of a
 text of any length, and only those that meet are compared. No pair is missed. The idea is that of Li et al.,
 "Pass-Join" (2011), with more parts for a sharper filter.
+
+A text has 150 signatures, so the texts of a small block are cheaper to compare with each other directly.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.operators.joins import pair_up
+from cardlake.operators.joins import lookup, pair_up
+from cardlake.storage import materialize
 
 MOST_EDITS = 2
 PARTS = 6
+LARGEST_SMALL_BLOCK = 64
+SIGNED_TEXTS_PER_TASK = 10_000
 
 
 def _signatures(texts: DataFrame, text: str, growths: Sequence[tuple[int, int]]) -> DataFrame:
@@ -39,21 +45,32 @@ def _signatures(texts: DataFrame, text: str, growths: Sequence[tuple[int, int]])
     return cut.where(length >= 0).withColumn("_signature", F.xxhash64(length, first, second, *pieces)).drop("_cut")
 
 
+def _sharing_a_signature(texts: DataFrame, block: Sequence[str], text: str) -> DataFrame:
+    # Sized by their input, the tasks would be far too few for the signatures that they make.
+    fewest = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(fewest, math.ceil(texts.count() / SIGNED_TEXTS_PER_TASK))
+    texts, changes = texts.repartition(tasks), range(-MOST_EDITS, MOST_EDITS + 1)
+    growths = [(a, b) for a, b in product(changes, changes) if abs(a) + abs(b) <= MOST_EDITS and a + b >= 0]
+    shorter = _signatures(texts, text, [(0, 0)]).withColumnRenamed(text, "text_a")
+    longer = _signatures(texts, text, growths).withColumnRenamed(text, "text_b")
+    return pair_up(longer, shorter, [*block, "_signature"], "text_a", tasks=tasks)
+
+
 def near_texts(df: DataFrame, block: Sequence[str], text: str) -> DataFrame:
     """Each pair of different texts in the same ``block`` that are one or two edits apart, once.
 
     The result has ``block``, ``text_a``, ``text_b`` and ``distance``. An edit inserts, deletes or replaces one
     code point.
     """
-    # A fixed number of tasks: sized by their input, they would be far too few for the signatures that they make.
-    texts = (
-        df.select(*block, text).distinct().repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    )
-    changes = range(-MOST_EDITS, MOST_EDITS + 1)
-    growths = [(a, b) for a, b in product(changes, changes) if abs(a) + abs(b) <= MOST_EDITS and a + b >= 0]
-    shorter = _signatures(texts, text, [(0, 0)]).withColumnRenamed(text, "text_a")
-    longer = _signatures(texts, text, growths).withColumnRenamed(text, "text_b")
-    in_order = (F.length("text_a") < F.length("text_b")) | (F.col("text_a") < F.col("text_b"))
-    met = pair_up(longer, shorter, [*block, "_signature"], "text_a")
-    candidates = met.where(in_order).select(*block, "text_a", "text_b").distinct()
+    texts = df.select(*block, text).distinct()
+    sizes = texts.groupBy(*block).agg((F.count("*") > LARGEST_SMALL_BLOCK).alias("_large"))
+    texts = materialize(lookup(texts, sizes, block, "inner"), "texts")
+    small, large = (texts.where(F.col("_large") == is_large).drop("_large") for is_large in (False, True))
+
+    growth = F.length("text_b") - F.length("text_a")
+    in_order = growth.between(1, MOST_EDITS) | ((growth == 0) & (F.col("text_a") < F.col("text_b")))
+    candidates = small.toDF(*block, "text_a").join(small.toDF(*block, "text_b"), list(block)).where(in_order)
+    if not large.isEmpty():
+        met = _sharing_a_signature(large, block, text).where(in_order)
+        candidates = candidates.union(met.select(*block, "text_a", "text_b").distinct())
     return candidates.withColumn("distance", F.levenshtein("text_a", "text_b", MOST_EDITS)).where(F.col("distance") > 0)
