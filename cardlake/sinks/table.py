@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardlake.session import cached, empty_frame, estimated_bytes
-from cardlake.storage import Journal, discard, list_names, partition_values
+from cardlake.storage import Journal, discard, list_names, open_files, partition_values
 
 # How long a reader may go on with a version of a table that has been replaced.
 GRACE_SECONDS = 6 * 3600
@@ -89,7 +89,8 @@ class StoredTable:
         data = f"{self.folder}/data/{write}"
         named = rows.withColumn("part", partition.cast("string"))
         _WRITTEN.add(data)
-        (arrange(named) if arrange else named.hint("rebalance", "part")).write.partitionBy("part").parquet(data)
+        with open_files(rows.sparkSession):
+            (arrange(named) if arrange else named.hint("rebalance", "part")).write.partitionBy("part").parquet(data)
         current = {} if only is None else self._state()["partitions"]
         partitions = {name: earlier for name, earlier in current.items() if name not in only}
         partitions.update(dict.fromkeys(partition_values(self.spark, data, "part"), write))

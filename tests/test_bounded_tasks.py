@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import threading
+
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from cardlake import storage
+from cardlake.ingest import queries as ingest
 from cardlake.operators import similarity
 from cardlake.session import local_frame
 
@@ -13,6 +18,25 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def sorting_writes(spark, monkeypatch) -> list[bool]:
+    """For each partitioned write, whether its tasks sort all their rows by folder."""
+    seen, partition_by, save = [], DataFrameWriter.partitionBy, DataFrameWriter.save
+
+    def marked(writer, *columns):
+        writer.is_partitioned = True
+        return partition_by(writer, *columns)
+
+    def noted(writer, *args, **options):
+        if getattr(writer, "is_partitioned", False):
+            seen.append(spark.conf.get(storage.OPEN_FILES_SETTING) == "0")
+        return save(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", marked)
+    monkeypatch.setattr(DataFrameWriter, "save", noted)
+    return seen
+
+
 def test_the_texts_of_small_blocks_are_compared_without_signatures(spark):
     rows = [(1, "maria"), (1, "marie"), (1, "maria"), (1, "amarias"), (1, "jo"), (2, "mario"), (None, "maria")]
     pairs = similarity.near_texts(local_frame(spark, rows, "block int, text string"), ["block"], "text")
@@ -25,3 +49,22 @@ def test_more_texts_in_large_blocks_get_more_tasks(spark, monkeypatch):
     texts = spark.range(10, 80).select(F.lit(1).alias("block"), F.col("id").cast("string").alias("text"))
     pairs = similarity.near_texts(texts, ["block"], "text")
     assert ", 14), REPARTITION_BY_NUM" in plan_of(pairs) and pairs.count() == 70 * 69 // 2
+
+
+def test_the_newest_share_lands_without_a_sort_by_date(spark, awkward_dir, sorting_writes):
+    assert ingest.extract_newest_share(spark, awkward_dir).count() and set(sorting_writes) == {False}
+
+
+def test_a_write_that_must_sort_waits_for_those_that_do_not(spark):
+    seen = []
+
+    def sort() -> None:
+        with storage.open_files(spark, 0):
+            seen.append(spark.conf.get(storage.OPEN_FILES_SETTING))
+
+    with storage.open_files(spark, 3):
+        (thread := threading.Thread(target=sort)).start()
+        thread.join(0.3)
+        seen.append(spark.conf.get(storage.OPEN_FILES_SETTING))
+    thread.join()
+    assert seen == ["3", "0"]
