@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.operators.dedup import top_per_key
+from cardlake.operators.dedup import spread_by_key, top_per_key
 from cardlake.operators.joins import lookup
 from cardlake.operators.rules import is_rejected
 from cardlake.operators.shape import trim_strings
@@ -56,7 +56,8 @@ def review_sample(raw: DataFrame, size: int = 20) -> DataFrame:
     outcome = F.when(is_rejected(TRANSACTIONS.rules), "rejected").otherwise("accepted").alias("outcome")
     stratum = ["ingest_date", "outcome"]
     delivered = [F.col(f"raw_{name}").alias(name) for name in ("amount", "txn_time")]
-    rows = TRANSACTIONS.clean(raw).select("src_row", "ingest_date", outcome, *delivered).distinct()
+    rows = TRANSACTIONS.clean(raw).select("src_row", "ingest_date", outcome, *delivered)
+    rows = spread_by_key(rows, ["src_row"]).distinct()
     drawn = top_per_key(rows, stratum, [F.sha2(F.col("src_row").cast("string"), 256)], size, "draw")
     sizes = rows.groupBy(*stratum).agg(F.count("*").alias("stratum_rows"))
     weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))

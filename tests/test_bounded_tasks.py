@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import threading
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from cardlake import storage
 from cardlake.ingest import queries as ingest
 from cardlake.operators import similarity
+from cardlake.quality import queries as quality
 from cardlake.session import local_frame
 
 
@@ -18,6 +21,11 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def groups_before_any_shuffle(df: DataFrame) -> bool:
+    steps = re.findall(r"HashAggregate|Exchange|FileScan", plan_of(df))
+    return ("HashAggregate", "FileScan") in pairwise(steps)
+
+
 @pytest.fixture
 def sorting_writes(spark, monkeypatch) -> list[bool]:
     """For each partitioned write, whether its tasks sort all their rows by folder."""
@@ -68,3 +76,7 @@ def test_a_write_that_must_sort_waits_for_those_that_do_not(spark):
         seen.append(spark.conf.get(storage.OPEN_FILES_SETTING))
     thread.join()
     assert seen == ["3", "0"]
+
+
+def test_no_task_of_a_sample_holds_all_the_rows_that_it_reads(spark, awkward_dir):
+    assert not groups_before_any_shuffle(quality.review_sample(spark, awkward_dir))
