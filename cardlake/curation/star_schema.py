@@ -11,12 +11,13 @@ from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.ingest.loads import NAMESPACE
 from cardlake.operators.joins import lookup
 from cardlake.operators.numbering import sequential_id
+from cardlake.operators.shape import named
 from cardlake.plans.cards import CARD_KEY
 from cardlake.session import concurrently
 from cardlake.sources.warehouse import CatalogWarehouse
@@ -44,18 +45,27 @@ class StarSchema:
     def table(self, name: str) -> DataFrame:
         return self.warehouse.table(f"{self.namespace}.{self.prefix}{name}")
 
+    def _cards_with_users(
+        self, of_user: Sequence[Column | str] = (), of_card: Sequence[Column | str] = ()
+    ) -> DataFrame:
+        """A card names its user, so joining the two dimensions first saves a shuffle of all the facts."""
+        users = self.table(USER.table).select(USER.key, *USER.identifiers, *of_user)
+        cards = self.table(CARD.table).select(CARD.key, *CARD.identifiers, *of_card)
+        # Stored, its true size is known, and a small one is broadcast.
+        return materialize(lookup(cards, users, USER.identifiers, "inner"), "cards-with-users")
+
     @releasing_work_tables()
     def update(self, dimension: Dimension, transactions: DataFrame, delivered: DataFrame | None) -> None:
         """Give the ``delivered`` members, one row each, their new values, and add the members that are missing."""
         identifiers, key, name = list(dimension.identifiers), dimension.key, self.prefix + dimension.table
-        named = transactions.select(identifiers).distinct()
-        delivered = named if delivered is None else delivered
+        in_use = transactions.select(identifiers).distinct()
+        delivered = in_use if delivered is None else delivered
         delivered = materialize(delivered.withColumn("placeholder", F.lit(False)), "delivered")
         stored = delivered.limit(0).withColumn(key, F.lit(None).cast("long"))
         if self.warehouse.has_table(self.namespace, name):
             stored = self.table(dimension.table)
 
-        unknown = named.union(delivered.select(identifiers)).distinct().join(stored, identifiers, "left_anti")
+        unknown = in_use.union(delivered.select(identifiers)).distinct().join(stored, identifiers, "left_anti")
         first_key = 1 + (stored.agg(F.max(key)).first()[0] or 0)
         added = sequential_id(unknown, key, identifiers).withColumn(key, F.col(key) + first_key)
         members = stored.unionByName(added.withColumn("placeholder", F.lit(True)), allowMissingColumns=True)
@@ -69,21 +79,21 @@ class StarSchema:
         facts = transactions = materialize(transactions, "facts")
         deliveries = zip(DIMENSIONS, (users, cards, None), strict=True)
         concurrently(facts.sparkSession, *(partial(self.update, each, facts, rows) for each, rows in deliveries))
-        for table, key, identifiers in DIMENSIONS:
-            keys = self.table(table).select(key, *identifiers)
-            facts = lookup(facts, keys, identifiers, "inner", sized_by=transactions)
-        facts = facts.drop(*(name for dimension in DIMENSIONS for name in dimension.identifiers))
+        merchants = self.table(MERCHANT.table).select(MERCHANT.key, *MERCHANT.identifiers)
+        for members, identifiers in ((merchants, MERCHANT.identifiers), (self._cards_with_users(), CARD.identifiers)):
+            facts = lookup(facts, members, identifiers, "inner", sized_by=transactions)
+        values = transactions.drop(*(name for dimension in DIMENSIONS for name in dimension.identifiers)).columns
+        facts = facts.select(*map(named, values), *(dimension.key for dimension in DIMENSIONS))
         self.warehouse.switch_partition(facts, self.namespace, self.prefix + FACTS, "load_no", load_no)
         return {name: self.table(name).count() for name in (FACTS, *(dimension.table for dimension in DIMENSIONS))}
 
     def read(self, user_columns: Sequence[str] = (), card_columns: Sequence[str] = ()) -> DataFrame:
         """The facts with their members' identifiers, whether those are placeholders, and the given columns of them."""
-        wanted = {
-            USER: ["user_id", *user_columns, F.col("placeholder").alias("user_placeholder")],
-            CARD: ["card_id", *card_columns, F.col("placeholder").alias("card_placeholder")],
-            MERCHANT: ["merchant_name"],
-        }
-        rows = facts = self.table(FACTS)
-        for (table, key, _), columns in wanted.items():
-            rows = lookup(rows, self.table(table).select(key, *columns), [key], "inner", sized_by=facts)
-        return rows
+        members = self._cards_with_users(
+            [*user_columns, F.col("placeholder").alias("user_placeholder")],
+            [*card_columns, F.col("placeholder").alias("card_placeholder")],
+        )
+        facts, merchants = self.table(FACTS), self.table(MERCHANT.table).select(MERCHANT.key, "merchant_name")
+        shown = "user_id", *user_columns, "user_placeholder", "card_id", *card_columns, "card_placeholder"
+        rows = lookup(facts, members.select(USER.key, CARD.key, *shown), [USER.key, CARD.key], "inner")
+        return lookup(rows, merchants, [MERCHANT.key], "inner", sized_by=facts)

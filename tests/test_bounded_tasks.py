@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from cardlake import storage
+from cardlake.curation import star_schema
 from cardlake.ingest import queries as ingest
 from cardlake.operators import similarity
 from cardlake.quality import queries as quality
 from cardlake.session import local_frame
+from cardlake.sources.warehouse import CatalogWarehouse
 
 
 def plan_of(df: DataFrame) -> str:
@@ -80,3 +82,20 @@ def test_a_write_that_must_sort_waits_for_those_that_do_not(spark):
 
 def test_no_task_of_a_sample_holds_all_the_rows_that_it_reads(spark, awkward_dir):
     assert not groups_before_any_shuffle(quality.review_sample(spark, awkward_dir))
+
+
+def test_facts_meet_their_three_dimensions_in_two_joins(spark, tmp_path, monkeypatch):
+    joined, lookup = [], star_schema.lookup
+
+    def noted(rows, *args, **options):
+        joined.append("amount" in rows.columns)
+        return lookup(rows, *args, **options)
+
+    monkeypatch.setattr(star_schema, "lookup", noted)
+    star = star_schema.StarSchema(CatalogWarehouse(spark, str(tmp_path)), prefix="two_joins_")
+    rows = [(1, 0, "a", 5), (2, 0, "b", 6)]
+    facts = local_frame(spark, rows, "user_id long, card_id long, merchant_name string, amount int")
+    cards = local_frame(spark, [(2, 0), (3, 0)], "user_id long, card_id long")
+    star.load(1, facts, local_frame(spark, [(1,)], "user_id long"), cards)
+    read = star.read().select(*facts.columns, "user_placeholder", "card_placeholder").collect()
+    assert sorted(map(tuple, read)) == [(*rows[0], False, True), (*rows[1], True, False)] and sum(joined) == 2 + 2
