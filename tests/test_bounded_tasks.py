@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from cardlake import storage
 from cardlake.curation import star_schema
 from cardlake.ingest import queries as ingest
+from cardlake.inputs import raw_table
 from cardlake.operators import similarity
 from cardlake.quality import queries as quality
 from cardlake.session import local_frame
+from cardlake.sinks.dated import land_extract
 from cardlake.sources.warehouse import CatalogWarehouse
+from cardlake.standardize import audit
 
 
 def plan_of(df: DataFrame) -> str:
@@ -47,6 +50,12 @@ def sorting_writes(spark, monkeypatch) -> list[bool]:
     return seen
 
 
+@pytest.fixture
+def landed_lake(spark, awkward_dir, lake):
+    land_extract(raw_table(spark, awkward_dir, "transactions"), lake.raw("transactions"))
+    return lake
+
+
 def test_the_texts_of_small_blocks_are_compared_without_signatures(spark):
     rows = [(1, "maria"), (1, "marie"), (1, "maria"), (1, "amarias"), (1, "jo"), (2, "mario"), (None, "maria")]
     pairs = similarity.near_texts(local_frame(spark, rows, "block int, text string"), ["block"], "text")
@@ -99,3 +108,7 @@ def test_facts_meet_their_three_dimensions_in_two_joins(spark, tmp_path, monkeyp
     star.load(1, facts, local_frame(spark, [(1,)], "user_id long"), cards)
     read = star.read().select(*facts.columns, "user_placeholder", "card_placeholder").collect()
     assert sorted(map(tuple, read)) == [(*rows[0], False, True), (*rows[1], True, False)] and sum(joined) == 2 + 2
+
+
+def test_an_audit_rebuilds_dates_without_a_sort_by_date(spark, landed_lake, sorting_writes):
+    assert audit.audit_transactions(spark, landed_lake).count() and set(sorting_writes) == {False}
