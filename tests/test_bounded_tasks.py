@@ -15,11 +15,13 @@ from cardlake.curation import star_schema
 from cardlake.ingest import queries as ingest
 from cardlake.inputs import raw_table
 from cardlake.operators import similarity
+from cardlake.plans import TRANSACTIONS
 from cardlake.quality import queries as quality
 from cardlake.session import local_frame
 from cardlake.sinks.dated import land_extract
 from cardlake.sources.warehouse import CatalogWarehouse
 from cardlake.standardize import audit
+from cardlake.standardize.restatement import Restatement
 
 
 def plan_of(df: DataFrame) -> str:
@@ -112,3 +114,8 @@ def test_facts_meet_their_three_dimensions_in_two_joins(spark, tmp_path, monkeyp
 
 def test_an_audit_rebuilds_dates_without_a_sort_by_date(spark, landed_lake, sorting_writes):
     assert audit.audit_transactions(spark, landed_lake).count() and set(sorting_writes) == {False}
+
+
+def test_a_restatement_rebuilds_dates_without_a_sort_by_date(spark, landed_lake, sorting_writes):
+    Restatement(spark, landed_lake, TRANSACTIONS.revised("2"), ["amount"]).run()
+    assert set(sorting_writes) == {False}
