@@ -7,13 +7,14 @@ import time
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Collection
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardlake.session import cached, empty_frame, estimated_bytes
+from cardlake.session import cached, concurrently, empty_frame, estimated_bytes
 from cardlake.storage import Journal, discard, list_names, open_files, partition_values
 
 # How long a reader may go on with a version of a table that has been replaced.
@@ -28,11 +29,6 @@ def _is_untidy(file_rows: Collection[int], target_rows: int) -> bool:
     return max(file_rows) > target_rows or len(file_rows) > math.ceil(2 * sum(file_rows) / target_rows)
 
 
-def _files_for(rows: int, target_rows: int) -> int:
-    """Several files are filled to about three quarters, which leaves room for the unevenness of dealing rows out."""
-    return 1 if rows <= target_rows else math.ceil(rows / (0.75 * target_rows))
-
-
 class StoredTable:
     """Partition folders, and a journal that says which folders make up the table now.
 
@@ -85,16 +81,23 @@ class StoredTable:
         ``partition`` gives each row a short, path-safe name. The rebalance makes files of an even size: it joins
         the rows of a small partition and divides a large one among many tasks. ``arrange`` takes its place.
         """
+        named = rows.withColumn("part", partition.cast("string"))
+        written = self._write(arrange(named) if arrange else named.hint("rebalance", "part"))
+        self._commit(written, only, rows.schema, mark)
+
+    def _write(self, named: DataFrame, **options: int) -> dict[str, str]:
+        """Store the rows in a new data folder, which is returned for each ``part`` that they have."""
         write = uuid.uuid4().hex
         data = f"{self.folder}/data/{write}"
-        named = rows.withColumn("part", partition.cast("string"))
         _WRITTEN.add(data)
-        with open_files(rows.sparkSession):
-            (arrange(named) if arrange else named.hint("rebalance", "part")).write.partitionBy("part").parquet(data)
+        with open_files(named.sparkSession):
+            named.write.options(**options).partitionBy("part").parquet(data)
+        return dict.fromkeys(partition_values(self.spark, data, "part"), write)
+
+    def _commit(self, written: dict[str, str], only: Collection[str] | None, schema: StructType, mark: Any) -> None:
         current = {} if only is None else self._state()["partitions"]
-        partitions = {name: earlier for name, earlier in current.items() if name not in only}
-        partitions.update(dict.fromkeys(partition_values(self.spark, data, "part"), write))
-        self._journal.append({"partitions": partitions, "schema": rows.schema.jsonValue(), "mark": mark})
+        partitions = {name: earlier for name, earlier in current.items() if name not in only} | written
+        self._journal.append({"partitions": partitions, "schema": schema.jsonValue(), "mark": mark})
 
     def merge(
         self, changes: DataFrame, partition: Column, combine: Callable[[DataFrame], DataFrame], mark: Any = None
@@ -114,7 +117,7 @@ class StoredTable:
         """Merge the small files of each ``group`` of rows, and return the table's number of files before and after.
 
         No partition may mix groups. A group is left alone if no file exceeds ``target_rows`` and its files hold half of
-        that on average. Rows and progress mark stay the same.
+        that on average. Rows and progress mark stay the same. A group is copied from its files, with no shuffle.
         """
         if not self.partitions:
             return 0, 0
@@ -124,18 +127,17 @@ class StoredTable:
         for key, partition, _, rows in files:
             sizes[key].append(rows)
             names[key].add(partition)
-        counts = {
-            key: _files_for(sum(rows), target_rows) for key, rows in sizes.items() if _is_untidy(rows, target_rows)
-        }
-        if counts:
-            file_count = F.create_map(*(F.lit(item) for pair in counts.items() for item in pair))[F.col("part")]
-            file = F.pmod(F.monotonically_increasing_id(), file_count)
-
-            def arrange(rows: DataFrame) -> DataFrame:
-                return rows.withColumn("part", F.concat_ws("-", "part", file)).repartition("part")
-
-            merged = set().union(*(names[key] for key in counts))
-            self.replace(self.read(merged), group, merged, self.mark, arrange)
+        untidy = {key: self.read(names[key]) for key, rows in sizes.items() if _is_untidy(rows, target_rows)}
+
+        def rewrite(key: str) -> dict[str, str]:
+            # Each task leaves at most one file that is not full, so with this many the files are half full on average.
+            rows = untidy[key].coalesce(max(sum(sizes[key]) // target_rows, 1))
+            return self._write(rows.withColumn("part", F.lit(f"{key}-0")), maxRecordsPerFile=target_rows)
+
+        if untidy:
+            writes = concurrently(self.spark, *(partial(rewrite, key) for key in untidy))
+            written = {partition: write for own in writes for partition, write in own.items()}
+            self._commit(written, set().union(*(names[key] for key in untidy)), self.read().schema, self.mark)
         return len(files), len(self.read().inputFiles())
 
     def superseded_folders(self) -> list[str]:

@@ -19,6 +19,7 @@ from cardlake.plans import TRANSACTIONS
 from cardlake.quality import queries as quality
 from cardlake.session import local_frame
 from cardlake.sinks.dated import land_extract
+from cardlake.sinks.table import StoredTable
 from cardlake.sources.warehouse import CatalogWarehouse
 from cardlake.standardize import audit
 from cardlake.standardize.restatement import Restatement
@@ -119,3 +120,14 @@ def test_an_audit_rebuilds_dates_without_a_sort_by_date(spark, landed_lake, sort
 def test_a_restatement_rebuilds_dates_without_a_sort_by_date(spark, landed_lake, sorting_writes):
     Restatement(spark, landed_lake, TRANSACTIONS.revised("2"), ["amount"]).run()
     assert set(sorting_writes) == {False}
+
+
+def test_compaction_shuffles_no_row(spark, tmp_path, monkeypatch):
+    table, plans, parquet = StoredTable(spark, str(tmp_path)), [], DataFrameWriter.parquet
+    for step in range(3):
+        table.replace(spark.range(step, 60, 3), F.concat(F.col("id") % 2, F.lit(f"_{step}")), (), step)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda to, path: plans.append(plan_of(to._df)) or parquet(to, path))
+    assert table.compact(F.col("id") % 2, 25) == (6, 6)
+    assert table.compact(F.col("id") % 2, 30) == (6, 2)
+    assert plans and not any("Exchange" in plan for plan in plans)
+    assert sorted(row.id for row in table.read().collect()) == list(range(60))
