@@ -6,11 +6,12 @@ is determined by another column. The records are reduced to value counts, and al
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, NumericType, StringType
@@ -33,8 +34,11 @@ LEAST_RELATIVE_FREQUENCY = 0.05
 LEAST_SHARE = 0.0005
 # Numbers of distinct values are estimates, and dirt adds a few.
 COUNT_TOLERANCE = 1.5
+# The records that a task holds and counts at a time.
+RECORDS_PER_COUNT = 500_000
 
 _SUBJECT = ["entity", "kind", "column_name", "depends_on"]
+_COUNTS = "subject int, given string, value string, past long, new long"
 _PATTERN_SQL = "regexp_replace(regexp_replace(%s, '[A-Za-z]+', 'A'), '[0-9]+', '9')"
 
 
@@ -58,24 +62,51 @@ def candidates_of(records: DataFrame, leave_out: Collection[str] = ()) -> Candid
     return Candidates([name for name, kind in types.items() if isinstance(kind, NumericType)], discrete, texts, pairs)
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (rows := rows + batch.num_rows) >= RECORDS_PER_COUNT:
+            yield pa.Table.from_batches(held)
+            held, rows = [], 0
+    if rows:
+        yield pa.Table.from_batches(held)
+
+
+def _partial_counts(pairs: Sequence[tuple[str, str]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the values of each pair of columns. A column is coded as numbers once, however many pairs it is in."""
+    for records in _gathered(batches):
+        coded = {name: records[name].combine_chunks().dictionary_encode() for name in set().union(*pairs)}
+        for subject, (given, value) in enumerate(pairs):
+            codes = {"given": coded[given].indices, "value": coded[value].indices}
+            groups = pa.table(codes | {"past": records["past"], "new": records["new"]}).group_by(list(codes), False)
+            sums = groups.aggregate([("past", "sum"), ("new", "sum")])
+            counts = {
+                "subject": pa.repeat(pa.scalar(subject, pa.int32()), len(sums)),
+                "given": coded[given].dictionary.take(sums["given"]),
+                "value": coded[value].dictionary.take(sums["value"]),
+            }
+            yield from pa.table(counts | {"past": sums["past_sum"], "new": sums["new_sum"]}).to_batches()
+
+
 def count_facts(records: DataFrame, entity: str, is_new: Column, candidates: Candidates) -> DataFrame:
-    """How many ``past`` and ``new`` records have each value, for every candidate rule of one entity."""
+    """How many ``past`` and ``new`` records have each value, for every candidate rule of one entity.
+
+    There are dozens of candidates, so tasks count column by column rather than make a row per record and candidate.
+    """
     subjects = [
         *[("range", name, "") for name in candidates.ranges],
         *[("values", name, "") for name in candidates.values],
         *[("format", name, "") for name in candidates.formats],
         *[("dependency", dependent, determining) for determining, dependent in candidates.dependencies],
     ]
-    facts = [
-        F.struct(
-            F.lit(i).alias("subject"),
-            (F.col(given) if given else F.lit("")).cast("string").alias("given"),
-            F.col(name).cast("string").alias("value"),
-        )
-        for i, (_, name, given) in enumerate(subjects)
-    ]
-    counts = records.select(is_new.alias("is_new"), F.inline(F.array(*facts))).groupBy("subject", "given", "value").agg(
-        F.count_if(~F.col("is_new")).alias("past"), F.count_if("is_new").alias("new")
+    used = dict.fromkeys(name for _, *names in subjects for name in names)
+    places = {name: f"_{place}" for place, name in enumerate(used)}
+    texts = ((F.col(name) if name else F.lit("")).cast("string").alias(place) for name, place in places.items())
+    ones = (F.when(holds, 1).otherwise(0).alias(name) for name, holds in (("past", ~is_new), ("new", is_new)))
+    count = partial(_partial_counts, [(places[given], places[name]) for _, name, given in subjects])
+    counts = records.select(*texts, *ones).mapInArrow(count, _COUNTS).groupBy("subject", "given", "value").agg(
+        F.sum("past").alias("past"), F.sum("new").alias("new")
     )
     described = [F.lit(list(texts))[F.col("subject")].alias(name) for name, texts in zip(_SUBJECT[1:], zip(*subjects))]
     return counts.select(F.lit(entity).alias("entity"), *described, "given", "value", "past", "new")

@@ -14,6 +14,7 @@ from cardlake import storage
 from cardlake.curation import star_schema
 from cardlake.ingest import queries as ingest
 from cardlake.inputs import raw_table
+from cardlake.models import rule_mining
 from cardlake.operators import similarity
 from cardlake.plans import TRANSACTIONS
 from cardlake.quality import queries as quality
@@ -131,3 +132,18 @@ def test_compaction_shuffles_no_row(spark, tmp_path, monkeypatch):
     assert table.compact(F.col("id") % 2, 30) == (6, 2)
     assert plans and not any("Exchange" in plan for plan in plans)
     assert sorted(row.id for row in table.read().collect()) == list(range(60))
+
+
+def test_facts_are_counted_without_a_row_for_each_record_and_rule(spark):
+    rows = [("a", 1, False), ("a", 1, True), ("a", None, False), (None, 1, None)]
+    records = local_frame(spark, rows, "shop string, till int, late boolean")
+    candidates = rule_mining.Candidates(values=["till"], dependencies=[("shop", "till")])
+    facts = rule_mining.count_facts(records, "sales", F.col("late"), candidates)
+    assert "Generate" not in plan_of(facts)
+    assert set(map(tuple, facts.select("kind", "given", "value", "past", "new").collect())) == {
+        ("values", "", "1", 1, 1),
+        ("values", "", None, 1, 0),
+        ("dependency", "a", "1", 1, 1),
+        ("dependency", "a", None, 1, 0),
+        ("dependency", None, "1", 0, 0),
+    }
