@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from cardlake import storage
+from cardlake.curation import queries as curation
 from cardlake.curation import star_schema
 from cardlake.ingest import queries as ingest
 from cardlake.inputs import raw_table
@@ -147,3 +148,7 @@ def test_facts_are_counted_without_a_row_for_each_record_and_rule(spark):
         ("dependency", "a", None, 1, 0),
         ("dependency", None, "1", 0, 0),
     }
+
+
+def test_no_task_of_a_deduplication_holds_all_the_rows_that_it_reads(spark, awkward_dir):
+    assert not groups_before_any_shuffle(curation.dedupe_transactions(spark, awkward_dir))
