@@ -152,3 +152,7 @@ def test_facts_are_counted_without_a_row_for_each_record_and_rule(spark):
 
 def test_no_task_of_a_deduplication_holds_all_the_rows_that_it_reads(spark, awkward_dir):
     assert not groups_before_any_shuffle(curation.dedupe_transactions(spark, awkward_dir))
+
+
+def test_passing_batches_are_published_without_a_sort_by_date(spark, awkward_dir, sorting_writes):
+    assert quality.batch_quality_gate(spark, awkward_dir, 1).count() and set(sorting_writes) == {False}
