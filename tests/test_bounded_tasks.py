@@ -23,7 +23,7 @@ from cardlake.session import local_frame
 from cardlake.sinks.dated import land_extract
 from cardlake.sinks.table import StoredTable
 from cardlake.sources.warehouse import CatalogWarehouse
-from cardlake.standardize import audit
+from cardlake.standardize import audit, outputs
 from cardlake.standardize.restatement import Restatement
 
 
@@ -156,3 +156,9 @@ def test_no_task_of_a_deduplication_holds_all_the_rows_that_it_reads(spark, awkw
 
 def test_passing_batches_are_published_without_a_sort_by_date(spark, awkward_dir, sorting_writes):
     assert quality.batch_quality_gate(spark, awkward_dir, 1).count() and set(sorting_writes) == {False}
+
+
+def test_several_dates_are_replaced_without_a_sort_by_date(spark, awkward_dir, lake, sorting_writes):
+    raw = raw_table(spark, awkward_dir, "transactions").withColumn("etl_date", F.lit("2025-01-01"))
+    outputs.write_dates(raw, TRANSACTIONS, lake, ["2025-01-01", "2025-01-02"])
+    assert set(sorting_writes) == {False}
