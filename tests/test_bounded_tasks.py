@@ -23,7 +23,7 @@ from cardlake.session import local_frame
 from cardlake.sinks.dated import land_extract
 from cardlake.sinks.table import StoredTable
 from cardlake.sources.warehouse import CatalogWarehouse
-from cardlake.standardize import audit, outputs
+from cardlake.standardize import audit, jobs, outputs
 from cardlake.standardize.restatement import Restatement
 
 
@@ -162,3 +162,7 @@ def test_several_dates_are_replaced_without_a_sort_by_date(spark, awkward_dir, l
     raw = raw_table(spark, awkward_dir, "transactions").withColumn("etl_date", F.lit("2025-01-01"))
     outputs.write_dates(raw, TRANSACTIONS, lake, ["2025-01-01", "2025-01-02"])
     assert set(sorting_writes) == {False}
+
+
+def test_a_backfill_writes_without_a_sort_by_date(spark, landed_lake, sorting_writes):
+    assert jobs.backfill(spark, landed_lake) and set(sorting_writes) == {False}
