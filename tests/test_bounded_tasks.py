@@ -166,3 +166,7 @@ def test_several_dates_are_replaced_without_a_sort_by_date(spark, awkward_dir, l
 
 def test_a_backfill_writes_without_a_sort_by_date(spark, landed_lake, sorting_writes):
     assert jobs.backfill(spark, landed_lake) and set(sorting_writes) == {False}
+
+
+def test_a_whole_table_lands_without_a_sort_by_date(spark, awkward_dir, sorting_writes):
+    assert ingest.extract_transactions_table(spark, awkward_dir).count() and set(sorting_writes) == {False}
