@@ -170,3 +170,7 @@ def test_a_backfill_writes_without_a_sort_by_date(spark, landed_lake, sorting_wr
 
 def test_a_whole_table_lands_without_a_sort_by_date(spark, awkward_dir, sorting_writes):
     assert ingest.extract_transactions_table(spark, awkward_dir).count() and set(sorting_writes) == {False}
+
+
+def test_snapshots_land_without_a_sort_by_date(spark, awkward_dir, sorting_writes):
+    assert ingest.read_dated_snapshot(spark, awkward_dir, "2999-01-01").count() and set(sorting_writes) == {False}
