@@ -144,7 +144,8 @@ def disclosing_terms(docs: DataFrame, mentions: DataFrame, disclosure: Disclosur
     pairs = work.table(pairs.where(F.col("contexts") >= disclosure.min_contexts))
     postings = docs.select(F.explode(_terms(F.lower("text"))).alias(TERM))
     with_term = postings.groupBy(TERM).agg(F.count("*").alias("with_term"))
-    with_term = work.table(with_term.join(pairs.select(TERM).distinct(), TERM, "left_semi"))
+    # An inner join meets one count per term. Spark would move a semi join below the count, onto every posting.
+    with_term = work.table(with_term.join(pairs.select(TERM).distinct(), TERM))
     with_entity = mentions.groupBy("entity").agg(F.count_distinct("doc_id").alias("with_entity"))
 
     counted = lookup(lookup(pairs, with_term, [TERM], "inner"), with_entity, ["entity"], "inner", sized_by=pairs)

@@ -164,3 +164,18 @@ def test_queries_on_the_supplied_documents(spark, supplied_dir, query, kinds, or
         counts = [sum(span[0] == kind for span in spans) for kind in kinds]
         assert list(row[1:-1]) == [*counts, hashlib.sha256(",".join(listed).encode()).hexdigest()]
         assert set(listed) <= set(row.spans.split(",")) and (listed or not row.spans)
+
+
+def test_terms_are_counted_before_they_meet_the_candidates(spark, monkeypatch):
+    docs = local_frame(spark, [(n, f"ask ida{n} at ida@example.org") for n in range(4)], "doc_id long, text string")
+    plans, table = [], WorkTables.table
+
+    def noted(work, df):
+        plans.append((df.columns, df._jdf.queryExecution().optimizedPlan().toString()))
+        return table(work, df)
+
+    monkeypatch.setattr(WorkTables, "table", noted)
+    with WorkTables(spark, "terms") as work:
+        pii.disclosing_terms(docs, pii.entity_mentions(docs, 100), pii.Disclosure(), work)
+    (plan,) = (plan for columns, plan in plans if columns == [pii.TERM, "with_term"])
+    assert plan.index("Join") < plan.index("count(1)")
