@@ -13,7 +13,7 @@ from cardlake.lake import Day, Lake
 from cardlake.operators.shape import named
 from cardlake.plans import CARDS, TRANSACTIONS, USERS, Entity
 from cardlake.plans.entity import Field
-from cardlake.session import empty_frame, local_frame
+from cardlake.session import concurrently, empty_frame, local_frame, task_count
 from cardlake.sources.csv_files import csv_records
 from cardlake.sources.evolving import DatedTable
 from cardlake.sources.files import bare_files
@@ -23,6 +23,8 @@ _REPORT = (
     "etl_date string, missing_rows long, extra_rows long, summary_ok boolean, repaired boolean, "
     "good_rows long, quarantined_rows long"
 )
+# What a fingerprint and its two counts take in a task's hash table.
+BYTES_PER_FINGERPRINT = 128
 
 
 def _fingerprints(rows: DataFrame, accepted: bool, stored: bool) -> DataFrame:
@@ -43,19 +45,24 @@ def audit_transactions(
     the stored rows, and the rows that are stored afterwards. Each date is read with its own schema, and the
     files of sound dates are not touched. ``entity`` has the rules that the lake was built with.
     """
-    name, extracts, sides = entity.name, DatedTable(spark, lake.raw(entity.name)), []
+    name, extracts, sides, tables = entity.name, DatedTable(spark, lake.raw(entity.name)), [], []
     if not (dates := list(extracts.schemas)):
         return empty_frame(spark, _REPORT)
     if others := {outputs.rules_version(spark, lake, name, day) for day in dates} - {entity.version}:
         raise ValueError(f"Some dates were built with other rules, which a repair would undo: {sorted(others)}.")
     zones = [DatedTable(spark, zone(name), "etl_date", dates) for zone in (lake.quarantine, lake.accepted)]
     for days, raw in extracts.generations():
+        tables.append(raw)
         records = entity.prepare(raw.withColumn("etl_date", F.col("ingest_date").cast("string")))
         for accepted, expected in ((True, entity.good(records, ["etl_date"])), (False, entity.bad(records))):
             stored = zones[accepted].read(expected.schema, days)
             sides += [_fingerprints(expected, accepted, False), _fingerprints(stored, accepted, True)]
+            tables.append(stored)
 
-    per_row = reduce(DataFrame.union, sides).groupBy("etl_date", "accepted", "row").agg(
+    # Nearly all fingerprints differ, so grouping them where they are read would fill the task and save nothing.
+    tasks = task_count(spark, sum(concurrently(spark, *(rows.count for rows in tables))) * BYTES_PER_FINGERPRINT)
+    key = ["etl_date", "accepted", "row"]
+    per_row = reduce(DataFrame.union, sides).repartition(tasks, *key).groupBy(*key).agg(
         F.count_if("stored").alias("stored"), F.count_if(~F.col("stored")).alias("expected")
     )
     surplus = F.col("stored") - F.col("expected")

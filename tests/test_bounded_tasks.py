@@ -19,7 +19,7 @@ from cardlake.models import rule_mining
 from cardlake.operators import similarity
 from cardlake.plans import TRANSACTIONS
 from cardlake.quality import queries as quality
-from cardlake.session import local_frame
+from cardlake.session import MOST_BYTES_PER_TASK, local_frame
 from cardlake.sinks.dated import land_extract
 from cardlake.sinks.table import StoredTable
 from cardlake.sources.warehouse import CatalogWarehouse
@@ -119,6 +119,16 @@ def test_an_audit_rebuilds_dates_without_a_sort_by_date(spark, landed_lake, sort
     assert audit.audit_transactions(spark, landed_lake).count() and set(sorting_writes) == {False}
 
 
+def test_an_audit_deals_its_fingerprints_out_before_it_groups_them(spark, landed_lake, monkeypatch):
+    plans, frame = [], type(spark.range(0))
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda df: plans.append(plan_of(df)) or collect(df))
+    monkeypatch.setattr(audit, "BYTES_PER_FINGERPRINT", MOST_BYTES_PER_TASK // 4, raising=False)
+    rows = spark.read.parquet(landed_lake.raw("transactions")).count()
+    assert audit.audit_transactions(spark, landed_lake, repair=False).groupBy().sum("missing_rows").first()[0] == rows
+    assert re.search(rf", {-(-rows // 4)}\), REPARTITION_BY_NUM.*\n.*Union", plans[0])
+
+
 def test_a_restatement_rebuilds_dates_without_a_sort_by_date(spark, landed_lake, sorting_writes):
     Restatement(spark, landed_lake, TRANSACTIONS.revised("2"), ["amount"]).run()
     assert set(sorting_writes) == {False}
